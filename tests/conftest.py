@@ -49,3 +49,33 @@ def data_dir(request):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Shrink every size limit, so that small inputs take the paths meant for large ones."""
+    limits = {
+        "operators.joins.MAX_BROADCAST_VALUES": 40,
+        "operators.joins.ROWS_PER_SLICE": 20,
+        "operators.joins.ROWS_PER_TILE": 16,
+        "operators.components.MAX_TASK_EDGES": 60,
+        "operators.grid.CROWDED": 12,
+        "operators.grid.DELEGATES": 3,
+        "operators.tally.MAX_UNSHUFFLED_VALUES": 0,
+        "operators.kmeans.MIN_SAMPLE_ROWS": 20,
+        "operators.kmeans.SAMPLE_ROWS_PER_CENTRE": 1,
+        "operators.merge.MAX_DIRECT_CLUSTERS": 1,
+        "operators.chunks.MIN_FOLDER_ROWS": 1,
+    }
+
+    def shrink():
+        for name, value in limits.items():
+            monkeypatch.setattr(f"tierfold.{name}", value)
+
+    return shrink
+
+
+@pytest.fixture(params=["small", "as_if_large"])
+def any_size(request, as_if_large):
+    if request.param == "as_if_large":
+        as_if_large()

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import duckdb
@@ -27,7 +28,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     exact = [field.name for field in actual.schema if field.type != pa.float64()]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact if not pa.types.is_list(actual[name].type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.schema.names:
         if name in exact:
             assert actual[name].equals(expected[name]), name
@@ -206,3 +208,15 @@ def nmi(first, second):
 def main_group_nmi(labels, cluster_ids):
     main = np.asarray(labels.between(0, 9))
     return nmi(labels[main], np.asarray(cluster_ids)[main])
+
+
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -169,8 +169,8 @@ class TierCounts(NamedTuple):
 class Model:
     """Primary clusters, micro-clusters and retained points.
 
-    A micro-cluster is named after the smallest id among its points, so micro-clusters and
-    retained points share one space of ids.
+    A micro-cluster is named after the smallest id among the points that formed it, so
+    micro-clusters and retained points share one space of ids.
     """
 
     primary: Clusters

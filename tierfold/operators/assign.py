@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfold.functions.arrays import to_matrix, to_struct
 from tierfold.functions.scoring import Rule, Vote, nearest_centre
+from tierfold.functions.workers import freeze_imports
 from tierfold.model import OUTLIER, TIERS, Clusters
 from tierfold.operators.summaries import with_moments
 from tierfold.operators.tally import REJECTED, tally
@@ -39,11 +40,14 @@ def with_computed(
     Only those inputs cross to Python; the remaining columns stay in the JVM.
     """
 
-    def on_batch(vectors: pa.Array, *columns: pa.Array) -> pa.Array:
-        arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
-        return to_struct(**compute(to_matrix(vectors, dims), *arrays))
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        freeze_imports()
+        for batch in batches:
+            vectors, *columns = batch.flatten()
+            arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
+            yield to_struct(**compute(to_matrix(vectors, dims), *arrays))
 
-    computed = F.arrow_udf(on_batch, schema)(vector, *others)
+    computed = F.arrow_udf(on_batches, schema)(F.struct(vector, *others))
     # Filters are not pushed below a generator, where they would run the function a second time.
     return rows.select("*", F.inline(F.array(computed)))
 

@@ -24,7 +24,7 @@ from tierfold.functions.scoring import nearest_centre
 from tierfold.functions.vectors import uniform_hash
 from tierfold.model import LARGEST_TERM, Clusters, PointBatch
 from tierfold.operators.assign import with_computed, with_nearest_centre
-from tierfold.operators.tally import tally
+from tierfold.operators.tally import point_columns, tally
 
 # Starting centres are chosen on a sample of about this many points, whatever the input's size.
 MIN_SAMPLE_ROWS = 2_000
@@ -319,8 +319,7 @@ def _draw(points: DataFrame, chance: Column, size: int, dims: int, seed: int) ->
 
 def _collect(points: DataFrame, dims: int) -> PointBatch:
     """Only for points that the caller has counted or limited."""
-    needed = [name for name in points.columns if name in ("point_id", "features", "weight")]
-    return PointBatch.from_arrow(points.select(*needed).toArrow(), dims).in_id_order()
+    return PointBatch.from_arrow(point_columns(points).toArrow(), dims).in_id_order()
 
 
 def _split_groups(points: DataFrame, grouping: Grouping, k: int) -> np.ndarray:

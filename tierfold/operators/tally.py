@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.functions.arrays import binary_digits, to_lists, to_matrix
 from tierfold.functions.vectors import vector_sum
+from tierfold.functions.workers import freeze_imports
 from tierfold.model import Clusters, PointBatch
 from tierfold.sources.tables import stage
 
@@ -55,6 +56,12 @@ class Tally(NamedTuple):
     first_ids: np.ndarray
 
 
+def point_columns(points: DataFrame) -> DataFrame:
+    """Only the columns that a :class:`PointBatch` is made of."""
+    needed = [name for name in points.columns if name in ("point_id", "features", "weight")]
+    return points if needed == points.columns else points.select(*needed)
+
+
 def tally(points: DataFrame, assign: Assign, dims: int, rows: int | None = None) -> Tally:
     """Summarise the accepted points by slot. ``rows``, if known, bounds the number of points."""
     partials = _partials(points, assign, dims, keep_rejected=False)
@@ -84,6 +91,7 @@ def tally_with_rejected(
 
 def _partials(points: DataFrame, assign: Assign, dims: int, keep_rejected: bool) -> DataFrame:
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for batch in batches:
             members = PointBatch.from_arrow(batch, dims)
             slots = assign(members.vectors)
@@ -96,8 +104,7 @@ def _partials(points: DataFrame, assign: Assign, dims: int, keep_rejected: bool)
                 columns = [slots[rejected], members.ids[rejected], blank, blank, features]
                 yield pa.record_batch(columns, schema=_PARTIALS)
 
-    needed = [name for name in points.columns if name in ("point_id", "features", "weight")]
-    return points.selectExpr(*needed).mapInArrow(reduce_batches, from_arrow_schema(_PARTIALS))
+    return point_columns(points).mapInArrow(reduce_batches, from_arrow_schema(_PARTIALS))
 
 
 def _digit_rows(members: PointBatch, sorted_slots: np.ndarray) -> Iterator[pa.RecordBatch]:

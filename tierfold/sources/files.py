@@ -6,14 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The scratch folders made inside the innermost scratch_scope of this thread.
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# A thread-local Spark property that names the folder of the innermost scratch_scope.
+_SCOPE_PROPERTY = "tierfold.scratch.scope"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -68,30 +67,34 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _make_scratch(spark: SparkSession):
+    folder = f"{shared_folder(spark)}/tierfold-scratch/{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    return folder, system, location
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate tables, removed when its scope or the application ends."""
-    folder = f"{shared_folder(spark)}/tierfold-scratch/{uuid.uuid4().hex}"
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
-    else:
-        system, location = _resolve(spark, folder)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return f"{scope}/{uuid.uuid4().hex}"
+    folder, system, location = _make_scratch(spark)
+    system.deleteOnExit(location)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block. Results must be written before it ends."""
-    made: list[str] = []
-    token = _scoped_folders.set(made)
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder, system, location = _make_scratch(spark)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
     try:
         yield
     finally:
-        _scoped_folders.reset(token)
-        for folder in made:
-            system, location = _resolve(spark, folder)
-            system.delete(location, True)
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, chosen: str) -> str:

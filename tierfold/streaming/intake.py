@@ -86,4 +86,4 @@ class ArrivalJob(ABC):
         seen = seen.where(F.col("point_id").between(F.lit(low), F.lit(high)))
         if rows <= joins.MAX_BROADCAST_VALUES:
             seen = seen.join(F.broadcast(arrivals.select("point_id")), "point_id", "left_semi")
-        return firsts.join(seen, "point_id", "left_anti")
+        return firsts.join(seen, "point_id", "left_anti").select(*arrivals.columns)
