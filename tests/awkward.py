@@ -146,7 +146,8 @@ def _run_logs(random, cluster_ids):
         members.append((point_id, str(tier), cluster_id, round_no))
         if tier == "RS":
             near = list(random.integers(-30, 30, 8) - 3000.0)
-            retained.append((point_id, round_no, near if point_id % 3 else _labelled_vector(random)[1]))
+            vector = near if point_id % 3 else _labelled_vector(random)[1]
+            retained.append((point_id, round_no, vector))
             if random.random() < 0.5:
                 members.append((point_id, "CS", holder, round_no + 1))
     retained.append((9999, 1, [0.0] * 8))

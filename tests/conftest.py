@@ -65,7 +65,7 @@ def as_if_large(monkeypatch):
         "operators.kmeans.MIN_SAMPLE_ROWS": 20,
         "operators.kmeans.SAMPLE_ROWS_PER_CENTRE": 1,
         "operators.merge.MAX_DIRECT_CLUSTERS": 1,
-        "operators.chunks.MIN_FOLDER_ROWS": 1,
+        "operators.chunks.MIN_SHELF_ROWS": 1,
     }
 
     def shrink():

@@ -51,9 +51,9 @@ def stored(folder, name):
 
 
 def points_frame(spark, vectors, ids=None):
-    ids = range(len(vectors)) if ids is None else ids
+    ids = pa.array(range(len(vectors)) if ids is None else ids, "int64")
     features = pa.array([[float(x) for x in vector] for vector in vectors], pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"point_id": pa.array(ids, "int64"), "features": features}))
+    return spark.createDataFrame(pa.table({"point_id": ids, "features": features}))
 
 
 def clusters_at(centroids, sigmas=1.0, n=4):
@@ -78,7 +78,8 @@ def _is_valid(vector, dims):
 
 def valid_rows(data_dir, name="points", vector="features", order="point_id", dims=8):
     table = stored(data_dir, name)
-    return table[table[vector].map(lambda v: _is_valid(v, dims))].sort_values(order, ignore_index=True)
+    valid = table[table[vector].map(lambda values: _is_valid(values, dims))]
+    return valid.sort_values(order, ignore_index=True)
 
 
 def first_arrivals(data_dir):

@@ -11,6 +11,7 @@ from tests.support import clusters_at, frame, points_frame, rows, summaries_fram
 from tierfold import Clusters, Mahalanobis, Vote, nearest
 from tierfold.functions.scoring import nearest_centre
 from tierfold.operators.assign import MICRO_RULE, PRIMARY_RULE, Router, route
+from tierfold.operators.matching import vote_among
 from tierfold.operators.run_logs import label_members
 from tierfold.operators.summaries import describe_dimensions, summarize, with_moments
 from tierfold.sources.tables import SCHEMAS
@@ -73,13 +74,24 @@ def test_absorption_labels_members_but_not_retained_points(spark):
     assert list(frame(labels, "point_id").cluster_id) == [0, -1, -1, 0, 0]
 
 
+def test_a_table_too_large_for_a_model_holds_the_same_vote(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    clusters = clusters_at(random.integers(-9, 9, (40, 3)), random.integers(0, 3, (40, 3)))
+    points = points_frame(spark, random.integers(-12, 12, (300, 3)))
+    monkeypatch.setattr("tierfold.sources.models.MAX_TIER_VALUES", 30 * 3)
+    sliced = vote_among(points, spark.createDataFrame(clusters.to_arrow()), dims=3)
+    at_once = nearest(points, clusters)
+    assert sliced.dtypes == at_once.dtypes and rows(sliced) == rows(at_once)
+
+
 @settings(deadline=None, database=None)
 @given(GRIDS, GRIDS, st.sampled_from([0, 0.5, 1]))
 def test_vote_equals_counting_ballots(vectors, centroids, sigma):
     clusters = clusters_at(centroids, sigma * (1 + np.abs(centroids)))
     summaries = dict(enumerate(map(support.Summary, clusters.n, clusters.sums, clusters.sumsqs)))
     best = Vote(2).match(vectors, clusters)
-    assert list(np.where(best.accepted, best.index, -1)) == list(support.vote(vectors, summaries, 2))
+    labels = np.where(best.accepted, best.index, -1)
+    assert list(labels) == list(support.vote(vectors, summaries, 2))
 
 
 @settings(deadline=None, database=None)

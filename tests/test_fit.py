@@ -102,7 +102,7 @@ def test_rounds_equal_a_brute_force_fit(spark, small_dir, any_size):
     run = ChunkedFit.start(points_frame(spark, vectors), params)
     result = run.complete()
 
-    seeded = frame(run.rounds[0].placements(run.chunks.chunk(spark, 0)), "point_id")
+    seeded = frame(run.rounds[0].placements(run.chunks.between(spark, 0, 0)), "point_id")
     primary, micro = (
         {int(i): list(g.point_id) for i, g in seeded[seeded.tier == tier].groupby("cluster_id")}
         for tier in ("DS", "CS")
@@ -120,7 +120,8 @@ def test_rounds_equal_a_brute_force_fit(spark, small_dir, any_size):
 def test_seed_model(spark, data_dir, out):
     points = valid_rows(data_dir)
     seed = points[: 3 * len(points) // 10]
-    vectors, result = matrix(seed.features), frame(fits.seed_model(spark, data_dir, out), "point_id")
+    vectors = matrix(seed.features)
+    result = frame(fits.seed_model(spark, data_dir, out), "point_id")
     assert list(result.point_id) == list(seed.point_id)
     assert_kmeans(vectors, result.group_id, 100, settled=0.95)
     aside = np.bincount(result.group_id)[result.group_id] < 30
@@ -141,12 +142,16 @@ def test_nothing_is_set_aside_if_too_few_points_would_remain():
     assert list(params.sparse_groups(np.array([29, 40]))) == [True, False]
 
 
-@pytest.mark.parametrize("query", [fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable])
+@pytest.mark.parametrize(
+    "query", [fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable]
+)
 def test_ordered_fits(spark, medium_dir, out, query):
     points, result = valid_rows(medium_dir), frame(query(spark, medium_dir, out), "point_id")
     assert list(result.point_id) == list(points.point_id)
     assert list(result.round_no) == expected_rounds(len(points))
-    labels = result.cluster_id.where(result.tier == "DS", -1) if "tier" in result else result.cluster_id
+    labels = result.cluster_id
+    if "tier" in result:
+        labels = labels.where(result.tier == "DS", -1)
     assert set(labels) == set(range(-1, 10))
     assert support.main_group_nmi(points.label, labels) >= 0.8
     assert_model_matches_labels(out, points)
@@ -170,7 +175,8 @@ def test_fit_over_random_chunks(spark, medium_dir, out):
     assert result[["point_id", "chunk"]].equals(chunks)
     assert support.main_group_nmi(points.label, result.cluster_id) >= 0.8
     assert_model_matches_labels(out, points)
-    assert list(support.stored(out, "rounds").points_seen) == list(np.bincount(chunks.chunk).cumsum())
+    log = support.stored(out, "rounds")
+    assert list(log.points_seen) == list(np.bincount(chunks.chunk).cumsum())
 
 
 def test_embedding_model_stands_in_for_all_vectors(spark, data_dir, out):

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests import support
-from tests.support import assert_same_table, clusters_at, frame, rows, run_sql, summaries_frame
+from tests.support import assert_same_table, clusters_at, rows, run_sql, summaries_frame
 from tierfold import TightUnion, WithinDistance, WithinSigmas
 from tierfold.model import Clusters
 from tierfold.operators.components import connected_components
@@ -14,7 +14,7 @@ from tierfold.sources.tables import SCHEMAS
 
 def pairs_of(spark, clusters, link=WithinSigmas()):
     summaries = spark.createDataFrame(clusters.to_arrow())
-    return sorted(map(tuple, linked_pairs(summaries, clusters.dims, link).select("a", "b").collect()))
+    return sorted(pair[:2] for pair in linked_pairs(summaries, clusters.dims, link).collect())
 
 
 def test_one_cluster_must_serve_in_every_dimension(spark):
@@ -49,7 +49,8 @@ def test_grid_finds_what_comparing_all_pairs_finds(spark, link, dims):
     n = random.choice([1, 2, 9, 400], size)[:, None]
     centroids = random.normal(0, 300, (size, 1)) + random.normal(0, 1, (size, dims))
     sigmas = random.lognormal(0, 2, (size, 1)) * random.uniform(0.5, 2, (size, dims))
-    clusters = Clusters.of(range(size), n[:, 0], n * centroids, n * (centroids**2 + sigmas**2), dims)
+    sumsqs = n * (centroids**2 + sigmas**2)
+    clusters = Clusters.of(range(size), n[:, 0], n * centroids, sumsqs, dims)
     everything = link.linked(clusters[:, None], clusters, dims)
     expected = [tuple(pair) for pair in np.argwhere(np.triu(everything, 1)).tolist()]
     assert len(expected) > 50

@@ -72,7 +72,8 @@ def test_random_chunks_are_even_in_every_part_of_the_data(spark, medium_dir, out
 def test_a_random_chunk_depends_on_id_and_seed_alone(spark, awkward_dir):
     points = inputs.points(spark, awkward_dir).select("point_id")
     everything = set(rows(RandomChunks().cut(points)[0]))
-    assert set(rows(RandomChunks().cut(points.where("point_id > 99").repartition(5))[0])) < everything
+    some = points.where("point_id > 99").repartition(5)
+    assert set(rows(RandomChunks().cut(some)[0])) < everything
     assert set(rows(RandomChunks(seed=1).cut(points)[0])) != everything
 
 
@@ -82,7 +83,7 @@ def test_digits_are_exact(values):
     totals = [Fraction(0)] * len(values)
     for scale, digits in binary_digits(np.array(values), DIGIT_BITS):
         assert np.abs(digits).max() < 2**DIGIT_BITS
-        totals = [t + digit * Fraction(2) ** scale for t, digit in zip(totals, digits.tolist())]
+        totals = [t + int(digit) * Fraction(2) ** scale for t, digit in zip(totals, digits)]
     assert totals == [Fraction(value) for value in values]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import support
-from tests.support import frame, matrix, rows, saved_summaries
+from tests.support import frame, matrix, saved_summaries
 from tierfold import FitParams
 from tierfold.queries import inputs, streams
 from tierfold.sources.tables import read_table
@@ -94,9 +94,11 @@ def test_snapshot_equals_brute_force_on_the_saved_logs(spark, data_dir, out):
     ids=["primary", "model", "routing", "chunking", "outliers", "agreement"],
 )
 def test_replays_and_batch_boundaries_do_not_matter(
-    spark, awkward_dir, tmp_path, kind, settings, result
+    spark, awkward_dir, tmp_path, monkeypatch, kind, settings, result
 ):
-    arrivals, model = read_table(spark, awkward_dir, "point_arrivals"), inputs.model(spark, awkward_dir)
+    monkeypatch.setattr("tierfold.streaming.intake.COMPACT_EVERY", 2)
+    arrivals = read_table(spark, awkward_dir, "point_arrivals")
+    model = inputs.model(spark, awkward_dir)
     at_once = kind(spark, str(tmp_path / "at_once"), *settings(model))
     at_once.process(arrivals, epoch=0)
     parts = ["batch_no = 1", "batch_no IN (2, 5)", "batch_no = 7", "batch_no = 9"]

@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, type=int if argument == "k" else str)
         added.add_argument("--dims", type=int, help="vector length; by default the commonest")
 
-    command("cluster-text", "cluster text into a report", ["input", "k"], fitting, reading, reporting)
+    command("cluster-text", "cluster text and report", ["input", "k"], fitting, reading, reporting)
     command("fit", "cluster a Parquet table of point_id and features", ["input", "k"], fitting)
     command("score-text", "label text with a saved model", ["input", "model"], reading)
     command("finish-run", "label and report on a stored run", ["input"], reporting)

@@ -49,14 +49,14 @@ def sum_by_index(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray
 def binary_digits(values: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """Write finite doubles in base ``2**bits``: yields ``(scale, digits)`` from the top down.
 
-    ``values`` is exactly the sum of ``digits * 2**scale``. Digits are integers, so unlike
-    doubles they add up to the same total in any order.
+    ``values`` is exactly the sum of ``digits * 2**scale``. Digits are small whole numbers, so
+    unlike the values they add up to the same total in any order.
     """
-    while (largest := np.abs(values).max(initial=0.0)) > 0:
+    while (largest := max(values.max(initial=0.0), -values.min(initial=0.0))) > 0:
         scale = max((math.frexp(largest)[1] - 1) // bits * bits, -1074)
         digits = np.trunc(values / 2.0**scale)
         values = values - digits * 2.0**scale
-        yield scale, digits.astype(np.int64)
+        yield scale, digits
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierfold.functions.vectors import once
 from tierfold.operators.ordering import with_position
-from tierfold.sources.tables import write_partitioned
+from tierfold.sources.tables import table_path, write_partitioned
 
 SEED_CHUNK = 0
 
-# Staged chunks share a folder until it holds this many rows, to avoid tiny files.
-MIN_FOLDER_ROWS = 10_000
+# Small staged chunks share a folder, a shelf, of about this many rows, to avoid tiny files.
+MIN_SHELF_ROWS = 10_000
 
 
 def share_of(count: int, fraction: float) -> int:
@@ -60,16 +62,15 @@ class OrderedChunks:
         openers = numbered.where(F.col("pos").isin(list(range(seed, total, step)))).collect()
         first_ids = sorted((row.point_id for row in openers), reverse=self.descending)
         search = _binary_search(first_ids, "<=" if self.descending else ">=")
-        return points.withColumn("chunk", F.expr(search)), self.sizes(total)
+        return points.selectExpr("*", f"{once(search)} AS chunk"), self.sizes(total)
 
 
-def _binary_search(first_ids: Sequence[int], reached: str, chunk: int = SEED_CHUNK) -> str:
-    if not first_ids:
-        return str(chunk)
-    middle = len(first_ids) // 2
-    later = _binary_search(first_ids[middle + 1 :], reached, chunk + middle + 1)
-    earlier = _binary_search(first_ids[:middle], reached, chunk)
-    return f"if(point_id {reached} {first_ids[middle]}L, {later}, {earlier})"
+def _binary_search(first_ids: Sequence[int], reached: str) -> str:
+    """SQL for how many of the sorted ``first_ids`` a point has reached."""
+    ids = f"CAST(array({', '.join(map(str, first_ids))}) AS array<bigint>)"
+    steps = ", ".join(str(1 << bit) for bit in range(len(first_ids).bit_length(), -1, -1))
+    advance = f"if(point_id {reached} get({ids}, found + step - 1), found + step, found)"
+    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 
 
 @dataclass(frozen=True)
@@ -101,30 +102,39 @@ Chunking = OrderedChunks | RandomChunks
 class StagedChunks:
     """Points stored so that reading one chunk does not scan the others."""
 
-    path: str
+    folder: str
     schema: str
     sizes: list[int]
-    chunks_per_folder: int
+    chunks_per_shelf: int
 
     @classmethod
     def write(cls, points: DataFrame, chunking: Chunking, folder: str) -> StagedChunks:
         chunked, sizes = chunking.cut(points)
-        together = max(1, MIN_FOLDER_ROWS // max([1, *sizes[1:]]))
+        together = max(1, MIN_SHELF_ROWS // max([1, *sizes[1:]]))
         shelved = chunked.withColumn("shelf", F.ceil(F.col("chunk") / together))
-        path = write_partitioned(shelved, folder, "chunks", "shelf")
-        return cls(path, chunked.schema.toDDL(), sizes, together)
-
-    def chunk(self, spark: SparkSession, chunk: int) -> DataFrame:
-        if not self.sizes[chunk]:
-            return spark.createDataFrame([], self.schema)
-        folder = f"{self.path}/shelf={self._shelf(chunk)}"
-        return spark.read.schema(self.schema).parquet(folder).where(f"chunk = {chunk}")
+        write_partitioned(shelved, folder, "chunks", "shelf")
+        return cls(folder, chunked.schema.toDDL(), sizes, together)
+
+    def read(
+        self, spark: SparkSession, start: int = 0, stop: int | None = None
+    ) -> Iterator[tuple[DataFrame, int]]:
+        """Each chunk from ``start`` up to, but not including, ``stop``, with its size."""
+        for shelf, chunks in groupby(range(len(self.sizes))[start:stop], self._shelf):
+            chunks = list(chunks)
+            if any(self.sizes[chunk] for chunk in chunks):
+                path = f"{table_path(self.folder, 'chunks')}/shelf={shelf}"
+                stored = spark.read.schema(self.schema).parquet(path)
+            else:
+                stored = spark.createDataFrame([], self.schema)
+            for chunk in chunks:
+                yield stored.where(f"chunk = {chunk}"), self.sizes[chunk]
 
     def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
-        """The chunks from ``first`` to ``last`` inclusive."""
-        stored = spark.read.schema(f"{self.schema}, shelf bigint").parquet(self.path)
+        """The chunks from ``first`` to ``last`` inclusive, as one table."""
+        reader = spark.read.schema(f"{self.schema}, shelf bigint")
+        stored = reader.parquet(table_path(self.folder, "chunks"))
         shelves = stored.where(F.col("shelf").between(self._shelf(first), self._shelf(last)))
         return shelves.where(F.col("chunk").between(first, last)).drop("shelf")
 
     def _shelf(self, chunk: int) -> int:
-        return -(-chunk // self.chunks_per_folder)
+        return -(-chunk // self.chunks_per_shelf)

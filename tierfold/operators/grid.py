@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tierfold.functions.vectors import once
 from tierfold.operators import joins
 from tierfold.operators.components import connected_components
 from tierfold.operators.joins import lookup, tiled_join
@@ -85,7 +86,7 @@ class Grid:
         def in_clumps(side: DataFrame, row: str) -> DataFrame:
             keyed = side.withColumn("node", F.col(f"{row}.id"))
             found = lookup(keyed, clumps, "node", at_most=nodes)
-            return found.select(*side.columns, F.coalesce("component", "node").alias(f"{row}_clump"))
+            return found.selectExpr(*side.columns, f"coalesce(component, node) AS {row}_clump")
 
         rest = self._across_clumps(in_clumps(boxes, "a"), in_clumps(probes, "b"))
         bridges = rest.where("a_clump != b_clump").where(linked).select("a_clump", "b_clump")
@@ -114,14 +115,14 @@ class Grid:
             for i, dim in enumerate(self.units)
         )
         others = f"filter(large, c -> c.clump != a_clump AND {touches}).clump"
-        boxes = lookup(boxes, large, "cell", width=width).selectExpr(
-            "a", "a_clump", "cell", f"explode(array(NULL) || coalesce({others}, array())) AS part"
-        )
-        probes = lookup(probes, large, "cell", width=width).selectExpr(
-            "b", "b_clump", "cell", "if(array_contains(large.clump, b_clump), b_clump, NULL) AS part"
-        )
-        key = F.xxhash64("cell", "part")
-        return tiled_join(*(s.withColumn("cell", key).drop("part") for s in (boxes, probes)), "cell")
+        visited = f"explode(array(NULL) || coalesce({others}, array()))"
+        own = "if(array_contains(large.clump, b_clump), b_clump, NULL)"
+
+        def by_part(side: DataFrame, row: str, part: str) -> DataFrame:
+            parts = lookup(side, large, "cell", width=width).selectExpr("*", f"{part} AS part")
+            return parts.selectExpr("xxhash64(cell, part) AS cell", row, f"{row}_clump")
+
+        return tiled_join(by_part(boxes, "a", visited), by_part(probes, "b", own), "cell")
 
     def _coordinate(self, value: str, dim: int) -> str:
         return f"floor(({value}) / {self.units[dim]!r}D / side + {ORIGIN}D)"
@@ -141,7 +142,7 @@ class Grid:
         cell = f"xxhash64(band, level, {', '.join(f'at{i}' for i, _ in axes)})"
         return (
             boxes.selectExpr("a", "band", f"array({', '.join(padded)}) AS reach")
-            .selectExpr("*", f"explode(array({level})) AS level")
+            .selectExpr("*", f"{once(level)} AS level")
             .selectExpr("*", f"pow({LAYER_RATIO}, level) AS side")
             .selectExpr("*", *spans)
             .selectExpr("a", "reach", "band", "level", f"{cell} AS cell")

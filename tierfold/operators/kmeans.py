@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tierfold.functions.scoring import nearest_centre
 from tierfold.functions.vectors import uniform_hash
 from tierfold.model import LARGEST_TERM, Clusters, PointBatch
 from tierfold.operators.assign import with_computed, with_nearest_centre
-from tierfold.operators.tally import point_columns, tally
+from tierfold.operators.tally import point_columns, spread, tally
 
 # Starting centres are chosen on a sample of about this many points, whatever the input's size.
 MIN_SAMPLE_ROWS = 2_000
@@ -135,9 +136,10 @@ class KMeans:
         rows = points.count() if rows is None else rows
         if rows <= sample_rows(k):
             return self.fit_batch(_collect(points, dims), k)
-        if start is None:
-            start = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
-        return self.converge(points, k, start, rows)
+        with spread(points, rows) as points:
+            if start is None:
+                start = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
+            return self.converge(points, k, start, rows)
 
     def fit_batch(self, points: PointBatch, k: int) -> Grouping:
         """For points so few that they are their own sample."""
@@ -164,14 +166,15 @@ class KMeans:
         """One fit per ``k`` from a shared sample. The cost never rises with ``k``."""
         ks, rows = sorted(ks), points.count()
         _check_k(ks[0])
-        sample = coreset(points, ks[-1], dims, rows, self.seed)
-        starts = {k: choose_centres(sample, k, self.seed) for k in ks}
-        runs = [partial(self.converge, points, k, starts[k], rows) for k in ks]
-        fits = dict(zip(ks, side_by_side(points.sparkSession, runs)))
-        for fewer, more in zip(ks, ks[1:]):
-            if fits[more].cost > fits[fewer].cost:
-                extended = first_distinct(np.vstack([fits[fewer].centres, starts[more]]), more)
-                fits[more] = self.converge(points, more, extended, rows)
+        with spread(points, rows) as points:
+            sample = coreset(points, ks[-1], dims, rows, self.seed)
+            starts = {k: choose_centres(sample, k, self.seed) for k in ks}
+            runs = [partial(self.converge, points, k, starts[k], rows) for k in ks]
+            fits = dict(zip(ks, side_by_side(points.sparkSession, runs)))
+            for fewer, more in pairwise(ks):
+                if fits[more].cost > fits[fewer].cost:
+                    extended = first_distinct(np.vstack([fits[fewer].centres, starts[more]]), more)
+                    fits[more] = self.converge(points, more, extended, rows)
         return fits
 
 
@@ -213,14 +216,16 @@ class FixedStepKMeans:
         start: np.ndarray | None = None,
     ) -> Grouping:
         """The groups of the last step, each numbered by the row of its starting centre."""
-        centres = leading_vectors(points, k, dims) if start is None else start
-        numbers = np.arange(len(centres))
-        for _ in range(self.steps):
-            grouping, _ = lloyd_step(points, centres, rows)
-            numbers, centres = numbers[grouping.clusters.ids], grouping.means
-            if np.array_equal(centres, grouping.centres):
-                # A fixed point: the remaining steps would repeat this one.
-                break
+        rows = points.count() if rows is None else rows
+        with spread(points, rows) as points:
+            centres = leading_vectors(points, k, dims) if start is None else start
+            numbers = np.arange(len(centres))
+            for _ in range(self.steps):
+                grouping, _ = lloyd_step(points, centres, rows)
+                numbers, centres = numbers[grouping.clusters.ids], grouping.means
+                if np.array_equal(centres, grouping.centres):
+                    # A fixed point: the remaining steps would repeat this one.
+                    break
         return Grouping(grouping.centres, grouping.clusters.regroup(numbers), grouping.first_ids)
 
 
@@ -234,18 +239,19 @@ def refit_centres(
 
     Returns the centres before and after the last step.
     """
-    moved = centres
-    for _ in range(max_steps):
-        centres, moved = moved, moved.copy()
-        grouping, _ = lloyd_step(points, centres)
-        moved[grouping.clusters.ids] = grouping.means
-        if np.array_equal(moved, centres):
-            break
+    moved, rows = centres, points.count()
+    with spread(points, rows) as points:
+        for _ in range(max_steps):
+            centres, moved = moved, moved.copy()
+            grouping, _ = lloyd_step(points, centres, rows)
+            moved[grouping.clusters.ids] = grouping.means
+            if np.array_equal(moved, centres):
+                break
     return centres, moved
 
 
 def centre_costs(points: DataFrame, candidates: dict[int, np.ndarray]) -> DataFrame:
-    """Judge several sets of centres, keyed by ``k``, in one pass.
+    """Measure several sets of centres, keyed by ``k``, in one pass.
 
     Per ``k`` and ``cluster_id``: the ``centre``, the number ``n`` of points nearest to it, and
     their summed squared distance ``sse``.
@@ -254,9 +260,9 @@ def centre_costs(points: DataFrame, candidates: dict[int, np.ndarray]) -> DataFr
     centres, firsts = np.vstack(sets), np.cumsum([0, *map(len, sets)])
 
     def measure(vectors: np.ndarray) -> dict:
-        slots = [first + nearest_centre(vectors, own) for first, own in zip(firsts, sets)]
-        errors = [np.square(vectors - centres[slot]).sum(axis=1) for slot in slots]
-        return {"slot": to_lists(np.column_stack(slots)), "error": to_lists(np.column_stack(errors))}
+        slots = firsts[:-1] + np.column_stack([nearest_centre(vectors, own) for own in sets])
+        errors = np.square(vectors[:, None] - centres[slots]).sum(axis=2)
+        return {"slot": to_lists(slots), "error": to_lists(errors)}
 
     schema = "slot array<bigint>, error array<double>"
     totals = (

@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.functions.vectors import all_dims, each_dim, sum_dims
+from tierfold.functions.vectors import all_dims, each_dim, once, sum_dims
 from tierfold.model import Clusters
 from tierfold.operators.grid import Grid
-from tierfold.operators.summaries import CENTROID, VARIANCE, sigma_of, with_moments
+from tierfold.operators.summaries import CENTROID, sigma_of, with_moments
 
 
 def mahalanobis_distance(x: str, y: str, dims: int) -> str:
@@ -33,8 +33,8 @@ def sigma_boxes(clusters: DataFrame, sigmas: float, dims: int) -> DataFrame:
 
 
 def _sigma_grid(summaries: DataFrame, sigmas: float, dims: int) -> Grid:
-    cluster = "explode(array(struct(cluster_id AS id, centroid AS centre, sigma))) AS a"
-    clusters = with_moments(summaries, dims).selectExpr(cluster)
+    cluster = once("struct(cluster_id AS id, centroid AS centre, sigma)")
+    clusters = with_moments(summaries, dims).selectExpr(f"{cluster} AS a")
     probes = clusters.selectExpr("a AS b", "0 AS band")
     return Grid(sigma_boxes(clusters, sigmas, dims), probes, dims, width=2 + 2 * dims)
 
@@ -102,14 +102,13 @@ class TightUnion:
         ``n * room`` can bound both terms by itself, given a least size of its partner. Partners
         are therefore banded by size, and a cluster has one box per band.
         """
-        rounding = f"1e-12 * (abs(sumsqs[{{j}}] / n) + pow({CENTROID}, 2))"
-        room = each_dim(f"{self.max_sigma**2 * 1.000001}D - ({VARIANCE}) + {rounding}", dims)
-        cluster = (
-            f"struct(cluster_id AS id, {each_dim(CENTROID, dims)} AS centre, n, sums, sumsqs, "
-            f"array_max({room}) AS room)"
-        )
+        # The small terms cover rounding in the exact test.
+        variance = "sumsqs[{j}] / n - 1.000000000001D * pow(centre[{j}], 2)"
+        room = f"{self.max_sigma**2 * 1.000001}D - array_min({each_dim(variance, dims)})"
+        cluster = f"struct(cluster_id AS id, centre, n, sums, sumsqs, {room} AS room)"
         band = "int(log(8, n)) AS band"
-        probes = summaries.selectExpr(f"explode(array({cluster})) AS b", band)
+        centred = summaries.selectExpr("*", f"{once(each_dim(CENTROID, dims))} AS centre")
+        probes = centred.selectExpr(f"{once(cluster)} AS b", band)
         # At most 21 rows, one for each power of 8 in a 64-bit count.
         bands = summaries.groupBy(F.expr(band)).min("n").collect() or [(0, 1)]
         partners = ", ".join(f"struct({band} AS band, {least}L AS least)" for band, least in bands)
@@ -117,16 +116,17 @@ class TightUnion:
         boxes = probes.where("b.room >= 0").selectExpr("b AS a", f"inline(array({partners}))")
         return Grid(boxes.selectExpr("a", reach, "band"), probes, dims, width=4 + 3 * dims)
 
-    def _sigma(self) -> str:
-        mean = "(a.sums[{j}] + b.sums[{j}]) / (a.n + b.n)"
-        return sigma_of(f"(a.sumsqs[{{j}}] + b.sumsqs[{{j}}]) / (a.n + b.n) - pow({mean}, 2)")
-
     def claims(self, x: str, y: str, dims: int) -> str:
-        tight = f"forall(sequence(0, {dims - 1}), j -> {self._sigma()} <= {self.max_sigma}D)"
-        return f"({x}.n * {x}.room >= {y}.n * {y}.room AND {tight.format(j='j')})"
+        # The bound that the boxes rest on is implied by the exact test, and much cheaper.
+        bound = f"2 * {x}.room * (1 + {x}.n / {y}.n)"
+        near = all_dims(f"pow(a.centre[{{j}}] - b.centre[{{j}}], 2) <= {bound}", min(dims, 4))
+        tight = f"{self.measures(dims)['max_sigma']} <= {self.max_sigma}D"
+        return f"({x}.n * {x}.room >= {y}.n * {y}.room AND {near} AND {tight})"
 
     def measures(self, dims: int) -> dict[str, str]:
-        sigmas = f"transform(sequence(0, {dims - 1}), j -> {self._sigma().format(j='j')})"
+        mean = "(total + b.sums[j]) / (a.n + b.n)"
+        sigma = sigma_of(f"(a.sumsqs[j] + b.sumsqs[j]) / (a.n + b.n) - pow({mean}, 2)")
+        sigmas = f"transform(a.sums, (total, j) -> {sigma})"
         return {"n": "a.n + b.n", "max_sigma": f"array_max({sigmas})"}
 
     def linked(self, a: Clusters, b: Clusters, dims: int) -> np.ndarray:

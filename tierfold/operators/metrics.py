@@ -47,7 +47,7 @@ def mutual_information(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     information = f"if(truth = 0 OR assigned = 0 OR {shared} < 0, 0D, {shared})"
 
     def score(mean: str) -> str:
-        return f"CASE WHEN joint = 0 THEN 1D WHEN {mean} = 0 THEN 0D ELSE {information} / {mean} END"
+        return f"if(joint = 0, 1D, if({mean} = 0, 0D, {information} / {mean}))"
 
     return entropies.selectExpr(
         *by,

@@ -117,7 +117,7 @@ def audit(summaries: DataFrame, members: DataFrame, merges: DataFrame, dims: int
         .groupBy(F.coalesce("live_id", "cluster_id").alias("cluster_id"))
         .agg(F.sum("count").alias("members"))
     )
-    stored = summaries.select("cluster_id", F.col("n").alias("stored_n"), is_sound(dims).alias("ok"))
+    stored = summaries.select("cluster_id", F.expr("n AS stored_n"), is_sound(dims).alias("ok"))
     members_found = F.coalesce("members", F.lit(0))
     problem = (
         F.when(F.isnotnull("live_id"), "retired")

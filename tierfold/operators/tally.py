@@ -8,6 +8,7 @@ are therefore exact: partitioning, retries and lost executors cannot change a si
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,9 @@ DIGIT_BITS = 20
 # enough to be collected without a shuffle in between.
 MAX_UNSHUFFLED_VALUES = 1 << 19
 
+# Fewer rows than this are not worth a task of their own.
+MIN_TASK_ROWS = 16_000
+
 # A row is either a slot's digits at one scale, or a rejected point with its features.
 _PARTIALS = pa.schema(
     {
@@ -62,6 +66,21 @@ def point_columns(points: DataFrame) -> DataFrame:
     return points if needed == points.columns else points.select(*needed)
 
 
+@contextmanager
+def spread(points: DataFrame, rows: int) -> Iterator[DataFrame]:
+    """Points for repeated passes: cached across the cores, if their files give too few tasks."""
+    points = point_columns(points)
+    tasks = min(points.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    if tasks <= 2 or tasks <= 2 * points.rdd.getNumPartitions():
+        yield points
+        return
+    cached = points.repartition(tasks, "point_id").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def tally(points: DataFrame, assign: Assign, dims: int, rows: int | None = None) -> Tally:
     """Summarise the accepted points by slot. ``rows``, if known, bounds the number of points."""
     partials = _partials(points, assign, dims, keep_rejected=False)
@@ -110,13 +129,13 @@ def _partials(points: DataFrame, assign: Assign, dims: int, keep_rejected: bool)
 def _digit_rows(members: PointBatch, sorted_slots: np.ndarray) -> Iterator[pa.RecordBatch]:
     slots, starts = np.unique(sorted_slots, return_index=True)
     each = members.as_clusters()
-    terms = np.column_stack([np.ones(len(each)), each.n, each.sums, each.sumsqs])
+    terms = np.array([np.ones(len(each)), each.n, *each.sums.T, *each.sumsqs.T])
     for scale, digits in binary_digits(terms, DIGIT_BITS):
         columns = [
             slots,
             np.minimum.reduceat(members.ids, starts),
             np.full(len(slots), scale, np.int32),
-            to_lists(np.add.reduceat(digits, starts)),
+            to_lists(np.add.reduceat(digits, starts, axis=1).T.astype(np.int64)),
             [None] * len(slots),
         ]
         yield pa.record_batch(columns, schema=_PARTIALS)

@@ -20,7 +20,7 @@ from tierfold.operators.validation import common_length, valid_points
 from tierfold.plans.params import FitParams
 from tierfold.plans.rounds import Ending, Round, advance, finish, seed_round
 from tierfold.plans.saved_rounds import describe_round, restore_round
-from tierfold.sources.files import scratch_folder
+from tierfold.sources.files import scratch_folder, scratch_scope
 from tierfold.sources.models import model_tables
 from tierfold.sources.tables import write_tables
 from tierfold.sources.versions import Versions, fingerprint
@@ -127,7 +127,8 @@ class ChunkedFit:
         setup, *finished = (version.notes for version in state.history)
         if setup["params"] != repr(params):
             raise StateMismatchError(f"{state_dir} was made with {setup['params']}")
-        run = cls(spark, StagedChunks(**setup["chunks"]), params, setup["dims"], state)
+        chunks = StagedChunks(**{**setup["chunks"], "folder": state_dir})
+        run = cls(spark, chunks, params, setup["dims"], state)
         for notes in finished:
             previous = run.rounds[-1] if run.rounds else None
             run.rounds.append(restore_round(notes, previous, params, run.dims))
@@ -139,12 +140,12 @@ class ChunkedFit:
 
     def run_until(self, round_no: int) -> None:
         """Run the unfinished rounds up to this one. The seed is round 1."""
-        for number in range(len(self.rounds), min(round_no, self.total_rounds)):
-            chunk, rows = self.chunks.chunk(self.spark, number), self.chunks.sizes[number]
-            if self.rounds:
-                finished = advance(self.rounds[-1].model, chunk, self.params, rows)
-            else:
-                finished = seed_round(chunk, self.params, self.dims, rows)
+        for chunk, rows in self.chunks.read(self.spark, len(self.rounds), round_no):
+            with scratch_scope(self.spark):
+                if self.rounds:
+                    finished = advance(self.rounds[-1].model, chunk, self.params, rows)
+                else:
+                    finished = seed_round(chunk, self.params, self.dims, rows)
             if self.state is not None:
                 self.state.commit(describe_round(finished))
             self.rounds.append(finished)

@@ -35,7 +35,7 @@ from tierfold.sources.tables import stage, table_path, write_partitioned, write_
 # A group is fitted inside one task only up to this many values (rows x dimensions).
 MAX_TASK_VALUES = 800_000
 
-# A fit yields rows for several tables; ``part`` names the table, and other tables' columns are null.
+# A fit yields rows for several tables. ``part`` names the table; the others' columns are null.
 _VECTOR = pa.list_(pa.float64())
 _KMEANS_ROWS = pa.schema(
     {
@@ -94,7 +94,8 @@ def kmeans_per_group(
     def distributed(members: DataFrame, rows: int) -> dict[str, DataFrame]:
         groups = method.fit(members, k, dims, rows)
         labels = groups.label(members).withColumn("k", F.lit(len(groups)))
-        return {"labels": labels, "centres": members.sparkSession.createDataFrame(groups.to_arrow())}
+        centres = members.sparkSession.createDataFrame(groups.to_arrow())
+        return {"labels": labels, "centres": centres}
 
     fitted = _for_each_group(points, key, dims, _KMEANS_ROWS, in_task, distributed)
     return GroupKMeans(

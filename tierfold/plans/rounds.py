@@ -32,7 +32,7 @@ from tierfold.operators.links import Link
 from tierfold.operators.merge import model_group_ids
 from tierfold.operators.tally import tally_with_rejected
 from tierfold.plans.params import FitParams
-from tierfold.sources.models import ModelError
+from tierfold.sources.models import ModelError, max_tier_rows
 
 
 @dataclass(frozen=True, eq=False)
@@ -159,10 +159,10 @@ def settle_round(
     micro, retained = _compress(model.micro + to_micro, pool)
     group_ids = group(micro, params.merge_link)
     merged = Model(model.primary + to_primary, micro.regroup(group_ids), retained)
-    if len(merged.micro) > params.max_micro_clusters:
+    if len(merged.micro) > (limit := min(params.max_micro_clusters, max_tier_rows(model.dims))):
         raise ModelError(
-            f"{len(merged.micro)} micro-clusters exceed max_micro_clusters="
-            f"{params.max_micro_clusters}; refit the primary clusters or raise the limit"
+            f"{len(merged.micro)} micro-clusters exceed max_micro_clusters={limit}; "
+            "the primary clusters no longer fit the data and should be refitted"
         )
 
     moves = dict(zip(micro.ids.tolist(), group_ids.tolist()))

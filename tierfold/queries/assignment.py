@@ -9,7 +9,7 @@ from tierfold.functions.scoring import Mahalanobis
 from tierfold.model import RETAINED
 from tierfold.operators.assign import MICRO_RULE, nearest, route
 from tierfold.operators.chunks import SEED_CHUNK
-from tierfold.operators.matching import match_within_distance
+from tierfold.operators.matching import match_within_distance, vote_among
 from tierfold.operators.summaries import summarize
 from tierfold.operators.validation import invalid_points
 from tierfold.plans.params import FitParams
@@ -17,7 +17,6 @@ from tierfold.queries import inputs
 from tierfold.queries.inputs import DIMS, EMBEDDING_DIMS
 from tierfold.queries.prepare import SEED_AND_REST
 from tierfold.sources.files import output_folder
-from tierfold.sources.models import collect_clusters
 from tierfold.sources.tables import read_table, stage, write_table, write_tables
 
 
@@ -38,12 +37,14 @@ def assign_micro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold a second vote, among the micro-clusters, for the points that no primary one took."""
     model = inputs.model(spark, data_dir)
     rejected = nearest(inputs.points(spark, data_dir), model.primary).where("NOT accepted")
-    return nearest(rejected.select("point_id", "features"), model.micro, MICRO_RULE).drop("features")
+    offered = rejected.select("point_id", "features")
+    return nearest(offered, model.micro, MICRO_RULE).drop("features")
 
 
 def route_points(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Send each point to its tier, and store memberships, retained points and invalid rows."""
-    routed = route(inputs.points(spark, data_dir), FitParams().router(inputs.model(spark, data_dir)))
+    router = FitParams().router(inputs.model(spark, data_dir))
+    routed = route(inputs.points(spark, data_dir), router)
     is_retained = F.col("tier") == RETAINED
     kept = F.when(is_retained, F.col("features")).alias("features")
     routed = stage(routed.select("point_id", "tier", "cluster_id", kept))
@@ -64,7 +65,7 @@ def assign_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_points_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's tier when both kinds of cluster judge by Mahalanobis distance."""
+    """Each point's tier when both kinds of cluster accept by Mahalanobis distance."""
     router = FitParams.mahalanobis().router(inputs.model(spark, data_dir))
     routed = route(inputs.points(spark, data_dir), router)
     return routed.selectExpr("point_id", "tier", "cluster_id", "score AS distance")
@@ -74,9 +75,9 @@ def embedding_vote_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the later 70% of the embeddings against the classes of the first 30%."""
     chunked, _ = SEED_AND_REST.cut(inputs.embeddings(spark, data_dir))
     in_seed = F.col("chunk") == SEED_CHUNK
-    labelled = chunked.where(in_seed & F.isnotnull("label")).withColumnRenamed("label", "cluster_id")
-    classes = collect_clusters(summarize(labelled, ["cluster_id"], EMBEDDING_DIMS), EMBEDDING_DIMS)
-    matched = nearest(chunked.where(~in_seed), classes)
+    classes = summarize(chunked.where(in_seed & F.isnotnull("label")), ["label"], EMBEDDING_DIMS)
+    clusters = classes.withColumnRenamed("label", "cluster_id")
+    matched = vote_among(chunked.where(~in_seed), clusters, EMBEDDING_DIMS)
     return matched.selectExpr("point_id AS vec_id", "cluster_id", "votes", "max_z", "accepted")
 
 

@@ -1,4 +1,4 @@
-"""Judging and tuning the saved primary clusters."""
+"""Evaluating and tuning the saved primary clusters."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ so_far AS (
     SELECT r.round_no, point_id, tier, cluster_id, m.round_no AS placed_in
     FROM rounds r JOIN run_members m ON m.round_no <= r.round_no
 ),
-tiers AS (SELECT round_no, arg_max(tier, placed_in) AS tier FROM so_far GROUP BY round_no, point_id),
+tiers AS (SELECT round_no, arg_max(tier, placed_in) AS tier FROM so_far GROUP BY 1, point_id),
 live AS (
     SELECT s.round_no, count(DISTINCT s.cluster_id) AS clusters
     FROM so_far s ANTI JOIN {_RETIRED} g ON g.cluster_id = s.cluster_id AND g.round_no <= s.round_no
@@ -74,8 +74,9 @@ counts AS (SELECT *, (round_no = max(round_no) OVER ())::INT AS is_last FROM ({R
 report(section, place, line) AS (
     VALUES (0, 0, 'The intermediate results:'), (2, 0, ''), (2, 1, 'The clustering results:')
     UNION ALL
-    SELECT 1, round_no, printf('Round %d: %d,%d,%d,%d', round_no, ds_points + is_last * size,
-                               cs_clusters - is_last * clusters, cs_points - is_last * size, rs_points)
+    SELECT 1, round_no,
+           printf('Round %d: %d,%d,%d,%d', round_no, ds_points + is_last * size,
+                  cs_clusters - is_last * clusters, cs_points - is_last * size, rs_points)
     FROM counts JOIN moved ON true
     UNION ALL
     SELECT 3, point_id, point_id || ',' || cluster_id FROM labelled

@@ -27,7 +27,8 @@ def quarantine_point_lines(
 ) -> DataFrame:
     """Store the unreadable lines with what is wrong in each. If ``strict``, fail on the first."""
     parsed = parse_lines(read_table(spark, data_dir, "point_lines"), DIMS)
-    return jobs.quarantine_lines(parsed, DIMS, output_folder(spark, output_dir), strict).drop("line")
+    stored = jobs.quarantine_lines(parsed, DIMS, output_folder(spark, output_dir), strict)
+    return stored.drop("line")
 
 
 def upsert_points_from_lines(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A thread-local Spark property that names the folder of the innermost scratch_scope.
-_SCOPE_PROPERTY = "tierfold.scratch.scope"
+# By thread: the scratch folders made in its innermost scratch_scope.
+_scopes: dict[int, list[str] | None] = {}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -67,34 +68,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _make_scratch(spark: SparkSession):
-    folder = f"{shared_folder(spark)}/tierfold-scratch/{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    return folder, system, location
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate tables, removed when its scope or the application ends."""
-    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
-        return f"{scope}/{uuid.uuid4().hex}"
-    folder, system, location = _make_scratch(spark)
-    system.deleteOnExit(location)
+    folder = f"{shared_folder(spark)}/tierfold-scratch/{uuid.uuid4().hex}"
+    if (scope := _scopes.get(threading.get_ident())) is not None:
+        scope.append(folder)
+    else:
+        system, location = _resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block. Results must be written before it ends."""
-    context = spark.sparkContext
-    outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    folder, system, location = _make_scratch(spark)
-    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    """Remove the scratch folders that this thread makes in the block, once the block ends."""
+    thread = threading.get_ident()
+    outer, _scopes[thread] = _scopes.get(thread), []
     try:
         yield
     finally:
-        context.setLocalProperty(_SCOPE_PROPERTY, outer)
-        system.delete(location, True)
+        made, _scopes[thread] = _scopes[thread], outer
+        for folder in made:
+            system, location = _resolve(spark, folder)
+            system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, chosen: str) -> str:

@@ -28,6 +28,9 @@ SCHEMAS = {
     "run_retained": "point_id bigint, round_no int, features array<double>",
 }
 
+# Coordinates rarely repeat, so a dictionary for them costs a third of the write and saves little.
+WRITE_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -41,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table, replacing an earlier one of that name, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,7 +61,7 @@ def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> s
     Rebalancing splits a large value over many tasks and keeps small ones from making tiny files.
     """
     path = table_path(folder, name)
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    writer = rows.hint("rebalance", column).write.options(**WRITE_OPTIONS).partitionBy(column)
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     return path
 

@@ -70,14 +70,12 @@ class Versions:
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """A table of one version, by default the latest."""
-        return self._read(name, [version or self.latest])
+        return self.log(name, [version] if version else self.history[-1:])
 
-    def log(self, name: str) -> DataFrame:
-        """The rows that all versions together have appended under ``name``."""
-        return self._read(name, [version for version in self.history if name in version.schemas])
-
-    def _read(self, name: str, versions: list[Version | None]) -> DataFrame:
-        if not any(versions):
+    def log(self, name: str, versions: list[Version] | None = None) -> DataFrame:
+        """The rows that some versions, by default all, have appended under ``name``."""
+        versions = [version for version in versions or self.history if name in version.schemas]
+        if not versions:
             raise FileNotFoundError(f"no complete version under {self.root} holds {name}")
         reader = self.spark.read.schema(StructType.fromJson(versions[-1].schemas[name]))
         return reader.parquet(*(table_path(version.folder, name) for version in versions))

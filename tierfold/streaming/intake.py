@@ -16,8 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierfold.operators import joins
 from tierfold.operators.validation import first_valid_arrivals, invalid_points
+from tierfold.sources.files import scratch_scope
 from tierfold.sources.tables import SCHEMAS
-from tierfold.sources.versions import Versions
+from tierfold.sources.versions import Version, Versions
+
+# The ledger's ids are rewritten as one sorted table after this many micro-batches.
+COMPACT_EVERY = 32
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -65,25 +69,39 @@ class ArrivalJob(ABC):
     def process(self, arrivals: DataFrame, epoch: int) -> None:
         """One micro-batch. Give this to ``foreachBatch`` to read from another kind of source."""
         tag = f"epoch-{epoch}"
-        version = self.ledger.find(tag) or self.ledger.commit(
-            {"tag": tag},
-            points=self._unseen(arrivals),
-            quarantine=invalid_points(arrivals, self.dims),
-        )
-        self.handle(Admitted(tag, self.ledger.table("points", version)))
+        version = self.ledger.find(tag) or self._admit(arrivals, tag)
+        with scratch_scope(self.spark):
+            self.handle(Admitted(tag, self.ledger.table("points", version)))
 
     def quarantine(self) -> DataFrame:
         """Every invalid arrival so far, with its ``reason``."""
         return self.ledger.log("quarantine")
 
-    def _unseen(self, arrivals: DataFrame) -> DataFrame:
-        firsts = first_valid_arrivals(arrivals, self.dims)
-        if not self.ledger.history:
-            return firsts
-        rows, low, high = arrivals.agg(F.count("*"), F.min("point_id"), F.max("point_id")).first()
-        # Where ids grow with time, the range lets Parquet skip almost all of the ledger.
-        seen = self.ledger.log("points").select("point_id")
-        seen = seen.where(F.col("point_id").between(F.lit(low), F.lit(high)))
-        if rows <= joins.MAX_BROADCAST_VALUES:
-            seen = seen.join(F.broadcast(arrivals.select("point_id")), "point_id", "left_semi")
-        return firsts.join(seen, "point_id", "left_anti").select(*arrivals.columns)
+    def _admit(self, arrivals: DataFrame, tag: str) -> Version:
+        points = first_valid_arrivals(arrivals, self.dims)
+        tables = {"quarantine": invalid_points(arrivals, self.dims)}
+        if self.ledger.history:
+            seen = self._seen_ids()
+            points = points.join(_narrowed(seen, arrivals), "point_id", "left_anti")
+            if len(self.ledger.history) % COMPACT_EVERY == 0:
+                tables["earlier_ids"] = seen.orderBy("point_id")
+        return self.ledger.commit({"tag": tag}, points=points.select(*arrivals.columns), **tables)
+
+    def _seen_ids(self) -> DataFrame:
+        """The last compacted list of ids, and those admitted since."""
+        history = self.ledger.history
+        compacted = [i for i, version in enumerate(history) if "earlier_ids" in version.schemas]
+        recent = self.ledger.log("points", history[max(compacted, default=0) :]).select("point_id")
+        if not compacted:
+            return recent
+        return recent.union(self.ledger.table("earlier_ids", history[compacted[-1]]))
+
+
+def _narrowed(seen: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Drop seen ids that cannot be among the arrivals, so that the ledger is not shuffled."""
+    rows, low, high = arrivals.agg(F.count("*"), F.min("point_id"), F.max("point_id")).first()
+    # Where ids grow with time, the range lets Parquet skip almost all of the ledger.
+    seen = seen.where(F.col("point_id").between(F.lit(low), F.lit(high)))
+    if rows > joins.MAX_BROADCAST_VALUES:
+        return seen
+    return seen.join(F.broadcast(arrivals.select("point_id")), "point_id", "left_semi")

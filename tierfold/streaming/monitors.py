@@ -9,7 +9,6 @@ from tierfold.model import Clusters
 from tierfold.operators.assign import Router, nearest, predict, route
 from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.operators.ordering import with_position
-from tierfold.sources.files import scratch_scope
 from tierfold.sources.tables import stage, table_path
 from tierfold.streaming.intake import Admitted, ArrivalJob
 
@@ -43,12 +42,10 @@ class ChunkingStream(ArrivalJob):
         if self.state.find(admitted.tag):
             return
         before = self.state.latest.notes["points_seen"] if self.state.latest else 0
-        with scratch_scope(self.spark):
-            numbered, rows = with_position(admitted.points, "batch_no", "delivery_id")
-            chunked = numbered.withColumn("pos", F.col("pos") + before).withColumn(
-                "chunk", F.expr(f"1 + pos div {self.size}")
-            )
-            self.state.commit({"tag": admitted.tag, "points_seen": before + rows}, points=chunked)
+        numbered, rows = with_position(admitted.points, "batch_no", "delivery_id")
+        continued = numbered.withColumn("pos", F.col("pos") + before)
+        chunked = continued.withColumn("chunk", F.expr(f"1 + pos div {self.size}"))
+        self.state.commit({"tag": admitted.tag, "points_seen": before + rows}, points=chunked)
 
     def points(self) -> DataFrame:
         return self.state.log("points")
@@ -109,18 +106,18 @@ class AgreementMonitor(ArrivalJob):
     def handle(self, admitted: Admitted) -> None:
         if self.state.find(admitted.tag):
             return
-        with scratch_scope(self.spark):
-            cells = stage(contingency(predict(admitted.points, self.primary), ["batch_no"]))
-            batches = cells.agg(F.collect_set("batch_no")).scalar()
-            if self.state.latest:
-                cells = cells.unionByName(self.state.table("cells"), allowMissingColumns=True)
-            counted = cells.select("*", F.explode(batches).alias("up_to"))
-            scores = mutual_information(counted.where("coalesce(batch_no <= up_to, true)"), ["up_to"])
-            self.state.commit(
-                {"tag": admitted.tag},
-                scores=scores.selectExpr("up_to AS batch_no", "points AS points_seen", "nmi"),
-                cells=cells.groupBy("label", "cluster_id").agg(F.sum("points").alias("points")),
-            )
+        cells = stage(contingency(predict(admitted.points, self.primary), ["batch_no"]))
+        new_batches = cells.agg(F.collect_set("batch_no")).scalar()
+        if self.state.latest:
+            # Earlier cells have no batch_no, and count towards every new batch.
+            cells = cells.unionByName(self.state.table("cells"), allowMissingColumns=True)
+        counted = cells.select("*", F.explode(new_batches).alias("up_to"))
+        scores = mutual_information(counted.where("coalesce(batch_no <= up_to, true)"), ["up_to"])
+        self.state.commit(
+            {"tag": admitted.tag},
+            scores=scores.selectExpr("up_to AS batch_no", "points AS points_seen", "nmi"),
+            cells=cells.groupBy("label", "cluster_id").agg(F.sum("points").alias("points")),
+        )
 
     def scores(self) -> DataFrame:
         return self.state.log("scores")
