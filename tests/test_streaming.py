@@ -137,7 +137,8 @@ def test_too_many_micro_clusters_stop_the_stream(spark, awkward_dir, out):
         replay_arrivals(arrivals, f"{out}/landing", partial(ModelStream, spark, out, model, params))
 
 
-def test_text_stream_accounts_for_every_line(spark, awkward_dir, out):
+def test_text_stream_accounts_for_every_line_once(spark, awkward_dir, out):
+    streams.stream_text_summaries(spark, awkward_dir, out)
     summaries = frame(streams.stream_text_summaries(spark, awkward_dir, out), "cluster_id")
     rejected = spark.read.parquet(f"{out}/quarantine.parquet").count()
     lines = len(support.stored(awkward_dir, "point_lines"))

@@ -78,6 +78,12 @@ def test_report_of_a_text(spark, data_dir, out):
     assert log.ds_points.iloc[-1] == sum(label != -1 for label in labels.values())
 
 
+def test_text_is_clustered_close_to_its_true_groups(spark, medium_dir):
+    (score,) = text.text_fit_nmi(spark, medium_dir).collect()
+    truth = support.run_sql(text_sql.PARSE_POINT_LINES, medium_dir)["label"]
+    assert score.points == len(truth.drop_null()) and score.nmi >= 0.8
+
+
 def test_clustering_a_file_infers_the_width_and_quarantines(spark, points_file, out):
     report = text_of(jobs.cluster_text(spark, points_file, TWO_ROUNDS, out))
     labels = dict(map(int, line.split(",")) for line in report.split("results:\n")[2].split())

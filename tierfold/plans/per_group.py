@@ -32,8 +32,12 @@ from tierfold.plans.params import FitParams
 from tierfold.sources.files import scratch_folder
 from tierfold.sources.tables import stage, table_path, write_partitioned, write_table
 
-# A group is fitted inside one task only up to this many values (rows x dimensions).
-MAX_TASK_VALUES = 800_000
+# No task ever holds a group of more than this many values (rows x dimensions).
+MAX_TASK_VALUES = 16_000_000
+
+# Above this size a group would keep the others waiting, so the largest few are distributed too.
+STRAGGLER_VALUES = 800_000
+MAX_STRAGGLERS = 32
 
 # A fit yields rows for several tables. ``part`` names the table; the others' columns are null.
 _VECTOR = pa.list_(pa.float64())
@@ -152,9 +156,12 @@ def _for_each_group(
     # Wrapped in a struct, a null key joins like any other.
     points = points.select(key, "point_id", "features")
     keyed = points.withColumn("group", F.struct(key))
-    sizes = keyed.groupBy("group").count().where(F.col("count") * dims > MAX_TASK_VALUES)
-    large = stage(sizes.select(F.row_number().over(Window.orderBy("group")).alias("large"), "*"))
-    # One row per MAX_TASK_VALUES of input at the very most.
+    values = F.col("count") * dims
+    sizes = keyed.groupBy("group").count().where(values > min(STRAGGLER_VALUES, MAX_TASK_VALUES))
+    largest_first = Window.orderBy(F.desc("count"), "group")
+    ranked = sizes.withColumn("large", F.row_number().over(largest_first))
+    # At most MAX_STRAGGLERS rows, and one more per MAX_TASK_VALUES of input.
+    large = stage(ranked.where((F.col("large") <= MAX_STRAGGLERS) | (values > MAX_TASK_VALUES)))
     jobs = [partial(fit_large, *row) for row in large.select("large", "group.*", "count").collect()]
     if jobs:
         marked = lookup(keyed, large.drop("count"), "group", at_most=len(jobs)).drop("group")

@@ -47,7 +47,7 @@ def seed_split(spark: SparkSession, data_dir: str, output_dir: str = "") -> Data
 def ordered_chunks(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Store a 30% seed and the 1% chunks after it, each in a folder of its own."""
     numbered = OrderedChunks().number(inputs.points(spark, data_dir))
-    write_partitioned(numbered, output_folder(spark, output_dir), "chunks", "chunk")
+    write_partitioned(numbered, output_folder(spark, output_dir), "chunks", "chunk", is_sorted=True)
     return numbered.select("point_id", "pos", "chunk")
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.functions.vectors import coordinates
+from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.plans import jobs
+from tierfold.plans.fit import fit
+from tierfold.plans.params import FitParams
 from tierfold.plans.updates import upsert_lines
 from tierfold.queries.inputs import DIMS, K
 from tierfold.sources.files import output_folder
-from tierfold.sources.tables import read_table, table_path, write_table
+from tierfold.sources.tables import read_table, stage, table_path, write_table
 from tierfold.sources.text import good_lines, parse_lines, read_lines, write_lines
 from tierfold.sources.versions import Versions
 from tierfold.streaming.replay import instalments
@@ -54,3 +57,10 @@ def cluster_text_to_report(spark: SparkSession, data_dir: str, output_dir: str =
     text = write_lines(read_table(spark, data_dir, "point_lines"), ["line_no"], output, "input")
     report = jobs.cluster_text(spark, text, K, output, dims=DIMS)
     return read_lines(spark, report).withColumnRenamed("line_no", "ordinal")
+
+
+def text_fit_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the text, then score the result against the true groups in its second field."""
+    parsed = parse_lines(read_table(spark, data_dir, "point_lines"), DIMS)
+    points = stage(good_lines(parsed).selectExpr("line_no AS point_id", "label", "features"))
+    return mutual_information(contingency(fit(points, FitParams(K), DIMS).labels))

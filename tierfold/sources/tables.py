@@ -28,8 +28,12 @@ SCHEMAS = {
     "run_retained": "point_id bigint, round_no int, features array<double>",
 }
 
-# Coordinates rarely repeat, so a dictionary for them costs a third of the write and saves little.
-WRITE_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
+WRITE_OPTIONS = {
+    # Coordinates rarely repeat, so a dictionary costs a third of the write and saves little.
+    "parquet.enable.dictionary#features.list.element": "false",
+    # Scoring is bound by the CPU, and small row groups let several tasks share a file.
+    "parquet.block.size": str(4 << 20),
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -55,14 +59,17 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> str:
+def write_partitioned(
+    rows: DataFrame, folder: str, name: str, column: str, is_sorted: bool = False
+) -> str:
     """Write a table with one subfolder per value of ``column``, and return its path.
 
-    Rebalancing splits a large value over many tasks and keeps small ones from making tiny files.
+    Unless the rows are already sorted by it, they are rebalanced, which splits a large value
+    over many tasks and keeps every task from writing a tiny file for each value.
     """
     path = table_path(folder, name)
-    writer = rows.hint("rebalance", column).write.options(**WRITE_OPTIONS).partitionBy(column)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    writer = (rows if is_sorted else rows.hint("rebalance", column)).write.partitionBy(column)
+    writer.options(partitionOverwriteMode="static", **WRITE_OPTIONS).mode("overwrite").parquet(path)
     return path
 
 

@@ -61,8 +61,9 @@ class ArrivalJob(ABC):
         """Apply new points. Called again with the same tag, it must change nothing."""
 
     def start(self, landing: str, every: str | None = None) -> StreamingQuery:
-        """Watch a folder of Parquet files."""
-        arrivals = self.spark.readStream.schema(SCHEMAS["point_arrivals"]).parquet(landing)
+        """Watch a folder, and its subfolders, for Parquet files."""
+        reader = self.spark.readStream.schema(SCHEMAS["point_arrivals"])
+        arrivals = reader.parquet(landing, recursiveFileLookup=True)
         writer = arrivals.writeStream.foreachBatch(self.process)
         return start_stream(writer, f"{self.folder}/checkpoint", every)
 

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfold.sources import files
+from tierfold.sources.tables import WRITE_OPTIONS
 from tierfold.streaming.intake import ArrivalJob
 from tierfold.streaming.text import TextSummaryStream
 
@@ -26,6 +28,12 @@ def instalments(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
         yield rows.where(F.col(order).between(start, stop - 1))
 
 
+def _deliver(part: DataFrame, folder: str, kind: str) -> None:
+    """Write an instalment, unless an earlier attempt at the same backfill has done so."""
+    if not files.exists(part.sparkSession, f"{folder}/_SUCCESS"):
+        part.write.options(**WRITE_OPTIONS).format(kind).mode("overwrite").save(folder)
+
+
 def replay_arrivals(
     arrivals: DataFrame,
     landing: str,
@@ -34,8 +42,8 @@ def replay_arrivals(
     after_run: Callable[[Job], object] | None = None,
 ) -> Job:
     """Deliver arrivals in ``batch_no`` order over several runs of a job, and return the last."""
-    for part in instalments(arrivals, "batch_no", runs):
-        part.write.mode("append").parquet(landing)
+    for number, part in enumerate(instalments(arrivals, "batch_no", runs)):
+        _deliver(part, f"{landing}/instalment-{number}", "parquet")
         job = open_job()
         job.start(landing).awaitTermination()
         if after_run:
@@ -47,8 +55,8 @@ def replay_lines(
     lines: DataFrame, landing: str, open_job: Callable[[], TextSummaryStream], runs: int = 2
 ) -> TextSummaryStream:
     """Deliver numbered lines as text files over several runs of a job, and return the last."""
-    for part in instalments(lines, "line_no", runs):
-        part.select("line").write.mode("append").text(landing, lineSep="\n")
+    for number, part in enumerate(instalments(lines, "line_no", runs)):
+        _deliver(part.select("line"), f"{landing}/instalment-{number}", "text")
         job = open_job()
         for query in job.start(landing):
             query.awaitTermination()

@@ -27,8 +27,8 @@ class TextSummaryStream:
     def start(self, landing: str, every: str | None = None) -> list[StreamingQuery]:
         """Start two queries: one for the summaries, one for the quarantine."""
         dims = self.primary.dims
-        lines = self.spark.readStream.schema("line string").text(landing, lineSep="\n")
-        parsed = parse_lines(lines, dims)
+        reader = self.spark.readStream.schema("line string")
+        parsed = parse_lines(reader.text(landing, lineSep="\n", recursiveFileLookup=True), dims)
         totals = summarize(predict(good_lines(parsed), self.primary), ["cluster_id"], dims)
         rejected = bad_lines(parsed, dims).writeStream.format("parquet")
         writers = {
