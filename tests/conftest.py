@@ -1,9 +1,12 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.support import Outcome
 
 
 @pytest.fixture(scope="session")
@@ -36,17 +39,50 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "medium_dir"])
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
 def data_dir(request):
     """Both the made-up tables full of odd rows, and the standard ones."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def outcomes(request, spark, tmp_path_factory):
+    """Run the queries of all selected tests side by side; alone, each leaves most cores idle."""
+
+    def run(query, data_dir, folder):
+        stores = "output_dir" in inspect.signature(query).parameters
+        result = query(spark, data_dir, folder) if stores else query(spark, data_dir)
+        return Outcome(result.toArrow(), folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            item.nodeid: pool.submit(
+                run,
+                item.callspec.params["query"],
+                request.getfixturevalue(item.callspec.params["data_dir"]),
+                str(tmp_path_factory.mktemp("out")),
+            )
+            for item in request.session.items
+            if "outcome" in item.fixturenames
+        }
+
+
+@pytest.fixture
+def outcome(request, outcomes, query, data_dir):
+    """What the test's ``query`` returned and stored for its ``data_dir``."""
+    return outcomes[request.node.nodeid].result()
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -10,12 +10,31 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.awkward import SCHEMAS
 from tierfold.model import Clusters
 from tierfold.sources.tables import SUMMARY_SCHEMA
 
 
+class Outcome(NamedTuple):
+    table: pa.Table
+    folder: str
+
+    def frame(self, *order):
+        return self.table.to_pandas().sort_values(list(order), ignore_index=True)
+
+    def rows(self):
+        return sorted((tuple(row.values()) for row in self.table.to_pylist()), key=repr)
+
+
+def running(*queries, on=("awkward_dir", "medium_dir")):
+    """Give a test the ``outcome`` of each query on each set of tables."""
+    by_query = pytest.mark.parametrize("query", queries)
+    by_tables = pytest.mark.parametrize("data_dir", on, indirect=True)
+    return lambda test: by_tables(by_query(test))
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from tests import support
-from tests.support import clusters_at, frame, matrix, points_frame, rows, run_sql, valid_rows
+from tests.support import (
+    clusters_at,
+    frame,
+    matrix,
+    points_frame,
+    rows,
+    run_sql,
+    running,
+    valid_rows,
+)
 from tierfold.operators.diagnostics import estimate_shares, silhouette
 from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.queries import assignment_sql, evaluation
@@ -55,9 +64,10 @@ def test_silhouette_of_lone_points_and_lone_clusters(spark):
     ]
 
 
-def test_limit_quantiles_lie_within_their_rank_error(spark, data_dir):
+@running(evaluation.approx_limit_quantiles)
+def test_limit_quantiles_lie_within_their_rank_error(outcome, data_dir):
     scores = run_sql(assignment_sql.NEAREST_BY_VOTE, data_dir).to_pandas()
-    result = frame(evaluation.approx_limit_quantiles(spark, data_dir), "cluster_id", "pct")
+    result = outcome.frame("cluster_id", "pct")
     assert list(result.pct) == [50, 90, 95, 99] * scores.cluster_id.nunique()
     for row in result.itertuples():
         ranked = sorted(scores.max_z[scores.cluster_id == row.cluster_id])
@@ -66,10 +76,11 @@ def test_limit_quantiles_lie_within_their_rank_error(spark, data_dir):
         assert row.points == len(ranked) and ranked[low - 1] <= row.z_limit <= ranked[high - 1]
 
 
-def test_cluster_shares(spark, data_dir):
+@running(evaluation.approx_cluster_shares)
+def test_cluster_shares(outcome, data_dir):
     vectors = matrix(valid_rows(data_dir).features)
     labels = support.vote(vectors, support.saved_summaries(data_dir, "primary_clusters"), 2.8)
-    result = frame(evaluation.approx_cluster_shares(spark, data_dir), "cluster_id")
+    result = outcome.frame("cluster_id")
     assert list(result.cluster_id) == list(range(-1, 10))
     assert result.share.sum() == pytest.approx(1)
     expected = np.bincount(labels + 1, minlength=11) / len(labels)

@@ -1,13 +1,15 @@
 import dataclasses
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests import support
-from tests.support import assert_kmeans, frame, matrix, points_frame, rows, valid_rows
+from tests.support import assert_kmeans, frame, matrix, points_frame, rows, running, valid_rows
 from tierfold import ChunkedFit, FitParams, FixedStepKMeans, OrderedChunks, fit, load_model
+from tierfold.concurrency import side_by_side
 from tierfold.plans import fit as fit_module
 from tierfold.plans.fit import StateMismatchError
 from tierfold.plans.per_group import fit_per_group
@@ -117,11 +119,12 @@ def test_rounds_equal_a_brute_force_fit(spark, small_dir, any_size):
     assert {tier for tier, _ in places.values()} == {"DS", "CS", "RS"}
 
 
-def test_seed_model(spark, data_dir, out):
+@running(fits.seed_model)
+def test_seed_model(spark, outcome, data_dir):
     points = valid_rows(data_dir)
     seed = points[: 3 * len(points) // 10]
     vectors = matrix(seed.features)
-    result = frame(fits.seed_model(spark, data_dir, out), "point_id")
+    result = outcome.frame("point_id")
     assert list(result.point_id) == list(seed.point_id)
     assert_kmeans(vectors, result.group_id, 100, settled=0.95)
     aside = np.bincount(result.group_id)[result.group_id] < 30
@@ -132,8 +135,8 @@ def test_seed_model(spark, data_dir, out):
     assert list(result.tier[aside] == "CS") == list(pool.duplicated(keep=False))
     counts = [sum(result.tier == "DS"), pool[result.tier == "CS"].nunique()]
     counts += [sum(result.tier == "CS"), sum(result.tier == "RS")]
-    assert list(load_model(spark, out).counts) == counts
-    assert support.stored(out, "rounds").to_numpy().tolist() == [[1, len(seed), *counts]]
+    assert list(load_model(spark, outcome.folder).counts) == counts
+    assert support.stored(outcome.folder, "rounds").to_numpy().tolist() == [[1, len(seed), *counts]]
 
 
 def test_nothing_is_set_aside_if_too_few_points_would_remain():
@@ -142,11 +145,9 @@ def test_nothing_is_set_aside_if_too_few_points_would_remain():
     assert list(params.sparse_groups(np.array([29, 40]))) == [True, False]
 
 
-@pytest.mark.parametrize(
-    "query", [fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable]
-)
-def test_ordered_fits(spark, medium_dir, out, query):
-    points, result = valid_rows(medium_dir), frame(query(spark, medium_dir, out), "point_id")
+@running(fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable, on=["medium_dir"])
+def test_ordered_fits(outcome, data_dir):
+    points, result, out = valid_rows(data_dir), outcome.frame("point_id"), outcome.folder
     assert list(result.point_id) == list(points.point_id)
     assert list(result.round_no) == expected_rounds(len(points))
     labels = result.cluster_id
@@ -156,55 +157,60 @@ def test_ordered_fits(spark, medium_dir, out, query):
     assert support.main_group_nmi(points.label, labels) >= 0.8
     assert_model_matches_labels(out, points)
     assert_round_log(support.stored(out, "rounds"), len(points))
-    everything = len(support.stored(medium_dir, "points"))
+    everything = len(support.stored(data_dir, "points"))
     assert len(support.stored(out, "quarantine")) == everything - len(points)
 
 
-def test_fit_of_awkward_points(spark, awkward_dir, out):
-    points = valid_rows(awkward_dir)
-    result = frame(fits.fit_point_labels(spark, awkward_dir, out), "point_id")
+@running(fits.fit_point_labels, on=["awkward_dir"])
+def test_fit_of_awkward_points(outcome, data_dir):
+    points = valid_rows(data_dir)
+    result = outcome.frame("point_id")
     assert list(result.round_no) == expected_rounds(len(points))
-    assert_model_matches_labels(out, points)
-    assert_round_log(support.stored(out, "rounds"), len(points))
+    assert_model_matches_labels(outcome.folder, points)
+    assert_round_log(support.stored(outcome.folder, "rounds"), len(points))
 
 
-def test_fit_over_random_chunks(spark, medium_dir, out):
-    points = valid_rows(medium_dir)
-    result = frame(fits.fit_random_chunks_mahalanobis(spark, medium_dir, out), "point_id")
-    chunks = frame(prepare.random_chunks(spark, medium_dir), "point_id")
+@running(fits.fit_random_chunks_mahalanobis, on=["medium_dir"])
+def test_fit_over_random_chunks(spark, outcome, data_dir):
+    points = valid_rows(data_dir)
+    result = outcome.frame("point_id")
+    chunks = frame(prepare.random_chunks(spark, data_dir), "point_id")
     assert result[["point_id", "chunk"]].equals(chunks)
     assert support.main_group_nmi(points.label, result.cluster_id) >= 0.8
-    assert_model_matches_labels(out, points)
-    log = support.stored(out, "rounds")
+    assert_model_matches_labels(outcome.folder, points)
+    log = support.stored(outcome.folder, "rounds")
     assert list(log.points_seen) == list(np.bincount(chunks.chunk).cumsum())
 
 
-def test_embedding_model_stands_in_for_all_vectors(spark, data_dir, out):
+@running(fits.fit_embedding_model)
+def test_embedding_model_stands_in_for_all_vectors(outcome, data_dir):
     points = valid_rows(data_dir, "embeddings", "embedding", "vec_id", 64)
-    model = frame(fits.fit_embedding_model(spark, data_dir, out), "tier", "cluster_id", "dim")
+    model = outcome.frame("tier", "cluster_id", "dim")
     totals, expected = model.groupby("dim"), support.Summary.of(matrix(points.embedding))
     assert list(totals.n.sum()) == [len(points)] * 64
     np.testing.assert_allclose([totals.sum_x.sum(), totals.sum_sq.sum()], expected[1:], atol=1e-9)
     assert set(model.cluster_id[model.tier == "DS"]) == {0, 1, 2, 3}
     assert sum(model.tier == "RS") < 40 * 64
-    assert_model_matches_labels(out, points, "embedding", 64)
+    assert_model_matches_labels(outcome.folder, points, "embedding", 64)
 
 
-def test_fit_scored_against_kmeans(spark, medium_dir):
-    result = frame(fits.fit_scored_against_kmeans(spark, medium_dir), "method")
+@running(fits.fit_scored_against_kmeans, on=["medium_dir"])
+def test_fit_scored_against_kmeans(outcome, data_dir):
+    result = outcome.frame("method")
     assert set(result.method) == {"chunked", "kmeans"}
     for _, cells in result.groupby("method"):
-        sizes = valid_rows(medium_dir).label.value_counts().to_dict()
+        sizes = valid_rows(data_dir).label.value_counts().to_dict()
         assert cells.groupby("label").points.sum().to_dict() == sizes
         points = cells.loc[cells.index.repeat(cells.points)]
         np.testing.assert_allclose(cells.nmi, support.nmi(points.label, points.cluster_id))
         assert support.main_group_nmi(points.label, points.cluster_id) >= 0.8
 
 
-def test_order_sensitivity(spark, medium_dir):
-    result = frame(fits.fit_order_sensitivity(spark, medium_dir), "point_id")
+@running(fits.fit_order_sensitivity, on=["medium_dir"])
+def test_order_sensitivity(outcome, data_dir):
+    result = outcome.frame("point_id")
     for labels in (result.forward_id, result.reverse_id):
-        assert support.main_group_nmi(valid_rows(medium_dir).label, labels) >= 0.8
+        assert support.main_group_nmi(valid_rows(data_dir).label, labels) >= 0.8
     commonest = result.groupby("forward_id").reverse_id.transform(lambda ids: ids.mode().min())
     partner = commonest.where(result.forward_id != -1, -1)
     assert list(result.stable) == list(result.reverse_id == partner)
@@ -213,8 +219,11 @@ def test_order_sensitivity(spark, medium_dir):
 
 def test_stopped_fit_equals_one_that_ran_through(spark, small_dir, tmp_path):
     stopped, through = str(tmp_path / "stopped"), str(tmp_path / "through")
-    log = frame(fits.fit_resume_after_stop(spark, small_dir, stopped), "round_no")
-    fits.fit_point_labels(spark, small_dir, through)
+    both = [
+        partial(fits.fit_resume_after_stop, spark, small_dir, stopped),
+        partial(fits.fit_point_labels, spark, small_dir, through),
+    ]
+    log = frame(side_by_side(spark, both)[0], "round_no")
     assert_round_log(log, len(valid_rows(small_dir)))
     assert log.equals(support.stored(through, "rounds"))
     one, other = (support.stored(f, "labels").set_index("point_id") for f in (stopped, through))
@@ -281,9 +290,11 @@ def test_bad_parameters_fail_clearly():
         OrderedChunks(chunk_fraction=0)
 
 
-def test_fit_per_source(spark, data_dir, out):
+@running(fits.fit_per_source)
+def test_fit_per_source(outcome, data_dir):
+    out = outcome.folder
     points = valid_rows(data_dir).fillna({"source_id": -1})
-    result = frame(fits.fit_per_source(spark, data_dir, out), "point_id").fillna(-1)
+    result = outcome.frame("point_id").fillna(-1)
     assert result[["point_id", "source_id"]].equals(points[["point_id", "source_id"]])
     logs, models = (support.stored(out, t).fillna({"source_id": -1}) for t in ("rounds", "models"))
     for source, labels in result.groupby("source_id"):

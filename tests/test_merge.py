@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests import support
-from tests.support import assert_same_table, clusters_at, rows, run_sql, summaries_frame
+from tests.support import assert_same_table, clusters_at, rows, run_sql, running, summaries_frame
 from tierfold import TightUnion, WithinDistance, WithinSigmas
 from tierfold.model import Clusters
 from tierfold.operators.components import connected_components
@@ -98,7 +98,9 @@ def test_components_of_chains_stars_and_noise(spark, any_size):
     assert len(expected) <= at_most
 
 
-def test_merge_until_stable_equals_brute_force(spark, data_dir, out):
+@running(merging.merge_until_stable)
+def test_merge_until_stable_equals_brute_force(outcome, data_dir):
+    out = outcome.folder
     summaries = support.saved_summaries(data_dir, "run_clusters")
     final, grew, number = {i: i for i in summaries}, {}, 0
     while True:
@@ -109,15 +111,16 @@ def test_merge_until_stable_equals_brute_force(spark, data_dir, out):
         grew.update({new: number for old, new in new_ids.items() if old != new})
         final = {i: new_ids[current] for i, current in final.items()}
     expected = [(i, end, summaries[end].n, grew.get(end, 0)) for i, end in final.items()]
-    assert rows(merging.merge_until_stable(spark, data_dir, out)) == sorted(expected, key=repr)
+    assert outcome.rows() == sorted(expected, key=repr)
     support.assert_same_summaries(support.saved_summaries(out, "merged_clusters"), summaries)
 
 
-def test_merge_summaries_accounts_for_every_stored_row(spark, awkward_dir, out):
-    merging.merge_summaries(spark, awkward_dir, out)
+@running(merging.merge_summaries, on=["awkward_dir"])
+def test_merge_summaries_accounts_for_every_stored_row(outcome, data_dir):
+    out = outcome.folder
     parts = [support.stored(out, name) for name in ("merged_clusters", "retired_ids", "quarantine")]
     ids = sorted(i for part in parts for i in part.cluster_id)
-    assert ids == sorted(support.stored(awkward_dir, "run_clusters").cluster_id)
+    assert ids == sorted(support.stored(data_dir, "run_clusters").cluster_id)
 
 
 def test_a_long_merge_chain_resolves(spark):

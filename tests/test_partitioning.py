@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import support
-from tests.support import frame, points_frame, rows, valid_rows
+from tests.support import frame, points_frame, rows, running, valid_rows
 from tierfold import OrderedChunks, RandomChunks
 from tierfold.functions.arrays import binary_digits, smallest_connected
 from tierfold.operators.joins import lookup, tiled_join
@@ -58,15 +58,16 @@ def test_a_rerun_replaces_the_chunk_folders(spark, awkward_dir, small_dir, out):
     assert support.stored(out, "chunks").features.count() == len(result)
 
 
-def test_random_chunks_are_even_in_every_part_of_the_data(spark, medium_dir, out):
-    points = valid_rows(medium_dir)
-    chunks = frame(prepare.random_chunks(spark, medium_dir, out), "point_id").chunk
+@running(prepare.random_chunks, on=["medium_dir"])
+def test_random_chunks_are_even_in_every_part_of_the_data(outcome, data_dir):
+    points = valid_rows(data_dir)
+    chunks = outcome.frame("point_id").chunk
     tenths = np.arange(len(points)) * 10 // len(points)
     for part in (np.zeros(len(points)), points.label, points.point_id % 2, tenths):
         for _, some in chunks.groupby(part):
             if len(some) >= 1000:
                 assert np.abs(np.bincount(some) - len(some) / 5).max() <= 2 * math.sqrt(len(some))
-    assert len(list(Path(out, "chunks.parquet").glob("chunk=*"))) == 5
+    assert len(list(Path(outcome.folder, "chunks.parquet").glob("chunk=*"))) == 5
 
 
 def test_a_random_chunk_depends_on_id_and_seed_alone(spark, awkward_dir):

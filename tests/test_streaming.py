@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import support
-from tests.support import frame, matrix, saved_summaries
+from tests.support import frame, matrix, running, saved_summaries
 from tierfold import FitParams
 from tierfold.queries import inputs, streams
 from tierfold.sources.tables import read_table
@@ -35,9 +35,10 @@ def saved_points(data_dir, table):
     return support.stored(data_dir, table).n.sum()
 
 
-def test_primary_stream_equals_brute_force(spark, data_dir):
+@running(streams.stream_update_primary)
+def test_primary_stream_equals_brute_force(outcome, data_dir):
     _, clusters = follow_batches(data_dir)
-    result = frame(streams.stream_update_primary(spark, data_dir), "cluster_id", "dim")
+    result = outcome.frame("cluster_id", "dim")
     found = {
         i: support.Summary(dims.n.max(), dims.sum_x, dims.sum_sq)
         for i, dims in result.groupby("cluster_id")
@@ -45,11 +46,12 @@ def test_primary_stream_equals_brute_force(spark, data_dir):
     support.assert_same_summaries(found, clusters)
 
 
-def test_model_stream_keeps_count_of_every_point(spark, data_dir, out):
+@running(streams.stream_fit_model)
+def test_model_stream_keeps_count_of_every_point(spark, outcome, data_dir):
     points, _ = follow_batches(data_dir)
     taken = (points.direct_id >= 0).groupby(points.batch_no)
     primary, micro = (saved_points(data_dir, f"{tier}_clusters") for tier in ("primary", "micro"))
-    log = frame(streams.stream_fit_model(spark, data_dir, out), "batch_no")
+    log = outcome.frame("batch_no")
     assert list(log.batch_no) == list(taken.groups)
     assert list(log.points_seen) == list(taken.size().cumsum())
     assert list(log.ds_points) == list(primary + taken.sum().cumsum())
@@ -57,17 +59,18 @@ def test_model_stream_keeps_count_of_every_point(spark, data_dir, out):
     assert list(totals) == list(log.points_seen + primary + micro)
     assert log.cs_points.is_monotonic_increasing and (log.cs_points >= 2 * log.cs_clusters).all()
     assert log.cs_clusters.diff().max() <= 100 and log.rs_points.max() < 100
-    assert len(Versions(spark, f"{out}/state").history) == len(log)
+    assert len(Versions(spark, f"{outcome.folder}/state").history) == len(log)
 
 
-def test_snapshot_equals_brute_force_on_the_saved_logs(spark, data_dir, out):
+@running(streams.stream_snapshot_labels)
+def test_snapshot_equals_brute_force_on_the_saved_logs(spark, outcome, data_dir):
     points, primary = follow_batches(data_dir)
-    result = frame(streams.stream_snapshot_labels(spark, data_dir, out), "point_id")
+    result = outcome.frame("point_id")
     assert result[["point_id", "batch_no"]].equals(points[["point_id", "batch_no"]])
     assert list(result.direct_id.fillna(-1)) == list(points.direct_id)
     support.assert_copies_agree(matrix(points.features), result.cluster_id, result.batch_no)
 
-    state = Versions(spark, f"{out}/state")
+    state = Versions(spark, f"{outcome.folder}/state")
     support.assert_same_summaries(saved_summaries(state.latest.folder, "primary_clusters"), primary)
     micro = saved_summaries(state.latest.folder, "micro_clusters")
     targets = dict(zip(micro, support.vote([s.centroid for s in micro.values()], primary, 3)))

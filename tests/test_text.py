@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests import support
-from tests.support import frame, rows
+from tests.support import rows, running
 from tests.test_fit import assert_round_log
 from tierfold import FitParams, OrderedChunks, cli
 from tierfold.plans import jobs
@@ -58,10 +58,11 @@ def test_report_format(spark, out):
     )
 
 
-def test_report_of_a_text(spark, data_dir, out):
-    report = frame(text.cluster_text_to_report(spark, data_dir, out), "ordinal")
+@running(text.cluster_text_to_report)
+def test_report_of_a_text(outcome, data_dir):
+    report = outcome.frame("ordinal")
     assert list(report.ordinal) == list(report.index)
-    assert text_of(f"{out}/report") == "\n".join(report.line) + "\n"
+    assert text_of(f"{outcome.folder}/report") == "\n".join(report.line) + "\n"
     lines, gap = list(report.line), list(report.line).index("")
     assert (lines[0], lines[gap + 1]) == ("The intermediate results:", "The clustering results:")
 
@@ -78,9 +79,11 @@ def test_report_of_a_text(spark, data_dir, out):
     assert log.ds_points.iloc[-1] == sum(label != -1 for label in labels.values())
 
 
-def test_text_is_clustered_close_to_its_true_groups(spark, medium_dir):
-    (score,) = text.text_fit_nmi(spark, medium_dir).collect()
-    truth = support.run_sql(text_sql.PARSE_POINT_LINES, medium_dir)["label"]
+@running(text.text_fit_nmi, on=["large_dir"])
+def test_text_is_clustered_close_to_its_true_groups(outcome, data_dir):
+    # The default seeding needs about 10,000 points, which only the largest text has.
+    (score,) = outcome.frame("points").itertuples()
+    truth = support.run_sql(text_sql.PARSE_POINT_LINES, data_dir)["label"]
     assert score.points == len(truth.drop_null()) and score.nmi >= 0.8
 
 
@@ -107,10 +110,10 @@ def test_strict_mode_names_the_first_bad_line(spark, points_file, awkward_dir, o
         text.quarantine_point_lines(spark, awkward_dir, out, strict=True)
 
 
-def test_quarantine_keeps_lines_unchanged(spark, awkward_dir, out):
-    text.quarantine_point_lines(spark, awkward_dir, out)
-    rejected = support.stored(out, "quarantine").set_index("line_no").line
-    original = support.stored(awkward_dir, "point_lines").set_index("line_no").line
+@running(text.quarantine_point_lines, on=["awkward_dir"])
+def test_quarantine_keeps_lines_unchanged(outcome, data_dir):
+    rejected = support.stored(outcome.folder, "quarantine").set_index("line_no").line
+    original = support.stored(data_dir, "point_lines").set_index("line_no").line
     assert rejected.equals(original[rejected.index])
 
 

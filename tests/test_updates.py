@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import awkward, support
-from tests.support import frame, matrix, rows, saved_summaries, valid_rows
+from tests.support import matrix, rows, running, saved_summaries, valid_rows
 from tierfold import load_model, save_model
 from tierfold.plans.updates import upsert_lines
 from tierfold.queries import fits, merging, summaries, text, text_sql
@@ -13,22 +13,23 @@ from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
 
 
-def test_chunk_by_chunk_equals_brute_force(spark, data_dir, out):
+@running(summaries.update_primary_chunk_by_chunk)
+def test_chunk_by_chunk_equals_brute_force(outcome, data_dir):
     vectors = matrix(valid_rows(data_dir).features)
     clusters, step, trace = saved_summaries(data_dir, "primary_clusters"), len(vectors) // 100, []
     for number, start in enumerate(range(0, len(vectors), step), start=1):
         labels = support.vote(vectors[start : start + step], clusters, 2.8)
         clusters = support.with_accepted(clusters, vectors[start : start + step], labels)
         trace += [(number, i, int(sum(labels == i)), s.n) for i, s in clusters.items()]
-    result = summaries.update_primary_chunk_by_chunk(spark, data_dir, out)
-    assert rows(result) == sorted(trace, key=repr)
-    support.assert_same_summaries(saved_summaries(out, "primary_clusters"), clusters)
+    assert outcome.rows() == sorted(trace, key=repr)
+    support.assert_same_summaries(saved_summaries(outcome.folder, "primary_clusters"), clusters)
 
 
-def test_refining_equals_brute_force(spark, data_dir):
+@running(summaries.refine_primary_passes)
+def test_refining_equals_brute_force(outcome, data_dir):
     vectors = matrix(valid_rows(data_dir).features)
     clusters = saved_summaries(data_dir, "primary_clusters")
-    result = frame(summaries.refine_primary_passes(spark, data_dir), "pass_no", "cluster_id", "dim")
+    result = outcome.frame("pass_no", "cluster_id", "dim")
     assert list(result.pass_no.unique()) == [1, 2, 3, 4, 5]
     for _, found in result.groupby("pass_no"):
         labels = support.vote(vectors, clusters, 2.8)
@@ -39,12 +40,13 @@ def test_refining_equals_brute_force(spark, data_dir):
             np.testing.assert_allclose(found[moment], np.ravel(expected))
 
 
-def test_one_round_equals_brute_force_where_it_is_fixed(spark, data_dir, out):
+@running(fits.update_model_round)
+def test_one_round_equals_brute_force_where_it_is_fixed(spark, outcome, data_dir):
     points = support.first_arrivals(data_dir)
     vectors = matrix(points.features)
     primary, micro = (saved_summaries(data_dir, f"{t}_clusters") for t in ("primary", "micro"))
     big, small = support.vote(vectors, primary, 2.8), support.vote(vectors, micro, 2)
-    result = frame(fits.update_model_round(spark, data_dir, out), "point_id")
+    result = outcome.frame("point_id")
     assert list(result.point_id) == list(points.point_id)
     assert list(result.routed_tier) == list(np.select([big >= 0, small >= 0], ["DS", "CS"], "RS"))
     assert list(result.routed_id.fillna(-1)) == list(np.where(big >= 0, big, small))
@@ -56,7 +58,7 @@ def test_one_round_equals_brute_force_where_it_is_fixed(spark, data_dir, out):
     assert sum(result.tier == "RS") == result.cluster_id.isna().sum() < 100
     support.assert_copies_agree(vectors, result.cluster_id.fillna(result.point_id))
 
-    version = Versions(spark, f"{out}/model").latest.folder
+    version = Versions(spark, f"{outcome.folder}/model").latest.folder
     grown = support.with_accepted(primary, vectors, big)
     support.assert_same_summaries(saved_summaries(version, "primary_clusters"), grown)
     in_micro = result.tier == "CS"
