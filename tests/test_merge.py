@@ -42,6 +42,12 @@ def test_a_large_cluster_can_take_in_a_distant_small_one(spark):
     assert [row[:2] for row in rows(linked_pairs(summaries, 1, TightUnion()))] == [(0, 1)]
 
 
+def test_a_summary_that_overflows_breaks_nothing(spark):
+    clusters = clusters_at([[0], [1], [500]]) + Clusters.of([3], [2], [1e300], [1e300], dims=1)
+    assert pairs_of(spark, clusters) == [(0, 1)]
+    assert pairs_of(spark, clusters, TightUnion()) == [(0, 1), (0, 3), (1, 3), (2, 3)]
+
+
 @pytest.mark.parametrize("link", [WithinSigmas(), WithinDistance(), TightUnion(60)])
 @pytest.mark.parametrize("dims", [2, 40])
 def test_grid_finds_what_comparing_all_pairs_finds(spark, link, dims):

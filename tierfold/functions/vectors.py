@@ -19,12 +19,12 @@ def is_valid_vector(vector: str, dims: int) -> Column:
     return F.coalesce((F.size(vector) == dims) & finite, F.lit(False))
 
 
-def once(sql: str) -> str:
-    """SQL for a costly column that is computed once per row.
+def once(sql: str, name: str) -> str:
+    """A select item for a costly column that is computed once per row.
 
     The optimiser copies a plain expression into every filter that uses it, but not a generator.
     """
-    return f"explode(array({sql}))"
+    return f"explode(array({sql})) AS {name}"
 
 
 def _unrolled(template: str, dims: int) -> list[str]:

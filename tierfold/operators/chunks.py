@@ -62,7 +62,7 @@ class OrderedChunks:
         openers = numbered.where(F.col("pos").isin(list(range(seed, total, step)))).collect()
         first_ids = sorted((row.point_id for row in openers), reverse=self.descending)
         search = _binary_search(first_ids, "<=" if self.descending else ">=")
-        return points.selectExpr("*", f"{once(search)} AS chunk"), self.sizes(total)
+        return points.selectExpr("*", once(search, "chunk")), self.sizes(total)
 
 
 def _binary_search(first_ids: Sequence[int], reached: str) -> str:

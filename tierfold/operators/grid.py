@@ -5,13 +5,15 @@ enters the few cells it touches in its own layer, a probe enters one cell in eve
 and an equi-join on the cell replaces the comparison of all pairs. No true pair is missed and no
 pair is met twice; the caller applies its exact test to the candidates.
 
-Boxes have the columns ``a``, ``reach`` (half widths) and ``band``; probes have ``b`` and ``band``.
-``a`` and ``b`` are structs with an ``id``, a ``centre`` and whatever the exact test needs. A box
-meets only the probes of its band.
+Boxes have the columns ``a_id``, ``a_centre``, ``reach`` (half widths) and ``band``; probes have
+``b_id``, ``b_centre`` and ``band``. A box meets only the probes of its band. Further ``a_`` and
+``b_`` columns travel along for the exact test. They are not packed into structs, because Spark
+4.1 can lose track of struct fields that pass through several generators.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -21,13 +23,20 @@ from tierfold.functions.vectors import once
 from tierfold.operators import joins
 from tierfold.operators.components import connected_components
 from tierfold.operators.joins import lookup, tiled_join
+from tierfold.operators.validation import first_per_key
 from tierfold.sources.tables import stage
 
 # The grid uses at most this many dimensions, so a box touches at most 2**MAX_AXES cells.
 MAX_AXES = 8
 
-# Cell sides grow by this factor from layer to layer.
-LAYER_RATIO = 4
+# As a rule, a cell is at least this many times as wide as its boxes, so few straddle borders.
+CELL_TO_BOX = 4
+
+# Wide boxes get tighter cells, if evenly spread data would put more rows than this into one.
+EVEN_LOAD = 2
+
+# At this level the side overflows, and one cell holds everything.
+INFINITE_LEVEL = 1024
 
 # Cell borders are shifted by this share of a side, away from popular values such as 0.
 ORIGIN = 0.381966
@@ -43,7 +52,9 @@ class Grid:
     """Boxes and probes placed in cells. ``width`` is the number of values that a box carries."""
 
     def __init__(self, boxes: DataFrame, probes: DataFrame, dims: int, width: int):
-        self.units = _axis_units(boxes, dims)
+        axes = _axes(boxes, dims)
+        self.units = {axis.dim: axis.unit for axis in axes} or {0: 1.0}
+        self.coarsest = _coarsest_useful_level(axes)
         self.boxes, self.probes, self.width = self._box_cells(boxes), probes, width
         cells = self.boxes.groupBy("band", "level", "cell").count()
         layers = cells.groupBy("band", "level").agg(
@@ -53,7 +64,7 @@ class Grid:
         self.layers = sorted(layers.collect(), key=lambda layer: layer.rows)
 
     def candidates(self) -> DataFrame:
-        """``a`` and ``b`` for every box and probe that share a cell."""
+        """The ``a_`` and ``b_`` columns of every box and probe that share a cell."""
         budget, light, heavy = joins.MAX_BROADCAST_VALUES // self.width, [], []
         for layer in self.layers:
             fits = layer.fullest <= CROWDED and layer.rows <= budget
@@ -63,10 +74,10 @@ class Grid:
         parts = [self._probes_in(light).join(F.broadcast(self._boxes_in(light)), "cell")]
         if heavy:
             parts.append(tiled_join(self._boxes_in(heavy), self._probes_in(heavy), "cell"))
-        return reduce(DataFrame.union, (part.select("a", "b") for part in parts))
+        return reduce(DataFrame.unionByName, parts).drop("cell")
 
     def connecting_edges(self, linked: str) -> DataFrame:
-        """Edges between ids that connect exactly what the pairs with ``linked`` true connect.
+        """Edges ``a``-``b`` that connect exactly what the pairs with ``linked`` true connect.
 
         A crowded cell may hold quadratically many links, of which few are needed. Its rows are
         first linked to a few delegates, which joins most of them into clumps. Pairs inside a
@@ -76,17 +87,17 @@ class Grid:
             return _edges(self.candidates(), linked)
 
         crowded = stage(self.boxes.groupBy("cell").count().where(F.col("count") > CROWDED))
-        boxes = lookup(self.boxes.select("cell", "a", "reach"), crowded, "cell")
+        boxes = lookup(self.boxes.drop("band", "level"), crowded, "cell")
         probes = lookup(self._probes_in(self.layers), crowded, "cell")
         calm = [side.where("count IS NULL").drop("count", "reach") for side in (boxes, probes)]
         boxes, probes = (stage(side.where("count > 0").drop("count")) for side in (boxes, probes))
 
         clumps, nodes = connected_components(_edges(_with_delegates(boxes, probes), linked))
 
-        def in_clumps(side: DataFrame, row: str) -> DataFrame:
-            keyed = side.withColumn("node", F.col(f"{row}.id"))
+        def in_clumps(rows: DataFrame, side: str) -> DataFrame:
+            keyed = rows.withColumn("node", F.col(f"{side}_id"))
             found = lookup(keyed, clumps, "node", at_most=nodes)
-            return found.selectExpr(*side.columns, f"coalesce(component, node) AS {row}_clump")
+            return found.selectExpr(*rows.columns, f"coalesce(component, node) AS {side}_clump")
 
         rest = self._across_clumps(in_clumps(boxes, "a"), in_clumps(probes, "b"))
         bridges = rest.where("a_clump != b_clump").where(linked).select("a_clump", "b_clump")
@@ -95,7 +106,7 @@ class Grid:
     def _across_clumps(self, boxes: DataFrame, probes: DataFrame) -> DataFrame:
         """Pair a box with its cell's loose probes, and with the other large clumps it touches."""
         low, high = (
-            F.array(*(extreme(F.col("b.centre")[dim]) for dim in self.units))
+            F.array(*(extreme(F.col("b_centre")[dim]) for dim in self.units))
             for extreme in (F.min, F.max)
         )
         extents = probes.groupBy("cell", "b_clump").agg(
@@ -109,18 +120,18 @@ class Grid:
             .groupBy("cell")
             .agg(F.expr("collect_list(struct(b_clump AS clump, low, high)) AS large"))
         )
-        width = DELEGATES * (1 + 2 * len(self.units))
         touches = " AND ".join(
-            f"a.centre[{dim}] BETWEEN c.low[{i}] - reach[{i}] AND c.high[{i}] + reach[{i}]"
+            f"a_centre[{dim}] BETWEEN c.low[{i}] - reach[{i}] AND c.high[{i}] + reach[{i}]"
             for i, dim in enumerate(self.units)
         )
-        others = f"filter(large, c -> c.clump != a_clump AND {touches}).clump"
+        others = f"transform(filter(large, c -> c.clump != a_clump AND {touches}), c -> c.clump)"
         visited = f"explode(array(NULL) || coalesce({others}, array()))"
-        own = "if(array_contains(large.clump, b_clump), b_clump, NULL)"
+        own = "if(exists(large, c -> c.clump = b_clump), b_clump, NULL)"
 
-        def by_part(side: DataFrame, row: str, part: str) -> DataFrame:
-            parts = lookup(side, large, "cell", width=width).selectExpr("*", f"{part} AS part")
-            return parts.selectExpr("xxhash64(cell, part) AS cell", row, f"{row}_clump")
+        def by_part(rows: DataFrame, side: str, part: str) -> DataFrame:
+            informed = lookup(rows, large, "cell", width=DELEGATES * (1 + 2 * len(self.units)))
+            parts = informed.selectExpr("*", f"{part} AS part")
+            return parts.selectExpr("xxhash64(cell, part) AS cell", *_columns(rows, side))
 
         return tiled_join(by_part(boxes, "a", visited), by_part(probes, "b", own), "cell")
 
@@ -129,72 +140,99 @@ class Grid:
 
     def _box_cells(self, boxes: DataFrame) -> DataFrame:
         """One row per box and cell. ``reach`` is cut to the axes, and padded against rounding."""
-        axes = list(enumerate(self.units))
-        padded = (f"1.000001D * reach[{d}] + 1e-12 * abs(a.centre[{d}]) + 1e-100" for _, d in axes)
-        widest = ", ".join(f"reach[{i}] / {self.units[d]!r}D" for i, d in axes)
+        axes, own = list(enumerate(self.units)), _columns(boxes, "a")
+        padded = (f"1.000001D * reach[{d}] + 1e-12 * abs(a_centre[{d}]) + 1e-100" for _, d in axes)
+        widths = ", ".join(f"2 * reach[{i}] / {self.units[d]!r}D" for i, d in axes)
+        # A cell's side is 2**level units. Using only even levels halves the number of layers.
+        roomy = f"2 * ceil(least(log2({CELL_TO_BOX} * width), {INFINITE_LEVEL}) / 2)"
+        level = f"least({roomy}, greatest({self.coarsest}, ceil(log2(1.001D * width))))"
         spans = (
-            f"explode(sequence({self._coordinate(f'a.centre[{d}] - reach[{i}]', d)}, "
-            f"{self._coordinate(f'a.centre[{d}] + reach[{i}]', d)})) AS at{i}"
+            f"explode(sequence({self._coordinate(f'a_centre[{d}] - reach[{i}]', d)}, "
+            f"{self._coordinate(f'a_centre[{d}] + reach[{i}]', d)})) AS at{i}"
             for i, d in axes
         )
-        # A cell is at least twice as wide as its boxes, so few of them straddle many borders.
-        level = f"ceil(log({LAYER_RATIO}, 4 * greatest({widest}, 1e-200)))"
         cell = f"xxhash64(band, level, {', '.join(f'at{i}' for i, _ in axes)})"
         return (
-            boxes.selectExpr("a", "band", f"array({', '.join(padded)}) AS reach")
-            .selectExpr("*", f"{once(level)} AS level")
-            .selectExpr("*", f"pow({LAYER_RATIO}, level) AS side")
+            boxes.selectExpr(*own, "band", f"array({', '.join(padded)}) AS reach")
+            .selectExpr("*", f"greatest({widths}, 0) AS width")
+            .selectExpr("*", once(level, "level"))
+            .selectExpr("*", "pow(2, level) AS side")
             .selectExpr("*", *spans)
-            .selectExpr("a", "reach", "band", "level", f"{cell} AS cell")
+            .selectExpr(*own, "reach", "band", "level", f"{cell} AS cell")
         )
 
     def _boxes_in(self, layers: list[Row]) -> DataFrame:
         wanted = f"array_contains({_literal(layers)}, named_struct('band', band, 'level', level))"
-        return self.boxes.where(wanted).select("cell", "a")
+        return self.boxes.where(wanted).drop("reach", "band", "level")
 
     def _probes_in(self, layers: list[Row]) -> DataFrame:
-        position = ", ".join(self._coordinate(f"b.centre[{dim}]", dim) for dim in self.units)
+        own = _columns(self.probes, "b")
+        position = ", ".join(self._coordinate(f"b_centre[{dim}]", dim) for dim in self.units)
         return (
-            self.probes.selectExpr("b", "band AS own_band", f"inline({_literal(layers)})")
+            self.probes.selectExpr(*own, "band AS own_band", f"inline({_literal(layers)})")
             .where("band = own_band")
-            .selectExpr("*", f"pow({LAYER_RATIO}, level) AS side")
-            .selectExpr(f"xxhash64(band, level, {position}) AS cell", "b")
+            .selectExpr("*", "pow(2, level) AS side")
+            .selectExpr(f"xxhash64(band, level, {position}) AS cell", *own)
         )
 
 
+def as_probes(boxes: DataFrame, band: str = "0") -> DataFrame:
+    """The ``a_`` columns of some rows as ``b_`` columns, for a join of a table with itself."""
+    renamed = (f"{name} AS b{name[1:]}" for name in _columns(boxes, "a"))
+    return boxes.selectExpr(*renamed, f"{band} AS band")
+
+
+def _columns(rows: DataFrame, side: str) -> list[str]:
+    return [name for name in rows.columns if name.startswith(f"{side}_")]
+
+
 def _literal(layers: list[Row]) -> str:
     entries = ", ".join(f"struct({layer.band}, {layer.level}L)" for layer in layers)
     return f"CAST(array({entries}) AS array<struct<band: int, level: bigint>>)"
 
 
-def _axis_units(boxes: DataFrame, dims: int) -> dict[int, float]:
-    """The dimensions that separate boxes best, each with a typical reach as its unit."""
-    entries = boxes.selectExpr("a.centre", "posexplode(reach) AS (dim, half_width)")
-    axes = (
+def _axes(boxes: DataFrame, dims: int) -> list[Row]:
+    """The dimensions that separate boxes best.
+
+    Each has a typical reach as its ``unit``, and the ``extent`` of the centres in that unit.
+    """
+    entries = boxes.selectExpr("a_centre", "posexplode(reach) AS (dim, half_width)")
+    return sorted(
         entries.where("half_width BETWEEN 1e-100 AND 1e100")
         .groupBy("dim")
         .agg(
-            F.percentile_approx("half_width", 0.9, 100).alias("unit"),
-            F.expr("stddev_pop(centre[dim]) AS spread"),
+            F.count("*").alias("rows"),
+            F.expr("percentile_approx(half_width, 0.9, 100) AS unit"),
+            F.expr("percentile_approx(a_centre[dim], array(0.1, 0.9), 100) AS ends"),
         )
-        .orderBy(F.desc(F.col("spread") / F.col("unit")), "dim")
+        .selectExpr("dim", "rows", "unit", "(ends[1] - ends[0]) / 0.8D / unit AS extent")
+        .orderBy(F.desc("extent"), "dim")
         .take(min(dims, MAX_AXES))
     )
-    return {axis.dim: axis.unit for axis in sorted(axes)} or {0: 1.0}
+
+
+def _coarsest_useful_level(axes: list[Row]) -> int:
+    """Above this level, cells are too few to keep the rows apart. Level 2 fits the typical box."""
+    for level in range(64, 2, -1):
+        cells = math.prod(max(1.0, axis.extent / 2**level) for axis in axes)
+        if all(axis.rows <= EVEN_LOAD * cells for axis in axes):
+            return level
+    return 2
 
 
 def _with_delegates(boxes: DataFrame, probes: DataFrame) -> DataFrame:
     """In every cell: a few of the widest boxes with all probes, a few probes with all boxes."""
 
-    def seats(side: DataFrame, row: str):
-        return side.groupBy("cell", F.pmod(F.xxhash64(f"{row}.id"), F.lit(DELEGATES)))
+    def delegates(rows: DataFrame, side: str, merit: str) -> DataFrame:
+        seat = f"xxhash64(cell, pmod(xxhash64({side}_id), {DELEGATES}))"
+        standing = rows.selectExpr("*", f"{seat} AS seat", f"{merit} AS merit")
+        elected = first_per_key(standing, "seat", ["merit", f"{side}_id"])
+        return stage(elected.select("cell", *_columns(rows, side)))
 
-    wide = seats(boxes, "a").agg(F.expr("max_by(a, struct(array_min(reach), a.id)) AS a"))
-    some = seats(probes, "b").agg(F.expr("min_by(b, xxhash64(b.id)) AS b"))
-    outward = tiled_join(stage(wide.select("cell", "a")), probes, "cell")
-    inward = tiled_join(boxes.select("cell", "a"), stage(some.select("cell", "b")), "cell")
+    outward = tiled_join(delegates(boxes, "a", "-array_min(reach)"), probes, "cell")
+    inward = tiled_join(boxes.drop("reach"), delegates(probes, "b", "xxhash64(b_id)"), "cell")
     return outward.unionByName(inward)
 
 
 def _edges(candidates: DataFrame, linked: str) -> DataFrame:
-    return candidates.where(f"a.id != b.id AND {linked}").selectExpr("a.id AS a", "b.id AS b")
+    return candidates.where(f"a_id != b_id AND {linked}").selectExpr("a_id AS a", "b_id AS b")

@@ -1,8 +1,8 @@
 """Tests that decide whether two micro-clusters belong together.
 
-Each test lays sound summaries out for the grid join (``grid``), says in SQL when the box of ``x``
-is the one that finds a linked pair (``claims``), names what is reported about a pair
-(``measures``), and decides the same for the arrays of a model (``linked``).
+Each test lays sound summaries out for the grid join (``grid``), says in SQL when the box of side
+``x`` is sure to find a linked side ``y`` (``claims``), names what is reported about a pair that
+side ``a`` has found (``measures``), and decides the same for the arrays of a model (``linked``).
 """
 
 from __future__ import annotations
@@ -12,31 +12,30 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import all_dims, each_dim, once, sum_dims
 from tierfold.model import Clusters
-from tierfold.operators.grid import Grid
+from tierfold.operators.grid import Grid, as_probes
 from tierfold.operators.summaries import CENTROID, sigma_of, with_moments
 
 
 def mahalanobis_distance(x: str, y: str, dims: int) -> str:
-    """SQL for the distance between two centres, in the sigmas of ``x``."""
-    z = f"({y}.centre[{{j}}] - {x}.centre[{{j}}]) / {x}.sigma[{{j}}]"
+    """SQL for the distance between the centres of two sides, in the sigmas of side ``x``."""
+    z = f"({y}_centre[{{j}}] - {x}_centre[{{j}}]) / {x}_sigma[{{j}}]"
     return f"sqrt({sum_dims(f'pow({z}, 2)', dims)})"
 
 
 def sigma_boxes(clusters: DataFrame, sigmas: float, dims: int) -> DataFrame:
-    """Boxes that reach a number of sigmas from the centre of every cluster ``a``."""
-    reach = each_dim(f"{sigmas}D * a.sigma[{{j}}]", dims)
-    return clusters.selectExpr("a", f"{reach} AS reach", "0 AS band")
+    """Boxes that reach a number of times ``a_sigma`` from every ``a_centre``."""
+    reach = each_dim(f"{sigmas}D * a_sigma[{{j}}]", dims)
+    return clusters.selectExpr("*", f"{reach} AS reach", "0 AS band")
 
 
 def _sigma_grid(summaries: DataFrame, sigmas: float, dims: int) -> Grid:
-    cluster = once("struct(cluster_id AS id, centroid AS centre, sigma)")
-    clusters = with_moments(summaries, dims).selectExpr(f"{cluster} AS a")
-    probes = clusters.selectExpr("a AS b", "0 AS band")
-    return Grid(sigma_boxes(clusters, sigmas, dims), probes, dims, width=2 + 2 * dims)
+    clusters = with_moments(summaries, dims).selectExpr(
+        "cluster_id AS a_id", once("centroid", "a_centre"), once("sigma", "a_sigma")
+    )
+    return Grid(sigma_boxes(clusters, sigmas, dims), as_probes(clusters), dims, width=2 + 2 * dims)
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,12 @@ class WithinSigmas:
         return _sigma_grid(summaries, self.limit, dims)
 
     def claims(self, x: str, y: str, dims: int) -> str:
-        gap = f"abs({x}.centre[{{j}}] - {y}.centre[{{j}}])"
-        return all_dims(f"{gap} <= {self.limit}D * {x}.sigma[{{j}}]", dims)
+        gap = f"abs({x}_centre[{{j}}] - {y}_centre[{{j}}])"
+        return all_dims(f"{gap} <= {self.limit}D * {x}_sigma[{{j}}]", dims)
 
     def measures(self, dims: int) -> dict[str, str]:
-        return {"by_a": self.claims("a", "b", dims), "by_b": self.claims("b", "a", dims)}
+        """Whether the lower and the higher id serve. The higher finds a pair only on its own."""
+        return {"by_a": "a_id < b_id", "by_b": f"a_id > b_id OR {self.claims('b', 'a', dims)}"}
 
     def linked(self, a: Clusters, b: Clusters, dims: int) -> np.ndarray:
         gap = np.abs(a.centroids - b.centroids)
@@ -103,31 +103,31 @@ class TightUnion:
         are therefore banded by size, and a cluster has one box per band.
         """
         # The small terms cover rounding in the exact test.
-        variance = "sumsqs[{j}] / n - 1.000000000001D * pow(centre[{j}], 2)"
+        variance = "a_sumsqs[{j}] / a_n - 1.000000000001D * pow(a_centre[{j}], 2)"
         room = f"{self.max_sigma**2 * 1.000001}D - array_min({each_dim(variance, dims)})"
-        cluster = f"struct(cluster_id AS id, centre, n, sums, sumsqs, {room} AS room)"
-        band = "int(log(8, n)) AS band"
-        centred = summaries.selectExpr("*", f"{once(each_dim(CENTROID, dims))} AS centre")
-        probes = centred.selectExpr(f"{once(cluster)} AS b", band)
+        centre = once(each_dim(CENTROID, dims), "a_centre")
+        own = ["cluster_id AS a_id", "n AS a_n", "sums AS a_sums", "sumsqs AS a_sumsqs", centre]
+        clusters = summaries.selectExpr(*own).selectExpr("*", once(room, "a_room"))
+        probes = as_probes(clusters, band="int(log(8, a_n))")
         # At most 21 rows, one for each power of 8 in a 64-bit count.
-        bands = summaries.groupBy(F.expr(band)).min("n").collect() or [(0, 1)]
+        bands = probes.groupBy("band").min("b_n").collect() or [(0, 1)]
         partners = ", ".join(f"struct({band} AS band, {least}L AS least)" for band, least in bands)
-        reach = f"array_repeat(sqrt(2 * a.room * (1 + a.n / least)), {dims}) AS reach"
-        boxes = probes.where("b.room >= 0").selectExpr("b AS a", f"inline(array({partners}))")
-        return Grid(boxes.selectExpr("a", reach, "band"), probes, dims, width=4 + 3 * dims)
+        reach = f"array_repeat(sqrt(2 * a_room * (1 + a_n / least)), {dims}) AS reach"
+        boxes = clusters.where("a_room >= 0").selectExpr("*", f"inline(array({partners}))")
+        return Grid(boxes.selectExpr("*", reach), probes, dims, width=4 + 3 * dims)
 
     def claims(self, x: str, y: str, dims: int) -> str:
         # The bound that the boxes rest on is implied by the exact test, and much cheaper.
-        bound = f"2 * {x}.room * (1 + {x}.n / {y}.n)"
-        near = all_dims(f"pow(a.centre[{{j}}] - b.centre[{{j}}], 2) <= {bound}", min(dims, 4))
+        bound = f"2 * {x}_room * (1 + {x}_n / {y}_n)"
+        near = all_dims(f"pow(a_centre[{{j}}] - b_centre[{{j}}], 2) <= {bound}", min(dims, 4))
         tight = f"{self.measures(dims)['max_sigma']} <= {self.max_sigma}D"
-        return f"({x}.n * {x}.room >= {y}.n * {y}.room AND {near} AND {tight})"
+        return f"({x}_n * {x}_room >= {y}_n * {y}_room AND {near} AND {tight})"
 
     def measures(self, dims: int) -> dict[str, str]:
-        mean = "(total + b.sums[j]) / (a.n + b.n)"
-        sigma = sigma_of(f"(a.sumsqs[j] + b.sumsqs[j]) / (a.n + b.n) - pow({mean}, 2)")
-        sigmas = f"transform(a.sums, (total, j) -> {sigma})"
-        return {"n": "a.n + b.n", "max_sigma": f"array_max({sigmas})"}
+        mean = "(total + b_sums[j]) / (a_n + b_n)"
+        sigma = sigma_of(f"(a_sumsqs[j] + b_sumsqs[j]) / (a_n + b_n) - pow({mean}, 2)")
+        sigmas = f"transform(a_sums, (total, j) -> {sigma})"
+        return {"n": "a_n + b_n", "max_sigma": f"array_max({sigmas})"}
 
     def linked(self, a: Clusters, b: Clusters, dims: int) -> np.ndarray:
         union = Clusters(a.ids, a.n + b.n, a.sums + b.sums, a.sumsqs + b.sumsqs)

@@ -81,26 +81,21 @@ def match_within_distance(
     radius = Mahalanobis(factor).radius(dims)
     clusters = stage(
         with_moments(summaries, dims)
-        .groupBy(F.col("centroid").alias("centre"), "sigma")
-        .agg(F.min("cluster_id").alias("id"), F.count("*").alias("copies"))
-        .selectExpr("struct(id, centre, sigma, copies) AS a")
+        .groupBy(F.col("centroid").alias("a_centre"), F.col("sigma").alias("a_sigma"))
+        .agg(F.min("cluster_id").alias("a_id"), F.count("*").alias("a_copies"))
     )
-    vectors = points.select("features").distinct()
-    probes = vectors.selectExpr("struct(features AS centre) AS b", "0 AS band")
+    probes = points.selectExpr("features AS b_centre", "0 AS band").distinct()
     grid = Grid(sigma_boxes(clusters, radius, dims), probes, dims, width=3 + 2 * dims)
     distance = mahalanobis_distance("a", "b", dims)
     best = stage(
         grid.candidates()
         .where(f"{distance} < {radius}D")
-        .groupBy(F.col("b.centre").alias("features"))
+        .groupBy(F.col("b_centre").alias("features"))
         .agg(
-            F.sum("a.copies").alias("matches"),
-            F.expr(f"min(struct({distance} AS distance, a.id AS cluster_id)) AS best"),
+            F.sum("a_copies").alias("matches"),
+            F.expr(f"min(struct({distance} AS distance, a_id AS cluster_id)) AS best"),
         )
+        .select("features", "matches", "best.*")
     )
-    return lookup(points, best, "features", width=dims + 3).select(
-        *points.columns,
-        F.coalesce("matches", F.lit(0)).alias("matches"),
-        "best.cluster_id",
-        "best.distance",
-    )
+    matched = lookup(points, best, "features", width=dims + 3).fillna({"matches": 0})
+    return matched.select(*points.columns, "matches", "cluster_id", "distance")

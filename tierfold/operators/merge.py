@@ -24,11 +24,11 @@ MAX_DIRECT_CLUSTERS = 8_192
 
 def linked_pairs(summaries: DataFrame, dims: int, link: Link = MERGE_LINK) -> DataFrame:
     """Every linked pair once, as ids ``a < b`` with the test's measures."""
-    once = f"{link.claims('a', 'b', dims)} AND (a.id < b.id OR NOT {link.claims('b', 'a', dims)})"
-    ordered = "inline(array(if(a.id < b.id, struct(a, b), struct(b AS a, a AS b))))"
-    pairs = link.grid(summaries, dims).candidates().where(once).selectExpr(ordered)
+    found, mirrored = link.claims("a", "b", dims), link.claims("b", "a", dims)
+    candidates = link.grid(summaries, dims).candidates()
+    pairs = candidates.where(f"{found} AND (a_id < b_id OR NOT {mirrored})")
     measures = [f"{sql} AS {name}" for name, sql in link.measures(dims).items()]
-    return pairs.selectExpr("a.id AS a", "b.id AS b", *measures)
+    return pairs.selectExpr("least(a_id, b_id) AS a", "greatest(a_id, b_id) AS b", *measures)
 
 
 @dataclass(frozen=True)

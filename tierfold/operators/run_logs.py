@@ -71,9 +71,8 @@ def round_counts(members: DataFrame, merges: DataFrame) -> DataFrame:
     histories = members.groupBy("point_id").agg(
         F.sort_array(F.collect_set(F.struct("round_no", "tier"))).alias("steps")
     )
-    placements = histories.selectExpr("steps", "posexplode(steps) AS (i, step)").selectExpr(
-        "step.tier", "false AS is_cluster", "step.round_no AS since", "get(steps, i + 1).round_no"
-    )
+    span = "struct(step.tier, false, step.round_no AS since, get(steps, i + 1).round_no AS until)"
+    placements = histories.selectExpr(f"inline(transform(steps, (step, i) -> {span}))")
     named = members.where((F.col("tier") == MICRO) & F.isnotnull("cluster_id"))
     mentions = named.selectExpr("cluster_id", "round_no AS seen", "int(NULL) AS retired").union(
         merges.where("merged_into < cluster_id").selectExpr("cluster_id", "NULL", "round_no")
