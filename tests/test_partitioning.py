@@ -15,7 +15,7 @@ from tests.support import frame, points_frame, rows, running, valid_rows
 from tierfold import OrderedChunks, RandomChunks
 from tierfold.functions.arrays import binary_digits, smallest_connected
 from tierfold.operators.joins import lookup, tiled_join
-from tierfold.operators.ordering import with_position
+from tierfold.operators.ordering import balanced_by, with_position
 from tierfold.operators.tally import DIGIT_BITS, tally
 from tierfold.queries import inputs, prepare
 
@@ -34,6 +34,14 @@ def test_positions_run_across_partitions(spark):
     assert total == 5000 and list(frame(numbered, "hot", "id").pos) == list(range(5000))
 
 
+def test_a_hot_part_is_split_over_even_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tierfold.operators.ordering.MAX_TASK_ROWS", 1000)
+    points = spark.range(10000).selectExpr("id AS point_id", "greatest(id div 1000 - 4, 0) AS part")
+    balanced = balanced_by(points, "part", [5000] + [1000] * 5)
+    assert fullest_task_share(balanced) < 0.12
+    assert balanced.select("part", F.spark_partition_id()).distinct().count() == 10
+
+
 def test_chunk_sizes():
     assert OrderedChunks().sizes(1000) == [300] + [10] * 70
     assert OrderedChunks().sizes(5) == [1, 1, 1, 1, 1]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import once
-from tierfold.operators.ordering import with_position
+from tierfold.operators.ordering import balanced_by, with_position
 from tierfold.sources.tables import table_path, write_partitioned
 
 SEED_CHUNK = 0
@@ -112,7 +112,7 @@ class StagedChunks:
         chunked, sizes = chunking.cut(points)
         together = max(1, MIN_SHELF_ROWS // max([1, *sizes[1:]]))
         shelved = chunked.withColumn("shelf", F.ceil(F.col("chunk") / together))
-        write_partitioned(shelved, folder, "chunks", "shelf")
+        write_partitioned(balanced_by(shelved, "chunk", sizes), folder, "chunks", "shelf")
         return cls(folder, chunked.schema.toDDL(), sizes, together)
 
     def read(

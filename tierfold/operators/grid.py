@@ -55,7 +55,8 @@ class Grid:
         axes = _axes(boxes, dims)
         self.units = {axis.dim: axis.unit for axis in axes} or {0: 1.0}
         self.coarsest = _coarsest_useful_level(axes)
-        self.boxes, self.probes, self.width = self._box_cells(boxes), probes, width
+        self.boxes, self.probes = self._box_cells(boxes), probes
+        self.broadcast_rows = joins.MAX_BROADCAST_VALUES // width
         cells = self.boxes.groupBy("band", "level", "cell").count()
         layers = cells.groupBy("band", "level").agg(
             F.sum("count").alias("rows"), F.max("count").alias("fullest")
@@ -63,17 +64,22 @@ class Grid:
         # One row per size class of a double and band: a few thousand at the very most.
         self.layers = sorted(layers.collect(), key=lambda layer: layer.rows)
 
-    def candidates(self) -> DataFrame:
-        """The ``a_`` and ``b_`` columns of every box and probe that share a cell."""
-        budget, light, heavy = joins.MAX_BROADCAST_VALUES // self.width, [], []
+    def candidates(self, skipped: DataFrame | None = None) -> DataFrame:
+        """The ``a_`` and ``b_`` columns of every box and probe that share a cell.
+
+        ``skipped``, if given, is the table of all crowded cells, and leaves those out.
+        """
+        boxes, budget, light, heavy = self.boxes, self.broadcast_rows, [], []
+        if skipped is not None:
+            boxes = lookup(boxes, skipped, "cell").where("count IS NULL").drop("count")
         for layer in self.layers:
-            fits = layer.fullest <= CROWDED and layer.rows <= budget
+            fits = layer.rows <= budget and (layer.fullest <= CROWDED or skipped is not None)
             budget -= layer.rows if fits else 0
             (light if fits else heavy).append(layer)
         # Rare size classes are broadcast, so that the probes are not shuffled for their sake.
-        parts = [self._probes_in(light).join(F.broadcast(self._boxes_in(light)), "cell")]
+        parts = [self._probes_in(light).join(F.broadcast(_boxes_in(boxes, light)), "cell")]
         if heavy:
-            parts.append(tiled_join(self._boxes_in(heavy), self._probes_in(heavy), "cell"))
+            parts.append(tiled_join(_boxes_in(boxes, heavy), self._probes_in(heavy), "cell"))
         return reduce(DataFrame.unionByName, parts).drop("cell")
 
     def connecting_edges(self, linked: str) -> DataFrame:
@@ -87,12 +93,13 @@ class Grid:
             return _edges(self.candidates(), linked)
 
         crowded = stage(self.boxes.groupBy("cell").count().where(F.col("count") > CROWDED))
-        boxes = lookup(self.boxes.drop("band", "level"), crowded, "cell")
-        probes = lookup(self._probes_in(self.layers), crowded, "cell")
-        calm = [side.where("count IS NULL").drop("count", "reach") for side in (boxes, probes)]
-        boxes, probes = (stage(side.where("count > 0").drop("count")) for side in (boxes, probes))
-
-        clumps, nodes = connected_components(_edges(_with_delegates(boxes, probes), linked))
+        cells = crowded.count()
+        boxes, probes = (
+            stage(lookup(side, crowded, "cell", at_most=cells).where("count > 0").drop("count"))
+            for side in (self.boxes.drop("band", "level"), self._probes_in(self.layers))
+        )
+        tried = _with_delegates(boxes, probes, few=cells * DELEGATES <= self.broadcast_rows)
+        clumps, nodes = connected_components(_edges(tried, linked))
 
         def in_clumps(rows: DataFrame, side: str) -> DataFrame:
             keyed = rows.withColumn("node", F.col(f"{side}_id"))
@@ -101,7 +108,7 @@ class Grid:
 
         rest = self._across_clumps(in_clumps(boxes, "a"), in_clumps(probes, "b"))
         bridges = rest.where("a_clump != b_clump").where(linked).select("a_clump", "b_clump")
-        return _edges(tiled_join(*calm, "cell"), linked).union(clumps).union(bridges.distinct())
+        return _edges(self.candidates(crowded), linked).union(clumps).union(bridges.distinct())
 
     def _across_clumps(self, boxes: DataFrame, probes: DataFrame) -> DataFrame:
         """Pair a box with its cell's loose probes, and with the other large clumps it touches."""
@@ -161,10 +168,6 @@ class Grid:
             .selectExpr(*own, "reach", "band", "level", f"{cell} AS cell")
         )
 
-    def _boxes_in(self, layers: list[Row]) -> DataFrame:
-        wanted = f"array_contains({_literal(layers)}, named_struct('band', band, 'level', level))"
-        return self.boxes.where(wanted).drop("reach", "band", "level")
-
     def _probes_in(self, layers: list[Row]) -> DataFrame:
         own = _columns(self.probes, "b")
         position = ", ".join(self._coordinate(f"b_centre[{dim}]", dim) for dim in self.units)
@@ -186,6 +189,11 @@ def _columns(rows: DataFrame, side: str) -> list[str]:
     return [name for name in rows.columns if name.startswith(f"{side}_")]
 
 
+def _boxes_in(boxes: DataFrame, layers: list[Row]) -> DataFrame:
+    wanted = f"array_contains({_literal(layers)}, named_struct('band', band, 'level', level))"
+    return boxes.where(wanted).drop("reach", "band", "level")
+
+
 def _literal(layers: list[Row]) -> str:
     entries = ", ".join(f"struct({layer.band}, {layer.level}L)" for layer in layers)
     return f"CAST(array({entries}) AS array<struct<band: int, level: bigint>>)"
@@ -220,18 +228,20 @@ def _coarsest_useful_level(axes: list[Row]) -> int:
     return 2
 
 
-def _with_delegates(boxes: DataFrame, probes: DataFrame) -> DataFrame:
-    """In every cell: a few of the widest boxes with all probes, a few probes with all boxes."""
+def _with_delegates(boxes: DataFrame, probes: DataFrame, few: bool) -> DataFrame:
+    """In every cell: some of the widest boxes with all probes, and some probes with all boxes."""
 
-    def delegates(rows: DataFrame, side: str, merit: str) -> DataFrame:
+    def meet(everyone: DataFrame, rows: DataFrame, side: str, merit: str) -> DataFrame:
         seat = f"xxhash64(cell, pmod(xxhash64({side}_id), {DELEGATES}))"
         standing = rows.selectExpr("*", f"{seat} AS seat", f"{merit} AS merit")
         elected = first_per_key(standing, "seat", ["merit", f"{side}_id"])
-        return stage(elected.select("cell", *_columns(rows, side)))
+        delegates = elected.select("cell", *_columns(rows, side))
+        if few:
+            return everyone.join(F.broadcast(delegates), "cell")
+        return tiled_join(everyone, stage(delegates), "cell")
 
-    outward = tiled_join(delegates(boxes, "a", "-array_min(reach)"), probes, "cell")
-    inward = tiled_join(boxes.drop("reach"), delegates(probes, "b", "xxhash64(b_id)"), "cell")
-    return outward.unionByName(inward)
+    outward = meet(probes, boxes, "a", "-array_min(reach)")
+    return outward.unionByName(meet(boxes.drop("reach"), probes, "b", "xxhash64(b_id)"))
 
 
 def _edges(candidates: DataFrame, linked: str) -> DataFrame:

@@ -1,15 +1,21 @@
-"""Gapless row positions without a single-partition window over the rows."""
+"""Row order: gapless positions, and even partitions, without gathering rows in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierfold.functions.vectors import uniform_hash
 from tierfold.operators.joins import lookup
 from tierfold.sources.tables import stage
 
+# Bounds on the rows per task where this package chooses the number of partitions.
+MIN_TASK_ROWS = 16_000
+MAX_TASK_ROWS = 2_000_000
+
 
 def number_runs(
     rows: DataFrame, run: Column, name: str, order: Callable[[Column], Column] = F.asc
@@ -33,3 +39,17 @@ def with_position(rows: DataFrame, *order: str | Column) -> tuple[DataFrame, int
     """Add ``pos``, the number of rows before each in a total ``order``; also returns the count."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return number_runs(ordered, F.spark_partition_id(), "pos")
+
+
+def balanced_by(points: DataFrame, part: str, sizes: Sequence[int]) -> DataFrame:
+    """Shuffle points into equal partitions that each hold few values of the column ``part``.
+
+    Its values count from 0, and ``sizes`` has their row counts. A value gets a range of
+    partitions in proportion to its size, so a hot one is split without a sampling pass.
+    """
+    total, cores = max(1, sum(sizes)), points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, total // MIN_TASK_ROWS), total // MAX_TASK_ROWS)
+    edges = F.expr(f"array({', '.join(f'{end / total}D' for end in accumulate(sizes, initial=0))})")
+    start, end = edges[F.col(part)], edges[F.col(part) + 1]
+    place = start + (end - start) * uniform_hash("point_id", seed=-1)
+    return points.repartitionById(tasks, (place * tasks).cast("int"))

@@ -22,6 +22,7 @@ from tierfold.functions.arrays import binary_digits, to_lists, to_matrix
 from tierfold.functions.vectors import vector_sum
 from tierfold.functions.workers import freeze_imports
 from tierfold.model import Clusters, PointBatch
+from tierfold.operators.ordering import MIN_TASK_ROWS
 from tierfold.sources.tables import stage
 
 # Maps a matrix of vectors to one slot per vector.
@@ -37,9 +38,6 @@ DIGIT_BITS = 20
 # enough to be collected without a shuffle in between.
 MAX_UNSHUFFLED_VALUES = 1 << 19
 
-# Fewer rows than this are not worth a task of their own.
-MIN_TASK_ROWS = 16_000
-
 # A row is either a slot's digits at one scale, or a rejected point with its features.
 _PARTIALS = pa.schema(
     {

@@ -25,6 +25,7 @@ from tierfold.operators.chunks import OrderedChunks
 from tierfold.operators.joins import lookup
 from tierfold.operators.kmeans import KMeans, Method
 from tierfold.operators.merge import direct_group_ids
+from tierfold.operators.ordering import balanced_by
 from tierfold.operators.tally import REJECTED
 from tierfold.plans import rounds
 from tierfold.plans.fit import fit, primary_or_outlier, round_log
@@ -146,8 +147,8 @@ def _for_each_group(
         return rows.add_column(0, key, pa.repeat(group[0], len(rows)))
 
     def fit_large(number: int, value, rows: int) -> None:
-        members = spark.read.schema(points.schema).parquet(f"{shelves}/large={number}")
-        parts = distributed(members.drop(key), rows)
+        path = f"{table_path(folder, 'groups')}/large={number}"
+        parts = distributed(spark.read.schema(points.schema).parquet(path).drop(key), rows)
         named = [t.withColumns({"part": F.lit(p), key: F.lit(value)}) for p, t in parts.items()]
         joined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
         typed = joined.select(*(F.col(field.name).cast(field.dataType) for field in schema))
@@ -156,21 +157,31 @@ def _for_each_group(
     # Wrapped in a struct, a null key joins like any other.
     points = points.select(key, "point_id", "features")
     keyed = points.withColumn("group", F.struct(key))
+    large = stage(_large_groups(keyed, dims))
+    listed = sorted(large.select("large", "group.*", "count").collect())
+    if listed:
+        marked = lookup(keyed, large.drop("count"), "group", at_most=len(listed)).drop("group")
+        apart = balanced_by(marked.where("large > 0"), "large", [0, *(row[-1] for row in listed)])
+        write_partitioned(apart, folder, "groups", "large")
+        keyed = marked.where("large IS NULL")
+    small = keyed.select(*points.columns).repartition(_task_count(points), key)
+    fitted = small.groupBy(key).applyInArrow(fit_small, schema)
+    large_fits = (partial(fit_large, *group) for group in listed)
+    side_by_side(spark, [partial(write_table, fitted, folder, "fitted-0"), *large_fits])
+    paths = (table_path(folder, f"fitted-{number}") for number in range(len(listed) + 1))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _large_groups(keyed: DataFrame, dims: int) -> DataFrame:
+    """The groups to distribute, numbered from 1 in column ``large``, with their ``count``.
+
+    There are at most ``MAX_STRAGGLERS``, or one per ``MAX_TASK_VALUES`` of input.
+    """
     values = F.col("count") * dims
     sizes = keyed.groupBy("group").count().where(values > min(STRAGGLER_VALUES, MAX_TASK_VALUES))
     largest_first = Window.orderBy(F.desc("count"), "group")
     ranked = sizes.withColumn("large", F.row_number().over(largest_first))
-    # At most MAX_STRAGGLERS rows, and one more per MAX_TASK_VALUES of input.
-    large = stage(ranked.where((F.col("large") <= MAX_STRAGGLERS) | (values > MAX_TASK_VALUES)))
-    jobs = [partial(fit_large, *row) for row in large.select("large", "group.*", "count").collect()]
-    if jobs:
-        marked = lookup(keyed, large.drop("count"), "group", at_most=len(jobs)).drop("group")
-        shelves = write_partitioned(marked.where("large > 0"), folder, "groups", "large")
-        keyed = marked.where("large IS NULL")
-    small = keyed.select(*points.columns).repartition(_task_count(points), key)
-    fitted = small.groupBy(key).applyInArrow(fit_small, schema)
-    side_by_side(spark, [partial(write_table, fitted, folder, "fitted-0"), *jobs])
-    return spark.read.schema(schema).parquet(table_path(folder, "fitted-*"))
+    return ranked.where((F.col("large") <= MAX_STRAGGLERS) | (values > MAX_TASK_VALUES))
 
 
 def _task_count(points: DataFrame) -> int:

@@ -59,17 +59,11 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def write_partitioned(
-    rows: DataFrame, folder: str, name: str, column: str, is_sorted: bool = False
-) -> str:
-    """Write a table with one subfolder per value of ``column``, and return its path.
-
-    Unless the rows are already sorted by it, they are rebalanced, which splits a large value
-    over many tasks and keeps every task from writing a tiny file for each value.
-    """
+def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> str:
+    """Write a table with one subfolder per value of ``column``, and return its path."""
     path = table_path(folder, name)
-    writer = (rows if is_sorted else rows.hint("rebalance", column)).write.partitionBy(column)
-    writer.options(partitionOverwriteMode="static", **WRITE_OPTIONS).mode("overwrite").parquet(path)
+    writer = rows.write.options(partitionOverwriteMode="static", **WRITE_OPTIONS)
+    writer.partitionBy(column).mode("overwrite").parquet(path)
     return path
 
 
