@@ -27,7 +27,7 @@ class TextSummaryStream:
     def start(self, landing: str, every: str | None = None) -> list[StreamingQuery]:
         """Start two queries: one for the summaries, one for the quarantine."""
         dims = self.primary.dims
-        reader = self.spark.readStream.schema("line string")
+        reader = self._session().readStream.schema("line string")
         parsed = parse_lines(reader.text(landing, lineSep="\n", recursiveFileLookup=True), dims)
         totals = summarize(predict(good_lines(parsed), self.primary), ["cluster_id"], dims)
         rejected = bad_lines(parsed, dims).writeStream.format("parquet")
@@ -48,5 +48,15 @@ class TextSummaryStream:
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, "quarantine"))
 
+    def _session(self) -> SparkSession:
+        """A session with few state partitions, since the state has only one row per cluster."""
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        configured = int(session.conf.get("spark.sql.shuffle.partitions"))
+        session.conf.set("spark.sql.shuffle.partitions", min(configured, len(self.primary) + 1))
+        return session
+
     def _publish(self, totals: DataFrame, epoch: int) -> None:
-        self.state.commit({"epoch": epoch}, summaries=totals.coalesce(1))
+        self.state.commit({"epoch": epoch}, summaries=totals)
