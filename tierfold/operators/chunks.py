@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import once
 from tierfold.operators.ordering import balanced_by, with_position
-from tierfold.sources.tables import table_path, write_partitioned
+from tierfold.sources.tables import stage, table_path, write_partitioned
 
 SEED_CHUNK = 0
 
@@ -57,7 +57,8 @@ class OrderedChunks:
 
     def cut(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
         """Add ``chunk``, by comparing each id with the first id of every chunk; and the sizes."""
-        numbered, total = with_position(points.select("point_id"), self._order())
+        # A range sort reads its input twice, so the ids are taken out of the wide rows first.
+        numbered, total = with_position(stage(points.select("point_id")), self._order())
         seed, step = self._seed_and_step(total)
         openers = numbered.where(F.col("pos").isin(list(range(seed, total, step)))).collect()
         first_ids = sorted((row.point_id for row in openers), reverse=self.descending)

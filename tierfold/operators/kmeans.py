@@ -1,7 +1,8 @@
 """Distributed Euclidean k-means whose result does not depend on how the data is laid out.
 
 Input rows have a unique ``point_id``, valid ``features`` and, optionally, an integer ``weight``.
-A step is one pass over the points; only centres and per-cluster totals leave the executors.
+A step is one pass over the points that brings back per-cluster totals. The only points collected
+are the sample for the starting centres, whose size depends on ``k`` alone.
 Unlike MLlib's estimator, these methods take starting centres, never return an empty cluster,
 and hand back the summaries that the chunked fit goes on with.
 """
@@ -9,16 +10,15 @@ and hand back the summaries that the chunked fit goes on with.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.concurrency import side_by_side
 from tierfold.functions.arrays import to_lists, to_matrix
 from tierfold.functions.centres import MAX_STEPS, choose_centres, first_distinct
 from tierfold.functions.scoring import nearest_centre
@@ -74,7 +74,7 @@ class Grouping:
         return float(scatter.sum()) + self.gain
 
     def renumbered(self) -> Grouping:
-        return Grouping(self.centres, self.clusters.regroup(np.arange(len(self))), self.first_ids)
+        return replace(self, clusters=self.clusters.regroup(np.arange(len(self))))
 
     def to_arrow(self) -> pa.Table:
         """``cluster_id``, ``n`` and ``centre``, the mean, of every group."""
@@ -88,27 +88,43 @@ class Grouping:
         )
 
 
-def lloyd_step(
-    points: DataFrame,
-    centres: np.ndarray,
-    rows: int | None = None,
-    earlier: np.ndarray | None = None,
-) -> tuple[Grouping, int]:
-    """Group the points by nearest centre; a group's id is the row of its centre.
+class Step(NamedTuple):
+    """Centres to group the points by, and the grouping whose means they are, if any."""
 
-    Also counts the points that the ``earlier`` centres put into another group.
+    centres: np.ndarray
+    before: Grouping | None = None
+
+
+def lloyd_steps(points: DataFrame, steps: Sequence[Step], rows: int) -> list[tuple[Grouping, int]]:
+    """Take several independent steps in one pass. A group's id is the row of its centre.
+
+    With each grouping comes the number of points that have left their group of ``before``.
     """
+    stride = 2 * max(len(step.centres) for step in steps)
+    pairs = [(step.centres, step.before.centres if step.before else None) for step in steps]
 
     def assign(vectors: np.ndarray) -> np.ndarray:
-        index = nearest_centre(vectors, centres)
-        return 2 * index + (earlier is not None and nearest_centre(vectors, earlier) != index)
+        slots = []
+        for number, (centres, earlier) in enumerate(pairs):
+            index = nearest_centre(vectors, centres)
+            has_moved = earlier is not None and nearest_centre(vectors, earlier) != index
+            slots.append(number * stride + 2 * index + has_moved)
+        return np.array(slots)
 
-    halves = tally(points, assign, centres.shape[1], rows)
-    index, has_moved = np.divmod(halves.clusters.ids, 2)
-    occupied, starts = np.unique(index, return_index=True)
-    first_ids = np.minimum.reduceat(halves.first_ids, starts)
-    grouping = Grouping(centres[occupied], halves.clusters.regroup(index), first_ids)
-    return grouping, int(halves.rows[has_moved == 1].sum())
+    totals, results = tally(points, assign, steps[0].centres.shape[1], rows), []
+    numbers, slots = np.divmod(totals.clusters.ids, stride)
+    for number, step in enumerate(steps):
+        own = numbers == number
+        index, has_moved = np.divmod(slots[own], 2)
+        occupied, starts = np.unique(index, return_index=True)
+        first_ids = np.minimum.reduceat(totals.first_ids[own], starts)
+        grouping = Grouping(step.centres[occupied], totals.clusters[own].regroup(index), first_ids)
+        results.append((grouping, int(totals.rows[own] @ has_moved)))
+    return results
+
+
+def lloyd_step(points: DataFrame, centres: np.ndarray, rows: int) -> Grouping:
+    return lloyd_steps(points, [Step(centres)], rows)[0][0]
 
 
 @dataclass(frozen=True)
@@ -139,44 +155,52 @@ class KMeans:
         with spread(points, rows) as points:
             if start is None:
                 start = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
-            return self.converge(points, k, start, rows)
+            return self._converge(points, {k: start}, rows)[k]
 
     def fit_batch(self, points: PointBatch, k: int) -> Grouping:
         """For points so few that they are their own sample."""
         return Grouping.of_batch(points, choose_centres(points, k, self.seed))
 
-    def converge(self, points: DataFrame, k: int, centres: np.ndarray, rows: int) -> Grouping:
-        """Lloyd steps from the given centres, splitting groups while there are fewer than ``k``."""
-        before = None
-        for _ in range(MAX_STEPS):
-            grouping, moved = lloyd_step(points, centres, rows, before.centres if before else None)
-            if before and not moved:
-                break
-            if before and moved <= self.tolerance * rows:
-                if before.gain <= self.min_gain * before.cost:
-                    return before.renumbered()
-            before, centres = grouping, grouping.means
-            if len(grouping) < k:
-                before, centres = None, _split_groups(points, grouping, k)
-                if len(centres) == len(grouping):
-                    return Grouping(centres, grouping.clusters, grouping.first_ids).renumbered()
-        return grouping.renumbered()
-
     def fit_each(self, points: DataFrame, ks: Sequence[int], dims: int) -> dict[int, Grouping]:
-        """One fit per ``k`` from a shared sample. The cost never rises with ``k``."""
+        """One fit per ``k``, all sharing their passes. The cost never rises with ``k``."""
         ks, rows = sorted(ks), points.count()
         _check_k(ks[0])
         with spread(points, rows) as points:
             sample = coreset(points, ks[-1], dims, rows, self.seed)
             starts = {k: choose_centres(sample, k, self.seed) for k in ks}
-            runs = [partial(self.converge, points, k, starts[k], rows) for k in ks]
-            fits = dict(zip(ks, side_by_side(points.sparkSession, runs)))
+            fits = self._converge(points, starts, rows)
             for fewer, more in pairwise(ks):
                 if fits[more].cost > fits[fewer].cost:
                     extended = first_distinct(np.vstack([fits[fewer].centres, starts[more]]), more)
-                    fits[more] = self.converge(points, more, extended, rows)
+                    fits |= self._converge(points, {more: extended}, rows)
         return fits
 
+    def _converge(
+        self, points: DataFrame, starts: dict[int, np.ndarray], rows: int
+    ) -> dict[int, Grouping]:
+        """Lloyd steps from the start of each ``k``, splitting groups while they are too few."""
+        pending, fits = {k: Step(centres) for k, centres in starts.items()}, {}
+        for _ in range(MAX_STEPS):
+            taken, pending = pending, {}
+            for k, (grouping, moved) in zip(taken, lloyd_steps(points, [*taken.values()], rows)):
+                before, fits[k] = taken[k].before, grouping
+                if before and self._is_settled(before, moved / rows):
+                    fits[k] = before if moved else grouping
+                elif len(grouping) >= k:
+                    pending[k] = Step(grouping.means, grouping)
+                elif len(centres := _split_groups(points, grouping, k)) > len(grouping):
+                    pending[k] = Step(centres)
+                else:
+                    # Every group is copies of one vector, which is now its centre.
+                    fits[k] = replace(grouping, centres=centres)
+            if not pending:
+                break
+        return {k: grouping.renumbered() for k, grouping in fits.items()}
+
+    def _is_settled(self, grouping: Grouping, moving_share: float) -> bool:
+        gains_little = grouping.gain <= self.min_gain * grouping.cost
+        return moving_share == 0 or (moving_share <= self.tolerance and gains_little)
+
 
 @dataclass(frozen=True)
 class FixedStepKMeans:
@@ -187,6 +211,10 @@ class FixedStepKMeans:
 
     steps: int = 10
 
+    def __post_init__(self):
+        if self.steps < 1:
+            raise ValueError(f"at least one step is needed: {self}")
+
     def fit(
         self,
         points: DataFrame,
@@ -221,12 +249,12 @@ class FixedStepKMeans:
             centres = leading_vectors(points, k, dims) if start is None else start
             numbers = np.arange(len(centres))
             for _ in range(self.steps):
-                grouping, _ = lloyd_step(points, centres, rows)
+                grouping = lloyd_step(points, centres, rows)
                 numbers, centres = numbers[grouping.clusters.ids], grouping.means
                 if np.array_equal(centres, grouping.centres):
                     # A fixed point: the remaining steps would repeat this one.
                     break
-        return Grouping(grouping.centres, grouping.clusters.regroup(numbers), grouping.first_ids)
+        return replace(grouping, clusters=grouping.clusters.regroup(numbers))
 
 
 Method = KMeans | FixedStepKMeans
@@ -243,7 +271,7 @@ def refit_centres(
     with spread(points, rows) as points:
         for _ in range(max_steps):
             centres, moved = moved, moved.copy()
-            grouping, _ = lloyd_step(points, centres, rows)
+            grouping = lloyd_step(points, centres, rows)
             moved[grouping.clusters.ids] = grouping.means
             if np.array_equal(moved, centres):
                 break
@@ -307,7 +335,7 @@ def coreset(points: DataFrame, k: int, dims: int, rows: int, seed: int) -> Point
     weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     weighted = points.select("point_id", "features", weight.alias("weight"))
     pilot = _draw(weighted, F.lit(size / rows), size, dims, 2 * seed)
-    rough, _ = lloyd_step(points, choose_centres(pilot, k, seed), rows)
+    rough = lloyd_step(points, choose_centres(pilot, k, seed), rows)
     # The margin covers rounding in the summaries, and keeps the divisor positive.
     cost = min(rough.cost + 1e-14 * rough.clusters.sumsqs.sum() + 1e-300, LARGEST_TERM)
     group_share = F.lit(1.0 / (len(rough) * rough.clusters.n))[F.col("cluster_id")]

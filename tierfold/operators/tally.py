@@ -25,7 +25,7 @@ from tierfold.model import Clusters, PointBatch
 from tierfold.operators.ordering import MIN_TASK_ROWS
 from tierfold.sources.tables import stage
 
-# Maps a matrix of vectors to one slot per vector.
+# Maps a matrix of vectors to one slot per vector, or to several such rows of slots.
 Assign = Callable[[np.ndarray], np.ndarray]
 
 # The slot of a point that nothing accepts.
@@ -111,19 +111,22 @@ def _partials(points: DataFrame, assign: Assign, dims: int, keep_rejected: bool)
         freeze_imports()
         for batch in batches:
             members = PointBatch.from_arrow(batch, dims)
-            slots = assign(members.vectors)
-            order = np.argsort(slots, kind="stable")
-            rejected, accepted = np.split(order, [np.count_nonzero(slots == REJECTED)])
-            yield from _digit_rows(members[accepted], slots[accepted])
-            if keep_rejected and len(rejected):
-                blank = [None] * len(rejected)
-                features = to_lists(members.vectors[rejected])
-                columns = [slots[rejected], members.ids[rejected], blank, blank, features]
-                yield pa.record_batch(columns, schema=_PARTIALS)
+            for slots in np.atleast_2d(assign(members.vectors)):
+                order = np.argsort(slots, kind="stable")
+                rejected, accepted = np.split(order, [np.count_nonzero(slots == REJECTED)])
+                yield from _digit_rows(members[accepted], slots[accepted])
+                if keep_rejected and len(rejected):
+                    yield _rejected_rows(members[rejected])
 
     return point_columns(points).mapInArrow(reduce_batches, from_arrow_schema(_PARTIALS))
 
 
+def _rejected_rows(points: PointBatch) -> pa.RecordBatch:
+    blank = [None] * len(points)
+    columns = [np.full(len(points), REJECTED), points.ids, blank, blank, to_lists(points.vectors)]
+    return pa.record_batch(columns, schema=_PARTIALS)
+
+
 def _digit_rows(members: PointBatch, sorted_slots: np.ndarray) -> Iterator[pa.RecordBatch]:
     slots, starts = np.unique(sorted_slots, return_index=True)
     each = members.as_clusters()

@@ -1,6 +1,6 @@
 """A separate model for every group of points, such as every source, in one job.
 
-Groups are counted first. The many small ones are fitted one to a task. A group beyond the size
+Groups are counted first. The many small ones are each fitted inside a task. A group beyond the size
 limit never meets in one task: it is stored apart and fitted by the distributed operators.
 """
 

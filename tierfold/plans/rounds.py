@@ -1,6 +1,6 @@
 """One round of a fit: seeding a model, or advancing it by a chunk.
 
-Points stay on the executors. A round brings back only totals per cluster, and it records its
+A round brings back totals per cluster and a bounded number of rejected points. It records its
 decisions as centres and id changes, from which any point's place can be worked out again later.
 """
 

@@ -12,7 +12,7 @@ from tierfold.operators.validation import defect_counts, feature_scales, standar
 from tierfold.queries import inputs
 from tierfold.queries.inputs import DIMS
 from tierfold.sources.files import output_folder
-from tierfold.sources.tables import read_table, write_partitioned, write_table, write_tables
+from tierfold.sources.tables import read_table, stage, write_partitioned, write_table, write_tables
 
 SEED_AND_REST = OrderedChunks(seed_fraction=0.3, chunk_fraction=1)
 
@@ -31,7 +31,7 @@ def standardize_features(spark: SparkSession, data_dir: str, output_dir: str = "
 
 def index_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the valid points from 0, source after source, with unknown sources last."""
-    keys = inputs.points(spark, data_dir).select("point_id", "source_id")
+    keys = stage(inputs.points(spark, data_dir).select("point_id", "source_id"))
     return with_position(keys, F.asc_nulls_last("source_id"), "point_id")[0]
 
 
