@@ -90,7 +90,9 @@ def _lines(random):
         fields[2 + position % 8] = text
         lines += [",".join(fields), f"{position},1,1,2,3,4,5,6,7,{text}"]
     lines += [f"{text},{text},1,2,3,4,5,6,7,8" for text in ODD_INTEGERS]
-    return [(3 * number + 5, lines[i]) for number, i in enumerate(random.permutation(len(lines)))]
+    lines = [lines[i] for i in random.permutation(len(lines))]
+    lines[100:100] = ["1,1,1,2,3,4,5,6,7,8\n", "1\n2,1,1,2,3,4,5,6,7,8"]
+    return [(3 * number + 5, line) for number, line in enumerate(lines)]
 
 
 def _arrivals(random):

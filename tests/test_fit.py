@@ -8,7 +8,7 @@ import pytest
 
 from tests import support
 from tests.support import assert_kmeans, frame, matrix, points_frame, rows, running, valid_rows
-from tierfold import ChunkedFit, FitParams, FixedStepKMeans, OrderedChunks, fit, load_model
+from tierfold import ChunkedFit, FitParams, FixedStepKMeans, OrderedChunks, fit, load_model, predict
 from tierfold.concurrency import side_by_side
 from tierfold.plans import fit as fit_module
 from tierfold.plans.fit import StateMismatchError
@@ -283,6 +283,14 @@ def test_tiny_inputs_are_labelled_completely(spark, size):
     assert max(result.rounds.collect()).points_seen == size
 
 
+def test_labels_can_be_fitted_and_scored_again_with_their_other_columns(spark, awkward_dir):
+    points = inputs.points(spark, awkward_dir).selectExpr("*", "2.5 AS weight")
+    first = fit(points, FEW_ROUNDS)
+    assert sum(first.model.counts) - first.model.counts.cs_clusters == points.count()
+    assert rows(fit(first.labels, FEW_ROUNDS).labels) == rows(first.labels)
+    assert predict(first.labels, first.model.primary).dtypes == first.labels.dtypes
+
+
 def test_bad_parameters_fail_clearly():
     with pytest.raises(ValueError, match="at least 1"):
         FitParams(k=0)

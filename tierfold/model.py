@@ -44,10 +44,10 @@ class PointBatch:
 
     @classmethod
     def from_arrow(cls, table: pa.Table | pa.RecordBatch, dims: int) -> PointBatch:
-        """From columns ``point_id``, ``features`` and, if present, ``weight``."""
+        """From columns ``point_id``, ``features`` and, if present, ``point_weight``."""
         ids, vectors = table["point_id"].to_numpy(), to_matrix(table["features"], dims)
-        if "weight" in table.schema.names:
-            return cls(ids, vectors, table["weight"].to_numpy().astype(float))
+        if "point_weight" in table.schema.names:
+            return cls(ids, vectors, table["point_weight"].to_numpy().astype(float))
         return cls.of(ids, vectors, dims)
 
     def to_arrow(self) -> pa.Table:

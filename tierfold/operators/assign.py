@@ -37,7 +37,8 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns that ``compute`` returns for a matrix of vectors and any other columns.
 
-    Only those inputs cross to Python; the remaining columns stay in the JVM.
+    Only those inputs cross to Python. The remaining columns stay in the JVM, except that a new
+    column replaces one of the same name.
     """
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,8 +49,11 @@ def with_computed(
             yield to_struct(**compute(to_matrix(vectors, dims), *arrays))
 
     computed = F.arrow_udf(on_batches, schema)(F.struct(vector, *others))
+    names = {field.split()[0] for field in schema.split(",")}
+    replaced = [rows[name] for name in rows.columns if name in names]
     # Filters are not pushed below a generator, where they would run the function a second time.
-    return rows.select("*", F.inline(F.array(computed)))
+    extended = rows.select("*", F.inline(F.array(computed)))
+    return extended.drop(*replaced) if replaced else extended
 
 
 def tier_names(tiers: np.ndarray) -> pa.Array:
@@ -79,7 +83,8 @@ def nearest(
 def predict(points: DataFrame, clusters: Clusters, rule: Rule = PRIMARY_RULE) -> DataFrame:
     """Add ``cluster_id``: the cluster that accepts the point, or -1 for an outlier."""
     label = F.when(F.col("accepted"), F.col("cluster_id")).otherwise(OUTLIER)
-    return nearest(points, clusters, rule).select(*points.columns, label.alias("cluster_id"))
+    matched = nearest(points, clusters, rule)
+    return matched.withColumn("cluster_id", label).drop(*rule.measures, "accepted")
 
 
 def absorb(micro: DataFrame, primary: Clusters, rule: Rule = ABSORB_RULE) -> DataFrame:

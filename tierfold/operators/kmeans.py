@@ -1,6 +1,6 @@
 """Distributed Euclidean k-means whose result does not depend on how the data is laid out.
 
-Input rows have a unique ``point_id``, valid ``features`` and, optionally, an integer ``weight``.
+Input rows have a unique ``point_id``, valid ``features`` and optionally a whole ``point_weight``.
 A step is one pass over the points that brings back per-cluster totals. The only points collected
 are the sample for the starting centres, whose size depends on ``k`` alone.
 Unlike MLlib's estimator, these methods take starting centres, never return an empty cluster,
@@ -332,14 +332,14 @@ def coreset(points: DataFrame, k: int, dims: int, rows: int, seed: int) -> Point
     size = sample_rows(k)
     if rows <= size:
         return _collect(points, dims)
-    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
-    weighted = points.select("point_id", "features", weight.alias("weight"))
+    weight = F.col("point_weight") if "point_weight" in points.columns else F.lit(1)
+    weighted = points.select("point_id", "features", weight.alias("point_weight"))
     pilot = _draw(weighted, F.lit(size / rows), size, dims, 2 * seed)
     rough = lloyd_step(points, choose_centres(pilot, k, seed), rows)
     # The margin covers rounding in the summaries, and keeps the divisor positive.
     cost = min(rough.cost + 1e-14 * rough.clusters.sumsqs.sum() + 1e-300, LARGEST_TERM)
     group_share = F.lit(1.0 / (len(rough) * rough.clusters.n))[F.col("cluster_id")]
-    chance = size / 2 * F.col("weight") * (F.col("squared_distance") / float(cost) + group_share)
+    chance = size / 2 * weight * (F.col("squared_distance") / float(cost) + group_share)
     return _draw(with_nearest_centre(weighted, rough.centres), chance, size, dims, 2 * seed + 1)
 
 
@@ -348,7 +348,7 @@ def _draw(points: DataFrame, chance: Column, size: int, dims: int, seed: int) ->
     chance = F.least(chance, F.lit(1.0))
     luck = uniform_hash("point_id", seed)
     drawn = points.where(luck < chance).orderBy(luck / chance, "point_id").limit(2 * size)
-    return _collect(drawn.withColumn("weight", F.col("weight") / chance), dims)
+    return _collect(drawn.withColumn("point_weight", F.col("point_weight") / chance), dims)
 
 
 def _collect(points: DataFrame, dims: int) -> PointBatch:

@@ -60,7 +60,7 @@ class Tally(NamedTuple):
 
 def point_columns(points: DataFrame) -> DataFrame:
     """Only the columns that a :class:`PointBatch` is made of."""
-    needed = [name for name in points.columns if name in ("point_id", "features", "weight")]
+    needed = [name for name in points.columns if name in ("point_id", "features", "point_weight")]
     return points if needed == points.columns else points.select(*needed)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -25,6 +26,11 @@ from tierfold.sources.models import model_tables
 from tierfold.sources.tables import write_tables
 from tierfold.sources.versions import Versions, fingerprint
 
+logger = logging.getLogger(__name__)
+
+# Other columns of the input are carried through to the labels.
+RESERVED_COLUMNS = ("chunk", "shelf", "point_weight", "round_no", "tier", "cluster_id")
+
 
 class StateMismatchError(ValueError):
     """Saved state belongs to a fit with other parameters or other points."""
@@ -105,7 +111,7 @@ class ChunkedFit:
         """Stage the valid points, or pick up the same fit if ``state_dir`` already holds it."""
         spark = points.sparkSession
         dims = dims or common_length(points)
-        points = valid_points(points, dims)
+        points = valid_points(points, dims).drop(*RESERVED_COLUMNS)
         if state_dir is None:
             chunks = StagedChunks.write(points, params.chunking, scratch_folder(spark))
             return cls(spark, chunks, params, dims, None)
@@ -149,6 +155,8 @@ class ChunkedFit:
             if self.state is not None:
                 self.state.commit(describe_round(finished))
             self.rounds.append(finished)
+            progress = len(self.rounds), self.total_rounds, finished.model.counts
+            logger.info("finished round %d of %d: %s", *progress)
 
     def complete(self) -> FitResult:
         """Run the remaining rounds and absorb micro-clusters."""

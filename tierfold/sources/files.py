@@ -12,8 +12,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# By thread: the scratch folders made in its innermost scratch_scope.
-_scopes: dict[int, list[str] | None] = {}
+
+class _Scope(threading.local):
+    """Per thread: the folders made in the innermost :func:`scratch_scope`, if there is one."""
+
+    folders: list[str] | None = None
+
+    def __reduce__(self):
+        # This package is pickled along with its tasks, and thread-local state cannot be.
+        return _Scope, ()
+
+
+_scope = _Scope()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -71,8 +81,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder for intermediate tables, removed when its scope or the application ends."""
     folder = f"{shared_folder(spark)}/tierfold-scratch/{uuid.uuid4().hex}"
-    if (scope := _scopes.get(threading.get_ident())) is not None:
-        scope.append(folder)
+    if _scope.folders is not None:
+        _scope.folders.append(folder)
     else:
         system, location = _resolve(spark, folder)
         system.mkdirs(location)
@@ -83,12 +93,11 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that this thread makes in the block, once the block ends."""
-    thread = threading.get_ident()
-    outer, _scopes[thread] = _scopes.get(thread), []
+    outer, _scope.folders = _scope.folders, []
     try:
         yield
     finally:
-        made, _scopes[thread] = _scopes[thread], outer
+        made, _scope.folders = _scope.folders, outer
         for folder in made:
             system, location = _resolve(spark, folder)
             system.delete(location, True)

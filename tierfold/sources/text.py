@@ -39,6 +39,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_runs(text, split, "line_no", file_order)[0].select("line_no", "line")
 
 
+def as_one_line(name: str) -> Column:
+    """A string column in a form that takes exactly one line of a text file."""
+    return F.replace(F.coalesce(name, F.lit("")), F.lit("\n"), F.lit("\N{REPLACEMENT CHARACTER}"))
+
+
 def write_lines(
     rows: DataFrame, order: list[str], folder: str, name: str, single_file: bool = False
 ) -> str:
@@ -48,7 +53,7 @@ def write_lines(
     written by one task, so ask for it only where the text is small.
     """
     parts = rows.repartition(1) if single_file else rows.repartitionByRange(*order)
-    lines = parts.sortWithinPartitions(*order).select(F.coalesce("line", F.lit("")))
+    lines = parts.sortWithinPartitions(*order).select(as_one_line("line"))
     lines.write.mode("overwrite").text(f"{folder}/{name}", lineSep="\n")
     return f"{folder}/{name}"
 

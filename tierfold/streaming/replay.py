@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierfold.sources import files
 from tierfold.sources.tables import WRITE_OPTIONS
+from tierfold.sources.text import as_one_line
 from tierfold.streaming.intake import ArrivalJob
 from tierfold.streaming.text import TextSummaryStream
 
@@ -56,7 +57,7 @@ def replay_lines(
 ) -> TextSummaryStream:
     """Deliver numbered lines as text files over several runs of a job, and return the last."""
     for number, part in enumerate(instalments(lines, "line_no", runs)):
-        _deliver(part.select("line"), f"{landing}/instalment-{number}", "text")
+        _deliver(part.select(as_one_line("line")), f"{landing}/instalment-{number}", "text")
         job = open_job()
         for query in job.start(landing):
             query.awaitTermination()
