@@ -13,7 +13,7 @@ from tierfold.functions.scoring import nearest_centre
 from tierfold.operators.assign import MICRO_RULE, PRIMARY_RULE, Router, route
 from tierfold.operators.matching import vote_among
 from tierfold.operators.run_logs import label_members
-from tierfold.operators.summaries import describe_dimensions, summarize, with_moments
+from tierfold.operators.summaries import add_summaries, describe_dimensions, summarize, with_moments
 from tierfold.sources.tables import SCHEMAS
 
 # Small whole numbers make ties common.
@@ -31,6 +31,14 @@ def test_summary_and_moments(spark):
     assert rows(summary) == [(3, [9, 6], [35, 12], [3, 2], sigma)]
 
 
+def test_summaries_of_long_vectors_add_up(spark):
+    vectors = np.random.default_rng(0).integers(-9, 9, (60, 75)).astype(float)
+    points = points_frame(spark, vectors).selectExpr("*", "point_id % 2 AS a", "point_id % 3 AS b")
+    added = add_summaries(summarize(points, ["a", "b"], 75), ["a"], 75)
+    found = {row.a: support.Summary(*row[1:]) for row in added.collect()}
+    support.assert_same_summaries(found, support.summaries_of(vectors, np.arange(60) % 2))
+
+
 def test_equal_values_have_the_floor_sigma_despite_rounding(spark):
     described = describe_dimensions(points_frame(spark, [np.arange(1, 30) / 10] * 77), [])
     assert set(frame(described, "dim").sigma) == {0.0001}

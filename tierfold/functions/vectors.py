@@ -1,15 +1,17 @@
-"""Column expressions over ``array<double>`` vectors."""
+"""Expressions and aggregates over ``array<double>`` vectors."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this length, per-dimension arithmetic is written out so that it is compiled.
 # Longer vectors use higher-order functions, which are interpreted but keep the plan small.
 MAX_UNROLLED_DIMS = 32
+BLOCK_DIMS = 8
 
 
 def is_valid_vector(vector: str, dims: int) -> Column:
@@ -52,9 +54,32 @@ def sum_dims(template: str, dims: int) -> str:
     return f"aggregate({each_dim(template, dims)}, 0D, (total, term) -> total + term)"
 
 
-def vector_sum(template: str, dims: int) -> Column:
-    """Aggregate: the array of ``sum(template)`` for every dimension ``{j}``."""
-    return F.expr(f"array({', '.join('sum' + term for term in _unrolled(template, dims))})")
+def sum_vectors(
+    rows: DataFrame, by: Sequence[str], dims: int, *others: Column, **templates: str
+) -> DataFrame:
+    """Group rows, and add up vectors entry by entry after any ``others`` aggregates.
+
+    Each keyword names an array column, and gives the SQL of its term at dimension ``{j}``.
+    """
+
+    def total(name: str, width: int, position: str) -> Column:
+        entries = _unrolled(f"sum({templates[name].format(j=position)})", width)
+        return F.expr(f"array({', '.join(entries)}) AS {name}")
+
+    def reassembled(name: str) -> Column:
+        in_order = f"sort_array(collect_list(struct(block, {name}))).{name}"
+        whole = f"slice(flatten({in_order}), 1, {dims})" if name in templates else f"first({name})"
+        return F.expr(f"{whole} AS {name}")
+
+    if dims <= MAX_UNROLLED_DIMS or rows.isStreaming:
+        return rows.groupBy(*by).agg(*others, *(total(name, dims, "{j}") for name in templates))
+
+    # Long vectors are added a block of dimensions at a time, which keeps the plan small.
+    blocks = rows.selectExpr("*", f"explode(sequence(0, {dims - 1}, {BLOCK_DIMS})) AS block")
+    position = f"least(block + {{j}}, {dims - 1})"
+    totals = (total(name, BLOCK_DIMS, position) for name in templates)
+    added = blocks.groupBy(*by, "block").agg(*others, *totals)
+    return added.groupBy(*by).agg(*map(reassembled, added.columns[len(by) + 1 :]))
 
 
 def coordinates(vector: str, dims: int) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfold.functions.arrays import tiles, to_lists
 from tierfold.functions.scoring import Mahalanobis, Rule, Vote, squared_distances, z_scores
-from tierfold.functions.vectors import each_dim, uniform_hash, vector_sum
+from tierfold.functions.vectors import each_dim, sum_vectors, uniform_hash
 from tierfold.model import OUTLIER, Clusters
 from tierfold.operators.assign import (
     PRIMARY_RULE,
@@ -223,11 +223,13 @@ def centroid_drift(
 
     The shift is the mean's largest z against the cluster, or null without accepted points.
     """
-    periods = nearest(points, primary, rule).groupBy(by, "cluster_id")
-    totals = periods.agg(
+    totals = sum_vectors(
+        nearest(points, primary, rule),
+        [by, "cluster_id"],
+        primary.dims,
         F.count("*").alias("won"),
         F.count_if("accepted").alias("accepted"),
-        vector_sum("if(accepted, features[{j}], 0)", primary.dims).alias("total"),
+        total="if(accepted, features[{j}], 0)",
     )
     saved = with_moments(points.sparkSession.createDataFrame(primary.to_arrow()), primary.dims)
     z = each_dim("abs(total[{j}] / accepted - centroid[{j}]) / sigma[{j}]", primary.dims)

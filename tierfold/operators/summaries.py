@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.functions.vectors import each_dim, is_valid_vector, vector_sum
+from tierfold.functions.vectors import each_dim, is_valid_vector, sum_vectors
 from tierfold.model import SIGMA_FLOOR
 
 # SQL for dimension {j} of a summary.
@@ -28,21 +28,14 @@ def is_sound(dims: int) -> Column:
 
 def summarize(points: DataFrame, by: Sequence[str], dims: int) -> DataFrame:
     """One summary per group of points. Works on streams too."""
-    return points.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        vector_sum("features[{j}]", dims).alias("sums"),
-        vector_sum("features[{j}] * features[{j}]", dims).alias("sumsqs"),
-    )
+    size, squares = F.count("*").alias("n"), "features[{j}] * features[{j}]"
+    return sum_vectors(points, by, dims, size, sums="features[{j}]", sumsqs=squares)
 
 
 def add_summaries(summaries: DataFrame, by: Sequence[str], dims: int, *extra: Column) -> DataFrame:
     """One summary per group of summaries, with any ``extra`` aggregates."""
-    return summaries.groupBy(*by).agg(
-        *extra,
-        F.sum("n").alias("n"),
-        vector_sum("sums[{j}]", dims).alias("sums"),
-        vector_sum("sumsqs[{j}]", dims).alias("sumsqs"),
-    )
+    size = F.sum("n").alias("n")
+    return sum_vectors(summaries, by, dims, *extra, size, sums="sums[{j}]", sumsqs="sumsqs[{j}]")
 
 
 def add_points(summaries: DataFrame, points: DataFrame, by: Sequence[str], dims: int) -> DataFrame:

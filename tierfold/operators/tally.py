@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.functions.arrays import binary_digits, to_lists, to_matrix
-from tierfold.functions.vectors import vector_sum
+from tierfold.functions.vectors import sum_vectors
 from tierfold.functions.workers import freeze_imports
 from tierfold.model import Clusters, PointBatch
 from tierfold.operators.ordering import MIN_TASK_ROWS
@@ -143,10 +143,8 @@ def _digit_rows(members: PointBatch, sorted_slots: np.ndarray) -> Iterator[pa.Re
 
 
 def _add_digits(partials: DataFrame, dims: int) -> DataFrame:
-    return partials.groupBy("slot", "scale").agg(
-        F.min("point_id").alias("point_id"),
-        vector_sum("digits[{j}]", 2 + 2 * dims).alias("digits"),
-    )
+    first_id = F.min("point_id").alias("point_id")
+    return sum_vectors(partials, ["slot", "scale"], 2 + 2 * dims, first_id, digits="digits[{j}]")
 
 
 def _read_digits(table: pa.Table, dims: int) -> Tally:
