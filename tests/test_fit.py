@@ -291,6 +291,12 @@ def test_labels_can_be_fitted_and_scored_again_with_their_other_columns(spark, a
     assert predict(first.labels, first.model.primary).dtypes == first.labels.dtypes
 
 
+def test_ids_that_cannot_be_cut_into_chunks_are_refused(spark):
+    points = points_frame(spark, [[i] for i in range(90)], [7] * 30 + list(range(10, 70)))
+    with pytest.raises(ValueError, match="must be unique"):
+        fit(points)
+
+
 def test_bad_parameters_fail_clearly():
     with pytest.raises(ValueError, match="at least 1"):
         FitParams(k=0)

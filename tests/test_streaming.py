@@ -1,3 +1,4 @@
+import time
 from functools import partial
 
 import numpy as np
@@ -133,6 +134,24 @@ def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(spark, awkward_d
     assert np.array_equal(job.primary.sums, [expected[i].sums for i in range(10)])
 
 
+def test_a_running_stream_takes_new_files_and_can_be_looked_at(spark, awkward_dir, out):
+    arrivals, landing = read_table(spark, awkward_dir, "point_arrivals"), f"{out}/landing"
+    points, _ = follow_batches(awkward_dir)
+    arrivals.where("batch_no = 1").coalesce(1).write.parquet(landing)
+    job = ModelStream(spark, out, inputs.model(spark, awkward_dir))
+    query = job.start(landing, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.snapshot().count() == sum(points.batch_no == 1)
+        arrivals.where("batch_no = 2").coalesce(1).write.mode("append").parquet(landing)
+        deadline = time.monotonic() + 120
+        while len(job.state.history) < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+        assert max(job.rounds().collect()).points_seen == sum(points.batch_no <= 2)
+    finally:
+        query.stop()
+
+
 def test_too_many_micro_clusters_stop_the_stream(spark, awkward_dir, out):
     model, params = inputs.model(spark, awkward_dir), FitParams(max_micro_clusters=1)
     arrivals = read_table(spark, awkward_dir, "point_arrivals")

@@ -14,11 +14,25 @@ from tierfold.operators.links import TightUnion
 from tierfold.plans import jobs
 from tierfold.plans.params import FitParams
 
+ARGUMENTS = {
+    "text": "a file or folder of id,label,x0,x1,... lines",
+    "table": "a Parquet table with point_id and features",
+    "run": "the folder of a stored run's tables",
+    "model": "the folder of a saved model",
+    "k": "the number of primary clusters",
+    "output": "the folder for the results, which replace earlier ones",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     fitting, reading, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    fitting.add_argument("--seed-fraction", type=float, default=OrderedChunks.seed_fraction)
-    fitting.add_argument("--chunk-fraction", type=float, default=OrderedChunks.chunk_fraction)
+    for part in ("seed", "chunk"):
+        fitting.add_argument(
+            f"--{part}-fraction",
+            type=float,
+            default=getattr(OrderedChunks(), f"{part}_fraction"),
+            help=f"the share of the points in a {part} (default %(default)s)",
+        )
     fitting.add_argument(
         "--mahalanobis", action="store_true", help="use random fifths and Mahalanobis tests instead"
     )
@@ -32,14 +46,14 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, summary: str, arguments: list[str], *options) -> None:
         added = commands.add_parser(name, help=summary, parents=options)
-        for argument in [*arguments, "output"]:
-            added.add_argument(argument, type=int if argument == "k" else str)
+        for each in [*arguments, "output"]:
+            added.add_argument(each, type=int if each == "k" else str, help=ARGUMENTS[each])
         added.add_argument("--dims", type=int, help="vector length; by default the commonest")
 
-    command("cluster-text", "cluster text and report", ["input", "k"], fitting, reading, reporting)
-    command("fit", "cluster a Parquet table of point_id and features", ["input", "k"], fitting)
-    command("score-text", "label text with a saved model", ["input", "model"], reading)
-    command("finish-run", "label and report on a stored run", ["input"], reporting)
+    command("cluster-text", "cluster text and report", ["text", "k"], fitting, reading, reporting)
+    command("fit", "cluster a table", ["table", "k"], fitting)
+    command("score-text", "label text with a saved model", ["text", "model"], reading)
+    command("finish-run", "label and report on a stored run", ["run"], reporting)
     return parser
 
 
@@ -59,13 +73,13 @@ def run(spark: SparkSession | None, argv: Sequence[str]) -> None:
     names = ("dims", "strict", "single_file", "state_dir")
     options = {name: value for name, value in vars(args).items() if name in names}
     if args.command == "cluster-text":
-        jobs.cluster_text(spark, args.input, _params(args), args.output, **options)
+        jobs.cluster_text(spark, args.text, _params(args), args.output, **options)
     elif args.command == "fit":
-        jobs.fit_table(spark.read.parquet(args.input), _params(args), args.output, **options)
+        jobs.fit_table(spark.read.parquet(args.table), _params(args), args.output, **options)
     elif args.command == "score-text":
-        jobs.score_text(spark, args.input, args.model, args.output, **options)
+        jobs.score_text(spark, args.text, args.model, args.output, **options)
     else:
-        jobs.finish_run(spark, args.input, args.output, **options)
+        jobs.finish_run(spark, args.run, args.output, **options)
 
 
 def main() -> None:

@@ -14,42 +14,47 @@ MAX_STEPS = 300
 MAX_RESTARTS = 8
 
 
-def choose_centres(points: PointBatch, k: int, seed: int) -> np.ndarray:
-    """``k`` converged centres that all have points; fewer only with fewer distinct vectors."""
+def choose_centres(points: PointBatch, k: int, seed: int, tolerance: float = 0) -> np.ndarray:
+    """``k`` centres that all have points; fewer only with fewer distinct vectors.
+
+    Another Lloyd step would move at most ``tolerance`` of the points.
+    """
     if not len(points):
         return points.vectors
     random = np.random.default_rng(seed)
     # One misplaced centre matters only when there are few, each with many points.
     restarts = max(1, min(MAX_RESTARTS, 80 // k, len(points) // (2 * k)))
-    tries = [settle_centres(points, _spread(points, k, random)) for _ in range(restarts)]
+    tries = [_settle(points, _spread(points, k, random), tolerance) for _ in range(restarts)]
     if restarts == 1:
         return tries[0]
     return min(tries, key=lambda centres: (_gaps(points, centres) * points.weights).sum())
 
 
-def settle_centres(points: PointBatch, centres: np.ndarray) -> np.ndarray:
-    """Lloyd steps until no point moves. A centre without points jumps to the farthest point."""
-    weighted = points.vectors * points.weights[:, None]
-    centres, before = centres.copy(), None
-    for _ in range(MAX_STEPS):
-        index = nearest_centre(points.vectors, centres)
-        if np.array_equal(index, before):
-            break
-        mass = np.bincount(index, points.weights, len(centres))
-        if mass.all():
-            centres = sum_by_index(index, weighted, len(centres)) / mass[:, None]
-        else:
-            centres[mass.argmin()] = points.vectors[_gaps(points, centres).argmax()]
-        before = index
-    return centres
-
-
 def first_distinct(vectors: np.ndarray, k: int) -> np.ndarray:
     """The first ``k`` different rows, in their order."""
     _, first = np.unique(vectors + 0.0, axis=0, return_index=True)
     return vectors[np.sort(first)[:k]]
 
 
+def _settle(points: PointBatch, centres: np.ndarray, tolerance: float) -> np.ndarray:
+    """Lloyd steps, in which a centre left without points jumps to the farthest point."""
+    weighted = points.as_clusters().sums
+    index = nearest_centre(points.vectors, centres)
+    for step in range(MAX_STEPS):
+        mass = np.bincount(index, points.weights, len(centres))
+        if mass.all():
+            moved = sum_by_index(index, weighted, len(centres)) / mass[:, None]
+        else:
+            moved = centres.copy()
+            moved[mass.argmin()] = points.vectors[_gaps(points, centres).argmax()]
+        before, index = index, nearest_centre(points.vectors, moved)
+        changed = np.count_nonzero(index != before)
+        if mass.all() and changed <= (tolerance * len(points) if step else 0):
+            return centres if changed else moved
+        centres = moved
+    return centres
+
+
 def _gaps(points: PointBatch, centres: np.ndarray) -> np.ndarray:
     offsets = points.vectors - centres[nearest_centre(points.vectors, centres)]
     return np.einsum("ij,ij->i", offsets, offsets)
@@ -63,7 +68,7 @@ def _spread(points: PointBatch, k: int, random: np.random.Generator) -> np.ndarr
         if odds[-1] == 0:
             break
         picks = odds.searchsorted(draws * odds[-1], side="right")
-        outcomes = np.minimum(gaps, squared_distances(points.vectors[picks], points.vectors))
+        outcomes = np.minimum(gaps, squared_distances(points.vectors, points.vectors[picks]).T)
         best = (outcomes * points.weights).sum(axis=1).argmin()
         gaps = outcomes[best]
         chosen.append(picks[best])

@@ -82,8 +82,11 @@ Rule = Vote | Mahalanobis
 
 def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, indexed by vector and centre."""
-    gaps = vectors[:, None, :] - centres
-    return np.einsum("ijk,ijk->ij", gaps, gaps)
+    distances = np.empty((len(vectors), len(centres)), order="F")
+    for rows in tiles(len(vectors), centres.size):
+        gaps = centres[:, None, :] - vectors[rows]
+        distances[rows] = np.einsum("ijk,ijk->ji", gaps, gaps)
+    return distances
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

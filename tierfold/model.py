@@ -137,6 +137,10 @@ class Clusters:
     def __getitem__(self, rows) -> Clusters:
         return Clusters(self.ids[rows], self.n[rows], self.sums[rows], self.sumsqs[rows])
 
+    def projected(self, dims: np.ndarray) -> Clusters:
+        """The same clusters in only these dimensions."""
+        return Clusters(self.ids, self.n, self.sums[:, dims], self.sumsqs[:, dims])
+
     def regroup(self, new_ids: np.ndarray) -> Clusters:
         """Give every row a new id, and add up the rows that then share one."""
         ids, index = np.unique(new_ids, return_inverse=True)

@@ -114,7 +114,12 @@ class StagedChunks:
         together = max(1, MIN_SHELF_ROWS // max([1, *sizes[1:]]))
         shelved = chunked.withColumn("shelf", F.ceil(F.col("chunk") / together))
         write_partitioned(balanced_by(shelved, "chunk", sizes), folder, "chunks", "shelf")
-        return cls(folder, chunked.schema.toDDL(), sizes, together)
+        staged = cls(folder, chunked.schema.toDDL(), sizes, together)
+        # Later steps rely on the sizes to tell what is safe to collect.
+        stored = staged.between(points.sparkSession, 0, len(sizes)).groupBy("chunk").count()
+        if dict(stored.collect()) != {chunk: size for chunk, size in enumerate(sizes) if size}:
+            raise ValueError("point_id must be unique and not null, and the input must not change")
+        return staged
 
     def read(
         self, spark: SparkSession, start: int = 0, stop: int | None = None

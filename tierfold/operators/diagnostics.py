@@ -75,7 +75,7 @@ def silhouette(points: DataFrame, primary: Clusters, rule: Rule = PRIMARY_RULE)
 
     def distances(vectors: np.ndarray, ids: np.ndarray) -> dict:
         own, other = groups.ids.searchsorted(ids), np.empty(len(ids))
-        for rows in tiles(len(ids), groups.sums.size):
+        for rows in tiles(len(ids), len(groups)):
             means = squared_distances(vectors[rows], groups.centroids) + scatter
             means[np.arange(len(means)), own[rows]] = np.inf
             other[rows] = means.min(axis=1)

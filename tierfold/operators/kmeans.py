@@ -158,8 +158,8 @@ class KMeans:
             return self._converge(points, {k: start}, rows)[k]
 
     def fit_batch(self, points: PointBatch, k: int) -> Grouping:
-        """For points so few that they are their own sample."""
-        return Grouping.of_batch(points, choose_centres(points, k, self.seed))
+        """For points that are already in memory. Steps are cheap there, so it takes more."""
+        return Grouping.of_batch(points, choose_centres(points, k, self.seed, self.tolerance / 10))
 
     def fit_each(self, points: DataFrame, ks: Sequence[int], dims: int) -> dict[int, Grouping]:
         """One fit per ``k``, all sharing their passes. The cost never rises with ``k``."""

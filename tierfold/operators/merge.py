@@ -108,13 +108,23 @@ def direct_group_ids(micro: Clusters, link: Link) -> np.ndarray:
     if len(micro) < 2:
         return micro.ids
 
-    # A pair that fails in one dimension alone fails altogether, which rules out most of them.
-    axis = [np.ptp(micro.centroids, axis=0).argmax()]
-    flat = Clusters(micro.ids, micro.n, micro.sums[:, axis], micro.sumsqs[:, axis])
+    # A pair that fails in some dimensions fails altogether, so a few rule out most pairs cheaply.
+    widest_first = np.argsort(-np.ptp(micro.centroids, axis=0))
+    in_one, in_few = (micro.projected(widest_first[:count]) for count in (1, 8))
     roots = np.arange(len(micro))
     for rows in tiles(len(micro), len(micro)):
-        near = link.linked(flat[rows, None], flat[rows.start :], micro.dims)
-        left, right = (rows.start + index for index in np.triu(near, 1).nonzero())
-        linked = link.linked(micro[left], micro[right], micro.dims)
-        roots = smallest_connected(len(micro), roots[left[linked]], roots[right[linked]])[roots]
+        near = link.linked(in_one[rows, None], in_one[rows.start :], micro.dims)
+        pairs = rows.start + np.argwhere(np.triu(near, 1))
+        pairs = pairs[roots[pairs[:, 0]] != roots[pairs[:, 1]]]
+        if in_few.dims < micro.dims:
+            pairs = _passing(pairs, in_few, link, micro.dims)
+        pairs = _passing(pairs, micro, link, micro.dims)
+        roots = smallest_connected(len(micro), *roots[pairs].T)[roots]
     return micro.ids[roots]
+
+
+def _passing(pairs: np.ndarray, clusters: Clusters, link: Link, dims: int) -> np.ndarray:
+    passes = np.empty(len(pairs), bool)
+    for rows in tiles(len(pairs), clusters.dims):
+        passes[rows] = link.linked(clusters[pairs[rows, 0]], clusters[pairs[rows, 1]], dims)
+    return pairs[passes]

@@ -28,7 +28,7 @@ from tierfold.sources.versions import Versions, fingerprint
 
 logger = logging.getLogger(__name__)
 
-# Other columns of the input are carried through to the labels.
+# Input columns with these names are dropped; all others are carried through to the labels.
 RESERVED_COLUMNS = ("chunk", "shelf", "point_weight", "round_no", "tier", "cluster_id")
 
 
