@@ -95,7 +95,9 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     A matrix product settles the clear cases. Near ties are measured again directly, so that the
     answer for a vector depends neither on its batch nor on the machine's BLAS.
     """
-    index = np.empty(len(vectors), np.int64)
+    index = np.zeros(len(vectors), np.int64)
+    if len(centres) == 1 or not len(vectors):
+        return index
     with np.errstate(over="ignore", invalid="ignore"):
         norms, doubled = np.square(centres).sum(axis=1), -2 * centres.T
         for rows in tiles(len(vectors), len(centres)):

@@ -161,6 +161,13 @@ class KMeans:
         """For points that are already in memory. Steps are cheap there, so it takes more."""
         return Grouping.of_batch(points, choose_centres(points, k, self.seed, self.tolerance / 10))
 
+    def estimate_centres(self, points: DataFrame, k: int, dims: int) -> np.ndarray:
+        """Centres from the sample alone, unless it holds too few distinct vectors."""
+        _check_k(k)
+        rows = points.count()
+        centres = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
+        return centres if len(centres) == k else self.fit(points, k, dims, rows, centres).centres
+
     def fit_each(self, points: DataFrame, ks: Sequence[int], dims: int) -> dict[int, Grouping]:
         """One fit per ``k``, all sharing their passes. The cost never rises with ``k``."""
         ks, rows = sorted(ks), points.count()
