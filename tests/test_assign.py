@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PythonException
 
 from tests import support
 from tests.support import clusters_at, frame, points_frame, rows, summaries_frame
@@ -71,6 +72,13 @@ def test_no_clusters_accept_nothing(spark):
     assert rows(routed.select("tier", "cluster_id")) == [("DS", 0), ("RS", None)]
 
 
+@pytest.mark.parametrize("vectors", [[[1], [1, 2, 3]], [[1, 2], [1, math.nan]]])
+def test_unchecked_vectors_fail_rather_than_mislead(spark, vectors):
+    points = points_frame(spark, vectors).coalesce(1)
+    with pytest.raises(PythonException, match="filter out invalid ones first"):
+        nearest(points, clusters_at([[0, 0]])).collect()
+
+
 def test_absorption_labels_members_but_not_retained_points(spark):
     log = [(1, "CS", 0, 1), (2, "CS", 1, 1), (3, "RS", None, 1), (4, "CS", 7, 1), (5, "DS", 0, 1)]
     labels = label_members(

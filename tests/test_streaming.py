@@ -11,6 +11,7 @@ from tierfold import FitParams
 from tierfold.queries import inputs, streams
 from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
+from tierfold.streaming.intake import start_stream
 from tierfold.streaming.models import ModelStream, PrimaryStream
 from tierfold.streaming.monitors import (
     AgreementMonitor,
@@ -152,6 +153,18 @@ def test_a_running_stream_takes_new_files_and_can_be_looked_at(spark, awkward_di
         query.stop()
 
 
+def test_a_new_checkpoint_loses_and_repeats_no_point(spark, awkward_dir, out):
+    arrivals, landing = read_table(spark, awkward_dir, "point_arrivals"), f"{out}/landing"
+    for number, part in enumerate(["batch_no <= 2", "batch_no > 2"]):
+        arrivals.where(part).write.mode("append").parquet(landing)
+        job = ChunkingStream(spark, out, dims=8, size=25)
+        stream = spark.readStream.schema(arrivals.schema).parquet(landing)
+        writer = stream.writeStream.foreachBatch(job.process)
+        start_stream(writer, f"{out}/checkpoint-{number}", every=None).awaitTermination()
+    expected = support.first_arrivals(awkward_dir).point_id
+    assert list(frame(job.points(), "point_id").point_id) == list(expected)
+
+
 def test_too_many_micro_clusters_stop_the_stream(spark, awkward_dir, out):
     model, params = inputs.model(spark, awkward_dir), FitParams(max_micro_clusters=1)
     arrivals = read_table(spark, awkward_dir, "point_arrivals")

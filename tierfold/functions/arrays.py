@@ -13,12 +13,14 @@ TILE_VALUES = 1 << 16
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix with one row per list."""
+    """An Arrow column of equally long, finite lists as a matrix with one row per list."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    if len(values) != len(column) * width:
+    if (column.value_lengths().to_numpy(zero_copy_only=False) != width).any():
         raise ValueError(f"expected vectors of {width} values; filter out invalid ones first")
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    if not np.isfinite(values).all():
+        raise ValueError("expected finite vectors; filter out invalid ones first")
     return values.reshape(len(column), width)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Up to this length, per-dimension arithmetic is written out so that it is compiled.
 # Longer vectors use higher-order functions, which are interpreted but keep the plan small.
 MAX_UNROLLED_DIMS = 32
+
+# Longer vectors are also aggregated in blocks of this many dimensions.
 BLOCK_DIMS = 8
 
 
@@ -74,7 +76,6 @@ def sum_vectors(
     if dims <= MAX_UNROLLED_DIMS or rows.isStreaming:
         return rows.groupBy(*by).agg(*others, *(total(name, dims, "{j}") for name in templates))
 
-    # Long vectors are added a block of dimensions at a time, which keeps the plan small.
     blocks = rows.selectExpr("*", f"explode(sequence(0, {dims - 1}, {BLOCK_DIMS})) AS block")
     position = f"least(block + {{j}}, {dims - 1})"
     totals = (total(name, BLOCK_DIMS, position) for name in templates)

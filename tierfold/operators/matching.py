@@ -84,7 +84,7 @@ def match_within_distance(
         .groupBy(F.col("centroid").alias("a_centre"), F.col("sigma").alias("a_sigma"))
         .agg(F.min("cluster_id").alias("a_id"), F.count("*").alias("a_copies"))
     )
-    probes = points.selectExpr("features AS b_centre", "0 AS band").distinct()
+    probes = stage(points.selectExpr("features AS b_centre", "0 AS band").distinct())
     grid = Grid(sigma_boxes(clusters, radius, dims), probes, dims, width=3 + 2 * dims)
     distance = mahalanobis_distance("a", "b", dims)
     best = stage(

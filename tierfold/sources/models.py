@@ -69,8 +69,6 @@ def load_model(spark: SparkSession, folder: str, dims: int | None = None) -> Mod
     if files.exists(spark, table_path(folder, "retained_points")):
         table = _collect_tier(read_table(spark, folder, "retained_points"), dims, "retained_points")
         retained = PointBatch.from_arrow(table, dims).in_id_order()
-        if not np.isfinite(retained.vectors).all():
-            raise ModelError("retained_points holds an invalid vector")
     return Model(primary, micro, retained)
 
 

@@ -69,7 +69,9 @@ class ArrivalJob(ABC):
 
     def process(self, arrivals: DataFrame, epoch: int) -> None:
         """One micro-batch. Give this to ``foreachBatch`` to read from another kind of source."""
-        tag = f"epoch-{epoch}"
+        # Epochs start again from 0 with a new checkpoint, which also has a new query id.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"{query_id or 'manual'}-{epoch}"
         version = self.ledger.find(tag) or self._admit(arrivals, tag)
         with scratch_scope(self.spark):
             self.handle(Admitted(tag, self.ledger.table("points", version)))
