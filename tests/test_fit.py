@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import assert_kmeans, frame, matrix, points_frame, rows, running, valid_rows
@@ -143,6 +144,9 @@ def test_nothing_is_set_aside_if_too_few_points_would_remain():
     params = FitParams(k=40)
     assert list(params.sparse_groups(np.array([29, 39]))) == [False, False]
     assert list(params.sparse_groups(np.array([29, 40]))) == [True, False]
+    guarded = FitParams(max_aside_share=0.25)
+    assert list(guarded.sparse_groups(np.array([20, 59]))) == [False, False]
+    assert list(guarded.sparse_groups(np.array([20, 60]))) == [True, False]
 
 
 @running(fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable, on=["medium_dir"])
@@ -324,6 +328,15 @@ def test_fit_per_source(outcome, data_dir):
         )
 
 
+def test_sources_of_a_few_thousand_points_keep_their_clusters(spark, medium_dir, tmp_path):
+    points = valid_rows(medium_dir)
+    regrouped = inputs.points(spark, medium_dir).withColumn("source_id", F.col("point_id") % 4)
+    regrouped.write.parquet(str(tmp_path / "points.parquet"))
+    result = frame(fits.fit_per_source(spark, str(tmp_path)), "point_id")
+    for _, source in result.groupby("source_id"):
+        assert support.main_group_nmi(points.label[source.index], source.cluster_id) >= 0.8
+
+
 def test_a_group_gets_the_same_fit_in_a_task_and_distributed(spark, awkward_dir, monkeypatch):
     points = inputs.points(spark, awkward_dir).replace(1, None, "source_id")
     in_tasks = fit_per_group(points, "source_id", FEW_ROUNDS, 8)

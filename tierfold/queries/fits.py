@@ -135,8 +135,13 @@ def fit_order_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_per_source(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
-    """The whole fit within every source, storing each one's labels, round log and model."""
-    fits = fit_per_group(inputs.points(spark, data_dir), "source_id", FitParams(K), DIMS)
+    """The whole fit within every source, storing each one's labels, round log and model.
+
+    In a source of a few thousand points most seed groups are sparse, and setting them aside would
+    lose whole clusters. So none is set aside where they hold over a quarter of the seed.
+    """
+    params = FitParams(K, max_aside_share=0.25)
+    fits = fit_per_group(inputs.points(spark, data_dir), "source_id", params, DIMS)
     output = output_folder(spark, output_dir)
     stored = write_tables(output, labels=fits.labels, rounds=fits.rounds, models=fits.models)
     return stored["labels"].select("point_id", "source_id", "round_no", "cluster_id")
