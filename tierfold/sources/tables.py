@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.concurrency import side_by_side
-from tierfold.sources.files import scratch_folder
+from tierfold.sources.files import scratch_folder, scratch_scope
 
 SUMMARY_SCHEMA = "cluster_id bigint, n bigint, sums array<double>, sumsqs array<double>"
 
@@ -70,3 +71,10 @@ def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> s
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder. This cuts lineage and outlives any executor."""
     return write_table(rows, scratch_folder(rows.sparkSession), "staged")
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove every table that it staged on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return write_table(compute(), folder, "staged")
