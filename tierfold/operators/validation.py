@@ -45,10 +45,10 @@ def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return first.select(key, "row.*").select(*rows.columns)
 
 
-def last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def last_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The row of every key with the highest ``order``."""
     others = [name for name in rows.columns if name != key]
-    last = rows.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("row"))
+    last = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("row"))
     return last.select(key, "row.*").select(*rows.columns)
 
 

@@ -12,6 +12,8 @@ from tierfold.operators.validation import common_length
 from tierfold.sources import files
 from tierfold.sources.tables import read_table, table_path, write_tables
 
+MODEL_TABLES = ("primary_clusters", "micro_clusters", "retained_points")
+
 # A tier travels to every task, so it may hold this many coordinates (rows x dimensions).
 MAX_TIER_VALUES = 1 << 22
 
@@ -74,11 +76,8 @@ def load_model(spark: SparkSession, folder: str, dims: int | None = None) -> Mod
 
 def model_tables(spark: SparkSession, model: Model) -> dict[str, DataFrame]:
     """The tables of a saved model, by name."""
-    return {
-        "primary_clusters": spark.createDataFrame(model.primary.to_arrow()).coalesce(1),
-        "micro_clusters": spark.createDataFrame(model.micro.to_arrow()).coalesce(1),
-        "retained_points": spark.createDataFrame(model.retained.to_arrow()).coalesce(1),
-    }
+    tiers = zip(MODEL_TABLES, (model.primary, model.micro, model.retained))
+    return {name: spark.createDataFrame(tier.to_arrow()).coalesce(1) for name, tier in tiers}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:

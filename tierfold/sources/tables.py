@@ -29,12 +29,11 @@ SCHEMAS = {
     "run_retained": "point_id bigint, round_no int, features array<double>",
 }
 
-WRITE_OPTIONS = {
-    # Coordinates rarely repeat, so a dictionary costs a third of the write and saves little.
-    "parquet.enable.dictionary#features.list.element": "false",
-    # Scoring is bound by the CPU, and small row groups let several tasks share a file.
-    "parquet.block.size": str(4 << 20),
-}
+# Coordinates rarely repeat, so a dictionary costs a third of the write and saves little.
+WRITE_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
+
+# Work on intermediate tables is bound by the CPU, and small row groups let tasks share a file.
+SCRATCH_OPTIONS = {**WRITE_OPTIONS, "parquet.block.size": str(4 << 20)}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,10 +45,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, options: dict[str, str] = WRITE_OPTIONS
+) -> DataFrame:
     """Write a table, replacing an earlier one of that name, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(path)
+    rows.write.options(**options).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,21 +61,23 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> str:
+def write_partitioned(
+    rows: DataFrame, folder: str, name: str, column: str, options: dict[str, str] = WRITE_OPTIONS
+) -> str:
     """Write a table with one subfolder per value of ``column``, and return its path."""
     path = table_path(folder, name)
-    writer = rows.write.options(partitionOverwriteMode="static", **WRITE_OPTIONS)
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.partitionBy(column).mode("overwrite").parquet(path)
     return path
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder. This cuts lineage and outlives any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession), "staged")
+    return write_table(rows, scratch_folder(rows.sparkSession), "staged", SCRATCH_OPTIONS)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and remove every table that it staged on the way."""
     folder = scratch_folder(spark)
     with scratch_scope(spark):
-        return write_table(compute(), folder, "staged")
+        return write_table(compute(), folder, "staged", SCRATCH_OPTIONS)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
-import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,46 +32,73 @@ class Versions:
     """Numbered folders under ``root``, for one writer at a time.
 
     A version counts once its commit file is there, which is written last. What a crash leaves
-    half-written is therefore never read, and the next commit writes over it.
+    half-written is therefore never read, and the next commit writes over it. Commit files are read
+    only on demand, so opening the state and finding a tag cost the same at any age.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.history: list[Version] = []
-        for name in files.list_names(spark, root):
-            marker = f"{root}/{name}/{COMMIT_FILE}"
-            if re.fullmatch(r"v\d{9}", name) and files.exists(spark, marker):
-                content = json.loads(files.read_text(spark, marker))
-                self.history.append(Version(int(name[1:]), f"{root}/{name}", **content))
+        self.spark, self.root, self._loaded = spark, root, {}
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(spark, f"{self.folder(number)}/{COMMIT_FILE}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        self.count = bisect_left(range(1, beyond), True, key=is_missing)
+
+    def folder(self, number: int) -> str:
+        return f"{self.root}/v{number:09d}"
+
+    def version(self, number: int) -> Version:
+        if number not in self._loaded:
+            content = files.read_text(self.spark, f"{self.folder(number)}/{COMMIT_FILE}")
+            self._loaded[number] = Version(number, self.folder(number), **json.loads(content))
+        return self._loaded[number]
 
     @property
     def latest(self) -> Version | None:
-        return self.history[-1] if self.history else None
+        return self.version(self.count) if self.count else None
+
+    @property
+    def history(self) -> list[Version]:
+        return [self.version(number) for number in range(1, self.count + 1)]
 
     def frozen(self) -> Versions:
         """A view for reading that later commits do not change."""
-        view = copy.copy(self)
-        view.history = list(self.history)
-        return view
+        return copy.copy(self)
 
     def find(self, tag: str) -> Version | None:
         """The version whose notes carry this ``tag``: the input that it has already applied."""
-        return next((v for v in reversed(self.history) if v.notes.get("tag") == tag), None)
+        claimed = map(int, filter(str.isdigit, files.list_names(self.spark, self._claims(tag))))
+        committed = (self.version(number) for number in claimed if number <= self.count)
+        return next((version for version in committed if version.notes.get("tag") == tag), None)
 
     def commit(self, notes: dict, **tables: DataFrame) -> Version:
-        number = self.latest.number + 1 if self.history else 1
-        folder = f"{self.root}/v{number:09d}"
+        number = self.count + 1
         if tables:
-            write_tables(folder, **tables)
+            write_tables(self.folder(number), **tables)
+        if "tag" in notes:
+            claim = f"{self._claims(notes['tag'])}/{number}"
+            if not files.exists(self.spark, claim):
+                files.publish_text(self.spark, claim, "")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         content = json.dumps({"notes": notes, "schemas": schemas})
-        files.publish_text(self.spark, f"{folder}/{COMMIT_FILE}", content)
-        self.history.append(Version(number, folder, notes, schemas))
+        files.publish_text(self.spark, f"{self.folder(number)}/{COMMIT_FILE}", content)
+        self.count = number
         return self.latest
 
+    def obsolete(self, *names: str, keep: int = 2) -> list[str]:
+        """The paths of these tables before the last ``keep`` versions.
+
+        Name only tables that each version replaces, and no logs. The paths may then be deleted.
+        """
+        older = self.history[:-keep]
+        return [table_path(v.folder, name) for v in older for name in names if name in v.schemas]
+
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """A table of one version, by default the latest."""
-        return self.log(name, [version] if version else self.history[-1:])
+        return self.log(name, [version or self.latest] if self.count else [])
 
     def log(self, name: str, versions: list[Version] | None = None) -> DataFrame:
         """The rows that some versions, by default all, have appended under ``name``."""
@@ -80,6 +108,10 @@ class Versions:
         reader = self.spark.read.schema(StructType.fromJson(versions[-1].schemas[name]))
         return reader.parquet(*(table_path(version.folder, name) for version in versions))
 
+    def _claims(self, tag: str) -> str:
+        """A folder that names each version which set out to apply this tag."""
+        return f"{self.root}/tags/{hashlib.sha256(tag.encode()).hexdigest()}"
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A tag for a set of rows that does not depend on their order or location."""

@@ -41,7 +41,7 @@ class TextSummaryStream:
         ]
 
     def summaries(self) -> DataFrame:
-        if not self.state.history:
+        if not self.state.latest:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return self.state.table("summaries")
 
