@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.unix.domain.socket.dir", "/tmp")
+        .config("spark.executorEnv.TIERFOLD_FREEZE_IMPORTS", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
@@ -100,8 +101,6 @@ def as_if_large(monkeypatch):
         "operators.grid.CROWDED": 12,
         "operators.grid.DELEGATES": 3,
         "operators.tally.MAX_UNSHUFFLED_VALUES": 0,
-        "operators.kmeans.MIN_SAMPLE_ROWS": 20,
-        "operators.kmeans.SAMPLE_ROWS_PER_CENTRE": 1,
         "operators.merge.MAX_DIRECT_CLUSTERS": 1,
         "operators.chunks.MIN_SHELF_ROWS": 1,
     }

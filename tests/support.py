@@ -1,6 +1,7 @@
 """Comparison helpers, and brute-force versions of the definitions in plain NumPy."""
 
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -230,6 +231,16 @@ def main_group_nmi(labels, cluster_ids):
     return nmi(labels[main], np.asarray(cluster_ids)[main])
 
 
+def count_jobs(spark, action):
+    """What an action returns, and how many Spark jobs it ran."""
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

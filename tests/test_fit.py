@@ -11,10 +11,12 @@ from tests import support
 from tests.support import assert_kmeans, frame, matrix, points_frame, rows, running, valid_rows
 from tierfold import ChunkedFit, FitParams, FixedStepKMeans, OrderedChunks, fit, load_model, predict
 from tierfold.concurrency import side_by_side
+from tierfold.functions.centres import choose_centres
 from tierfold.plans import fit as fit_module
-from tierfold.plans.fit import StateMismatchError
+from tierfold.plans.fit import StateMismatchError, seed_table
 from tierfold.plans.per_group import fit_per_group
 from tierfold.queries import fits, inputs, prepare
+from tierfold.sources.models import ModelError
 
 FEW_ROUNDS = FitParams(k=4, chunking=OrderedChunks(0.3, 0.25), overcluster=3, min_group_size=8)
 
@@ -55,14 +57,32 @@ def assert_model_matches_labels(folder, points, vector="features", dims=8):
     support.assert_copies_agree(vectors, labels.micro_id.fillna(labels.cluster_id), labels.round_no)
 
 
-def fixed_step_groups(vectors, k, steps=10):
-    centres = list(dict.fromkeys(map(tuple, vectors)))[:k]
-    for _ in range(steps):
+def fixed_step_groups(vectors, k, start=()):
+    centres = list(dict.fromkeys(map(tuple, [*start, *vectors])))[:k]
+    for _ in range(10):
         own = np.unique(support.squared_gaps(vectors, centres).argmin(1), return_inverse=True)[1]
         centres = [vectors[own == i].mean(axis=0) for i in range(own.max() + 1)]
     return own
 
 
+def brute_force_seed(vectors, params):
+    """The member rows of the primary clusters and of the micro-clusters, and the retained rows."""
+    own = fixed_step_groups(vectors, params.groups)
+    dense = np.flatnonzero(np.bincount(own) >= params.min_group_size)
+    means = np.array([vectors[own == i].mean(axis=0) for i in dense])
+    sizes = np.bincount(own)[dense]
+    start = [means[sizes.argmax()]]
+    while len(start) < params.k:
+        start.append(means[(sizes * support.squared_gaps(means, start).min(axis=1)).argmax()])
+    kept, aside = np.flatnonzero(np.isin(own, dense)), np.flatnonzero(~np.isin(own, dense))
+    own = fixed_step_groups(vectors[kept], params.k, start)
+    primary = {i: kept[own == i].tolist() for i in range(own.max() + 1)}
+    own = fixed_step_groups(vectors[aside], 7 * len(aside) // 10)
+    groups = [aside[own == i].tolist() for i in set(own)]
+    micro = {group[0]: group for group in groups if len(group) > 1}
+    return primary, micro, [group[0] for group in groups if len(group) == 1]
+
+
 def brute_force_fit(vectors, primary, micro, retained, chunks, max_groups):
     """Rounds over lists of member rows, recomputing every summary from its members."""
 
@@ -99,19 +119,15 @@ def brute_force_fit(vectors, primary, micro, retained, chunks, max_groups):
     return places, [*log[:-1], counts()]
 
 
-def test_rounds_equal_a_brute_force_fit(spark, small_dir, any_size):
+def test_a_fixed_step_fit_equals_brute_force(spark, small_dir, any_size, monkeypatch):
+    monkeypatch.delattr("tierfold.operators.kmeans.choose_centres")
     vectors = matrix(valid_rows(small_dir).features)
     params = FitParams(10, OrderedChunks(0.3, 0.2), 4, min_group_size=6, kmeans=FixedStepKMeans())
-    run = ChunkedFit.start(points_frame(spark, vectors), params)
-    result = run.complete()
+    result = fit(points_frame(spark, vectors), params)
 
-    seeded = frame(run.rounds[0].placements(run.chunks.between(spark, 0, 0)), "point_id")
-    primary, micro = (
-        {int(i): list(g.point_id) for i, g in seeded[seeded.tier == tier].groupby("cluster_id")}
-        for tier in ("DS", "CS")
-    )
-    retained = list(seeded.point_id[seeded.tier == "RS"])
-    later, step = range(len(seeded), len(vectors)), len(vectors) // 5
+    seed = 3 * len(vectors) // 10
+    primary, micro, retained = brute_force_seed(vectors[:seed], params)
+    later, step = range(seed, len(vectors)), len(vectors) // 5
     chunks = [list(later[i : i + step]) for i in range(0, len(later), step)]
     places, log = brute_force_fit(vectors, primary, micro, retained, chunks, 40)
 
@@ -144,9 +160,28 @@ def test_nothing_is_set_aside_if_too_few_points_would_remain():
     params = FitParams(k=40)
     assert list(params.sparse_groups(np.array([29, 39]))) == [False, False]
     assert list(params.sparse_groups(np.array([29, 40]))) == [True, False]
-    guarded = FitParams(max_aside_share=0.25)
-    assert list(guarded.sparse_groups(np.array([20, 59]))) == [False, False]
-    assert list(guarded.sparse_groups(np.array([20, 60]))) == [True, False]
+
+
+def test_a_mostly_sparse_seed_is_set_aside_with_a_warning(spark, caplog, monkeypatch):
+    samples = []
+
+    def recording(sample, k, *settings, **named):
+        samples.append((len(sample), k))
+        return choose_centres(sample, k, *settings, **named)
+
+    monkeypatch.setattr("tierfold.operators.kmeans.choose_centres", recording)
+    vectors = [*np.random.default_rng(0).normal(size=(900, 2)), *[[50, 50]] * 40]
+    first = seed_table(points_frame(spark, vectors).coalesce(2), FitParams(40), dims=2)
+    assert "900 of 940 seed points" in caplog.text and "min_group_size=30" in caplog.text
+    assert len(first.pool_ids) == 630 and samples == [(940, 400), (1, 40)]
+
+
+def test_a_huge_feature_is_retained_unchanged_but_cannot_be_summarised(spark):
+    vectors, params = [[i % 2, i % 5] for i in range(40)], FitParams(2, OrderedChunks(0.5, 0.5))
+    retained = fit(points_frame(spark, [*vectors, [1e300, 0.1]]), params).model.retained
+    assert retained.vectors.tolist() == [[1e300, 0.1]]
+    with pytest.raises(ModelError, match="overflow"):
+        fit(points_frame(spark, vectors + [[1e300, 0.1]] * 2), params)
 
 
 @running(fits.fit_point_labels, fits.fit_pooled_merging, fits.fit_repeatable, on=["medium_dir"])
@@ -269,11 +304,12 @@ def test_saved_state_of_another_fit_is_refused(spark, awkward_dir, out):
 
 
 @pytest.mark.parametrize("method", [FEW_ROUNDS.kmeans, FixedStepKMeans()])
-def test_fit_does_not_depend_on_layout(spark, method):
+def test_fit_depends_on_neither_layout_nor_size_limits(spark, as_if_large, method):
     random = np.random.default_rng(3)
     vectors = random.standard_t(2, (9000, 3)) + 30 * random.integers(0, 2, (9000, 3))
     points, params = points_frame(spark, vectors), dataclasses.replace(FEW_ROUNDS, kmeans=method)
     one = fit(points.coalesce(1), params)
+    as_if_large()
     with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         other = fit(points.repartition(7), params)
         assert rows(one.members) == rows(other.members)
@@ -328,19 +364,37 @@ def test_fit_per_source(outcome, data_dir):
         )
 
 
-def test_sources_of_a_few_thousand_points_keep_their_clusters(spark, medium_dir, tmp_path):
-    points = valid_rows(medium_dir)
-    regrouped = inputs.points(spark, medium_dir).withColumn("source_id", F.col("point_id") % 4)
-    regrouped.write.parquet(str(tmp_path / "points.parquet"))
-    result = frame(fits.fit_per_source(spark, str(tmp_path)), "point_id")
-    for _, source in result.groupby("source_id"):
-        assert support.main_group_nmi(points.label[source.index], source.cluster_id) >= 0.8
+def test_a_source_gets_the_fit_that_it_would_get_alone(spark, medium_dir):
+    points = inputs.points(spark, medium_dir).withColumn("feed", F.expr("point_id % 7 div 5"))
+    params = FitParams(10, OrderedChunks(0.3, 0.05))
+    together = fit_per_group(points, "feed", params, 8)
+    for feed, least_points in ((0, 10_000), (1, 3_000)):
+        alone = fit(points.where(F.col("feed") == feed), params)
+        members, log, model = (t.where(F.col("feed") == feed).drop("feed") for t in together)
+        assert rows(members) == rows(alone.members[members.columns])
+        assert rows(log) == rows(alone.rounds) and members.count() > least_points
+        assert rows(model) == rows(spark.createDataFrame(alone.model.to_arrow()))
+    seeded = log.where("round_no = 1").first()
+    assert seeded.ds_points < 0.75 * seeded.points_seen
 
 
-def test_a_group_gets_the_same_fit_in_a_task_and_distributed(spark, awkward_dir, monkeypatch):
+def test_slicing_a_hot_source_changes_nothing(spark, awkward_dir, monkeypatch):
     points = inputs.points(spark, awkward_dir).replace(1, None, "source_id")
-    in_tasks = fit_per_group(points, "source_id", FEW_ROUNDS, 8)
-    monkeypatch.setattr("tierfold.plans.per_group.MAX_TASK_VALUES", 8 * 75)
-    distributed = fit_per_group(points, "source_id", FEW_ROUNDS, 8)
-    for one, other in zip(in_tasks, distributed):
+    params = dataclasses.replace(FEW_ROUNDS, chunking=OrderedChunks(0.5, 0.3), min_group_size=2)
+    whole = fit_per_group(points, "source_id", params, 8)
+    monkeypatch.setattr("tierfold.operators.keyed.SLICE_VALUES", 8 * 10)
+    for one, other in zip(whole, fit_per_group(points, "source_id", params, 8)):
         assert rows(one) == rows(other)
+
+
+def test_more_sources_take_no_more_jobs_and_leave_the_others_alone(spark, small_dir):
+    points = inputs.points(spark, small_dir)
+    is_chosen = F.col("point_id") % 37 == 0
+    points = points.withColumn("source_id", F.when(is_chosen, -1).otherwise(F.col("source_id")))
+    (few, jobs), (many, more_jobs) = (
+        support.count_jobs(spark, partial(fit_per_group, some, "source_id", FEW_ROUNDS, 8))
+        for some in (points.where(is_chosen), points)
+    )
+    assert many.rounds.select("source_id").distinct().count() > 10 and more_jobs <= jobs + 2
+    assert rows(many.members.where("source_id = -1")) == rows(few.members)
+    assert fit_per_group(points.limit(0), "source_id", FEW_ROUNDS, 8).members.count() == 0

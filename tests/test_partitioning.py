@@ -16,7 +16,7 @@ from tierfold import OrderedChunks, RandomChunks
 from tierfold.functions.arrays import binary_digits, smallest_connected
 from tierfold.operators.joins import lookup, tiled_join
 from tierfold.operators.ordering import balanced_by, with_position
-from tierfold.operators.tally import DIGIT_BITS, tally
+from tierfold.operators.tally import DIGIT_BITS, TablePoints
 from tierfold.queries import inputs, prepare
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -58,6 +58,12 @@ def test_cutting_by_ids_equals_numbering_rows(spark, awkward_dir, descending):
     assert list(chunks) == sorted(np.repeat(range(len(sizes)), sizes), reverse=descending)
 
 
+def test_chunk_borders_are_found_among_ids_of_any_spread(spark):
+    ids = [-(2**63), *range(-40, 40), *(2**power for power in range(8, 63)), 2**63 - 1]
+    cut, sizes = OrderedChunks(0.3, 0.05).cut(points_frame(spark, [[0]] * len(ids), ids))
+    assert list(frame(cut, "point_id").chunk) == list(np.repeat(range(len(sizes)), sizes))
+
+
 def test_a_rerun_replaces_the_chunk_folders(spark, awkward_dir, small_dir, out):
     prepare.ordered_chunks(spark, awkward_dir, out)
     result = frame(prepare.ordered_chunks(spark, small_dir, out), "point_id")
@@ -98,7 +104,7 @@ def test_digits_are_exact(values):
 
 def test_a_tally_loses_nothing_to_rounding(spark, any_size):
     points = points_frame(spark, [[1e20], [0.1], [-1e20], [0.2]] * 50, range(200, 0, -1))
-    total = tally(points.repartition(5), lambda v: np.zeros(len(v), np.int64), dims=1, rows=200)
+    total = TablePoints.of(points.repartition(5), 1).tally(lambda v: np.zeros(len(v), np.int64))
     assert total.clusters.sums[0, 0] == pytest.approx(15, rel=1e-15)
     assert (total.clusters.n[0], total.rows[0], total.first_ids[0]) == (200, 200, 1)
 

@@ -29,7 +29,14 @@ def test_scoring_neither_shuffles_nor_reads_unused_columns(spark, small_dir, cap
 
 @pytest.mark.parametrize(
     "query",
-    [evaluation.nmi_score, evaluation.top_outliers_per_source, evaluation.outlier_limit_sweep],
+    [
+        evaluation.nmi_score,
+        evaluation.top_outliers_per_source,
+        evaluation.outlier_limit_sweep,
+        evaluation.cluster_exemplars,
+        evaluation.cluster_silhouette,
+        evaluation.rejections_by_dimension,
+    ],
 )
 def test_points_are_read_and_scored_once(spark, small_dir, capsys, query):
     plan = plan_of(query(spark, small_dir), capsys)

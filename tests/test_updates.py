@@ -1,13 +1,17 @@
 """Updates of saved models: right results, and nothing applied twice."""
 
+import shutil
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests import awkward, support
 from tests.support import matrix, rows, running, saved_summaries, valid_rows
-from tierfold import load_model, save_model
-from tierfold.plans.updates import upsert_lines
-from tierfold.queries import fits, merging, summaries, text, text_sql
+from tierfold import FitParams, load_model, save_model
+from tierfold.plans.updates import ModelStore, loaded_points, upsert_lines
+from tierfold.queries import assignment, fits, merging, summaries, text, text_sql
+from tierfold.sources import files
 from tierfold.sources.models import ModelError
 from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
@@ -92,11 +96,72 @@ def test_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, out):
         upsert_lines(versions, lines.where(part), 8)
     expected = support.run_sql(text_sql.UPSERT_POINTS_FROM_LINES, awkward_dir)
     columns = ["point_id", "line_no", "label"]
-    support.assert_same_table(versions.table("points")[columns].toArrow(), expected.select(columns))
+    loaded = loaded_points(versions).read()
+    support.assert_same_table(loaded[columns].toArrow(), expected.select(columns))
     reasons = {row.reason for row in versions.log("quarantine").collect()}
     assert reasons == {"blank", "field_count", "bad_number", "no_id"}
 
 
+def test_a_small_load_rewrites_only_its_own_partition(spark, out):
+    def load(numbers, value):
+        lines = [(value * 100 + n, f"{n << 19},0,{value}") for n in numbers]
+        return upsert_lines(versions, spark.createDataFrame(lines, "line_no long, line string"), 1)
+
+    versions = Versions(spark, out)
+    first, second = load(range(10), 1), load([4], 2)
+    assert [len([*Path(v.folder).rglob("part=*")]) for v in (first, second)] == [5, 1]
+    (replaced,) = loaded_points(versions).obsolete(keep=1)
+    shutil.rmtree(replaced)
+    loaded = support.frame(loaded_points(Versions(spark, out)).read(), "point_id")
+    assert matrix(loaded.features).ravel().tolist() == [1, 1, 1, 1, 2, 1, 1, 1, 1, 1]
+
+
+def test_reopening_reads_only_the_commits_that_are_asked_for(spark, out, monkeypatch):
+    for number in range(1, 22):
+        assert Versions(spark, out).commit({"tag": f"load {number}"}).number == number
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *file: opened.append(file) or read_text(*file))
+    versions = Versions(spark, out)
+    assert (versions.latest.number, versions.find("load 3").number) == (21, 3)
+    assert versions.find("load 22") is None and len(opened) == 2
+
+
+def test_a_far_point_with_the_id_of_a_micro_cluster_is_quarantined(spark, small_dir, tmp_path):
+    model = load_model(spark, small_dir)
+    taken = int(model.micro.ids[0])
+    chunk = support.points_frame(spark, [[9e5] * 8, [-9e5] * 8], [taken, 2**60])
+    stores = [ModelStore(Versions(spark, f"{tmp_path}/{n}"), model, FitParams()) for n in "ab"]
+    stores[0].apply(chunk)
+    stores[1].apply(chunk.where(f"point_id != {taken}"))
+    assert stores[0].model.to_arrow().equals(stores[1].model.to_arrow())
+    assert stores[0].model.counts.cs_points == model.counts.cs_points
+    refused = stores[0].versions.table("quarantine")
+    assert rows(refused.select("point_id", "reason")) == [(taken, "id_in_use")]
+
+
+@running(assignment.route_points)
+def test_routing_stores_every_row_in_one_of_three_tables(outcome, data_dir):
+    routed, points = outcome.frame("point_id"), valid_rows(data_dir)
+    members, retained, quarantine = (
+        support.stored(outcome.folder, name).sort_values("point_id")
+        for name in ("members", "retained_points", "quarantine")
+    )
+    assert members.to_numpy().tolist() == routed[routed.tier != "RS"].to_numpy().tolist()
+    assert np.array_equal(matrix(retained.features), matrix(points.features[routed.tier == "RS"]))
+    everything = sorted(support.stored(data_dir, "points").point_id)
+    assert sorted([*members.point_id, *retained.point_id, *quarantine.point_id]) == everything
+
+
+@running(merging.consolidate_into_primary)
+def test_consolidation_leaves_the_merged_clusters_that_are_not_absorbed(spark, outcome, data_dir):
+    merged, _ = support.merge_once(saved_summaries(data_dir, "run_clusters"))
+    primary = saved_summaries(data_dir, "primary_clusters")
+    targets = support.vote([summary.centroid for summary in merged.values()], primary, 3)
+    expected = {own: merged[own] for own, target in zip(merged, targets) if target < 0}
+    version = Versions(spark, outcome.folder).latest.folder
+    support.assert_same_summaries(saved_summaries(version, "micro_clusters"), expected)
+
+
 def test_a_half_written_version_is_ignored_and_replaced(spark, out):
     versions = Versions(spark, out)
     versions.commit({"tag": "first"}, numbers=spark.range(3))

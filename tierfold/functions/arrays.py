@@ -55,6 +55,8 @@ def binary_digits(values: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarr
     unlike the values they add up to the same total in any order.
     """
     while (largest := max(values.max(initial=0.0), -values.min(initial=0.0))) > 0:
+        if largest == math.inf:
+            raise OverflowError("a term of a sum is beyond the range of a double")
         scale = max((math.frexp(largest)[1] - 1) // bits * bits, -1074)
         digits = np.trunc(values / 2.0**scale)
         values = values - digits * 2.0**scale

@@ -1,4 +1,4 @@
-"""k-means centres for a bounded batch of points, such as the sample that starts a fit."""
+"""Starting centres for k-means, chosen among a sample or other bounded stand-ins for the points."""
 
 from __future__ import annotations
 
@@ -8,26 +8,31 @@ import numpy as np
 
 from tierfold.functions.arrays import sum_by_index
 from tierfold.functions.scoring import nearest_centre, squared_distances
-from tierfold.model import LARGEST_TERM, PointBatch
+from tierfold.model import PointBatch
 
-MAX_STEPS = 300
-MAX_RESTARTS = 8
+# A start is polished on its sample for at most this many steps; the fit itself goes on from there.
+POLISH_STEPS = 100
 
+# When points are weighed by their squared distance, any beyond this weigh the same.
+FARTHEST = 1e280
 
-def choose_centres(points: PointBatch, k: int, seed: int, tolerance: float = 0) -> np.ndarray:
-    """``k`` centres that all have points; fewer only with fewer distinct vectors.
 
-    Another Lloyd step would move at most ``tolerance`` of the points.
-    """
-    if not len(points):
-        return points.vectors
+def choose_centres(sample: PointBatch, k: int, seed: int, tries: int) -> np.ndarray:
+    """The best of some polished k-means++ starts: ``k`` centres, or every distinct vector."""
+    if not len(sample):
+        return sample.vectors
     random = np.random.default_rng(seed)
-    # One misplaced centre matters only when there are few, each with many points.
-    restarts = max(1, min(MAX_RESTARTS, 80 // k, len(points) // (2 * k)))
-    tries = [_settle(points, _spread(points, k, random), tolerance) for _ in range(restarts)]
-    if restarts == 1:
-        return tries[0]
-    return min(tries, key=lambda centres: (_gaps(points, centres) * points.weights).sum())
+    starts = [_polish(sample, _spread(sample, k, random)) for _ in range(tries)]
+    return min(starts, key=lambda centres: (squared_gaps(sample, centres) * sample.weights).sum())
+
+
+def farthest_first(sample: PointBatch, k: int) -> np.ndarray:
+    """The heaviest point, and then always that of the greatest weight times squared distance."""
+    gaps, chosen = np.full(len(sample), FARTHEST), []
+    while len(chosen) < k and gaps.any():
+        chosen.append((gaps * sample.weights).argmax())
+        gaps = np.minimum(gaps, squared_gaps(sample, sample.vectors[chosen[-1:]]))
+    return sample.vectors[chosen]
 
 
 def first_distinct(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -36,40 +41,41 @@ def first_distinct(vectors: np.ndarray, k: int) -> np.ndarray:
     return vectors[np.sort(first)[:k]]
 
 
-def _settle(points: PointBatch, centres: np.ndarray, tolerance: float) -> np.ndarray:
+def squared_gaps(points: PointBatch, centres: np.ndarray) -> np.ndarray:
+    """Every point's squared distance to its nearest centre, up to ``FARTHEST``."""
+    if not len(centres):
+        return np.full(len(points), FARTHEST)
+    with np.errstate(over="ignore"):
+        offsets = points.vectors - centres[nearest_centre(points.vectors, centres)]
+        return np.minimum(np.square(offsets).sum(axis=1), FARTHEST)
+
+
+def _polish(sample: PointBatch, centres: np.ndarray) -> np.ndarray:
     """Lloyd steps, in which a centre left without points jumps to the farthest point."""
-    weighted = points.as_clusters().sums
-    index = nearest_centre(points.vectors, centres)
-    for step in range(MAX_STEPS):
-        mass = np.bincount(index, points.weights, len(centres))
+    weighted = sample.as_clusters().sums
+    index = nearest_centre(sample.vectors, centres)
+    for _ in range(POLISH_STEPS):
+        mass = np.bincount(index, sample.weights, len(centres))
         if mass.all():
-            moved = sum_by_index(index, weighted, len(centres)) / mass[:, None]
+            centres = sum_by_index(index, weighted, len(centres)) / mass[:, None]
         else:
-            moved = centres.copy()
-            moved[mass.argmin()] = points.vectors[_gaps(points, centres).argmax()]
-        before, index = index, nearest_centre(points.vectors, moved)
-        changed = np.count_nonzero(index != before)
-        if mass.all() and changed <= (tolerance * len(points) if step else 0):
-            return centres if changed else moved
-        centres = moved
+            centres[mass.argmin()] = sample.vectors[squared_gaps(sample, centres).argmax()]
+        before, index = index, nearest_centre(sample.vectors, centres)
+        if np.array_equal(index, before):
+            break
     return centres
 
 
-def _gaps(points: PointBatch, centres: np.ndarray) -> np.ndarray:
-    offsets = points.vectors - centres[nearest_centre(points.vectors, centres)]
-    return np.einsum("ij,ij->i", offsets, offsets)
-
-
-def _spread(points: PointBatch, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread(sample: PointBatch, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    gaps, chosen = np.full(len(points), LARGEST_TERM), []
+    gaps, chosen = np.full(len(sample), FARTHEST), []
     for draws in random.random((k, 2 + int(math.log(k)))):
-        odds = (gaps * points.weights).cumsum()
+        odds = (gaps * sample.weights).cumsum()
         if odds[-1] == 0:
             break
         picks = odds.searchsorted(draws * odds[-1], side="right")
-        outcomes = np.minimum(gaps, squared_distances(points.vectors, points.vectors[picks]).T)
-        best = (outcomes * points.weights).sum(axis=1).argmin()
+        outcomes = np.minimum(gaps, squared_distances(sample.vectors, sample.vectors[picks]).T)
+        best = (outcomes * sample.weights).sum(axis=1).argmin()
         gaps = outcomes[best]
         chosen.append(picks[best])
-    return points.vectors[chosen]
+    return sample.vectors[chosen]

@@ -1,16 +1,21 @@
 """Preparing a Python worker for many short tasks."""
 
 import gc
+import os
+
+# Set this variable on the executors, as spark.executorEnv.TIERFOLD_FREEZE_IMPORTS=1, to opt in.
+FREEZE_SETTING = "TIERFOLD_FREEZE_IMPORTS"
 
 # Far fewer objects than NumPy, pandas and Arrow create when they are imported.
 _FEW_OBJECTS = 10_000
 
 
 def freeze_imports() -> None:
-    """Exempt what the worker has imported from garbage collection, once per process.
+    """If asked to, exempt what the worker has imported from garbage collection, once per process.
 
     PySpark runs a full collection after every task. Over these libraries it takes about 0.1 s,
-    which the next step of an iterative job would have to wait for.
+    which the next step of an iterative job would have to wait for. Workers are shared with the
+    application's other functions, so this is off by default.
     """
-    if gc.get_freeze_count() < _FEW_OBJECTS:
+    if os.environ.get(FREEZE_SETTING) == "1" and gc.get_freeze_count() < _FEW_OBJECTS:
         gc.freeze()

@@ -24,9 +24,6 @@ OUTLIER = -1
 # The sigma of a dimension without spread.
 SIGMA_FLOOR = 1e-4
 
-# Terms of a sum saturate here, so that one absurd reading cannot make a summary infinite.
-LARGEST_TERM = 1e280
-
 
 @dataclass(frozen=True, eq=False)
 class PointBatch:
@@ -59,22 +56,22 @@ class PointBatch:
     def __getitem__(self, rows) -> PointBatch:
         return PointBatch(self.ids[rows], self.vectors[rows], self.weights[rows])
 
-    def __add__(self, other: PointBatch) -> PointBatch:
-        """The points of both, in id order."""
-        return PointBatch(
-            np.concatenate([self.ids, other.ids]),
-            np.concatenate([self.vectors, other.vectors]),
-            np.concatenate([self.weights, other.weights]),
-        ).in_id_order()
-
     def in_id_order(self) -> PointBatch:
         return self[np.argsort(self.ids, kind="stable")]
 
+    def luck(self, seed: int) -> np.ndarray:
+        """A value in (0, 1] per point that looks random but depends only on its id and the seed."""
+        # The constants of the SplitMix64 generator.
+        bits = (self.ids.astype(np.uint64) + np.uint64(seed << 40 & 2**64 - 1)) * 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            bits = (bits ^ bits >> shift) * factor
+        return (1 + (bits >> 11)) / 2**53
+
     def as_clusters(self) -> Clusters:
-        """One summary per point."""
+        """One summary per point. A square beyond the range of a double is infinite."""
         with np.errstate(over="ignore"):
-            sums = (self.vectors * self.weights[:, None]).clip(-LARGEST_TERM, LARGEST_TERM)
-            sumsqs = np.minimum(sums * self.vectors, LARGEST_TERM)
+            sums = self.vectors * self.weights[:, None]
+            sumsqs = sums * self.vectors
         return Clusters(self.ids, self.weights.astype(np.int64), sums, sumsqs)
 
 
@@ -124,7 +121,7 @@ class Clusters:
     @cached_property
     def variances(self) -> np.ndarray:
         """Population variances; rounding can leave them slightly below zero."""
-        with np.errstate(over="ignore"):
+        with np.errstate(over="ignore", invalid="ignore"):
             return self.sumsqs / self.n[..., None] - self.centroids * self.centroids
 
     @cached_property

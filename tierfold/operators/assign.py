@@ -15,7 +15,7 @@ from tierfold.functions.scoring import Rule, Vote, nearest_centre
 from tierfold.functions.workers import freeze_imports
 from tierfold.model import OUTLIER, TIERS, Clusters
 from tierfold.operators.summaries import with_moments
-from tierfold.operators.tally import REJECTED, tally
+from tierfold.operators.tally import REJECTED, Points
 
 # Default limits, in sigmas: point to primary cluster, point to micro-cluster, and
 # micro-cluster to primary cluster.
@@ -98,12 +98,10 @@ def absorb(micro: DataFrame, primary: Clusters, rule: Rule = ABSORB_RULE) -> Dat
     )
 
 
-def summarize_accepted(
-    points: DataFrame, clusters: Clusters, rule: Rule = PRIMARY_RULE, rows: int | None = None
-) -> Clusters:
+def summarize_accepted(points: Points, clusters: Clusters, rule: Rule = PRIMARY_RULE) -> Clusters:
     """Summaries of the points that each cluster accepts, for the clusters that accept any."""
     router = Router(clusters, Clusters.empty(clusters.dims), rule)
-    return router.split(tally(points, router.slots, clusters.dims, rows).clusters)[0]
+    return router.split(points.tally(router.slots).clusters)[0]
 
 
 @dataclass(frozen=True)

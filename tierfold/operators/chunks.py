@@ -5,20 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import accumulate, groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import once
 from tierfold.operators.ordering import balanced_by, with_position
-from tierfold.sources.tables import stage, table_path, write_partitioned
+from tierfold.sources.files import scratch_scope
+from tierfold.sources.tables import SCRATCH_OPTIONS, stage, table_path, write_partitioned
 
 SEED_CHUNK = 0
 
 # Small staged chunks share a folder, a shelf, of about this many rows, to avoid tiny files.
 MIN_SHELF_ROWS = 10_000
 
+# In the search for a chunk's first id, each pass cuts its range into 2**RANGE_BITS parts.
+RANGE_BITS = 12
+
 
 def share_of(count: int, fraction: float) -> int:
     """``floor(fraction * count)`` in exact arithmetic: 0.7 of 90 is 63, not 62."""
@@ -37,33 +42,60 @@ class OrderedChunks:
         if not (0 <= self.seed_fraction <= 1 and 0 < self.chunk_fraction <= 1):
             raise ValueError(f"fractions must lie between 0 and 1: {self}")
 
-    def _seed_and_step(self, total: int) -> tuple[int, int]:
-        return share_of(total, self.seed_fraction), max(1, share_of(total, self.chunk_fraction))
-
     def sizes(self, total: int) -> list[int]:
         """The number of points in each chunk, starting with the seed."""
-        seed, step = self._seed_and_step(total)
+        seed = share_of(total, self.seed_fraction)
+        step = max(1, share_of(total, self.chunk_fraction))
         return [seed, *(min(step, total - start) for start in range(seed, total, step))]
 
-    def _order(self) -> Column:
+    def seed_and_step(self, total: Column) -> tuple[Column, Column]:
+        """The sizes of the seed and of a full chunk, as expressions."""
+
+        def share(fraction: float) -> Column:
+            numerator, denominator = Fraction(str(fraction)).as_integer_ratio()
+            return F.call_function("div", total.cast("decimal(18)") * numerator, F.lit(denominator))
+
+        return share(self.seed_fraction), F.greatest(share(self.chunk_fraction), F.lit(1))
+
+    def chunk_at(self, pos: Column, total: Column) -> Column:
+        """The chunk of the point that has ``pos`` points before it."""
+        seed, step = self.seed_and_step(total)
+        later = 1 + F.call_function("div", pos - seed, step)
+        return F.when(pos < seed, SEED_CHUNK).otherwise(later).cast("int")
+
+    def order(self) -> Column:
         return F.desc("point_id") if self.descending else F.asc("point_id")
 
     def number(self, points: DataFrame) -> DataFrame:
-        """Add ``pos`` and ``chunk``. This sorts whole rows; :meth:`cut` sorts only the ids."""
-        numbered, total = with_position(points, self._order())
-        seed, step = self._seed_and_step(total)
-        chunk = f"int(if(pos < {seed}, {SEED_CHUNK}, 1 + (pos - {seed}) div {step}))"
-        return numbered.withColumn("chunk", F.expr(chunk))
+        """Add ``pos`` and ``chunk``. This sorts whole rows; :meth:`cut` sorts nothing."""
+        numbered, total = with_position(points, self.order())
+        return numbered.withColumn("chunk", self.chunk_at(F.col("pos"), F.lit(total)))
 
     def cut(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
         """Add ``chunk``, by comparing each id with the first id of every chunk; and the sizes."""
-        # A range sort reads its input twice, so the ids are taken out of the wide rows first.
-        numbered, total = with_position(stage(points.select("point_id")), self._order())
-        seed, step = self._seed_and_step(total)
-        openers = numbered.where(F.col("pos").isin(list(range(seed, total, step)))).collect()
-        first_ids = sorted((row.point_id for row in openers), reverse=self.descending)
+        with scratch_scope(points.sparkSession):
+            ids = stage(points.selectExpr("bigint(point_id) AS id").dropna())
+            total, low, high = ids.agg(F.count("*"), F.min("id"), F.max("id")).first()
+            sizes = self.sizes(total)
+            places = [total - 1 - at if self.descending else at for at in accumulate(sizes[:-1])]
+            first_ids = _ids_at(ids, np.array(places), low, high) if places else []
         search = _binary_search(first_ids, "<=" if self.descending else ">=")
-        return points.selectExpr("*", once(search, "chunk")), self.sizes(total)
+        return points.selectExpr("*", once(search, "chunk")), sizes
+
+
+def _ids_at(ids: DataFrame, places: np.ndarray, low: int, high: int) -> list[int]:
+    """The ids at some places of their ascending order, by counting ids in ever narrower ranges."""
+    shift = max(0, (high - low).bit_length() - RANGE_BITS)
+    while True:
+        ranges = F.shiftright("id", shift)
+        counted = ids.groupBy(ranges.alias("range")).count().toArrow().sort_by("range")
+        numbers, counts = (column.to_numpy() for column in counted.columns)
+        holding = counts.cumsum().searchsorted(places, side="right")
+        if not shift:
+            return numbers[holding].tolist()
+        skipped = np.where(np.isin(numbers, numbers[holding]), 0, counts)
+        ids = ids.where(ranges.isin(numbers[holding].tolist()))
+        places, shift = places - skipped.cumsum()[holding], max(0, shift - RANGE_BITS)
 
 
 def _binary_search(first_ids: Sequence[int], reached: str) -> str:
@@ -113,9 +145,10 @@ class StagedChunks:
         chunked, sizes = chunking.cut(points)
         together = max(1, MIN_SHELF_ROWS // max([1, *sizes[1:]]))
         shelved = chunked.withColumn("shelf", F.ceil(F.col("chunk") / together))
-        write_partitioned(balanced_by(shelved, "chunk", sizes), folder, "chunks", "shelf")
+        balanced = balanced_by(shelved, "chunk", sizes)
+        write_partitioned(balanced, folder, "chunks", "shelf", SCRATCH_OPTIONS)
         staged = cls(folder, chunked.schema.toDDL(), sizes, together)
-        # Later steps rely on the sizes to tell what is safe to collect.
+        # Later steps rely on the sizes instead of counting again.
         stored = staged.between(points.sparkSession, 0, len(sizes)).groupBy("chunk").count()
         if dict(stored.collect()) != {chunk: size for chunk, size in enumerate(sizes) if size}:
             raise ValueError("point_id must be unique and not null, and the input must not change")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from tierfold.operators.assign import (
 )
 from tierfold.operators.joins import lookup
 from tierfold.operators.summaries import with_moments
+from tierfold.operators.tally import TablePoints
 
 DISTANCE_RULE = Mahalanobis()
 
@@ -37,6 +38,32 @@ def _cluster_ids(points: DataFrame, ids: np.ndarray) -> DataFrame:
     return points.sparkSession.createDataFrame(pa.table({"cluster_id": ids}))
 
 
+def _measured(
+    points: DataFrame,
+    primary: Clusters,
+    rule: Rule,
+    accepted: bool,
+    measure: Callable[[np.ndarray, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """The accepted or the rejected points, with their best ``cluster_id`` and their measures.
+
+    ``measure`` gets their vectors and those ids, in the same Python call that matches them.
+    """
+
+    def match(vectors: np.ndarray) -> dict:
+        best = rule.match(vectors, primary)
+        wanted = best.accepted == accepted
+        ids = primary.ids[best.index[wanted]]
+        rows = pa.array(wanted.cumsum() - 1, mask=~wanted)
+        found = {"cluster_id": ids, **measure(vectors[wanted], ids)}
+        return {name: pa.array(values).take(rows) for name, values in found.items()}
+
+    matchable = points if len(primary) else points.limit(0)
+    matched = with_computed(matchable, match, f"cluster_id bigint, {schema}", primary.dims)
+    return matched.where("cluster_id IS NOT NULL")
+
+
 def top_outliers(
     points: DataFrame, primary: Clusters, by: str, count: int, rule: Rule = DISTANCE_RULE
 ) -> DataFrame:
@@ -55,10 +82,7 @@ def exemplars(
         z = (vectors - primary.centroids[own]) / primary.sigmas[own]
         return {"distance": np.sqrt(np.square(z).sum(axis=1))}
 
-    members = nearest(points, primary, rule).where("accepted")
-    measured = with_computed(
-        members, measure, "distance double", primary.dims, "features", "cluster_id"
-    )
+    measured = _measured(points, primary, rule, True, measure, "distance double")
     both_ends = "stack(2, 'core', distance, 'rim', -distance) AS (kind, extremity)"
     ends = measured.selectExpr("cluster_id", "point_id", "distance", both_ends)
     return _top(ends, ["cluster_id", "kind"], F.asc("extremity"), count).drop("extremity")
@@ -70,7 +94,7 @@ def silhouette(points: DataFrame, primary: Clusters, rule: Rule = PRIMARY_RULE)
     With squared distances, a point's mean distance to a cluster follows from that cluster's
     summary. Two linear passes therefore give the exact score, and no pair of points is formed.
     """
-    groups = summarize_accepted(points, primary, rule)
+    groups = summarize_accepted(TablePoints.of(points, primary.dims), primary, rule)
     scatter = groups.variances.clip(min=0).sum(axis=1)
 
     def distances(vectors: np.ndarray, ids: np.ndarray) -> dict:
@@ -83,9 +107,8 @@ def silhouette(points: DataFrame, primary: Clusters, rule: Rule = PRIMARY_RULE)
         total = (error + scatter[own]) * groups.n[own]
         return {"error": error, "total": total, "peers": groups.n[own] - 1, "b": other}
 
-    members = nearest(points, primary, rule).where("accepted")
     schema = "error double, total double, peers bigint, b double"
-    measured = with_computed(members, distances, schema, primary.dims, "features", "cluster_id")
+    measured = _measured(points, primary, rule, True, distances, schema)
     score = "coalesce(try_divide(b - a, greatest(a, b)), 0)" if len(groups) > 1 else "double(NULL)"
     return (
         measured.withColumn("a", F.try_divide("total", "peers"))
@@ -110,9 +133,7 @@ def rejections(points: DataFrame, primary: Clusters, rule: Vote = PRIMARY_RULE)
         sides = (np.sign(z) * (np.abs(z) > rule.limit)).astype(np.int32)
         return {"sides": to_lists(sides), "failures": np.count_nonzero(sides, axis=1)}
 
-    rejected = nearest(points, primary, rule).where("NOT accepted AND cluster_id IS NOT NULL")
-    schema = "sides array<int>, failures bigint"
-    blamed = with_computed(rejected, blame, schema, primary.dims, "features", "cluster_id")
+    blamed = _measured(points, primary, rule, False, blame, "sides array<int>, failures bigint")
     blameless = _cluster_ids(points, primary.ids).selectExpr(
         "cluster_id", f"array_repeat(0, {primary.dims})", "0"
     )

@@ -1,0 +1,138 @@
+"""Running one iterative step, such as a k-means or a round, for every group of a table at once.
+
+A group's points are hashed into slices of bounded size, and every slice runs the step's ordinary
+code. Where that asks for a pass over points that other slices hold, the slice hands in its partial
+result and stops. The partials are merged per group, and the next job runs the step again with that
+answer at hand. Passes are exact, so a group's result is the same in any number of slices, and the
+number of jobs depends on the passes of the slowest group, not on how many groups there are.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierfold.functions.workers import freeze_imports
+from tierfold.model import PointBatch
+from tierfold.operators.tally import Partial, Points, Summarise, merge_partials
+from tierfold.sources.tables import stage
+
+# A slice holds about this many values (rows x dimensions). No result depends on it.
+SLICE_VALUES = 1 << 20
+
+# One task merges the partial results of at most this many slices.
+FAN_IN = 64
+
+_HANDED_IN = pa.schema({"slice": pa.int64(), "partial": pa.binary(), "limit": pa.int64()})
+
+
+class _PassPending(Exception):
+    """Ends a slice's attempt at a step. Its arguments are the partial result and its limit."""
+
+
+@dataclass(frozen=True)
+class Slice:
+    """Slice ``number`` of ``count``, with its group's ``state`` and the passes' ``answers``."""
+
+    rows: pa.Table
+    state: dict
+    number: int
+    count: int
+    answers: list[bytes]
+
+    def points(self, own: PointBatch, rows: int) -> Points:
+        """So many points of the group, of which this slice holds ``own``."""
+
+        def scan(summarise: Summarise, limit: int | None) -> Partial:
+            if self.count == 1:
+                return summarise(own)
+            if self.answers:
+                return _unpacked(self.answers.pop(0))
+            raise _PassPending(_packed(merge_partials([summarise(own)], limit)), limit)
+
+        return Points(scan, own.vectors.shape[1], rows)
+
+
+def slices_for(rows: Column, dims: int) -> Column:
+    """The number of slices for so many points."""
+    return F.greatest(F.ceil(rows * dims / SLICE_VALUES), F.lit(1))
+
+
+def run_per_group(
+    points: DataFrame,
+    states: DataFrame,
+    step: Callable[[Slice], dict[str, pa.Table]],
+    layout: pa.Schema,
+) -> DataFrame:
+    """What ``step`` returns for every slice: the ``group``, the table's name as ``part``, its rows.
+
+    Both inputs have a ``group`` that is never null and its number of ``slices``; ``states`` has one
+    row per group. ``layout`` holds the columns of all tables that the step returns.
+    """
+    spark, group = points.sparkSession, states.schema["group"]
+    layout = pa.schema([pa.field("part", pa.string()), *layout, *_HANDED_IN])
+    schema = StructType([group, *from_arrow_schema(layout)]).toNullable()
+    # A fixed number of tasks, since a step costs far more than its bytes tell adaptive coalescing.
+    tasks = spark.sparkContext.defaultParallelism
+
+    def attempt(rows: pa.Table, own_state: pa.Table) -> pa.Table:
+        freeze_imports()
+        parts = {}
+        for state in own_state.to_pylist():
+            own = Slice(rows, state, state["slice"], state["slices"], state["answers"])
+            try:
+                parts = step(own)
+            except _PassPending as pending:
+                row = own.number, *pending.args
+                parts = {"partial": pa.table([[value] for value in row], _HANDED_IN)}
+        named = [t.append_column("part", pa.repeat(name, len(t))) for name, t in parts.items()]
+        result = pa.concat_tables([layout.empty_table(), *named], promote_options="default")
+        groups = own_state["group"].take(np.zeros(len(result), int))
+        return result.add_column(0, "group", groups).combine_chunks()
+
+    def by_slice(rows: DataFrame, number: str):
+        # Fresh names for the columns, which the two sides may have from the same table.
+        sliced = rows.toDF(*rows.columns).withColumn("slice", F.expr(number))
+        return sliced.repartition(tasks, "group", "slice").groupBy("group", "slice")
+
+    states, results = states.withColumn("answers", F.array().cast("array<binary>")), []
+    while True:
+        slices = by_slice(points, "pmod(xxhash64(point_id), slices)")
+        copies = by_slice(states, "explode(sequence(0L, slices - 1))")
+        results.append(stage(slices.cogroup(copies).applyInArrow(attempt, schema)))
+        partials = results[-1].where("part = 'partial'").select("group", *_HANDED_IN.names)
+        if (last_slice := partials.agg(F.max("slice")).first()[0]) is None:
+            finished = reduce(DataFrame.union, results).where("part != 'partial'")
+            return finished.drop(*_HANDED_IN.names)
+        for _ in range(math.ceil(last_slice.bit_length() / math.log2(FAN_IN))):
+            bundles = partials.withColumn("slice", F.expr(f"slice DIV {FAN_IN}"))
+            partials = bundles.groupBy("group", "slice").applyInArrow(_merged, partials.schema)
+        answered = states.join(partials.select("group", "partial"), "group")
+        answers = F.array_append("answers", F.col("partial"))
+        states = stage(answered.withColumn("answers", answers).drop("partial"))
+        points = points.where("slices > 1")
+
+
+def _merged(partials: pa.Table) -> pa.Table:
+    parts = [_unpacked(packed) for packed in partials["partial"].to_pylist()]
+    merged = _packed(merge_partials(parts, partials["limit"][0].as_py()))
+    return partials[:1].set_column(partials.schema.names.index("partial"), "partial", [[merged]])
+
+
+def _packed(partial: Partial) -> bytes:
+    np.savez(buffer := io.BytesIO(), **partial)
+    return buffer.getvalue()
+
+
+def _unpacked(packed: bytes) -> Partial:
+    return dict(np.load(io.BytesIO(packed)))

@@ -1,39 +1,49 @@
 """Distributed Euclidean k-means whose result does not depend on how the data is laid out.
 
 Input rows have a unique ``point_id``, valid ``features`` and optionally a whole ``point_weight``.
-A step is one pass over the points that brings back per-cluster totals. The only points collected
-are the sample for the starting centres, whose size depends on ``k`` alone.
+A step is one pass over the points that brings back per-cluster totals, however few the points are.
+The only points collected are those for the starting centres, whose number depends on ``k`` alone.
 Unlike MLlib's estimator, these methods take starting centres, never return an empty cluster,
 and hand back the summaries that the chunked fit goes on with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.functions.arrays import to_lists, to_matrix
-from tierfold.functions.centres import MAX_STEPS, choose_centres, first_distinct
+from tierfold.functions.arrays import to_lists
+from tierfold.functions.centres import (
+    FARTHEST,
+    choose_centres,
+    farthest_first,
+    first_distinct,
+    squared_gaps,
+)
 from tierfold.functions.scoring import nearest_centre
-from tierfold.functions.vectors import uniform_hash
-from tierfold.model import LARGEST_TERM, Clusters, PointBatch
+from tierfold.model import Clusters, PointBatch
 from tierfold.operators.assign import with_computed, with_nearest_centre
-from tierfold.operators.tally import point_columns, spread, tally
+from tierfold.operators.tally import Points, spread
 
-# Starting centres are chosen on a sample of about this many points, whatever the input's size.
-MIN_SAMPLE_ROWS = 2_000
-SAMPLE_ROWS_PER_CENTRE = 30
+MAX_STEPS = 300
 
+# A start among the summaries of an earlier grouping is cheap, so the best of this many is taken.
+COARSE_TRIES = 8
 
-def sample_rows(k: int) -> int:
-    return max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_CENTRE * k)
+# A start with nearly as many centres as points is drawn in this many passes.
+FINE_PASSES = 8
+
+
+class NotSettledError(RuntimeError):
+    """k-means was still moving after ``MAX_STEPS`` steps."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,14 +57,6 @@ class Grouping:
     clusters: Clusters
     first_ids: np.ndarray
 
-    @classmethod
-    def of_batch(cls, points: PointBatch, centres: np.ndarray) -> Grouping:
-        """The groups that centres make of a batch in id order, numbered from 0."""
-        occupied, first, index = np.unique(
-            nearest_centre(points.vectors, centres), return_index=True, return_inverse=True
-        )
-        return cls(centres[occupied], points.as_clusters().regroup(index), points.ids[first])
-
     def __len__(self) -> int:
         return len(self.centres)
 
@@ -70,9 +72,9 @@ class Grouping:
 
     @property
     def cost(self) -> float:
-        """The summed squared distance from the points to their centres."""
+        """The summed squared distance from the points to their centres, where that is finite."""
         scatter = self.clusters.n[:, None] * self.clusters.variances.clip(min=0)
-        return float(scatter.sum()) + self.gain
+        return float(scatter[np.isfinite(scatter)].sum()) + self.gain
 
     def renumbered(self) -> Grouping:
         return replace(self, clusters=self.clusters.regroup(np.arange(len(self))))
@@ -96,7 +98,7 @@ class Step(NamedTuple):
     before: Grouping | None = None
 
 
-def lloyd_steps(points: DataFrame, steps: Sequence[Step], rows: int) -> list[tuple[Grouping, int]]:
+def lloyd_steps(points: Points, steps: Sequence[Step]) -> list[tuple[Grouping, int]]:
     """Take several independent steps in one pass. A group's id is the row of its centre.
 
     With each grouping comes the number of points that have left their group of ``before``.
@@ -112,7 +114,7 @@ def lloyd_steps(points: DataFrame, steps: Sequence[Step], rows: int) -> list[tup
             slots.append(number * stride + 2 * index + has_moved)
         return np.array(slots)
 
-    totals, results = tally(points, assign, steps[0].centres.shape[1], rows), []
+    totals, results = points.tally(assign), []
     numbers, slots = np.divmod(totals.clusters.ids, stride)
     for number, step in enumerate(steps):
         own = numbers == number
@@ -124,21 +126,12 @@ def lloyd_steps(points: DataFrame, steps: Sequence[Step], rows: int) -> list[tup
     return results
 
 
-def lloyd_step(points: DataFrame, centres: np.ndarray, rows: int) -> Grouping:
-    return lloyd_steps(points, [Step(centres)], rows)[0][0]
+def lloyd_step(points: Points, centres: np.ndarray) -> Grouping:
+    return lloyd_steps(points, [Step(centres)])[0][0]
 
 
-@dataclass(frozen=True)
-class KMeans:
-    """k-means++ on an importance sample, then Lloyd steps over all points.
-
-    Steps end when another would move at most ``tolerance`` of the points and save at most
-    ``min_gain`` of the cost. There are fewer than ``k`` groups only with fewer distinct vectors.
-    """
-
-    tolerance: float = 0.005
-    min_gain: float = 0.005
-    seed: int = 0
+class Method(ABC):
+    """A way to start k-means and to end it."""
 
     def fit(
         self,
@@ -148,62 +141,121 @@ class KMeans:
         rows: int | None = None,
         start: np.ndarray | None = None,
     ) -> Grouping:
-        """``rows`` is the number of points if known; ``start`` replaces the sampled centres."""
+        """``rows`` is the number of points if known; ``start`` replaces the method's own."""
         _check_k(k)
-        rows = points.count() if rows is None else rows
-        if rows <= sample_rows(k):
-            return self.fit_batch(_collect(points, dims), k)
-        with spread(points, rows) as points:
-            if start is None:
-                start = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
-            return self._converge(points, {k: start}, rows)[k]
-
-    def fit_batch(self, points: PointBatch, k: int) -> Grouping:
-        """For points that are already in memory. Steps are cheap there, so it takes more."""
-        return Grouping.of_batch(points, choose_centres(points, k, self.seed, self.tolerance / 10))
-
-    def estimate_centres(self, points: DataFrame, k: int, dims: int) -> np.ndarray:
+        with spread(points, dims, rows) as spread_points:
+            return self.group(spread_points, k, start)
+
+    @abstractmethod
+    def group(self, points: Points, k: int, start: np.ndarray | None = None) -> Grouping:
+        """Up to ``k`` groups, numbered from 0."""
+
+    @abstractmethod
+    def coarse_start(self, groups: Clusters, k: int) -> np.ndarray:
+        """A start from the summaries of many groups, which stand in for their points."""
+
+    @abstractmethod
+    def fine_start(self, points: Points, k: int) -> np.ndarray:
+        """A start for a ``k`` so near the number of points that no sample could be smaller."""
+
+
+@dataclass(frozen=True)
+class KMeans(Method):
+    """The best of ``tries`` k-means++ starts on an importance sample, then steps over all points.
+
+    The sample has about ``sample_rows`` points, or ``rows_per_centre`` for each centre if that is
+    more. Steps end when another would move at most ``tolerance`` of the points and save at most
+    ``min_gain`` of the cost. There are fewer than ``k`` groups only with fewer distinct vectors.
+    """
+
+    tolerance: float = 0.005
+    min_gain: float = 0.005
+    seed: int = 0
+    tries: int = 8
+    sample_rows: int = 2_000
+    rows_per_centre: int = 30
+
+    def group(self, points: Points, k: int, start: np.ndarray | None = None) -> Grouping:
+        if start is None:
+            start = choose_centres(self._coreset(points, k), k, self.seed, self.tries)
+        return self._converge(points, {k: start})[k]
+
+    def coarse_start(self, groups: Clusters, k: int) -> np.ndarray:
+        return choose_centres(_centroids(groups), k, self.seed, COARSE_TRIES)
+
+    def fine_start(self, points: Points, k: int) -> np.ndarray:
+        """Each pass draws more centres by squared distance (Bahmani et al., 2012)."""
+
+        def rank(batch: PointBatch, gaps: np.ndarray) -> np.ndarray:
+            return gaps / np.log(batch.luck(self.seed) * (1 - 2**-53))
+
+        return distinct_vectors(points, k, rank, -(-k // FINE_PASSES))
+
+    def estimate_centres(self, table: DataFrame, k: int, dims: int) -> np.ndarray:
         """Centres from the sample alone, unless it holds too few distinct vectors."""
         _check_k(k)
-        rows = points.count()
-        centres = choose_centres(coreset(points, k, dims, rows, self.seed), k, self.seed)
-        return centres if len(centres) == k else self.fit(points, k, dims, rows, centres).centres
+        with spread(table, dims) as points:
+            centres = choose_centres(self._coreset(points, k), k, self.seed, self.tries)
+            return centres if len(centres) == k else self.group(points, k, centres).centres
 
-    def fit_each(self, points: DataFrame, ks: Sequence[int], dims: int) -> dict[int, Grouping]:
+    def fit_each(self, table: DataFrame, ks: Sequence[int], dims: int) -> dict[int, Grouping]:
         """One fit per ``k``, all sharing their passes. The cost never rises with ``k``."""
-        ks, rows = sorted(ks), points.count()
+        ks = sorted(ks)
         _check_k(ks[0])
-        with spread(points, rows) as points:
-            sample = coreset(points, ks[-1], dims, rows, self.seed)
-            starts = {k: choose_centres(sample, k, self.seed) for k in ks}
-            fits = self._converge(points, starts, rows)
+        with spread(table, dims) as points:
+            sample = self._coreset(points, ks[-1])
+            starts = {k: choose_centres(sample, k, self.seed, self.tries) for k in ks}
+            fits = self._converge(points, starts)
             for fewer, more in pairwise(ks):
                 if fits[more].cost > fits[fewer].cost:
                     extended = first_distinct(np.vstack([fits[fewer].centres, starts[more]]), more)
-                    fits |= self._converge(points, {more: extended}, rows)
+                    fits |= self._converge(points, {more: extended})
         return fits
 
-    def _converge(
-        self, points: DataFrame, starts: dict[int, np.ndarray], rows: int
-    ) -> dict[int, Grouping]:
-        """Lloyd steps from the start of each ``k``, splitting groups while they are too few."""
-        pending, fits = {k: Step(centres) for k, centres in starts.items()}, {}
+    def _coreset(self, points: Points, k: int) -> PointBatch:
+        """A weighted sample on which any ``k`` centres cost about what they cost on all points.
+
+        Rough centres from a uniform sample tell which points are far away or in small groups, and
+        those are drawn more often (sensitivity sampling: Bachem, Lucic and Krause, 2017).
+        """
+        size, seed = max(self.sample_rows, self.rows_per_centre * k), 2 * self.seed
+        pilot = points.lowest(lambda batch: batch.luck(seed), size).in_id_order()
+        if len(pilot) == points.rows:
+            return pilot
+        rough = lloyd_step(points, choose_centres(pilot, k, self.seed, tries=1))
+        # The margin covers rounding in the summaries, and keeps the divisor positive.
+        squares = rough.clusters.sumsqs
+        cost = rough.cost + 1e-14 * squares[np.isfinite(squares)].sum() + 1e-20
+
+        def chances(batch: PointBatch) -> np.ndarray:
+            peers = rough.clusters.n[nearest_centre(batch.vectors, rough.centres)]
+            shares = squared_gaps(batch, rough.centres) / min(cost, FARTHEST)
+            return np.minimum(size / 2 * batch.weights * (shares + 1 / (len(rough) * peers)), 1)
+
+        def rank(batch: PointBatch) -> np.ndarray:
+            odds = batch.luck(seed + 1) / chances(batch)
+            return np.where(odds <= 1, odds, np.inf)
+
+        drawn = points.lowest(rank, 2 * size).in_id_order()
+        return replace(drawn, weights=drawn.weights / chances(drawn)) if len(drawn) else pilot
+
+    def _converge(self, points: Points, starts: dict[int, np.ndarray]) -> dict[int, Grouping]:
+        """Lloyd steps from the start of each ``k``. Far points replace centres that have none."""
+        pending, fits, reached = {k: Step(centres) for k, centres in starts.items()}, {}, {}
         for _ in range(MAX_STEPS):
             taken, pending = pending, {}
-            for k, (grouping, moved) in zip(taken, lloyd_steps(points, [*taken.values()], rows)):
+            for k, (grouping, moved) in zip(taken, lloyd_steps(points, [*taken.values()])):
                 before, fits[k] = taken[k].before, grouping
-                if before and self._is_settled(before, moved / rows):
+                if before and self._is_settled(before, moved / points.rows):
                     fits[k] = before if moved else grouping
                 elif len(grouping) >= k:
-                    pending[k] = Step(grouping.means, grouping)
-                elif len(centres := _split_groups(points, grouping, k)) > len(grouping):
-                    pending[k] = Step(centres)
-                else:
-                    # Every group is copies of one vector, which is now its centre.
-                    fits[k] = replace(grouping, centres=centres)
+                    if not np.array_equal(grouping.means, grouping.centres):
+                        pending[k], reached[k] = Step(grouping.means, grouping), 0
+                elif len(grouping) > reached.get(k, 0):
+                    pending[k], reached[k] = Step(_topped_up(points, grouping, k)), len(grouping)
             if not pending:
-                break
-        return {k: grouping.renumbered() for k, grouping in fits.items()}
+                return {k: grouping.renumbered() for k, grouping in fits.items()}
+        raise NotSettledError(f"{self} has not settled after {MAX_STEPS} steps")
 
     def _is_settled(self, grouping: Grouping, moving_share: float) -> bool:
         gains_little = grouping.gain <= self.min_gain * grouping.cost
@@ -211,10 +263,10 @@ class KMeans:
 
 
 @dataclass(frozen=True)
-class FixedStepKMeans:
+class FixedStepKMeans(Method):
     """Exactly ``steps`` Lloyd steps, by default from the first distinct vectors in id order.
 
-    A centre without points is dropped.
+    A centre without points is dropped. Nothing about it is random.
     """
 
     steps: int = 10
@@ -223,63 +275,45 @@ class FixedStepKMeans:
         if self.steps < 1:
             raise ValueError(f"at least one step is needed: {self}")
 
-    def fit(
-        self,
-        points: DataFrame,
-        k: int,
-        dims: int,
-        rows: int | None = None,
-        start: np.ndarray | None = None,
-    ) -> Grouping:
-        """As :meth:`run`, with the surviving groups numbered from 0."""
-        if start is None and rows is not None and rows <= sample_rows(k):
-            return self.fit_batch(_collect(points, dims), k)
-        return self.run(points, k, dims, rows, start).renumbered()
+    def group(self, points: Points, k: int, start: np.ndarray | None = None) -> Grouping:
+        return self.run(points, k, start).renumbered()
 
-    def fit_batch(self, points: PointBatch, k: int) -> Grouping:
-        centres = first_distinct(points.vectors, k)
-        for _ in range(self.steps):
-            grouping = Grouping.of_batch(points, centres)
-            centres = grouping.means
-        return grouping
+    def coarse_start(self, groups: Clusters, k: int) -> np.ndarray:
+        return farthest_first(_centroids(groups), k)
 
-    def run(
-        self,
-        points: DataFrame,
-        k: int,
-        dims: int,
-        rows: int | None = None,
-        start: np.ndarray | None = None,
-    ) -> Grouping:
-        """The groups of the last step, each numbered by the row of its starting centre."""
-        rows = points.count() if rows is None else rows
-        with spread(points, rows) as points:
-            centres = leading_vectors(points, k, dims) if start is None else start
-            numbers = np.arange(len(centres))
-            for _ in range(self.steps):
-                grouping = lloyd_step(points, centres, rows)
-                numbers, centres = numbers[grouping.clusters.ids], grouping.means
-                if np.array_equal(centres, grouping.centres):
-                    # A fixed point: the remaining steps would repeat this one.
-                    break
-        return replace(grouping, clusters=grouping.clusters.regroup(numbers))
+    def fine_start(self, points: Points, k: int) -> np.ndarray:
+        return leading_vectors(points, k)
 
+    def run(self, points: Points, k: int, start: np.ndarray | None = None) -> Grouping:
+        """The groups of the last step, each numbered by the row of its starting centre.
 
-Method = KMeans | FixedStepKMeans
+        A ``start`` of fewer than ``k`` centres is filled up with the first vectors.
+        """
+        centres = np.empty((0, points.dims)) if start is None else start
+        if len(centres) < k:
+            centres = first_distinct(np.vstack([centres, leading_vectors(points, k)]), k)
+        numbers = np.arange(len(centres))
+        for _ in range(self.steps):
+            grouping = lloyd_step(points, centres)
+            numbers, centres = numbers[grouping.clusters.ids], grouping.means
+            if np.array_equal(centres, grouping.centres):
+                # A fixed point: the remaining steps would repeat this one.
+                break
+        return replace(grouping, clusters=grouping.clusters.regroup(numbers))
 
 
 def refit_centres(
-    points: DataFrame, centres: np.ndarray, max_steps: int = MAX_STEPS
+    table: DataFrame, centres: np.ndarray, max_steps: int = MAX_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd steps until nothing changes, in which a centre without points stays where it is.
+    """Up to so many Lloyd steps, until nothing changes. A centre without points stays where it is.
 
     Returns the centres before and after the last step.
     """
-    moved, rows = centres, points.count()
-    with spread(points, rows) as points:
+    moved = centres
+    with spread(table, centres.shape[1]) as points:
         for _ in range(max_steps):
             centres, moved = moved, moved.copy()
-            grouping = lloyd_step(points, centres, rows)
+            grouping = lloyd_step(points, centres)
             moved[grouping.clusters.ids] = grouping.means
             if np.array_equal(moved, centres):
                 break
@@ -317,71 +351,40 @@ def centre_costs(points: DataFrame, candidates: dict[int, np.ndarray]) -> DataFr
     return table.join(totals, "slot", "left").fillna(0, ["n", "sse"]).drop("slot")
 
 
-def leading_vectors(points: DataFrame, k: int, dims: int) -> np.ndarray:
-    """The first ``k`` distinct vectors in id order, found without shuffling the vectors."""
-    _check_k(k)
-    found, others = np.empty((0, dims)), points
+def leading_vectors(points: Points, k: int) -> np.ndarray:
+    """The first ``k`` distinct vectors in id order."""
+    return distinct_vectors(points, k, lambda _, gaps: np.zeros_like(gaps), 2 * k)
+
+
+def distinct_vectors(
+    points: Points, k: int, rank: Callable[[PointBatch, np.ndarray], np.ndarray], per_pass: int
+) -> np.ndarray:
+    """``k`` distinct vectors of low rank, or all there are, found without shuffling the vectors.
+
+    ``rank`` is also given the squared distances to the vectors of the earlier passes.
+    """
+    found = np.empty((0, points.dims))
+
+    def rank_others(batch: PointBatch) -> np.ndarray:
+        gaps = squared_gaps(batch, found)
+        return np.where(gaps > 0, rank(batch, gaps), np.inf)
+
     while len(found) < k:
-        leading = _collect(others.orderBy("point_id").limit(2 * k), dims)
-        found = first_distinct(np.vstack([found, leading.vectors]), k)
-        if len(leading) < 2 * k:
+        drawn = points.lowest(rank_others, per_pass)
+        found = first_distinct(np.vstack([found, drawn.vectors]), k)
+        if len(drawn) < per_pass:
             break
-        others = with_nearest_centre(points.select("point_id", "features"), found)
-        others = others.where("squared_distance > 0")
     return found
 
 
-def coreset(points: DataFrame, k: int, dims: int, rows: int, seed: int) -> PointBatch:
-    """A weighted sample on which any ``k`` centres cost about what they cost on all points.
+def _topped_up(points: Points, grouping: Grouping, k: int) -> np.ndarray:
+    """The means and the vectors farthest from them, or every vector if there are under ``k``."""
+    far = distinct_vectors(points, k, lambda batch, _: -squared_gaps(batch, grouping.means), 2 * k)
+    return far if len(far) < k else first_distinct(np.vstack([grouping.means, far]), k)
 
-    Rough centres from a uniform sample tell which points are far away or in small groups, and
-    those are drawn more often (sensitivity sampling: Bachem, Lucic and Krause, 2017).
-    """
-    size = sample_rows(k)
-    if rows <= size:
-        return _collect(points, dims)
-    weight = F.col("point_weight") if "point_weight" in points.columns else F.lit(1)
-    weighted = points.select("point_id", "features", weight.alias("point_weight"))
-    pilot = _draw(weighted, F.lit(size / rows), size, dims, 2 * seed)
-    rough = lloyd_step(points, choose_centres(pilot, k, seed), rows)
-    # The margin covers rounding in the summaries, and keeps the divisor positive.
-    cost = min(rough.cost + 1e-14 * rough.clusters.sumsqs.sum() + 1e-300, LARGEST_TERM)
-    group_share = F.lit(1.0 / (len(rough) * rough.clusters.n))[F.col("cluster_id")]
-    chance = size / 2 * weight * (F.col("squared_distance") / float(cost) + group_share)
-    return _draw(with_nearest_centre(weighted, rough.centres), chance, size, dims, 2 * seed + 1)
-
-
-def _draw(points: DataFrame, chance: Column, size: int, dims: int, seed: int) -> PointBatch:
-    """Draw each point with its chance. About ``size`` are expected; twice that is the ceiling."""
-    chance = F.least(chance, F.lit(1.0))
-    luck = uniform_hash("point_id", seed)
-    drawn = points.where(luck < chance).orderBy(luck / chance, "point_id").limit(2 * size)
-    return _collect(drawn.withColumn("point_weight", F.col("point_weight") / chance), dims)
-
-
-def _collect(points: DataFrame, dims: int) -> PointBatch:
-    """Only for points that the caller has counted or limited."""
-    return PointBatch.from_arrow(point_columns(points).toArrow(), dims).in_id_order()
-
-
-def _split_groups(points: DataFrame, grouping: Grouping, k: int) -> np.ndarray:
-    """Up to ``k`` centres: the widest groups are each replaced by two of their own vectors."""
-    dims = grouping.clusters.dims
-    extremes = (
-        with_nearest_centre(points.select("features"), grouping.centres)
-        .groupBy("cluster_id")
-        .agg(F.min("features").alias("low"), F.max("features").alias("high"))
-        .toArrow()
-        .sort_by("cluster_id")
-    )
-    low, high = to_matrix(extremes["low"], dims), to_matrix(extremes["high"], dims)
-    varied = (low != high).any(axis=1)
-    scatter = grouping.clusters.n * grouping.clusters.variances.sum(axis=1)
-    widest_first = np.argsort(-scatter, kind="stable")
-    split = widest_first[varied[widest_first]][: k - len(grouping)]
-    centres = np.where(varied[:, None], grouping.means, low)
-    centres[split] = low[split]
-    return np.vstack([centres, high[split]])
+
+def _centroids(groups: Clusters) -> PointBatch:
+    return PointBatch(groups.ids, groups.centroids, groups.n.astype(float))
 
 
 def _check_k(k: int) -> None:

@@ -1,22 +1,21 @@
-"""One pass that sorts points into a bounded number of slots and summarises every slot.
+"""The two passes that iterative jobs repeat: totals per slot, and the few points of lowest rank.
 
-This is the step that all iterative jobs repeat. Each Arrow batch is assigned and pre-aggregated
-inside its task, so a hot cluster costs no more than any other. Sums travel as integer digits and
-are therefore exact: partitioning, retries and lost executors cannot change a single bit of them.
+A task boils its points down to a partial result of bounded size, so a hot cluster costs no more
+than any other. Sums travel as integer digits and are therefore exact: partitioning, retries and
+lost executors cannot change a single bit of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.functions.arrays import binary_digits, to_lists, to_matrix
 from tierfold.functions.vectors import sum_vectors
@@ -28,27 +27,20 @@ from tierfold.sources.tables import stage
 # Maps a matrix of vectors to one slot per vector, or to several such rows of slots.
 Assign = Callable[[np.ndarray], np.ndarray]
 
+# What a pass has found in some of the points: equally long columns, by name.
+Partial = dict[str, np.ndarray]
+Summarise = Callable[[PointBatch], Partial]
+
 # The slot of a point that nothing accepts.
 REJECTED = -1
 
 # Digits of this width can be added over 2**43 rows before a 64-bit total overflows.
 DIGIT_BITS = 20
 
-# With at most this many input values (rows x dimensions), the tasks' partial results are few
-# enough to be collected without a shuffle in between.
+# Up to this many input values (rows x dimensions), the tasks' totals are collected without a
+# shuffle, and rejected points are found again rather than stored. No result depends on it.
 MAX_UNSHUFFLED_VALUES = 1 << 19
 
-# A row is either a slot's digits at one scale, or a rejected point with its features.
-_PARTIALS = pa.schema(
-    {
-        "slot": pa.int64(),
-        "point_id": pa.int64(),
-        "scale": pa.int32(),
-        "digits": pa.list_(pa.int64()),
-        "features": pa.list_(pa.float64()),
-    }
-)
-
 
 class Tally(NamedTuple):
     """Per occupied slot: its summary (the id is the slot), row count and smallest point id."""
@@ -58,102 +50,200 @@ class Tally(NamedTuple):
     first_ids: np.ndarray
 
 
-def point_columns(points: DataFrame) -> DataFrame:
-    """Only the columns that a :class:`PointBatch` is made of."""
-    needed = [name for name in points.columns if name in ("point_id", "features", "point_weight")]
-    return points if needed == points.columns else points.select(*needed)
+@dataclass(frozen=True)
+class Points:
+    """Points with unique ids, which are only ever seen through passes.
+
+    ``scan(summarise, limit)`` runs one pass, and returns the tasks' partial results, merged as far
+    as it likes by the rules of :func:`merge_partials`.
+    """
+
+    scan: Callable[[Summarise, int | None], Partial]
+    dims: int
+    rows: int
+
+    def tally(self, assign: Assign) -> Tally:
+        """Summarise the accepted points by slot."""
+        digits = self._pass(lambda batch: _digits(batch, assign(batch.vectors)), None)
+        return _read_digits(digits, self.dims)
+
+    def lowest(self, rank: Callable[[PointBatch], np.ndarray], limit: int) -> PointBatch:
+        """So many points in order of rank and then id, leaving out those of rank infinity."""
+
+        def ranked(batch: PointBatch) -> Partial:
+            ranks = rank(batch)
+            columns = {"point_id": batch.ids, "features": batch.vectors, "weight": batch.weights}
+            return _take({"rank": ranks, **columns}, ranks < np.inf)
+
+        found = self._pass(ranked, limit)
+        return PointBatch(found["point_id"], found["features"], found["weight"])
+
+    def where(self, keep: Callable[[np.ndarray], np.ndarray], rows: int) -> Points:
+        """The points whose vectors pass a test, of which there are known to be ``rows``."""
+
+        def scan(summarise: Summarise, limit: int | None) -> Partial:
+            return self.scan(lambda batch: summarise(batch[keep(batch.vectors)]), limit)
+
+        return Points(scan, self.dims, rows)
+
+    def plus(self, extra: PointBatch) -> Points:
+        def scan(summarise: Summarise, limit: int | None) -> Partial:
+            return merge_partials([self._pass(summarise, limit), summarise(extra)], limit)
+
+        return Points(scan, self.dims, self.rows + len(extra)) if len(extra) else self
+
+    def split(self, assign: Assign) -> tuple[Tally, Points]:
+        """As :meth:`tally`, and the rejected points."""
+        totals = self.tally(assign)
+        rejected = self.rows - int(totals.rows.sum())
+        return totals, self.where(lambda vectors: assign(vectors) == REJECTED, rejected)
+
+    def _pass(self, summarise: Summarise, limit: int | None) -> Partial:
+        if not self.rows:
+            return summarise(PointBatch.of([], [], self.dims))
+        return merge_partials([self.scan(summarise, limit)], limit)
+
+
+@dataclass(frozen=True)
+class TablePoints(Points):
+    """The rows of a DataFrame, over which every pass is one Spark job."""
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, dims: int, rows: int | None = None) -> TablePoints:
+        """From ``point_id``, valid ``features`` and optionally a whole ``point_weight``."""
+        table, rows = _point_columns(table), table.count() if rows is None else rows
+
+        def scan(summarise: Summarise, limit: int | None) -> Partial:
+            def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                freeze_imports()
+                found = []
+                for batch in batches:
+                    found.append(summarise(PointBatch.from_arrow(batch, dims)))
+                    found = [merge_partials(found, limit)]
+                return map(_to_arrow, found)
+
+            partials = table.mapInArrow(in_task, _DIGITS if limit is None else _RANKED)
+            if limit is not None:
+                partials = partials.orderBy("rank", "point_id").limit(limit)
+            elif rows * dims > MAX_UNSHUFFLED_VALUES:
+                partials = _add_digits(partials, dims)
+            return _collect(partials, dims)
+
+        return cls(scan, dims, rows, table)
+
+    def split(self, assign: Assign) -> tuple[Tally, Points]:
+        """A large table is assigned once, and its rejected points are staged for later passes."""
+        if self.rows * (dims := self.dims) <= MAX_UNSHUFFLED_VALUES:
+            return super().split(assign)
+
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for points in (PointBatch.from_arrow(batch, dims) for batch in batches):
+                slots = assign(points.vectors)
+                digits = pa.table(_to_arrow(_digits(points, slots)))
+                both = [digits, points[slots == REJECTED].to_arrow()]
+                yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+        staged = stage(self.table.mapInArrow(in_task, f"{_DIGITS}, features array<double>"))
+        digits = _collect(_add_digits(staged.where("slot IS NOT NULL"), dims), dims)
+        totals = _read_digits(merge_partials([digits], None), dims)
+        rejected = self.rows - int(totals.rows.sum())
+        return totals, TablePoints.of(staged.where("slot IS NULL"), dims, rejected)
 
 
 @contextmanager
-def spread(points: DataFrame, rows: int) -> Iterator[DataFrame]:
+def spread(table: DataFrame, dims: int, rows: int | None = None) -> Iterator[Points]:
     """Points for repeated passes: cached across the cores, if their files give too few tasks."""
-    points = point_columns(points)
-    tasks = min(points.sparkSession.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
-    if tasks <= 2 or tasks <= 2 * points.rdd.getNumPartitions():
+    points = TablePoints.of(table, dims, rows)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, points.rows // MIN_TASK_ROWS)
+    if tasks <= 2 or tasks <= 2 * points.table.rdd.getNumPartitions():
         yield points
         return
-    cached = points.repartition(tasks, "point_id").persist()
+    cached = points.table.repartition(tasks, "point_id").persist()
     try:
-        yield cached
+        yield TablePoints.of(cached, dims, points.rows)
     finally:
         cached.unpersist()
 
 
-def tally(points: DataFrame, assign: Assign, dims: int, rows: int | None = None) -> Tally:
-    """Summarise the accepted points by slot. ``rows``, if known, bounds the number of points."""
-    partials = _partials(points, assign, dims, keep_rejected=False)
-    if rows is None or rows * dims > MAX_UNSHUFFLED_VALUES:
-        partials = _add_digits(partials, dims)
-    return _read_digits(partials.toArrow(), dims)
+def merge_partials(partials: list[Partial], limit: int | None) -> Partial:
+    """Keep the ``limit`` points of lowest rank or, without one, add digits by slot and scale."""
+    rows = {name: np.concatenate([partial[name] for partial in partials]) for name in partials[0]}
+    if limit is not None:
+        return _take(rows, np.lexsort([rows["point_id"], rows["rank"]])[:limit])
+    rows = _take(rows, np.lexsort([rows["point_id"], rows["scale"], rows["slot"]]))
+    starts = _run_starts(rows["slot"], rows["scale"])
+    return _take(rows, starts) | {"digits": np.add.reduceat(rows["digits"], starts)}
 
 
-def tally_with_rejected(
-    points: DataFrame, assign: Assign, dims: int, rows: int | None = None
-) -> tuple[Tally, DataFrame | PointBatch]:
-    """As :func:`tally`, and the rejected points from the same pass.
+_RANKED = "rank double, point_id bigint, features array<double>, weight double"
+_DIGITS = "slot bigint, scale bigint, point_id bigint, digits array<bigint>"
 
-    They are a staged table, unless ``rows`` proves that they are few.
-    """
-    partials = _partials(points, assign, dims, keep_rejected=True)
-    if rows is None or rows * dims > MAX_UNSHUFFLED_VALUES:
-        partials = stage(partials)
-        totals = _add_digits(partials.where(F.col("slot") != REJECTED), dims).toArrow()
-        rejected = partials.where(F.col("slot") == REJECTED).select("point_id", "features")
-        return _read_digits(totals, dims), rejected
-    table = partials.toArrow()
-    is_rejected = pc.equal(table["slot"], REJECTED)
-    rejected = PointBatch.from_arrow(table.filter(is_rejected), dims).in_id_order()
-    return _read_digits(table.filter(pc.invert(is_rejected)), dims), rejected
-
-
-def _partials(points: DataFrame, assign: Assign, dims: int, keep_rejected: bool) -> DataFrame:
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        freeze_imports()
-        for batch in batches:
-            members = PointBatch.from_arrow(batch, dims)
-            for slots in np.atleast_2d(assign(members.vectors)):
-                order = np.argsort(slots, kind="stable")
-                rejected, accepted = np.split(order, [np.count_nonzero(slots == REJECTED)])
-                yield from _digit_rows(members[accepted], slots[accepted])
-                if keep_rejected and len(rejected):
-                    yield _rejected_rows(members[rejected])
-
-    return point_columns(points).mapInArrow(reduce_batches, from_arrow_schema(_PARTIALS))
-
-
-def _rejected_rows(points: PointBatch) -> pa.RecordBatch:
-    blank = [None] * len(points)
-    columns = [np.full(len(points), REJECTED), points.ids, blank, blank, to_lists(points.vectors)]
-    return pa.record_batch(columns, schema=_PARTIALS)
-
-
-def _digit_rows(members: PointBatch, sorted_slots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    slots, starts = np.unique(sorted_slots, return_index=True)
-    each = members.as_clusters()
-    terms = np.array([np.ones(len(each)), each.n, *each.sums.T, *each.sumsqs.T])
-    for scale, digits in binary_digits(terms, DIGIT_BITS):
-        columns = [
-            slots,
-            np.minimum.reduceat(members.ids, starts),
-            np.full(len(slots), scale, np.int32),
-            to_lists(np.add.reduceat(digits, starts, axis=1).T.astype(np.int64)),
-            [None] * len(slots),
-        ]
-        yield pa.record_batch(columns, schema=_PARTIALS)
+# Before its sums and sums of squares, a slot counts its rows, its weight and its infinite squares.
+_COUNTS = 3
+
+
+def _point_columns(table: DataFrame) -> DataFrame:
+    needed = [name for name in table.columns if name in ("point_id", "features", "point_weight")]
+    return table if needed == table.columns else table.select(*needed)
+
+
+def _take(partial: Partial, rows: np.ndarray) -> Partial:
+    return {name: column[rows] for name, column in partial.items()}
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    is_start = np.arange(len(keys[0])) == 0
+    for key in keys:
+        is_start[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_start)
+
+
+def _to_arrow(partial: Partial) -> pa.RecordBatch:
+    return pa.record_batch({key: to_lists(x) if x.ndim > 1 else x for key, x in partial.items()})
+
+
+def _collect(partials: DataFrame, dims: int) -> Partial:
+    table, widths = partials.toArrow(), {"features": dims, "digits": _COUNTS + 2 * dims}
+    return {
+        name: to_matrix(table[name], widths[name]) if name in widths else table[name].to_numpy()
+        for name in table.schema.names
+    }
+
+
+def _digits(points: PointBatch, slots: np.ndarray) -> Partial:
+    slots = slots.ravel()
+    order = np.argsort(slots, kind="stable")[np.count_nonzero(slots == REJECTED) :]
+    each, starts = points[order % len(points)].as_clusters(), _run_starts(slots[order])
+    is_huge = np.isinf(each.sumsqs)
+    counts = np.ones(len(each)), each.n, is_huge.any(axis=1)
+    terms = np.vstack([counts, each.sums.T, np.where(is_huge, 0, each.sumsqs).T])
+    levels = {
+        scale: np.add.reduceat(digits, starts, axis=1).T
+        for scale, digits in binary_digits(np.ascontiguousarray(terms), DIGIT_BITS)
+    }
+    return {
+        "slot": np.tile(slots[order[starts]], len(levels)),
+        "scale": np.array([*levels], np.int64).repeat(len(starts)),
+        "point_id": np.tile(np.minimum.reduceat(each.ids, starts), len(levels)),
+        "digits": np.array([*levels.values()], np.int64).reshape(-1, len(terms)),
+    }
 
 
 def _add_digits(partials: DataFrame, dims: int) -> DataFrame:
-    first_id = F.min("point_id").alias("point_id")
-    return sum_vectors(partials, ["slot", "scale"], 2 + 2 * dims, first_id, digits="digits[{j}]")
-
-
-def _read_digits(table: pa.Table, dims: int) -> Tally:
-    slots, slot_index = np.unique(table["slot"].to_numpy(), return_inverse=True)
-    scales, scale_index = np.unique(table["scale"].to_numpy(), return_inverse=True)
-    digits = np.zeros((len(scales), len(slots), 2 + 2 * dims), np.int64)
-    np.add.at(digits, (scale_index, slot_index), to_matrix(table["digits"], 2 + 2 * dims))
-    totals = np.ldexp(digits.astype(float), scales[:, None, None]).sum(axis=0)
-    first_ids = np.full(len(slots), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, slot_index, table["point_id"].to_numpy())
-    clusters = Clusters.of(slots, totals[:, 1], *np.hsplit(totals[:, 2:], 2), dims)
-    return Tally(clusters, totals[:, 0].astype(np.int64), first_ids)
+    first_id, width = F.min("point_id").alias("point_id"), _COUNTS + 2 * dims
+    return sum_vectors(partials, ["slot", "scale"], width, first_id, digits="digits[{j}]")
+
+
+def _read_digits(merged: Partial, dims: int) -> Tally:
+    slots, starts, index = np.unique(merged["slot"], return_index=True, return_inverse=True)
+    totals = np.zeros((len(slots), _COUNTS + 2 * dims))
+    with np.errstate(over="ignore"):
+        np.add.at(totals, index, np.ldexp(merged["digits"].astype(float), merged["scale"][:, None]))
+    (rows, n, huge), sums = totals[:, :_COUNTS].T, totals[:, _COUNTS:-dims]
+    if not np.isfinite(sums).all():
+        raise OverflowError("the features of one cluster add up to more than a double can hold")
+    sumsqs = np.where(huge[:, None] > 0, np.inf, totals[:, -dims:])
+    first_ids = np.minimum.reduceat(merged["point_id"], starts)
+    return Tally(Clusters.of(slots, n, sums, sumsqs, dims), rows.astype(np.int64), first_ids)

@@ -10,7 +10,7 @@ from tierfold.functions.scoring import Rule
 from tierfold.model import Clusters
 from tierfold.operators.assign import PRIMARY_RULE, summarize_accepted
 from tierfold.operators.chunks import OrderedChunks, StagedChunks
-from tierfold.operators.tally import spread
+from tierfold.operators.tally import TablePoints, spread
 from tierfold.sources.files import scratch_folder
 
 
@@ -35,7 +35,7 @@ def grow_chunk_by_chunk(
     chunks = StagedChunks.write(points, chunking, scratch_folder(spark))
     trace = [_trace("chunk", 0, primary[:0], primary[:0])]
     for number, (chunk, rows) in enumerate(chunks.read(spark, start=1), start=1):
-        accepted = summarize_accepted(chunk, primary, rule, rows)
+        accepted = summarize_accepted(TablePoints.of(chunk, primary.dims, rows), primary, rule)
         primary += accepted
         trace.append(_trace("chunk", number, primary, accepted))
     return primary, spark.createDataFrame(pa.concat_tables(trace).combine_chunks())
@@ -49,10 +49,10 @@ def reestimate(
     Returns the final clusters, and their summaries after every ``pass_no`` with the number of
     points ``accepted`` in it.
     """
-    trace, rows = [_trace("pass_no", 0, primary[:0], primary[:0])], points.count()
-    with spread(points, rows) as points:
+    trace = [_trace("pass_no", 0, primary[:0], primary[:0])]
+    with spread(points, primary.dims) as spread_points:
         for number in range(1, passes + 1):
-            accepted = summarize_accepted(points, primary, rule, rows)
+            accepted = summarize_accepted(spread_points, primary, rule)
             primary = primary[~np.isin(primary.ids, accepted.ids)] + accepted
             trace.append(_trace("pass_no", number, primary, accepted))
     return primary, points.sparkSession.createDataFrame(pa.concat_tables(trace).combine_chunks())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tierfold.model import OUTLIER, PRIMARY, Model, TierCounts
 from tierfold.operators import joins
-from tierfold.operators.assign import IN_PRIMARY, IN_RETAINED, tier_names, with_computed
+from tierfold.operators.assign import IN_PRIMARY, with_computed
 from tierfold.operators.chunks import StagedChunks
+from tierfold.operators.merge import model_group_ids
+from tierfold.operators.tally import TablePoints, spread
 from tierfold.operators.validation import common_length, valid_points
 from tierfold.plans.params import FitParams
 from tierfold.plans.rounds import Ending, Round, advance, finish, seed_round
@@ -50,6 +52,21 @@ def round_log(counts: Sequence[TierCounts], sizes: Sequence[int]) -> pa.Table:
     return pa.table({**columns, **dict(zip(TierCounts._fields, zip(*counts)))})
 
 
+def seed_table(seed: DataFrame, params: FitParams, dims: int, rows: int | None = None) -> Round:
+    """The seed round on a table, with a warning if it sets most of the points aside."""
+    with spread(seed, dims, rows) as points:
+        first = seed_round(points, params)
+    if 2 * (aside := points.rows - first.model.counts.ds_points) > points.rows:
+        logger.warning(
+            "%d of %d seed points lie in groups under min_group_size=%d and are set aside; "
+            "lower it for an input this small",
+            aside,
+            points.rows,
+            params.min_group_size,
+        )
+    return first
+
+
 @dataclass(frozen=True)
 class FitResult:
     """The outcome of a fit, after the final absorption.
@@ -69,10 +86,11 @@ class FitResult:
         """As ``members``, but ``cluster_id`` is the primary cluster, or -1 for an outlier."""
         return self.members.withColumn("cluster_id", primary_or_outlier())
 
-    def save(self, folder: str, **other_tables: DataFrame) -> dict[str, DataFrame]:
+    def save(self, folder: str, *carried: str, **other_tables: DataFrame) -> dict[str, DataFrame]:
         """Write ``labels``, ``rounds``, the model and any other tables; return them as stored.
 
-        Beside its ``cluster_id``, a label has the ``micro_id`` of an unabsorbed micro-cluster.
+        Beside its ``cluster_id``, a label has the ``micro_id`` of an unabsorbed micro-cluster,
+        and the input columns named in ``carried``.
         """
         labels = self.members.select(
             "point_id",
@@ -80,6 +98,7 @@ class FitResult:
             "tier",
             primary_or_outlier().alias("cluster_id"),
             F.when(F.col("tier") != PRIMARY, F.col("cluster_id")).alias("micro_id"),
+            *carried,
         )
         model = model_tables(labels.sparkSession, self.model)
         return write_tables(folder, labels=labels, rounds=self.rounds, **model, **other_tables)
@@ -117,7 +136,7 @@ class ChunkedFit:
             return cls(spark, chunks, params, dims, None)
 
         state, tag = Versions(spark, f"{state_dir}/rounds"), fingerprint(points)
-        if not state.history:
+        if not state.latest:
             chunks = asdict(StagedChunks.write(points, params.chunking, state_dir))
             state.commit({"tag": tag, "params": repr(params), "dims": dims, "chunks": chunks})
         elif not state.find(tag):
@@ -128,7 +147,7 @@ class ChunkedFit:
     def resume(cls, spark: SparkSession, state_dir: str, params: FitParams) -> ChunkedFit:
         """Go on after the last finished round, from nothing but the state folder."""
         state = Versions(spark, f"{state_dir}/rounds")
-        if not state.history:
+        if not state.latest:
             raise FileNotFoundError(f"{state_dir} holds no saved fit")
         setup, *finished = (version.notes for version in state.history)
         if setup["params"] != repr(params):
@@ -149,9 +168,11 @@ class ChunkedFit:
         for chunk, rows in self.chunks.read(self.spark, len(self.rounds), round_no):
             with scratch_scope(self.spark):
                 if self.rounds:
-                    finished = advance(self.rounds[-1].model, chunk, self.params, rows)
+                    points = TablePoints.of(chunk, self.dims, rows)
+                    group = partial(model_group_ids, self.spark)
+                    finished = advance(self.rounds[-1].model, points, self.params, group)
                 else:
-                    finished = seed_round(chunk, self.params, self.dims, rows)
+                    finished = seed_table(chunk, self.params, self.dims, rows)
             if self.state is not None:
                 self.state.commit(describe_round(finished))
             self.rounds.append(finished)
@@ -170,13 +191,7 @@ class ChunkedFit:
     def _members(self, ending: Ending) -> DataFrame:
         """Replay every round's decisions in one parallel scan, instead of a write per round."""
         placed = reduce(DataFrame.union, (self._placed(*wave) for wave in self._waves()))
-        ends = pa.table(
-            {
-                "holder_id": ending.holder_id,
-                "end_tier": tier_names(ending.tier),
-                "end_id": pa.array(ending.cluster_id, mask=ending.tier == IN_RETAINED),
-            }
-        )
+        ends = ending.to_arrow().rename_columns(["holder_id", "end_tier", "end_id"])
         table = self.spark.createDataFrame(ends)
         return joins.lookup(placed, table, "holder_id", at_most=len(ends)).select(
             *placed.drop("chunk", "primary_id", "holder_id").columns,

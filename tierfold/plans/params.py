@@ -25,8 +25,6 @@ class FitParams:
         overcluster: The seed is first split into ``overcluster * k`` groups. A later round
             forms at most that many groups of retained points.
         min_group_size: Seed points in smaller groups are set aside as outliers.
-        max_aside_share: None are, if they would be more than this share of the seed. A low
-            value protects small seeds, in which even ordinary groups are under that size.
         compress_ratio: Retained points are split into this share of their number of groups.
         primary_rule: Test of a point against the primary clusters.
         micro_rule: Test of a rejected point against the micro-clusters.
@@ -40,13 +38,12 @@ class FitParams:
     chunking: Chunking = OrderedChunks(seed_fraction=0.3, chunk_fraction=0.01)
     overcluster: int = 10
     min_group_size: int = 30
-    max_aside_share: float = 1.0
     compress_ratio: float = 0.7
     primary_rule: Rule = PRIMARY_RULE
     micro_rule: Rule = MICRO_RULE
     merge_link: Link = MERGE_LINK
     absorb_rule: Rule = ABSORB_RULE
-    kmeans: Method = KMeans(tolerance=0.04, min_gain=0.05)
+    kmeans: Method = KMeans(tolerance=0.04, min_gain=0.05, tries=1)
     max_micro_clusters: int = 100_000
 
     def __post_init__(self):
@@ -76,8 +73,7 @@ class FitParams:
     def sparse_groups(self, sizes: np.ndarray) -> np.ndarray:
         """Which seed groups are set aside: none, if too few points would be left."""
         sparse = sizes < self.min_group_size
-        aside, total = sizes[sparse].sum(), sizes.sum()
-        return sparse & (total - aside >= self.k and aside <= self.max_aside_share * total)
+        return sparse & (sizes[~sparse].sum() >= self.k)
 
     def pool_groups(self, pooled: int, seeding: bool = False) -> int:
         """Into how many groups this many retained points are compressed."""

@@ -1,67 +1,55 @@
-"""A separate model for every group of points, such as every source, in one job.
+"""A separate model for every group of points, such as every source.
 
-Groups are counted first. The many small ones are each fitted inside a task. A group beyond the size
-limit never meets in one task: it is stored apart and fitted by the distributed operators.
+The models are a table keyed by group, and all groups advance together through the same k-means and
+the same rounds as a single fit. So each gets exactly the result that it would get alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tierfold.concurrency import side_by_side
 from tierfold.functions.scoring import nearest_centre
-from tierfold.model import PointBatch, TierCounts
-from tierfold.operators.assign import IN_PRIMARY, IN_RETAINED, tier_names
-from tierfold.operators.chunks import OrderedChunks
+from tierfold.model import PRIMARY, PointBatch, TierCounts
+from tierfold.operators.assign import IN_PRIMARY
+from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks
 from tierfold.operators.joins import lookup
+from tierfold.operators.keyed import Slice, run_per_group, slices_for
 from tierfold.operators.kmeans import KMeans, Method
 from tierfold.operators.merge import direct_group_ids
-from tierfold.operators.ordering import balanced_by
-from tierfold.operators.tally import REJECTED
-from tierfold.plans import rounds
-from tierfold.plans.fit import fit, primary_or_outlier, round_log
+from tierfold.operators.ordering import with_position
+from tierfold.plans.fit import primary_or_outlier, round_log
 from tierfold.plans.params import FitParams
+from tierfold.plans.rounds import advance, finish, seed_round
+from tierfold.plans.saved_rounds import describe_model, restore_model
 from tierfold.sources.files import scratch_folder
-from tierfold.sources.tables import stage, table_path, write_partitioned, write_table
+from tierfold.sources.tables import stage, write_partitioned
 
-# No task ever holds a group of more than this many values (rows x dimensions).
-MAX_TASK_VALUES = 16_000_000
+# A group whose chunks are small takes this many rounds before its model is stored again.
+ROUNDS_PER_SHELF = 10
 
-# Above this size a group would keep the others waiting, so the largest few are distributed too.
-STRAGGLER_VALUES = 800_000
-MAX_STRAGGLERS = 32
-
-# A fit yields rows for several tables. ``part`` names the table; the others' columns are null.
 _VECTOR = pa.list_(pa.float64())
 _KMEANS_ROWS = pa.schema(
     {
-        "part": pa.string(),
-        "point_id": pa.int64(),
+        **dict.fromkeys(("point_id", "cluster_id", "n"), pa.int64()),
         "k": pa.int32(),
-        "cluster_id": pa.int64(),
-        "n": pa.int64(),
         "centre": _VECTOR,
     }
 )
 _FIT_ROWS = pa.schema(
     {
-        "part": pa.string(),
-        "point_id": pa.int64(),
+        **dict.fromkeys(("point_id", "holder_id", "cluster_id", "n", "points_seen"), pa.int64()),
+        **dict.fromkeys(TierCounts._fields, pa.int64()),
+        **dict.fromkeys(("tier", "progress"), pa.string()),
+        **dict.fromkeys(("sums", "sumsqs"), _VECTOR),
         "round_no": pa.int32(),
-        "tier": pa.string(),
-        "cluster_id": pa.int64(),
-        **{name: pa.int64() for name in ("points_seen", *TierCounts._fields, "n")},
-        "sums": _VECTOR,
-        "sumsqs": _VECTOR,
+        "shelf": pa.int64(),
     }
 )
 
@@ -87,25 +75,24 @@ def kmeans_per_group(
 ) -> GroupKMeans:
     """k-means within every value of ``key``. A label has the group's actual number ``k``."""
 
-    def in_task(members: PointBatch) -> dict[str, pa.Table]:
-        groups = method.fit_batch(members, k)
+    def cluster(own: Slice) -> dict[str, pa.Table]:
+        members = PointBatch.from_arrow(own.rows, dims)
+        groups = method.group(own.points(members, own.state["total"]), k)
         labels = {
             "point_id": members.ids,
             "k": np.full(len(members), len(groups), np.int32),
             "cluster_id": nearest_centre(members.vectors, groups.centres),
         }
-        return {"labels": pa.table(labels), "centres": groups.to_arrow()}
-
-    def distributed(members: DataFrame, rows: int) -> dict[str, DataFrame]:
-        groups = method.fit(members, k, dims, rows)
-        labels = groups.label(members).withColumn("k", F.lit(len(groups)))
-        centres = members.sparkSession.createDataFrame(groups.to_arrow())
-        return {"labels": labels, "centres": centres}
+        return {"labels": pa.table(labels)} | ({} if own.number else {"centres": groups.to_arrow()})
 
-    fitted = _for_each_group(points, key, dims, _KMEANS_ROWS, in_task, distributed)
+    grouped = _grouped(points, key)
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("total"))
+    sizes = stage(sizes.withColumn("slices", slices_for(F.col("total"), dims)))
+    sliced = lookup(grouped, sizes.drop("total"), "group")
+    fitted = run_per_group(sliced, sizes, cluster, _KMEANS_ROWS)
     return GroupKMeans(
-        fitted.where("part = 'labels'").select("point_id", key, "k", "cluster_id"),
-        fitted.where("part = 'centres'").select(key, "cluster_id", "n", "centre"),
+        _part(fitted, "labels", "point_id", "group.*", "k", "cluster_id"),
+        _part(fitted, "centres", "group.*", "cluster_id", "n", "centre"),
     )
 
 
@@ -113,122 +100,102 @@ def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) ->
     """The chunked fit, with ordered chunks, within every value of ``key``."""
     if not isinstance(params.chunking, OrderedChunks):
         raise ValueError("a fit per group takes its chunks in point_id order")
-
-    def distributed(members: DataFrame, rows: int) -> dict[str, DataFrame]:
-        result = fit(members, params, dims)
-        model = members.sparkSession.createDataFrame(result.model.to_arrow())
-        return {"members": result.members, "rounds": result.rounds, "models": model}
-
-    in_task = partial(_fit_in_task, params=params)
-    fitted = _for_each_group(points, key, dims, _FIT_ROWS, in_task, distributed)
+    spark, shelved = points.sparkSession, _shelved(_grouped(points, key), params.chunking, dims)
+    balanced = shelved.hint("rebalance", "shelf")
+    path = write_partitioned(balanced, scratch_folder(spark), "shelves", "shelf")
+    stored = spark.read.schema(shelved.schema).parquet(path)
+    turns = stage(stored.select("shelf", "group", "total", "slices").distinct())
+    shelves = sorted(row.shelf for row in turns.select("shelf").distinct().collect())
+
+    step, results = partial(_take_rounds, params=params, dims=dims), []
+    waiting = turns.selectExpr("group", "shelf", "'' AS progress").limit(0)
+    for shelf in shelves or [SEED_CHUNK]:
+        is_due = F.col("shelf") == shelf
+        states = turns.where(is_due).join(waiting, ["group", "shelf"], "left")
+        results.append(run_per_group(stored.where(is_due), states, step, _FIT_ROWS))
+        handed_on = _part(results[-1], "states", *waiting.columns)
+        waiting = stage(waiting.where(~is_due).union(handed_on))
+
+    fitted = reduce(DataFrame.union, results).withColumn("holder", F.struct("group", "holder_id"))
+    placed = _part(fitted, "members", "point_id", "group", "round_no", "holder", "cluster_id")
+    ends = _part(fitted, "ends", "holder", "tier", "cluster_id AS end_id")
+    members = lookup(placed, ends, "holder").selectExpr(
+        "point_id",
+        "group.*",
+        "round_no",
+        f"coalesce(tier, '{PRIMARY}') AS tier",
+        "coalesce(cluster_id, end_id) AS cluster_id",
+    )
     return GroupFits(
-        fitted.where("part = 'members'").select("point_id", key, "round_no", "tier", "cluster_id"),
-        fitted.where("part = 'rounds'").select(key, "round_no", "points_seen", *TierCounts._fields),
-        fitted.where("part = 'models'").select(key, "tier", "cluster_id", "n", "sums", "sumsqs"),
+        members,
+        _part(fitted, "rounds", "group.*", "round_no", "points_seen", *TierCounts._fields),
+        _part(fitted, "models", "group.*", "tier", "cluster_id", "n", "sums", "sumsqs"),
     )
 
 
-def _for_each_group(
-    points: DataFrame,
-    key: str,
-    dims: int,
-    layout: pa.Schema,
-    in_task: Callable[[PointBatch], dict[str, pa.Table]],
-    distributed: Callable[[DataFrame, int], dict[str, DataFrame]],
-) -> DataFrame:
-    """The rows of every group's fit, in ``layout`` after the key."""
-    spark, folder = points.sparkSession, scratch_folder(points.sparkSession)
-    schema = StructType([points.schema[key], *from_arrow_schema(layout)]).toNullable()
-
-    def fit_small(group: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-        parts = in_task(PointBatch.from_arrow(members, dims).in_id_order())
-        named = [t.append_column("part", pa.repeat(part, len(t))) for part, t in parts.items()]
-        rows = pa.concat_tables([layout.empty_table(), *named], promote_options="default")
-        return rows.add_column(0, key, pa.repeat(group[0], len(rows)))
-
-    def fit_large(number: int, value, rows: int) -> None:
-        path = f"{table_path(folder, 'groups')}/large={number}"
-        parts = distributed(spark.read.schema(points.schema).parquet(path).drop(key), rows)
-        named = [t.withColumns({"part": F.lit(p), key: F.lit(value)}) for p, t in parts.items()]
-        joined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-        typed = joined.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-        write_table(typed, folder, f"fitted-{number}")
-
-    # Wrapped in a struct, a null key joins like any other.
-    points = points.select(key, "point_id", "features")
-    keyed = points.withColumn("group", F.struct(key))
-    large = stage(_large_groups(keyed, dims))
-    listed = sorted(large.select("large", "group.*", "count").collect())
-    if listed:
-        marked = lookup(keyed, large.drop("count"), "group", at_most=len(listed)).drop("group")
-        apart = balanced_by(marked.where("large > 0"), "large", [0, *(row[-1] for row in listed)])
-        write_partitioned(apart, folder, "groups", "large")
-        keyed = marked.where("large IS NULL")
-    small = keyed.select(*points.columns).repartition(_task_count(points), key)
-    fitted = small.groupBy(key).applyInArrow(fit_small, schema)
-    large_fits = (partial(fit_large, *group) for group in listed)
-    side_by_side(spark, [partial(write_table, fitted, folder, "fitted-0"), *large_fits])
-    paths = (table_path(folder, f"fitted-{number}") for number in range(len(listed) + 1))
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _large_groups(keyed: DataFrame, dims: int) -> DataFrame:
-    """The groups to distribute, numbered from 1 in column ``large``, with their ``count``.
-
-    There are at most ``MAX_STRAGGLERS``, or one per ``MAX_TASK_VALUES`` of input.
+def _grouped(points: DataFrame, key: str) -> DataFrame:
+    """Wrapped in a struct, a null key joins like any other."""
+    return points.select(F.struct(key).alias("group"), "point_id", "features")
+
+
+def _part(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return rows.where(F.col("part") == name).selectExpr(*columns)
+
+
+def _shelved(grouped: DataFrame, chunking: OrderedChunks, dims: int) -> DataFrame:
+    """Add the group's ``total``, the point's ``chunk``, its ``shelf`` and that one's ``slices``.
+
+    A shelf is the chunks that one step reads, and has the number of the first.
     """
-    values = F.col("count") * dims
-    sizes = keyed.groupBy("group").count().where(values > min(STRAGGLER_VALUES, MAX_TASK_VALUES))
-    largest_first = Window.orderBy(F.desc("count"), "group")
-    ranked = sizes.withColumn("large", F.row_number().over(largest_first))
-    return ranked.where((F.col("large") <= MAX_STRAGGLERS) | (values > MAX_TASK_VALUES))
-
-
-def _task_count(points: DataFrame) -> int:
-    """A fixed number, since fits cost far more than their bytes tell adaptive coalescing."""
-    spark = points.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, 2 * spark.sparkContext.defaultParallelism)
-
-
-def _fit_in_task(points: PointBatch, params: FitParams) -> dict[str, pa.Table]:
-    """The rounds of :mod:`tierfold.plans.rounds` for a group that one task holds."""
-    points = points[::-1] if params.chunking.descending else points
-    sizes = params.chunking.sizes(len(points))
-    ends = np.cumsum(sizes)
-    seed, *chunks = (points[end - size : end].in_id_order() for size, end in zip(sizes, ends))
-
-    groups = params.kmeans.fit_batch(seed, params.groups)
-    sparse = params.sparse_groups(groups.clusters.n)
-    aside = sparse[nearest_centre(seed.vectors, groups.centres)]
-    primary = params.kmeans.fit_batch(seed[~aside], params.k)
-    pool = params.kmeans.fit_batch(seed[aside], params.pool_groups(aside.sum(), seeding=True))
-    gate = rounds.SeedGate(groups.centres, sparse, primary.centres)
-    done = [rounds.settle_seed(gate, primary.clusters, pool)]
-    for chunk in chunks:
-        model = done[-1].model
-        slots = params.router(model).slots(chunk.vectors)
-        waiting = chunk[slots == REJECTED] + model.retained
-        pool = params.kmeans.fit_batch(waiting, params.pool_groups(len(waiting)))
-        accepted = chunk[slots != REJECTED].as_clusters().regroup(slots[slots != REJECTED])
-        done.append(rounds.settle_round(model, accepted, pool, params, direct_group_ids))
-
-    ending = rounds.finish(done[-1].model, (each.moves for each in done), params.absorb_rule)
-    places = [each.place(chunk.vectors) for each, chunk in zip(done, [seed, *chunks])]
-    tiers = np.concatenate([place.tier for place in places])
-    ids = np.concatenate([place.holder_id for place in places])
-    minor = tiers != IN_PRIMARY
-    end = ending.holder_id.searchsorted(ids[minor])
-    tiers[minor], ids[minor] = ending.tier[end], ending.cluster_id[end]
-    members = {
-        "point_id": np.concatenate([chunk.ids for chunk in (seed, *chunks)]),
-        "round_no": np.repeat(np.arange(1, len(sizes) + 1, dtype=np.int32), sizes),
-        "tier": tier_names(tiers),
-        "cluster_id": pa.array(ids, mask=tiers == IN_RETAINED),
+    numbered, _ = with_position(grouped, "group", chunking.order())
+    extents = numbered.groupBy("group").agg(F.expr("count(*) total"), F.expr("min(pos) first"))
+    seed, step = chunking.seed_and_step(F.col("total"))
+    chunk = chunking.chunk_at(F.col("pos") - F.col("first"), F.col("total"))
+    is_seed = F.col("chunk") == SEED_CHUNK
+    is_alone = is_seed | (slices_for(step * ROUNDS_PER_SHELF, dims) > 1)
+    earlier = F.when(is_alone, 0).otherwise((F.col("chunk") - 1) % ROUNDS_PER_SHELF)
+    return (
+        lookup(numbered, stage(extents), "group")
+        .select(*grouped.columns, "total", chunk.alias("chunk"))
+        .withColumn("slices", slices_for(F.when(is_seed, seed).otherwise(step), dims))
+        .withColumn("shelf", (F.col("chunk") - earlier).cast("long"))
+    )
+
+
+def _take_rounds(own: Slice, params: FitParams, dims: int) -> dict[str, pa.Table]:
+    """The rounds of one shelf. Each slice places its points, and the first hands the model on."""
+    sizes, chunks = params.chunking.sizes(own.state["total"]), own.rows["chunk"].to_numpy()
+    progress = json.loads(own.state["progress"] or '{"counts": [], "moves": []}')
+    model = restore_model(progress["model"], dims) if progress["counts"] else None
+    held, members = PointBatch.from_arrow(own.rows, dims), []
+    for chunk in range(len(progress["counts"]), chunks.max(initial=own.state["shelf"]) + 1):
+        batch = held[chunks == chunk]
+        points = own.points(batch, sizes[chunk])
+        if chunk == SEED_CHUNK:
+            done = seed_round(points, params)
+        else:
+            done = advance(model, points, params, direct_group_ids)
+        model, places = done.model, done.place(batch.vectors)
+        members.append([batch.ids, np.full(len(batch), chunk + 1), places.tier, places.holder_id])
+        progress["counts"].append(model.counts)
+        progress["moves"].append([*done.moves.items()])
+
+    ids, round_nos, tiers, holders = np.hstack(members)
+    placed = {
+        "point_id": ids,
+        "round_no": round_nos.astype(np.int32),
+        "cluster_id": pa.array(holders, mask=tiers != IN_PRIMARY),
+        "holder_id": pa.array(holders, mask=tiers == IN_PRIMARY),
     }
-    counts = [each.model.counts for each in done[:-1]] + [ending.model.counts]
-    return {
-        "members": pa.table(members),
-        "rounds": round_log(counts, sizes),
+    tables = {"members": pa.table(placed)}
+    if own.number:
+        return tables
+    if (next_chunk := len(progress["counts"])) < len(sizes):
+        saved = json.dumps(progress | {"model": describe_model(model)})
+        return tables | {"states": pa.table({"shelf": [next_chunk], "progress": [saved]})}
+    ending = finish(model, map(dict, progress["moves"]), params.absorb_rule)
+    return tables | {
+        "ends": ending.to_arrow(),
+        "rounds": round_log([*progress["counts"][:-1], ending.model.counts], sizes),
         "models": ending.model.to_arrow(),
     }

@@ -1,6 +1,6 @@
 """One round of a fit: seeding a model, or advancing it by a chunk.
 
-A round brings back totals per cluster and a bounded number of rejected points. It records its
+A round brings back totals per cluster and the sample that starts its k-means. It records its
 decisions as centres and id changes, from which any point's place can be worked out again later.
 """
 
@@ -8,15 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierfold.functions.centres import choose_centres
 from tierfold.functions.scoring import Rule, nearest_centre
 from tierfold.model import Clusters, Model, PointBatch
 from tierfold.operators.assign import (
@@ -29,11 +26,21 @@ from tierfold.operators.assign import (
 )
 from tierfold.operators.kmeans import Grouping
 from tierfold.operators.links import Link
-from tierfold.operators.merge import model_group_ids
-from tierfold.operators.tally import tally_with_rejected
+from tierfold.operators.tally import REJECTED, Points
 from tierfold.plans.params import FitParams
 from tierfold.sources.models import ModelError, max_tier_rows
 
+# Gives every micro-cluster the smallest id that it is linked with, directly or through others.
+GroupIds = Callable[[Clusters, Link], np.ndarray]
+
+
+class IdInUseError(ModelError):
+    """New points would be retained, or name a micro-cluster, under ids that the model has."""
+
+    def __init__(self, ids: list[int]):
+        super().__init__(f"point ids {ids} already name micro-clusters or retained points")
+        self.ids = ids
+
 
 @dataclass(frozen=True, eq=False)
 class SeedGate:
@@ -105,78 +112,80 @@ class Round:
         return with_computed(chunk, place, schema, self.model.dims)
 
 
-def seed_round(seed: DataFrame, params: FitParams, dims: int, rows: int | None = None) -> Round:
+def seed_round(seed: Points, params: FitParams) -> Round:
     """Over-cluster the seed, set sparse groups aside, and cluster the two parts separately."""
-    groups = params.kmeans.fit(seed, params.groups, dims, rows)
-    sizes = groups.clusters.n
-    sparse = params.sparse_groups(sizes)
-    dense, pool = seed, params.kmeans.fit_batch(PointBatch.of([], [], dims), 1)
-    if sparse.any():
-        grouped = groups.label(seed.select("point_id", "features"), "group_id")
-        is_aside = F.col("group_id").isin(np.flatnonzero(sparse).tolist())
-        dense, aside = grouped.where(~is_aside), int(sizes[sparse].sum())
-        pool_groups = params.pool_groups(aside, seeding=True)
-        pool = params.kmeans.fit(grouped.where(is_aside), pool_groups, dims, aside)
-    start = primary_start(groups.clusters[~sparse], params.k)
-    primary = params.kmeans.fit(dense, params.k, dims, int(sizes[~sparse].sum()), start)
-    return settle_seed(SeedGate(groups.centres, sparse, primary.centres), primary.clusters, pool)
+    method = params.kmeans
+    groups = method.group(seed, params.groups)
+    sparse = params.sparse_groups(groups.clusters.n)
 
+    def is_sparse(vectors: np.ndarray) -> np.ndarray:
+        return sparse[nearest_centre(vectors, groups.centres)]
 
-def primary_start(dense: Clusters, k: int) -> np.ndarray:
-    """Starting centres from the dense seed groups, which stand in for their points."""
-    return choose_centres(PointBatch(dense.ids, dense.centroids, dense.n.astype(float)), k, seed=0)
+    dense, aside = seed, seed.where(is_sparse, 0)
+    if sparse.any():
+        _, aside = seed.split(lambda vectors: np.where(is_sparse(vectors), REJECTED, 0))
+        dense = seed.where(lambda vectors: ~is_sparse(vectors), seed.rows - aside.rows)
+    pool_groups = params.pool_groups(aside.rows, seeding=True)
+    pool = method.group(aside, pool_groups, method.fine_start(aside, pool_groups))
+    primary = method.group(dense, params.k, method.coarse_start(groups.clusters[~sparse], params.k))
+    model = _checked(Model(primary.clusters, *_compress(pool)), params)
+    gate = SeedGate(groups.centres, sparse, primary.centres)
+    return Round(model, gate, pool.centres, pool.first_ids, {})
 
 
-def advance(model: Model, chunk: DataFrame, params: FitParams, rows: int | None = None) -> Round:
+def advance(model: Model, chunk: Points, params: FitParams, group: GroupIds) -> Round:
     """Route a chunk, add what was accepted, compress the retained points, merge micro-clusters."""
-    spark = chunk.sparkSession
-    rows = chunk.count() if rows is None else rows
-    accepted, rejected = tally_with_rejected(chunk, params.router(model).slots, model.dims, rows)
-    pooled = rows - int(accepted.rows.sum()) + len(model.retained)
-    if isinstance(rejected, PointBatch):
-        pool = params.kmeans.fit_batch(rejected + model.retained, params.pool_groups(pooled))
-    else:
-        waiting = rejected.unionByName(spark.createDataFrame(model.retained.to_arrow()).coalesce(1))
-        pool = params.kmeans.fit(waiting, params.pool_groups(pooled), model.dims, pooled)
-    return settle_round(model, accepted.clusters, pool, params, partial(model_group_ids, spark))
-
-
-def settle_seed(gate: SeedGate, primary: Clusters, pool: Grouping) -> Round:
-    micro, retained = _compress(Clusters.empty(primary.dims), pool)
-    return Round(Model(primary, micro, retained), gate, pool.centres, pool.first_ids, {})
-
-
-def settle_round(
-    model: Model,
-    accepted: Clusters,
-    pool: Grouping,
-    params: FitParams,
-    group: Callable[[Clusters, Link], np.ndarray],
-) -> Round:
-    """The next model, from a chunk's totals per router slot and the groups of its pool."""
     router = params.router(model)
-    to_primary, to_micro = router.split(accepted)
-    micro, retained = _compress(model.micro + to_micro, pool)
+    accepted, rejected = chunk.split(router.slots)
+    waiting = rejected.plus(model.retained)
+    pool = params.kmeans.group(waiting, params.pool_groups(waiting.rows))
+    joined = nearest_centre(model.retained.vectors, pool.centres)
+    _require_free_ids(model, pool, joined)
+
+    to_primary, to_micro = router.split(accepted.clusters)
+    formed, retained = _compress(pool)
+    micro = model.micro + to_micro + formed
+    _require_finite(micro)
     group_ids = group(micro, params.merge_link)
-    merged = Model(model.primary + to_primary, micro.regroup(group_ids), retained)
-    if len(merged.micro) > (limit := min(params.max_micro_clusters, max_tier_rows(model.dims))):
-        raise ModelError(
-            f"{len(merged.micro)} micro-clusters exceed max_micro_clusters={limit}; "
-            "the primary clusters no longer fit the data and should be refitted"
-        )
+    merged = _checked(Model(model.primary + to_primary, micro.regroup(group_ids), retained), params)
 
     moves = dict(zip(micro.ids.tolist(), group_ids.tolist()))
-    joined = pool.first_ids[nearest_centre(model.retained.vectors, pool.centres)].tolist()
-    moves.update(zip(model.retained.ids.tolist(), [moves.get(new, new) for new in joined]))
+    holders = pool.first_ids[joined].tolist()
+    moves.update(zip(model.retained.ids.tolist(), [moves.get(new, new) for new in holders]))
     moves = {old: new for old, new in moves.items() if old != new}
     return Round(merged, router, pool.centres, pool.first_ids, moves)
 
 
-def _compress(micro: Clusters, pool: Grouping) -> tuple[Clusters, PointBatch]:
-    """Groups of two or more join the micro-clusters; lone points stay retained."""
+def _compress(pool: Grouping) -> tuple[Clusters, PointBatch]:
+    """Groups of two or more become micro-clusters. A lone point's exact sum is its vector."""
     groups = pool.clusters.regroup(pool.first_ids)
-    alone = (groups.n == 1) & ~np.isin(groups.ids, micro.ids)
-    return micro + groups[~alone], PointBatch.of(groups.ids[alone], groups.sums[alone], micro.dims)
+    alone = groups.n == 1
+    return groups[~alone], PointBatch.of(groups.ids[alone], groups.sums[alone], groups.dims)
+
+
+def _require_free_ids(model: Model, pool: Grouping, joined: np.ndarray) -> None:
+    """A group may bear an id of the model only if that is a retained point which has joined it."""
+    owners = dict.fromkeys(model.micro.ids.tolist())
+    owners.update(zip(model.retained.ids.tolist(), joined))
+    names = enumerate(pool.first_ids.tolist())
+    if taken := sorted({name for number, name in names if owners.get(name, number) != number}):
+        raise IdInUseError(taken)
+
+
+def _require_finite(clusters: Clusters) -> None:
+    if len(overflowing := clusters.ids[np.isinf(clusters.sumsqs).any(axis=1)]):
+        raise ModelError(f"the squares of cluster {overflowing[0]} overflow; rescale the features")
+
+
+def _checked(model: Model, params: FitParams) -> Model:
+    _require_finite(model.primary)
+    _require_finite(model.micro)
+    if len(model.micro) > (limit := min(params.max_micro_clusters, max_tier_rows(model.dims))):
+        raise ModelError(
+            f"{len(model.micro)} micro-clusters exceed max_micro_clusters={limit}; "
+            "the primary clusters no longer fit the data and should be refitted"
+        )
+    return model
 
 
 class Ending(NamedTuple):
@@ -187,6 +196,11 @@ class Ending(NamedTuple):
     tier: np.ndarray
     cluster_id: np.ndarray
 
+    def to_arrow(self) -> pa.Table:
+        """``holder_id``, ``tier`` and ``cluster_id``, which is null for a retained point."""
+        ids = pa.array(self.cluster_id, mask=self.tier == IN_RETAINED)
+        return pa.table([self.holder_id, tier_names(self.tier), ids], list(self._fields[1:]))
+
 
 def finish(model: Model, moves: Iterable[dict[int, int]], rule: Rule) -> Ending:
     """Absorb the micro-clusters near a primary cluster, and resolve every round's ``moves``.

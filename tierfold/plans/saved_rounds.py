@@ -13,11 +13,25 @@ def _lists(holder, *names: str) -> dict[str, list]:
     return {name: getattr(holder, name).tolist() for name in names}
 
 
+def describe_model(model: Model) -> dict:
+    return {
+        "primary": _lists(model.primary, "ids", "n", "sums", "sumsqs"),
+        "micro": _lists(model.micro, "ids", "n", "sums", "sumsqs"),
+        "retained": _lists(model.retained, "ids", "vectors"),
+    }
+
+
+def restore_model(notes: dict, dims: int) -> Model:
+    return Model(
+        Clusters.of(**notes["primary"], dims=dims),
+        Clusters.of(**notes["micro"], dims=dims),
+        PointBatch.of(**notes["retained"], dims=dims),
+    )
+
+
 def describe_round(finished: Round) -> dict:
     notes = {
-        "primary": _lists(finished.model.primary, "ids", "n", "sums", "sumsqs"),
-        "micro": _lists(finished.model.micro, "ids", "n", "sums", "sumsqs"),
-        "retained": _lists(finished.model.retained, "ids", "vectors"),
+        **describe_model(finished.model),
         "moves": list(finished.moves.items()),
         **_lists(finished, "pool_centres", "pool_ids"),
     }
@@ -30,11 +44,7 @@ def restore_round(notes: dict, previous: Round | None, params: FitParams, dims:
     def centres(name: str) -> np.ndarray:
         return np.array(notes[name], float).reshape(-1, dims)
 
-    model = Model(
-        Clusters.of(**notes["primary"], dims=dims),
-        Clusters.of(**notes["micro"], dims=dims),
-        PointBatch.of(**notes["retained"], dims=dims),
-    )
+    model = restore_model(notes, dims)
     if previous is None:
         sparse = np.array(notes["sparse"], bool)
         gate = SeedGate(centres("group_centres"), sparse, centres("primary_centres"))

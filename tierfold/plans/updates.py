@@ -7,6 +7,8 @@ folder for :func:`tierfold.sources.models.load_model`.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,14 +18,17 @@ from tierfold.functions.scoring import Rule
 from tierfold.model import MICRO, PRIMARY, RETAINED, Clusters, Model
 from tierfold.operators.assign import ABSORB_RULE, absorb, route
 from tierfold.operators.links import Link
-from tierfold.operators.merge import MERGE_LINK, find_groups
+from tierfold.operators.merge import MERGE_LINK, find_groups, model_group_ids
 from tierfold.operators.summaries import add_points, add_summaries
+from tierfold.operators.tally import TablePoints
 from tierfold.operators.validation import last_per_key
 from tierfold.plans.params import FitParams
-from tierfold.plans.rounds import advance
+from tierfold.plans.rounds import IdInUseError, advance
+from tierfold.sources.files import scratch_scope
 from tierfold.sources.models import load_model, load_primary, model_tables
 from tierfold.sources.tables import stage
 from tierfold.sources.text import bad_lines, good_lines, parse_lines
+from tierfold.sources.upserts import PartitionedTable, id_range
 from tierfold.sources.versions import Version, Versions, fingerprint
 
 
@@ -42,17 +47,27 @@ class ModelStore:
     def apply(
         self, chunk: DataFrame, tag: str | None = None, rows: int | None = None, **stamps: int
     ) -> Version:
-        """Run a round on valid points. ``stamps`` become further columns of its log rows."""
+        """Run a round on valid points. ``stamps`` become further columns of its log rows.
+
+        A point that would be kept under an id that the model already uses goes to ``quarantine``.
+        """
         spark = self.versions.spark
-        chunk = chunk.select("point_id", "features")
+        given = chunk = chunk.select("point_id", "features")
         tag = tag or fingerprint(chunk)
         if applied := self.versions.find(tag):
             return applied
 
-        before, round_no = self.model, len(self.versions.history) + 1
-        rows = chunk.count() if rows is None else rows
-        seen = rows + (self.versions.latest.notes["points_seen"] if round_no > 1 else 0)
-        finished = advance(before, chunk, self.params, rows)
+        before, latest, refused = self.model, self.versions.latest, []
+        while True:
+            points = TablePoints.of(chunk, before.dims, rows)
+            try:
+                finished = advance(before, points, self.params, partial(model_group_ids, spark))
+                break
+            except IdInUseError as clash:
+                refused += clash.ids
+                chunk, rows = given.where(~F.col("point_id").isin(refused)), None
+        round_no = latest.number + 1 if latest else 1
+        seen = points.rows + (latest.notes["points_seen"] if latest else 0)
 
         promoted = np.setdiff1d(before.retained.ids, finished.model.retained.ids)
         joined = pa.table({"point_id": promoted, "cluster_id": finished.follow(promoted)})
@@ -69,6 +84,9 @@ class ModelStore:
             "run_merges": merges.coalesce(1),
             "rounds": spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1),
         }
+        if refused:
+            unusable = given.where(F.col("point_id").isin(refused))
+            logs["quarantine"] = unusable.withColumn("reason", F.lit("id_in_use"))
         columns = {name: F.lit(value) for name, value in {"round_no": round_no, **stamps}.items()}
         version = self.versions.commit(
             {"tag": tag, "points_seen": seen},
@@ -132,21 +150,32 @@ def consolidate(
     return versions.commit({"tag": tag}, primary_clusters=grown, micro_clusters=remaining)
 
 
+def loaded_points(versions: Versions) -> PartitionedTable:
+    """The table that :func:`upsert_lines` maintains."""
+    schema = "line_no bigint, point_id bigint, label int, features array<double>"
+    return PartitionedTable(versions, "points", schema, id_range())
+
+
 def upsert_lines(versions: Versions, lines: DataFrame, dims: int) -> Version:
-    """Merge numbered text lines into the table ``points``, where the highest ``line_no`` wins.
+    """Merge numbered text lines into the loaded points, where the highest ``line_no`` wins.
 
     Lines that are not points, or have no id, are appended to ``quarantine``.
     """
+    lines = lines.select("line_no", "line")
     tag = fingerprint(lines)
     if applied := versions.find(tag):
         return applied
-    parsed = parse_lines(lines, dims)
-    points = good_lines(parsed).where("point_id IS NOT NULL")
-    if versions.latest:
-        points = points.unionByName(versions.table("points"))
-    nameless = parsed.where("is_point AND point_id IS NULL").select(*lines.columns)
-    quarantine = bad_lines(parsed, dims).unionByName(
-        nameless.withColumn("reason", F.lit("no_id")), allowMissingColumns=True
-    )
-    newest = last_per_key(points, "point_id", "line_no")
-    return versions.commit({"tag": tag}, points=newest, quarantine=quarantine)
+    with scratch_scope(versions.spark):
+        is_usable = F.col("is_point") & F.col("point_id").isNotNull()
+        unusable_text = F.when(~is_usable, F.col("line"))
+        parsed = stage(parse_lines(lines, dims).withColumn("line", unusable_text))
+        nameless = parsed.where("is_point AND point_id IS NULL").select(*lines.columns)
+        quarantine = bad_lines(parsed, dims).unionByName(
+            nameless.withColumn("reason", F.lit("no_id")), allowMissingColumns=True
+        )
+        return loaded_points(versions).upsert(
+            good_lines(parsed.where(is_usable)),
+            lambda points: last_per_key(points, "point_id", "line_no"),
+            {"tag": tag},
+            quarantine=quarantine,
+        )

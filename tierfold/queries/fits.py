@@ -17,11 +17,10 @@ from tierfold.operators.links import TightUnion
 from tierfold.operators.metrics import contingency, mutual_information, with_stability
 from tierfold.operators.summaries import sums_by_dimension
 from tierfold.operators.validation import invalid_points
-from tierfold.plans.fit import ChunkedFit, fit, round_log
+from tierfold.plans.fit import ChunkedFit, fit, round_log, seed_table
 from tierfold.plans.jobs import fit_table
 from tierfold.plans.params import FitParams
 from tierfold.plans.per_group import fit_per_group
-from tierfold.plans.rounds import seed_round
 from tierfold.plans.updates import ModelStore
 from tierfold.queries import inputs
 from tierfold.queries.inputs import DIMS, EMBEDDING_DIMS, K
@@ -41,7 +40,7 @@ def seed_model(spark: SparkSession, data_dir: str, output_dir: str = "") -> Data
     """Build and save the first model from the leading 30%, and say where each of those went."""
     chunked, sizes = SEED_AND_REST.cut(inputs.points(spark, data_dir))
     seed = stage(chunked.where(F.col("chunk") == SEED_CHUNK).select("point_id", "features"))
-    first = seed_round(seed, FitParams(K), DIMS, sizes[SEED_CHUNK])
+    first = seed_table(seed, FitParams(K), DIMS, sizes[SEED_CHUNK])
     placed = with_nearest_centre(first.placements(seed), first.gate.group_centres, "group_id")
     members = placed.selectExpr("point_id", "int(group_id)", "tier", "cluster_id", "1 AS round_no")
     log = spark.createDataFrame(round_log([first.model.counts], sizes[:1]))
@@ -135,13 +134,8 @@ def fit_order_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_per_source(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
-    """The whole fit within every source, storing each one's labels, round log and model.
-
-    In a source of a few thousand points most seed groups are sparse, and setting them aside would
-    lose whole clusters. So none is set aside where they hold over a quarter of the seed.
-    """
-    params = FitParams(K, max_aside_share=0.25)
-    fits = fit_per_group(inputs.points(spark, data_dir), "source_id", params, DIMS)
+    """The whole fit within every source, storing each one's labels, round log and model."""
+    fits = fit_per_group(inputs.points(spark, data_dir), "source_id", FitParams(K), DIMS)
     output = output_folder(spark, output_dir)
     stored = write_tables(output, labels=fits.labels, rounds=fits.rounds, models=fits.models)
     return stored["labels"].select("point_id", "source_id", "round_no", "cluster_id")
