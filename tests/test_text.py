@@ -8,10 +8,11 @@ import pytest
 
 from tests import support
 from tests.support import rows, running
-from tests.test_fit import assert_round_log
+from tests.test_fit import assert_round_log, expected_rounds
 from tierfold import FitParams, OrderedChunks, cli
 from tierfold.plans import jobs
 from tierfold.queries import runs, text, text_sql
+from tierfold.sources import files
 from tierfold.sources.report import write_report
 from tierfold.sources.text import InvalidLineError, read_lines, write_lines
 
@@ -22,6 +23,10 @@ def text_of(folder):
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
+def parsed_lines(data_dir):
+    return support.run_sql(text_sql.PARSE_POINT_LINES, data_dir).sort_by("line_no").to_pandas()
+
+
 @pytest.fixture
 def points_file(tmp_path):
     lines = [f"{i},0,{100 * (i % 2) + i % 3},{50 * (i % 2) + i % 5}" for i in range(40)]
@@ -58,7 +63,7 @@ def test_report_format(spark, out):
     )
 
 
-@running(text.cluster_text_to_report)
+@running(text.cluster_text_to_report, on=["awkward_dir", "large_dir"])
 def test_report_of_a_text(outcome, data_dir):
     report = outcome.frame("ordinal")
     assert list(report.ordinal) == list(report.index)
@@ -66,7 +71,8 @@ def test_report_of_a_text(outcome, data_dir):
     lines, gap = list(report.line), list(report.line).index("")
     assert (lines[0], lines[gap + 1]) == ("The intermediate results:", "The clustering results:")
 
-    valid = set(support.run_sql(text_sql.PARSE_POINT_LINES, data_dir)["line_no"].to_pylist())
+    truth = parsed_lines(data_dir)
+    valid = set(truth.line_no)
     numbers = sorted(support.stored(data_dir, "point_lines").line_no)
     labels = dict(map(int, line.split(",")) for line in lines[gap + 2 :])
     assert list(labels) == [index for index, number in enumerate(numbers) if number in valid]
@@ -77,6 +83,17 @@ def test_report_of_a_text(outcome, data_dir):
     log = pd.DataFrame([found.groups() for found in counts], columns=names).astype(int)
     assert_round_log(log.eval("points_seen = ds_points + cs_points + rs_points"), len(valid))
     assert log.ds_points.iloc[-1] == sum(label != -1 for label in labels.values())
+    assert len(valid) < 10_000 or support.main_group_nmi(truth.label, [*labels.values()]) >= 0.8
+
+
+@running(text.evaluate_labelled_text, on=["awkward_dir"])
+def test_every_readable_line_is_scored_against_its_label(outcome, data_dir):
+    result, truth = outcome.frame("line_no"), parsed_lines(data_dir)
+    assert result[["line_no", "label"]].equals(truth[["line_no", "label"]])
+    assert list(result.round_no) == expected_rounds(len(truth))
+    labelled, score = result.dropna(), support.stored(outcome.folder, "score")
+    assert list(score.points) == [len(labelled)] and set(result.nmi) == set(score.nmi)
+    assert score.nmi[0] == pytest.approx(support.nmi(labelled.label, labelled.cluster_id))
 
 
 @running(text.text_fit_nmi, on=["large_dir"])
@@ -88,7 +105,10 @@ def test_text_is_clustered_close_to_its_true_groups(outcome, data_dir):
 
 
 def test_clustering_a_file_infers_the_width_and_quarantines(spark, points_file, out):
+    scratch = f"{files.shared_folder(spark)}/tierfold-scratch"
+    staged_before = files.list_names(spark, scratch)
     report = text_of(jobs.cluster_text(spark, points_file, TWO_ROUNDS, out))
+    assert files.list_names(spark, scratch) == staged_before
     labels = dict(map(int, line.split(",")) for line in report.split("results:\n")[2].split())
     assert labels.pop(40) == -1 and len(labels) == 39
     assert all(label == labels[index % 2] for index, label in labels.items())
@@ -123,9 +143,11 @@ def test_scoring_replaces_its_earlier_text(spark, small_dir, awkward_dir, out):
     assert text_of(f"{out}/labels") == "".join(f"{r.line_no},{r.cluster_id}\n" for r in scored)
 
 
-def test_command_line(spark, points_file, awkward_dir, tmp_path):
+def test_command_line(spark, points_file, awkward_dir, tmp_path, capsys):
     model, scores, fitted, finished = (str(tmp_path / name) for name in "abcd")
-    cli.run(spark, ["cluster-text", points_file, "2", model, "--chunk-fraction", "0.5"])
+    options = ["--chunk-fraction", "0.5", "--min-group-size", "1", "--score"]
+    cli.run(spark, ["cluster-text", points_file, "2", model, *options])
+    assert "mutual information: 0.0 over 40 labelled lines" in capsys.readouterr().out
     assert text_of(f"{model}/report").startswith("The intermediate results:\nRound 1: 12,0,0,0\n")
     cli.run(spark, ["score-text", points_file, model, scores])
     assert text_of(f"{scores}/labels").endswith("\n40,-1\n")

@@ -13,6 +13,7 @@ from tierfold.operators.chunks import OrderedChunks
 from tierfold.operators.links import TightUnion
 from tierfold.plans import jobs
 from tierfold.plans.params import FitParams
+from tierfold.sources.tables import table_path
 
 ARGUMENTS = {
     "text": "a file or folder of id,label,x0,x1,... lines",
@@ -25,7 +26,8 @@ ARGUMENTS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    fitting, reading, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    text_options = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    fitting, reading, reporting, scoring = text_options
     for part in ("seed", "chunk"):
         fitting.add_argument(
             f"--{part}-fraction",
@@ -37,9 +39,13 @@ def _parser() -> argparse.ArgumentParser:
         "--mahalanobis", action="store_true", help="use random fifths and Mahalanobis tests instead"
     )
     fitting.add_argument("--max-sigma", type=float, help="merge only into clusters this tight")
+    fitting.add_argument(
+        "--min-group-size", type=int, help="set aside the seed groups with fewer points"
+    )
     fitting.add_argument("--state-dir", help="save every round here, and resume from it")
     reading.add_argument("--strict", action="store_true", help="fail on an unreadable line")
     reporting.add_argument("--single-file", action="store_true", help="write one report file")
+    scoring.add_argument("--score", action="store_true", help="rate the result by the label field")
 
     parser = argparse.ArgumentParser(prog="tierfold")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -50,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(each, type=int if each == "k" else str, help=ARGUMENTS[each])
         added.add_argument("--dims", type=int, help="vector length; by default the commonest")
 
-    command("cluster-text", "cluster text and report", ["text", "k"], fitting, reading, reporting)
+    command("cluster-text", "cluster text and report", ["text", "k"], *text_options)
     command("fit", "cluster a table", ["table", "k"], fitting)
     command("score-text", "label text with a saved model", ["text", "model"], reading)
     command("finish-run", "label and report on a stored run", ["run"], reporting)
@@ -63,6 +69,8 @@ def _params(args: argparse.Namespace) -> FitParams:
         params = FitParams.mahalanobis(args.k)
     if args.max_sigma is not None:
         params = dataclasses.replace(params, merge_link=TightUnion(args.max_sigma))
+    if args.min_group_size is not None:
+        params = dataclasses.replace(params, min_group_size=args.min_group_size)
     return params
 
 
@@ -70,10 +78,13 @@ def run(spark: SparkSession | None, argv: Sequence[str]) -> None:
     """Run one command, in the given session or else in the default one."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tierfold {args.command}").getOrCreate()
-    names = ("dims", "strict", "single_file", "state_dir")
+    names = ("dims", "strict", "single_file", "state_dir", "score")
     options = {name: value for name, value in vars(args).items() if name in names}
     if args.command == "cluster-text":
         jobs.cluster_text(spark, args.text, _params(args), args.output, **options)
+        if args.score:
+            score = spark.read.parquet(table_path(args.output, "score")).first()
+            print(f"normalised mutual information: {score.nmi} over {score.points} labelled lines")
     elif args.command == "fit":
         jobs.fit_table(spark.read.parquet(args.table), _params(args), args.output, **options)
     elif args.command == "score-text":

@@ -7,21 +7,39 @@ from pyspark.sql import functions as F
 
 from tierfold.model import OUTLIER
 from tierfold.operators.assign import predict
+from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.operators.run_logs import label_members, round_counts, with_absorption
 from tierfold.operators.validation import common_length, invalid_points
 from tierfold.plans.fit import ChunkedFit, fit
 from tierfold.plans.params import FitParams
 from tierfold.sources import text
+from tierfold.sources.files import scratch_scope
 from tierfold.sources.models import load_primary
 from tierfold.sources.report import label_lines, write_report
 from tierfold.sources.tables import SCHEMAS, read_table, stage, write_table, write_tables
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files, or a Parquet table of lines that already have their ``line_no``."""
-    if path.rstrip("/").endswith(".parquet"):
+def _is_table(path: str) -> bool:
+    """Lines come as text files, or as a Parquet table in which they have their ``line_no``."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    if _is_table(path):
         return spark.read.schema(SCHEMAS["point_lines"]).parquet(path)
-    return text.read_lines(spark, path)
+    return text.raw_lines(spark, path)
+
+
+def _parsed_lines(spark: SparkSession, path: str, dims: int) -> DataFrame:
+    """Lines parsed and numbered in one staged table, which keeps the text only of bad ones."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        bad_text = F.when(~F.col("is_point"), F.col("line"))
+        return text.parse_lines(lines, dims).withColumn("line", bad_text)
+
+    if _is_table(path):
+        return stage(parse(_lines(spark, path)))
+    return text.read_lines(spark, path, parse)
 
 
 def quarantine_lines(parsed: DataFrame, dims: int, folder: str, strict: bool = False) -> DataFrame:
@@ -42,22 +60,27 @@ def cluster_text(
     strict: bool = False,
     single_file: bool = False,
     state_dir: str | None = None,
+    score: bool = False,
 ) -> str:
     """Cluster the lines of a text in their order, and return the path of the report.
 
     A point is known by its line's position, so the first two fields have no influence. The
-    output folder also gets the quarantine, the labels, the round log and the model.
+    output folder also gets the quarantine, the labels, the round log and the model. With
+    ``score``, it gets the table ``score`` too: the normalised mutual information of the clusters
+    and the second field, and the number of ``points`` in which that field could be read.
     """
     params = k if isinstance(k, FitParams) else FitParams(k)
-    lines = _numbered_lines(spark, input_path)
-    dims = dims or text.common_dims(lines)
-    parsed = text.parse_lines(lines, dims)
-    quarantine_lines(parsed, dims, output, strict)
-    points = stage(text.good_lines(parsed).selectExpr("line_no AS point_id", "features"))
-    run = ChunkedFit.start(points, params, dims, state_dir)
-    if params.k > run.chunks.sizes[0]:
-        raise ValueError(f"K={params.k} exceeds the {run.chunks.sizes[0]} points of the seed")
-    stored = run.complete().save(output)
+    dims, carried = dims or text.common_dims(_lines(spark, input_path)), ["label"] if score else []
+    with scratch_scope(spark):
+        parsed = _parsed_lines(spark, input_path, dims)
+        quarantine_lines(parsed, dims, output, strict)
+        points = text.good_lines(parsed).selectExpr("line_no AS point_id", "features", *carried)
+        run = ChunkedFit.start(points, params, dims, state_dir)
+        if params.k > run.chunks.sizes[0]:
+            raise ValueError(f"K={params.k} exceeds the {run.chunks.sizes[0]} points of the seed")
+        stored = run.complete().save(output, *carried)
+    if score:
+        write_table(mutual_information(contingency(stored["labels"])), output, "score")
     return write_report(stored["rounds"], stored["labels"], "point_id", output, single_file)
 
 
@@ -90,7 +113,7 @@ def score_text(
     Returns a ``status`` for every line: ``accepted``, ``outlier`` or ``invalid``.
     """
     primary = load_primary(spark, model_path, dims)
-    parsed = text.parse_lines(_numbered_lines(spark, input_path), primary.dims)
+    parsed = _parsed_lines(spark, input_path, primary.dims)
     rejected = quarantine_lines(parsed, primary.dims, output, strict)
     labels = stage(predict(text.good_lines(parsed), primary).select("line_no", "cluster_id"))
     text.write_lines(label_lines(labels, "line_no"), ["position"], output, "labels")

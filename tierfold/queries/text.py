@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import coordinates
-from tierfold.operators.metrics import contingency, mutual_information
+from tierfold.operators.ordering import with_position
 from tierfold.plans import jobs
-from tierfold.plans.fit import fit
-from tierfold.plans.params import FitParams
-from tierfold.plans.updates import upsert_lines
+from tierfold.plans.updates import loaded_points, upsert_lines
 from tierfold.queries.inputs import DIMS, K
 from tierfold.sources.files import output_folder
-from tierfold.sources.tables import read_table, stage, table_path, write_table
+from tierfold.sources.tables import read_table, table_path, write_table
 from tierfold.sources.text import good_lines, parse_lines, read_lines, write_lines
 from tierfold.sources.versions import Versions
 from tierfold.streaming.replay import instalments
@@ -41,7 +40,7 @@ def upsert_points_from_lines(
     versions = Versions(spark, output_folder(spark, output_dir))
     for load in instalments(read_table(spark, data_dir, "point_lines"), "line_no", loads):
         upsert_lines(versions, load, DIMS)
-    stored = versions.table("points")
+    stored = loaded_points(versions).read()
     return stored.select("point_id", "line_no", "label", *coordinates("features", DIMS))
 
 
@@ -59,8 +58,20 @@ def cluster_text_to_report(spark: SparkSession, data_dir: str, output_dir: str =
     return read_lines(spark, report).withColumnRenamed("line_no", "ordinal")
 
 
-def text_fit_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_fit_nmi(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Cluster the text, then score the result against the true groups in its second field."""
-    parsed = parse_lines(read_table(spark, data_dir, "point_lines"), DIMS)
-    points = stage(good_lines(parsed).selectExpr("line_no AS point_id", "label", "features"))
-    return mutual_information(contingency(fit(points, FitParams(K), DIMS).labels))
+    output = output_folder(spark, output_dir)
+    jobs.cluster_text(spark, table_path(data_dir, "point_lines"), K, output, dims=DIMS, score=True)
+    return spark.read.parquet(table_path(output, "score"))
+
+
+def evaluate_labelled_text(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Export the lines as text files, cluster and score those, and return each line's outcome."""
+    output, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "point_lines")
+    text = write_lines(lines, ["line_no"], output, "input")
+    jobs.cluster_text(spark, text, K, output, dims=DIMS, score=True)
+    labels, score = (spark.read.parquet(table_path(output, name)) for name in ("labels", "score"))
+    numbered, _ = with_position(lines.select("line_no"), "line_no")
+    nmi = F.lit(score.first().nmi).cast("double").alias("nmi")
+    outcomes = labels.join(numbered, F.col("point_id") == F.col("pos"))
+    return outcomes.select("line_no", "label", "round_no", "cluster_id", nmi)

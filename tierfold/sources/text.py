@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +28,28 @@ def _is_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` from 0 and ``line``, for a text file or a folder of them in name order."""
+def raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of a text file or a folder of them, in no particular order."""
+    return spark.read.schema("line string").text(path, lineSep="\n")
+
+
+def read_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """``line_no`` from 0 and ``line``, for a text file or a folder of them in name order.
+
+    Numbering stages the lines. ``prepare`` can add columns row by row before that happens.
+    """
 
     def file_order(split: Column) -> Column:
         # Spark pads part numbers to five digits only, so part 100000 would sort before 20000.
         padded = F.regexp_replace(split["file_path"], r"/part-(\d{5})-", "/part-0$1-")
         return F.struct(padded, split["file_block_start"])
 
-    text = spark.read.schema("line string").text(path, lineSep="\n")
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_runs(text, split, "line_no", file_order)[0].select("line_no", "line")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    text = prepare(raw_lines(spark, path).select("line", split))
+    numbered, _ = number_runs(text, F.col("split"), "line_no", file_order)
+    return numbered.select("line_no", *text.drop("split").columns)
 
 
 def as_one_line(name: str) -> Column:
