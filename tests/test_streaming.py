@@ -1,5 +1,7 @@
+import shutil
 import time
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tierfold import FitParams
 from tierfold.queries import inputs, streams
 from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
+from tierfold.streaming.corrections import CorrectionStream
 from tierfold.streaming.intake import start_stream
 from tierfold.streaming.models import ModelStream, PrimaryStream
 from tierfold.streaming.monitors import (
@@ -95,31 +98,71 @@ def test_snapshot_equals_brute_force_on_the_saved_logs(spark, outcome, data_dir)
         (ChunkingStream, lambda model: [model.dims, 25], ChunkingStream.chunks),
         (OutlierMonitor, lambda model: [model.primary], OutlierMonitor.hours),
         (AgreementMonitor, lambda model: [model.primary], AgreementMonitor.scores),
+        (CorrectionStream, lambda model: [model.primary], CorrectionStream.history),
     ],
-    ids=["primary", "model", "routing", "chunking", "outliers", "agreement"],
+    ids=["primary", "model", "routing", "chunking", "outliers", "agreement", "corrections"],
 )
 def test_replays_and_batch_boundaries_do_not_matter(
-    spark, awkward_dir, tmp_path, monkeypatch, kind, settings, result
+    spark, awkward_dir, tmp_path, kind, settings, result
 ):
-    monkeypatch.setattr("tierfold.streaming.intake.COMPACT_EVERY", 2)
     arrivals = read_table(spark, awkward_dir, "point_arrivals")
     model = inputs.model(spark, awkward_dir)
     at_once = kind(spark, str(tmp_path / "at_once"), *settings(model))
     at_once.process(arrivals, epoch=0)
-    parts = ["batch_no = 1", "batch_no IN (2, 5)", "batch_no = 7", "batch_no = 9"]
-    for epoch in (0, 0, 1, 1, 2, 3):
+    at_once.close()
+    # Batch 2 is split over three micro-batches, with a replay and restarts in between.
+    delivery = "CASE batch_no WHEN 1 THEN 0 WHEN 2 THEN pmod(delivery_id, 3) ELSE 2 END"
+    for epoch in (0, 0, 1, 2):
         restarted = kind(spark, str(tmp_path / "restarted"), *settings(model))
-        restarted.process(arrivals.where(parts[epoch]), epoch)
+        restarted.process(arrivals.where(f"{delivery} = {epoch}"), epoch)
+    restarted.close()
     one, other = (result(job).drop("features").toArrow() for job in (at_once, restarted))
     support.assert_same_table(other, one)
     invalid = arrivals.count() - len(support.valid_rows(awkward_dir, "point_arrivals"))
     assert restarted.quarantine().count() == invalid
 
 
+def test_stragglers_count_towards_the_last_closed_batch(spark, awkward_dir, out):
+    arrivals = read_table(spark, awkward_dir, "point_arrivals")
+    job = AgreementMonitor(spark, out, inputs.primary(spark, awkward_dir))
+    is_late = "batch_no = 1 AND delivery_id % 2 = 0"
+    job.process(arrivals.where(f"NOT ({is_late})"), epoch=0)
+    job.close()
+    job.process(arrivals.where(is_late), epoch=1)
+    scores = frame(job.scores(), "batch_no")
+    labelled = frame(job.ledger.log("points").dropna(subset="label"), "batch_no")
+    assert list(scores.batch_no) == list(labelled.batch_no.unique())
+    assert scores.points_seen.iloc[-1] == len(labelled)
+    assert support.rows(job.ledger.table("points").select("batch_no").distinct()) == [(9,)]
+    assert job.seen.read().count() == len(support.first_arrivals(awkward_dir))
+
+
+@running(streams.stream_hourly_outliers, on=["medium_dir"])
+def test_every_batch_upserts_only_its_own_days(spark, outcome, data_dir):
+    points = support.first_arrivals(data_dir)
+    touched = points.event_ts.dt.floor("D").groupby(points.batch_no).nunique()
+    versions = Versions(spark, f"{outcome.folder}/state").history
+    written = [len([*Path(v.folder, "hours.parquet").glob("part=*")]) for v in versions]
+    assert written == list(touched) and len(written) == 12
+
+
+def test_a_stream_goes_on_without_its_obsolete_folders(spark, awkward_dir, out):
+    def clear(job):
+        for folder in job.obsolete():
+            shutil.rmtree(folder, ignore_errors=True)
+
+    arrivals = read_table(spark, awkward_dir, "point_arrivals")
+    open_job = partial(ModelStream, spark, out, inputs.model(spark, awkward_dir))
+    job = replay_arrivals(arrivals, f"{out}/landing", open_job, runs=4, after_run=clear)
+    points, _ = follow_batches(awkward_dir)
+    assert list(frame(job.snapshot(), "point_id").direct_id.fillna(-1)) == list(points.direct_id)
+    assert len([*Path(out).rglob("micro_clusters.parquet")]) == 2
+
+
 def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(spark, awkward_dir, out):
     class Crashing(Versions):
         def commit(self, notes, **tables):
-            if len(self.history) == 2:
+            if self.count == 2:
                 raise OSError("made-up failure")
             return super().commit(notes, **tables)
 
@@ -131,6 +174,7 @@ def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(spark, awkward_d
         job.start(landing).awaitTermination()
     job = PrimaryStream(spark, out, primary)
     job.start(landing).awaitTermination()
+    job.close()
     _, expected = follow_batches(awkward_dir)
     assert np.array_equal(job.primary.sums, [expected[i].sums for i in range(10)])
 
@@ -138,15 +182,15 @@ def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(spark, awkward_d
 def test_a_running_stream_takes_new_files_and_can_be_looked_at(spark, awkward_dir, out):
     arrivals, landing = read_table(spark, awkward_dir, "point_arrivals"), f"{out}/landing"
     points, _ = follow_batches(awkward_dir)
-    arrivals.where("batch_no = 1").coalesce(1).write.parquet(landing)
+    arrivals.where("batch_no <= 2").coalesce(1).write.parquet(landing)
     job = ModelStream(spark, out, inputs.model(spark, awkward_dir))
-    query = job.start(landing, every="100 milliseconds")
+    query = job.start(landing, every="100 milliseconds", max_files=1)
     try:
         query.processAllAvailable()
         assert job.snapshot().count() == sum(points.batch_no == 1)
-        arrivals.where("batch_no = 2").coalesce(1).write.mode("append").parquet(landing)
+        arrivals.where("batch_no = 5").coalesce(1).write.mode("append").parquet(landing)
         deadline = time.monotonic() + 120
-        while len(job.state.history) < 2 and time.monotonic() < deadline:
+        while job.state.count < 2 and time.monotonic() < deadline:
             query.processAllAvailable()
         assert max(job.rounds().collect()).points_seen == sum(points.batch_no <= 2)
     finally:
@@ -161,6 +205,7 @@ def test_a_new_checkpoint_loses_and_repeats_no_point(spark, awkward_dir, out):
         stream = spark.readStream.schema(arrivals.schema).parquet(landing)
         writer = stream.writeStream.foreachBatch(job.process)
         start_stream(writer, f"{out}/checkpoint-{number}", every=None).awaitTermination()
+    job.close()
     expected = support.first_arrivals(awkward_dir).point_id
     assert list(frame(job.points(), "point_id").point_id) == list(expected)
 

@@ -14,7 +14,8 @@ from tierfold.queries.inputs import DIMS
 from tierfold.sources.files import output_folder
 from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
-from tierfold.streaming.models import ModelStream, PrimaryStream
+from tierfold.streaming.corrections import CorrectionStream
+from tierfold.streaming.models import ModelStream, PrimaryStream, published_labels
 from tierfold.streaming.monitors import (
     AgreementMonitor,
     ChunkingStream,
@@ -48,7 +49,7 @@ def stream_snapshot_labels(spark: SparkSession, data_dir: str, output_dir: str =
     published = Versions(spark, f"{output}/published")
     publish = partial(ModelStream.publish_labels, target=published)
     _backfill(spark, data_dir, output, ModelStream, model, after_run=publish)
-    return published.table("labels")
+    return published_labels(published).read()
 
 
 def stream_update_primary(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -81,6 +82,14 @@ def stream_running_nmi(spark: SparkSession, data_dir: str, output_dir: str = "")
     return _backfill(spark, data_dir, output_dir, AgreementMonitor, primary).scores()
 
 
+def stream_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """After every batch, each cluster's summary of its points' latest readings, and who moved."""
+    job = _backfill(spark, data_dir, output_dir, CorrectionStream, inputs.primary(spark, data_dir))
+    moves = "moved_in", "moved_out"
+    history = sums_by_dimension(job.history(), ["batch_no", "cluster_id"], *moves)
+    return history.select(*history.drop(*moves).columns, *moves)
+
+
 def stream_text_summaries(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Summaries of the streamed text points per accepting cluster, with -1 for the outliers."""
     output = output_folder(spark, output_dir)

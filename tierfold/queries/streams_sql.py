@@ -1,6 +1,6 @@
 """Batch SQL for the final results of :mod:`tierfold.queries.streams`."""
 
-from tierfold.queries.inputs_sql import ARRIVALS, agreement, predicted, routed, values
+from tierfold.queries.inputs_sql import ARRIVALS, agreement, predicted, routed, valid, values
 from tierfold.queries.summaries_sql import TOTALS
 from tierfold.queries.text_sql import LINE_POINTS
 
@@ -30,6 +30,36 @@ so_far AS (
 SELECT part AS batch_no, points AS points_seen, nmi FROM {agreement("so_far")}
 """
 
+_READINGS = f"""(
+    SELECT delivery_id AS point_id, point_id AS sender_id, batch_no, features
+    FROM point_arrivals WHERE {valid("features")}
+    QUALIFY row_number() OVER (PARTITION BY delivery_id) = 1
+)"""
+
+CORRECTED_SUMMARIES = f"""
+WITH readings AS (SELECT * FROM {predicted(_READINGS)}),
+batches AS (SELECT DISTINCT batch_no AS up_to FROM readings),
+latest AS (
+    SELECT up_to, sender_id, cluster_id, features FROM batches JOIN readings ON batch_no <= up_to
+    QUALIFY row_number() OVER (
+        PARTITION BY up_to, sender_id ORDER BY batch_no DESC, point_id DESC) = 1
+),
+moves AS (
+    SELECT *, lag(cluster_id) OVER (PARTITION BY sender_id ORDER BY up_to) AS came_from FROM latest
+    QUALIFY came_from IS DISTINCT FROM cluster_id
+),
+came AS (SELECT up_to, cluster_id, count(*) AS moved_in FROM moves GROUP BY ALL),
+went AS (SELECT up_to, came_from AS cluster_id, count(*) AS moved_out FROM moves GROUP BY ALL),
+totals AS (SELECT up_to, cluster_id, dim, {TOTALS} FROM {values("latest")} GROUP BY ALL),
+clusters AS (SELECT cluster_id FROM primary_clusters UNION SELECT -1),
+cells AS (SELECT up_to, cluster_id, dim::INT AS dim FROM batches, clusters, range(8) dims(dim))
+SELECT up_to AS batch_no, cluster_id, dim, coalesce(n, 0) AS n,
+       coalesce(sum_x, 0) AS sum_x, coalesce(sum_sq, 0) AS sum_sq,
+       coalesce(moved_in, 0) AS moved_in, coalesce(moved_out, 0) AS moved_out
+FROM cells LEFT JOIN totals USING (up_to, cluster_id, dim)
+LEFT JOIN came USING (up_to, cluster_id) LEFT JOIN went USING (up_to, cluster_id)
+"""
+
 TEXT_SUMMARIES = f"""
 SELECT cluster_id, dim, {TOTALS} FROM {values(predicted(LINE_POINTS))} GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""What all jobs over a queue of arrivals share: quarantine, deduplication and replay safety.
+"""What all jobs over a queue of arrivals share: whole batches, deduplication and replay safety.
 
 The queue may send a point again after any delay, and the earliest valid arrival must win. No
 watermark can promise that, so admitted ids are kept in a Parquet ledger instead of a state store.
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierfold.operators import joins
-from tierfold.operators.validation import first_valid_arrivals, invalid_points
+from tierfold.operators.validation import first_valid_arrivals, invalid_points, valid_points
+from tierfold.sources import files
 from tierfold.sources.files import scratch_scope
-from tierfold.sources.tables import SCHEMAS
+from tierfold.sources.tables import SCHEMAS, stage, table_path
+from tierfold.sources.upserts import PartitionedTable, id_range
 from tierfold.sources.versions import Version, Versions
 
-# The ledger's ids are rewritten as one sorted table after this many micro-batches.
-COMPACT_EVERY = 32
-
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Poll at the interval ``every``; without one, stop after the files that are there now."""
@@ -32,7 +30,7 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -
 
 @dataclass(frozen=True)
 class Admitted:
-    """Points seen for the first time. A replay brings the same points under the same ``tag``."""
+    """The new points of closed batches. A replay brings the same ones under the same ``tag``."""
 
     tag: str
     points: DataFrame
@@ -47,22 +45,28 @@ class Admitted:
 class ArrivalJob(ABC):
     """A job that handles every point of a folder of arrival files exactly once.
 
-    All its state lies under ``folder``. The files of one ``batch_no`` should appear together;
-    a straggler is not lost, but is handled as a batch of its own.
+    All its state lies under ``folder``. A ``batch_no`` may arrive over any number of micro-batches
+    and restarts: it stays open until a higher one appears or :meth:`close` is called. Rows that
+    come later still are not lost, but count towards the last closed batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dims: int):
         self.spark, self.folder, self.dims = spark, folder, dims
         self.ledger = Versions(spark, f"{folder}/ledger")
+        self.seen = PartitionedTable(self.ledger, "ids", "point_id bigint", id_range())
         self.state = Versions(spark, f"{folder}/state")
 
     @abstractmethod
     def handle(self, admitted: Admitted) -> None:
         """Apply new points. Called again with the same tag, it must change nothing."""
 
-    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
-        """Watch a folder, and its subfolders, for Parquet files."""
+    def start(
+        self, landing: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Watch a folder and its subfolders, taking up to ``max_files`` Parquet files at a time."""
         reader = self.spark.readStream.schema(SCHEMAS["point_arrivals"])
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         arrivals = reader.parquet(landing, recursiveFileLookup=True)
         writer = arrivals.writeStream.foreachBatch(self.process)
         return start_stream(writer, f"{self.folder}/checkpoint", every)
@@ -71,40 +75,68 @@ class ArrivalJob(ABC):
         """One micro-batch. Give this to ``foreachBatch`` to read from another kind of source."""
         # Epochs start again from 0 with a new checkpoint, which also has a new query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = f"{query_id or 'manual'}-{epoch}"
-        version = self.ledger.find(tag) or self._admit(arrivals, tag)
-        with scratch_scope(self.spark):
-            self.handle(Admitted(tag, self.ledger.table("points", version)))
+        self._take(arrivals, f"{query_id or 'manual'}-{epoch}", is_last=False)
+
+    def close(self) -> None:
+        """Declare the open batch complete, and handle it. Call this while no query is running."""
+        nothing = self.spark.createDataFrame([], SCHEMAS["point_arrivals"]).limit(0)
+        self._take(nothing, f"close-{self.ledger.count}", is_last=True)
 
     def quarantine(self) -> DataFrame:
         """Every invalid arrival so far, with its ``reason``."""
         return self.ledger.log("quarantine")
 
-    def _admit(self, arrivals: DataFrame, tag: str) -> Version:
-        points = first_valid_arrivals(arrivals, self.dims)
-        tables = {"quarantine": invalid_points(arrivals, self.dims)}
-        if self.ledger.history:
-            seen = self._seen_ids()
-            points = points.join(_narrowed(seen, arrivals), "point_id", "left_anti")
-            if len(self.ledger.history) % COMPACT_EVERY == 0:
-                tables["earlier_ids"] = seen.orderBy("point_id")
-        return self.ledger.commit({"tag": tag}, points=points.select(*arrivals.columns), **tables)
-
-    def _seen_ids(self) -> DataFrame:
-        """The last compacted list of ids, and those admitted since."""
-        history = self.ledger.history
-        compacted = [i for i, version in enumerate(history) if "earlier_ids" in version.schemas]
-        recent = self.ledger.log("points", history[max(compacted, default=0) :]).select("point_id")
-        if not compacted:
-            return recent
-        return recent.union(self.ledger.table("earlier_ids", history[compacted[-1]]))
-
-
-def _narrowed(seen: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Drop seen ids that cannot be among the arrivals, so that the ledger is not shuffled."""
-    rows, low, high = arrivals.agg(F.count("*"), F.min("point_id"), F.max("point_id")).first()
-    # Where ids grow with time, the range lets Parquet skip almost all of the ledger.
-    seen = seen.where(F.col("point_id").between(F.lit(low), F.lit(high)))
-    if rows > joins.MAX_BROADCAST_VALUES:
-        return seen
-    return seen.join(F.broadcast(arrivals.select("point_id")), "point_id", "left_semi")
+    def obsolete(self) -> list[str]:
+        """Folders of the ledger that the job will never read again, and that may be deleted."""
+        older = self.ledger.history[:-2]
+        released = [v for v in older if v.number not in self.ledger.latest.notes["held_in"]]
+        held = [table_path(version.folder, "held") for version in released]
+        return [*self.seen.obsolete(), *self.ledger.obsolete("points"), *held]
+
+    def _take(self, arrivals: DataFrame, tag: str, is_last: bool) -> None:
+        self._handle_latest()
+        if not self.ledger.find(tag):
+            with scratch_scope(self.spark):
+                self._admit(arrivals, tag, is_last)
+            self._handle_latest()
+
+    def _handle_latest(self) -> None:
+        """Handle the last admitted points, unless that is known to have been completed."""
+        latest = self.ledger.latest
+        if latest and not files.exists(self.spark, marker := f"{latest.folder}/_handled"):
+            with scratch_scope(self.spark):
+                self.handle(Admitted(latest.notes["tag"], self.ledger.table("points")))
+            files.publish_text(self.spark, marker, "")
+
+    def _admit(self, arrivals: DataFrame, tag: str, is_last: bool) -> None:
+        """Hold back the rows of the highest batch, and record all others as ready."""
+        before = self.ledger.latest.notes if self.ledger.latest else {}
+        batch_no = F.greatest("batch_no", F.lit(before.get("closed")).cast("int"))
+        numbers = {row[0] for row in arrivals.select(batch_no).distinct().collect()}
+        numbers = sorted({*numbers, before.get("open"), before.get("closed")} - {None})
+        stays_open = numbers and numbers[-1] != before.get("closed") and not is_last
+        open_batch = numbers.pop() if stays_open else None
+
+        valid = valid_points(arrivals, self.dims).withColumn("batch_no", batch_no)
+        is_open, held_in = F.col("batch_no").eqNullSafe(open_batch), before.get("held_in", [])
+        ready = valid.where(~is_open)
+        if held_in and open_batch != before["open"]:
+            held = self.ledger.log("held", [*map(self.ledger.version, held_in)])
+            ready, held_in = ready.unionByName(held), []
+        notes = {
+            "tag": tag,
+            "open": open_batch,
+            "closed": max(numbers, default=None),
+            "held_in": [*held_in, self.ledger.count + 1] if stays_open else [],
+        }
+        quarantine = invalid_points(arrivals, self.dims)
+        self._record(ready, notes, held=valid.where(is_open), quarantine=quarantine)
+
+    def _record(self, ready: DataFrame, notes: dict, **tables: DataFrame) -> Version:
+        """Commit as ``points`` those not seen before. Only their ranges of the ids are read."""
+        parts = self.seen.parts_of(ready)
+        seen = self.seen.read(parts)
+        new = first_valid_arrivals(ready, self.dims).join(seen, "point_id", "left_anti")
+        points = stage(new.select(*ready.columns))
+        ids = seen.union(points.select("point_id"))
+        return self.seen.replace(parts, ids, notes, points=points, **tables)

@@ -9,9 +9,14 @@ from tierfold.functions.scoring import Rule
 from tierfold.model import PRIMARY, Clusters, Model
 from tierfold.operators.assign import PRIMARY_RULE, summarize_accepted
 from tierfold.operators.run_logs import label_members
+from tierfold.operators.tally import TablePoints
+from tierfold.operators.validation import last_per_key
 from tierfold.plans.params import FitParams
 from tierfold.plans.updates import ModelStore
-from tierfold.sources.models import load_primary
+from tierfold.sources.files import scratch_scope
+from tierfold.sources.models import MODEL_TABLES, load_primary
+from tierfold.sources.tables import stage
+from tierfold.sources.upserts import PartitionedTable, id_range
 from tierfold.sources.versions import Versions
 from tierfold.streaming.intake import Admitted, ArrivalJob
 
@@ -22,6 +27,11 @@ ROUNDS_SCHEMA = (
 SNAPSHOT_SCHEMA = "point_id bigint, batch_no int, direct_id bigint, cluster_id bigint"
 
 
+def published_labels(versions: Versions) -> PartitionedTable:
+    """The table that :meth:`ModelStream.publish_labels` maintains."""
+    return PartitionedTable(versions, "labels", SNAPSHOT_SCHEMA, id_range())
+
+
 class PrimaryStream(ArrivalJob):
     """Adds each batch's accepted points to the primary clusters, and saves them after it."""
 
@@ -36,8 +46,8 @@ class PrimaryStream(ArrivalJob):
     def handle(self, admitted: Admitted) -> None:
         for _, rows, batch in admitted.batches():
             if not self.state.find(batch.tag):
-                accepted = summarize_accepted(batch.points, self.primary, self.rule, rows)
-                grown = self.primary + accepted
+                points = TablePoints.of(batch.points, self.dims, rows)
+                grown = self.primary + summarize_accepted(points, self.primary, self.rule)
                 table = self.spark.createDataFrame(grown.to_arrow()).coalesce(1)
                 self.state.commit({"tag": batch.tag}, primary_clusters=table)
                 self.primary = grown
@@ -63,9 +73,9 @@ class ModelStream(ArrivalJob):
 
     def rounds(self) -> DataFrame:
         """The totals after every batch, including the points of the initial model."""
-        if not self.state.history:
+        if not self.state.latest:
             return self.spark.createDataFrame([], ROUNDS_SCHEMA)
-        return self.state.log("rounds")
+        return last_per_key(self.state.log("rounds"), "batch_no", "round_no")
 
     def snapshot(self) -> DataFrame:
         """Labels for all points so far, as if the run ended now. Safe beside the running stream.
@@ -73,7 +83,7 @@ class ModelStream(ArrivalJob):
         ``direct_id`` is the primary cluster that accepted a point on arrival, if one did.
         """
         state = self.state.frozen()
-        if not state.history:
+        if not state.latest:
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
         members, is_direct = state.log("run_members"), F.col("tier") == PRIMARY
         direct = members.where(is_direct).selectExpr(
@@ -91,10 +101,20 @@ class ModelStream(ArrivalJob):
         return direct.unionByName(indirect, allowMissingColumns=True)
 
     def publish_labels(self, target: Versions) -> DataFrame:
-        """Upsert a snapshot into the table ``labels``, keyed by point, and return it as stored."""
-        labels = self.snapshot()
-        if target.latest:
-            others = target.table("labels").join(labels, "point_id", "left_anti")
-            labels = labels.unionByName(others)
-        target.commit({}, labels=labels)
-        return target.table("labels")
+        """Upsert what a snapshot changes into a table keyed by point, and return it as stored."""
+        table, since = published_labels(target), target.latest and target.latest.notes["batch_no"]
+        # A point that a primary cluster took on arrival keeps that label for good.
+        is_final = F.col("direct_id").isNotNull() & (F.col("batch_no") < F.lit(since))
+        may_change = ~is_final.eqNullSafe(True)
+        with scratch_scope(self.spark):
+            current, stored = (rows.where(may_change) for rows in (self.snapshot(), table.read()))
+            changes = stage(current.subtract(stored))
+            parts, newest = table.parts_of(changes), changes.agg(F.max("batch_no")).first()[0]
+            others = table.read(parts).join(changes, "point_id", "left_anti")
+            notes = {"batch_no": max({since, newest} - {None}, default=None)}
+            table.replace(parts, others.union(changes), notes)
+        return table.read()
+
+    def obsolete(self) -> list[str]:
+        """Those of the ledger, and the models before the last two."""
+        return [*super().obsolete(), *self.state.obsolete(*MODEL_TABLES)]

@@ -9,7 +9,9 @@ from tierfold.model import Clusters
 from tierfold.operators.assign import Router, nearest, predict, route
 from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.operators.ordering import with_position
+from tierfold.operators.validation import last_per_key
 from tierfold.sources.tables import stage, table_path
+from tierfold.sources.upserts import PartitionedTable
 from tierfold.streaming.intake import Admitted, ArrivalJob
 
 
@@ -63,34 +65,42 @@ class ChunkingStream(ArrivalJob):
 
 
 class OutlierMonitor(ArrivalJob):
-    """Keeps the outlier share per hour of measurement. Late points correct their own hour."""
+    """Keeps the outlier share per hour of measurement. Late points correct their own hour.
+
+    Every batch is one upsert, which rewrites only the days that it has points for.
+    """
 
-    HOUR = ("event_day", "event_hour")
     COUNTS = ("points", "outliers", "late_points")
+    SCHEMA = "event_day date, event_hour int, points bigint, outliers bigint, late_points bigint"
 
     def __init__(self, spark: SparkSession, folder: str, primary: Clusters):
         super().__init__(spark, folder, primary.dims)
         self.primary = primary
+        self.table = PartitionedTable(self.state, "hours", self.SCHEMA, "unix_date(event_day)")
 
     def handle(self, admitted: Admitted) -> None:
-        if self.state.find(admitted.tag):
-            return
-        changes = nearest(admitted.points.where("event_ts IS NOT NULL"), self.primary).selectExpr(
+        scored = nearest(admitted.points.where("event_ts IS NOT NULL"), self.primary).selectExpr(
+            "batch_no",
             "date(event_ts) AS event_day",
             "hour(event_ts) AS event_hour",
             "1 AS points",
             "int(NOT accepted) AS outliers",
             "int(arrived_ts > event_ts + INTERVAL 1 HOUR) AS late_points",
         )
-        if self.state.latest:
-            changes = changes.union(self.hours().select(*self.HOUR, *self.COUNTS))
-        hours = changes.groupBy(*self.HOUR).agg(*(F.sum(name).alias(name) for name in self.COUNTS))
-        share = F.expr("outliers / points AS outlier_share")
-        hours = hours.select(*self.HOUR, "points", "outliers", share, "late_points")
-        self.state.commit({"tag": admitted.tag}, hours=hours)
+        changes = stage(self._added(scored))
+        for batch_no, _, batch in admitted.batches():
+            if not self.state.find(batch.tag):
+                own = changes.where(F.col("batch_no") == batch_no).drop("batch_no")
+                self.table.upsert(own, self._added, {"tag": batch.tag})
 
     def hours(self) -> DataFrame:
-        return self.state.table("hours")
+        share = "outliers / points AS outlier_share"
+        counts = "points", "outliers", share, "late_points"
+        return self.table.read().selectExpr("event_day", "event_hour", *counts)
+
+    def _added(self, rows: DataFrame) -> DataFrame:
+        keys = rows.drop(*self.COUNTS).columns
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.COUNTS))
 
 
 class AgreementMonitor(ArrivalJob):
@@ -120,4 +130,4 @@ class AgreementMonitor(ArrivalJob):
         )
 
     def scores(self) -> DataFrame:
-        return self.state.log("scores")
+        return last_per_key(self.state.log("scores"), "batch_no", "points_seen")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfold.sources import files
-from tierfold.sources.tables import WRITE_OPTIONS
+from tierfold.sources.tables import SCRATCH_OPTIONS
 from tierfold.sources.text import as_one_line
 from tierfold.streaming.intake import ArrivalJob
 from tierfold.streaming.text import TextSummaryStream
@@ -32,7 +32,7 @@ def instalments(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
 def _deliver(part: DataFrame, folder: str, kind: str) -> None:
     """Write an instalment, unless an earlier attempt at the same backfill has done so."""
     if not files.exists(part.sparkSession, f"{folder}/_SUCCESS"):
-        part.write.options(**WRITE_OPTIONS).format(kind).mode("overwrite").save(folder)
+        part.write.options(**SCRATCH_OPTIONS).format(kind).mode("overwrite").save(folder)
 
 
 def replay_arrivals(
@@ -47,6 +47,8 @@ def replay_arrivals(
         _deliver(part, f"{landing}/instalment-{number}", "parquet")
         job = open_job()
         job.start(landing).awaitTermination()
+        if number == runs - 1:
+            job.close()
         if after_run:
             after_run(job)
     return job
