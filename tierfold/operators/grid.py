@@ -13,6 +13,7 @@ Boxes have the columns ``a_id``, ``a_centre``, ``reach`` (half widths) and ``ban
 
 from __future__ import annotations
 
+import copy
 import math
 from functools import reduce
 
@@ -57,12 +58,22 @@ class Grid:
         self.coarsest = _coarsest_useful_level(axes)
         self.boxes, self.probes = self._box_cells(boxes), probes
         self.broadcast_rows = joins.MAX_BROADCAST_VALUES // width
-        cells = self.boxes.groupBy("band", "level", "cell").count()
-        layers = cells.groupBy("band", "level").agg(
-            F.sum("count").alias("rows"), F.max("count").alias("fullest")
-        )
-        # One row per size class of a double and band: a few thousand at the very most.
-        self.layers = sorted(layers.collect(), key=lambda layer: layer.rows)
+        self.layers = _layers(self.boxes)
+
+    def around(self, ids: DataFrame, at_most: int) -> Grid:
+        """The grid of only those cells that hold a box or a probe with one of some unique ids."""
+
+        def among(rows: DataFrame, key: str, keys: DataFrame, bound: int | None) -> DataFrame:
+            marked = keys.toDF(key).withColumn("is_listed", F.lit(True))
+            return lookup(rows, marked, key, at_most=bound).where("is_listed").drop("is_listed")
+
+        near = copy.copy(self)
+        near.probes = among(self.probes, "b_id", ids, at_most)
+        sides = among(self.boxes, "a_id", ids, at_most), near._probes_in(self.layers)
+        cells = stage(reduce(DataFrame.union, (side.select("cell") for side in sides)).distinct())
+        near.boxes, near.probes = stage(among(self.boxes, "cell", cells, None)), self.probes
+        near.layers = _layers(near.boxes)
+        return near
 
     def candidates(self, skipped: DataFrame | None = None) -> DataFrame:
         """The ``a_`` and ``b_`` columns of every box and probe that share a cell.
@@ -189,6 +200,13 @@ def _columns(rows: DataFrame, side: str) -> list[str]:
     return [name for name in rows.columns if name.startswith(f"{side}_")]
 
 
+def _layers(boxes: DataFrame) -> list[Row]:
+    """One row per size class of a double and band: a few thousand at the very most."""
+    cells = boxes.groupBy("band", "level", "cell").count()
+    sizes = F.sum("count").alias("rows"), F.max("count").alias("fullest")
+    return sorted(cells.groupBy("band", "level").agg(*sizes).collect(), key=lambda row: row.rows)
+
+
 def _boxes_in(boxes: DataFrame, layers: list[Row]) -> DataFrame:
     wanted = f"array_contains({_literal(layers)}, named_struct('band', band, 'level', level))"
     return boxes.where(wanted).drop("reach", "band", "level")

@@ -62,9 +62,17 @@ class MergeGroups:
         return merged.withColumnRenamed("group_id", "cluster_id")
 
 
-def find_groups(summaries: DataFrame, dims: int, link: Link = MERGE_LINK) -> MergeGroups:
-    """Group the clusters that are linked directly or through any chain of others."""
-    edges = link.grid(summaries, dims).connecting_edges(link.claims("a", "b", dims))
+def find_groups(
+    summaries: DataFrame, dims: int, link: Link = MERGE_LINK, after: MergeGroups | None = None
+) -> MergeGroups:
+    """Group the clusters that are linked directly or through any chain of others.
+
+    If the summaries are those ``after`` a merge, only links to a cluster that grew are looked for.
+    """
+    grid = link.grid(summaries, dims)
+    if after is not None:
+        grid = grid.around(after.table.where("cluster_id = group_id")[["group_id"]], after.at_most)
+    edges = grid.connecting_edges(link.claims("a", "b", dims))
     components, at_most = connected_components(edges)
     return MergeGroups(components.toDF("cluster_id", "group_id"), at_most)
 
@@ -78,8 +86,8 @@ def merge_repeatedly(
     the ``final_id`` of every input ``cluster_id``.
     """
     current = summaries.withColumn("last_pass", F.lit(0))
-    passes = []
-    while (groups := find_groups(current, dims, link)).at_most:
+    passes, groups = [], None
+    while (groups := find_groups(current, dims, link, after=groups)).at_most:
         passes.append(groups)
         grew = F.when(F.count("*") > 1, len(passes)).otherwise(F.max("last_pass"))
         merged = add_summaries(groups.attach(current), ["group_id"], dims, grew.alias("last_pass"))
