@@ -8,7 +8,6 @@ import lzma
 import re
 import zlib
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -45,6 +45,15 @@ def test_many_buckets_give_one_shuffle_that_only_the_seed_changes(spark, monkeyp
     assert (reseeded.shard != placed.shard).mean() > 0.7
 
 
+def test_repeated_rows_are_spread_over_all_shards(spark, monkeypatch, any_size):
+    monkeypatch.setattr(sharding, "BUCKET_ROWS", 40)
+    docs = documents(spark, ["text"] * 1200, ids=[max(0, n - 399) for n in range(1200)])
+    placed = frame(shuffle_into_shards(docs, 4), "doc_id")
+    assert_even_and_gapless(placed, 4)
+    assert list(placed.doc_id) == [0] * 400 + list(range(1, 801))
+    assert placed.shard[:400].value_counts().between(70, 130).all()
+
+
 def test_odd_rows_each_get_a_slot_and_nothing_is_overwritten(spark, out):
     docs = unruly_documents(spark)
     stored = write_shards(docs, out, 3)

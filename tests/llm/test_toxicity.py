@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from tests.llm.support import documents, fold, prose, say, table_of, unruly_documents
 from tests.support import frame, rows, running
 from tierfold.llm import queries
