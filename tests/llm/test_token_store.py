@@ -36,14 +36,13 @@ def test_stored_ids_equal_those_of_whole_texts(outcome, data_dir):
 
 @pytest.fixture(scope="module")
 def encoder():
-    return token_store._Encoder(Path(tokenizer_file()).read_text("utf-8"))
+    return token_store._Encoder(Path(tokenizer_file()).read_text("utf-8"), end_id=1)
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([*"aS.,'! \n\x1c\xa0Σ1\u0301", "'s", "<|endoftext|>"]) | st.text()))
 def test_going_word_by_word_changes_no_id(encoder, parts):
-    text = "".join(parts).encode()
-    assert encoder.by_word(text) == encoder.whole(text)
+    assert encoder.can_go_by_word("".join(parts))
 
 
 def test_a_tokenizer_that_keeps_spaces_goes_text_by_text(spark, out):

@@ -20,11 +20,13 @@ PIECE_BYTES = 1 << 20
 GOLDEN = 0x9E3779B97F4A7C15
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches with ``PIECE_BYTES`` in ``column``, exceeded by at most one row."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES
+) -> Batches:
+    """The same rows in batches with ``size`` bytes in ``column``, exceeded by at most one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for first, end in pairwise(run_bounds(starts_of(sizes) // PIECE_BYTES)):
+        for first, end in pairwise(run_bounds(starts_of(sizes) // size)):
             yield batch[first:end]
 
 
@@ -102,13 +104,23 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """Lower-case A-Z and split at ASCII white space."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        """With A-Z in lower case."""
+        return cls.as_written(pc.ascii_lower(texts))
+
+    @classmethod
+    def as_written(cls, texts: pa.Array) -> Words:
+        parts = pc.ascii_split_whitespace(texts.fill_null(""))
         is_word = pc.binary_length(parts.values).to_numpy() > 0
         counts = np.bincount(parts.value_parent_indices().to_numpy()[is_word], minlength=len(texts))
         encoded = parts.values.filter(is_word).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
+    def with_ends(self) -> Words:
+        """The empty word after each text, as the last entry of the vocabulary."""
+        vocabulary = pa.concat_arrays([self.vocabulary, pa.array([""], self.vocabulary.type)])
+        index = np.insert(self.index, np.cumsum(self.counts), len(self.vocabulary))
+        return Words(vocabulary, index, self.counts + 1)
+
     def owners(self) -> np.ndarray:
         """The text that each word stands in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

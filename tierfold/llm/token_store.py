@@ -9,6 +9,8 @@ per range of ids, and ``parts``, which says how many tokens precede each of thos
 from __future__ import annotations
 
 import math
+import string
+import struct
 import zlib
 from dataclasses import dataclass
 from functools import partial
@@ -16,11 +18,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierfold.llm.batches import Batches, as_lists, pieces, split_runs, starts_of
+from tierfold.llm.batches import Batches, Words, as_lists, pieces, split_runs, starts_of
 from tierfold.llm.corpus import identified_texts
 from tierfold.llm.shuffles import with_offset
 from tierfold.operators.joins import lookup
@@ -29,6 +32,9 @@ from tierfold.operators.joins import lookup
 MIN_PART_BYTES = 1 << 20
 MAX_PART_BYTES = 256 << 20
 
+# A task encodes this much text at a time, looking up each distinct word in it once.
+ENCODED_BYTES = 8 << 20
+
 # A task remembers the ids of this many words, if they are no longer than this.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 40
@@ -56,7 +62,8 @@ class Encoding:
         tokenizer_file: A JSON file of the ``tokenizers`` library. Executors need not have it.
         end_id: Appended to every document. No other special token is added.
         by_word: Encode each distinct word once per task, which is several times faster. It suits
-            tokenizers that drop white space and part letters from punctuation; others are refused.
+            tokenizers that fold case, drop white space and make a piece of every run of letters.
+            Others are refused.
     """
 
     tokenizer_file: str
@@ -71,7 +78,7 @@ def write_token_store(docs: DataFrame, folder: str, encoding: Encoding) -> None:
     share one count as one document with the greatest of their texts. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(encoding.tokenizer_file).read_text("utf-8")
-    if encoding.by_word and not _Encoder(definition).can_go_by_word():
+    if encoding.by_word and not _Encoder(definition, encoding.end_id).can_go_by_word():
         raise ValueError(f"{encoding.tokenizer_file} does not encode words independently")
     texts = identified_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
@@ -114,45 +121,70 @@ def _read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Encoder(dict):
-    """Turns UTF-8 into the bytes of its ids. As a dictionary, it remembers them word by word."""
+    """Turns texts into their ids, laid end to end, and the number of ids of each.
+
+    As a dictionary, it maps the UTF-8 of a word to the bytes of its ids.
+    """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, end_id: int):
+        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self[b""] = self.tokenizer.model, _packed([end_id])
+        special = "".join(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        self.punctuation = "".join({*string.punctuation} - {*special}).encode()
 
-    def whole(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [[*self._ids(text), self.end_id] for text in texts.to_pylist()]
+        return np.concatenate(encoded, dtype=TOKEN_ID), np.array([len(ids) for ids in encoded])
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        vocabulary, index, counts = Words.as_written(texts).with_ends()
+        words = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self.__getitem__, words)), pa.binary()).take(index)
+        sizes = np.add.reduceat(pc.binary_length(encoded).to_numpy(), starts_of(counts))
+        ids = np.frombuffer(encoded.buffers()[-1][: sizes.sum()], TOKEN_ID)
+        return ids, sizes // TOKEN_ID.itemsize
 
-    def can_go_by_word(self) -> bool:
-        return self.by_word(_PROBE.encode()) == self.whole(_PROBE.encode())
+    def can_go_by_word(self, text: str = _PROBE) -> bool:
+        texts = pa.array([text])
+        return np.array_equal(self.by_word(texts)[0], self.whole(texts)[0])
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        ids = self.whole(word)
+        stem = word.rstrip(self.punctuation)
+        if stem != word and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if not word.isalpha():
+            ids = _packed(self._ids(word.decode()))
+        elif word.islower():
+            # Already normalised, and a piece of its own.
+            ids = _packed([token.id for token in self.model.tokenize(word.decode())])
+        else:
+            return self[word.lower()]
         if len(self) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def _encode_part(batches: Batches, definition: str, encoding: Encoding) -> Batches:
-    encoder, end = _Encoder(definition), np.array(encoding.end_id, TOKEN_ID).tobytes()
+    encoder = _Encoder(definition, encoding.end_id)
     encode, written = encoder.by_word if encoding.by_word else encoder.whole, 0
-    for batch in pieces(batches):
-        encoded = [encode(text) + end for text in batch["text"].cast(pa.binary()).to_pylist()]
-        lengths = np.array([len(ids) // TOKEN_ID.itemsize for ids in encoded])
+    for batch in pieces(batches, size=ENCODED_BYTES):
+        ids, lengths = encode(batch["text"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "part": batch["part"],
                 "start_in_part": written + starts_of(lengths),
                 "n_tokens": lengths,
-                "ids": as_lists(np.frombuffer(b"".join(encoded), TOKEN_ID), lengths),
+                "ids": as_lists(ids, lengths),
             }
         )
         written += lengths.sum()
