@@ -93,3 +93,4 @@ def test_shares_from_a_true_sample_are_close_and_repeatable(spark):
     shares = sorted(map(tuple, estimate_shares(points, clusters).collect()))
     assert [share for _, share in shares] == pytest.approx([0.44, 0.28, 0.28, 0], abs=0.005)
     assert sorted(map(tuple, estimate_shares(points.coalesce(3), clusters).collect())) == shares
+    assert sorted(map(tuple, estimate_shares(points, clusters, at_most=10**12).collect())) == shares

@@ -24,6 +24,7 @@ from tierfold.operators.assign import (
 from tierfold.operators.joins import lookup
 from tierfold.operators.summaries import with_moments
 from tierfold.operators.tally import TablePoints
+from tierfold.sources.tables import stage
 
 DISTANCE_RULE = Mahalanobis()
 
@@ -222,15 +223,25 @@ def estimate_shares(
     risk: float = 1e-6,
     rule: Rule = PRIMARY_RULE,
     seed: int = 0,
+    at_most: int | None = None,
 ) -> DataFrame:
     """The ``share`` of points per ``cluster_id`` and -1, from a repeatable sample.
 
     By Hoeffding's bound, the chance that any share is off by more than ``error`` is about
-    ``risk``. The sample's size depends on these two, not on the number of points.
+    ``risk``. The sample's size depends on these two, not on the number of points. Given that there
+    are ``at_most`` so many, the points are not counted, unless the sample turns out too small.
     """
     needed = math.log(2 * (len(primary) + 1) / risk) / (2 * error**2)
-    sample = points.where(uniform_hash("point_id", seed) < needed / max(1, points.count()))
-    hits = predict(sample, primary, rule).selectExpr("cluster_id", "1 AS hits")
+
+    def count_sample(rate: float) -> DataFrame:
+        sample = points.where(uniform_hash("point_id", seed) < rate)
+        return predict(sample, primary, rule).groupBy("cluster_id").agg(F.expr("count(*) AS hits"))
+
+    # A tenth more than needed allows for chance, and for a bound that is a little too high.
+    rate = 1.1 * needed / (at_most or points.count() or 1)
+    hits = stage(count_sample(rate))
+    if rate < 1 and (hits.agg(F.sum("hits")).first()[0] or 0) < needed:
+        hits = count_sample(1.1 * needed / (points.count() or 1))
     misses = _cluster_ids(points, np.append(primary.ids, OUTLIER)).selectExpr("cluster_id", "0")
     counts = hits.union(misses).groupBy("cluster_id").agg(F.sum("hits").alias("hits"))
     # The window covers one row per cluster.

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tierfold.functions.workers import freeze_imports
 from tierfold.model import PointBatch
+from tierfold.operators.ordering import MAX_TASK_ROWS
 from tierfold.operators.tally import Partial, Points, Summarise, merge_partials
 from tierfold.sources.tables import stage
 
@@ -73,23 +74,25 @@ def run_per_group(
     states: DataFrame,
     step: Callable[[Slice], dict[str, pa.Table]],
     layout: pa.Schema,
+    rows: int,
 ) -> DataFrame:
     """What ``step`` returns for every slice: the ``group``, the table's name as ``part``, its rows.
 
     Both inputs have a ``group`` that is never null and its number of ``slices``; ``states`` has one
-    row per group. ``layout`` holds the columns of all tables that the step returns.
+    row per group, and ``points`` has ``rows`` rows. ``layout`` holds the columns of all tables that
+    the step returns.
     """
     spark, group = points.sparkSession, states.schema["group"]
     layout = pa.schema([pa.field("part", pa.string()), *layout, *_HANDED_IN])
     schema = StructType([group, *from_arrow_schema(layout)]).toNullable()
     # A fixed number of tasks, since a step costs far more than its bytes tell adaptive coalescing.
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, rows // MAX_TASK_ROWS)
 
-    def attempt(rows: pa.Table, own_state: pa.Table) -> pa.Table:
+    def attempt(own_rows: pa.Table, own_state: pa.Table) -> pa.Table:
         freeze_imports()
         parts = {}
         for state in own_state.to_pylist():
-            own = Slice(rows, state, state["slice"], state["slices"], state["answers"])
+            own = Slice(own_rows, state, state["slice"], state["slices"], state["answers"])
             try:
                 parts = step(own)
             except _PassPending as pending:
@@ -100,9 +103,9 @@ def run_per_group(
         groups = own_state["group"].take(np.zeros(len(result), int))
         return result.add_column(0, "group", groups).combine_chunks()
 
-    def by_slice(rows: DataFrame, number: str):
+    def by_slice(side: DataFrame, number: str):
         # Fresh names for the columns, which the two sides may have from the same table.
-        sliced = rows.toDF(*rows.columns).withColumn("slice", F.expr(number))
+        sliced = side.toDF(*side.columns).withColumn("slice", F.expr(number))
         return sliced.repartition(tasks, "group", "slice").groupBy("group", "slice")
 
     states, results = states.withColumn("answers", F.array().cast("array<binary>")), []

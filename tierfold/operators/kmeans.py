@@ -35,6 +35,9 @@ from tierfold.operators.tally import Points, spread
 
 MAX_STEPS = 300
 
+# A step that would save no more than this share of the cost only undoes rounding, and is not taken.
+ROUNDING_GAIN = 1e-20
+
 # A start among the summaries of an earlier grouping is cheap, so the best of this many is taken.
 COARSE_TRIES = 8
 
@@ -249,7 +252,7 @@ class KMeans(Method):
                 if before and self._is_settled(before, moved / points.rows):
                     fits[k] = before if moved else grouping
                 elif len(grouping) >= k:
-                    if not np.array_equal(grouping.means, grouping.centres):
+                    if grouping.gain > ROUNDING_GAIN * min(grouping.cost, FARTHEST):
                         pending[k], reached[k] = Step(grouping.means, grouping), 0
                 elif len(grouping) > reached.get(k, 0):
                     pending[k], reached[k] = Step(_topped_up(points, grouping, k)), len(grouping)

@@ -89,7 +89,8 @@ def kmeans_per_group(
     sizes = grouped.groupBy("group").agg(F.count("*").alias("total"))
     sizes = stage(sizes.withColumn("slices", slices_for(F.col("total"), dims)))
     sliced = lookup(grouped, sizes.drop("total"), "group")
-    fitted = run_per_group(sliced, sizes, cluster, _KMEANS_ROWS)
+    rows = sizes.agg(F.sum("total")).first()[0] or 0
+    fitted = run_per_group(sliced, sizes, cluster, _KMEANS_ROWS, rows)
     return GroupKMeans(
         _part(fitted, "labels", "point_id", "group.*", "k", "cluster_id"),
         _part(fitted, "centres", "group.*", "cluster_id", "n", "centre"),
@@ -105,14 +106,14 @@ def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) ->
     path = write_partitioned(balanced, scratch_folder(spark), "shelves", "shelf")
     stored = spark.read.schema(shelved.schema).parquet(path)
     turns = stage(stored.select("shelf", "group", "total", "slices").distinct())
-    shelves = sorted(row.shelf for row in turns.select("shelf").distinct().collect())
+    shelves = sorted(stored.groupBy("shelf").count().collect())
 
     step, results = partial(_take_rounds, params=params, dims=dims), []
     waiting = turns.selectExpr("group", "shelf", "'' AS progress").limit(0)
-    for shelf in shelves or [SEED_CHUNK]:
+    for shelf, rows in shelves or [(SEED_CHUNK, 0)]:
         is_due = F.col("shelf") == shelf
         states = turns.where(is_due).join(waiting, ["group", "shelf"], "left")
-        results.append(run_per_group(stored.where(is_due), states, step, _FIT_ROWS))
+        results.append(run_per_group(stored.where(is_due), states, step, _FIT_ROWS, rows))
         handed_on = _part(results[-1], "states", *waiting.columns)
         waiting = stage(waiting.where(~is_due).union(handed_on))
 

@@ -9,6 +9,7 @@ from tierfold.model import Clusters
 from tierfold.operators import diagnostics, metrics
 from tierfold.operators.assign import predict
 from tierfold.queries import inputs
+from tierfold.sources.tables import read_table
 
 SWEPT_LIMITS = (2.0, 2.4, 2.8, 3.0, 3.5, 4.0, 5.0)
 LIMIT_PERCENTS = (50, 90, 95, 99)
@@ -74,7 +75,9 @@ def approx_limit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the points would divide among clusters and outliers, to within half a percent."""
-    return diagnostics.estimate_shares(*_points_and_primary(spark, data_dir), error=0.005)
+    points, primary = _points_and_primary(spark, data_dir)
+    stored_rows = read_table(spark, data_dir, "points").count()
+    return diagnostics.estimate_shares(points, primary, error=0.005, at_most=stored_rows)
 
 
 def daily_centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
