@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -108,13 +107,6 @@ def score_texts(docs: DataFrame, held_out: Column, shape: ModelShape = ModelShap
     return stage_result(docs.sparkSession, train_and_score)
 
 
-def _tokens(texts: pa.Array) -> Words:
-    """The words of each text and then the end token, which is spelled as the empty word."""
-    vocabulary, index, counts = Words.of(texts)
-    ended = np.insert(index, np.cumsum(counts), len(vocabulary))
-    return Words(pa.concat_arrays([vocabulary, pa.array([""], vocabulary.type)]), ended, counts + 1)
-
-
 def _shared_symbols(vocabulary: pa.Array, shape: ModelShape) -> np.ndarray:
     endings = pc.utf8_slice_codeunits(vocabulary, -2).dictionary_encode()
     symbols = 1 + (hash_strings(endings.dictionary) % shape.shared_symbols).astype(np.int32)
@@ -125,7 +117,7 @@ def _count_tokens(texts: DataFrame, shape: ModelShape) -> DataFrame:
     """Per ``token``, a 64-bit hash: its shared ``symbol`` and its count ``n``."""
 
     def count_piece(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        vocabulary, index, _ = _tokens(batch["text"])
+        vocabulary, index, _ = Words.of(batch["text"]).with_ends()
         hashes = hash_strings(vocabulary).view(np.int64)
         return hashes, _shared_symbols(vocabulary, shape), np.bincount(index)
 
@@ -171,7 +163,7 @@ class _Lexicon:
     def encode(self, batches: Batches) -> Batches:
         """Each text's symbols, the sum over its carried tokens, and the ``rare`` other tokens."""
         for batch in pieces(batches):
-            vocabulary, index, lengths = _tokens(batch["text"])
+            vocabulary, index, lengths = Words.of(batch["text"]).with_ends()
             hashes, starts = hash_strings(vocabulary).view(np.int64), starts_of(lengths)
             symbols = _shared_symbols(vocabulary, self.shape).astype(_SYMBOL)
             found, places = _find(hashes, self.own)
@@ -237,7 +229,8 @@ def _train_round(
             shards = batch["shard"].to_numpy()
             for first, end in pairwise(run_bounds(shards)):
                 contexts, symbols, _ = _examples(batch["symbols"][first:end], shape.context)
-                own = replace(model, weights=model.weights.copy())
+                # A plain copy would keep the unpickled dtype, for which np.add.at is far slower.
+                own = replace(model, weights=model.weights.astype(np.float32))
                 random = np.random.default_rng([shape.seed, epoch, shards[first]])
                 own.learn(contexts, symbols, shape.learning_rate, random)
                 if not np.isfinite(own.weights).all():
