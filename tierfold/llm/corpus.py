@@ -58,6 +58,13 @@ def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["listed_id"], how)
 
 
+def with_texts(table: DataFrame, texts: DataFrame, values: int) -> DataFrame:
+    """Join texts to a table of at most so many values. If it is small, no text is shuffled."""
+    if values <= joins.MAX_BROADCAST_VALUES:
+        return texts.join(F.broadcast(table), "doc_id")
+    return having_ids(texts, table).join(table.hint("merge"), "doc_id")
+
+
 def join_side(table: DataFrame, at_most: int) -> DataFrame:
     """Mark a table of scalars for a broadcast if ``at_most`` rows are few, else for a shuffle."""
     is_small = at_most * len(table.columns) <= joins.MAX_BROADCAST_VALUES

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.llm.batches import Batches, Words, pieces, places_in, run_bounds, split_runs
 from tierfold.llm.chaining import Match, Passage, align_chain, chain_matches
-from tierfold.llm.corpus import having_ids, identified_texts, without_ids
+from tierfold.llm.corpus import identified_texts, with_texts, without_ids
 from tierfold.llm.shuffles import group_totals, join_totals, map_groups, salt_of
 from tierfold.sources.tables import stage, stage_result
 
@@ -86,7 +86,8 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         found = _passages(shared, repeats.seed_words, texts, repeats)
 
         doubtful = stage(_doubtful_places(shared, found, repeats.seed_words))
-        around = having_ids(texts, doubtful).join(doubtful, "doc_id")
+        places = doubtful.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+        around = with_texts(places, texts, 2 * doubtful.count())
         shared = _shared_seeds(around.mapInArrow(partial(_long_seeds, repeats=repeats), schema))
         return found.union(_passages(shared, repeats.min_words, texts, repeats)).distinct()
 
@@ -107,7 +108,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     longest = later.union(first).groupBy("doc_id", "start", "is_later").agg(F.expr("max(end) end"))
     listed = F.collect_list(F.struct("start", "end", "is_later")).alias("spans")
     spans = stage(longest.groupBy("doc_id").agg(listed))
-    touched = having_ids(texts, spans).join(spans, "doc_id")
+    touched = with_texts(spans, texts, 2 * len(later.columns) * passages.count())
     untouched = without_ids(texts, spans).selectExpr("doc_id", "0L", "0L", "array()", "text")
     return touched.mapInArrow(_cut_spans, from_arrow_schema(_CLEANED)).union(untouched)
 
@@ -132,15 +133,14 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
 
 
 def _doubtful_places(shared: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
-    """Per document, the ``places`` of seeds that failed somewhere and might have another source."""
+    """Every occurrence of the seeds that failed somewhere and might have another source."""
     spans = found.selectExpr("doc_id AS found_in", "start", "end")
     is_covered = F.expr(f"doc_id = found_in AND start <= at AND at + {seed_words} <= end")
     failed = shared.where("has_rivals AND doc_id != source_id").join(spans, is_covered, "anti")
     marked = shared.where("has_rivals").select("seed", "doc_id", F.lit(False).alias("failed"))
     marked = marked.union(failed.select("seed", "doc_id", F.lit(True)))
     seeds = group_totals(marked, ["seed"], F.max("failed").alias("failed")).where("failed")
-    places = F.collect_list("at").alias("places")
-    return join_totals(shared, seeds, ["seed"]).groupBy("doc_id").agg(places)
+    return join_totals(shared.where("has_rivals"), seeds, ["seed"]).select("doc_id", "at")
 
 
 def _passages(shared: DataFrame, seed_words: int, texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -171,7 +171,7 @@ def _with_excerpts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     ahead of the rows that want it, once for each salt among them.
     """
     salted = wanted.withColumn("salt", salt_of("owner"))
-    copies = having_ids(texts, wanted).join(salted.select("doc_id", "salt").distinct(), "doc_id")
+    copies = with_texts(salted.select("doc_id", "salt").distinct(), texts, 2 * wanted.count())
     queue = salted.unionByName(copies, allowMissingColumns=True).repartition("doc_id", "salt")
     schema = queue.drop("text").withColumn("words", F.lit(None).cast("binary")).schema
     return queue.sortWithinPartitions("doc_id", "salt", "owner").mapInArrow(_cut_excerpts, schema)
