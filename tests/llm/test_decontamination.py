@@ -67,6 +67,13 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_texts_do_not_run_together(s
     assert leak["item_id"] == 5 and texts[1][leak["start"] : leak["end"]] == disguised
 
 
+def test_an_excerpt_as_long_as_a_window_is_found_wherever_it_starts(spark):
+    item = "".join(prose(40, "item"))
+    texts = [f"xyz {item[start : start + 50]} xyz" for start in range(len(item) - 49)]
+    found = find_leaks(documents(spark, texts), benchmark_frame(spark, [(0, item)]))
+    assert found.where("contaminated").count() == len(texts) > 100
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, any_size):
     docs = unruly_documents(spark)
     items = [(1, say(prose(70, "unruly 0"))), (None, say(prose(70, "unruly 2")))]

@@ -46,16 +46,17 @@ class LeakRule:
 
     Attributes:
         window: A benchmark item is cut into windows of this length; a shorter item is one window.
-        stride: The distance between windows. The last one ends with the item.
+        stride: The distance between windows. The last one ends with the item. Up to twice
+            ``edits``, every verbatim excerpt as long as a window is found.
         edits: A document leaks an item if it holds a window with at most this many edits, or
             proportionally fewer for a shorter window.
         shortest: Shorter items occur by chance, and are not searched for.
         q: The length of the counted substrings. It affects only the speed.
     """
 
-    window: int = 64
-    stride: int = 16
-    edits: int = 5
+    window: int = 50
+    stride: int = 8
+    edits: int = 4
     shortest: int = 24
     q: int = 9
 
