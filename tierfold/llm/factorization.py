@@ -13,7 +13,7 @@ from tierfold.llm.batches import places_in, starts_of
 INITIAL_SPREAD = 0.05
 
 # A feature's own record is blended with this many rows of average outcome.
-PRIOR_ROWS = 20
+PRIOR_ROWS = 10
 
 
 class SparseRows(NamedTuple):
@@ -48,7 +48,7 @@ class Training:
     steps: int = 500
     batch_rows: int = 128
     learning_rate: float = 0.2
-    penalty: float = 1.0
+    penalty: float = 0.3
     seed: int = 0
 
 

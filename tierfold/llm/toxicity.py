@@ -29,8 +29,11 @@ HASH_BITS = 22
 # A word also counts by so many of its first letters, which its inflections share.
 STEM_LETTERS = 5
 
+# A stem that recurs is a further term for each of these shares of the text's words that it exceeds.
+RECURRING_SHARES = (0, 0.005, 0.01)
+
 # A term of fewer training texts gets no weights.
-MIN_TEXTS = 3
+MIN_TEXTS = 2
 
 _OUTER_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN]+$"
 _BIAS = -1
@@ -47,7 +50,8 @@ class ToxicityModel:
         """Add ``score``, the probability that the text is toxic, replacing a column of that name.
 
         Rows are scored one by one, so null and repeated ids pass through. A null or empty text gets
-        the score of one without any known term.
+        the score of one without any known term. Texts of any length are scored whole, and an empty
+        table gives no rows.
         """
 
         def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -94,11 +98,18 @@ def _terms(texts: pa.Array) -> SparseRows:
     """The distinct hashes of each text's words and stems, in lower case and without punctuation."""
     words = Words.of(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _OUTER_PUNCTUATION, "")
-    spellings = plain, pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS)
-    hashes = np.array([hash_strings(strings) % 2**HASH_BITS for strings in spellings], np.int64)
-    keys = np.sort(words.owners() << HASH_BITS | hashes.take(words.index, 1), axis=None)
-    owners, terms = np.divmod(keys[run_bounds(keys)[:-1]], 2**HASH_BITS)
-    return SparseRows(terms.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+    owners = words.owners() << HASH_BITS
+
+    def counted(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes = (hash_strings(spellings) % 2**HASH_BITS).astype(np.int64)
+        return np.unique(owners | hashes[words.index], return_counts=True)
+
+    stems, counts = counted(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS))
+    shares = np.where(counts > 1, counts / words.counts[stems >> HASH_BITS], 0)
+    recurring = (stems[shares > share] ^ mark for mark, share in enumerate(RECURRING_SHARES, 1))
+    keys = np.sort(np.concatenate([counted(plain)[0], stems, *recurring]))
+    rows, terms = np.divmod(keys[run_bounds(keys)[:-1]], 2**HASH_BITS)
+    return SparseRows(terms.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
 
 def _numbering(terms: np.ndarray) -> np.ndarray:
