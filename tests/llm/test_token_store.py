@@ -45,6 +45,11 @@ def test_going_word_by_word_changes_no_id(encoder, parts):
     assert encoder.can_go_by_word("".join(parts))
 
 
+def test_every_latin_letter_is_encoded_alike_in_a_plain_word(encoder):
+    words = (f"{letter} a{letter}{letter}B, {letter}'s" for letter in map(chr, range(0x400)))
+    assert encoder.can_go_by_word(" ".join(words))
+
+
 def test_a_tokenizer_that_keeps_spaces_goes_text_by_text(spark, out):
     path, docs = tokenizer_file("byte_bpe_50k.json"), documents(spark, ODD_TEXTS[:10])
     with pytest.raises(ValueError, match="independently"):

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import string
-import struct
 import zlib
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tierfold.llm.batches import Batches, Words, as_lists, pieces, split_runs, starts_of
 from tierfold.llm.corpus import identified_texts
@@ -35,8 +37,8 @@ MAX_PART_BYTES = 256 << 20
 # A task encodes this much text at a time, looking up each distinct word in it once.
 ENCODED_BYTES = 8 << 20
 
-# A task remembers the ids of this many words, if they are no longer than this.
-CACHED_WORDS = 1_000_000
+# A task remembers the ids of this many plain and other words, if they are no longer than this.
+CACHED_WORDS = 700_000
 CACHED_WORD_BYTES = 40
 
 ORC_OPTIONS = {
@@ -51,6 +53,7 @@ ORC_OPTIONS = {
 
 TOKEN_ID = np.dtype("<i4")
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
+_LATIN = range(0x250)
 _PROBE = "Don't  split,\tor join.\r\nÉtés 12, x-ray!, e.g. <|endoftext|>. "
 
 
@@ -120,57 +123,76 @@ def _read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
 
 
-class _Encoder(dict):
-    """Turns texts into their ids, laid end to end, and the number of ids of each.
+class _WordCache(dict):
+    """Remembers what a function makes of words, as the bytes of their ids."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; none for a null."""
+        distinct = words.cast(pa.binary()).dictionary_encode()
+        found = map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array([b"", *found]).take(pc.add(distinct.indices.fill_null(-1), 1))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i", self.encode(word.decode())).tobytes()
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
 
-    As a dictionary, it maps the UTF-8 of a word to the bytes of its ids.
-    """
+
+class _Encoder:
+    """Turns texts into their ids, laid end to end, and the number of ids of each."""
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self[b""] = self.tokenizer.model, _packed([end_id])
         special = "".join(map(str, self.tokenizer.get_added_tokens_decoder().values()))
-        self.punctuation = "".join({*string.punctuation} - {*special}).encode()
+        spellings = dict(_letter_spellings(self.tokenizer))
+        self.punctuation = "".join({*string.punctuation} - {*special})
+        self.letters = "".join(map(chr, spellings))
+        self.of_letters = _WordCache(partial(_ids_of_letters, self.tokenizer.model, spellings))
+        self.of_others = _WordCache(partial(_ids_of_text, self.tokenizer))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [[*self._ids(text), self.end_id] for text in texts.to_pylist()]
-        return np.concatenate(encoded, dtype=TOKEN_ID), np.array([len(ids) for ids in encoded])
+        encoded = [[*_ids_of_text(self.tokenizer, text), self.end_id] for text in texts.to_pylist()]
+        return np.concatenate(encoded, dtype=np.int32), np.array([len(ids) for ids in encoded])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Most words are Latin letters and then punctuation. These two are looked up separately."""
         vocabulary, index, counts = Words.as_written(texts).with_ends()
-        words = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self.__getitem__, words)), pa.binary()).take(index)
+        stems = pc.ascii_rtrim(vocabulary, self.punctuation)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, self.letters), "")
+        heads = self.of_letters(pc.if_else(is_plain, pc.ascii_lower(stems), None))
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, self.letters), vocabulary)
+        entries = pc.binary_join_element_wise(heads, self.of_others(rests), b"")
+        end = pa.array([np.int32(self.end_id).tobytes()])
+        encoded = pa.concat_arrays([entries[:-1], end]).take(index)
         sizes = np.add.reduceat(pc.binary_length(encoded).to_numpy(), starts_of(counts))
-        ids = np.frombuffer(encoded.buffers()[-1][: sizes.sum()], TOKEN_ID)
-        return ids, sizes // TOKEN_ID.itemsize
+        ids = np.frombuffer(encoded.buffers()[-1][: sizes.sum()], np.int32)
+        return ids, sizes // ids.itemsize
 
     def can_go_by_word(self, text: str = _PROBE) -> bool:
         texts = pa.array([text])
         return np.array_equal(self.by_word(texts)[0], self.whole(texts)[0])
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(self.punctuation)
-        if stem != word and stem[-1:].isalpha():
-            return self[stem] + self[word[len(stem) :]]
-        if not word.isalpha():
-            ids = _packed(self._ids(word.decode()))
-        elif word.islower():
-            # Already normalised, and a piece of its own.
-            ids = _packed([token.id for token in self.model.tokenize(word.decode())])
-        else:
-            return self[word.lower()]
-        if len(self) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+def _letter_spellings(tokenizer: Tokenizer) -> Iterator[tuple[int, str]]:
+    """What the tokenizer's model gets to see of each Latin letter that stays in one piece."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    for letter in filter(str.isalpha, map(chr, _LATIN)) if normalizer and splitter else ():
+        if len(parts := splitter.pre_tokenize_str(normalizer.normalize_str(letter))) == 1:
+            yield ord(letter), parts[0][0]
+
+
+def _ids_of_letters(model: Model, spellings: dict[int, str], letters: str) -> list[int]:
+    return [token.id for token in model.tokenize(letters.translate(spellings))]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
+def _ids_of_text(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _encode_part(batches: Batches, definition: str, encoding: Encoding) -> Batches:
