@@ -64,6 +64,15 @@ def test_natural_weights_return_every_odd_row_once(spark):
     assert rows(mixed.where("doc_id > 2").select("n_tokens", "epoch")) == [(1, 0), (1, 0)]
 
 
+@running(queries.temperature_mix, on=("odd_corpus",))
+def test_tiny_sources_beside_a_huge_text_repeat_up_to_the_limit(outcome, data_dir):
+    mixed, docs = outcome.frame("doc_id", "epoch"), table_of(data_dir).to_pandas()
+    largest = docs.source[docs.text.str.len().idxmax()]
+    assert set(mixed.doc_id) >= set(docs.doc_id[docs.source != largest])
+    assert mixed.epoch.max() == 3 and sum(mixed.n_tokens == 60_001) == 1
+    assert list(mixed.n_tokens) == [len(words_of(text)) + 1 for text in mixed.text]
+
+
 @running(queries.temperature_mix, on=("medium_dir",))
 def test_the_mix_is_more_even_than_the_corpus(outcome, data_dir):
     docs, mixed = table_of(data_dir).to_pandas(), outcome.frame("doc_id")

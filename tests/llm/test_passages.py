@@ -1,8 +1,19 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, prose, say, texts_in, unruly_documents, words_of
+from tests.llm.support import (
+    by_id,
+    documents,
+    edited,
+    prose,
+    say,
+    texts_in,
+    unruly_documents,
+    words_of,
+)
 from tests.support import rows, running
 from tierfold.llm import queries
 from tierfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches
@@ -78,6 +89,29 @@ def test_scraps_in_earlier_documents_do_not_hide_a_common_passage(spark, as_if_l
     assert len(stutter) == 300
 
 
+def test_overlapping_quotations_are_covered_and_every_passage_is_true(spark):
+    rng, book = random.Random(0), prose(1500, "book")
+    cuts = [[(rng.randrange(1400), rng.randint(15, 90)) for _ in range(3)] for _ in range(150)]
+    texts = [[word for start, n in own for word in book[start : start + n]] for own in cuts]
+    found = find_passages(documents(spark, [say(words) for words in texts])).collect()
+    for doc_id, source_id, start, end, source_start, source_end, edits in found:
+        pair = texts[doc_id][start:end], texts[source_id][source_start:source_end]
+        assert source_id < doc_id and edit_distance(*pair) <= edits <= (end - start) / 5
+    covered, seen = {(row.doc_id, i) for row in found for i in range(row.start, row.end)}, set()
+    for doc_id, words in enumerate(texts):
+        runs = list(zip(*(words[i:] for i in range(50))))
+        starts = [start for start, run in enumerate(runs) if run in seen]
+        assert {(doc_id, start + i) for start in starts for i in range(16, 34)} <= covered
+        seen.update(runs)
+
+
+def test_nearly_all_lightly_edited_passages_are_found(spark):
+    passages = [prose(100, number) for number in range(200)]
+    copies = [say(prose(9, -n - 1), edited(words, 5, n)) for n, words in enumerate(passages)]
+    found = find_passages(documents(spark, [*map(say, passages), *copies]))
+    assert found.where("source_id = doc_id - 200").select("doc_id").distinct().count() >= 198
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = unruly_documents(spark)
     cleaned = remove_passages(docs, find_passages(docs))

@@ -84,9 +84,10 @@ class Similarity:
 def find_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links lead to, and the document with that id is kept.
-    A text without words is linked with nothing. Rows without ``doc_id`` are left out, and rows that
+    ``component_id`` is the smallest id that links lead to, and the document with that id is kept. A
+    text without words is linked with nothing. Rows without ``doc_id`` are left out, and rows that
     share one count as one document with the greatest of their texts. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     return stage_result(docs.sparkSession, lambda: _classes(identified_texts(docs), similarity))
 

@@ -76,7 +76,9 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     A row also has ``source_start``, ``source_end`` and the ``edits`` between the two. Passages may
     overlap, and repeats within one document are not reported. Rows without ``doc_id`` are left out,
-    and rows that share one count as one document with the greatest of their texts.
+    and rows that share one count as one document with the greatest of their texts. Texts of any
+    length are searched whole; null and empty ones, like an empty table, give no rows. Other columns
+    are ignored.
     """
 
     def search() -> DataFrame:

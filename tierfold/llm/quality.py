@@ -65,7 +65,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """Per input row: ``doc_id``, the measurements of its text, and ``failure_bits``.
 
     Rows are judged one by one, so null and repeated ids pass through. A null or empty text measures
-    0 throughout and fails only ``too_few_words``. Other columns are ignored.
+    0 throughout and fails only ``too_few_words``. Other columns are ignored. Texts of any length
+    are measured whole, and an empty table gives no rows.
     """
     return _with_failure_bits(docs.select("doc_id", _measurements()))
 

@@ -55,7 +55,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, each row's :class:`Finding` list by start, kind and end, without a shuffle.
 
     Rows are scanned one by one, so null and repeated ids pass through, and a null text has no
-    findings. An input column called ``secrets`` is replaced.
+    findings. An input column called ``secrets`` is replaced. Texts of any length are scanned whole,
+    and an empty table gives no rows.
     """
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -27,7 +27,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     The shards' row counts are at most one apart. Rows with nulls get a slot like any other,
     repeated rows are scattered independently of each other, and input columns called ``shard`` or
     ``slot`` are replaced. The result depends on the seed and the rows, but not on their order or
-    partitioning.
+    partitioning. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
