@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards, one stored stage after another.
 
 A stage takes ``(spark, docs, data_dir)``. All but the last return the columns they were given, and
-treat null, empty and repeated rows as their operators describe.
+treat null, empty and repeated rows as their operators describe. Extra columns of any name are
+carried along, texts of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
