@@ -47,6 +47,9 @@ CARRIED_WORDS = 1 << 20
 # A task adds up the word counts of this many pieces of text before passing them on.
 PIECES_PER_COUNT = 32
 
+# A task scores this many tokens at a time, and normalises once for each distinct context in them.
+SCORED_TOKENS = 1_500_000
+
 # Updates are averaged as whole multiples of this, so their sum does not depend on the order.
 UPDATE_UNIT = 2.0**-30
 
@@ -254,7 +257,7 @@ def _scores(
     log_masses = np.log(lexicon.masses)
 
     def predict(batches: Batches) -> Batches:
-        for batch in pieces(batches, "symbols"):
+        for batch in pieces(batches, "symbols", SCORED_TOKENS * _SYMBOL.itemsize):
             contexts, symbols, lengths = _examples(batch["symbols"], model.width)
             terms = model.log_probabilities(contexts, symbols) - log_masses[symbols]
             totals = np.add.reduceat(terms, starts_of(lengths)) / math.log(10)

@@ -64,14 +64,15 @@ class LogBilinear:
         examples = np.empty(len(distinct), int)
         examples[index] = np.arange(len(index))
         predictions = inputs[contexts[examples]].reshape(len(distinct), len(mixing)) @ mixing
-        log_totals = np.empty(len(distinct))
+        log_totals, own, odds = np.empty(len(distinct)), np.empty(len(index)), np.exp(priors)
         for tile in tiles(len(distinct), len(priors)):
             scores = predictions[tile] @ outputs.T
-            scores += priors
             scores -= (highest := scores.max(axis=1, keepdims=True))
-            log_totals[tile] = np.log(np.exp(scores, out=scores).sum(axis=1)) + highest[:, 0]
-        own = np.einsum("ij,ij->i", predictions.take(index, 0), outputs.take(symbols, 0))
-        return own + priors[symbols] - log_totals[index]
+            log_totals[tile] = np.log(np.exp(scores, out=scores) @ odds) + highest[:, 0]
+        for tile in tiles(len(index), self.dims):
+            pairs = predictions.take(index[tile], 0), outputs.take(symbols[tile], 0)
+            own[tile] = np.einsum("ij,ij->i", *pairs) + priors[symbols[tile]]
+        return own - log_totals[index]
 
     def learn(
         self, contexts: np.ndarray, symbols: np.ndarray, rate: float, random: np.random.Generator
