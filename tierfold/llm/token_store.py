@@ -35,10 +35,10 @@ MIN_PART_BYTES = 1 << 20
 MAX_PART_BYTES = 256 << 20
 
 # A task encodes this much text at a time, looking up each distinct word in it once.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 # A task remembers the ids of this many plain and other words, if they are no longer than this.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 40
 
 ORC_OPTIONS = {
