@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import by_id, documents, prose, say, table_of, texts_in, unruly_documents
@@ -13,6 +14,18 @@ def benchmark_frame(spark, items):
     return spark.createDataFrame(list(items), "item_id long, text string").coalesce(1)
 
 
+def index_of(items):
+    batch = pa.record_batch({"item_id": list(range(len(items))), "text": items})
+    windows = pa.Table.from_batches(decontamination._cut_windows([batch], LeakRule()))
+    numbered = windows.append_column("window", pa.array(range(len(windows))))
+    return decontamination._Index(numbered, LeakRule())
+
+
+def items_in(index, text):
+    found = index.search([pa.record_batch({"key": [0], "text": [text]})])
+    return {item_id for batch in found for item_id in batch["item_id"].to_pylist()}
+
+
 def letters(text):
     return "".join(letter.lower()[0] for letter in text or "" if letter.isalnum())
 
@@ -74,6 +87,15 @@ def test_an_excerpt_as_long_as_a_window_is_found_wherever_it_starts(spark):
     assert found.where("contaminated").count() == len(texts) > 100
 
 
+def test_the_padding_around_texts_matches_no_benchmark():
+    items = [say(prose(12, number)) for number in range(300)]
+    indexes = [index_of([item]) for item in items]
+    # The padding is all zeros, and so hashes to the first slot.
+    assert any(index.is_used[0] for index in indexes)
+    for item, index in zip(items, indexes):
+        assert items_in(index, item) == {0} and not items_in(index, "") | items_in(index, "other")
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, any_size):
     docs = unruly_documents(spark)
     items = [(1, say(prose(70, "unruly 0"))), (None, say(prose(70, "unruly 2")))]

@@ -219,6 +219,7 @@ class _Index:
         """The window and first diagonal of a segment's bands that have enough shared q-grams."""
         step, slots = self.rule.band_step, self._slots(text[start : start + SEGMENT + margin])
         hits = np.flatnonzero(self.is_used[slots])
+        hits = hits[text[hits + start] > 0]
         firsts = self.firsts[slots[hits]]
         sizes = self.firsts[slots[hits] + 1] - firsts
         entries = np.repeat(firsts, sizes) + places_in(sizes)
