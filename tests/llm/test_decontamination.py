@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ def least_edits(pattern, text):
 def test_the_filter_loses_nothing_that_full_alignment_finds(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", 400)
     monkeypatch.setattr(decontamination, "SEGMENT", 97)
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", 23)
     rng, rule = random.Random(0), LeakRule(window=30, stride=10, edits=4, shortest=12, q=4)
     items = ["".join(rng.choices("abcdé", k=length)) for length in (11, 12, 19, 30, 31, 55, 70)]
     texts = []
@@ -96,6 +98,19 @@ def test_the_padding_around_texts_matches_no_benchmark():
         assert items_in(index, item) == {0} and not items_in(index, "") | items_in(index, "other")
 
 
+def test_a_phrase_that_all_items_share_takes_bounded_memory():
+    phrase = ["which of the following statements"]
+    items = [say(prose(3, number), phrase, prose(4, -1 - number)) for number in range(1500)]
+    quiz = [say(phrase, prose(2, f"question {number}")) for number in range(60)]
+    index = index_of(items)
+    tracemalloc.start()
+    try:
+        assert items_in(index, say(quiz[:30], items[7:8], quiz[30:])) == {7}
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, any_size):
     docs = unruly_documents(spark)
     items = [(1, say(prose(70, "unruly 0"))), (None, say(prose(70, "unruly 2")))]

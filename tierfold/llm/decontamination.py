@@ -9,8 +9,10 @@ benchmark is indexed in blocks of bounded size, and the documents are scanned wi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,12 @@ from tierfold.sources.tables import stage, stage_result
 # An index, which is sent to every task, holds about this many benchmark characters.
 INDEX_CHARACTERS = 2_000_000
 
-# Shared q-grams are counted over this many characters of text at a time.
+# Q-grams are looked up for this many characters of text at a time, which fit a CPU cache.
 SEGMENT = 1 << 16
 
+# About this many pairs of a text's q-gram and a window's are counted at a time.
+PAIRS_AT_ONCE = 1 << 19
+
 _CODE = np.dtype("<u4")
 
 
@@ -195,51 +200,69 @@ class _Index:
             shifts = margin * np.arange(1, len(counts) + 1)
             text = np.zeros(len(letters) + shifts[-1] + 2 * margin, _CODE)
             text[np.arange(len(letters)) + np.repeat(shifts, counts)] = letters
-            starts = range(0, len(text), SEGMENT)
-            windows, diagonals = np.hstack([self._dense_bands(text, at, margin) for at in starts])
-            edits, ends = np.empty((2, len(windows)), int)
-            for part in tiles(len(windows), 2 * self.rule.band_step):
-                edits[part], ends[part] = self._align(text, windows[part], diagonals[part])
-            is_match = edits <= self.rule.budget(self.lengths[windows])
-            windows, edits, ends = windows[is_match], edits[is_match], ends[is_match]
-
             firsts = starts_of(counts)
-            rows = (firsts + shifts).searchsorted(ends) - 1
-            span = np.array([ends - self.lengths[windows], ends - 1]) - shifts[rows]
-            start, last = origins[span.clip(firsts[rows], (firsts + counts - 1)[rows])]
-            columns = [batch["key"].take(rows), *self.names.take(windows), edits, start, last + 1]
-            names = ["key", "item_id", "window", "edits", "start", "end"]
-            yield from pa.table(columns, names).to_batches()
+            for hits in self._hits(text, margin):
+                windows, edits, ends = self._matches(text, *self._dense_bands(*hits))
+                rows = (firsts + shifts).searchsorted(ends) - 1
+                span = np.array([ends - self.lengths[windows], ends - 1]) - shifts[rows]
+                start, last = origins[span.clip(firsts[rows], (firsts + counts - 1)[rows])]
+                keys, named = batch["key"].take(rows), self.names.take(windows)
+                names = ["key", "item_id", "window", "edits", "start", "end"]
+                yield from pa.table([keys, *named, edits, start, last + 1], names).to_batches()
 
     def _slots(self, letters: np.ndarray) -> np.ndarray:
         hashes = hash_windows(letters.astype(np.uint64), self.rule.q) * np.uint64(GOLDEN)
         return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def _dense_bands(self, text: np.ndarray, start: int, margin: int) -> np.ndarray:
-        """The window and first diagonal of a segment's bands that have enough shared q-grams."""
-        step, slots = self.rule.band_step, self._slots(text[start : start + SEGMENT + margin])
-        hits = np.flatnonzero(self.is_used[slots])
-        hits = hits[text[hits + start] > 0]
-        firsts = self.firsts[slots[hits]]
-        sizes = self.firsts[slots[hits] + 1] - firsts
+    def _hits(self, text: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
+        """The places and slots of a text's indexed q-grams, in overlapping parts.
+
+        A phrase that thousands of items share makes as many pairs of each q-gram, so the parts are
+        sized by their pairs. The padding between texts gives no hits.
+        """
+        segments = []
+        for start in range(0, len(text), SEGMENT):
+            segment = text[start : start + SEGMENT + self.rule.q - 1]
+            slots = self._slots(segment)
+            used = np.flatnonzero(self.is_used[slots])
+            used = used[segment[used] > 0]
+            segments.append([used + start, slots[used]])
+        places, slots = hits = np.hstack(segments)
+        earlier_pairs = starts_of(self.firsts[slots + 1] - self.firsts[slots])
+        for first, end in pairwise(run_bounds(earlier_pairs // PAIRS_AT_ONCE)):
+            yield hits[:, first : places.searchsorted(places[end - 1] + overlap)]
+
+    def _dense_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The window and first diagonal of the bands that have enough shared q-grams."""
+        step, firsts = self.rule.band_step, self.firsts[slots]
+        sizes = self.firsts[slots + 1] - firsts
         entries = np.repeat(firsts, sizes) + places_in(sizes)
-        diagonals = np.repeat(hits + start, sizes) - self.places[entries]
+        diagonals = np.repeat(places, sizes) - self.places[entries]
         keys = (self.owners[entries].astype(np.int64) << 32) + diagonals // step
         keys = np.sort(np.concatenate([keys, keys - 1]))
         bounds = run_bounds(keys)
         keys = keys[bounds[:-1]]
         keys = keys[np.diff(bounds) >= self.least_shared[keys >> 32]]
-        return np.array([keys >> 32, keys % 2**32 * step])
+        return keys >> 32, keys % 2**32 * step
+
+    def _matches(self, text: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The window, edits and end of the bands whose alignment is within the edit budget."""
+        edits, ends = np.empty((2, len(windows)), int)
+        for part in tiles(len(windows), 2 * self.rule.band_step):
+            edits[part], ends[part] = self._align(text, windows[part], diagonals[part])
+        return np.array([windows, edits, ends])[:, edits <= self.rule.budget(self.lengths[windows])]
 
     def _align(
         self, text: np.ndarray, windows: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The edit distance of each window to the best stretch of text in its band, and its end."""
-        band = np.arange(2 * self.rule.band_step)[:, None]
-        costs, final = np.zeros((2, len(band), len(windows)), int)
-        for place, letters in enumerate(self.letters[windows].T):
-            paired = costs + (text[diagonals + band + place] != letters)
-            paired[:-1] = np.minimum(paired[:-1], costs[1:] + 1)
-            costs = np.minimum.accumulate(paired - band) + band
-            np.copyto(final, costs, where=self.lengths[windows] == place + 1)
-        return final.min(axis=0), diagonals + final.argmin(axis=0) + self.lengths[windows]
+        width, lengths = 2 * self.rule.band_step, self.lengths[windows]
+        strips = text[diagonals + np.arange(self.rule.window + width)[:, None]]
+        costs, final = np.zeros((2, width, len(windows)), np.min_scalar_type(len(strips)))
+        for place, letters in enumerate(self.letters[windows].T.copy()):
+            above, costs = costs, costs + (strips[place : place + width] != letters)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for before, cells in pairwise(costs):
+                np.minimum(cells, before + 1, out=cells)
+            np.copyto(final, costs, where=lengths == place + 1)
+        return final.min(axis=0), diagonals + final.argmin(axis=0) + lengths
