@@ -11,7 +11,7 @@ import zlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, texts_in, unruly_documents
+from tests.llm.support import by_id, documents, prose, say, texts_in, unruly_documents
 from tests.support import rows, running
 from tierfold.llm import decoding, queries, secret_scan
 from tierfold.llm.secret_scan import find_secrets, redact, scan_text
@@ -90,6 +90,21 @@ def test_spans_map_back_to_the_characters_that_encode_the_secret():
     assert scan_text("x " + ACCESS.replace("K", "K\u200b")) == [(2, 25, "access", ["unicode"])]
 
 
+def test_unrelated_escapes_in_a_long_page_do_not_use_up_the_allowance(monkeypatch):
+    monkeypatch.setattr(secret_scan, "BASE_ALLOWANCE", 0)
+    escapes = ["/go?to=a%2520b", r'\\\"hi', "&amp;amp;", "soft\u00adhyphen", "Q" * 64 + "\nQQQQ"]
+    page = say(*([escape, *prose(500, escape)] for escape in escapes * 3))
+    assert scan_text(page) == []
+    (found,) = scan_text(f"{page} pass%77ord  &#61;  made-up-value {page}")
+    assert found == (len(page) + 20, len(page) + 33, "assign", ["url", "entity"])
+
+
+def test_wrapped_code_is_joined_although_one_line_holds_an_escape():
+    packed = base64.encodebytes(zlib.compress(say(prose(200, 0), [ASSIGNMENT]).encode())).decode()
+    hidden = packed[:110] + WRAPPERS["entity"](packed[110]) + packed[111:]
+    assert {found.kind for found in scan_text(f"see {hidden}")} == {"assign"}
+
+
 def test_depth_is_not_limited():
     assert len(scan_text("token&" + "amp;" * 1500 + "#61;made-up-value")[0].via) == 1501
 

@@ -43,6 +43,11 @@ _WRAPPED_LINE = re.compile(r"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60
 _BASE64_RUN = re.compile(r"([A-Za-z0-9+/_-]{19,})={0,2}")
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]{28,}")
 
+# A word, in which the line breaks of wrapped code do not count as white space.
+_WORD = re.compile(r"(?:\S{60,}+\r?\n)*\S+", re.ASCII)
+# An assignment has up to three words, so a secret lies within this many of an escape in it.
+_CONTEXT_WORDS = 2
+
 # The magic bytes of gzip and zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile("(\x1f\x8b\x08|x[\x01\x5e\x9c\xda])|(BZh[1-9]1AY)|(\xfd7zXZ\x00)")
 _INFLATE_STEP = 1 << 12
@@ -100,13 +105,42 @@ def _digest(text: str) -> bytes:
 def _substitute(
     pattern: re.Pattern, replace: Callable[[str], str], text: str, _: int
 ) -> Iterator[tuple[str, Locate]]:
-    """The whole text with every match replaced, so that a secret keeps the words around it."""
-    starts, edits = [0], [(0, 0, 0)]
+    """The words around the matches, with every match replaced.
+
+    Layers of the whole text would multiply: one for each combination of its unrelated escapes.
+    """
+    for start, end in _around_matches(pattern, text):
+        decoded, locate = _replaced(pattern, replace, text[start:end], start)
+        if decoded and decoded != text[start:end]:
+            yield decoded, locate
+
+
+def _around_matches(pattern: re.Pattern, text: str) -> list[Span]:
+    """The stretches of words that are within ``_CONTEXT_WORDS`` of a match."""
+    if not (places := [match.start() for match in pattern.finditer(text)]):
+        return []
+    bounds, spans = [0, *(word.start() for word in _WORD.finditer(text)), len(text)], []
+    for place in places:
+        word = bisect_right(bounds, place) - 1
+        start = bounds[max(word - _CONTEXT_WORDS, 0)]
+        end = bounds[min(word + _CONTEXT_WORDS + 1, len(bounds) - 1)]
+        if spans and start <= spans[-1][1]:
+            start, _ = spans.pop()
+        spans.append((start, end))
+    return spans
+
+
+def _replaced(
+    pattern: re.Pattern, replace: Callable[[str], str], stretch: str, offset: int
+) -> tuple[str, Locate]:
+    """A stretch that starts at ``offset`` of its text, with every match replaced."""
+    starts, edits = [0], [(0, offset, offset)]
 
     def edit(match: re.Match) -> str:
         replacement, (new_end, _, old_end) = replace(match[0]), edits[-1]
-        starts.append(new_end + match.start() - old_end)
-        edits.append((starts[-1] + len(replacement), *match.span()))
+        start, end = offset + match.start(), offset + match.end()
+        starts.append(new_end + start - old_end)
+        edits.append((starts[-1] + len(replacement), start, end))
         return replacement
 
     def source_of(place: int) -> Span:
@@ -114,9 +148,10 @@ def _substitute(
         shifted = place - new_end + old_end
         return (old_start, old_end) if place < new_end else (shifted, shifted + 1)
 
-    decoded = pattern.sub(edit, text)
-    if decoded and decoded != text:
-        yield decoded, lambda start, end: (source_of(start)[0], source_of(end - 1)[1])
+    def locate(start: int, end: int) -> Span:
+        return source_of(start)[0], source_of(end - 1)[1]
+
+    return pattern.sub(edit, stretch), locate
 
 
 def _unescape(escape: str) -> str:
