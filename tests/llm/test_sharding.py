@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, texts_in, unruly_documents
 from tests.support import frame, rows, running
-from tierfold.llm import queries, sharding
+from tierfold.llm import copies, queries, sharding
 from tierfold.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
 
@@ -47,6 +47,7 @@ def test_many_buckets_give_one_shuffle_that_only_the_seed_changes(spark, monkeyp
 
 def test_repeated_rows_are_spread_over_all_shards(spark, monkeypatch, any_size):
     monkeypatch.setattr(sharding, "BUCKET_ROWS", 40)
+    monkeypatch.setattr(copies, "COPIES_AT_ONCE", 40)
     docs = documents(spark, ["text"] * 1200, ids=[max(0, n - 399) for n in range(1200)])
     placed = frame(shuffle_into_shards(docs, 4), "doc_id")
     assert_even_and_gapless(placed, 4)
@@ -54,6 +55,12 @@ def test_repeated_rows_are_spread_over_all_shards(spark, monkeypatch, any_size):
     assert placed.shard[:400].value_counts().between(70, 130).all()
 
 
+def test_rows_that_differ_by_a_microsecond_are_not_taken_for_copies(spark):
+    times = "timestamp_micros(id % 2) AS seen", "timestamp_micros(id DIV 2)::timestamp_ntz AS made"
+    docs = spark.range(4).selectExpr("1 AS doc_id", "'text' AS text", *times)
+    assert rows(shuffle_into_shards(docs, 2).drop("shard", "slot")) == rows(docs)
+
+
 def test_odd_rows_each_get_a_slot_and_nothing_is_overwritten(spark, out):
     docs = unruly_documents(spark)
     stored = write_shards(docs, out, 3)

@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfold.llm.corpus import as_records, from_records, join_side, let
+from tierfold.llm.copies import each_copy, with_copy_numbers, with_digest
+from tierfold.llm.corpus import as_records, from_records, let
 from tierfold.llm.shuffles import with_offset
 from tierfold.sources.tables import stage
 
@@ -31,7 +32,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    records = as_records(docs).withColumn("digest", F.unhex(F.sha2(F.to_json("record"), 256)))
+    records = with_digest(as_records(docs))
     totals = F.count("*").alias("copies"), F.sum(F.octet_length("record.text")).alias("size")
     census = stage(records.groupBy("digest").agg(*totals))
     rows, size = (total or 0 for total in census.agg(F.sum("copies"), F.sum("size")).first())
@@ -39,8 +40,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     draw = F.xxhash64(F.lit(seed), "digest", "copy")
     scatter = {"draw": draw, "bucket": F.pmod(draw, F.lit(buckets))}
-    scattered = _with_copy_numbers(records, census.where("copies > 1")).withColumns(scatter)
-    drawn = _each_copy(census).withColumns(scatter)
+    scattered = with_copy_numbers(records, census).withColumns(scatter)
+    drawn = each_copy(census).withColumns(scatter)
     sizes = stage(drawn.groupBy("bucket").agg(F.count("*").alias("n")))
     stretch = F.expr(f"bucket DIV {math.isqrt(buckets)}")
     plans = stage(with_offset(sizes, "n", ["bucket"], stretch)).repartition("bucket")
@@ -68,29 +69,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Data
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def _with_copy_numbers(records: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Add ``copy``, which tells equal rows apart. Only these are shuffled for it, once per task."""
-    as_first = records.withColumn("copy", F.lit(0).cast("long"))
-    if not (count := repeated.count()):
-        return as_first
-    # A digest is as wide as four values.
-    digests = join_side(repeated.select("digest"), 4 * count)
-    equal = records.join(digests, "digest", "semi").groupBy("digest")
-    once = equal.agg(F.first("record").alias("record"), F.count("*").alias("copies"))
-    return as_first.join(digests, "digest", "anti").unionByName(_each_copy(once))
-
-
-def _each_copy(rows: DataFrame) -> DataFrame:
-    """A row for each ``copy`` below ``copies``, of which one task makes at most a bucketful."""
-    return (
-        rows.withColumn("from", F.expr(f"explode(sequence(0, copies - 1, {BUCKET_ROWS}))"))
-        .repartition("digest", "from")
-        .withColumn("to", F.least("copies", F.col("from") + BUCKET_ROWS) - 1)
-        .withColumn("copy", F.explode(F.sequence("from", "to")))
-        .drop("copies", "from", "to")
-    )
-
-
 def fisher_yates(n: Column, seed: Column) -> Column:
     """The place at which each of ``n >= 1`` items ends in an inside-out Fisher-Yates shuffle.
 
