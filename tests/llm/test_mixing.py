@@ -56,6 +56,15 @@ def test_budgets_are_met_by_whole_epochs_and_one_partial_one(spark, skewed, as_i
     assert rows(mix_sources(skewed.repartition(7), temperature).rows) == rows(mix.rows)
 
 
+def test_a_budget_can_end_among_the_copies_of_one_row(spark, any_size):
+    ids, sources = [0] * 900 + list(range(1, 101)), ["hot"] * 900 + ["cold"] * 100
+    docs = documents(spark, ["w w w"] * 1000, ids, sources)
+    mix = mix_sources(docs, Temperature(evenness=1, block_tokens=50))
+    used = dict(rows(mix.rows.groupBy("source").sum("n_tokens")))
+    assert used == dict(rows(mix.plan.select("source", "budget"))) == {"cold": 1600, "hot": 2400}
+    assert mix.rows.select("source", "progress").distinct().count() == 1000
+
+
 def test_natural_weights_return_every_odd_row_once(spark):
     docs = unruly_documents(spark)
     mixed = mix_sources(docs, Temperature(evenness=0), tokens=F.length("text")).rows

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierfold.llm.copies import each_copy, with_copy_numbers, with_digest
 from tierfold.llm.corpus import WORD_PATTERN, as_records, from_records
 from tierfold.llm.shuffles import with_offset
 from tierfold.operators.joins import lookup
@@ -85,9 +86,9 @@ def mix_sources(
     """Resample documents by their ``source``, meeting each budget to within half a document.
 
     ``tokens`` defaults to the words of the text plus one; a null or smaller count is taken as 1. A
-    null source is a source of its own. Rows equal in id, source, text and tokens are read together.
-    Input columns that have the name of an added one are replaced. An empty table gives an empty
-    mix.
+    null source is a source of its own. Every row is a document, so null and shared ids make no
+    difference, and repeated rows are drawn independently of each other. Input columns that have the
+    name of an added one are replaced. An empty table gives an empty mix.
     """
     plan, readings = _mix(docs, temperature, tokens)
     return Mix(plan, from_records(readings, "n_tokens", "weight", "epoch", "progress"))
@@ -101,15 +102,15 @@ def resample(docs: DataFrame, temperature: Temperature = Temperature()) -> DataF
 def _mix(
     docs: DataFrame, temperature: Temperature, tokens: Column | None
 ) -> tuple[DataFrame, DataFrame]:
-    identity = ["doc_id", "source", "text"] + ([] if tokens is None else [tokens])
-    key = F.struct("doc_id", F.xxhash64(F.lit(temperature.seed), *identity).alias("draw"))
-    keys = key.alias("key"), F.struct("source").alias("origin")
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) + 1 if tokens is None else tokens
-    sized = stage(docs.select(*keys, F.greatest(tokens.cast("long"), F.lit(1)).alias("n_tokens")))
-    totals = stage(sized.groupBy("origin").agg(F.sum("n_tokens").alias("tokens")))
+    size = F.greatest(tokens.cast("long"), F.lit(1)).alias("size")
+    records = with_digest(as_records(docs, F.struct("source").alias("origin"), size))
+    census = stage(records.groupBy("digest", "origin", "size").agg(F.count("*").alias("copies")))
+    totals = stage(census.groupBy("origin").agg(F.expr("sum(size * copies) AS tokens")))
     plan = _plan(totals, temperature)
-    readings = _readings(sized, plan, temperature)
-    rows = as_records(docs, *keys).join(readings.hint("merge"), ["key", "origin"])
+    readings = _readings(each_copy(census), plan, temperature)
+    numbered = with_copy_numbers(records.select("record", "digest"), census)
+    rows = numbered.join(readings.hint("merge"), ["digest", "copy"])
     return plan.select("origin.source", *plan.columns[1:]), rows
 
 
@@ -131,12 +132,12 @@ def _plan(totals: DataFrame, temperature: Temperature) -> DataFrame:
 
 
 def _readings(sized: DataFrame, plan: DataFrame, temperature: Temperature) -> DataFrame:
-    """One row per key and epoch in which its middle falls within the source's budget."""
-    distinct = sized.groupBy("key", "origin", "n_tokens").agg(F.sum("n_tokens").alias("size"))
-    block = F.pmod("key.draw", F.ceil(F.col("tokens") / temperature.block_tokens))
-    in_block = Window.partitionBy("origin", "block").orderBy("key.draw", "key.doc_id")
+    """One row per copy and epoch in which its middle falls within the source's budget."""
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(temperature.seed), "digest", "copy"))
+    block = F.pmod("draw", F.ceil(F.col("tokens") / temperature.block_tokens))
+    in_block = Window.partitionBy("origin", "block").orderBy("draw", "digest", "copy")
     placed = stage(
-        lookup(distinct, plan.select("origin", "tokens", "weight", "budget"), "origin")
+        lookup(drawn, plan.select("origin", "tokens", "weight", "budget"), "origin")
         .withColumn("block", block)
         .withColumn("before", F.sum("size").over(in_block) - F.col("size"))
     )
@@ -155,7 +156,7 @@ def _readings(sized: DataFrame, plan: DataFrame, temperature: Temperature) -> Da
         placed.join(starts, ["origin", "block"])
         .where("2 * (start + before) + size <= 2 * budget")
         .withColumn("progress", F.expr("(start + before) / budget"))
-        .select("key", "origin", "n_tokens", "weight", "epoch", "progress")
+        .selectExpr("digest", "copy", "size AS n_tokens", "weight", "epoch", "progress")
     )
 
 
