@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +17,9 @@ from tests.llm.support import (
 )
 from tests.support import rows, running
 from tierfold.llm import queries
+from tierfold.llm.batches import PIECE_BYTES
 from tierfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches
-from tierfold.llm.passages import Repeats, find_passages, remove_passages
+from tierfold.llm.passages import Repeats, _cut_excerpts, find_passages, remove_passages
 
 
 def edit_distance(left, right):
@@ -138,3 +140,12 @@ def test_all_long_repeats_go_and_unshared_texts_stay(outcome, data_dir):
 def test_seeds_must_fit_into_a_passage():
     with pytest.raises(ValueError, match="no seed"):
         Repeats(min_words=20)
+
+
+def test_the_excerpts_of_a_long_text_with_many_copies_come_in_small_batches():
+    text = {"text": say(prose(20_000, "long")), "owner": None, "start": None, "end": None}
+    wanted = [{"owner": owner, "start": owner, "end": 30_000} for owner in range(500)]
+    cut = list(_cut_excerpts([pa.RecordBatch.from_pylist([text, *wanted])]))
+    assert max(batch.nbytes for batch in cut) < 2 * PIECE_BYTES
+    sizes = [(row["owner"], len(row["words"]) // 4) for batch in cut for row in batch.to_pylist()]
+    assert sizes == [(owner, 20_000 - owner) for owner in range(500)]

@@ -26,10 +26,15 @@ def pieces(
     """The same rows in batches with ``size`` bytes in ``column``, exceeded by at most one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for first, end in pairwise(run_bounds(starts_of(sizes) // size)):
+        for first, end in portions(sizes, size):
             yield batch[first:end]
 
 
+def portions(sizes: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of entries whose ``sizes`` add up to ``size``, exceeded by at most one entry."""
+    return pairwise(run_bounds(starts_of(sizes) // size))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Recut batches that are sorted by ``key`` into pieces that never split one of its values."""
     unfinished = []

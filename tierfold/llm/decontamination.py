@@ -26,6 +26,7 @@ from tierfold.llm.batches import (
     hash_windows,
     pieces,
     places_in,
+    portions,
     run_bounds,
     split_runs,
     starts_of,
@@ -228,8 +229,7 @@ class _Index:
             used = used[segment[used] > 0]
             segments.append([used + start, slots[used]])
         places, slots = hits = np.hstack(segments)
-        earlier_pairs = starts_of(self.firsts[slots + 1] - self.firsts[slots])
-        for first, end in pairwise(run_bounds(earlier_pairs // PAIRS_AT_ONCE)):
+        for first, end in portions(self.firsts[slots + 1] - self.firsts[slots], PAIRS_AT_ONCE):
             yield hits[:, first : places.searchsorted(places[end - 1] + overlap)]
 
     def _dense_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

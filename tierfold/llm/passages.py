@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierfold.llm.batches import Batches, Words, pieces, places_in, run_bounds, split_runs
+from tierfold.llm.batches import Batches, Words, pieces, places_in, portions, run_bounds, split_runs
 from tierfold.llm.chaining import Match, Passage, align_chain, chain_matches
 from tierfold.llm.corpus import identified_texts, with_texts, without_ids
 from tierfold.llm.shuffles import group_totals, join_totals, map_groups, salt_of
@@ -235,6 +235,7 @@ def _chain_seeds(seeds: pa.RecordBatch, seed_words: int) -> pa.RecordBatch:
 
 
 def _cut_excerpts(batches: Batches) -> Batches:
+    """Excerpts stay views until their batch is due, as thousands of rows may want one text."""
     words = None
     for batch in pieces(batches):
         hashes, counts = Words.of(batch["text"].drop_null()).ngrams(1)
@@ -243,9 +244,11 @@ def _cut_excerpts(batches: Batches) -> Batches:
             if start is None:
                 words = next(texts)
             else:
-                excerpts.append(words[start:end].tobytes())
+                excerpts.append(words[start:end])
         wanted = batch.drop_columns("text").filter(batch["start"].is_valid())
-        yield wanted.append_column("words", pa.array(excerpts, pa.binary()))
+        for first, end in portions(np.array([excerpt.nbytes for excerpt in excerpts], int)):
+            cut = pa.array([excerpt.tobytes() for excerpt in excerpts[first:end]], pa.binary())
+            yield wanted[first:end].append_column("words", cut)
 
 
 def _align_excerpts(excerpts: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
