@@ -114,6 +114,58 @@ def test_nearly_all_lightly_edited_passages_are_found(spark):
     assert found.where("source_id = doc_id - 200").select("doc_id").distinct().count() >= 198
 
 
+def repeated_words(words, source):
+    """By full alignment from every shared run of four words to every other."""
+    shared = {
+        (i, j)
+        for i in range(len(words) - 3)
+        for j in range(len(source) - 3)
+        if words[i : i + 4] == source[j : j + 4]
+    }
+    repeated = set()
+    for start, source_start in (pair for pair in shared if pair[0] + 50 <= len(words)):
+        costs = list(range(len(source) - source_start + 1))
+        for end in range(start + 1, len(words) + 1):
+            before, costs = costs, [end - start]
+            for j, other in enumerate(source[source_start:]):
+                paired = before[j] + (words[end - 1] != other)
+                costs.append(min(paired, before[j + 1] + 1, costs[j] + 1))
+                is_seed_end = (end - 4, source_start + j - 3) in shared
+                if is_seed_end and end - start >= max(50, 5 * costs[-1]):
+                    repeated.update(range(start, end))
+    return repeated
+
+
+def reworded(words, edits, rng):
+    """The words with so many of them replaced, dropped or preceded by a new one."""
+    words = list(words)
+    for place in sorted(rng.sample(range(len(words)), edits), reverse=True):
+        words[place : place + 1] = rng.choice([["new"], [], ["new", words[place]]])
+    return words
+
+
+def covered_words(found, doc_id):
+    return {i for row in found if row.doc_id == doc_id for i in range(row.start, row.end)}
+
+
+def test_short_heavily_edited_passages_are_found_as_by_full_alignment(spark):
+    rng = random.Random(0)
+    sources = [prose(rng.randint(50, 60), number) for number in range(200)]
+    copies = [reworded(own, round(len(own) * rng.uniform(0.07, 0.2)), rng) for own in sources]
+    for step in (5, 10, 12, 15):
+        sources.append(prose(59, f"every {step}"))
+        copies.append([word if i % step else "new" for i, word in enumerate(sources[-1], 1)])
+    found = find_passages(documents(spark, [say(own) for own in sources + copies])).collect()
+    expected = [repeated_words(*pair) for pair in zip(copies, sources)]
+    assert [covered_words(found, len(sources) + n) for n in range(len(copies))] == expected
+    assert all(expected[-4:]) and sum(map(bool, expected)) > 100
+
+
+def test_seeds_that_the_edits_could_all_spoil_are_refused():
+    with pytest.raises(ValueError, match="no seed"):
+        Repeats(seed_words=5)
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = unruly_documents(spark)
     cleaned = remove_passages(docs, find_passages(docs))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain loses for each word that it skips on either side; a matched word gains 1.
 GAP_COST = 0.1
 
@@ -56,6 +59,112 @@ class _MaxTree:
         return best
 
 
+def passages_between(
+    words: Sequence, source: Sequence, min_words: int, words_per_edit: int, seed_words: int
+) -> Iterator[Passage]:
+    """The passages of ``words`` that repeat ``source``, each from one exact match to another.
+
+    Chains settle most matches at once. They are greedy, so a passage that is barely within the edit
+    rate can escape them. Each match that they leave is therefore tried as a start and as an end.
+    """
+    # A source can be shorter than its passage by the edits, which are then denser in it.
+    least_source = min_words - min_words // words_per_edit
+    is_likely = _mostly_among(words, source, min_words, words_per_edit)
+    if not is_likely.any():
+        return
+    is_likely_source = _mostly_among(source, words, least_source, words_per_edit - 1)
+    matches = [
+        match
+        for match in maximal_matches(words, source, seed_words)
+        if is_likely[match.start] and is_likely_source[match.source_start]
+    ]
+    is_found = bytearray(len(words))
+
+    def is_open(match: Match) -> bool:
+        return is_found.find(0, match.start, match.start + match.length) >= 0
+
+    def candidates() -> Iterator[Passage]:
+        last = max((match.start + match.length for match in matches), default=0)
+        if not matches or last - matches[0].start < min_words:
+            return
+        for chain in chain_matches(_without_echoes(matches, min_words)):
+            if any(map(is_open, chain)):
+                yield from align_chain(words, source, [own[:2] for own in chain], words_per_edit)
+        rule = words_per_edit, seed_words
+        for at, source_at, length in filter(is_open, matches):
+            end, source_end = at + length, source_at + length
+            if last - at >= min_words:
+                ahead, source_ahead, edits = _furthest(words[at:], source[source_at:], *rule)
+                yield Passage(at, at + ahead, source_at, source_at + source_ahead, edits)
+            if end - matches[0].start >= min_words:
+                before = words[:end][::-1], source[:source_end][::-1]
+                back, source_back, edits = _furthest(*before, *rule)
+                yield Passage(end - back, end, source_end - source_back, source_end, edits)
+
+    for found in candidates():
+        if found.end - found.start >= min_words and is_found.find(0, found.start, found.end) >= 0:
+            is_found[found.start : found.end] = b"\1" * (found.end - found.start)
+            yield found
+
+
+def _mostly_among(words: Sequence, others: Sequence, length: int, per_miss: int) -> np.ndarray:
+    """Mark the runs of at least ``length`` in which ``others`` lack at most a word per so many."""
+    known = set(others)
+    is_known = np.fromiter(map(known.__contains__, words), bool, len(words))
+    scores = np.append(0, np.where(is_known, 1, 1 - per_miss).cumsum())
+    ends = np.minimum.accumulate(-scores[::-1])[::-1].searchsorted(-scores[:-1], "right") - 1
+    places = np.arange(len(words))
+    return np.maximum.accumulate(np.where(ends - places >= length, ends, 0)) > places
+
+
+def _without_echoes(matches: Sequence[Match], min_words: int) -> list[Match]:
+    """The fewest verbatim passages that cover the same words as all, and the matches beyond them.
+
+    Two stutters match on every diagonal, and chaining needs only a few of those.
+    """
+    cover, others, ends = [], [], [0, 0]
+    for match in sorted(matches, key=lambda own: (own.start, -own.length)):
+        if match.start + match.length <= ends[-1]:
+            continue
+        if match.length < min_words:
+            others.append(match)
+            continue
+        if cover and match.start <= ends[-2]:
+            del cover[-1], ends[-1]
+        cover.append(match)
+        ends.append(match.start + match.length)
+    return cover + others
+
+
+def maximal_matches(words: Sequence, source: Sequence, seed_words: int) -> list[Match]:
+    """All exact matches of at least ``seed_words`` that cannot be lengthened, in order.
+
+    Only their first and last seeds are paired, so that a stutter takes linear time.
+    """
+    seeds, source_seeds = (
+        list(zip(*(side[i:] for i in range(seed_words)))) for side in (list(words), list(source))
+    )
+    shared = set(seeds).intersection(source_seeds)
+    places, source_places = (
+        [at for at, seed in enumerate(side) if seed in shared] for side in (seeds, source_seeds)
+    )
+
+    def edges(step: int) -> list[tuple[int, int]]:
+        """The diagonal and place of the seeds whose two sides differ ``step`` words further on."""
+        by_neighbour, found = defaultdict(dict), []
+        for at in source_places:
+            neighbour = source[at + step] if 0 <= at + step < len(source) else None
+            by_neighbour[source_seeds[at]].setdefault(neighbour, []).append(at)
+        for at in places:
+            for neighbour, others in by_neighbour[seeds[at]].items():
+                if not 0 <= at + step < len(words) or words[at + step] != neighbour:
+                    found += [(other - at, at) for other in others]
+        return sorted(found)
+
+    runs = zip(edges(-1), edges(seed_words))
+    return sorted(Match(at, at + shift, last + seed_words - at) for (shift, at), (_, last) in runs)
+
+
 def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
     """Split matches into chains that ascend in both sequences, the best chain first.
 
@@ -126,7 +235,30 @@ def _extend(
     """
     if words == source:
         return _Reach(len(words), len(source), 0), 0
-    best, best_score, front = _Reach(0, 0, 0), 0, {0: 0}
+    best, best_score = _Reach(0, 0, 0), 0
+    for at, source_at, edits, score in _reaches(words, source, penalty, patience):
+        if score > best_score:
+            best, best_score = _Reach(at, source_at, edits), score
+        if at == len(words) and source_at == len(source):
+            return best, edits
+    return best, None
+
+
+def _furthest(words: Sequence, source: Sequence, words_per_edit: int, seed_words: int) -> _Reach:
+    """The longest prefixes that are within the edit rate and end in the same seed."""
+    best = _Reach(0, 0, 0)
+    for at, source_at, edits, _ in _reaches(words, source, words_per_edit, GAP_EDITS):
+        if at > best.words and edits * words_per_edit <= at:
+            if words[at - seed_words : at] == source[source_at - seed_words : source_at]:
+                best = _Reach(at, source_at, edits)
+    return best
+
+
+def _reaches(
+    words: Sequence, source: Sequence, penalty: int, patience: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """The furthest places on each diagonal for ever more edits, with those and their score."""
+    best_score, front = 0, {0: 0}
     for edits in count():
         reached, front = front, {}
         for shift, at in reached.items():
@@ -136,13 +268,11 @@ def _extend(
             while at < limit and words[at] == source[at + shift]:
                 at += 1
             score = min(at, at + shift) - penalty * edits
-            if score > best_score:
-                best, best_score = _Reach(at, at + shift, edits), score
-            if at == len(words) and at + shift == len(source):
-                return best, edits
+            best_score = max(best_score, score)
+            yield at, at + shift, edits, score
             if score > best_score - penalty * patience:
                 for onward, to in ((shift - 1, at + 1), (shift, at + 1), (shift + 1, at)):
                     if to > front.get(onward, -1):
                         front[onward] = to
         if not front:
-            return best, None
+            return

@@ -5,8 +5,7 @@ one in the corpus. So a passage in a third of all documents gives one match each
 
 An earlier document that holds only a scrap of a passage can attract its seeds. Around seeds that
 led nowhere, the search is therefore repeated with seeds as long as a whole passage. As a result
-every later copy of a verbatim passage is found, short of at most ``seed_window`` words at either
-end.
+every later copy of a verbatim passage is found.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.llm.batches import Batches, Words, pieces, places_in, portions, run_bounds, split_runs
-from tierfold.llm.chaining import Match, Passage, align_chain, chain_matches
+from tierfold.llm.chaining import Match, Passage, chain_matches, passages_between
 from tierfold.llm.corpus import identified_texts, with_texts, without_ids
 from tierfold.llm.shuffles import group_totals, join_totals, map_groups, salt_of
 from tierfold.sources.tables import stage, stage_result
@@ -54,21 +53,25 @@ class Repeats:
     Attributes:
         min_words: The least length of a passage.
         words_per_edit: A passage has at most one changed, added or missing word per so many.
-        seed_words: The length of a seed.
-        seed_window: Of so many consecutive seeds, the one with the least hash is used (winnowing).
-            An edited passage is found through any such seed that it still shares.
+        seed_words: The length of a seed, at most that of the unedited runs which the edit rate
+            guarantees. A passage begins and ends with a seed, so edits do not pad it to length.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 10
-    seed_window: int = 16
+    seed_words: int = 4
 
     def __post_init__(self):
-        if min(self.seed_words, self.seed_window, self.words_per_edit - 1) < 1:
-            raise ValueError(f"seeds need a length and a window, and edits a rate below 1: {self}")
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError(f"a passage of min_words might hold no seed: {self}")
+        if min(self.seed_words, self.words_per_edit - 1) < 1:
+            raise ValueError(f"seeds need a length, and edits a rate below 1: {self}")
+        if self.least_seeds < 2:
+            raise ValueError(f"the edits might leave no seed for one end of a passage: {self}")
+
+    @property
+    def least_seeds(self) -> int:
+        """So many seeds of any passage are unedited, as an edit spoils at most ``seed_words``."""
+        lengths = range(self.min_words, self.min_words + self.words_per_edit)
+        return min(n + 1 - self.seed_words * (n // self.words_per_edit + 1) for n in lengths)
 
 
 def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -83,8 +86,7 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     def search() -> DataFrame:
         texts, schema = identified_texts(docs), from_arrow_schema(_SEEDS)
-        winnow = partial(_winnowed_seeds, repeats=repeats)
-        shared = _shared_seeds(texts.mapInArrow(winnow, schema))
+        shared = _shared_seeds(texts.mapInArrow(partial(_seeds, repeats=repeats), schema))
         found = _passages(shared, repeats.seed_words, texts, repeats)
 
         doubtful = stage(_doubtful_places(shared, found, repeats.seed_words))
@@ -183,15 +185,10 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _winnowed_seeds(batches: Batches, repeats: Repeats) -> Batches:
+def _seeds(batches: Batches, repeats: Repeats) -> Batches:
     for batch in pieces(batches):
         hashes, counts = Words.of(batch["text"]).ngrams(repeats.seed_words)
-        fits = places_in(counts) + repeats.seed_window <= np.repeat(counts, counts)
-        if fits.any():
-            windows = np.lib.stride_tricks.sliding_window_view(hashes, repeats.seed_window)
-            starts, is_seed = np.flatnonzero(fits), np.zeros(len(hashes), bool)
-            is_seed[starts + windows.argmin(axis=1)[starts]] = True
-            yield _seed_rows(batch["doc_id"], hashes, counts, is_seed, repeats.seed_words)
+        yield _seed_rows(batch["doc_id"], hashes, counts, np.ones(len(hashes), bool), 1)
 
 
 def _long_seeds(batches: Batches, repeats: Repeats) -> Batches:
@@ -252,17 +249,15 @@ def _cut_excerpts(batches: Batches) -> Batches:
 
 
 def _align_excerpts(excerpts: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
-    """The excerpts come in twos: a chain's source, and then its later document."""
-    sides, rows = excerpts.select(["doc_id", "anchors", "start", "words"]).to_pylist(), []
+    """The excerpts come in twos: that of a source, and then that of its later document."""
+    sides, rows = excerpts.select(["doc_id", "start", "words"]).to_pylist(), []
     for pair in zip(sides[1::2], sides[::2]):
         words = (memoryview(side["words"]).cast("I") for side in pair)
-        anchors = zip(*([at - side["start"] for at in side["anchors"]] for side in pair))
         (doc_id, shift), (source_id, source_shift) = ((s["doc_id"], s["start"]) for s in pair)
-        for found in align_chain(*words, list(anchors), repeats.words_per_edit):
-            if found.end - found.start >= repeats.min_words:
-                span = found.start + shift, found.end + shift
-                source_span = found.source_start + source_shift, found.source_end + source_shift
-                rows.append((doc_id, source_id, *span, *source_span, found.edits))
+        for found in passages_between(*words, **vars(repeats)):
+            span = found.start + shift, found.end + shift
+            source_span = found.source_start + source_shift, found.source_end + source_shift
+            rows.append((doc_id, source_id, *span, *source_span, found.edits))
     return _as_batch(rows, _PASSAGES)
 
 
