@@ -166,6 +166,21 @@ def test_seeds_that_the_edits_could_all_spoil_are_refused():
         Repeats(seed_words=5)
 
 
+def test_scraps_in_earlier_documents_do_not_hide_an_edited_copy(spark):
+    passage = prose(60, "passage")
+    texts = [passage[:49], passage[11:], passage, passage[:30] + ["new"] + passage[31:]]
+    found = find_passages(documents(spark, [say(words) for words in texts]))
+    assert rows(found) == [(3, 2, 0, 60, 0, 60, 1)]
+
+
+def test_a_source_is_found_behind_many_unresolved_scraps_and_its_own(spark):
+    passage = prose(60, "passage")
+    texts = [passage[20:] + prose(90, number) + passage[:40] for number in range(12)]
+    texts += [passage[:40] + prose(300, "aside") + passage, passage[:30] + ["new"] + passage[31:]]
+    found = find_passages(documents(spark, [say(words) for words in texts]))
+    assert rows(found) == [(13, 12, 0, 60, 340, 400, 1)]
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = unruly_documents(spark)
     cleaned = remove_passages(docs, find_passages(docs))

@@ -1,18 +1,22 @@
 """Passages that repeat across documents, verbatim or with edits: join seeds, chain them, align.
 
-A seed is the hash of a few consecutive words, and every occurrence is joined to the seed's first
-one in the corpus. So a passage in a third of all documents gives one match each, never their pairs.
-
-An earlier document that holds only a scrap of a passage can attract its seeds. Around seeds that
-led nowhere, the search is therefore repeated with seeds as long as a whole passage. As a result
-every later copy of a verbatim passage is found.
+A seed is the hash of a few consecutive words, so few that the edits of a passage cannot spoil all
+of its seeds. The seeds that earlier documents have mark the stretches of a text that could hold a
+passage, and a stretch is always aligned whole.
+
+It is first aligned with the documents where its seeds first occur. So a passage in a third of all
+documents gives one match each, never their pairs. Those documents may hold only scraps of it, so
+the next source is elected among the unresolved ones, for as long as that pays. What is then left
+is aligned with every earlier document that has both ends of one of its possible passages.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierfold.llm.batches import Batches, Words, pieces, places_in, portions, run_bounds, split_runs
-from tierfold.llm.chaining import Match, Passage, chain_matches, passages_between
-from tierfold.llm.corpus import identified_texts, with_texts, without_ids
+from tierfold.llm.chaining import Passage, passages_between
+from tierfold.llm.corpus import having_ids, identified_texts, join_side, with_texts, without_ids
 from tierfold.llm.shuffles import group_totals, join_totals, map_groups, salt_of
 from tierfold.sources.tables import stage, stage_result
 
 _IDS = {"doc_id": pa.int64(), "source_id": pa.int64()}
-_PLACES = pa.list_(pa.int32())
-_SEEDS = pa.schema(
-    {"doc_id": pa.int64(), "seed": pa.int64(), "at": pa.int32(), "is_new": pa.bool_()}
-)
-_CHAINS = pa.schema(
-    {**_IDS, "number": pa.int32(), "starts": _PLACES, "source_starts": _PLACES, "tail": pa.int32()}
-)
+_SEEDS = pa.schema({"doc_id": pa.int64(), "seed": pa.int64(), "at": pa.int32()})
+_STRETCH = ["doc_id", "start", "end"]
+_PROBE = ["start", "end", "until"]
 _PASSAGES = pa.schema({**_IDS, **dict.fromkeys(Passage._fields, pa.int32())})
 _CLEANED = pa.schema(
     {
@@ -87,13 +87,22 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     def search() -> DataFrame:
         texts, schema = identified_texts(docs), from_arrow_schema(_SEEDS)
         shared = _shared_seeds(texts.mapInArrow(partial(_seeds, repeats=repeats), schema))
-        found = _passages(shared, repeats.seed_words, texts, repeats)
-
-        doubtful = stage(_doubtful_places(shared, found, repeats.seed_words))
-        places = doubtful.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-        around = with_texts(places, texts, 2 * doubtful.count())
-        shared = _shared_seeds(around.mapInArrow(partial(_long_seeds, repeats=repeats), schema))
-        return found.union(_passages(shared, repeats.min_words, texts, repeats)).distinct()
+        later = shared.where("doc_id != source_id")
+        first = _stretch_pairs(_with_reach(_probes(later, None, repeats)), repeats)
+        # Sources that lead with fewer seeds are unlikely ones, and wait for the last step.
+        found = _passages(first.where(F.col("seeds") >= repeats.least_seeds), texts, repeats)
+
+        probes, before = stage(_probes(later, found, repeats)), math.inf
+        while 0 < (left := probes.count()) <= before / 2:
+            elected = _stretch_pairs(_with_next_source(probes), repeats)
+            found, before = found.union(_passages(elected, texts, repeats)), left
+            probes = stage(_probes(having_ids(later, probes), found, repeats))
+        if left:
+            rest = _stretch_pairs(_with_every_source(probes, shared), repeats)
+            found = found.union(_passages(rest.where("has_both_ends"), texts, repeats))
+        source = F.min(F.struct("source_id", "edits", "source_start", "source_end")).alias("source")
+        earliest = found.groupBy(*_STRETCH).agg(source).select(*_STRETCH, "source.*")
+        return earliest.select(*_PASSAGES.names)
 
     return stage_result(docs.sparkSession, search)
 
@@ -118,54 +127,96 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """All occurrences of the seeds that several documents have, each with the first of them."""
+    """All occurrences of the seeds that several documents have, each with the first of them.
+
+    Seeds that occur in the same documents, such as those of a common line, have one ``family``.
+    """
 
     def join() -> DataFrame:
         stored = stage(seeds)
-        firsts = group_totals(
-            stored,
-            ["seed"],
-            F.min("doc_id").alias("source_id"),
-            F.min_by("at", F.when(F.col("is_new"), F.col("doc_id"))).alias("source_at"),
-            F.count_if("is_new").alias("documents"),
-            (F.count("*") > 2).alias("has_rivals"),
-        )
-        shared = firsts.where("documents > 1").drop("documents")
-        return join_totals(stored.drop("is_new"), shared, ["seed"])
+        family = F.sum(F.hash("doc_id")).alias("family")
+        firsts = group_totals(stored, ["seed"], *_first_occurrence(), family)
+        shared = firsts.where("source_id != last_id").drop("last_id")
+        return join_totals(stored, shared, ["seed"])
 
     return stage_result(seeds.sparkSession, join)
 
 
-def _doubtful_places(shared: DataFrame, found: DataFrame, seed_words: int) -> DataFrame:
-    """Every occurrence of the seeds that failed somewhere and might have another source."""
-    spans = found.selectExpr("doc_id AS found_in", "start", "end")
-    is_covered = F.expr(f"doc_id = found_in AND start <= at AND at + {seed_words} <= end")
-    failed = shared.where("has_rivals AND doc_id != source_id").join(spans, is_covered, "anti")
-    marked = shared.where("has_rivals").select("seed", "doc_id", F.lit(False).alias("failed"))
-    marked = marked.union(failed.select("seed", "doc_id", F.lit(True)))
-    seeds = group_totals(marked, ["seed"], F.max("failed").alias("failed")).where("failed")
-    return join_totals(shared.where("has_rivals"), seeds, ["seed"]).select("doc_id", "at")
-
-
-def _passages(shared: DataFrame, seed_words: int, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    matches = shared.where("doc_id != source_id").selectExpr(*_IDS, "source_at - at AS shift", "at")
-    chain = partial(_chain_seeds, seed_words=seed_words)
-    chains = map_groups(matches, matches.columns, chain, from_arrow_schema(_CHAINS))
-
-    def side(doc_id: str, starts: str) -> Column:
-        return F.struct(
-            F.col(doc_id).alias("doc_id"),
-            F.col(starts).alias("anchors"),
-            F.greatest(F.array_min(starts) - repeats.min_words, F.lit(0)).alias("start"),
-            (F.array_max(starts) + F.col("tail") + repeats.min_words).alias("end"),
-        )
-
-    sides = F.inline(F.array(side("doc_id", "starts"), side("source_id", "source_starts")))
-    wanted = stage(chains.select(F.col("doc_id").alias("owner"), "source_id", "number", sides))
+def _first_occurrence() -> list[Column]:
+    """Aggregates for the first document, the first place in it, and the last document."""
+    # One decimal orders by both; a struct would rule out hash aggregation.
+    place = F.col("doc_id").cast("decimal(19, 0)") * 2**31 + F.col("at")
+    return [
+        F.min("doc_id").alias("source_id"),
+        F.pmod(F.min(place), F.lit(2**31)).cast("int").alias("source_at"),
+        F.max("doc_id").alias("last_id"),
+    ]
+
+
+def _probes(later: DataFrame, found: DataFrame | None, repeats: Repeats) -> DataFrame:
+    """The seeds that could begin or end a passage beyond those ``found``, with their stretch.
+
+    A passage that begins with a probe must run on at least to the seed at ``until``.
+    """
+    rows = later.withColumn("found_end", F.lit(0))
+    if found is not None:
+        spans = found.selectExpr("doc_id", "start AS at", "end AS found_end")
+        rows = rows.unionByName(spans, allowMissingColumns=True)
+    schema = later.withColumns(dict.fromkeys(_PROBE, F.lit(None).cast("int"))).schema
+    return map_groups(rows, ["doc_id", "at"], partial(_choose_probes, repeats=repeats), schema)
+
+
+def _with_reach(probes: DataFrame) -> DataFrame:
+    """Add the words of the stretch on either side of a probe that has one place in its source."""
+    return probes.selectExpr("*", "at - start AS back", "end - at AS ahead", "source_at AS last_at")
+
+
+def _with_next_source(probes: DataFrame) -> DataFrame:
+    """Pair the probes of a seed with the first among them."""
+    elected = group_totals(probes, ["seed"], *_first_occurrence())
+    paired = join_totals(probes.drop("source_id", "source_at"), elected, ["seed"])
+    return _with_reach(paired.where("source_id < doc_id"))
+
+
+def _with_every_source(probes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pair probes with all earlier documents that have their seed, in one row per family."""
+    reach = map(F.expr, ["max(at - start) back", "max(end - at) ahead", "min(until) AS until"])
+    asking = probes.groupBy("family", *_STRETCH).agg(*reach)
+    wanted = stage(group_totals(probes, ["family"]))
+    sources = (
+        shared.selectExpr("family", "doc_id AS source_id", "at")
+        .join(join_side(wanted, wanted.count()), "family")
+        .groupBy("family", "source_id", "salts")
+        .agg(F.min("at").alias("source_at"), F.max("at").alias("last_at"))
+    )
+    return join_totals(asking, sources, ["family"]).where("source_id < doc_id")
+
+
+def _stretch_pairs(paired: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per stretch and source, the source's words that any passage through its probes can span."""
+
+    def widened(words: str) -> Column:
+        return F.col(words) + F.expr(f"int((end - start) div {repeats.words_per_edit})")
+
+    least_source = repeats.min_words - repeats.min_words // repeats.words_per_edit
+    is_long = F.max("last_at") + repeats.seed_words - F.min("source_at") >= least_source
+    return paired.groupBy(*_STRETCH, "source_id").agg(
+        F.greatest(F.min(F.col("source_at") - widened("back")), F.lit(0)).alias("source_start"),
+        F.max(F.col("last_at") + widened("ahead")).alias("source_end"),
+        F.count("*").alias("seeds"),
+        (is_long & F.expr("min(until) <= max(start + back)")).alias("has_both_ends"),
+    )
+
+
+def _passages(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    source = F.expr("struct(source_id AS doc_id, source_start AS start, source_end AS end)")
+    sides = F.inline(F.array(F.struct(*_STRETCH), source))
+    owner, number = F.col("doc_id").alias("owner"), F.col("start").alias("number")
+    wanted = stage(pairs.select(owner, "source_id", number, sides))
     name = ["owner", "source_id", "number"]
-    excerpts = _with_excerpts(wanted, texts).withColumn("chain", F.xxhash64(*name))
+    excerpts = _with_excerpts(wanted, texts).withColumn("pair", F.xxhash64(*name))
     align, schema = partial(_align_excerpts, repeats=repeats), from_arrow_schema(_PASSAGES)
-    return stage(map_groups(excerpts, ["chain", *name, "doc_id"], align, schema))
+    return stage(map_groups(excerpts, ["pair", *name, "doc_id"], align, schema))
 
 
 def _with_excerpts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -188,47 +239,68 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def _seeds(batches: Batches, repeats: Repeats) -> Batches:
     for batch in pieces(batches):
         hashes, counts = Words.of(batch["text"]).ngrams(repeats.seed_words)
-        yield _seed_rows(batch["doc_id"], hashes, counts, np.ones(len(hashes), bool), 1)
-
-
-def _long_seeds(batches: Batches, repeats: Repeats) -> Batches:
-    """Every run of ``min_words`` that holds a short seed at one of the document's ``places``."""
-    reach = repeats.min_words - repeats.seed_words
-    for batch in pieces(batches):
-        hashes, counts = Words.of(batch["text"]).ngrams(repeats.min_words)
-        is_seed = np.zeros(len(hashes), bool)
-        for own, places in zip(split_runs(is_seed, counts), batch["places"].to_pylist()):
-            for place in places:
-                own[max(0, place - reach) : place + 1] = True
-        yield _seed_rows(batch["doc_id"], hashes, counts, is_seed, repeats.seed_words)
-
-
-def _seed_rows(
-    doc_ids: pa.Array, hashes: np.ndarray, counts: np.ndarray, is_seed: np.ndarray, spacing: int
-) -> pa.RecordBatch:
-    """A seed ``is_new`` at its first place in a document. Stutters give one per spacing."""
-    columns = np.repeat(doc_ids.to_numpy(), counts), hashes.view(np.int64), places_in(counts)
-    rows = np.array([column[is_seed] for column in columns])
-    rows = rows[:, np.lexsort(rows[::-1])]
-    is_new = np.ones(rows.shape[1], bool)
-    is_new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
-    is_spaced = is_new | (np.diff(rows[2] // spacing, prepend=0) != 0)
-    return pa.record_batch([*rows, is_new], schema=_SEEDS).filter(is_spaced)
-
-
-def _chain_seeds(seeds: pa.RecordBatch, seed_words: int) -> pa.RecordBatch:
-    """Fuse seeds that touch on a diagonal into matches, and chain those per pair of documents."""
-    *diagonal, at = (column.to_numpy() for column in seeds.columns)
-    breaks = np.any([np.diff(at) > seed_words, *(np.diff(part) != 0 for part in diagonal)], axis=0)
-    bounds = run_bounds(np.append(0, breaks.cumsum()))
-    doc_id, source_id, shift, start = (column[bounds[:-1]] for column in (*diagonal, at))
-    length = at[bounds[1:] - 1] + seed_words - start
-    fused, rows = np.transpose([doc_id, source_id, start, start + shift, length]).tolist(), []
-    for pair, matches in groupby(fused, key=lambda row: row[:2]):
-        for number, chain in enumerate(chain_matches([Match(*row[2:]) for row in matches])):
-            starts, source_starts, lengths = zip(*chain)
-            rows.append((*pair, number, starts, source_starts, lengths[-1]))
-    return _as_batch(rows, _CHAINS)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+        yield pa.record_batch([doc_ids, hashes.view(np.int64), places_in(counts)], schema=_SEEDS)
+
+
+def _choose_probes(rows: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    """The rows of a document are its seeds and the starts of its known passages, in order."""
+    doc_id, at, found_end = (
+        rows[name].fill_null(0).to_numpy() for name in ("doc_id", "at", "found_end")
+    )
+    starts, ends, until = np.zeros((3, len(rows)), np.int32)
+    for first, end in pairwise(run_bounds(doc_id)):
+        own = np.arange(first, end)
+        seeds, spans = own[found_end[own] == 0], own[found_end[own] > 0]
+        found_to = np.maximum.accumulate(np.append(0, found_end[spans]))
+        found_to = found_to[at[spans].searchsorted(at[seeds], "right")]
+        is_open = found_to < at[seeds] + repeats.seed_words
+        if len(seeds) >= repeats.least_seeds and is_open.any():
+            for part, scores in _stretches(at[seeds], repeats):
+                inside = seeds[part]
+                is_end, until[inside] = _passage_ends(at[inside], scores, is_open[part], repeats)
+                chosen = inside[is_end]
+                starts[chosen], ends[chosen] = at[inside[0]], at[inside[-1]] + repeats.seed_words
+    kept = rows.drop_columns("found_end")
+    probes = pa.record_batch([*kept.columns, starts, ends, until], [*kept.column_names, *_PROBE])
+    return probes.filter(ends > 0)
+
+
+def _stretches(at: np.ndarray, repeats: Repeats) -> Iterator[tuple[slice, np.ndarray]]:
+    """The runs of a text's seeds that no passage can leave, given those that earlier texts have.
+
+    Each missing seed needs an edit. A seed's score is its place less ``words_per_edit`` for each of
+    the fewest edits up to it, so it falls by at most ``seed_words`` from end to end of a passage.
+    """
+    edits = np.cumsum(-((1 - np.diff(at, prepend=at[0] - 1)) // repeats.seed_words))
+    scores = at - repeats.words_per_edit * edits
+    ends = (-_greatest_from(scores)).searchsorted(repeats.seed_words - scores, "right")
+    firsts = np.flatnonzero(at[ends - 1] + repeats.seed_words - at >= repeats.min_words)
+    ends = np.maximum.accumulate(ends[firsts])
+    is_apart = firsts >= np.append(0, ends)[:-1]
+    for first, end in pairwise(run_bounds(is_apart.cumsum())):
+        part = slice(firsts[first], ends[end - 1])
+        yield part, scores[part]
+
+
+def _passage_ends(
+    at: np.ndarray, scores: np.ndarray, is_open: np.ndarray, repeats: Repeats
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark both ends of every possible passage with an open seed; and how far each must run."""
+
+    def starts(at, scores, is_open) -> tuple[np.ndarray, np.ndarray]:
+        next_open = np.append(np.flatnonzero(is_open), len(at))[is_open.cumsum() - is_open]
+        last = np.maximum(next_open, at.searchsorted(at + repeats.min_words - repeats.seed_words))
+        is_start = np.append(_greatest_from(scores), -np.inf)[last] + repeats.seed_words >= scores
+        return is_start, np.append(at, at[-1] + 1)[np.where(is_start, last, len(at))]
+
+    is_start, until = starts(at, scores, is_open)
+    is_end, _ = starts(-at[::-1], -scores[::-1], is_open[::-1])
+    return is_start | is_end[::-1], until
+
+
+def _greatest_from(values: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(values[::-1])[::-1]
 
 
 def _cut_excerpts(batches: Batches) -> Batches:
