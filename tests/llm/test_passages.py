@@ -181,6 +181,13 @@ def test_a_source_is_found_behind_many_unresolved_scraps_and_its_own(spark):
     assert rows(found) == [(13, 12, 0, 60, 340, 400, 1)]
 
 
+def test_a_long_edited_passage_is_followed_to_both_its_ends(spark):
+    passage = prose(705, "passage")
+    copy = ["new" if i % 10 == 9 and not 300 <= i < 400 else w for i, w in enumerate(passage)]
+    texts = [say(prose(70, 0), passage, prose(70, 1)), say(prose(20, 2), copy, prose(20, 3))]
+    assert rows(find_passages(documents(spark, texts))) == [(1, 0, 20, 725, 70, 775, 60)]
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = unruly_documents(spark)
     cleaned = remove_passages(docs, find_passages(docs))
