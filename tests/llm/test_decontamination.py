@@ -77,9 +77,17 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_texts_do_not_run_together(s
     texts = [None, f"😀 {say(prose(9, 1))} {disguised}!", say(item[:7]), say(item[7:14]), "..."]
     benchmark = benchmark_frame(spark, [(8, say(item)), (5, say(item)), (1, None), (2, "")])
     found = by_id(find_leaks(documents(spark, texts).coalesce(1), benchmark))
-    assert [found[doc_id]["n_items"] for doc_id in range(5)] == [0, 1, 0, 0, 0]
-    (leak,) = found[1]["leaks"]
-    assert leak["item_id"] == 5 and texts[1][leak["start"] : leak["end"]] == disguised
+    assert [found[doc_id]["n_items"] for doc_id in range(5)] == [0, 2, 0, 0, 0]
+    spans = [(leak["item_id"], texts[1][leak["start"] : leak["end"]]) for leak in found[1]["leaks"]]
+    assert spans == [(5, disguised), (8, disguised)]
+
+
+def test_overlapping_items_are_each_credited_with_the_windows_they_share(spark, any_size):
+    shared, first, second = ("".join(prose(60, seed))[:122] for seed in range(3))
+    benchmark = benchmark_frame(spark, [(1, shared + first), (2, shared + second)])
+    found = by_id(find_leaks(documents(spark, [shared, shared + second]), benchmark))
+    windows = [{leak["item_id"]: leak["windows"] for leak in found[i]["leaks"]} for i in (0, 1)]
+    assert windows == [{1: 10, 2: 10}, {1: 10, 2: 26}]
 
 
 def test_an_excerpt_as_long_as_a_window_is_found_wherever_it_starts(spark):

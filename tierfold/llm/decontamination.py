@@ -90,10 +90,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, the number of its
     ``windows`` found, the fewest ``edits`` among them, and the code points from ``start`` to
     ``end`` that they span, to within a few letters. A window that several items share is credited
-    to the smallest id. Rows are judged one by one, so null and repeated ids pass through. Null
+    to each of them. Rows are judged one by one, so null and repeated ids pass through. Null
     texts on either side match nothing, and other columns are ignored.
     """
-    leaks = _leaks(docs, benchmark, rule)
+    leaks = _leaks(docs, benchmark, rule, every_item=True)
     listed = F.sort_array(F.collect_list(F.struct(*leaks.columns[1:]))).alias("leaks")
     keyed = _keyed(docs).select("key").join(leaks.groupBy("key").agg(listed), "key", "left")
     return keyed.withColumn("leaks", F.coalesce("leaks", F.array())).selectExpr(
@@ -103,7 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The input rows that :func:`find_leaks` finds clean, unchanged."""
-    leaking = _leaks(docs, benchmark, rule).select("key")
+    leaking = _leaks(docs, benchmark, rule, every_item=False).select("key")
     return from_records(_keyed(docs).join(join_side(leaking, 2 * leaking.count()), "key", "anti"))
 
 
@@ -112,8 +112,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return as_records(docs, F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """One staged row per document key and leaked item."""
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bool) -> DataFrame:
+    """One staged row per document key and leaked item: every item with a window, or its first."""
     texts = _keyed(docs).selectExpr("key", "string(record.text) AS text")
     item_id = f"item_id {benchmark.select('item_id').dtypes[0][1]}"
     found = f"key {texts.dtypes[0][1]}, {item_id}, window long, edits long, start long, end long"
@@ -127,15 +127,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         for block in range(blocks):
             index = _Index(windows.where(F.pmod("window", F.lit(blocks)) == block).toArrow(), rule)
             matches.append(stage(texts.mapInArrow(index.search, found)))
-        return (
-            reduce(DataFrame.union, matches)
-            .groupBy("key", "item_id")
-            .agg(
-                F.count_distinct("window").alias("windows"),
-                F.min("edits").alias("edits"),
-                F.min("start").alias("start"),
-                F.max("end").alias("end"),
-            )
+        matched = reduce(DataFrame.union, matches)
+        if every_item:
+            members = stage(cut.select(F.xxhash64("letters").alias("window"), "item_id").distinct())
+            matched = matched.drop("item_id").join(join_side(members, members.count()), "window")
+        return matched.groupBy("key", "item_id").agg(
+            F.count_distinct("window").alias("windows"),
+            F.min("edits").alias("edits"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
         )
 
     return stage_result(docs.sparkSession, search)
