@@ -4,6 +4,7 @@ import math
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
 import duckdb
@@ -15,7 +16,7 @@ import pytest
 
 from tests.awkward import SCHEMAS
 from tierfold.model import Clusters
-from tierfold.sources.tables import SUMMARY_SCHEMA
+from tierfold.sources import tables
 
 
 class Outcome(NamedTuple):
@@ -76,6 +77,14 @@ def points_frame(spark, vectors, ids=None):
     return spark.createDataFrame(pa.table({"point_id": ids, "features": features}))
 
 
+def arrivals_frame(spark, records):
+    """One-dimensional arrivals, each from its delivery, batch, point, time and value."""
+    schema, arrived = pa.schema(SCHEMAS["point_arrivals"]), datetime(2030, 1, 1)
+    full = [(*ids, None, measured, arrived, None, [value]) for *ids, measured, value in records]
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in full], schema)
+    return spark.createDataFrame(table, tables.SCHEMAS["point_arrivals"]).coalesce(1)
+
+
 def clusters_at(centroids, sigmas=1.0, n=4):
     centroids = np.array(centroids, float)
     size, dims = centroids.shape
@@ -89,7 +98,7 @@ def summaries_frame(spark, groups):
         (number, len(xs), [float(sum(xs))], [float(sum(x * x for x in xs))])
         for number, xs in enumerate(groups)
     ]
-    return spark.createDataFrame(table, SUMMARY_SCHEMA)
+    return spark.createDataFrame(table, tables.SUMMARY_SCHEMA)
 
 
 def _is_valid(vector, dims):

@@ -14,7 +14,7 @@ from tierfold.queries import inputs, streams
 from tierfold.sources.tables import read_table
 from tierfold.sources.versions import Versions
 from tierfold.streaming.corrections import CorrectionStream
-from tierfold.streaming.intake import start_stream
+from tierfold.streaming.intake import ArrivalJob, start_stream
 from tierfold.streaming.models import ModelStream, PrimaryStream
 from tierfold.streaming.monitors import (
     AgreementMonitor,
@@ -36,6 +36,12 @@ def follow_batches(data_dir):
     return points, clusters
 
 
+def readings(spark, records):
+    """Arrivals of one dimension from their batch, point and value, in order of delivery."""
+    numbered = enumerate(records)
+    return support.arrivals_frame(spark, [(n, *record[:2], None, record[2]) for n, record in numbered])
+
+
 def saved_points(data_dir, table):
     return support.stored(data_dir, table).n.sum()
 
@@ -138,14 +144,53 @@ def test_stragglers_count_towards_the_last_closed_batch(spark, awkward_dir, out)
 
 
 @running(streams.stream_hourly_outliers, on=["medium_dir"])
-def test_every_batch_upserts_only_its_own_days(spark, outcome, data_dir):
+def test_every_batch_writes_only_its_own_hours(spark, outcome, data_dir):
     points = support.first_arrivals(data_dir)
-    touched = points.event_ts.dt.floor("D").groupby(points.batch_no).nunique()
+    touched = points.event_ts.dt.floor("h").groupby(points.batch_no).nunique()
     versions = Versions(spark, f"{outcome.folder}/state").history
-    written = [len([*Path(v.folder, "hours.parquet").glob("part=*")]) for v in versions]
+    written = [len(support.stored(version.folder, "hours")) for version in versions]
     assert written == list(touched) and len(written) == 12
 
 
+def test_the_ledger_grows_by_each_batch_and_no_more(spark, out):
+    class Idle(ArrivalJob):
+        def handle(self, admitted):
+            pass
+
+    job = Idle(spark, out, dims=1)
+    for batch_no in range(1, 13):
+        scattered = [(batch_no, (number << 21) + batch_no, 1.0) for number in range(50)]
+        job.process(readings(spark, [*scattered, (batch_no, 1, 1.0)]), batch_no)
+    job.close()
+    assert [len(support.stored(v.folder, "ids")) for v in job.ledger.history] == [0] + [50] * 12
+
+
+def test_an_old_row_or_batch_that_is_sent_again_undoes_no_correction(spark, out):
+    arrivals = readings(spark, [(1, 7, 0.5), (1, 8, 1.0), (2, 7, 100.0), (3, 9, 99.0), (4, 7, None)])
+    job = CorrectionStream(spark, out, support.clusters_at([[0], [100]]))
+    job.process(arrivals, epoch=0)
+    job.close()
+    before = support.rows(job.readings.read()), support.rows(job.history())
+    assert [(row[0], row[-1]) for row in before[0]] == [(7, 1), (8, 0), (9, 1)]
+    for epoch, old in enumerate(["delivery_id = 0", "batch_no = 1"], start=1):
+        job.process(arrivals.where(old), epoch)
+        assert (support.rows(job.readings.read()), support.rows(job.history())) == before
+
+
+def test_a_correction_leaves_no_trace_of_a_huge_reading(spark, out):
+    first = [(1, 1, 1e200), (1, 2, -1e30), (1, 3, 0.1), (1, 4, 5e-324)]
+    job = CorrectionStream(spark, out, support.clusters_at([[100]]))
+    job.process(readings(spark, [*first, (2, 1, 100.0), (2, 2, 101.0), (2, 4, 0.0)]), epoch=0)
+    job.close()
+    assert support.rows(job.history()) == [
+        (1, -1, 4, 0, 4, [1e200], [np.inf]),
+        (1, 0, 0, 0, 0, [0.0], [0.0]),
+        (2, -1, 0, 2, 2, [0.1], [0.1 * 0.1]),
+        (2, 0, 2, 0, 2, [201.0], [20201.0]),
+    ]
+    assert [len(support.stored(v.folder, "readings")) for v in job.state.history] == [4, 3]
+
+
 def test_a_stream_goes_on_without_its_obsolete_folders(spark, awkward_dir, out):
     def clear(job):
         for folder in job.obsolete():

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward, support
 from tests.support import matrix, rows, running, saved_summaries, valid_rows
@@ -14,6 +15,7 @@ from tierfold.queries import assignment, fits, merging, summaries, text, text_sq
 from tierfold.sources import files
 from tierfold.sources.models import ModelError
 from tierfold.sources.tables import read_table
+from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Versions
 
 
@@ -102,20 +104,36 @@ def test_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, out):
     assert reasons == {"blank", "field_count", "bad_number", "no_id"}
 
 
-def test_a_small_load_rewrites_only_its_own_partition(spark, out):
+def test_a_small_load_writes_only_its_own_rows(spark, out):
     def load(numbers, value):
         lines = [(value * 100 + n, f"{n << 19},0,{value}") for n in numbers]
         return upsert_lines(versions, spark.createDataFrame(lines, "line_no long, line string"), 1)
 
     versions = Versions(spark, out)
     first, second = load(range(10), 1), load([4], 2)
-    assert [len([*Path(v.folder).rglob("part=*")]) for v in (first, second)] == [5, 1]
-    (replaced,) = loaded_points(versions).obsolete(keep=1)
-    shutil.rmtree(replaced)
+    assert [len(support.stored(v.folder, "points")) for v in (first, second)] == [10, 1]
     loaded = support.frame(loaded_points(Versions(spark, out)).read(), "point_id")
     assert matrix(loaded.features).ravel().tolist() == [1, 1, 1, 1, 2, 1, 1, 1, 1, 1]
 
 
+def test_a_log_is_compacted_now_and_then_and_needs_no_obsolete_folder(spark, out, monkeypatch):
+    def totals(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr("tierfold.sources.upserts.COMPACT_EVERY", 3)
+    written = []
+    for number in range(1, 14):
+        log = AppendLog(Versions(spark, out), "counts", "key bigint, n bigint", totals)
+        own = spark.range(0, 2, 1, 1).selectExpr(f"id * {number} AS key", "1L AS n")
+        written.append(len(support.stored(log.append(own, {}).folder, "counts")))
+        for folder in log.obsolete(keep=1):
+            shutil.rmtree(folder, ignore_errors=True)
+    assert written == [2, 2, 4, 2, 2, 4, 2, 2, 10, 2, 2, 4, 2]
+    assert dict(log.read().collect()) == {0: 13} | dict.fromkeys(range(1, 14), 1)
+    assert rows(log.matching(spark.range(0, 30, 10).toDF("key"), "key")) == [(0, 13), (10, 1)]
+    assert len([*Path(out).rglob("counts.parquet")]) == 3
+
+
 def test_reopening_reads_only_the_commits_that_are_asked_for(spark, out, monkeypatch):
     for number in range(1, 22):
         assert Versions(spark, out).commit({"tag": f"load {number}"}).number == number

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,18 @@ import pyarrow as pa
 TILE_VALUES = 1 << 16
 
 
+def may_overflow(function: Callable) -> Callable:
+    """Mark a function that copes with infinities and NaN, so that NumPy does not warn of them."""
+
+    # As a decorator, np.errstate itself could not be pickled into a task.
+    @wraps(function)
+    def quietly(*args):
+        with np.errstate(over="ignore", invalid="ignore"):
+            return function(*args)
+
+    return quietly
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long, finite lists as a matrix with one row per list."""
     if isinstance(column, pa.ChunkedArray):

@@ -16,7 +16,7 @@ MAX_UNROLLED_DIMS = 32
 BLOCK_DIMS = 8
 
 
-def is_valid_vector(vector: str, dims: int) -> Column:
+def is_valid_vector(vector: str, dims: int | Column) -> Column:
     """True for exactly ``dims`` entries, none null, NaN or infinite. Never null itself."""
     # NaN sorts above infinity, and array_contains is null when it meets a null entry.
     finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tierfold.sources.tables import stage
@@ -19,6 +22,9 @@ MAX_SALTED_KEYS = 100_000
 # A many-to-many join meets about this many rows of either side at a time.
 ROWS_PER_TILE = 1_000
 
+# A Python function is called with about this many probes of one key.
+ROWS_PER_CALL = 1 << 16
+
 
 def _slice_of(rows: DataFrame, slices: Column) -> Column:
     """A slice chosen by content, so that a retried task sends every row to the same place."""
@@ -62,6 +68,42 @@ def lookup(
     return joined.drop("_hot", "_slices", "_salt")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows that match one of ``at_most`` keys. If those are few, no row is shuffled."""
+    is_small = at_most * len(keys.columns) <= MAX_BROADCAST_VALUES
+    return rows.join(keys.distinct().hint("broadcast" if is_small else "merge"), keys.columns, "semi")
+
+
+def probe_groups(
+    probes: DataFrame,
+    table: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compute`` with some probes of a key, and all the table's rows of that key.
+
+    Both sides should be staged, and the table's groups must be of bounded size. A key may have any
+    number of probes: they are sliced, and its group is copied to every slice.
+    """
+    sizes = stage(probes.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_CALL).alias("_calls")))
+    keys, total = sizes.agg(F.count("*"), F.sum("_calls")).first()
+    tasks, calls = tasks_for(probes.sparkSession, total or 0), F.coalesce("_calls", F.lit(0))
+    sliced = lookup(probes, sizes, key, at_most=keys).withColumn("_slice", _slice_of(probes, calls))
+    copied = _in_every_slice(lookup(table, sizes, key, at_most=keys), calls, "_slice")
+
+    def by_slice(side: DataFrame) -> GroupedData:
+        # Fresh names for the columns, which the two sides may have from the same table.
+        return side.toDF(*side.columns).repartition(tasks, key, "_slice").groupBy(key, "_slice")
+
+    return by_slice(sliced).cogroup(by_slice(copied)).applyInArrow(compute, schema)
+
+
+def tasks_for(spark: SparkSession, calls: int) -> int:
+    """Partitions for so many heavy calls, which adaptive coalescing would judge by their bytes."""
+    return max(1, calls // 4, min(2 * calls, 4 * spark.sparkContext.defaultParallelism))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join for keys that may be hot on both sides.
 

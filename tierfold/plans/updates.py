@@ -28,7 +28,7 @@ from tierfold.sources.files import scratch_scope
 from tierfold.sources.models import load_model, load_primary, model_tables
 from tierfold.sources.tables import stage
 from tierfold.sources.text import bad_lines, good_lines, parse_lines
-from tierfold.sources.upserts import PartitionedTable, id_range
+from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Version, Versions, fingerprint
 
 
@@ -150,10 +150,14 @@ def consolidate(
     return versions.commit({"tag": tag}, primary_clusters=grown, micro_clusters=remaining)
 
 
-def loaded_points(versions: Versions) -> PartitionedTable:
+def loaded_points(versions: Versions) -> AppendLog:
     """The table that :func:`upsert_lines` maintains."""
+
+    def latest(points: DataFrame) -> DataFrame:
+        return last_per_key(points, "point_id", "line_no")
+
     schema = "line_no bigint, point_id bigint, label int, features array<double>"
-    return PartitionedTable(versions, "points", schema, id_range())
+    return AppendLog(versions, "points", schema, latest)
 
 
 def upsert_lines(versions: Versions, lines: DataFrame, dims: int) -> Version:
@@ -173,9 +177,5 @@ def upsert_lines(versions: Versions, lines: DataFrame, dims: int) -> Version:
         quarantine = bad_lines(parsed, dims).unionByName(
             nameless.withColumn("reason", F.lit("no_id")), allowMissingColumns=True
         )
-        return loaded_points(versions).upsert(
-            good_lines(parsed.where(is_usable)),
-            lambda points: last_per_key(points, "point_id", "line_no"),
-            {"tag": tag},
-            quarantine=quarantine,
-        )
+        points = good_lines(parsed.where(is_usable))
+        return loaded_points(versions).append(points, {"tag": tag}, quarantine=quarantine)

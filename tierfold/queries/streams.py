@@ -24,6 +24,7 @@ from tierfold.streaming.monitors import (
 )
 from tierfold.streaming.replay import Job, replay_arrivals, replay_lines
 from tierfold.streaming.text import TextSummaryStream
+from tierfold.streaming.windows import WindowStream
 
 CHUNK_POINTS = 250
 
@@ -49,7 +50,7 @@ def stream_snapshot_labels(spark: SparkSession, data_dir: str, output_dir: str =
     published = Versions(spark, f"{output}/published")
     publish = partial(ModelStream.publish_labels, target=published)
     _backfill(spark, data_dir, output, ModelStream, model, after_run=publish)
-    return published_labels(published).read()
+    return published_labels(published)
 
 
 def stream_update_primary(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -90,6 +91,14 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str, output_dir: str
     return history.select(*history.drop(*moves).columns, *moves)
 
 
+def stream_sliding_summaries(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Each cluster's summary over 24 hours of measurement, every 6 hours, and when it was final."""
+    job = _backfill(spark, data_dir, output_dir, WindowStream, inputs.primary(spark, data_dir))
+    windows = job.windows().selectExpr("*", "date(start) AS start_day", "hour(start) AS start_hour")
+    rows = sums_by_dimension(windows, ["start_day", "start_hour", "cluster_id"], "closed_batch")
+    return rows.select(*rows.drop("closed_batch").columns, "closed_batch")
+
+
 def stream_text_summaries(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Summaries of the streamed text points per accepting cluster, with -1 for the outliers."""
     output = output_folder(spark, output_dir)

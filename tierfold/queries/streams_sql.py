@@ -60,6 +60,26 @@ FROM cells LEFT JOIN totals USING (up_to, cluster_id, dim)
 LEFT JOIN came USING (up_to, cluster_id) LEFT JOIN went USING (up_to, cluster_id)
 """
 
+SLIDING_SUMMARIES = f"""
+WITH usable AS (SELECT * FROM point_arrivals WHERE {valid("features")} AND event_ts <= arrived_ts),
+cutoffs AS (
+    SELECT batch_no, max(max(event_ts)) OVER (ORDER BY batch_no) - INTERVAL 6 HOUR AS cutoff
+    FROM usable GROUP BY batch_no
+),
+counted AS (
+    SELECT delivery_id AS point_id, event_ts, features FROM usable u
+    WHERE NOT EXISTS (FROM cutoffs c WHERE c.batch_no < u.batch_no AND event_ts <= cutoff)
+    QUALIFY row_number() OVER (PARTITION BY u.point_id, event_ts ORDER BY batch_no, delivery_id) = 1
+),
+windowed AS (
+    SELECT *, time_bucket(INTERVAL 6 HOUR, event_ts) - to_hours(unnest([0, 6, 12, 18])) AS opens
+    FROM {predicted("counted")}
+)
+SELECT opens::DATE AS start_day, hour(opens)::INT AS start_hour, * EXCLUDE (opens),
+       (SELECT min(batch_no) FROM cutoffs WHERE cutoff >= opens + INTERVAL 24 HOUR) AS closed_batch
+FROM (SELECT opens, cluster_id, dim, {TOTALS} FROM {values("windowed")} GROUP BY ALL)
+"""
+
 TEXT_SUMMARIES = f"""
 SELECT cluster_id, dim, {TOTALS} FROM {values(predicted(LINE_POINTS))} GROUP BY ALL
 """

@@ -44,6 +44,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path for a file stream, which takes a folder as it is but a single file only by pattern."""
+    system, location = _resolve(spark, path)
+    if not system.isFile(location):
+        return path
+    return f"{location.getParent().toString()}/{{{location.getName()}}}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)

@@ -1,4 +1,4 @@
-"""Versioned tables of which an update rewrites only the partitions that it touches."""
+"""Keyed tables to which an update only appends its own rows. Readers resolve the keys."""
 
 from __future__ import annotations
 
@@ -8,70 +8,67 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.sources.tables import table_path, write_partitioned
+from tierfold.operators.joins import having_keys
+from tierfold.sources.tables import table_path
 from tierfold.sources.versions import Version, Versions
 
-# Ranges of so many ids are dealt in turn to so many partitions, which keeps neighbours together.
-IDS_PER_RANGE = 1 << 20
-PARTITIONS = 1024
+# So many appends are compacted into one, so many of those into one again, and so on.
+COMPACT_EVERY = 16
 
 
-def id_range(column: str = "point_id") -> str:
-    """SQL for the partition of an integer key."""
-    return f"pmod({column} DIV {IDS_PER_RANGE}, {PARTITIONS})"
+def _live(count: int) -> list[int]:
+    """The versions, among the first ``count``, whose rows no later one has taken over."""
+    numbers, span = [], 1
+    while count > 0:
+        while count % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        numbers.append(count)
+        count -= span
+    return numbers
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """The table that every commit of ``versions`` updates. ``part`` is SQL for a row's partition.
+class AppendLog:
+    """The table that every commit of ``versions`` appends to.
 
-    A commit notes which version last wrote each partition, so reading needs no earlier commit.
+    ``resolve`` reduces rows to one per key, and must accept its own results among them. With the
+    number of appends, both the folders to read and the rewrites of a row grow only as a logarithm.
     """
 
     versions: Versions
     name: str
     schema: str
-    part: str
-
-    def read(self, parts: list[int] | None = None) -> DataFrame:
-        """The current rows of some partitions, by default of all."""
-        spark, homes = self.versions.spark, self._homes(self.versions.latest)
-        wanted = homes.keys() if parts is None else homes.keys() & parts
-        if not (paths := [self._path(part, homes[part]) for part in wanted]):
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.selectExpr(self.part).distinct().collect()]
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: dict,
-        **tables: DataFrame,
-    ) -> Version:
-        """Commit what ``combine`` makes of the changes and the stored rows of their partitions."""
-        parts = self.parts_of(changes)
-        return self.replace(parts, combine(self.read(parts).unionByName(changes)), notes, **tables)
-
-    def replace(self, parts: list[int], rows: DataFrame, notes: dict, **tables) -> Version:
-        """Commit the whole new content of some partitions, none empty, with any other tables."""
-        number = self.versions.count + 1
-        if parts:
-            balanced = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
-            write_partitioned(balanced, self.versions.folder(number), self.name, "part")
-        homes = self._homes(self.versions.latest) | dict.fromkeys(parts, number)
-        return self.versions.commit(notes | {"homes": [*homes.items()]}, **tables)
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.resolve(self._stored(_live(self.versions.count)))
+
+    def matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key`` occurs in the stored table ``wanted``.
+
+        The range of those keys is pushed to the scan, and only the matches are resolved.
+        """
+        count, low, high = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+        in_range = self._stored(_live(self.versions.count)).where(F.col(key).between(low, high))
+        return self.resolve(having_keys(in_range, wanted.select(key), at_most=count))
+
+    def append(self, rows: DataFrame, notes: dict, **tables: DataFrame) -> Version:
+        """Commit more rows, together with any other tables."""
+        count = self.versions.count
+        earlier = self._stored(sorted({*_live(count)} - {*_live(count + 1)}))
+        tables[self.name] = self.resolve(earlier.unionByName(rows.select(*earlier.columns)))
+        return self.versions.commit(notes, **tables)
 
     def obsolete(self, keep: int = 2) -> list[str]:
         """The folders that the last ``keep`` versions do not read, and that may be deleted."""
-        folders = [{*self._homes(version).items()} for version in self.versions.history]
-        unused = set().union(*folders) - set().union(*folders[-keep:])
-        return sorted(self._path(part, home) for part, home in unused)
+        oldest_kept = self.versions.count - keep + 1
+        return [self._path(n) for n in sorted({*range(1, oldest_kept)} - {*_live(oldest_kept)})]
 
-    def _homes(self, version: Version | None) -> dict[int, int]:
-        return dict(version.notes["homes"]) if version else {}
+    def _stored(self, numbers: list[int]) -> DataFrame:
+        if not numbers:
+            return self.versions.spark.createDataFrame([], self.schema).limit(0)
+        return self.versions.spark.read.schema(self.schema).parquet(*map(self._path, numbers))
 
-    def _path(self, part: int, home: int) -> str:
-        return f"{table_path(self.versions.folder(home), self.name)}/part={part}"
+    def _path(self, number: int) -> str:
+        return table_path(self.versions.folder(number), self.name)

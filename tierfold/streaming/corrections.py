@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfold.model import OUTLIER, Clusters
+from tierfold.operators import retraction
 from tierfold.operators.assign import predict
-from tierfold.operators.summaries import add_summaries, summarize
+from tierfold.operators.summaries import add_summaries
 from tierfold.operators.validation import last_per_key
 from tierfold.sources.tables import stage
-from tierfold.sources.upserts import PartitionedTable, id_range
+from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Version
-from tierfold.streaming.intake import Admitted, ArrivalJob
+from tierfold.streaming.intake import DELIVERY_ORDER, Admitted, ArrivalJob
 
 READINGS_SCHEMA = (
-    "point_id bigint, batch_no int, delivery_id bigint, features array<double>, cluster_id bigint"
+    "point_id bigint, delivered_in int, delivery_id bigint, "
+    "features array<double>, cluster_id bigint"
 )
 HISTORY_SCHEMA = (
     "batch_no int, cluster_id bigint, moved_in bigint, moved_out bigint, "
@@ -23,22 +25,29 @@ HISTORY_SCHEMA = (
 )
 
 
+def _latest(readings: DataFrame) -> DataFrame:
+    return last_per_key(readings, "point_id", *DELIVERY_ORDER)
+
+
 class CorrectionStream(ArrivalJob):
     """Keeps every point's last valid reading, and summaries of those under a frozen model.
 
-    Nothing is ever subtracted from a sum, which would leave rounding behind. Sums are kept per
-    partition of the readings, and those of the partitions that a batch touches are made anew.
+    Readings rank by the batch that they were delivered in, so one that is sent again later never
+    undoes its correction. A batch writes only the readings that it changes, and the ones that they
+    replace are taken out of the sums exactly.
     """
 
     def __init__(self, spark: SparkSession, folder: str, primary: Clusters):
         super().__init__(spark, folder, primary.dims)
         self.primary = primary
-        self.readings = PartitionedTable(self.state, "readings", READINGS_SCHEMA, id_range())
+        self.readings = AppendLog(self.state, "readings", READINGS_SCHEMA, _latest)
 
     def handle(self, admitted: Admitted) -> None:
         for batch_no, _, batch in admitted.batches():
             if not self.state.find(batch.tag):
-                self._apply(batch_no, batch)
+                changes = stage(self._changes(batch.points))
+                if not changes.isEmpty():
+                    self._apply(batch_no, batch.tag, changes)
 
     def history(self) -> DataFrame:
         """Per batch and cluster, -1 included: its summary, and how many points came and left."""
@@ -48,30 +57,41 @@ class CorrectionStream(ArrivalJob):
         latest = (F.max_by(name, "version").alias(name) for name in ("n", "sums", "sumsqs"))
         return self.state.log("summaries").groupBy("batch_no", "cluster_id").agg(*moves, *latest)
 
+    def obsolete(self) -> list[str]:
+        """Those of the ledger, compacted readings, and the sums before the last two."""
+        return [*super().obsolete(), *self.readings.obsolete(), *self.state.obsolete("sums")]
+
     def _record(self, ready: DataFrame, notes: dict, **tables: DataFrame) -> Version:
         return self.ledger.commit(notes, points=predict(ready, self.primary), **tables)
 
-    def _apply(self, batch_no: int, batch: Admitted) -> None:
-        parts = self.readings.parts_of(batch.points)
-        before = self.readings.read(parts)
-        both = before.union(batch.points.select(*before.columns))
-        after = stage(last_per_key(both, "point_id", "batch_no", "delivery_id"))
-
-        placed = after.withColumn("part", F.expr(self.readings.part))
-        sums = summarize(placed, ["part", "cluster_id"], self.dims)
-        if self.state.latest:
-            sums = sums.union(self.state.table("sums").where(~F.col("part").isin(parts)))
-        changed = after.join(before.selectExpr("point_id", "cluster_id AS old"), "point_id", "left")
-        moves = changed.where("NOT cluster_id <=> old").selectExpr(
-            "stack(2, cluster_id, 1, 0, old, 0, 1) AS (cluster_id, moved_in, moved_out)"
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """Every ``new`` reading that outranks the stored one, which is ``old`` if there is any."""
+        stored = self.readings.matching(offered, "point_id")
+        new = _latest(offered.select(*stored.columns)).selectExpr("point_id", "struct(*) AS new")
+        pairs = new.join(stored.selectExpr("point_id", "struct(*) AS old"), "point_id", "left")
+        rank = {side: F.struct(*(F.col(side)[n] for n in DELIVERY_ORDER)) for side in ("new", "old")}
+        return pairs.where(F.isnull("old") | (rank["new"] > rank["old"]))
+
+    def _apply(self, batch_no: int, tag: str, changes: DataFrame) -> None:
+        signed = (
+            changes.selectExpr(
+                "NOT new.cluster_id <=> old.cluster_id AS moved",
+                "stack(2, 1, new, -1, old) AS (sign, reading)",
+            )
+            .where("reading IS NOT NULL")
+            .select("moved", "sign", "reading.cluster_id", "reading.features")
         )
+        before = self.state.table("sums") if self.state.latest else None
+        sums = retraction.post(before, signed, ["cluster_id"])
+
         ids = F.lit([*self.primary.ids.tolist(), OUTLIER])
         clusters = self.spark.range(0, 1, 1, 1).select(F.explode(ids).alias("cluster_id"))
         zeros = F.array_repeat(F.lit(0.0), self.dims)
         terms = clusters.withColumns({"n": F.lit(0), "sums": zeros, "sumsqs": zeros})
-        for others in (sums, moves.where("cluster_id IS NOT NULL")):
+        moves = signed.where("moved").select("cluster_id", "sign")
+        for others in (retraction.balances(sums, ["cluster_id"], self.dims), moves):
             terms = terms.unionByName(others, allowMissingColumns=True)
-        counts = (F.count_if(F.col(name) == 1).alias(name) for name in ("moved_in", "moved_out"))
+        counts = map(F.expr, ("count_if(sign > 0) AS moved_in", "count_if(sign < 0) AS moved_out"))
         stamps = {"batch_no": F.lit(batch_no), "version": F.lit(self.state.count + 1)}
         summaries = add_summaries(terms, ["cluster_id"], self.dims, *counts).withColumns(stamps)
-        self.readings.replace(parts, after, {"tag": batch.tag}, sums=sums, summaries=summaries)
+        self.readings.append(changes.select("new.*"), {"tag": tag}, sums=sums, summaries=summaries)

@@ -14,13 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierfold.operators.validation import first_valid_arrivals, invalid_points, valid_points
+from tierfold.operators.validation import first_per_key, invalid_points, valid_points
 from tierfold.sources import files
 from tierfold.sources.files import scratch_scope
 from tierfold.sources.tables import SCHEMAS, stage, table_path
-from tierfold.sources.upserts import PartitionedTable, id_range
+from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Version, Versions
 
+# Unlike batch_no, which a straggler has raised, delivered_in is always the batch that sent a row.
+DELIVERY_ORDER = ["delivered_in", "delivery_id"]
+
+
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session like this one but for some settings, so that the caller's stay as they are."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Poll at the interval ``every``; without one, stop after the files that are there now."""
@@ -53,7 +65,7 @@ class ArrivalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, dims: int):
         self.spark, self.folder, self.dims = spark, folder, dims
         self.ledger = Versions(spark, f"{folder}/ledger")
-        self.seen = PartitionedTable(self.ledger, "ids", "point_id bigint", id_range())
+        self.seen = AppendLog(self.ledger, "ids", "point_id bigint")
         self.state = Versions(spark, f"{folder}/state")
 
     @abstractmethod
@@ -117,7 +129,8 @@ class ArrivalJob(ABC):
         stays_open = numbers and numbers[-1] != before.get("closed") and not is_last
         open_batch = numbers.pop() if stays_open else None
 
-        valid = valid_points(arrivals, self.dims).withColumn("batch_no", batch_no)
+        valid, quarantine = self._sort_out(arrivals)
+        valid = valid.withColumns({"delivered_in": F.col("batch_no"), "batch_no": batch_no})
         is_open, held_in = F.col("batch_no").eqNullSafe(open_batch), before.get("held_in", [])
         ready = valid.where(~is_open)
         if held_in and open_batch != before["open"]:
@@ -129,14 +142,15 @@ class ArrivalJob(ABC):
             "closed": max(numbers, default=None),
             "held_in": [*held_in, self.ledger.count + 1] if stays_open else [],
         }
-        quarantine = invalid_points(arrivals, self.dims)
         self._record(ready, notes, held=valid.where(is_open), quarantine=quarantine)
 
+    def _sort_out(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The arrivals that this job can use, and the others with their ``reason``."""
+        return valid_points(arrivals, self.dims), invalid_points(arrivals, self.dims)
+
     def _record(self, ready: DataFrame, notes: dict, **tables: DataFrame) -> Version:
-        """Commit as ``points`` those not seen before. Only their ranges of the ids are read."""
-        parts = self.seen.parts_of(ready)
-        seen = self.seen.read(parts)
-        new = first_valid_arrivals(ready, self.dims).join(seen, "point_id", "left_anti")
-        points = stage(new.select(*ready.columns))
-        ids = seen.union(points.select("point_id"))
-        return self.seen.replace(parts, ids, notes, points=points, **tables)
+        """Commit as ``points`` those not seen before, and append only their ids to the ledger."""
+        first = first_per_key(ready, "point_id", DELIVERY_ORDER).drop("delivered_in")
+        new = first.join(self.seen.matching(ready, "point_id"), "point_id", "left_anti")
+        points = stage(new.select(*first.columns))
+        return self.seen.append(points, notes, points=points, **tables)

@@ -16,7 +16,7 @@ from tierfold.plans.updates import ModelStore
 from tierfold.sources.files import scratch_scope
 from tierfold.sources.models import MODEL_TABLES, load_primary
 from tierfold.sources.tables import stage
-from tierfold.sources.upserts import PartitionedTable, id_range
+from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Versions
 from tierfold.streaming.intake import Admitted, ArrivalJob
 
@@ -27,9 +27,16 @@ ROUNDS_SCHEMA = (
 SNAPSHOT_SCHEMA = "point_id bigint, batch_no int, direct_id bigint, cluster_id bigint"
 
 
-def published_labels(versions: Versions) -> PartitionedTable:
+def _label_log(versions: Versions) -> AppendLog:
+    def latest(labels: DataFrame) -> DataFrame:
+        return last_per_key(labels, "point_id", "version")
+
+    return AppendLog(versions, "labels", f"{SNAPSHOT_SCHEMA}, version int", latest)
+
+
+def published_labels(versions: Versions) -> DataFrame:
     """The table that :meth:`ModelStream.publish_labels` maintains."""
-    return PartitionedTable(versions, "labels", SNAPSHOT_SCHEMA, id_range())
+    return _label_log(versions).read().drop("version")
 
 
 class PrimaryStream(ArrivalJob):
@@ -107,13 +114,12 @@ class ModelStream(ArrivalJob):
         is_final = F.col("direct_id").isNotNull() & (F.col("batch_no") < F.lit(since))
         may_change = ~is_final.eqNullSafe(True)
         with scratch_scope(self.spark):
-            current, stored = (rows.where(may_change) for rows in (self.snapshot(), table.read()))
+            current, stored = (rows.where(may_change) for rows in (self.snapshot(), table))
             changes = stage(current.subtract(stored))
-            parts, newest = table.parts_of(changes), changes.agg(F.max("batch_no")).first()[0]
-            others = table.read(parts).join(changes, "point_id", "left_anti")
+            newest = changes.agg(F.max("batch_no")).first()[0]
             notes = {"batch_no": max({since, newest} - {None}, default=None)}
-            table.replace(parts, others.union(changes), notes)
-        return table.read()
+            _label_log(target).append(changes.withColumn("version", F.lit(target.count + 1)), notes)
+        return published_labels(target)
 
     def obsolete(self) -> list[str]:
         """Those of the ledger, and the models before the last two."""

@@ -11,7 +11,7 @@ from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.operators.ordering import with_position
 from tierfold.operators.validation import last_per_key
 from tierfold.sources.tables import stage, table_path
-from tierfold.sources.upserts import PartitionedTable
+from tierfold.sources.upserts import AppendLog
 from tierfold.streaming.intake import Admitted, ArrivalJob
 
 
@@ -67,7 +67,7 @@ class ChunkingStream(ArrivalJob):
 class OutlierMonitor(ArrivalJob):
     """Keeps the outlier share per hour of measurement. Late points correct their own hour.
 
-    Every batch is one upsert, which rewrites only the days that it has points for.
+    Every batch appends only its own counts, which a reader adds to the earlier ones.
     """
 
     COUNTS = ("points", "outliers", "late_points")
@@ -76,7 +76,7 @@ class OutlierMonitor(ArrivalJob):
     def __init__(self, spark: SparkSession, folder: str, primary: Clusters):
         super().__init__(spark, folder, primary.dims)
         self.primary = primary
-        self.table = PartitionedTable(self.state, "hours", self.SCHEMA, "unix_date(event_day)")
+        self.table = AppendLog(self.state, "hours", self.SCHEMA, self._added)
 
     def handle(self, admitted: Admitted) -> None:
         scored = nearest(admitted.points.where("event_ts IS NOT NULL"), self.primary).selectExpr(
@@ -90,8 +90,7 @@ class OutlierMonitor(ArrivalJob):
         changes = stage(self._added(scored))
         for batch_no, _, batch in admitted.batches():
             if not self.state.find(batch.tag):
-                own = changes.where(F.col("batch_no") == batch_no).drop("batch_no")
-                self.table.upsert(own, self._added, {"tag": batch.tag})
+                self.table.append(changes.where(F.col("batch_no") == batch_no), {"tag": batch.tag})
 
     def hours(self) -> DataFrame:
         share = "outliers / points AS outlier_share"

@@ -11,7 +11,7 @@ from tierfold.operators.summaries import summarize
 from tierfold.sources.tables import SUMMARY_SCHEMA, table_path
 from tierfold.sources.text import bad_lines, good_lines, parse_lines
 from tierfold.sources.versions import Versions
-from tierfold.streaming.intake import start_stream
+from tierfold.streaming.intake import session_with, start_stream
 
 
 class TextSummaryStream:
@@ -50,13 +50,9 @@ class TextSummaryStream:
 
     def _session(self) -> SparkSession:
         """A session with few state partitions, since the state has only one row per cluster."""
-        session = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(name):
-                session.conf.set(name, value)
-        configured = int(session.conf.get("spark.sql.shuffle.partitions"))
-        session.conf.set("spark.sql.shuffle.partitions", min(configured, len(self.primary) + 1))
-        return session
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(configured, len(self.primary) + 1)
+        return session_with(self.spark, {"spark.sql.shuffle.partitions": partitions})
 
     def _publish(self, totals: DataFrame, epoch: int) -> None:
         self.state.commit({"epoch": epoch}, summaries=totals)
