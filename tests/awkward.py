@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 LONG, INT, TEXT, TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
 VECTOR = pa.list_(pa.float64())
 SUMMARY = {"cluster_id": LONG, "n": LONG, "sums": VECTOR, "sumsqs": VECTOR}
+POINTS = {"point_id": LONG, "source_id": LONG, "label": INT, "features": VECTOR}
 SCHEMAS = {
-    "points": {"point_id": LONG, "source_id": LONG, "label": INT, "features": VECTOR},
+    "points": POINTS,
+    "unrounded_points": POINTS,
     "point_lines": {"line_no": LONG, "line": TEXT},
     "point_arrivals": {
         "delivery_id": LONG,
@@ -80,6 +82,13 @@ def _points(random):
     return rows + [(2**62, 77, 0, list(CENTRES[0])), (-(2**62), 78, 0, None)]
 
 
+def _unrounded_points(random):
+    def unrounded(vector):
+        return vector and [x if x is None else x * (1 + math.pi / 1e5) for x in vector]
+
+    return [(*row[:-1], unrounded(row[-1])) for row in _points(random)]
+
+
 def _lines(random):
     lines = [None, "", " \t\r", "id,label,x0,x1,x2,x3,x4,x5,x6,x7", "1;2;3", "," * 9, "1," * 4000]
     for _ in range(250):
@@ -179,6 +188,7 @@ def write_tables(folder, **replacements) -> str:
         "run_members": members,
         "run_merges": merges,
         "run_retained": retained,
+        "unrounded_points": _unrounded_points(random),
     }
     for name, rows in {**tables, **replacements}.items():
         write_table(folder, name, rows)

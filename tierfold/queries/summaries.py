@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfold.functions.vectors import each_dim
+from tierfold.operators.assign import predict
+from tierfold.operators.moments import centred_moments, merge_moments, with_sigma
 from tierfold.operators.summaries import (
     by_dimension,
     describe_dimensions,
@@ -11,12 +14,13 @@ from tierfold.operators.summaries import (
     sums_by_dimension,
     with_moments,
 )
+from tierfold.operators.validation import valid_points
 from tierfold.plans.adapt import grow_chunk_by_chunk, reestimate
 from tierfold.plans.updates import add_accepted
 from tierfold.queries import inputs
 from tierfold.queries.inputs import DIMS
 from tierfold.sources.files import output_folder
-from tierfold.sources.tables import stage, write_table
+from tierfold.sources.tables import read_table, stage, write_table
 from tierfold.sources.versions import Versions
 
 
@@ -39,6 +43,23 @@ def cluster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dimension(moments, ["cluster_id"], ["n"], centroid="centroid", sigma="sigma")
 
 
+def moments_far_from_zero(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Centroid and sigma of each cluster's unrounded points, as they are and a billion further on.
+
+    One summary is stored per shift, source and cluster, and the result is merged from those alone.
+    """
+    points = valid_points(read_table(spark, data_dir, "unrounded_points"), DIMS)
+    placed = predict(points, inputs.primary(spark, data_dir))
+    keys = ["shift", "source_id", "cluster_id"]
+    shifted = placed.selectExpr("*", "explode(array(0L, 1000000000L)) AS shift").selectExpr(
+        *keys, f"{each_dim('features[{j}] + shift', DIMS)} AS features"
+    )
+    per_source = centred_moments(shifted, keys, DIMS)
+    stored = write_table(per_source, output_folder(spark, output_dir), "source_moments")
+    merged = with_sigma(merge_moments(stored, ["shift", "cluster_id"]), DIMS)
+    return by_dimension(merged, ["shift", "cluster_id"], ["n"], centroid="mean", sigma="sigma")
+
+
 def update_summaries(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Add the accepted arrivals to a stored copy of the saved summaries, at most once."""
     versions = Versions(spark, output_folder(spark, output_dir))

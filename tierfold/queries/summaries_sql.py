@@ -6,8 +6,10 @@ from tierfold.queries.inputs_sql import (
     POINTS,
     RUN_CLUSTERS,
     moments,
+    predicted,
     routed,
     sums,
+    valid,
     values,
 )
 
@@ -31,3 +33,16 @@ FROM (
 )
 WHERE tier != 'RS' GROUP BY ALL
 """
+
+_UNROUNDED = f"(SELECT * FROM unrounded_points WHERE {valid('features')})"
+
+SHIFTED_MOMENTS = f"""
+WITH shifted AS (
+    SELECT shift, cluster_id, dim, x + shift AS value,
+           min(x + shift) OVER (PARTITION BY shift, cluster_id, dim) AS origin
+    FROM {values(predicted(_UNROUNDED))}, (SELECT unnest([0, 1000000000])::BIGINT AS shift)
+)
+SELECT shift, cluster_id, dim, count(*) AS n, min(origin) + avg(value - origin) AS centroid,
+       if(max(value) > min(value), stddev_pop(value - origin), 0.0001) AS sigma
+FROM shifted GROUP BY ALL
+"""

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierfold.concurrency import side_by_side
 from tierfold.sources.files import scratch_folder, scratch_scope
 
+POINTS_SCHEMA = "point_id bigint, source_id bigint, label int, features array<double>"
 SUMMARY_SCHEMA = "cluster_id bigint, n bigint, sums array<double>, sumsqs array<double>"
 
 SCHEMAS = {
-    "points": "point_id bigint, source_id bigint, label int, features array<double>",
+    "points": POINTS_SCHEMA,
+    "unrounded_points": POINTS_SCHEMA,
     "point_lines": "line_no bigint, line string",
     "point_arrivals": (
         "delivery_id bigint, batch_no int, point_id bigint, source_id bigint, "
