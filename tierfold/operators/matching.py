@@ -2,72 +2,34 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.functions.arrays import tiles, to_lists
-from tierfold.functions.scoring import Mahalanobis, Vote, z_scores
-from tierfold.functions.vectors import each_dim
-from tierfold.model import Clusters
-from tierfold.operators.assign import PRIMARY_RULE, nearest, with_computed
+from tierfold.functions.scoring import Mahalanobis, Vote
+from tierfold.operators.assign import PRIMARY_RULE, nearest
 from tierfold.operators.grid import Grid
 from tierfold.operators.joins import lookup
+from tierfold.operators.large_vote import vote_by_envelope
 from tierfold.operators.links import mahalanobis_distance, sigma_boxes
 from tierfold.operators.summaries import with_moments
 from tierfold.sources.models import collect_clusters, max_tier_rows
 from tierfold.sources.tables import stage
 
+# Scanning this many clusters for a point costs about as much as shuffling its values.
+MAX_SCANNED_CLUSTERS = 1_000
+
 
 def vote_among(
     points: DataFrame, summaries: DataFrame, dims: int, rule: Vote = PRIMARY_RULE
 ) -> DataFrame:
     """:func:`tierfold.operators.assign.nearest` by vote, for any number of sound summaries.
 
-    A table beyond the size of a model is sent out a slice at a time. Every point keeps the best
-    cluster of each dimension from pass to pass, and the votes are counted at the end.
+    A few are sent to the points and scanned. Many are searched, with the same result.
     """
     summaries = stage(summaries)
-    size = summaries.count()
-    if size <= max_tier_rows(dims):
+    if summaries.count() <= min(MAX_SCANNED_CLUSTERS, max_tier_rows(dims)):
         return nearest(points, collect_clusters(summaries, dims), rule)
-
-    slices, voters = math.ceil(2 * size / max_tier_rows(dims)), points
-    for number in range(slices):
-        in_slice = F.pmod(F.xxhash64("cluster_id"), F.lit(slices)) == number
-        if clusters := collect_clusters(summaries.where(in_slice), dims):
-            voters = stage(_update_ballots(voters, clusters))
-
-    by_votes = "id -> struct(size(array_remove(ballots.id, id)) AS against, id)"
-    winners = voters.selectExpr("*", f"array_min(transform(ballots.id, {by_votes})) AS winner")
-    moments = with_moments(summaries, dims).selectExpr("bigint(cluster_id)", "centroid", "sigma")
-    elected = winners.withColumn("cluster_id", F.col("winner.id"))
-    z = each_dim("abs(features[{j}] - centroid[{j}]) / sigma[{j}]", dims)
-    return lookup(elected, moments, "cluster_id", width=1 + 2 * dims).select(
-        *points.columns,
-        "cluster_id",
-        F.expr(f"{dims} - winner.against AS votes"),
-        F.expr(f"array_max({z}) AS max_z"),
-        F.expr(f"max_z <= {rule.limit}D AS accepted"),
-    )
-
-
-def _update_ballots(voters: DataFrame, clusters: Clusters) -> DataFrame:
-    def best_per_dimension(vectors: np.ndarray) -> dict:
-        best, index = np.empty(vectors.shape), np.empty(vectors.shape, np.int64)
-        for rows in tiles(len(vectors), clusters.sums.size):
-            z = z_scores(vectors[rows], clusters)
-            best[rows], index[rows] = z.min(axis=2), z.argmin(axis=2)
-        return {"best_z": to_lists(best), "best_id": to_lists(clusters.ids[index])}
-
-    ballots = "zip_with(best_z, best_id, (z, id) -> struct(z, id))"
-    if "ballots" in voters.columns:
-        ballots = f"zip_with(ballots, {ballots}, (kept, offered) -> least(kept, offered))"
-    schema = "best_z array<double>, best_id array<bigint>"
-    offered = with_computed(voters, best_per_dimension, schema, clusters.dims)
-    return offered.withColumn("ballots", F.expr(ballots)).drop("best_z", "best_id")
+    return vote_by_envelope(points, summaries, dims, rule)
 
 
 def match_within_distance(

@@ -9,6 +9,8 @@ from tierfold.functions.scoring import Mahalanobis
 from tierfold.model import RETAINED
 from tierfold.operators.assign import MICRO_RULE, nearest, route
 from tierfold.operators.chunks import SEED_CHUNK
+from tierfold.operators.covariance import Ellipsoids, covariances, nearest_ellipsoid
+from tierfold.operators.large_vote import vote_by_envelope
 from tierfold.operators.matching import match_within_distance, vote_among
 from tierfold.operators.summaries import summarize
 from tierfold.operators.validation import invalid_points
@@ -64,6 +66,16 @@ def assign_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("point_id", "cluster_id", "distance", "accepted")
 
 
+def assign_full_covariance(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Store the covariance of the arrivals that each primary cluster accepts, and reassign by it."""
+    voted = nearest(inputs.arrivals(spark, data_dir), inputs.primary(spark, data_dir))
+    member_of = "if(accepted, cluster_id, NULL) AS member_of"
+    points = stage(voted.selectExpr("point_id", member_of, "features"))
+    members = points.where("member_of IS NOT NULL").withColumnRenamed("member_of", "cluster_id")
+    shapes = write_table(covariances(members, DIMS), output_folder(spark, output_dir), "covariances")
+    return nearest_ellipsoid(points, Ellipsoids.collect(shapes, DIMS)).drop("features")
+
+
 def route_points_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's tier when both kinds of cluster accept by Mahalanobis distance."""
     router = FitParams.mahalanobis().router(inputs.model(spark, data_dir))
@@ -85,3 +97,9 @@ def match_retained_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each retained point: how many of the run's micro-clusters are near, and the nearest."""
     points, clusters = inputs.retained(spark, data_dir), inputs.run_clusters(spark, data_dir)
     return match_within_distance(points, clusters, DIMS).drop("features")
+
+
+def vote_among_run_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each retained point: the winner of the vote among all of the run's micro-clusters."""
+    points, clusters = inputs.retained(spark, data_dir), inputs.run_clusters(spark, data_dir)
+    return vote_by_envelope(points, clusters, DIMS, MICRO_RULE).drop("features")

@@ -62,3 +62,45 @@ SELECT point_id, count(cluster_id) AS matches,
        first(cluster_id ORDER BY distance, cluster_id) AS cluster_id, min(distance) AS distance
 FROM pool LEFT JOIN near USING (point_id) GROUP BY point_id
 """
+
+VOTE_AMONG_RUN_CLUSTERS = f"""
+WITH pool AS (SELECT DISTINCT point_id, features FROM run_retained WHERE {valid("features")})
+SELECT point_id, cluster_id, votes, max_z, coalesce(max_z <= 2, false) AS accepted
+FROM {vote("pool", moments(sums(RUN_CLUSTERS)))}
+"""
+
+# Gaussian elimination of one dimension after another, on the covariance c and the offset r.
+FULL_COVARIANCE_DISTANCES = f"""
+WITH RECURSIVE voted AS (
+    SELECT point_id, features, if(max_z <= 2.8, cluster_id, NULL) AS member_of FROM {vote(ARRIVALS)}
+),
+entries AS (
+    SELECT a.member_of AS cluster_id, a.dim AS i, b.dim AS j, avg(a.x) AS mean,
+           covar_pop(a.x, b.x) + if(a.dim = b.dim, 1e-8, 0) AS entry
+    FROM {values("voted")} a JOIN {values("voted")} b USING (point_id)
+    WHERE a.member_of IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 8
+),
+shapes AS (
+    SELECT cluster_id, list(mean ORDER BY i) AS means, list(line ORDER BY i) AS c
+    FROM (SELECT cluster_id, i, min(mean) AS mean, list(entry ORDER BY j) AS line
+          FROM entries GROUP BY ALL)
+    GROUP BY ALL
+),
+steps AS (
+    SELECT point_id, cluster_id, c, [x - means[i] FOR x, i IN features] AS r, 0::DOUBLE AS squared
+    FROM voted, shapes
+    UNION ALL
+    SELECT point_id, cluster_id,
+           [[x - line[1] * c[1][j + 1] / c[1][1] FOR x, j IN line[2:]] FOR line IN c[2:]],
+           [x - r[1] * c[1][j + 1] / c[1][1] FOR x, j IN r[2:]],
+           squared + r[1] * r[1] / c[1][1]
+    FROM steps WHERE len(r) > 0
+),
+best AS (
+    SELECT point_id, cluster_id, sqrt(squared) AS distance FROM steps WHERE len(r) = 0
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster_id) = 1
+)
+SELECT point_id, member_of, cluster_id, distance,
+       coalesce(distance < 2 * sqrt(8), false) AS accepted
+FROM voted LEFT JOIN best USING (point_id)
+"""
