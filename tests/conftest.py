@@ -97,6 +97,12 @@ def as_if_large(monkeypatch):
         "operators.joins.MAX_BROADCAST_VALUES": 40,
         "operators.joins.ROWS_PER_SLICE": 20,
         "operators.joins.ROWS_PER_TILE": 16,
+        "operators.joins.ROWS_PER_CALL": 200,
+        "operators.cells.CELL_VALUES": 400,
+        "operators.cells.MAX_HALVINGS": 2,
+        "operators.large_vote.STRIP_ROWS": 50,
+        "operators.moments.MAX_HELD_BYTES": 500,
+        "operators.tight_groups.MAX_MEETING": 20,
         "operators.components.MAX_TASK_EDGES": 60,
         "operators.grid.CROWDED": 12,
         "operators.grid.DELEGATES": 3,
