@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierfold.model import Clusters
 from tierfold.operators import diagnostics, metrics
 from tierfold.operators.assign import predict
+from tierfold.operators.chance import adjusted_mutual_information
 from tierfold.queries import inputs
 from tierfold.sources.tables import read_table
 
@@ -25,6 +26,12 @@ def nmi_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mutual_information(cells)
 
 
+def adjusted_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same agreement less what chance would give, so that many tiny groups do not inflate it."""
+    cells = metrics.contingency(predict(*_points_and_primary(spark, data_dir)))
+    return adjusted_mutual_information(cells)
+
+
 def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier share and NMI per source, to find the feeds that the model serves badly."""
     return metrics.quality(predict(*_points_and_primary(spark, data_dir)), "source_id")

@@ -20,6 +20,34 @@ SELECT coalesce(max(points), 0) AS points, max(mutual_info) AS mutual_info, max(
 FROM {agreement("assigned")}
 """
 
+ADJUSTED_MUTUAL_INFO = f"""
+WITH assigned AS (SELECT label, cluster_id FROM {predicted(POINTS)} WHERE label IS NOT NULL),
+whole AS (SELECT count(*) AS n FROM assigned),
+truths AS (SELECT label, count(*) AS a FROM assigned GROUP BY ALL),
+clusters AS (SELECT cluster_id, count(*) AS b FROM assigned GROUP BY ALL),
+cells AS (SELECT label, cluster_id, count(*) AS k FROM assigned GROUP BY ALL),
+observed AS (
+    SELECT sum(k / n * ln(n * k / (a * b))) AS mutual_info, bool_and(a = k AND b = k) AS alike,
+           bool_or(n IN (a, b)) AS is_constant, sum(k / n * ln(n / a * n / b)) / 2 AS entropy
+    FROM cells JOIN truths USING (label) JOIN clusters USING (cluster_id), whole
+),
+possible AS (
+    SELECT *, unnest(generate_series(greatest(1, a + b - n), least(a, b))) AS k
+    FROM truths, clusters, whole
+),
+expected AS (
+    SELECT sum(k / n * ln(n * k / (a * b)) * exp(
+        lgamma(a + 1) + lgamma(b + 1) + lgamma(n - a + 1) + lgamma(n - b + 1) - lgamma(n + 1)
+        - lgamma(k + 1) - lgamma(a - k + 1) - lgamma(b - k + 1) - lgamma(n - a - b + k + 1)
+    )) AS expected_info
+    FROM possible
+)
+SELECT n AS points, mutual_info, expected_info,
+       CASE WHEN alike THEN 1 WHEN is_constant THEN 0
+            ELSE (mutual_info - expected_info) / (entropy - expected_info) END AS ami
+FROM whole, observed, expected
+"""
+
 QUALITY_BY_SOURCE = f"""
 WITH assigned AS (SELECT *, source_id AS part FROM {predicted(POINTS)})
 SELECT source_id, count(*) AS points, count(*) FILTER (cluster_id = -1) AS outliers,
