@@ -83,6 +83,20 @@ class OrderedChunks:
         return points.selectExpr("*", once(search, "chunk")), sizes
 
 
+@dataclass(frozen=True)
+class SortedChunks(OrderedChunks):
+    """The same chunks in the order of the columns ``by``, nulls last, and then of ``point_id``."""
+
+    by: tuple[str, ...] = ()
+
+    def cut(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
+        records = points.select(F.struct("*").alias("record"), "point_id")
+        keys = (F.col("record")[name].asc_nulls_last() for name in self.by)
+        numbered, total = with_position(records, *keys, self.order())
+        chunk = self.chunk_at(F.col("pos"), F.lit(total))
+        return numbered.select("record.*", chunk.alias("chunk")), self.sizes(total)
+
+
 def _ids_at(ids: DataFrame, places: np.ndarray, low: int, high: int) -> list[int]:
     """The ids at some places of their ascending order, by counting ids in ever narrower ranges."""
     shift = max(0, (high - low).bit_length() - RANGE_BITS)

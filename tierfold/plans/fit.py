@@ -167,12 +167,7 @@ class ChunkedFit:
         """Run the unfinished rounds up to this one. The seed is round 1."""
         for chunk, rows in self.chunks.read(self.spark, len(self.rounds), round_no):
             with scratch_scope(self.spark):
-                if self.rounds:
-                    points = TablePoints.of(chunk, self.dims, rows)
-                    group = partial(model_group_ids, self.spark)
-                    finished = advance(self.rounds[-1].model, points, self.params, group)
-                else:
-                    finished = seed_table(chunk, self.params, self.dims, rows)
+                finished = self._take_round(chunk, rows)
             if self.state is not None:
                 self.state.commit(describe_round(finished))
             self.rounds.append(finished)
@@ -188,6 +183,12 @@ class ChunkedFit:
         log = self.spark.createDataFrame(round_log(counts, self.chunks.sizes)).coalesce(1)
         return FitResult(ending.model, self._members(ending), log)
 
+    def _take_round(self, chunk: DataFrame, rows: int) -> Round:
+        if not self.rounds:
+            return seed_table(chunk, self.params, self.dims, rows)
+        points, group = TablePoints.of(chunk, self.dims, rows), partial(model_group_ids, self.spark)
+        return advance(self.rounds[-1].model, points, self.params, group)
+
     def _members(self, ending: Ending) -> DataFrame:
         """Replay every round's decisions in one parallel scan, instead of a write per round."""
         placed = reduce(DataFrame.union, (self._placed(*wave) for wave in self._waves()))

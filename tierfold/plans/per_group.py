@@ -99,7 +99,7 @@ def kmeans_per_group(
 
 def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) -> GroupFits:
     """The chunked fit, with ordered chunks, within every value of ``key``."""
-    if not isinstance(params.chunking, OrderedChunks):
+    if type(params.chunking) is not OrderedChunks:
         raise ValueError("a fit per group takes its chunks in point_id order")
     spark, shelved = points.sparkSession, _shelved(_grouped(points, key), params.chunking, dims)
     balanced = shelved.hint("rebalance", "shelf")

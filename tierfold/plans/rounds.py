@@ -206,6 +206,7 @@ def finish(model: Model, moves: Iterable[dict[int, int]], rule: Rule) -> Ending:
     """Absorb the micro-clusters near a primary cluster, and resolve every round's ``moves``.
 
     All decisions are taken against the unchanged primary clusters; only then do these grow.
+    A holder that gave up all its points to newborn clusters has no ending.
     """
     micro = model.micro
     verdicts, targets = Router(model.primary, micro[:0], rule).route(micro.centroids)
@@ -216,6 +217,6 @@ def finish(model: Model, moves: Iterable[dict[int, int]], rule: Rule) -> Ending:
     for own, target, is_absorbed in zip(micro.ids.tolist(), targets.tolist(), absorbed):
         ends[own] = (IN_PRIMARY, target) if is_absorbed else (IN_MICRO, own)
     for moved in reversed(list(moves)):
-        ends.update({old: ends[new] for old, new in moved.items()})
+        ends.update({old: ends[new] for old, new in moved.items() if new in ends})
     rows = np.array([(holder, *ends[holder]) for holder in sorted(ends)], np.int64).reshape(-1, 3)
     return Ending(Model(primary, micro[~absorbed], model.retained), *rows.T)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfold.concurrency import side_by_side
+from tierfold.functions.vectors import coordinates
+from tierfold.ml import Standardizer, TieredClustering
 from tierfold.model import PRIMARY
 from tierfold.operators.assign import with_nearest_centre
-from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks
+from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks, SortedChunks
 from tierfold.operators.joins import lookup
 from tierfold.operators.kmeans import FixedStepKMeans, KMeans
 from tierfold.operators.links import TightUnion
 from tierfold.operators.metrics import contingency, mutual_information, with_stability
 from tierfold.operators.summaries import sums_by_dimension
 from tierfold.operators.validation import invalid_points
+from tierfold.plans.discovery import discover
 from tierfold.plans.fit import ChunkedFit, fit, round_log, seed_table
 from tierfold.plans.jobs import fit_table
 from tierfold.plans.params import FitParams
@@ -139,3 +143,29 @@ def fit_per_source(spark: SparkSession, data_dir: str, output_dir: str = "") ->
     output = output_folder(spark, output_dir)
     stored = write_tables(output, labels=fits.labels, rounds=fits.rounds, models=fits.models)
     return stored["labels"].select("point_id", "source_id", "round_no", "cluster_id")
+
+
+def fit_discover_clusters(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Fit the points one true group after another from K=2, letting clusters split and be born."""
+    points = read_table(spark, data_dir, "points")
+    params = FitParams(2, SortedChunks(by=("label",)))
+    result, events = discover(points.drop("source_id"), params, dims=DIMS)
+    output, quarantine = output_folder(spark, output_dir), invalid_points(points, DIMS)
+    stored = result.save(output, "born_round", events=events.coalesce(1), quarantine=quarantine)
+    return stored["labels"].select("point_id", "round_no", "cluster_id", "born_round")
+
+
+def train_and_score_arrivals(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Learn scaling and clusters as one pipeline, save it, and label the arrivals as loaded again."""
+    output = output_folder(spark, output_dir)
+    points, arrivals = (read_table(spark, data_dir, name) for name in ("points", "point_arrivals"))
+    stages = [Standardizer(dims=DIMS), TieredClustering(k=K, dims=DIMS, featuresCol="scaled")]
+    Pipeline(stages=stages).fit(points).save(f"{output}/model")
+    scored = PipelineModel.load(f"{output}/model").transform(inputs.arrivals(spark, data_dir))
+    columns = "point_id", "delivery_id", *coordinates("scaled", DIMS), "cluster_id", "max_z"
+    return write_tables(
+        output,
+        scores=scored.select(*columns),
+        quarantined_points=invalid_points(points, DIMS),
+        quarantined_arrivals=invalid_points(arrivals, DIMS),
+    )["scores"]
