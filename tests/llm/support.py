@@ -65,6 +65,16 @@ def documents(spark, texts, ids=None, sources=None):
     return spark.createDataFrame(table).coalesce(3)
 
 
+def embeddings_table(vectors, ids=None, kind=pa.float64()):
+    ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
+    lists = pa.array([None if vector is None else list(vector) for vector in vectors], pa.list_(kind))
+    return pa.table({"vec_id": ids, "embedding": lists})
+
+
+def embeddings(spark, vectors, ids=None):
+    return spark.createDataFrame(embeddings_table(vectors, ids)).coalesce(3)
+
+
 def unruly_documents(spark):
     """Null and shared ids, repeated rows, null texts and sources, and clashing extra columns."""
     first, second, third = (say(["abc"[n]], prose(70, f"unruly {n}")) for n in range(3))
@@ -101,5 +111,6 @@ def run_sql(sql, data_dir):
     held_out = [fold(doc_id, 10) == 0 for doc_id in docs["doc_id"].to_pylist()]
     with duckdb.connect() as connection:
         connection.register("documents", docs)
+        connection.register("labels", table_of(data_dir, "labels"))
         connection.register("folds", pa.table({"doc_id": docs["doc_id"], "held_out": held_out}))
         return connection.sql(sql).to_arrow_table()

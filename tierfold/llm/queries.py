@@ -1,4 +1,4 @@
-"""Every corpus operator, applied to a folder with ``documents``, ``labels`` and ``benchmark``."""
+"""Every corpus operator on a folder of ``documents``, ``labels``, ``benchmark``, ``embeddings``."""
 
 from __future__ import annotations
 
@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from tierfold.llm import quality
 from tierfold.llm.corpus import id_fold, read_corpus_table, texts_of
 from tierfold.llm.decontamination import find_leaks
+from tierfold.llm.filter_audit import FilterAudit
 from tierfold.llm.language_model import score_texts
 from tierfold.llm.mixing import mix_sources
 from tierfold.llm.near_duplicates import Similarity, find_classes
+from tierfold.llm.neighbours import find_neighbours
 from tierfold.llm.passages import find_passages, remove_passages
 from tierfold.llm.secret_scan import DETECTORS, find_secrets
 from tierfold.llm.sharding import write_shards
 from tierfold.llm.token_store import Encoding, checksums, read_token_store, write_token_store
 from tierfold.llm.toxicity import fit_toxicity
+from tierfold.llm.vectors import embedding_length, usable_vectors
+from tierfold.llm.whitening import fit_whitening
 from tierfold.sources.files import output_folder
-from tierfold.sources.tables import table_path
+from tierfold.sources.tables import stage, table_path
 
 SHARDS = 16
 TOXIC_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
+GRID_STEPS = 256
+COMPONENTS = 4
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +128,49 @@ def quality_ledger(spark: SparkSession, data_dir: str, output_dir: str = "") ->
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first += ["base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first four whitened coordinates, with figures that vouch for the fit.
+
+    Vectors are put on a grid of 1/256, and each distinct one is fitted once, so that copies do not
+    bend the components. ``deviation`` is a row's exact squared distance from the mean, times the
+    square of their number ``n``; it is null if a long cannot hold it.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    dims = embedding_length(embeddings)
+    on_grid = usable_vectors(embeddings, dims).selectExpr(
+        "vec_id", f"transform(embedding, c -> floor({GRID_STEPS} * double(c))) AS embedding"
+    )
+    distinct = stage(on_grid.select("embedding").distinct())
+    model = fit_whitening(distinct, dims).leading(COMPONENTS)
+
+    sums = distinct.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<bigint>")
+    n = F.lit(model.rows).cast("long")
+    gaps = F.zip_with("embedding", totals, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda t, g: F.try_add(t, F.try_multiply(g, g)))
+    whitened = model.apply(on_grid.withColumn("deviation", deviation))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return find_neighbours(embeddings, queries, NEIGHBOURS)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Per language, what each of five filters removes in each of the orders they could run in."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    audit = FilterAudit(spark, output_folder(spark, output_dir), labels)
+    return audit.catch_up(table_path(data_dir, "documents")).report()

@@ -82,3 +82,45 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_lines, n_letters, n_capitals, failure_bits, 2 AS policy_version
 FROM ruled
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+),
+walked AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           regexp_matches(failed, '[_' || left(filter_order, step - 1) || ']') AS gone
+    FROM judged, orders, (SELECT unnest([1, 2, 3, 4, 5]) AS step)
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT fails AND NOT gone) AS kept,
+           count(*) FILTER (fails AND NOT gone) AS removed,
+           count(*) FILTER (fails AND gone) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+           count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM walked GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM counted
+"""
