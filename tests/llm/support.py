@@ -67,8 +67,8 @@ def documents(spark, texts, ids=None, sources=None):
 
 def embeddings_table(vectors, ids=None, kind=pa.float64()):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    lists = pa.array([None if vector is None else list(vector) for vector in vectors], pa.list_(kind))
-    return pa.table({"vec_id": ids, "embedding": lists})
+    lists = [None if vector is None else list(vector) for vector in vectors]
+    return pa.table({"vec_id": ids, "embedding": pa.array(lists, pa.list_(kind))})
 
 
 def embeddings(spark, vectors, ids=None):

@@ -80,9 +80,9 @@ def test_odd_rows_take_no_part(spark):
     assert sorted(find_neighbours(table, table, 5).collect()) == expected
 
 
-@pytest.mark.parametrize(("vectors", "asked"), [([], "true"), ([[1.0]], "true"), ([[1.0]], "false")])
-def test_nothing_to_find(spark, vectors, asked):
-    table = embeddings(spark, vectors)
+@pytest.mark.parametrize(("rows", "asked"), [(0, "true"), (1, "true"), (1, "false")])
+def test_nothing_to_find(spark, rows, asked):
+    table = embeddings(spark, [[1.0]] * rows)
     result = find_neighbours(table, table.where(asked), 3)
     assert result.dtypes == COLUMNS and result.collect() == []
 

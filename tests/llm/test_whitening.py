@@ -25,7 +25,8 @@ def assert_equals_eigendecomposition(spark, data_dir, dims, rank=4):
     rows = {
         row["vec_id"]: [math.floor(256 * entry) for entry in row["embedding"]]
         for row in table_of(data_dir, "embeddings").sort_by("vec_id").to_pylist()
-        if len(row["embedding"] or []) == dims and np.isfinite(np.array(row["embedding"], float)).all()
+        if len(row["embedding"] or []) == dims
+        and np.isfinite(np.array(row["embedding"], float)).all()
     }
     every = np.array([*rows.values()])
     fitted = np.unique(every, axis=0)

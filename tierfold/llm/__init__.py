@@ -3,6 +3,6 @@
 Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. A null text counts as an
 empty one, and a word is a run of characters other than ASCII white space. Texts of any length are
 processed whole, an empty table gives an empty result with the usual columns, and no result depends
-on the order or the partitioning of the rows. Whitening and the search for neighbours take an integer
-``vec_id`` and an ``embedding`` instead.
+on the order or the partitioning of the rows. Whitening and the search for neighbours take an
+integer ``vec_id`` and an ``embedding`` instead.
 """

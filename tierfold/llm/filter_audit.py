@@ -1,4 +1,4 @@
-"""How filters interact: what each removes in every order, kept current as files of documents arrive.
+"""How filters interact: what each removes in every order, kept current as documents arrive.
 
 A document is reduced to a mask with one bit per filter that it fails, and only counters per part
 and mask are kept. The last bit says that a smaller ``doc_id`` has the same text, which a later file
@@ -131,7 +131,7 @@ class FilterAudit:
 
         Of the part's documents, ``kept`` remain after the step and ``removed`` go in it, among them
         ``good_lost`` and ``toxic_lost``. ``redundant`` fail its filter but are already gone, and
-        ``unique_fails`` fail no other. ``shapley`` adds up the filter's ``removed`` over all orders.
+        ``unique_fails`` fail no other. ``shapley`` sums the filter's ``removed`` over all orders.
         """
         steps = F.explode(F.split(F.lit(" ".join(self._steps())), " ")).alias("plan")
         walked = self.counters().select("*", steps)
@@ -146,7 +146,7 @@ class FilterAudit:
             "good_lost": f"{fails} AND NOT {is_gone} AND good",
             "toxic_lost": f"{fails} AND NOT {is_gone} AND toxic",
         }
-        sums = (F.expr(f"sum(if({test}, documents, 0)) AS {name}") for name, test in counted.items())
+        sums = (F.expr(f"sum(if({sql}, documents, 0)) AS {name}") for name, sql in counted.items())
         totals = walked.groupBy("part", "filter_order", "step", "own").agg(*sums)
         shapley = F.sum("removed").over(Window.partitionBy("part", "own"))
         return totals.withColumn("shapley", shapley).drop("own")
@@ -191,7 +191,7 @@ class FilterAudit:
         ids = arrived.selectExpr("digest", "doc_id AS offered").unionByName(
             known.selectExpr("digest", "doc_id AS held"), allowMissingColumns=True
         )
-        least = ids.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("offered", "held")))
+        least = ids.groupBy("digest").agg(*(F.min(name).alias(name) for name in ids.columns[1:]))
         won = stage(least.where("offered <= coalesce(held, offered)"))
         # A digest is as wide as four values.
         at_most, key = 3 * won.count(), ["digest", "doc_id"]

@@ -86,7 +86,8 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, forest: Forest, dims: i
     # Queries are copied to each shard of a wave, so no wave shuffles much more than twice the rows.
     for wave in _waves(shards, widest=max(1, row_count // max(1, query_count))):
         idle_cores = spark.sparkContext.defaultParallelism // len(wave)
-        blocks = max(math.ceil(query_count / per_task), min(idle_cores, query_count // MIN_BLOCK_ROWS))
+        worthwhile = min(idle_cores, query_count // MIN_BLOCK_ROWS)
+        blocks = max(math.ceil(query_count / per_task), worthwhile)
         bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
         asked = queries.join(bars, "vec_id", "left").select(
             "*", _dealt(blocks).alias("block"), _each(wave).alias("shard")

@@ -67,8 +67,9 @@ class PrefixTrees:
             lower = self.strings.searchsorted(strings & ~tail)
             higher = self.strings.searchsorted(strings | tail, "right")
             sizes = np.concatenate([low - lower, higher - high])
+            entries = np.concatenate([lower, high]).repeat(sizes) + places_in(sizes)
             reached = np.zeros_like(waiting)
-            reached[self.rows[np.concatenate([lower, high]).repeat(sizes) + places_in(sizes)]] = True
+            reached[self.rows[entries]] = True
             rows = np.flatnonzero(reached & waiting)
             waiting[rows], low, high = False, lower, higher
 
