@@ -28,7 +28,8 @@ def test_the_expectation_is_the_mean_over_all_permutations(spark):
     expected = np.mean([information(shuffled, clusters) for shuffled in permutations(labels)])
     observed = information(labels, clusters)
     entropy = (information(labels, labels) + information(clusters, clusters)) / 2
-    assert score == pytest.approx((7, observed, expected, (observed - expected) / (entropy - expected)))
+    adjusted = (observed - expected) / (entropy - expected)
+    assert score == pytest.approx((7, observed, expected, adjusted))
 
 
 def test_random_labels_score_zero_where_nmi_does_not(spark):

@@ -58,7 +58,8 @@ def test_a_late_group_is_born_among_others_while_noise_and_a_small_group_are_not
     vectors[truth == 4] = random.uniform(-2000, 2000, (sum(truth == 4), 5))
     params, rule = FitParams(1, OrderedChunks(0.25, 0.25)), Discovery(min_share=0.04)
     result, events = discover(points_frame(spark, vectors), params, rule)
-    assert [row[:3] for row in events.collect()] == [(1, "seed", 0), (2, "split", 1), (3, "birth", 2)]
+    logged = [row[:3] for row in events.collect()]
+    assert logged == [(1, "seed", 0), (2, "split", 1), (3, "birth", 2)]
     labels = frame(result.labels, "point_id").cluster_id
     assert np.mean(labels == np.array([0, 1, 2, -1, -1])[truth]) > 0.95
 

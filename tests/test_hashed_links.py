@@ -28,7 +28,7 @@ def test_even_the_most_distant_links_are_found_and_none_is_invented(spark, link,
 
 def test_clusters_that_no_few_axes_part_give_few_candidates(spark):
     sparse = np.random.default_rng(2).random((1000, 256)) < 0.03
-    clusters = points_frame(spark, sparse).selectExpr("point_id id", "features centroid", "-2 scale")
+    clusters = points_frame(spark, sparse).toDF("id", "centroid").selectExpr("*", "-2 AS scale")
     assert candidate_pairs(clusters, 256, Projections()).count() < 100
 
 

@@ -43,7 +43,12 @@ def test_a_search_opens_a_logarithmic_number_of_ranges(monkeypatch, kind):
         sigmas[:] = 1e-4
     elif kind == "a third on one centroid":
         centroids[::3], values[::3] = 7, 7
-    monkeypatch.setattr(envelope, "_may_win", lambda *open: opened.append(len(open[0])) or may_win(*open))
+
+    def counting(values, rows, ranges):
+        opened.append(len(ranges))
+        return may_win(values, rows, ranges)
+
+    monkeypatch.setattr(envelope, "_may_win", counting)
     found = winners(centroids, sigmas, values)
     assert found[:50] == [(np.abs(value - centroids) / sigmas).argmin() for value in values[:50]]
     assert sum(opened) < 150 * len(values)
@@ -69,7 +74,8 @@ def test_strips_and_slices_change_nothing(spark, awkward_dir, as_if_large, monke
 
 
 def test_no_clusters_or_no_points(spark):
-    summaries, points = spark.createDataFrame(clusters_at([[0]]).to_arrow()), points_frame(spark, [[1]])
+    summaries = spark.createDataFrame(clusters_at([[0]]).to_arrow())
+    points = points_frame(spark, [[1]])
     unmatched = vote_by_envelope(points, summaries.limit(0), 1)
     assert support.rows(unmatched) == [(0, [1.0], None, None, None, False)]
     nothing = vote_by_envelope(points.limit(0), summaries, 1)

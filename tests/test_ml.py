@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,8 +18,8 @@ from tierfold.queries import fits
 
 @running(fits.train_and_score_arrivals)
 def test_arrivals_are_scaled_and_scored_by_the_saved_model(spark, outcome, data_dir):
-    training, arrivals = matrix(support.valid_rows(data_dir).features), support.first_arrivals(data_dir)
-    result = outcome.frame("point_id")
+    training = matrix(support.valid_rows(data_dir).features)
+    arrivals, result = support.first_arrivals(data_dir), outcome.frame("point_id")
     assert result[["point_id", "delivery_id"]].equals(arrivals[["point_id", "delivery_id"]])
     scaled = result[[f"x{dim}" for dim in range(8)]].to_numpy()
     expected = (matrix(arrivals.features) - training.mean(axis=0)) / training.std(axis=0)
@@ -35,9 +36,8 @@ def test_arrivals_are_scaled_and_scored_by_the_saved_model(spark, outcome, data_
 
 
 def test_a_reloaded_pipeline_of_ml_vectors_gives_the_labels_of_predict(spark, out):
-    table = spark.range(600).selectExpr(
-        "id", "100 * (id % 3) + pmod(hash(id), 7) AS x", "pmod(xxhash64(id), 9) AS accepted", "0 AS z"
-    )
+    varying = "100 * (id % 3) + pmod(hash(id), 7) AS x", "pmod(xxhash64(id), 9) AS accepted"
+    table = spark.range(600).selectExpr("id", *varying, "0 AS z")
     clustering = TieredClustering(k=3, idCol="id", featuresCol="scaled", predictionCol="group")
     assembler = VectorAssembler(inputCols=["x", "accepted", "z"], outputCol="features")
     Pipeline(stages=[assembler, Standardizer(), clustering]).save(f"{out}/untrained")

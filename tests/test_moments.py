@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import awkward, support
-from tests.support import frame, matrix, points_frame, running
+from tests.support import frame, points_frame, running
 from tierfold.operators.covariance import Ellipsoids, covariances, nearest_ellipsoid
 from tierfold.operators.moments import centred_moments, merge_moments, with_sigma
 from tierfold.operators.summaries import summarize, with_moments
@@ -55,15 +55,15 @@ def test_sigmas_are_exact_where_sums_of_squares_have_no_digit_left(spark, any_si
 
 
 def test_moments_take_one_scan_and_one_shuffle(spark, capsys):
-    moments = centred_moments(points_frame(spark, []).selectExpr("*", "point_id AS key"), ["key"], 2)
-    assert merge_moments(moments, ["key"]).collect() == []
+    moments = centred_moments(points_frame(spark, []), ["point_id"], 2)
+    assert merge_moments(moments, ["point_id"]).collect() == []
     centred_moments(points_frame(spark, [[1]] * 9), ["point_id"], 1).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
 def test_true_mahalanobis_distance_equals_numpy_on_correlated_groups(spark):
     random = np.random.default_rng(2)
-    shapes = [[[9, 9, 0], [1, -1, 0], [0, 0, 1]], [[9, -9, 0], [1, 1, 0], [0, 0, 1]], np.diag([1, 1, 0])]
+    shapes = [*([[9, 9 * up, 0], [1, -up, 0], [0, 0, 1]] for up in (1, -1)), np.diag([1, 1, 0])]
     groups = [random.normal(size=(300, 3)) @ shape + 1e9 for shape in shapes]
     vectors, labels = np.vstack([*groups, np.eye(3)]), np.repeat([0, 1, 2, 3], [300, 300, 300, 3])
     members = points_frame(spark, vectors).selectExpr("*", "point_id DIV 300 AS cluster_id")

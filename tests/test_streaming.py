@@ -38,8 +38,8 @@ def follow_batches(data_dir):
 
 def readings(spark, records):
     """Arrivals of one dimension from their batch, point and value, in order of delivery."""
-    numbered = enumerate(records)
-    return support.arrivals_frame(spark, [(n, *record[:2], None, record[2]) for n, record in numbered])
+    numbered = [(number, *ids, None, value) for number, (*ids, value) in enumerate(records)]
+    return support.arrivals_frame(spark, numbered)
 
 
 def saved_points(data_dir, table):
@@ -166,7 +166,7 @@ def test_the_ledger_grows_by_each_batch_and_no_more(spark, out):
 
 
 def test_an_old_row_or_batch_that_is_sent_again_undoes_no_correction(spark, out):
-    arrivals = readings(spark, [(1, 7, 0.5), (1, 8, 1.0), (2, 7, 100.0), (3, 9, 99.0), (4, 7, None)])
+    arrivals = readings(spark, [(1, 7, 0.5), (1, 8, 1), (2, 7, 100), (3, 9, 99), (4, 7, None)])
     job = CorrectionStream(spark, out, support.clusters_at([[0], [100]]))
     job.process(arrivals, epoch=0)
     job.close()

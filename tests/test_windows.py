@@ -19,7 +19,7 @@ def test_every_arrival_is_accounted_for_and_state_ends_at_the_cutoff(spark, outc
     usable = support.valid_rows(data_dir, "point_arrivals").query("event_ts <= arrived_ts")
     cutoffs = usable.groupby("batch_no").event_ts.max().cummax() - 6 * HOUR
     late = usable[usable.event_ts <= usable.batch_no.map(cutoffs.shift())]
-    assert list(support.frame(job.too_late(), "delivery_id").delivery_id) == sorted(late.delivery_id)
+    assert sorted(job.too_late().toPandas().delivery_id) == sorted(late.delivery_id)
     assert job.quarantine().count() == len(support.stored(data_dir, "point_arrivals")) - len(usable)
 
     recent = usable[usable.event_ts > cutoffs.max()].drop_duplicates(["point_id", "event_ts"])
@@ -40,8 +40,9 @@ def test_borders_repeats_stragglers_and_a_crash(spark, out):
 
     first = [(1, 1, 1, at(0), 1.0), (3, 1, 2, at(3) + TICK, 2.0), (2, 1, 2, at(3) + TICK, 4.0)]
     on_the_cutoff, just_after = (4, 2, 3, at(2) + TICK, 8.0), (5, 2, 4, at(2) + 2 * TICK, 16.0)
-    repeat, unusable = (6, 2, 2, at(3) + TICK, 32.0), [(7, 2, 5, None, 1.0), (8, 2, 6, datetime.max, 1.0)]
-    closing, stragglers = (9, 3, 2, at(5), 64.0), [(10, 1, 7, at(4), 128.0), (11, 1, 8, at(4.5), 256.0)]
+    repeat, closing = (6, 2, 2, at(3) + TICK, 32.0), (9, 3, 2, at(5), 64.0)
+    unusable = [(7, 2, 5, None, 1.0), (8, 2, 6, datetime.max, 1.0)]
+    stragglers = [(10, 1, 7, at(4), 128.0), (11, 1, 8, at(4.5), 256.0)]
 
     settings = spark, out, clusters_at([[0]], 1000), SHAPE
     with support.settings(spark, {"spark.sql.shuffle.partitions": "2"}):

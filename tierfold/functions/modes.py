@@ -74,7 +74,7 @@ def _grown(group: Clusters, sample: PointBatch) -> Clusters:
 
 
 def _gaussians(sample: PointBatch, min_rows: int) -> list[Clusters]:
-    """The nodes of the tree of splits that the criterion prefers to the whole, or else the whole."""
+    """The nodes of the tree that the criterion prefers to the whole, or else the whole."""
     if len(sample) < min_rows:
         return []
     nodes, halves, background = [sample], {}, _summary(sample)

@@ -42,6 +42,11 @@ def each_dim(template: str, dims: int) -> str:
     return f"transform(sequence(0, {dims - 1}), j -> {template.format(j='j')})"
 
 
+def unsigned_zeros(vector: str, dims: int) -> Column:
+    """The vector with 0 for every -0, so that equal vectors also have equal bytes."""
+    return F.expr(each_dim(f"{vector}[{{j}}] + 0D", dims))
+
+
 def all_dims(template: str, dims: int) -> str:
     """SQL that is true when ``template`` holds at every dimension ``{j}``."""
     if dims <= MAX_UNROLLED_DIMS:

@@ -1,7 +1,7 @@
 """Scaling and the chunked fit as ``pyspark.ml`` stages, to chain with others and save as one model.
 
-Every stage reads a column of ML vectors, dense or sparse, or of numeric arrays. Invalid vectors take
-no part in fitting, and a fitted stage gives them null, so transforming never loses a row.
+Every stage reads a column of ML vectors, dense or sparse, or of numeric arrays. Invalid vectors
+take no part in fitting, and a fitted stage gives them null, so transforming never loses a row.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ class Standardizer(_Scaling, ml.Estimator):
 
 
 class StandardizerModel(_Scaling, ml.Model):
-    """Adds the standardised vector, of the input's kind. A dimension that was constant becomes 0."""
+    """Adds the standardised vector, of the input's kind. A constant dimension becomes 0."""
 
     means = _param("means", "the training mean of every dimension", TypeConverters.toListFloat)
     deviations = _param("deviations", "and its population deviation", TypeConverters.toListFloat)
@@ -141,7 +141,7 @@ class TieredClustering(_Clustering, ml.Estimator):
 class TieredClusteringModel(_Clustering, ml.Model):
     """Adds the primary cluster that accepts each point, or -1, and its score. Nothing is shuffled.
 
-    Its three tiers are in ``model``, and are saved as tables that :func:`tierfold.load_model` reads.
+    Its three tiers, ``model``, are saved as tables that :func:`tierfold.load_model` reads.
     """
 
     model: Model
@@ -158,7 +158,8 @@ class TieredClusteringModel(_Clustering, ml.Model):
             self.getOrDefault("scoreCol"): F.col("max_z"),
         }
         own = (F.col("row")[name].alias(name) for name in dataset.drop(*added).columns)
-        return matched.select(*own, *(F.when(is_valid, new).alias(name) for name, new in added.items()))
+        new = (F.when(is_valid, column).alias(name) for name, column in added.items())
+        return matched.select(*own, *new)
 
     def write(self) -> _ModelWriter:
         return _ModelWriter(self)

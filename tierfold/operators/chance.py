@@ -65,7 +65,8 @@ def adjusted_mutual_information(cells: DataFrame) -> DataFrame:
     def surprise(size: str) -> str:
         return f"{size} / {total}L * ln({total}L / {size})"
 
-    spread = sizes_of("label").repartition(cells.sparkSession.sparkContext.defaultParallelism, "size")
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    spread = sizes_of("label").repartition(cores, "size")
     labels = spread.mapInArrow(expect, "size bigint, groups bigint, expected double")
     assigned = float((sizes * groups) @ np.log(total / sizes)) / max(1, total)
     totals = labels.unionByName(cells.select("points"), allowMissingColumns=True).selectExpr(

@@ -98,4 +98,5 @@ def nearest_ellipsoid(points: DataFrame, clusters: Ellipsoids, factor: float = 2
         accepted = distances < Mahalanobis(factor).radius(dims)
         return {"cluster_id": ids, "distance": distances, "accepted": accepted}
 
-    return with_computed(points, match, "cluster_id bigint, distance double, accepted boolean", dims)
+    schema = "cluster_id bigint, distance double, accepted boolean"
+    return with_computed(points, match, schema, dims)

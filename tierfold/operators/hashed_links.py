@@ -68,7 +68,7 @@ def hashed_pairs(
     link: WithinSigmas | WithinDistance = MERGE_LINK,
     projections: Projections = Projections(),
 ) -> DataFrame:
-    """Nearly all linked pairs of sound summaries, once each as ids ``a < b``; the same on a rerun."""
+    """Nearly all linked pairs of sound summaries, once each as ``a < b``; the same on a rerun."""
     clusters = stage(
         with_moments(summaries, dims).selectExpr(
             "cluster_id AS id", "centroid", "sigma", f"{_scale(link, dims)} AS scale"
@@ -83,20 +83,21 @@ def hashed_pairs(
 
 
 def candidate_pairs(clusters: DataFrame, dims: int, projections: Projections) -> DataFrame:
-    """The ids ``a_id < b_id`` whose ``centroid`` shares a bucket at the larger ``scale`` of the two."""
+    """The ids ``a_id < b_id`` whose ``centroid`` shares a bucket at their larger ``scale``."""
     # At most one scale for each of the 2,100 exponents of a double.
     scales = F.lit([row.scale for row in clusters.select("scale").distinct().collect()])
     scaled = clusters.withColumn("at", F.explode(scales.cast("array<int>"))).where("at >= scale")
-    hashed = with_computed(scaled, projections.buckets, "buckets array<bigint>", dims, "centroid", "at")
-    entries = hashed.selectExpr("id", "at", "scale", "posexplode(buckets)")
-    entries = stage(entries.selectExpr("xxhash64(at, pos, col) AS bucket", "id", "at = scale AS own"))
+    schema = "buckets array<bigint>"
+    hashed = with_computed(scaled, projections.buckets, schema, dims, "centroid", "at")
+    entries = hashed.selectExpr("id", "at", "at = scale AS own", "posexplode(buckets)")
+    entries = stage(entries.selectExpr("xxhash64(at, pos, col) AS bucket", "id", "own"))
     hosts = entries.where("own").selectExpr("bucket", "id AS host")
     met = tiled_join(hosts, entries, "bucket").where("host < id OR NOT own")
     return stage(met.selectExpr("least(host, id) AS a_id", "greatest(host, id) AS b_id").distinct())
 
 
 def _scale(link: WithinSigmas | WithinDistance, dims: int) -> str:
-    """SQL for the power of two that bounds the distance at which a cluster's sigmas link another."""
+    """SQL for the power of two that bounds how far a cluster's sigmas can link another."""
     if isinstance(link, WithinSigmas):
         radius = f"{link.limit}D * sqrt({sum_dims('sigma[{j}] * sigma[{j}]', dims)})"
     else:

@@ -71,7 +71,8 @@ def lookup(
 def having_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows that match one of ``at_most`` keys. If those are few, no row is shuffled."""
     is_small = at_most * len(keys.columns) <= MAX_BROADCAST_VALUES
-    return rows.join(keys.distinct().hint("broadcast" if is_small else "merge"), keys.columns, "semi")
+    wanted = keys.distinct().hint("broadcast" if is_small else "merge")
+    return rows.join(wanted, keys.columns, "semi")
 
 
 def probe_groups(

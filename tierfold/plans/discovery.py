@@ -95,8 +95,8 @@ class _Parts:
         return replace(self, is_primary=self.is_primary | (owner != NO_MODE), holder=holder)
 
     def lone_points(self) -> dict[int, int]:
-        """For each holder that is left with one point and is not named after it, that point's id."""
-        minor = self.totals[~self.is_primary].regroup(self.holder[~self.is_primary])
+        """For each holder left with one point that it is not named after, that point's id."""
+        minor = self._by_holder(~self.is_primary)
         alone = ~self.is_primary & np.isin(self.holder, minor.ids[minor.n == 1])
         alone &= self.holder != self.first_id
         return dict(zip(self.holder[alone].tolist(), self.first_id[alone].tolist()))
@@ -105,12 +105,13 @@ class _Parts:
         return self.totals[self.mode != NO_MODE].regroup(self.mode[self.mode != NO_MODE])
 
     def model(self) -> Model:
-        primary, minor = (
-            self.totals[rows].regroup(self.holder[rows]) for rows in (self.is_primary, ~self.is_primary)
-        )
+        primary, minor = self._by_holder(self.is_primary), self._by_holder(~self.is_primary)
         alone = minor[minor.n == 1]
         return Model(primary, minor[minor.n > 1], PointBatch.of(alone.ids, alone.sums, minor.dims))
 
+    def _by_holder(self, rows: np.ndarray) -> Clusters:
+        return self.totals[rows].regroup(self.holder[rows])
+
 
 def _owners_of(modes: np.ndarray, owners: dict[int, int]) -> np.ndarray:
     distinct, index = np.unique(modes, return_inverse=True)
@@ -153,7 +154,12 @@ class _Reorganised(Round):
 
 class _DiscoveringFit(ChunkedFit):
     def __init__(
-        self, spark: SparkSession, chunks: StagedChunks, params: FitParams, dims: int, rule: Discovery
+        self,
+        spark: SparkSession,
+        chunks: StagedChunks,
+        params: FitParams,
+        dims: int,
+        rule: Discovery,
     ):
         super().__init__(spark, chunks, params, dims, state=None)
         nothing = np.empty(0, np.int64)
@@ -219,5 +225,6 @@ def discover(
     run = _DiscoveringFit(spark, chunks, params, dims, rule)
     result = run.complete()
     rounds = F.lit([event.round_no for event in run.events]).cast("array<int>")
-    members = result.members.withColumn("born_round", F.get(rounds, primary_or_outlier().cast("int")))
+    born_round = F.get(rounds, primary_or_outlier().cast("int"))
+    members = result.members.withColumn("born_round", born_round)
     return replace(result, members=members), spark.createDataFrame(run.events, EVENTS_SCHEMA)

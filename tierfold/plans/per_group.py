@@ -15,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.functions.scoring import nearest_centre
 from tierfold.model import PRIMARY, PointBatch, TierCounts
 from tierfold.operators.assign import IN_PRIMARY
 from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks
 from tierfold.operators.joins import lookup
 from tierfold.operators.keyed import Slice, run_per_group, slices_for
-from tierfold.operators.kmeans import KMeans, Method
 from tierfold.operators.merge import direct_group_ids
 from tierfold.operators.ordering import with_position
 from tierfold.plans.fit import primary_or_outlier, round_log
@@ -35,13 +33,6 @@ from tierfold.sources.tables import stage, write_partitioned
 ROUNDS_PER_SHELF = 10
 
 _VECTOR = pa.list_(pa.float64())
-_KMEANS_ROWS = pa.schema(
-    {
-        **dict.fromkeys(("point_id", "cluster_id", "n"), pa.int64()),
-        "k": pa.int32(),
-        "centre": _VECTOR,
-    }
-)
 _FIT_ROWS = pa.schema(
     {
         **dict.fromkeys(("point_id", "holder_id", "cluster_id", "n", "points_seen"), pa.int64()),
@@ -54,11 +45,6 @@ _FIT_ROWS = pa.schema(
 )
 
 
-class GroupKMeans(NamedTuple):
-    labels: DataFrame
-    centres: DataFrame
-
-
 class GroupFits(NamedTuple):
     members: DataFrame
     rounds: DataFrame
@@ -70,33 +56,6 @@ class GroupFits(NamedTuple):
         return self.members.withColumn("cluster_id", primary_or_outlier())
 
 
-def kmeans_per_group(
-    points: DataFrame, key: str, k: int, dims: int, method: Method = KMeans()
-) -> GroupKMeans:
-    """k-means within every value of ``key``. A label has the group's actual number ``k``."""
-
-    def cluster(own: Slice) -> dict[str, pa.Table]:
-        members = PointBatch.from_arrow(own.rows, dims)
-        groups = method.group(own.points(members, own.state["total"]), k)
-        labels = {
-            "point_id": members.ids,
-            "k": np.full(len(members), len(groups), np.int32),
-            "cluster_id": nearest_centre(members.vectors, groups.centres),
-        }
-        return {"labels": pa.table(labels)} | ({} if own.number else {"centres": groups.to_arrow()})
-
-    grouped = _grouped(points, key)
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("total"))
-    sizes = stage(sizes.withColumn("slices", slices_for(F.col("total"), dims)))
-    sliced = lookup(grouped, sizes.drop("total"), "group")
-    rows = sizes.agg(F.sum("total")).first()[0] or 0
-    fitted = run_per_group(sliced, sizes, cluster, _KMEANS_ROWS, rows)
-    return GroupKMeans(
-        _part(fitted, "labels", "point_id", "group.*", "k", "cluster_id"),
-        _part(fitted, "centres", "group.*", "cluster_id", "n", "centre"),
-    )
-
-
 def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) -> GroupFits:
     """The chunked fit, with ordered chunks, within every value of ``key``."""
     if type(params.chunking) is not OrderedChunks:

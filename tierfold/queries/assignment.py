@@ -67,12 +67,13 @@ def assign_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_full_covariance(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
-    """Store the covariance of the arrivals that each primary cluster accepts, and reassign by it."""
+    """Store the covariance of each primary cluster's arrivals, and reassign all of them by it."""
     voted = nearest(inputs.arrivals(spark, data_dir), inputs.primary(spark, data_dir))
     member_of = "if(accepted, cluster_id, NULL) AS member_of"
     points = stage(voted.selectExpr("point_id", member_of, "features"))
     members = points.where("member_of IS NOT NULL").withColumnRenamed("member_of", "cluster_id")
-    shapes = write_table(covariances(members, DIMS), output_folder(spark, output_dir), "covariances")
+    output = output_folder(spark, output_dir)
+    shapes = write_table(covariances(members, DIMS), output, "covariances")
     return nearest_ellipsoid(points, Ellipsoids.collect(shapes, DIMS)).drop("features")
 
 

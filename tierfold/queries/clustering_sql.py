@@ -24,7 +24,8 @@ densities AS (
     FROM edges e JOIN radii r ON r.id = e.other GROUP BY e.id
 ),
 around AS (
-    SELECT e.id, avg(density) AS theirs FROM edges e JOIN densities d ON d.id = e.other GROUP BY e.id
+    SELECT e.id, avg(density) AS theirs
+    FROM edges e JOIN densities d ON d.id = e.other GROUP BY e.id
 )
 SELECT point_id, copies, k_distance, theirs / density AS outlier_factor
 FROM named LEFT JOIN densities USING (id) LEFT JOIN around USING (id)

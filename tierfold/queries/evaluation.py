@@ -27,7 +27,7 @@ def nmi_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjusted_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same agreement less what chance would give, so that many tiny groups do not inflate it."""
+    """The same agreement less what chance would give, which many tiny groups would inflate."""
     cells = metrics.contingency(predict(*_points_and_primary(spark, data_dir)))
     return adjusted_mutual_information(cells)
 

@@ -156,7 +156,7 @@ def fit_discover_clusters(spark: SparkSession, data_dir: str, output_dir: str =
 
 
 def train_and_score_arrivals(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
-    """Learn scaling and clusters as one pipeline, save it, and label the arrivals as loaded again."""
+    """Learn scaling and clusters as one pipeline; save it, load it, and label the arrivals."""
     output = output_folder(spark, output_dir)
     points, arrivals = (read_table(spark, data_dir, name) for name in ("points", "point_arrivals"))
     stages = [Standardizer(dims=DIMS), TieredClustering(k=K, dims=DIMS, featuresCol="scaled")]

@@ -69,8 +69,8 @@ class CorrectionStream(ArrivalJob):
         stored = self.readings.matching(offered, "point_id")
         new = _latest(offered.select(*stored.columns)).selectExpr("point_id", "struct(*) AS new")
         pairs = new.join(stored.selectExpr("point_id", "struct(*) AS old"), "point_id", "left")
-        rank = {side: F.struct(*(F.col(side)[n] for n in DELIVERY_ORDER)) for side in ("new", "old")}
-        return pairs.where(F.isnull("old") | (rank["new"] > rank["old"]))
+        is_later = "(new.delivered_in, new.delivery_id) > (old.delivered_in, old.delivery_id)"
+        return pairs.where(f"old IS NULL OR {is_later}")
 
     def _apply(self, batch_no: int, tag: str, changes: DataFrame) -> None:
         signed = (
