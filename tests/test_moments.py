@@ -8,8 +8,9 @@ import pytest
 
 from tests import awkward, support
 from tests.support import frame, points_frame, running
+from tierfold import predict
 from tierfold.operators.covariance import Ellipsoids, covariances, nearest_ellipsoid
-from tierfold.operators.moments import centred_moments, merge_moments, with_sigma
+from tierfold.operators.moments import CentredClusters, centred_moments, merge_moments, with_sigma
 from tierfold.operators.summaries import summarize, with_moments
 from tierfold.queries import assignment, summaries
 from tierfold.sources.models import ModelError
@@ -54,6 +55,16 @@ def test_sigmas_are_exact_where_sums_of_squares_have_no_digit_left(spark, any_si
     assert abs(plain[1] / expected[1] - 1) > 0.5
 
 
+def test_points_far_from_zero_get_the_labels_that_they_get_near_it(spark):
+    random, truth = np.random.default_rng(4), np.arange(400) % 4
+    vectors = (random.normal(0, 4, (400, 3)) + 20 * truth[:, None]).round() / 16
+    far = points_frame(spark, vectors + 1e12).selectExpr("*", "point_id % 4 AS cluster_id")
+    clusters = CentredClusters.collect(centred_moments(far, ["cluster_id"], 3), 3)
+    expected = support.vote(vectors, support.summaries_of(vectors, truth), 2.8)
+    assert list(frame(predict(far, clusters), "point_id").cluster_id) == list(expected)
+    assert {*expected} == {-1, 0, 1, 2, 3}
+
+
 def test_moments_take_one_scan_and_one_shuffle(spark, capsys):
     moments = centred_moments(points_frame(spark, []), ["point_id"], 2)
     assert merge_moments(moments, ["point_id"]).collect() == []

@@ -156,3 +156,13 @@ def test_command_line(spark, points_file, awkward_dir, tmp_path, capsys):
     cli.run(spark, ["finish-run", awkward_dir, finished, "--single-file"])
     expected = runs.finish_run_report(spark, awkward_dir)
     assert rows(read_lines(spark, f"{finished}/report")) == rows(expected)
+
+
+def test_command_line_discovers_clusters_and_rates_outliers(spark, awkward_dir, tmp_path):
+    points, valid = f"{awkward_dir}/points.parquet", len(support.valid_rows(awkward_dir))
+    options = ["--chunk-fraction", "0.7", "--min-group-size", "15", "--min-share", "0.02"]
+    cli.run(spark, ["discover", points, "1", f"{tmp_path}/found", *options])
+    assert len(support.stored(f"{tmp_path}/found", "events")) > 1
+    cli.run(spark, ["outliers", points, "5", f"{tmp_path}/rated"])
+    sizes = [len(support.stored(f"{tmp_path}/rated", t)) for t in ("outlier_factors", "quarantine")]
+    assert sizes == [valid, len(support.stored(awkward_dir, "points")) - valid]

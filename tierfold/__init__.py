@@ -7,10 +7,13 @@ from pyspark import cloudpickle
 from tierfold.functions.scoring import Mahalanobis, Vote
 from tierfold.model import Clusters, Model
 from tierfold.operators.assign import nearest, predict
-from tierfold.operators.chunks import OrderedChunks, RandomChunks
+from tierfold.operators.chunks import OrderedChunks, RandomChunks, SortedChunks
+from tierfold.operators.density import nearest_neighbours, outlier_factors
 from tierfold.operators.kmeans import FixedStepKMeans, KMeans
 from tierfold.operators.links import TightUnion, WithinDistance, WithinSigmas
+from tierfold.operators.tight_groups import compress_tightly
 from tierfold.operators.validation import valid_points
+from tierfold.plans.discovery import Discovery, discover
 from tierfold.plans.fit import ChunkedFit, FitResult, fit
 from tierfold.plans.params import FitParams
 from tierfold.sources.models import load_model, save_model
@@ -21,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "ChunkedFit",
     "Clusters",
+    "Discovery",
     "FitParams",
     "FitResult",
     "FixedStepKMeans",
@@ -29,13 +33,18 @@ __all__ = [
     "Model",
     "OrderedChunks",
     "RandomChunks",
+    "SortedChunks",
     "TightUnion",
     "Vote",
     "WithinDistance",
     "WithinSigmas",
+    "compress_tightly",
+    "discover",
     "fit",
     "load_model",
     "nearest",
+    "nearest_neighbours",
+    "outlier_factors",
     "predict",
     "save_model",
     "valid_points",

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tierfold.operators.chunks import OrderedChunks
 from tierfold.operators.links import TightUnion
 from tierfold.plans import jobs
+from tierfold.plans.discovery import Discovery
 from tierfold.plans.params import FitParams
 from tierfold.sources.tables import table_path
 
@@ -21,13 +22,14 @@ ARGUMENTS = {
     "run": "the folder of a stored run's tables",
     "model": "the folder of a saved model",
     "k": "the number of primary clusters",
+    "neighbours": "how many nearest points make up a point's surroundings",
     "output": "the folder for the results, which replace earlier ones",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
-    text_options = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
-    fitting, reading, reporting, scoring = text_options
+    text_options = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    fitting, resuming, reading, reporting, scoring = text_options
     for part in ("seed", "chunk"):
         fitting.add_argument(
             f"--{part}-fraction",
@@ -42,10 +44,17 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument(
         "--min-group-size", type=int, help="set aside the seed groups with fewer points"
     )
-    fitting.add_argument("--state-dir", help="save every round here, and resume from it")
+    resuming.add_argument("--state-dir", help="save every round here, and resume from it")
     reading.add_argument("--strict", action="store_true", help="fail on an unreadable line")
     reporting.add_argument("--single-file", action="store_true", help="write one report file")
     scoring.add_argument("--score", action="store_true", help="rate the result by the label field")
+    growing = argparse.ArgumentParser(add_help=False)
+    growing.add_argument(
+        "--min-share",
+        type=float,
+        default=Discovery().min_share,
+        help="the share of the points that earns a primary cluster (default %(default)s)",
+    )
 
     parser = argparse.ArgumentParser(prog="tierfold")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -53,11 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str, arguments: list[str], *options) -> None:
         added = commands.add_parser(name, help=summary, parents=options)
         for each in [*arguments, "output"]:
-            added.add_argument(each, type=int if each == "k" else str, help=ARGUMENTS[each])
+            kind = int if each in ("k", "neighbours") else str
+            added.add_argument(each, type=kind, help=ARGUMENTS[each])
         added.add_argument("--dims", type=int, help="vector length; by default the commonest")
 
     command("cluster-text", "cluster text and report", ["text", "k"], *text_options)
-    command("fit", "cluster a table", ["table", "k"], fitting)
+    command("fit", "cluster a table", ["table", "k"], fitting, resuming)
+    command("discover", "cluster a table, adding clusters to k", ["table", "k"], fitting, growing)
+    command("outliers", "rate the points of a table by local density", ["table", "neighbours"])
     command("score-text", "label text with a saved model", ["text", "model"], reading)
     command("finish-run", "label and report on a stored run", ["run"], reporting)
     return parser
@@ -87,6 +99,11 @@ def run(spark: SparkSession | None, argv: Sequence[str]) -> None:
             print(f"normalised mutual information: {score.nmi} over {score.points} labelled lines")
     elif args.command == "fit":
         jobs.fit_table(spark.read.parquet(args.table), _params(args), args.output, **options)
+    elif args.command == "discover":
+        points, rule = spark.read.parquet(args.table), Discovery(args.min_share)
+        jobs.discover_table(points, _params(args), args.output, rule=rule, **options)
+    elif args.command == "outliers":
+        jobs.rate_outliers(spark.read.parquet(args.table), args.neighbours, args.output, **options)
     elif args.command == "score-text":
         jobs.score_text(spark, args.text, args.model, args.output, **options)
     else:

@@ -43,7 +43,7 @@ class Vote:
 
     def match(self, vectors: np.ndarray, clusters: Clusters) -> Match:
         index, votes = np.empty(len(vectors), np.int64), np.empty(len(vectors), np.int32)
-        for rows in tiles(len(vectors), clusters.sums.size):
+        for rows in tiles(len(vectors), clusters.centroids.size):
             ballots = z_scores(vectors[rows], clusters).argmin(axis=2)
             ballots += np.arange(len(ballots))[:, None] * len(clusters)
             counts = np.bincount(ballots.ravel(), minlength=len(ballots) * len(clusters))
@@ -71,7 +71,7 @@ class Mahalanobis:
 
     def match(self, vectors: np.ndarray, clusters: Clusters) -> Match:
         index, distance = np.empty(len(vectors), np.int64), np.empty(len(vectors))
-        for rows in tiles(len(vectors), clusters.sums.size):
+        for rows in tiles(len(vectors), clusters.centroids.size):
             distances = np.sqrt(np.square(z_scores(vectors[rows], clusters)).sum(axis=1))
             index[rows], distance[rows] = distances.argmin(axis=1), distances.min(axis=1)
         return Match(index, distance < self.radius(clusters.dims), {"distance": distance})

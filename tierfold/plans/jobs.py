@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tierfold.model import OUTLIER
 from tierfold.operators.assign import predict
+from tierfold.operators.density import outlier_factors
 from tierfold.operators.metrics import contingency, mutual_information
 from tierfold.operators.run_logs import label_members, round_counts, with_absorption
-from tierfold.operators.validation import common_length, invalid_points
+from tierfold.operators.validation import common_length, invalid_points, valid_points
+from tierfold.plans.discovery import Discovery, discover
 from tierfold.plans.fit import ChunkedFit, fit
 from tierfold.plans.params import FitParams
 from tierfold.sources import text
@@ -99,6 +101,33 @@ def fit_table(
     return result.save(output, quarantine=invalid_points(points, dims))
 
 
+def discover_table(
+    points: DataFrame,
+    params: FitParams,
+    output: str,
+    *,
+    dims: int | None = None,
+    rule: Discovery = Discovery(),
+) -> dict[str, DataFrame]:
+    """As :func:`fit_table`, but clusters split and are born, which the table ``events`` logs."""
+    dims = dims or common_length(points)
+    result, events = discover(points, params, rule, dims)
+    quarantine = invalid_points(points, dims)
+    return result.save(output, "born_round", events=events.coalesce(1), quarantine=quarantine)
+
+
+def rate_outliers(
+    points: DataFrame, neighbours: int, output: str, *, dims: int | None = None
+) -> dict[str, DataFrame]:
+    """Write and return every valid point's local ``outlier_factors``, and the ``quarantine``."""
+    dims = dims or common_length(points)
+    with scratch_scope(points.sparkSession):
+        valid = valid_points(points.select("point_id", "features"), dims)
+        factors = outlier_factors(valid, neighbours, dims).drop("features")
+        quarantine = invalid_points(points, dims)
+        return write_tables(output, outlier_factors=factors, quarantine=quarantine)
+
+
 def score_text(
     spark: SparkSession,
     input_path: str,

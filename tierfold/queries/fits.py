@@ -20,9 +20,8 @@ from tierfold.operators.links import TightUnion
 from tierfold.operators.metrics import contingency, mutual_information, with_stability
 from tierfold.operators.summaries import sums_by_dimension
 from tierfold.operators.validation import invalid_points
-from tierfold.plans.discovery import discover
 from tierfold.plans.fit import ChunkedFit, fit, round_log, seed_table
-from tierfold.plans.jobs import fit_table
+from tierfold.plans.jobs import discover_table, fit_table
 from tierfold.plans.params import FitParams
 from tierfold.plans.per_group import fit_per_group
 from tierfold.plans.updates import ModelStore
@@ -149,9 +148,7 @@ def fit_discover_clusters(spark: SparkSession, data_dir: str, output_dir: str =
     """Fit the points one true group after another from K=2, letting clusters split and be born."""
     points = read_table(spark, data_dir, "points")
     params = FitParams(2, SortedChunks(by=("label",)))
-    result, events = discover(points.drop("source_id"), params, dims=DIMS)
-    output, quarantine = output_folder(spark, output_dir), invalid_points(points, DIMS)
-    stored = result.save(output, "born_round", events=events.coalesce(1), quarantine=quarantine)
+    stored = discover_table(points, params, output_folder(spark, output_dir), dims=DIMS)
     return stored["labels"].select("point_id", "round_no", "cluster_id", "born_round")
 
 

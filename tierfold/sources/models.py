@@ -26,7 +26,8 @@ def max_tier_rows(dims: int) -> int:
     return MAX_TIER_VALUES // dims
 
 
-def _collect_tier(rows: DataFrame, dims: int, name: str):
+def collect_tier(rows: DataFrame, dims: int, name: str):
+    """The rows as an Arrow table, unless they are too many to send to every task."""
     table = rows.limit(max_tier_rows(dims) + 1).toArrow()
     if len(table) > max_tier_rows(dims):
         raise ModelError(
@@ -45,7 +46,7 @@ def collect_clusters(summaries: DataFrame, dims: int, name: str = "the summary t
         "sumsqs",
         (~is_sound(dims) | F.isnull("cluster_id")).alias("damaged"),
     )
-    table = _collect_tier(checked, dims, name)
+    table = collect_tier(checked, dims, name)
     damaged = table.filter(table["damaged"])["cluster_id"]
     if len(damaged):
         raise ModelError(f"{name} holds an unsound summary: cluster {damaged[0]}")
@@ -69,7 +70,7 @@ def load_model(spark: SparkSession, folder: str, dims: int | None = None) -> Mod
     micro = collect_clusters(read_table(spark, folder, "micro_clusters"), dims, "micro_clusters")
     retained = PointBatch.of([], [], dims)
     if files.exists(spark, table_path(folder, "retained_points")):
-        table = _collect_tier(read_table(spark, folder, "retained_points"), dims, "retained_points")
+        table = collect_tier(read_table(spark, folder, "retained_points"), dims, "retained_points")
         retained = PointBatch.from_arrow(table, dims).in_id_order()
     return Model(primary, micro, retained)
 
