@@ -1,9 +1,13 @@
 import random
+from itertools import combinations
+
+import numpy as np
+import pytest
 
 from tests.llm.support import documents, fold, prose, say, table_of, unruly_documents
 from tests.support import frame, rows, running
 from tierfold.llm import queries
-from tierfold.llm.factorization import Training
+from tierfold.llm.factorization import FactorizationMachine, SparseRows, Training
 from tierfold.llm.toxicity import fit_toxicity
 
 
@@ -44,6 +48,23 @@ def test_pairs_of_terms_tell_what_no_term_does_alone(spark):
     assert accuracy(rank=4) > 0.95 and accuracy(rank=0) < 0.65
 
 
+def test_predictions_equal_the_sum_over_all_pairs_of_features():
+    rng, counts = np.random.default_rng(0), np.array([0, 1, 2, 9, 30])
+    machine = FactorizationMachine(np.array([-0.4]), rng.normal(0, 0.4, (40, 5)).astype("f4"))
+    texts = [rng.choice(40, count, replace=False) for count in counts]
+    for own, chance in zip(texts, machine.predict(SparseRows(np.concatenate(texts), counts))):
+        pairs = sum(a @ b for a, b in combinations(machine.table[own, 1:], 2))
+        log_odds = -0.4 + machine.table[own, 0].sum() + pairs / max(len(own), 1) ** 0.5
+        assert chance == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
+@pytest.mark.parametrize("count", [1, 129, 20_000, 100_000])
+def test_every_row_is_trained_on_equally_often(count):
+    batches = [*Training().batches(count, np.random.default_rng(0))]
+    uses = np.bincount(np.concatenate(batches), minlength=count)
+    assert uses.min() == uses.max() >= 3 and len(batches) >= 500
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     docs = documents(spark, [say(prose(20, n % 50), ["blorp"] * (n % 2)) for n in range(400)])
     labels = labels_frame(spark, [(n, n % 2) for n in range(400)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,17 +41,25 @@ class Training:
 
     Attributes:
         rank: The length of a feature's factors; 0 gives plain logistic regression.
+        epochs: Every row is seen this often, or as much oftener as it takes for ``least_steps``.
         penalty: The lasso on the weights and the group lasso on the factors, in units of one
             row's loss.
     """
 
     rank: int = 4
-    steps: int = 500
+    epochs: int = 3
+    least_steps: int = 500
     batch_rows: int = 128
     learning_rate: float = 0.2
     penalty: float = 0.3
     seed: int = 0
 
+    def batches(self, rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+        """The rows of every step: whole epochs, each in a new order."""
+        per_epoch = -(-rows // self.batch_rows)
+        for _ in range(max(self.epochs, -(-self.least_steps // per_epoch)) if rows else 0):
+            yield from np.array_split(random.permutation(rows), per_epoch)
+
 
 @dataclass(frozen=True, eq=False)
 class FactorizationMachine:
@@ -73,10 +82,9 @@ class FactorizationMachine:
         table[:, 0] = 0
         machine = cls(np.log([share / (1 - share)]), table)
         energies, bias_energy = np.ones((features, 2), np.float32), 1.0
-        size, evidence = min(training.batch_rows, len(labels)), _evidence(rows, labels, features)
-        for _ in range(training.steps if size else 0):
-            chosen = random.choice(len(labels), size, replace=False)
-            batch = rows.take(chosen)
+        evidence = _evidence(rows, labels, features)
+        for chosen in training.batches(len(labels), random):
+            batch, size = rows.take(chosen), len(chosen)
             chances, slopes = machine._forward(batch)
             errors = (chances - labels[chosen]).astype(np.float32)
             bias_energy += errors.sum() ** 2
