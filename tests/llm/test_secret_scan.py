@@ -5,15 +5,17 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import math
 import re
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, say, texts_in, unruly_documents
 from tests.support import rows, running
-from tierfold.llm import decoding, queries, secret_scan
+from tierfold.llm import decoding, queries
 from tierfold.llm.secret_scan import find_secrets, redact, scan_text
 
 ASSIGNMENT = "password = 'made-up-value'"
@@ -90,12 +92,11 @@ def test_spans_map_back_to_the_characters_that_encode_the_secret():
     assert scan_text("x " + ACCESS.replace("K", "K\u200b")) == [(2, 25, "access", ["unicode"])]
 
 
-def test_unrelated_escapes_in_a_long_page_do_not_use_up_the_allowance(monkeypatch):
-    monkeypatch.setattr(secret_scan, "BASE_ALLOWANCE", 0)
+def test_unrelated_escapes_in_a_long_page_do_not_use_up_the_allowance():
     escapes = ["/go?to=a%2520b", r'\\\"hi', "&amp;amp;", "soft\u00adhyphen", "Q" * 64 + "\nQQQQ"]
     page = say(*([escape, *prose(500, escape)] for escape in escapes * 3))
-    assert scan_text(page) == []
-    (found,) = scan_text(f"{page} pass%77ord  &#61;  made-up-value {page}")
+    assert scan_text(page, allowance=0) == []
+    (found,) = scan_text(f"{page} pass%77ord  &#61;  made-up-value {page}", allowance=0)
     assert found == (len(page) + 20, len(page) + 33, "assign", ["url", "entity"])
 
 
@@ -117,13 +118,51 @@ def test_a_cycle_of_decoders_ends(monkeypatch):
     assert [layer.text for layer, _ in decoding.unwrap("abc", 10**9)] == ["abc", "cba"]
 
 
-def test_a_compression_bomb_is_reported_and_damage_is_survived(monkeypatch):
-    monkeypatch.setattr(secret_scan, "BASE_ALLOWANCE", 10_000)
+def test_a_compression_bomb_is_reported_and_damage_is_survived():
     bomb, damaged = WRAPPERS["gzip"](" " * 2_000_000), WRAPPERS["gzip"](ASSIGNMENT)[:-8]
-    findings = scan_text(f"{bomb} {damaged} \x1f\x8b\x08 BZh91AY junk")
+    findings = scan_text(f"{bomb} {damaged} \x1f\x8b\x08 BZh91AY junk", allowance=10_000)
     assert [found[::2] for found in findings] == [(0, "opaque"), (len(bomb) + 1, "assign")]
 
 
+def test_secrets_at_both_ends_of_a_20_mb_layer_are_found():
+    packed = WRAPPERS["gzip"](f"{ASSIGNMENT}{' ' * 20_000_000}{ACCESS}")
+    assert [found[:3] for found in scan_text(packed)] == [
+        (0, len(packed), "assign"),
+        (0, len(packed), "access"),
+    ]
+    assert [found.kind for found in scan_text(packed, allowance=0)] == ["assign", "opaque"]
+
+
+@pytest.mark.parametrize("wrapper", ["gzip", "zlib", "bz2", "lzma"])
+def test_a_secret_across_two_pieces_is_found_without_any_allowance(wrapper, monkeypatch):
+    monkeypatch.setattr(decoding, "PIECE", 20_000)
+    monkeypatch.setattr(decoding, "OVERLAP", 100)
+    for before in range(39_940, 40_010, 7):
+        packed = WRAPPERS[wrapper](f"{' ' * before}{WRAPPERS['base64'](ASSIGNMENT)}{' ' * 500}")
+        assert [found.kind for found in scan_text(packed, math.inf)] == ["assign"]
+    assert max(len(layer.text) for layer, _ in decoding.unwrap(packed, math.inf)) == 20_100
+
+
+def test_an_inner_stream_that_a_piece_cuts_off_is_reported(monkeypatch):
+    monkeypatch.setattr(decoding, "PIECE", 20_000)
+    monkeypatch.setattr(decoding, "OVERLAP", 100)
+    packed = WRAPPERS["gzip"](WRAPPERS["gzip"](f"{say(prose(20_000, 'log'))} {ASSIGNMENT}"))
+    assert "opaque" in [found.kind for found in scan_text(packed, math.inf)]
+
+
+def test_many_bombs_are_inflated_no_further_than_one(monkeypatch):
+    inflated, read = [], decoding._Stream.read
+
+    def counted(stream, size):
+        inflated.append(len(content := read(stream, size)))
+        return content
+
+    monkeypatch.setattr(decoding._Stream, "read", counted)
+    text = " ".join([WRAPPERS["bz2"](" " * 3_000_000)] * 40)
+    assert [found.kind for found in scan_text(text, 1_000_000)] == ["opaque"] * 40
+    assert sum(inflated) <= 1_000_000 + 32 * len(text)
+
+
 def test_redaction_leaves_nothing_to_find(spark):
     packed = WRAPPERS["zlib"](ASSIGNMENT)
     texts = [f"é token={'0123abcd' * 4}, {ACCESS}!", f"a {packed} b", "ok", None]

@@ -26,8 +26,16 @@ Span = tuple[int, int]
 # Maps a span of a decoded text to the span of the text that it was decoded from.
 Locate = Callable[[int, int], Span]
 
-# Takes a text and the most characters worth inflating, and yields what it can decode.
-Decoder = Callable[[str, int], Iterator[tuple[str, Locate]]]
+# Takes a text and the most characters to inflate at once, and yields what it can decode: a text,
+# a way to open a larger one, or None for the rest of one that the given text breaks off in.
+Decoder = Callable[[str, int], Iterator[tuple[str | Callable[[], "_Stream"] | None, Locate]]]
+
+# A stream that holds more than this waits until all smaller layers are done.
+SMALL_STREAM = 1 << 14
+
+# It is then read in pieces of this length, each of which repeats the end of the one before.
+PIECE = 16 << 20
+OVERLAP = 1 << 16
 
 _PERCENT_ESCAPE = re.compile(r"%(?:u[0-9A-Fa-f]{4}|[0-9A-Fa-f]{2})")
 _BACKSLASH_ESCAPE = re.compile(
@@ -50,19 +58,21 @@ _CONTEXT_WORDS = 2
 
 # The magic bytes of gzip and zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile("(\x1f\x8b\x08|x[\x01\x5e\x9c\xda])|(BZh[1-9]1AY)|(\xfd7zXZ\x00)")
+_INFLATERS = partial(zlib.decompressobj, wbits=47), bz2.BZ2Decompressor, lzma.LZMADecompressor
 _INFLATE_STEP = 1 << 12
 
 
 class Layer(NamedTuple):
     """A text, and the ``decoder`` that made it from its ``parent`` layer.
 
-    ``text`` is None if the layer was too large to look into.
+    ``text`` is None if the layer could not be looked into. One that ``goes_on`` is only a piece.
     """
 
     text: str | None
     decoder: str = ""
     locate: Locate | None = None
     parent: Layer | None = None
+    goes_on: bool = False
 
     def lineage(self) -> Iterator[Layer]:
         """This layer and those around it, without the original."""
@@ -71,31 +81,64 @@ class Layer(NamedTuple):
             yield layer
             layer = layer.parent
 
+    @property
+    def is_in_piece(self) -> bool:
+        return any(layer.goes_on for layer in self.lineage())
+
     def original_span(self, start: int, end: int) -> Span:
         for layer in self.lineage():
             start, end = layer.locate(start, end)
         return start, end
 
 
-def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, Span]]:
-    """Every layer of a text with its span in the original, outermost first, until none is new.
+def unwrap(text: str, allowance: float) -> Iterator[tuple[Layer, Span]]:
+    """Every layer of a text with its span in the original, until none is new.
 
-    Content that turns up again for the same span closes a cycle and is not followed. Layers beyond
-    ``allowance`` decoded characters in all are yielded without their text.
+    Outer layers come first, except that large streams come last, a piece at a time, so that a bomb
+    neither fills the memory nor hides its neighbours. Content that turns up again for the same span
+    closes a cycle and is not followed. Every decoded character is charged to ``allowance``, and
+    what lies beyond it is yielded without a text.
     """
     whole = 0, len(text)
-    worklist, seen = deque([(Layer(text), whole)]), {(whole, _digest(text))}
-    while worklist:
+    worklist, seen, large = deque([(Layer(text), whole)]), {(whole, _digest(text))}, deque()
+
+    def admit(layer: Layer) -> None:
+        nonlocal allowance
+        size = len(layer.text or "")
+        span, fits = layer.original_span(0, size), size <= allowance
+        allowance = max(allowance - size, 0)
+        if (mark := (span, layer.text and _digest(layer.text))) not in seen:
+            seen.add(mark)
+            worklist.append((layer if fits else layer._replace(text=None), span))
+
+    def pieces(unread: Layer, opened: Callable[[], _Stream]) -> Iterator[Layer]:
+        stream, repeated = opened(), ""
+        while (size := min(PIECE, allowance - len(repeated))) > 0:
+            more = stream.read(size)
+            yield unread._replace(text=repeated + more, goes_on=len(more) == size)
+            if stream.breaks_off and unread.is_in_piece:
+                break
+            if len(more) < size:
+                return
+            repeated = more[-OVERLAP:]
+        yield unread
+
+    while worklist or large:
+        if not worklist:
+            if piece := next(large[0], None):
+                admit(piece)
+            else:
+                large.popleft()
+            continue
         layer, _ = entry = worklist.popleft()
         yield entry
         for name, decode in DECODERS if layer.text else ():
-            for decoded, locate in decode(layer.text, allowance + 1):
-                span = layer.original_span(*locate(0, len(decoded)))
-                if (mark := (span, _digest(decoded))) not in seen:
-                    seen.add(mark)
-                    fits = len(decoded) <= allowance
-                    allowance -= len(decoded) * fits
-                    worklist.append((Layer(decoded if fits else None, name, locate, layer), span))
+            for decoded, locate in decode(layer.text, min(SMALL_STREAM, allowance + 1)):
+                if callable(decoded):
+                    allowance = max(allowance - SMALL_STREAM, 0)
+                    large.append(pieces(Layer(None, name, locate, layer), decoded))
+                elif decoded is not None or layer.is_in_piece:
+                    admit(Layer(decoded, name, locate, layer))
 
 
 def _digest(text: str) -> bytes:
@@ -191,21 +234,50 @@ def _hex_runs(text: str, _: int) -> Iterator[tuple[str, Locate]]:
             yield content.decode("latin-1"), partial(_locate_in_run, span, 4, size)
 
 
-def _compressed_streams(text: str, most: int) -> Iterator[tuple[str, Locate]]:
-    """What each stream holds, up to any damage. All of it maps to the whole stream."""
-    formats = partial(zlib.decompressobj, wbits=47), bz2.BZ2Decompressor, lzma.LZMADecompressor
-    for magic in _COMPRESSED.finditer(text):
-        stream, content, end = formats[magic.lastindex - 1](), bytearray(), magic.start()
-        while end < len(text) and len(content) < most and not stream.eof:
-            packed = text[end : end + _INFLATE_STEP].encode("latin-1", "replace")
+class _Stream:
+    """The compressed stream that begins at a match of its magic bytes, up to any damage."""
+
+    def __init__(self, magic: re.Match):
+        self.text, self.end = magic.string, magic.start()
+        self.inflater = _INFLATERS[magic.lastindex - 1]()
+        self.needs_input, self.breaks_off = True, False
+
+    def read(self, size: int) -> str:
+        """So many further characters, and fewer only at the end."""
+        content, inflater = bytearray(), self.inflater
+        while len(content) < size and not inflater.eof:
+            fresh = self.text[self.end : self.end + _INFLATE_STEP * self.needs_input]
+            if self.needs_input and not fresh:
+                self.breaks_off = True
+                break
+            packed = getattr(inflater, "unconsumed_tail", b"") + fresh.encode("latin-1", "replace")
             try:
-                content += stream.decompress(packed, most - len(content))
+                content += inflater.decompress(packed, size - len(content))
             except (zlib.error, OSError, lzma.LZMAError):
                 break
-            end += len(packed) - len(stream.unused_data)
-        if content:
-            span = magic.start(), end if len(content) < most else len(text)
-            yield content.decode("latin-1"), lambda *_, span=span: span
+            self.end += len(fresh) - len(inflater.unused_data)
+            self.needs_input = len(content) < size
+        return content.decode("latin-1")
+
+
+def _compressed_streams(text: str, most: int) -> Iterator[tuple]:
+    """What each stream holds. All of it maps to the whole stream."""
+    for magic in _COMPRESSED.finditer(text):
+        stream = _Stream(magic)
+        content = stream.read(most)
+        span = magic.start(), stream.end if len(content) < most else len(text)
+        locate = partial(_locate_whole, span)
+        if len(content) == most:
+            # Opened anew when its turn comes, as a waiting inflater holds megabytes.
+            yield partial(_Stream, magic), locate
+        elif content:
+            yield content, locate
+        if stream.breaks_off:
+            yield None, locate
+
+
+def _locate_whole(span: Span, *_: int) -> Span:
+    return span
 
 
 DECODERS: tuple[tuple[str, Decoder], ...] = (

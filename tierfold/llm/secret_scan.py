@@ -27,12 +27,12 @@ DETECTORS = {
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
 
-# The kind of an encoded stretch that expands beyond the allowance, such as a compression bomb.
+# The kind of an encoded stretch that could not be scanned to its end, such as a compression bomb.
 OPAQUE = "opaque"
 KINDS = (*DETECTORS, OPAQUE)
 
 # The decoded layers of a text may hold this many characters, and so many more for each of its own.
-BASE_ALLOWANCE = 16 << 20
+BASE_ALLOWANCE = 32 << 20
 ALLOWANCE_PER_CHARACTER = 32
 
 _FINDINGS = pa.list_(
@@ -51,17 +51,21 @@ class Finding(NamedTuple):
     via: list[str]
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, allowance: float = BASE_ALLOWANCE) -> DataFrame:
     """Add ``secrets``, each row's :class:`Finding` list by start, kind and end, without a shuffle.
 
     Rows are scanned one by one, so null and repeated ids pass through, and a null text has no
     findings. An input column called ``secrets`` is replaced. Texts of any length are scanned whole,
     and an empty table gives no rows.
+
+    A text's layers are scanned up to ``allowance`` characters, and 32 more for each of its own.
+    ``math.inf`` scans them all, in bounded memory. A stretch that holds more is also reported as
+    ``opaque``, and so is one whose inner stream straddles two 16 MB pieces of an outer one.
     """
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([scan_text(text.as_py() or "") for text in texts], _FINDINGS)
+            yield pa.array([scan_text(own.as_py() or "", allowance) for own in texts], _FINDINGS)
 
     found = F.arrow_udf(on_batches, from_arrow_type(_FINDINGS))(F.col("text").cast("string"))
     # Filters are not pushed below a generator, where they would scan the text a second time.
@@ -85,10 +89,10 @@ def redact(scanned: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     return scanned.withColumn("text", F.aggregate("secrets", start, step, finish))
 
 
-def scan_text(text: str) -> list[Finding]:
-    """The findings of all layers. One that shows in several is credited to the outermost."""
+def scan_text(text: str, allowance: float = BASE_ALLOWANCE) -> list[Finding]:
+    """The findings of all layers. One that shows in several is credited to the first unwrapped."""
     layers = {}
-    for layer, whole in unwrap(text, BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * len(text)):
+    for layer, whole in unwrap(text, allowance + ALLOWANCE_PER_CHARACTER * len(text)):
         if layer.text is None:
             layers.setdefault((*whole, OPAQUE), layer)
             continue
