@@ -82,6 +82,22 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_texts_do_not_run_together(s
     assert spans == [(5, disguised), (8, disguised)]
 
 
+def test_short_items_are_found_exactly_and_count_only_if_asked(spark):
+    rng = random.Random(1)
+    items = ["".join(rng.choices("abcé", k=length)) for length in range(1, 24)]
+    texts = [None, "", items[-1][:11] + "x" + items[-1][12:]]
+    texts += [f"{''.join(rng.choices('abcé ', k=30))}{rng.choice(items)}?" for _ in range(60)]
+    docs, benchmark = documents(spark, texts), benchmark_frame(spark, enumerate(items))
+    found = by_id(find_leaks(docs, benchmark))
+    for doc_id, text in enumerate(texts):
+        held = [item_id for item_id, item in enumerate(items) if item in letters(text)]
+        assert [leak["item_id"] for leak in found[doc_id]["short_items"]] == held
+        assert not found[doc_id]["contaminated"]
+    clean = {i for i, text in enumerate(texts) if items[17] not in letters(text)}
+    kept = drop_leaks(docs, benchmark.where("item_id = 17"), LeakRule(shortest=1))
+    assert {row.doc_id for row in kept.collect()} == clean and len(clean) < len(texts)
+
+
 def test_overlapping_items_are_each_credited_with_the_windows_they_share(spark, any_size):
     shared, first, second = ("".join(prose(60, seed))[:122] for seed in range(3))
     benchmark = benchmark_frame(spark, [(1, shared + first), (2, shared + second)])

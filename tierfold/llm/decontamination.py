@@ -56,7 +56,8 @@ class LeakRule:
             ``edits``, every verbatim excerpt as long as a window is found.
         edits: A document leaks an item if it holds a window with at most this many edits, or
             proportionally fewer for a shorter window.
-        shortest: Shorter items occur by chance, and are not searched for.
+        shortest: Shorter items occur by chance. They must match exactly, and are reported apart
+            without counting as leaks; with 1, every item counts.
         q: The length of the counted substrings. It affects only the speed.
     """
 
@@ -69,14 +70,19 @@ class LeakRule:
     def __post_init__(self):
         if min(self.q, self.stride, self.edits + 1) < 1 or self.shortest > self.window:
             raise ValueError(f"lengths must be positive, and shortest at most window: {self}")
-        if self.least_shared(np.arange(self.shortest, self.window + 1)).min() < 1:
+        if self.least_shared(np.arange(1, self.window + 1)).min() < 1:
             raise ValueError(f"q is too large to find every match with so many edits: {self}")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
-        return np.maximum(lengths * (self.edits + 1) // self.window - 1, 0)
+        edits = np.maximum(lengths * (self.edits + 1) // self.window - 1, 0)
+        return np.where(lengths < self.shortest, 0, edits)
+
+    def gram_length(self, lengths: np.ndarray) -> np.ndarray:
+        """``q``, or for a window that is shorter still, the greatest power of two that fits."""
+        return np.where(lengths < self.q, 2 ** np.log2(lengths).astype(int), self.q)
 
     def least_shared(self, lengths: np.ndarray) -> np.ndarray:
-        return lengths + 1 - self.q * (self.budget(lengths) + 1)
+        return lengths + 1 - self.gram_length(lengths) * (self.budget(lengths) + 1)
 
     @property
     def band_step(self) -> int:
@@ -85,19 +91,23 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, ``n_items`` and ``leaks``.
+    """Per input row: ``doc_id``, ``contaminated``, ``n_items``, ``leaks`` and ``short_items``.
 
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, the number of its
     ``windows`` found, the fewest ``edits`` among them, and the code points from ``start`` to
     ``end`` that they span, to within a few letters. A window that several items share is credited
     to each of them. Rows are judged one by one, so null and repeated ids pass through. Null
     texts on either side match nothing, and other columns are ignored.
+
+    ``short_items`` lists, in the same form, a text's items of under ``rule.shortest`` letters.
     """
     leaks = _leaks(docs, benchmark, rule, every_item=True)
-    listed = F.sort_array(F.collect_list(F.struct(*leaks.columns[1:]))).alias("leaks")
-    keyed = _keyed(docs).select("key").join(leaks.groupBy("key").agg(listed), "key", "left")
-    return keyed.withColumn("leaks", F.coalesce("leaks", F.array())).selectExpr(
-        "key.doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", "leaks"
+    leak = F.struct(*leaks.drop("key", "is_short").columns)
+    lists = {"leaks": ~F.col("is_short"), "short_items": F.col("is_short")}
+    listed = (F.sort_array(F.collect_list(F.when(own, leak))).alias(n) for n, own in lists.items())
+    keyed = _keyed(docs).select("key").join(leaks.groupBy("key").agg(*listed), "key", "left")
+    return keyed.withColumns({name: F.coalesce(name, F.array()) for name in lists}).selectExpr(
+        "key.doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", *lists
     )
 
 
@@ -113,25 +123,30 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bool) -> DataFrame:
-    """One staged row per document key and leaked item: every item with a window, or its first."""
+    """One staged row per document key and item: every item, or a window's first that counts."""
     texts = _keyed(docs).selectExpr("key", "string(record.text) AS text")
     item_id = f"item_id {benchmark.select('item_id').dtypes[0][1]}"
     found = f"key {texts.dtypes[0][1]}, {item_id}, window long, edits long, start long, end long"
+    length = F.expr(f"length(letters) DIV {_CODE.itemsize}")
 
     def search() -> DataFrame:
         items = benchmark.selectExpr("item_id", "string(text) AS text")
         cut = items.mapInArrow(partial(_cut_windows, rule=rule), f"{item_id}, letters binary")
-        windows = stage(cut.groupBy("letters").agg(F.min("item_id").alias("item_id")))
-        windows = windows.withColumn("window", F.xxhash64("letters"))
+        wanted = cut if every_item else cut.where(length >= rule.shortest)
+        windows = stage(wanted.groupBy("letters").agg(F.min("item_id").alias("item_id")))
+        windows = windows.withColumns({"window": F.xxhash64("letters"), "length": length})
         blocks, matches = max(1, math.ceil(windows.count() * rule.window / INDEX_CHARACTERS)), []
         for block in range(blocks):
-            index = _Index(windows.where(F.pmod("window", F.lit(blocks)) == block).toArrow(), rule)
-            matches.append(stage(texts.mapInArrow(index.search, found)))
+            own = windows.where(F.pmod("window", F.lit(blocks)) == block).toArrow()
+            grams = rule.gram_length(own["length"].to_numpy())
+            indexes = [_Index(own.filter(grams == q), rule) for q in np.unique(grams)]
+            hits = texts.mapInArrow(partial(_search, indexes), f"{found}, is_short boolean")
+            matches.append(stage(hits))
         matched = reduce(DataFrame.union, matches)
         if every_item:
             members = stage(cut.select(F.xxhash64("letters").alias("window"), "item_id").distinct())
             matched = matched.drop("item_id").join(join_side(members, members.count()), "window")
-        return matched.groupBy("key", "item_id").agg(
+        return matched.groupBy("key", "item_id", "is_short").agg(
             F.count_distinct("window").alias("windows"),
             F.min("edits").alias("edits"),
             F.min("start").alias("start"),
@@ -141,6 +156,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bo
     return stage_result(docs.sparkSession, search)
 
 
+def _search(indexes: list[_Index], batches: Batches) -> Batches:
+    for batch in batches:
+        for index in indexes:
+            yield from index.search([batch])
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased letters and digits of texts, their places, and their number per text."""
     strings = texts.fill_null("").to_pylist()
@@ -160,7 +181,7 @@ def _cut_windows(batches: Batches, rule: LeakRule) -> Batches:
         letters, _, counts = _letters(batch["text"])
         rows, windows = [], []
         for row, item in enumerate(split_runs(letters, counts)):
-            if len(item) >= rule.shortest:
+            if len(item):
                 last = max(0, len(item) - rule.window)
                 for start in (*range(0, last, rule.stride), last):
                     rows.append(row)
@@ -170,7 +191,7 @@ def _cut_windows(batches: Batches, rule: LeakRule) -> Batches:
 
 
 class _Index:
-    """Benchmark windows, and a hash table of where each of their q-grams stands.
+    """Benchmark windows of one gram length, and a hash table of where each q-gram of them stands.
 
     Q-grams that share a slot by chance only add to a count, which alignment then puts right.
     """
@@ -182,7 +203,8 @@ class _Index:
         padded = np.frombuffer(b"".join(letters.ljust(width, b"\0") for letters in encoded), _CODE)
         self.letters = padded.reshape(-1, rule.window)
 
-        grams = self.lengths - rule.q + 1
+        self.q = int(rule.gram_length(self.lengths).min(initial=rule.q))
+        grams = self.lengths - self.q + 1
         owners, places = np.repeat(np.arange(len(grams)), grams), places_in(grams)
         self.bits = min(22, (32 * len(owners) + 1).bit_length())
         slots = self._slots(padded)[owners * rule.window + places]
@@ -208,11 +230,12 @@ class _Index:
                 span = np.array([ends - self.lengths[windows], ends - 1]) - shifts[rows]
                 start, last = origins[span.clip(firsts[rows], (firsts + counts - 1)[rows])]
                 keys, named = batch["key"].take(rows), self.names.take(windows)
-                names = ["key", "item_id", "window", "edits", "start", "end"]
-                yield from pa.table([keys, *named, edits, start, last + 1], names).to_batches()
+                found = edits, start, last + 1, self.lengths[windows] < self.rule.shortest
+                names = ["key", "item_id", "window", "edits", "start", "end", "is_short"]
+                yield from pa.table([keys, *named, *found], names).to_batches()
 
     def _slots(self, letters: np.ndarray) -> np.ndarray:
-        hashes = hash_windows(letters.astype(np.uint64), self.rule.q) * np.uint64(GOLDEN)
+        hashes = hash_windows(letters.astype(np.uint64), self.q) * np.uint64(GOLDEN)
         return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
 
     def _hits(self, text: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
@@ -223,7 +246,7 @@ class _Index:
         """
         segments = []
         for start in range(0, len(text), SEGMENT):
-            segment = text[start : start + SEGMENT + self.rule.q - 1]
+            segment = text[start : start + SEGMENT + self.q - 1]
             slots = self._slots(segment)
             used = np.flatnonzero(self.is_used[slots])
             used = used[segment[used] > 0]
