@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -111,6 +111,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def fresh_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    """Make a folder under a name that nothing else has. Returns it, and a way to remove it."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    return folder, lambda: system.delete(location, True)
+
+
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name. Fails if that is taken."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def output_folder(spark: SparkSession, chosen: str) -> str:
     """The folder that the caller chose, or else a new one under the shared folder."""
     return chosen or f"{shared_folder(spark)}/tierfold-output/{uuid.uuid4().hex}"
