@@ -7,8 +7,6 @@ carried along, texts of any length are processed whole, and an empty table stays
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfold.llm.corpus import read_corpus_table
@@ -17,7 +15,8 @@ from tierfold.llm.mixing import resample
 from tierfold.llm.near_duplicates import Similarity, drop_near_duplicates
 from tierfold.llm.quality import keep_passing
 from tierfold.llm.sharding import shuffle_into_shards
-from tierfold.sources.tables import stage_result
+from tierfold.llm.stages import run_stages
+from tierfold.sources.files import output_folder
 
 SHARDS = 16
 
@@ -56,9 +55,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each reading what the one before wrote."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_result(spark, partial(apply, spark, docs, data_dir))
-    return docs
+def run(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+    """Apply all stages to the folder's ``documents``, each reading what the one before wrote.
+
+    The shards stay in ``output_dir``, and a stopped run is resumed by naming that folder again.
+    """
+    return run_stages(spark, STAGES, data_dir, output_folder(spark, output_dir))

@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, say, table_of, unruly_documents
 from tests.support import rows, running
 from tierfold.llm import queries
+from tierfold.llm.stages import run_stages
 from tierfold.sources.tables import stage
 
 
@@ -45,6 +47,28 @@ def test_the_whole_run_returns_unchanged_documents(outcome, data_dir):
     assert result.text.nunique() == result.doc_id.nunique()
 
 
+def test_a_stopped_run_resumes_and_leaves_shards(spark, odd_corpus, tmp_path):
+    calls = []
+
+    def thin(spark, docs, data_dir):
+        calls.append(docs.count())
+        if len(calls) == 3:
+            raise InterruptedError
+        return docs.where(docs.doc_id != min(row.doc_id for row in docs.collect()))
+
+    stages = [("first", thin), ("second", thin), ("third", thin), corpus_pipeline.STAGES[-1]]
+    with pytest.raises(InterruptedError):
+        run_stages(spark, stages, odd_corpus, str(tmp_path))
+    result, again = (run_stages(spark, stages, odd_corpus, str(tmp_path)) for _ in range(2))
+    assert [calls[0] - seen for seen in calls] == [0, 1, 2, 2]
+    assert result.columns == ["doc_id", "text", "source", "shard", "slot"]
+    assert rows(result) == rows(again) and result.count() == calls[0] - 3
+    assert len(pq.read_table(tmp_path / "shards.parquet")) == calls[0] - 3
+    assert len([*tmp_path.glob("stages/*/documents.parquet")]) == 1
+    with pytest.raises(ValueError, match="other stages"):
+        run_stages(spark, stages[1:], odd_corpus, str(tmp_path))
+
+
 @running(
     queries.near_duplicate_classes,
     queries.repeated_passages,

@@ -64,11 +64,17 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Data
 
     Each shard is a subfolder of Parquet files whose rows are in ``slot`` order.
     """
-    placed = shuffle_into_shards(docs, shards, seed).sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path, compression="zstd")
+    placed = shuffle_into_shards(docs, shards, seed)
+    store_shards(placed, path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
+def store_shards(placed: DataFrame, path: str) -> None:
+    """Write rows that already have their ``shard`` and ``slot``, as :func:`write_shards` does."""
+    ordered = placed.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
+
+
 def fisher_yates(n: Column, seed: Column) -> Column:
     """The place at which each of ``n >= 1`` items ends in an inside-out Fisher-Yates shuffle.
 
