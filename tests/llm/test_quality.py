@@ -72,6 +72,13 @@ def test_ablations_and_comparisons_equal_applying_each_policy(spark):
     assert rows(changes) == [(True, False, len(lost), sum(lost)), (True, True, len(now), sum(now))]
 
 
+@running(queries.quality_ablations, on=("odd_corpus", "medium_dir"))
+def test_the_ablations_of_a_corpus_count_its_failure_bits(spark, outcome, data_dir):
+    bits = [row.failure_bits for row in queries.quality_ledger(spark, data_dir).collect()]
+    failing = {rule: sum(bool(own & bit) for own in bits) for rule, bit in RULE_BITS.items()}
+    assert {row["rule"]: row["failing_docs"] for row in outcome.table.to_pylist()} == failing
+
+
 def test_passing_rows_stay_as_they_are(spark):
     docs = unruly_documents(spark)
     assert rows(quality.keep_passing(docs)) == rows(docs.where("text != ''"))

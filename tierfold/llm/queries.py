@@ -130,6 +130,11 @@ def quality_ledger(spark: SparkSession, data_dir: str, output_dir: str = "") ->
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality rule, the documents that fail it, and those that only it keeps out."""
+    return quality.ablations(quality.build_ledger(_documents(spark, data_dir)))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's first four whitened coordinates, with figures that vouch for the fit.
 
