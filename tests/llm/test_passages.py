@@ -1,5 +1,7 @@
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -18,8 +20,10 @@ from tests.llm.support import (
 from tests.support import rows, running
 from tierfold.llm import queries
 from tierfold.llm.batches import PIECE_BYTES
-from tierfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches
+from tierfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches, passages_between
 from tierfold.llm.passages import Repeats, _cut_excerpts, find_passages, remove_passages
+from tierfold.llm.screening import Tiles
+from tierfold.llm.shared_seeds import shared_regions
 
 
 def edit_distance(left, right):
@@ -161,6 +165,80 @@ def test_short_heavily_edited_passages_are_found_as_by_full_alignment(spark):
     assert all(expected[-4:]) and sum(map(bool, expected)) > 100
 
 
+@pytest.mark.parametrize("gap", [45, 120, 200])
+def test_a_long_gap_within_the_edit_rate_does_not_end_a_passage(gap):
+    source = prose(285, "source")
+    words = source[:gap] + ["new"] * 40 + source[gap + 40 :]
+    assert (0, 285, 0, 285, 40) in passages_between(words, source, Repeats())
+
+
+def test_a_stray_seed_joins_a_passage_only_if_the_rate_alone_decides():
+    source = prose(244, "source")
+    words = source[:200] + ["new"] * 40 + source[240:]
+    for stray_edits, end in ((25, 200), (math.inf, 244)):
+        found = passages_between(words, source, Repeats(stray_edits=stray_edits))
+        assert max(passage.end for passage in found) == end
+
+
+def stutter(rng, runs):
+    return [word for _ in range(runs) for word in [rng.choice("abc")] * rng.randint(1, 9)]
+
+
+def tile_of(sources, words, dtype):
+    """One tile in which ``words`` looks up all its seeds in the sources."""
+    codes = {}
+    texts = [np.array([codes.setdefault(w, len(codes)) for w in own]) for own in (*sources, words)]
+    same = {"tile": 0, "start": 0, "family_start": 0, "known_start": 0, "known_end": 0}
+    return pa.RecordBatch.from_pylist(
+        [
+            {"doc_id": n, "is_source": n < len(sources), "words": own.astype(dtype).tobytes()}
+            | {**same, "family_end": len(own)}
+            for n, own in enumerate(texts)
+        ]
+    )
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_a_tile_finds_what_full_alignment_does(seed):
+    rng = random.Random(seed)
+    passage = stutter(rng, 13) if seed % 4 == 0 else prose(rng.randint(50, 75), seed)
+    words, *sources = (reworded(passage, rng.randint(2, 8), rng) for _ in range(4))
+    expected = [repeated_words(words, source) for source in sources]
+    likely = Tiles(tile_of(sources, words, np.uint8), np.uint8, Repeats()).with_passages()
+    assert {n for n, own in enumerate(expected) if own} <= {*likely["doc_id"].to_pylist()}
+    found = [*Tiles(tile_of(sources, words, np.uint32), np.uint32, Repeats()).passages()]
+    assert {i for row in found for i in range(*row[2:4])} == set().union(*expected)
+    for _, source_id, start, end, source_start, source_end, edits in found:
+        pair = words[start:end], sources[source_id][source_start:source_end]
+        assert edit_distance(*pair) <= edits <= (end - start) / 5
+
+
+def test_shared_seeds_do_not_depend_on_lots_and_lone_ones_are_dropped(spark, monkeypatch):
+    passage, line = prose(60, "passage"), prose(8, "line")
+    texts = [say(line, prose(300, n), passage * (n % 3 == 1)) for n in range(30)] + ["", "a b"]
+    docs = documents(spark, texts).selectExpr("doc_id * 999999999999 - 7 AS doc_id", "text")
+    whole = shared_regions(docs, Repeats()).toArrow().sort_by("doc_id").to_pylist()
+    assert [(row["start"], row["end"]) for row in whole] == [(308, 368)] * 10
+    monkeypatch.setattr("tierfold.llm.shared_seeds.LOT_BYTES", 5_000)
+    scattered = shared_regions(docs.repartition(3), Repeats())
+    assert scattered.toArrow().sort_by("doc_id").to_pylist() == whole
+
+
+@pytest.mark.parametrize("tile_rows", [1000, 2])
+def test_a_whole_corpus_equals_the_alignment_of_all_its_pairs(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr("tierfold.llm.passages.TILE_ROWS", tile_rows)
+    rng, book = random.Random(2), prose(400, "book")
+    cuts = [(rng.randrange(330), rng.randint(45, 70)) for _ in range(40)]
+    texts = [reworded(book[start : start + n], rng.randint(0, 5), rng) for start, n in cuts]
+    found = find_passages(documents(spark, [say(words) for words in texts])).collect()
+    expected = [
+        set().union(*(repeated_words(words, source) for source in texts[:doc_id]))
+        for doc_id, words in enumerate(texts)
+    ]
+    assert [covered_words(found, doc_id) for doc_id in range(len(texts))] == expected
+    assert sum(map(bool, expected)) > 10
+
+
 def test_seeds_that_the_edits_could_all_spoil_are_refused():
     with pytest.raises(ValueError, match="no seed"):
         Repeats(seed_words=5)

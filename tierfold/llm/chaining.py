@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from tierfold.llm.bands import UNDECIDED, extend_matches
+from tierfold.llm.batches import run_bounds
+from tierfold.llm.stretches import Repeats
+
 # What a chain loses for each word that it skips on either side; a matched word gains 1.
 GAP_COST = 0.1
 
-# Alignment gives up after this many edits beyond what the matches in between have earned: at the
-# open end of a passage, and between two matches of a chain.
+# Beyond a chain's last match, alignment gives up after this many edits more than it has earned.
 END_EDITS = 5
-GAP_EDITS = 25
 
 
 class Match(NamedTuple):
@@ -59,23 +62,23 @@ class _MaxTree:
         return best
 
 
-def passages_between(
-    words: Sequence, source: Sequence, min_words: int, words_per_edit: int, seed_words: int
-) -> Iterator[Passage]:
+def passages_between(words: Sequence, source: Sequence, repeats: Repeats) -> Iterator[Passage]:
     """The passages of ``words`` that repeat ``source``, each from one exact match to another.
 
     Chains settle most matches at once. They are greedy, so a passage that is barely within the edit
-    rate can escape them. Each match that they leave is therefore tried as a start and as an end.
+    rate can escape them. The matches that they leave are therefore all tried as starts and as ends.
     """
-    # A source can be shorter than its passage by the edits, which are then denser in it.
-    least_source = min_words - min_words // words_per_edit
-    is_likely = _mostly_among(words, source, min_words, words_per_edit)
+    min_words, rate = repeats.min_words, repeats.words_per_edit
+    is_likely = _mostly_among(words, source, min_words, rate)
     if not is_likely.any():
         return
-    is_likely_source = _mostly_among(source, words, least_source, words_per_edit - 1)
+    # A source can be shorter than its passage by the edits, which are then denser in it.
+    is_likely_source = _mostly_among(source, words, min_words - min_words // rate, rate - 1)
+    if not is_likely_source.any():
+        return
     matches = [
         match
-        for match in maximal_matches(words, source, seed_words)
+        for match in maximal_matches(words, source, repeats.seed_words)
         if is_likely[match.start] and is_likely_source[match.source_start]
     ]
     is_found = bytearray(len(words))
@@ -84,22 +87,16 @@ def passages_between(
         return is_found.find(0, match.start, match.start + match.length) >= 0
 
     def candidates() -> Iterator[Passage]:
-        last = max((match.start + match.length for match in matches), default=0)
-        if not matches or last - matches[0].start < min_words:
-            return
         for chain in chain_matches(_without_echoes(matches, min_words)):
-            if any(map(is_open, chain)):
-                yield from align_chain(words, source, [own[:2] for own in chain], words_per_edit)
-        rule = words_per_edit, seed_words
-        for at, source_at, length in filter(is_open, matches):
-            end, source_end = at + length, source_at + length
-            if last - at >= min_words:
-                ahead, source_ahead, edits = _furthest(words[at:], source[source_at:], *rule)
-                yield Passage(at, at + ahead, source_at, source_at + source_ahead, edits)
-            if end - matches[0].start >= min_words:
-                before = words[:end][::-1], source[:source_end][::-1]
-                back, source_back, edits = _furthest(*before, *rule)
-                yield Passage(end - back, end, source_end - source_back, source_end, edits)
+            span = chain[-1].start + chain[-1].length - chain[0].start
+            if span >= min_words and any(map(is_open, chain)):
+                ends = ((own, step) for own in chain for step in (0, own[2] - repeats.seed_words))
+                anchors = [(own.start + step, own.source_start + step) for own, step in ends]
+                yield from align_chain(words, source, anchors, rate)
+        if left := [*filter(is_open, matches)]:
+            hull = matches[0].start, max(match.start + match.length for match in matches)
+            is_likely[: hull[0]] = is_likely[hull[1] :] = False
+            yield from _from_either_end(words, source, left, is_likely, is_open, repeats)
 
     for found in candidates():
         if found.end - found.start >= min_words and is_found.find(0, found.start, found.end) >= 0:
@@ -107,6 +104,43 @@ def passages_between(
             yield found
 
 
+def _from_either_end(
+    words: Sequence,
+    source: Sequence,
+    matches: Sequence[Match],
+    is_likely: np.ndarray,
+    is_open: Callable[[Match], bool],
+    repeats: Repeats,
+) -> Iterator[Passage]:
+    """The longest passages among the likely words that start, or end, with each of the matches.
+
+    Both texts and their mirror images are laid end to end, so that all are aligned forwards.
+    """
+    both, size = np.concatenate([words, source]), len(words)
+    both = np.append(both, both[::-1])
+    at, source_at, length = np.array(matches).T
+    ahead = np.array([at, at + length, size + source_at, size + source_at + length, 0 * at])
+    back = np.vstack([len(both) - ahead[[1, 0, 3, 2]], ahead[4]])
+    bounds = run_bounds(is_likely)
+    run = bounds.searchsorted(at, "right")
+    last = np.append(bounds[run], len(both) - bounds[run - 1])
+    source_last = np.repeat([len(both) // 2, len(both) - size], len(at))
+    found = extend_matches(both, np.hstack([ahead, back]), last, source_last, repeats)
+
+    for number in np.lexsort([found[0] - found[1], found[4] == UNDECIDED]).tolist():
+        start, end, source_start, source_end, edits = found[:, number].tolist()
+        if edits == UNDECIDED:
+            if not is_open(matches[number % len(matches)]):
+                continue
+            sides = both[start:end].tolist(), both[source_start : source_last[number]].tolist()
+            taken, source_taken, edits = _furthest(*sides, repeats)
+            end, source_end = start + taken, source_start + source_taken
+        if number >= len(matches):
+            start, end = len(both) - end, len(both) - start
+            source_start, source_end = len(both) - source_end, len(both) - source_start
+        yield Passage(start, end, source_start - size, source_end - size, edits)
+
+
 def _mostly_among(words: Sequence, others: Sequence, length: int, per_miss: int) -> np.ndarray:
     """Mark the runs of at least ``length`` in which ``others`` lack at most a word per so many."""
     known = set(others)
@@ -203,51 +237,66 @@ def align_chain(
 ) -> Iterator[Passage]:
     """The passages along the starts of a chain's matches, with at most one edit per so many words.
 
-    A passage runs on from anchor to anchor while it can afford the edits between them, and its two
-    ends are extended for as long as that pays.
+    A passage runs on from anchor to anchor while some later one is within the edit rate, and its
+    two ends are extended for as long as that pays.
     """
+    most = (anchors[-1][0] - anchors[0][0]) // words_per_edit + END_EDITS
+    gaps = ((words[a:c], source[b:d]) for (a, b), (c, d) in pairwise(anchors))
+    spent = [*accumulate((_distance(*gap, most) for gap in gaps), initial=0)]
+    scores = [at - words_per_edit * edits for (at, _), edits in zip(anchors, spent)]
+    hopes = [*accumulate(reversed(scores), max, initial=-math.inf)][::-1]
     opened, end = None, 0
-    for (at, source_at), following in zip(anchors, [*anchors[1:], None]):
-        if at < end and following is not None and following[0] < end:
-            continue
+    for number, (at, source_at) in enumerate(anchors):
         if opened is None:
-            back, _ = _extend(words[:at][::-1], source[:source_at][::-1], words_per_edit, END_EDITS)
-            opened, edits = (at - back.words, source_at - back.source_words), back.edits
-        if following is not None:
-            between = words[at : following[0]], source[source_at : following[1]]
-            _, cost = _extend(*between, words_per_edit, GAP_EDITS)
-            if cost is not None and (edits + cost) * words_per_edit <= following[0] - opened[0]:
-                edits += cost
+            if anchors[min(number + 1, len(anchors) - 1)][0] < end:
                 continue
-        ahead, _ = _extend(words[at:], source[source_at:], words_per_edit, END_EDITS)
-        end, source_end = at + ahead.words, source_at + ahead.source_words
-        yield Passage(opened[0], end, opened[1], source_end, edits + ahead.edits)
-        opened = None
+            back = _extend(words[:at][::-1], source[:source_at][::-1], words_per_edit)
+            opened = at - back.words, source_at - back.source_words
+            before = spent[number] - back.edits
+        if hopes[number + 1] < opened[0] - words_per_edit * before:
+            ahead = _extend(words[at:], source[source_at:], words_per_edit)
+            end, edits = at + ahead.words, spent[number] - before + ahead.edits
+            yield Passage(opened[0], end, opened[1], source_at + ahead.source_words, edits)
+            opened = None
 
 
-def _extend(
-    words: Sequence, source: Sequence, penalty: int, patience: int
-) -> tuple[_Reach, int | None]:
+def _extend(words: Sequence, source: Sequence, penalty: int) -> _Reach:
     """Greedy X-drop alignment of two sequences from their starts (Zhang et al., 2000).
 
-    Returns the prefixes with the best score, their length less ``penalty`` per edit, and the edits
-    of the whole sequences if the alignment got that far.
+    Returns the prefixes with the best score, which is their length less ``penalty`` per edit.
     """
     if words == source:
-        return _Reach(len(words), len(source), 0), 0
+        return _Reach(len(words), len(source), 0)
     best, best_score = _Reach(0, 0, 0), 0
-    for at, source_at, edits, score in _reaches(words, source, penalty, patience):
+    for at, source_at, edits, score in _reaches(words, source, penalty, END_EDITS):
         if score > best_score:
             best, best_score = _Reach(at, source_at, edits), score
         if at == len(words) and source_at == len(source):
-            return best, edits
-    return best, None
+            break
+    return best
+
+
+def _distance(words: Sequence, source: Sequence, most: int) -> int:
+    """The edit distance of two sequences or, if that is above ``most``, the longer one's length."""
+    longer = max(len(words), len(source))
+    if words == source:
+        return 0
+    if longer - sum(map(set(source).__contains__, words)) <= most:
+        for at, source_at, edits, _ in _reaches(words, source, 1, math.inf):
+            if edits > most:
+                break
+            if at == len(words) and source_at == len(source):
+                return edits
+    return longer
 
 
-def _furthest(words: Sequence, source: Sequence, words_per_edit: int, seed_words: int) -> _Reach:
+def _furthest(words: Sequence, source: Sequence, repeats: Repeats) -> _Reach:
     """The longest prefixes that are within the edit rate and end in the same seed."""
+    words_per_edit, seed_words = repeats.words_per_edit, repeats.seed_words
     best = _Reach(0, 0, 0)
-    for at, source_at, edits, _ in _reaches(words, source, words_per_edit, GAP_EDITS):
+    for at, source_at, edits, _ in _reaches(words, source, words_per_edit, repeats.stray_edits):
+        if best.words == len(words) or edits * words_per_edit > len(words):
+            break
         if at > best.words and edits * words_per_edit <= at:
             if words[at - seed_words : at] == source[source_at - seed_words : source_at]:
                 best = _Reach(at, source_at, edits)
@@ -255,7 +304,7 @@ def _furthest(words: Sequence, source: Sequence, words_per_edit: int, seed_words
 
 
 def _reaches(
-    words: Sequence, source: Sequence, penalty: int, patience: int
+    words: Sequence, source: Sequence, penalty: int, patience: float
 ) -> Iterator[tuple[int, int, int, int]]:
     """The furthest places on each diagonal for ever more edits, with those and their score."""
     best_score, front = 0, {0: 0}

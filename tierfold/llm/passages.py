@@ -4,19 +4,16 @@ A seed is the hash of a few consecutive words, so few that the edits of a passag
 of its seeds. The seeds that earlier documents have mark the stretches of a text that could hold a
 passage, and a stretch is always aligned whole.
 
-It is first aligned with the documents where its seeds first occur. So a passage in a third of all
-documents gives one match each, never their pairs. Those documents may hold only scraps of it, so
-the next source is elected among the unresolved ones, for as long as that pays. What is then left
-is aligned with every earlier document that has both ends of one of its possible passages.
+It is first aligned with the documents where many of its seeds first occur. So a passage in a third
+of all documents gives one match each, never their pairs. Those documents may hold only scraps of
+it, so where many stretches stay unresolved, the next source is elected among them. What is then
+left is sought in every earlier document that has one of its rarest seeds, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +21,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierfold.llm.batches import Batches, Words, pieces, places_in, portions, run_bounds, split_runs
+from tierfold.llm.batches import Batches, Words, as_batch, pieces, portions, split_runs
 from tierfold.llm.chaining import Passage, passages_between
 from tierfold.llm.corpus import having_ids, identified_texts, join_side, with_texts, without_ids
-from tierfold.llm.shuffles import group_totals, join_totals, map_groups, salt_of
+from tierfold.llm.screening import Tiles
+from tierfold.llm.shared_seeds import later_runs, shared_regions
+from tierfold.llm.shuffles import map_groups, salt_of, stage_and_release
+from tierfold.llm.stretches import Probe, Repeats, likely_sources, probes
+from tierfold.operators.joins import lookup
 from tierfold.sources.tables import stage, stage_result
 
-_IDS = {"doc_id": pa.int64(), "source_id": pa.int64()}
-_SEEDS = pa.schema({"doc_id": pa.int64(), "seed": pa.int64(), "at": pa.int32()})
+# Sources are elected in the families that more unresolved stretches than this look up.
+CROWD = 100
+
+# Either side of a tile has about this many words, in at most about this many rows.
+TILE_WORDS = 1_000_000
+TILE_ROWS = 1_000
+
 _STRETCH = ["doc_id", "start", "end"]
-_PROBE = ["start", "end", "until"]
+_IDS = {"doc_id": pa.int64(), "source_id": pa.int64()}
 _PASSAGES = pa.schema({**_IDS, **dict.fromkeys(Passage._fields, pa.int32())})
+_PAIRS = _PASSAGES.remove(_PASSAGES.get_field_index("edits"))
+_PROBES = pa.schema(dict.fromkeys(("doc_id", *Probe._fields), pa.int64()))
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,34 +54,6 @@ _CLEANED = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeated passage. Words are compared with A-Z in lower case.
-
-    Attributes:
-        min_words: The least length of a passage.
-        words_per_edit: A passage has at most one changed, added or missing word per so many.
-        seed_words: The length of a seed, at most that of the unedited runs which the edit rate
-            guarantees. A passage begins and ends with a seed, so edits do not pad it to length.
-    """
-
-    min_words: int = 50
-    words_per_edit: int = 5
-    seed_words: int = 4
-
-    def __post_init__(self):
-        if min(self.seed_words, self.words_per_edit - 1) < 1:
-            raise ValueError(f"seeds need a length, and edits a rate below 1: {self}")
-        if self.least_seeds < 2:
-            raise ValueError(f"the edits might leave no seed for one end of a passage: {self}")
-
-    @property
-    def least_seeds(self) -> int:
-        """So many seeds of any passage are unedited, as an edit spoils at most ``seed_words``."""
-        lengths = range(self.min_words, self.min_words + self.words_per_edit)
-        return min(n + 1 - self.seed_words * (n // self.words_per_edit + 1) for n in lengths)
-
-
 def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Words ``start`` to ``end`` of ``doc_id`` that repeat words of an earlier ``source_id``.
 
@@ -81,25 +61,29 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     overlap, and repeats within one document are not reported. Rows without ``doc_id`` are left out,
     and rows that share one count as one document with the greatest of their texts. Texts of any
     length are searched whole; null and empty ones, like an empty table, give no rows. Other columns
-    are ignored.
+    are ignored. Of the sources found for one span, the smallest id is named.
     """
 
     def search() -> DataFrame:
-        texts, schema = identified_texts(docs), from_arrow_schema(_SEEDS)
-        shared = _shared_seeds(texts.mapInArrow(partial(_seeds, repeats=repeats), schema))
-        later = shared.where("doc_id != source_id")
-        first = _stretch_pairs(_with_reach(_probes(later, None, repeats)), repeats)
-        # Sources that lead with fewer seeds are unlikely ones, and wait for the last step.
-        found = _passages(first.where(F.col("seeds") >= repeats.least_seeds), texts, repeats)
-
-        probes, before = stage(_probes(later, found, repeats)), math.inf
-        while 0 < (left := probes.count()) <= before / 2:
-            elected = _stretch_pairs(_with_next_source(probes), repeats)
-            found, before = found.union(_passages(elected, texts, repeats)), left
-            probes = stage(_probes(having_ids(later, probes), found, repeats))
-        if left:
-            rest = _stretch_pairs(_with_every_source(probes, shared), repeats)
-            found = found.union(_passages(rest.where("has_both_ends"), texts, repeats))
+        texts = identified_texts(docs)
+        regions = stage_and_release(shared_regions(texts, repeats))
+        pair_up = partial(_first_pairs, repeats=repeats)
+        found = _passages(regions.mapInArrow(pair_up, from_arrow_schema(_PAIRS)), texts, repeats)
+
+        unresolved, before = stage(_probes(regions, found, repeats)), math.inf
+        elected = unresolved.select("doc_id").limit(0)
+        while True:
+            crowds = stage(_crowds(without_ids(unresolved, elected)))
+            if not 0 < (crowded := crowds.agg(F.sum("size")).first()[0] or 0) < 0.75 * before:
+                break
+            asking = lookup(unresolved, crowds.select("family", "size"), "family").where("size > 0")
+            more = _seek(asking.drop("size"), crowds.drop("size"), texts, repeats)
+            found, elected, before = found.union(more), elected.union(crowds[["doc_id"]]), crowded
+            renewed = _probes(having_ids(regions, more), found, repeats)
+            unresolved = stage(without_ids(unresolved, more).union(renewed))
+        if not unresolved.isEmpty():
+            offers = stage(_offers(regions, unresolved, repeats))
+            found = found.union(_seek(unresolved, offers, texts, repeats))
         source = F.min(F.struct("source_id", "edits", "source_start", "source_end")).alias("source")
         earliest = found.groupBy(*_STRETCH).agg(source).select(*_STRETCH, "source.*")
         return earliest.select(*_PASSAGES.names)
@@ -126,86 +110,95 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return touched.mapInArrow(_cut_spans, from_arrow_schema(_CLEANED)).union(untouched)
 
 
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """All occurrences of the seeds that several documents have, each with the first of them.
+def _first_pairs(batches: Batches, repeats: Repeats) -> Batches:
+    for regions in _few_runs(batches):
+        later = later_runs(regions)
+        pairs = [(own, *pair) for own, runs in later for pair in likely_sources(runs, repeats)]
+        yield as_batch(pairs, _PAIRS)
 
-    Seeds that occur in the same documents, such as those of a common line, have one ``family``.
-    """
 
-    def join() -> DataFrame:
-        stored = stage(seeds)
-        family = F.sum(F.hash("doc_id")).alias("family")
-        firsts = group_totals(stored, ["seed"], *_first_occurrence(), family)
-        shared = firsts.where("source_id != last_id").drop("last_id")
-        return join_totals(stored, shared, ["seed"])
+def _few_runs(batches: Batches) -> Batches:
+    for regions in batches:
+        for first, end in portions(regions["runs"].value_lengths().to_numpy(), 1 << 16):
+            yield regions[first:end]
+
+
+def _probes(regions: DataFrame, found: DataFrame, repeats: Repeats) -> DataFrame:
+    """A ``doc_id`` and a :class:`Probe` wherever a passage could add words to those ``found``."""
+
+    def choose(batches: Batches) -> Batches:
+        for batch in _few_runs(batches):
+            rows = []
+            for (doc_id, runs), spans in zip(later_runs(batch), batch["spans"].to_pylist()):
+                rows += [(doc_id, *probe) for probe in probes(runs, spans or [], repeats)]
+            yield as_batch(rows, _PROBES)
 
-    return stage_result(seeds.sparkSession, join)
+    known = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    joined = regions.join(join_side(known, 2 * found.count()), "doc_id", "left")
+    is_open = "spans IS NULL OR forall(spans, span -> span[0] > start OR span[1] < end)"
+    return joined.where(is_open).mapInArrow(choose, from_arrow_schema(_PROBES))
 
 
-def _first_occurrence() -> list[Column]:
-    """Aggregates for the first document, the first place in it, and the last document."""
-    # One decimal orders by both; a struct would rule out hash aggregation.
-    place = F.col("doc_id").cast("decimal(19, 0)") * 2**31 + F.col("at")
-    return [
-        F.min("doc_id").alias("source_id"),
-        F.pmod(F.min(place), F.lit(2**31)).cast("int").alias("source_at"),
+def _crowds(unresolved: DataFrame) -> DataFrame:
+    """Every crowded ``family`` with its ``size`` and its earliest stretch."""
+    earliest, size = F.min(F.struct(*_STRETCH)).alias("earliest"), F.count("*").alias("size")
+    families = unresolved.groupBy("family").agg(size, earliest).where(F.col("size") > CROWD)
+    return families.select("family", "size", "earliest.*")
+
+
+def _offers(regions: DataFrame, unresolved: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per ``family`` that a later stretch looks up, the words of a region that it could span."""
+    slack = f"(end - start) DIV {repeats.words_per_edit}"
+    reach = unresolved.groupBy("family").agg(
+        F.expr(f"max(family_end - start + {slack}) AS back"),
+        F.expr(f"max(end - family_start + {slack}) AS ahead"),
         F.max("doc_id").alias("last_id"),
-    ]
+    )
+    runs = regions.select(*_STRETCH, F.explode("runs").alias("run")).selectExpr(
+        *_STRETCH, "run.family", "run.start AS run_start", "run.end AS run_end"
+    )
+    wanted = lookup(runs, stage(reach), "family").where("doc_id < last_id")
+    spans = wanted.groupBy("family", *_STRETCH).agg(
+        F.expr("min(run_start - back) AS low"), F.expr("max(run_end + ahead) AS high")
+    )
+    bounds = "greatest(start, low) AS start", "least(end, high) AS end"
+    return spans.selectExpr("family", "doc_id", *bounds)
 
 
-def _probes(later: DataFrame, found: DataFrame | None, repeats: Repeats) -> DataFrame:
-    """The seeds that could begin or end a passage beyond those ``found``, with their stretch.
+def _seek(asking: DataFrame, offers: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The passages between probes and the earlier offers of their family.
 
-    A passage that begins with a probe must run on at least to the seed at ``until``.
+    They first meet with one byte for each word, and only the rows that pass are fetched in full.
     """
-    rows = later.withColumn("found_end", F.lit(0))
-    if found is not None:
-        spans = found.selectExpr("doc_id", "start AS at", "end AS found_end")
-        rows = rows.unionByName(spans, allowMissingColumns=True)
-    schema = later.withColumns(dict.fromkeys(_PROBE, F.lit(None).cast("int"))).schema
-    return map_groups(rows, ["doc_id", "at"], partial(_choose_probes, repeats=repeats), schema)
-
-
-def _with_reach(probes: DataFrame) -> DataFrame:
-    """Add the words of the stretch on either side of a probe that has one place in its source."""
-    return probes.selectExpr("*", "at - start AS back", "end - at AS ahead", "source_at AS last_at")
-
-
-def _with_next_source(probes: DataFrame) -> DataFrame:
-    """Pair the probes of a seed with the first among them."""
-    elected = group_totals(probes, ["seed"], *_first_occurrence())
-    paired = join_totals(probes.drop("source_id", "source_at"), elected, ["seed"])
-    return _with_reach(paired.where("source_id < doc_id"))
-
-
-def _with_every_source(probes: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pair probes with all earlier documents that have their seed, in one row per family."""
-    reach = map(F.expr, ["max(at - start) back", "max(end - at) ahead", "min(until) AS until"])
-    asking = probes.groupBy("family", *_STRETCH).agg(*reach)
-    wanted = stage(group_totals(probes, ["family"]))
-    sources = (
-        shared.selectExpr("family", "doc_id AS source_id", "at")
-        .join(join_side(wanted, wanted.count()), "family")
-        .groupBy("family", "source_id", "salts")
-        .agg(F.min("at").alias("source_at"), F.max("at").alias("last_at"))
-    )
-    return join_totals(asking, sources, ["family"]).where("source_id < doc_id")
 
+    def slices(side: Column) -> Column:
+        weight = F.greatest(F.expr("end - start"), F.lit(TILE_WORDS // TILE_ROWS))
+        return F.ceil(F.sum(F.when(side, weight)) / TILE_WORDS)
 
-def _stretch_pairs(paired: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per stretch and source, the source's words that any passage through its probes can span."""
+    def screen(tiles: pa.RecordBatch) -> pa.RecordBatch:
+        return Tiles(tiles, np.uint8, repeats).with_passages()
 
-    def widened(words: str) -> Column:
-        return F.col(words) + F.expr(f"int((end - start) div {repeats.words_per_edit})")
+    def align(tiles: pa.RecordBatch) -> pa.RecordBatch:
+        return as_batch([*Tiles(tiles, np.uint32, repeats).passages()], _PASSAGES)
 
-    least_source = repeats.min_words - repeats.min_words // repeats.words_per_edit
-    is_long = F.max("last_at") + repeats.seed_words - F.min("source_at") >= least_source
-    return paired.groupBy(*_STRETCH, "source_id").agg(
-        F.greatest(F.min(F.col("source_at") - widened("back")), F.lit(0)).alias("source_start"),
-        F.max(F.col("last_at") + widened("ahead")).alias("source_end"),
-        F.count("*").alias("seeds"),
-        (is_long & F.expr("min(until) <= max(start + back)")).alias("has_both_ends"),
+    rows = asking.unionByName(offers, allowMissingColumns=True).selectExpr(
+        "*", "doc_id AS owner", "family_start IS NULL AS is_source"
+    )
+    is_source, order = F.col("is_source"), ["tile", "doc_id", "is_source", "start"]
+    counts = slices(~is_source).alias("askers"), slices(is_source).alias("sources")
+    large = stage(rows.groupBy("family").agg(*counts).where("askers > 1 OR sources > 1"))
+    sized = stage(lookup(rows, large, "family").fillna(1, ["askers", "sources"]))
+    own = F.expr("pmod(xxhash64(doc_id, start), if(is_source, sources, askers))")
+    both = F.when(is_source, F.array("other", own)).otherwise(F.array(own, "other"))
+    tiled = (
+        _with_excerpts(sized, texts, np.uint8)
+        .withColumn("other", F.expr("explode(sequence(0L, if(is_source, askers, sources) - 1))"))
+        .withColumn("tile", F.xxhash64("family", both))
+        .drop("family", "askers", "sources", "other", "salt")
     )
+    likely = stage_and_release(map_groups(tiled, order, screen, tiled.drop("words").schema))
+    schema = from_arrow_schema(_PASSAGES)
+    return stage_and_release(map_groups(_with_excerpts(likely, texts), order, align, schema))
 
 
 def _passages(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -216,10 +209,10 @@ def _passages(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame
     name = ["owner", "source_id", "number"]
     excerpts = _with_excerpts(wanted, texts).withColumn("pair", F.xxhash64(*name))
     align, schema = partial(_align_excerpts, repeats=repeats), from_arrow_schema(_PASSAGES)
-    return stage(map_groups(excerpts, ["pair", *name, "doc_id"], align, schema))
+    return stage_and_release(map_groups(excerpts, ["pair", *name, "doc_id"], align, schema))
 
 
-def _with_excerpts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_excerpts(wanted: DataFrame, texts: DataFrame, dtype: type = np.uint32) -> DataFrame:
     """Add ``words``, the hashes of words ``start`` to ``end`` of the document.
 
     A join would repeat a long text for each of its excerpts. Instead the text is sorted in just
@@ -229,86 +222,16 @@ def _with_excerpts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     copies = with_texts(salted.select("doc_id", "salt").distinct(), texts, 2 * wanted.count())
     queue = salted.unionByName(copies, allowMissingColumns=True).repartition("doc_id", "salt")
     schema = queue.drop("text").withColumn("words", F.lit(None).cast("binary")).schema
-    return queue.sortWithinPartitions("doc_id", "salt", "owner").mapInArrow(_cut_excerpts, schema)
-
-
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def _seeds(batches: Batches, repeats: Repeats) -> Batches:
-    for batch in pieces(batches):
-        hashes, counts = Words.of(batch["text"]).ngrams(repeats.seed_words)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-        yield pa.record_batch([doc_ids, hashes.view(np.int64), places_in(counts)], schema=_SEEDS)
-
-
-def _choose_probes(rows: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
-    """The rows of a document are its seeds and the starts of its known passages, in order."""
-    doc_id, at, found_end = (
-        rows[name].fill_null(0).to_numpy() for name in ("doc_id", "at", "found_end")
-    )
-    starts, ends, until = np.zeros((3, len(rows)), np.int32)
-    for first, end in pairwise(run_bounds(doc_id)):
-        own = np.arange(first, end)
-        seeds, spans = own[found_end[own] == 0], own[found_end[own] > 0]
-        found_to = np.maximum.accumulate(np.append(0, found_end[spans]))
-        found_to = found_to[at[spans].searchsorted(at[seeds], "right")]
-        is_open = found_to < at[seeds] + repeats.seed_words
-        if len(seeds) >= repeats.least_seeds and is_open.any():
-            for part, scores in _stretches(at[seeds], repeats):
-                inside = seeds[part]
-                is_end, until[inside] = _passage_ends(at[inside], scores, is_open[part], repeats)
-                chosen = inside[is_end]
-                starts[chosen], ends[chosen] = at[inside[0]], at[inside[-1]] + repeats.seed_words
-    kept = rows.drop_columns("found_end")
-    probes = pa.record_batch([*kept.columns, starts, ends, until], [*kept.column_names, *_PROBE])
-    return probes.filter(ends > 0)
-
-
-def _stretches(at: np.ndarray, repeats: Repeats) -> Iterator[tuple[slice, np.ndarray]]:
-    """The runs of a text's seeds that no passage can leave, given those that earlier texts have.
-
-    Each missing seed needs an edit. A seed's score is its place less ``words_per_edit`` for each of
-    the fewest edits up to it, so it falls by at most ``seed_words`` from end to end of a passage.
-    """
-    edits = np.cumsum(-((1 - np.diff(at, prepend=at[0] - 1)) // repeats.seed_words))
-    scores = at - repeats.words_per_edit * edits
-    ends = (-_greatest_from(scores)).searchsorted(repeats.seed_words - scores, "right")
-    firsts = np.flatnonzero(at[ends - 1] + repeats.seed_words - at >= repeats.min_words)
-    ends = np.maximum.accumulate(ends[firsts])
-    is_apart = firsts >= np.append(0, ends)[:-1]
-    for first, end in pairwise(run_bounds(is_apart.cumsum())):
-        part = slice(firsts[first], ends[end - 1])
-        yield part, scores[part]
-
-
-def _passage_ends(
-    at: np.ndarray, scores: np.ndarray, is_open: np.ndarray, repeats: Repeats
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mark both ends of every possible passage with an open seed; and how far each must run."""
-
-    def starts(at, scores, is_open) -> tuple[np.ndarray, np.ndarray]:
-        next_open = np.append(np.flatnonzero(is_open), len(at))[is_open.cumsum() - is_open]
-        last = np.maximum(next_open, at.searchsorted(at + repeats.min_words - repeats.seed_words))
-        is_start = np.append(_greatest_from(scores), -np.inf)[last] + repeats.seed_words >= scores
-        return is_start, np.append(at, at[-1] + 1)[np.where(is_start, last, len(at))]
-
-    is_start, until = starts(at, scores, is_open)
-    is_end, _ = starts(-at[::-1], -scores[::-1], is_open[::-1])
-    return is_start | is_end[::-1], until
-
-
-def _greatest_from(values: np.ndarray) -> np.ndarray:
-    return np.maximum.accumulate(values[::-1])[::-1]
+    cut = partial(_cut_excerpts, dtype=dtype)
+    return queue.sortWithinPartitions("doc_id", "salt", "owner").mapInArrow(cut, schema)
 
 
-def _cut_excerpts(batches: Batches) -> Batches:
+def _cut_excerpts(batches: Batches, dtype: type = np.uint32) -> Batches:
     """Excerpts stay views until their batch is due, as thousands of rows may want one text."""
     words = None
     for batch in pieces(batches):
         hashes, counts = Words.of(batch["text"].drop_null()).ngrams(1)
-        texts, excerpts = iter(split_runs(hashes.astype(np.uint32), counts)), []
+        texts, excerpts = iter(split_runs(hashes.astype(dtype), counts)), []
         for start, end in zip(batch["start"].to_pylist(), batch["end"].to_pylist()):
             if start is None:
                 words = next(texts)
@@ -324,18 +247,20 @@ def _align_excerpts(excerpts: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatc
     """The excerpts come in twos: that of a source, and then that of its later document."""
     sides, rows = excerpts.select(["doc_id", "start", "words"]).to_pylist(), []
     for pair in zip(sides[1::2], sides[::2]):
-        words = (memoryview(side["words"]).cast("I") for side in pair)
+        words, source = (memoryview(side["words"]).cast("I") for side in pair)
         (doc_id, shift), (source_id, source_shift) = ((s["doc_id"], s["start"]) for s in pair)
-        for found in passages_between(*words, **vars(repeats)):
+        at, is_inexact = divmod(source.obj.find(words), words.itemsize)
+        whole = [Passage(0, len(words), at, at + len(words), 0)]
+        for found in passages_between(words, source, repeats) if is_inexact else whole:
             span = found.start + shift, found.end + shift
             source_span = found.source_start + source_shift, found.source_end + source_shift
             rows.append((doc_id, source_id, *span, *source_span, found.edits))
-    return _as_batch(rows, _PASSAGES)
+    return as_batch(rows, _PASSAGES)
 
 
 def _cut_spans(batches: Batches) -> Batches:
     for batch in pieces(batches):
-        yield _as_batch([_cleaned(**row) for row in batch.to_pylist()], _CLEANED)
+        yield as_batch([_cleaned(**row) for row in batch.to_pylist()], _CLEANED)
 
 
 def _cleaned(doc_id: int, text: str, spans: list[dict]) -> tuple:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfold.llm.batches import Batches, whole_groups
+from tierfold.sources.tables import stage
 
 # The rows of one key are spread over up to this many join keys, one per bit of a long.
 SALTS = 64
@@ -52,6 +53,16 @@ def map_groups(
     return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(on_partition, schema)
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Stage rows, and let Spark drop the shuffle files that only they needed.
+
+    Spark's cleaner learns of those from a garbage collection, which it asks for only twice an hour.
+    """
+    staged = stage(rows)
+    rows.sparkSession._jvm.System.gc()
+    return staged
+
+
 def with_offset(
     rows: DataFrame, size: str, order: Sequence[str], stretch: Column, by: Sequence[str] = ()
 ) -> DataFrame:
