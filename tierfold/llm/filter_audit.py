@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierfold.llm.corpus import WORD_PATTERN, join_side
+from tierfold.llm.corpus import WORD_PATTERN
 from tierfold.operators.joins import lookup
 from tierfold.sources import files
 from tierfold.sources.tables import stage
@@ -48,7 +48,7 @@ class FilterAudit:
     each time: those that tie on a text's smallest id are all originals, and so is a row without id.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. A document is good or toxic if any of its
-    rows there says 1 when the document arrives.
+    rows there says 1. Labels are read once, and apply to the documents that arrive from then on.
     """
 
     def __init__(
@@ -62,7 +62,7 @@ class FilterAudit:
         self.letters = "".join(text_filters) + COPY_FILTER
         if not len(text_filters) + 1 == len({*self.letters}) == len(self.letters) <= MAX_FILTERS:
             raise ValueError(f"need at most {MAX_FILTERS} filters, each named by its own letter")
-        self.spark, self.folder, self.labels, self.by = spark, folder, labels, by
+        self.spark, self.folder, self.by = spark, folder, by
         self.tests = [*text_filters.values()]
         self.state = Versions(spark, f"{folder}/state")
         self.holders = AppendLog(
@@ -71,6 +71,12 @@ class FilterAudit:
         self._setup = [by, self.letters, *self.tests]
         if self.state.latest and self.state.latest.notes["setup"] != self._setup:
             raise ValueError(f"{folder} holds an audit of other filters or parts")
+        marked = labels.where("quality = 1 OR toxic = 1")
+        marks = marked.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+            F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+        )
+        self.marks = stage(marks)
+        self.marked = self.marks.count()
 
     def catch_up(self, path: str, batches: int = 4) -> FilterAudit:
         """Take all Parquet files at ``path`` that are new, in at most so many micro-batches."""
@@ -90,27 +96,30 @@ class FilterAudit:
         if self.state.latest and epoch <= self.state.latest.notes["epoch"]:
             return
         with files.scratch_scope(self.spark):
-            arrived = stage(self._labelled(stage(self._measured(documents))))
-            claims, ousted = self._contest(arrived)
+            arrived = stage(self._labelled(self._measured(documents)))
+            decided = stage(self._contest(arrived))
+            winners, ousted = decided.where("is_new"), decided.where("NOT is_new")
             copy_bit, count = 1 << len(self.tests), F.col("documents")
 
-            def as_copies(rows: DataFrame) -> DataFrame:
-                return rows.withColumn("mask", F.col("mask") + copy_bit)
-
-            def tally(kind: str, rows: DataFrame, sign: int = 1) -> DataFrame:
-                totals = rows.groupBy(*COUNTER).agg((sign * F.sum(count)).alias("documents"))
-                return totals.withColumn("kind", F.lit(kind))
-
-            is_copy = F.isnotnull("doc_id") & ~F.col("holds")
-            changes = stage(
-                tally("added", claims.where(~is_copy).union(as_copies(claims.where(is_copy))))
-                .union(tally("retracted", ousted, -1))
-                .union(tally("recounted", as_copies(ousted)))
+            def entries(kind: str, rows: DataFrame, bit: int, sign: int) -> DataFrame:
+                changed = {"kind": F.lit(kind), "mask": F.col("mask") + bit, "n": sign * count}
+                return rows.withColumns(changed).select(*COUNTER, "kind", "n")
+
+            # Arrivals enter as copies, and the few that hold a smallest id are then put right.
+            entered = (
+                entries("added", arrived.where("doc_id IS NULL"), 0, 1)
+                .union(entries("added", arrived.where("doc_id IS NOT NULL"), copy_bit, 1))
+                .union(entries("added", winners, copy_bit, -1))
+                .union(entries("added", winners, 0, 1))
+                .union(entries("retracted", ousted, 0, -1))
+                .union(entries("recounted", ousted, copy_bit, 1))
             )
+            netted = entered.groupBy(*COUNTER, "kind").agg(F.sum("n").alias("documents"))
+            changes = stage(netted.where(count != 0))
             both = self.counters().union(changes.drop("kind"))
             counters = both.groupBy(*COUNTER).agg(F.sum(count).alias("documents")).where(count > 0)
             self.holders.append(
-                claims.where("holds"),
+                winners,
                 {"epoch": epoch, "setup": self._setup},
                 counters=counters,
                 changes=changes.withColumn("epoch", F.lit(epoch).cast("long")),
@@ -173,29 +182,19 @@ class FilterAudit:
 
     def _labelled(self, measured: DataFrame) -> DataFrame:
         """Add the labels, and count repeated rows as one with so many ``documents``."""
-        marked = self.labels.where("quality = 1 OR toxic = 1")
-        marks = marked.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-            F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
-        )
-        labelled = lookup(measured, marks, "doc_id", at_most=marked.count())
+        labelled = lookup(measured, self.marks, "doc_id", at_most=self.marked)
         filled = labelled.fillna(False, ["good", "toxic"]).groupBy("digest", "doc_id", *COUNTER)
         return filled.agg(F.count("*").alias("documents"))
 
-    def _contest(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The arrivals with ``holds``, true for a text's new smallest id, and the ousted holders.
+    def _contest(self, arrived: DataFrame) -> DataFrame:
+        """The arrivals that now hold a text's smallest id (``is_new``), and the holders they oust.
 
-        Minima are aggregates and joins include the id, so a text with many copies is no hot key.
+        Every task cuts a text's rows down to its smallest id first, so many copies are no hot key.
         """
         # Ousted holders stay in the log, where their larger ids never matter again.
-        known = stage(self.holders.matching(arrived, "digest"))
-        ids = arrived.selectExpr("digest", "doc_id AS offered").unionByName(
-            known.selectExpr("digest", "doc_id AS held"), allowMissingColumns=True
-        )
-        least = ids.groupBy("digest").agg(*(F.min(name).alias(name) for name in ids.columns[1:]))
-        won = stage(least.where("offered <= coalesce(held, offered)"))
-        # A digest is as wide as four values.
-        at_most, key = 3 * won.count(), ["digest", "doc_id"]
-        winners = won.selectExpr("digest", "offered AS doc_id", "true AS holds")
-        losers = won.where("offered < held").selectExpr("digest", "held AS doc_id")
-        claims = arrived.join(join_side(winners, at_most), key, "left").fillna(False, ["holds"])
-        return stage(claims), stage(known.join(join_side(losers, at_most), key, "semi"))
+        held = self.holders.matching(arrived, "digest").withColumn("is_new", F.lit(False))
+        offered = arrived.where("doc_id IS NOT NULL").withColumn("is_new", F.lit(True))
+        rank = F.rank().over(Window.partitionBy("digest", "is_new").orderBy("doc_id"))
+        rivals = offered.unionByName(held).withColumn("rank", rank).where("rank = 1")
+        judged = rivals.withColumn("least", F.min("doc_id").over(Window.partitionBy("digest")))
+        return judged.where("is_new = (doc_id = least)").drop("rank", "least")
