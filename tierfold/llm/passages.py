@@ -12,7 +12,6 @@ left is sought in every earlier document that has one of its rarest seeds, in ti
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -70,18 +69,20 @@ def find_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         pair_up = partial(_first_pairs, repeats=repeats)
         found = _passages(regions.mapInArrow(pair_up, from_arrow_schema(_PAIRS)), texts, repeats)
 
-        unresolved, before = stage(_probes(regions, found, repeats)), math.inf
-        elected = unresolved.select("doc_id").limit(0)
-        while True:
-            crowds = stage(_crowds(without_ids(unresolved, elected)))
-            if not 0 < (crowded := crowds.agg(F.sum("size")).first()[0] or 0) < 0.75 * before:
+        unresolved = stage(_probes(regions, found, repeats))
+        left, electable = unresolved.count(), unresolved
+        while left > CROWD:
+            crowds, before = stage(_crowds(electable)), left
+            if not (crowded := crowds.agg(F.sum("size")).first()[0]):
                 break
-            asking = lookup(unresolved, crowds.select("family", "size"), "family").where("size > 0")
-            more = _seek(asking.drop("size"), crowds.drop("size"), texts, repeats)
-            found, elected, before = found.union(more), elected.union(crowds[["doc_id"]]), crowded
-            renewed = _probes(having_ids(regions, more), found, repeats)
+            elected = lookup(unresolved, crowds, "family").where("source_id < doc_id")
+            more = _passages(_widest(elected), texts, repeats)
+            renewed = _probes(having_ids(regions, more), found := found.union(more), repeats)
             unresolved = stage(without_ids(unresolved, more).union(renewed))
-        if not unresolved.isEmpty():
+            electable = without_ids(unresolved, crowds.selectExpr("source_id AS doc_id"))
+            if before - (left := unresolved.count()) < crowded / 4:
+                break
+        if left:
             offers = stage(_offers(regions, unresolved, repeats))
             found = found.union(_seek(unresolved, offers, texts, repeats))
         source = F.min(F.struct("source_id", "edits", "source_start", "source_end")).alias("source")
@@ -140,12 +141,19 @@ def _probes(regions: DataFrame, found: DataFrame, repeats: Repeats) -> DataFrame
 
 
 def _crowds(unresolved: DataFrame) -> DataFrame:
-    """Every crowded ``family`` with its ``size`` and its earliest stretch."""
-    earliest, size = F.min(F.struct(*_STRETCH)).alias("earliest"), F.count("*").alias("size")
+    """Every crowded ``family`` with its ``size``, and its earliest stretch as a source."""
+    source = F.expr("struct(doc_id AS source_id, start AS source_start, end AS source_end)")
+    earliest, size = F.min(source).alias("earliest"), F.count("*").alias("size")
     families = unresolved.groupBy("family").agg(size, earliest).where(F.col("size") > CROWD)
     return families.select("family", "size", "earliest.*")
 
 
+def _widest(pairs: DataFrame) -> DataFrame:
+    """One pair for each start of a stretch and source."""
+    ends = "max(end) AS end", "min(source_start) AS source_start", "max(source_end) AS source_end"
+    return pairs.groupBy("doc_id", "source_id", "start").agg(*map(F.expr, ends))
+
+
 def _offers(regions: DataFrame, unresolved: DataFrame, repeats: Repeats) -> DataFrame:
     """Per ``family`` that a later stretch looks up, the words of a region that it could span."""
     slack = f"(end - start) DIV {repeats.words_per_edit}"
