@@ -62,15 +62,19 @@ class _MaxTree:
         return best
 
 
-def passages_between(words: Sequence, source: Sequence, repeats: Repeats) -> Iterator[Passage]:
+def passages_between(
+    words: Sequence, source: Sequence, repeats: Repeats, is_known: np.ndarray | None = None
+) -> Iterator[Passage]:
     """The passages of ``words`` that repeat ``source``, each from one exact match to another.
 
     Chains settle most matches at once. They are greedy, so a passage that is barely within the edit
     rate can escape them. The matches that they leave are therefore all tried as starts and as ends.
+    Every passage adds a word to those before it, and to those marked in ``is_known``.
     """
     min_words, rate = repeats.min_words, repeats.words_per_edit
     is_likely = _mostly_among(words, source, min_words, rate)
-    if not is_likely.any():
+    is_found = bytearray(len(words) if is_known is None else is_known.tobytes())
+    if np.frombuffer(is_found, bool)[is_likely].all():
         return
     # A source can be shorter than its passage by the edits, which are then denser in it.
     is_likely_source = _mostly_among(source, words, min_words - min_words // rate, rate - 1)
@@ -81,7 +85,6 @@ def passages_between(words: Sequence, source: Sequence, repeats: Repeats) -> Ite
         for match in maximal_matches(words, source, repeats.seed_words)
         if is_likely[match.start] and is_likely_source[match.source_start]
     ]
-    is_found = bytearray(len(words))
 
     def is_open(match: Match) -> bool:
         return is_found.find(0, match.start, match.start + match.length) >= 0
@@ -98,7 +101,7 @@ def passages_between(words: Sequence, source: Sequence, repeats: Repeats) -> Ite
             is_likely[: hull[0]] = is_likely[hull[1] :] = False
             yield from _from_either_end(words, source, left, is_likely, is_open, repeats)
 
-    for found in candidates():
+    for found in candidates() if any(map(is_open, matches)) else ():
         if found.end - found.start >= min_words and is_found.find(0, found.start, found.end) >= 0:
             is_found[found.start : found.end] = b"\1" * (found.end - found.start)
             yield found

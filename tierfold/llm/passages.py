@@ -27,7 +27,7 @@ from tierfold.llm.screening import Tiles
 from tierfold.llm.shared_seeds import later_runs, shared_regions
 from tierfold.llm.shuffles import map_groups, salt_of, stage_and_release
 from tierfold.llm.stretches import Probe, Repeats, likely_sources, probes
-from tierfold.operators.joins import lookup
+from tierfold.operators.joins import lookup, tasks_for
 from tierfold.sources.tables import stage, stage_result
 
 # Sources are elected in the families that more unresolved stretches than this look up.
@@ -204,9 +204,10 @@ def _seek(asking: DataFrame, offers: DataFrame, texts: DataFrame, repeats: Repea
         .withColumn("tile", F.xxhash64("family", both))
         .drop("family", "askers", "sources", "other", "salt")
     )
-    likely = stage_and_release(map_groups(tiled, order, screen, tiled.drop("words").schema))
-    schema = from_arrow_schema(_PASSAGES)
-    return stage_and_release(map_groups(_with_excerpts(likely, texts), order, align, schema))
+    tasks = tasks_for(texts.sparkSession, sized.count() // TILE_ROWS + 1)
+    likely = stage_and_release(map_groups(tiled, order, screen, tiled.drop("words").schema, tasks))
+    whole, schema = _with_excerpts(likely, texts), from_arrow_schema(_PASSAGES)
+    return stage_and_release(map_groups(whole, order, align, schema, tasks))
 
 
 def _passages(pairs: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:

@@ -71,23 +71,24 @@ class Tiles:
     def with_passages(self) -> pa.RecordBatch:
         """The rows that may be either side of a passage, without their words."""
         is_needed = np.zeros(len(self.rows), bool)
-        for found in self._alignments():
+        for found in self._alignments(is_settled=is_needed):
             is_needed[self.row_of[found[:, [0, 2]]]] = True
         return self.rows.drop_columns("words").filter(is_needed)
 
     def passages(self) -> Iterator[tuple[int, ...]]:
         """Both ids and a :class:`Passage`. Sources are chained in turn, if they add words."""
-        ids, is_found = self.rows["doc_id"].to_pylist(), np.zeros(len(self.words), bool)
+        ids, at = self.rows["doc_id"].to_pylist(), np.arange(len(self.words))
+        is_found = (self.known_start[self.row_of] <= at) & (at < self.known_end[self.row_of])
         words, chained = memoryview(self.words), None
-        for found in self._alignments():
+        for found in self._alignments(is_settled=np.zeros(len(ids), bool)):
             for aligned in map(Passage._make, found.tolist()):
                 if is_found[aligned.start : aligned.end].all():
                     continue
                 pair, candidates = self.row_of[[aligned.start, aligned.source_start]], []
                 if chained != (chained := pair.tolist()):
-                    sides = (words[self.begins[row] : self.ends[row]] for row in pair)
+                    here, there = (slice(self.begins[row], self.ends[row]) for row in pair)
                     shift = np.append(self.begins[pair].repeat(2), 0)
-                    own = passages_between(*sides, self.repeats)
+                    own = passages_between(words[here], words[there], self.repeats, is_found[here])
                     candidates = [Passage(*(shift + passage)) for passage in own]
                 for passage in [*candidates, aligned]:
                     covered = is_found[passage.start : passage.end]
@@ -96,8 +97,11 @@ class Tiles:
                         shift = np.append(self.shifts[pair].repeat(2), 0)
                         yield ids[pair[0]], ids[pair[1]], *(passage - shift).tolist()
 
-    def _alignments(self) -> Iterator[np.ndarray]:
-        """Rows of :class:`Passage` fields, by stretch and source; some have ``UNDECIDED`` edits."""
+    def _alignments(self, is_settled: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of :class:`Passage` fields, by stretch and source; some have ``UNDECIDED`` edits.
+
+        Two rows that the caller has meanwhile both marked as settled are not aligned.
+        """
         for pairs in self._pairs():
             alike = [
                 self._sharing_words(pairs[:, first:end])
@@ -105,7 +109,8 @@ class Tiles:
             ]
             pairs = np.hstack(alike)
             for first, end in portions(self.lengths[pairs[0]], AT_ONCE):
-                yield self._align(*pairs[:, first:end])
+                some = pairs[:, first:end]
+                yield self._align(*some[:, ~is_settled[some].all(axis=0)])
 
     def _pairs(self) -> Iterator[np.ndarray]:
         """Stretches with the earlier sources that could have the far end of a new passage."""

@@ -41,16 +41,19 @@ def map_groups(
     order: Sequence[str],
     compute: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to sorted batches that hold whole groups of the integer ``order[0]``.
 
-    Many small groups share one call. The caller must have bounded the size of a group.
+    Many small groups share one call. The caller must have bounded the size of a group. Give
+    ``tasks`` for work that costs far more than its bytes tell adaptive coalescing.
     """
 
     def on_partition(batches: Batches) -> Batches:
         return map(compute, whole_groups(batches, order[0]))
 
-    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(on_partition, schema)
+    dealt = rows.repartition(tasks, order[0]) if tasks else rows.repartition(order[0])
+    return dealt.sortWithinPartitions(*order).mapInArrow(on_partition, schema)
 
 
 def stage_and_release(rows: DataFrame) -> DataFrame:
