@@ -58,13 +58,14 @@ def test_a_reloaded_pipeline_of_ml_vectors_gives_the_labels_of_predict(spark, ou
 
 
 def test_invalid_vectors_are_not_fitted_and_get_null(spark):
-    usable = [Vectors.sparse(2, {0: 4 * (number % 2)}) for number in range(20)]
-    odd = [None, Vectors.dense(1), Vectors.dense(math.nan, 1), Vectors.dense(6, 7)]
+    # The constant dimension always votes for the lowest id, so it takes two others to outvote it.
+    usable = [Vectors.sparse(3, [0, 1], [4 * (number % 2)] * 2) for number in range(20)]
+    odd = [None, Vectors.dense(1), Vectors.dense(math.nan, 1, 1), Vectors.dense(6, 6, 7)]
     table = spark.createDataFrame([*enumerate(usable + odd)], ["point_id", "features"]).coalesce(1)
     stages = [Standardizer(outputCol="features"), TieredClustering(k=2, seedFraction=1.0)]
     scored = Pipeline(stages=stages).fit(table.where("point_id < 23")).transform(table)
     *fitted, unseen = sorted(scored.collect())
-    np.testing.assert_allclose([list(row.features) for row in fitted[:2]], [[-1, 0], [1, 0]])
+    np.testing.assert_allclose([list(row.features) for row in fitted[:2]], [[-1, -1, 0], [1, 1, 0]])
     assert {row.cluster_id for row in fitted[:20]} == {0, 1}
     assert [row[1:] for row in fitted[20:]] == [(None, None, None)] * 3
-    assert [*unseen.features, unseen.cluster_id] == pytest.approx([2, 0, -1])
+    assert [*unseen.features, unseen.cluster_id] == pytest.approx([2, 2, 0, -1])
