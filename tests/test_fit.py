@@ -12,6 +12,7 @@ from tests.support import assert_kmeans, frame, matrix, points_frame, rows, runn
 from tierfold import ChunkedFit, FitParams, FixedStepKMeans, OrderedChunks, fit, load_model, predict
 from tierfold.concurrency import side_by_side
 from tierfold.functions.centres import choose_centres
+from tierfold.operators.kmeans import KMeans
 from tierfold.plans import fit as fit_module
 from tierfold.plans.fit import StateMismatchError, seed_table
 from tierfold.plans.per_group import fit_per_group
@@ -382,11 +383,35 @@ def test_slicing_a_hot_source_changes_nothing(spark, awkward_dir, monkeypatch):
     points = inputs.points(spark, awkward_dir).replace(1, None, "source_id")
     params = dataclasses.replace(FEW_ROUNDS, chunking=OrderedChunks(0.5, 0.3), min_group_size=2)
     whole = fit_per_group(points, "source_id", params, 8)
-    monkeypatch.setattr("tierfold.operators.keyed.SLICE_VALUES", 8 * 10)
+    monkeypatch.setattr("tierfold.operators.group_passes.BLOCK_VALUES", 8 * 10)
     for one, other in zip(whole, fit_per_group(points, "source_id", params, 8)):
         assert rows(one) == rows(other)
 
 
+@pytest.mark.parametrize("method", [KMeans(0.2, 0.3, 0, 1, 12, 2), FixedStepKMeans(2)], ids=repr)
+def test_sources_beyond_their_samples_get_the_same_fit_by_passes(spark, monkeypatch, method):
+    monkeypatch.setattr("tierfold.operators.group_passes.BLOCK_VALUES", 2 * 25)
+    monkeypatch.setattr("tierfold.operators.group_steps.DEFAULT_SAMPLER", KMeans(0, 0, 0, 1, 12, 1))
+    monkeypatch.setattr("tierfold.operators.kmeans.FINE_PASSES", 2)
+    monkeypatch.setattr("tierfold.plans.per_group.FEW_REJECTED", 4)
+    random = np.random.default_rng(0)
+    spreading = random.standard_t(2, (400, 2)) * np.repeat([1, 40], 200)[:, None]
+    copies = random.integers(2, size=(90, 2)) * np.repeat([1.0, 9.0], 45)[:, None]
+    points = points_frame(spark, np.vstack([spreading, copies, [[3, 4]]]).tolist(), range(491))
+    points = points.withColumn("feed", F.expr("int(point_id >= 400) + int(point_id >= 490)"))
+    params = FitParams(2, OrderedChunks(0.5, 0.5), overcluster=3, kmeans=method)
+    each = [partial(fit, points.where(F.col("feed") == feed), params) for feed in (0, 1)]
+    together, *fits_alone = side_by_side(
+        spark, [partial(fit_per_group, points, "feed", params, 2), *each]
+    )
+    for feed, alone in enumerate(fits_alone):
+        members, log, model = (t.where(F.col("feed") == feed).drop("feed") for t in together)
+        assert rows(members) == rows(alone.members[members.columns])
+        assert rows(log) == rows(alone.rounds)
+        assert rows(model) == rows(spark.createDataFrame(alone.model.to_arrow()))
+    assert rows(together.labels.where("feed = 2")) == [(490, 2, 2, "RS", -1)]
+
+
 def test_more_sources_take_no_more_jobs_and_leave_the_others_alone(spark, small_dir):
     points = inputs.points(spark, small_dir)
     is_chosen = F.col("point_id") % 37 == 0

@@ -48,6 +48,12 @@ class OrderedChunks:
         step = max(1, share_of(total, self.chunk_fraction))
         return [seed, *(min(step, total - start) for start in range(seed, total, step))]
 
+    @property
+    def regular_chunks(self) -> int:
+        """After the seed and so many chunks, rounding leaves at most so many points over."""
+        seed, step = (Fraction(str(share)) for share in (self.seed_fraction, self.chunk_fraction))
+        return -((seed - 1) // step)
+
     def seed_and_step(self, total: Column) -> tuple[Column, Column]:
         """The sizes of the seed and of a full chunk, as expressions."""
 

@@ -31,7 +31,7 @@ from tierfold.functions.centres import (
 from tierfold.functions.scoring import nearest_centre
 from tierfold.model import Clusters, PointBatch
 from tierfold.operators.assign import with_computed, with_nearest_centre
-from tierfold.operators.tally import Points, spread
+from tierfold.operators.tally import Assign, Points, Tally, spread
 
 MAX_STEPS = 300
 
@@ -106,6 +106,11 @@ def lloyd_steps(points: Points, steps: Sequence[Step]) -> list[tuple[Grouping, i
 
     With each grouping comes the number of points that have left their group of ``before``.
     """
+    return read_steps(steps, points.tally(step_slots(steps)))
+
+
+def step_slots(steps: Sequence[Step]) -> Assign:
+    """Per step, a slot that tells a vector's nearest centre and whether that has changed."""
     stride = 2 * max(len(step.centres) for step in steps)
     pairs = [(step.centres, step.before.centres if step.before else None) for step in steps]
 
@@ -117,7 +122,12 @@ def lloyd_steps(points: Points, steps: Sequence[Step]) -> list[tuple[Grouping, i
             slots.append(number * stride + 2 * index + has_moved)
         return np.array(slots)
 
-    totals, results = points.tally(assign), []
+    return assign
+
+
+def read_steps(steps: Sequence[Step], totals: Tally) -> list[tuple[Grouping, int]]:
+    """The result of :func:`lloyd_steps`, from the totals of :func:`step_slots`."""
+    stride, results = 2 * max(len(step.centres) for step in steps), []
     numbers, slots = np.divmod(totals.clusters.ids, stride)
     for number, step in enumerate(steps):
         own = numbers == number
@@ -188,11 +198,10 @@ class KMeans(Method):
 
     def fine_start(self, points: Points, k: int) -> np.ndarray:
         """Each pass draws more centres by squared distance (Bahmani et al., 2012)."""
+        return distinct_vectors(points, k, self.fine_rank, -(-k // FINE_PASSES))
 
-        def rank(batch: PointBatch, gaps: np.ndarray) -> np.ndarray:
-            return gaps / np.log(batch.luck(self.seed) * (1 - 2**-53))
-
-        return distinct_vectors(points, k, rank, -(-k // FINE_PASSES))
+    def fine_rank(self, batch: PointBatch, gaps: np.ndarray) -> np.ndarray:
+        return gaps / np.log(batch.luck(self.seed) * (1 - 2**-53))
 
     def estimate_centres(self, table: DataFrame, k: int, dims: int) -> np.ndarray:
         """Centres from the sample alone, unless it holds too few distinct vectors."""
@@ -221,26 +230,36 @@ class KMeans(Method):
         Rough centres from a uniform sample tell which points are far away or in small groups, and
         those are drawn more often (sensitivity sampling: Bachem, Lucic and Krause, 2017).
         """
-        size, seed = max(self.sample_rows, self.rows_per_centre * k), 2 * self.seed
-        pilot = points.lowest(lambda batch: batch.luck(seed), size).in_id_order()
+        size = self.sample_size(k)
+        pilot = points.lowest(self.pilot_rank, size).in_id_order()
         if len(pilot) == points.rows:
             return pilot
         rough = lloyd_step(points, choose_centres(pilot, k, self.seed, tries=1))
-        # The margin covers rounding in the summaries, and keeps the divisor positive.
-        squares = rough.clusters.sumsqs
-        cost = rough.cost + 1e-14 * squares[np.isfinite(squares)].sum() + 1e-20
+        drawn = points.lowest(lambda batch: self.draw_rank(batch, rough, k), 2 * size)
+        return self.weighted(drawn, rough, k) if len(drawn) else pilot
+
+    def sample_size(self, k: int) -> int:
+        return max(self.sample_rows, self.rows_per_centre * k)
 
-        def chances(batch: PointBatch) -> np.ndarray:
-            peers = rough.clusters.n[nearest_centre(batch.vectors, rough.centres)]
-            shares = squared_gaps(batch, rough.centres) / min(cost, FARTHEST)
-            return np.minimum(size / 2 * batch.weights * (shares + 1 / (len(rough) * peers)), 1)
+    def pilot_rank(self, batch: PointBatch) -> np.ndarray:
+        return batch.luck(2 * self.seed)
 
-        def rank(batch: PointBatch) -> np.ndarray:
-            odds = batch.luck(seed + 1) / chances(batch)
-            return np.where(odds <= 1, odds, np.inf)
+    def draw_rank(self, batch: PointBatch, rough: Grouping, k: int) -> np.ndarray:
+        odds = batch.luck(2 * self.seed + 1) / self._chances(batch, rough, k)
+        return np.where(odds <= 1, odds, np.inf)
 
-        drawn = points.lowest(rank, 2 * size).in_id_order()
-        return replace(drawn, weights=drawn.weights / chances(drawn)) if len(drawn) else pilot
+    def weighted(self, drawn: PointBatch, rough: Grouping, k: int) -> PointBatch:
+        """The points drawn by :meth:`draw_rank`, each standing for those that were not."""
+        drawn = drawn.in_id_order()
+        return replace(drawn, weights=drawn.weights / self._chances(drawn, rough, k))
+
+    def _chances(self, batch: PointBatch, rough: Grouping, k: int) -> np.ndarray:
+        # The margin covers rounding in the summaries, and keeps the divisor positive.
+        size, squares = self.sample_size(k), rough.clusters.sumsqs
+        cost = rough.cost + 1e-14 * squares[np.isfinite(squares)].sum() + 1e-20
+        peers = rough.clusters.n[nearest_centre(batch.vectors, rough.centres)]
+        shares = squared_gaps(batch, rough.centres) / min(cost, FARTHEST)
+        return np.minimum(size / 2 * batch.weights * (shares + 1 / (len(rough) * peers)), 1)
 
     def _converge(self, points: Points, starts: dict[int, np.ndarray]) -> dict[int, Grouping]:
         """Lloyd steps from the start of each ``k``. Far points replace centres that have none."""
@@ -248,18 +267,29 @@ class KMeans(Method):
         for _ in range(MAX_STEPS):
             taken, pending = pending, {}
             for k, (grouping, moved) in zip(taken, lloyd_steps(points, [*taken.values()])):
-                before, fits[k] = taken[k].before, grouping
-                if before and self._is_settled(before, moved / points.rows):
-                    fits[k] = before if moved else grouping
-                elif len(grouping) >= k:
-                    if grouping.gain > ROUNDING_GAIN * min(grouping.cost, FARTHEST):
-                        pending[k], reached[k] = Step(grouping.means, grouping), 0
-                elif len(grouping) > reached.get(k, 0):
-                    pending[k], reached[k] = Step(_topped_up(points, grouping, k)), len(grouping)
+                before, most, share = taken[k].before, reached.get(k, 0), moved / (points.rows or 1)
+                fits[k], step, reached[k] = self.after_step(before, grouping, share, k, most)
+                if step or reached[k] > most:
+                    pending[k] = step or Step(_topped_up(points, grouping, k))
             if not pending:
-                return {k: grouping.renumbered() for k, grouping in fits.items()}
+                return fits
         raise NotSettledError(f"{self} has not settled after {MAX_STEPS} steps")
 
+    def after_step(
+        self, before: Grouping | None, grouping: Grouping, moving_share: float, k: int, reached: int
+    ) -> tuple[Grouping, Step | None, int]:
+        """The fit so far, the step from its means if one is due, and the new ``reached``.
+
+        That is the most groups short of ``k`` so far. If it has risen, far points should be added.
+        """
+        if before and self._is_settled(before, moving_share):
+            return (before if moving_share else grouping).renumbered(), None, reached
+        if len(grouping) < k:
+            return grouping.renumbered(), None, max(reached, len(grouping))
+        if grouping.gain > ROUNDING_GAIN * min(grouping.cost, FARTHEST):
+            return grouping.renumbered(), Step(grouping.means, grouping), 0
+        return grouping.renumbered(), None, reached
+
     def _is_settled(self, grouping: Grouping, moving_share: float) -> bool:
         gains_little = grouping.gain <= self.min_gain * grouping.cost
         return moving_share == 0 or (moving_share <= self.tolerance and gains_little)
@@ -383,6 +413,10 @@ def distinct_vectors(
 def _topped_up(points: Points, grouping: Grouping, k: int) -> np.ndarray:
     """The means and the vectors farthest from them, or every vector if there are under ``k``."""
     far = distinct_vectors(points, k, lambda batch, _: -squared_gaps(batch, grouping.means), 2 * k)
+    return filled_up(grouping, far, k)
+
+
+def filled_up(grouping: Grouping, far: np.ndarray, k: int) -> np.ndarray:
     return far if len(far) < k else first_distinct(np.vstack([grouping.means, far]), k)
 
 

@@ -62,10 +62,15 @@ class Points:
     dims: int
     rows: int
 
+    @staticmethod
+    def held(batch: PointBatch) -> Points:
+        """Points that are already at hand, such as a sample."""
+        return Points(lambda summarise, _: summarise(batch), batch.vectors.shape[1], len(batch))
+
     def tally(self, assign: Assign) -> Tally:
         """Summarise the accepted points by slot."""
-        digits = self._pass(lambda batch: _digits(batch, assign(batch.vectors)), None)
-        return _read_digits(digits, self.dims)
+        digits = self._pass(lambda batch: digits_of(batch, assign(batch.vectors)), None)
+        return read_digits(digits, self.dims)
 
     def lowest(self, rank: Callable[[PointBatch], np.ndarray], limit: int) -> PointBatch:
         """So many points in order of rank and then id, leaving out those of rank infinity."""
@@ -122,13 +127,13 @@ class TablePoints(Points):
                 for batch in batches:
                     found.append(summarise(PointBatch.from_arrow(batch, dims)))
                     found = [merge_partials(found, limit)]
-                return map(_to_arrow, found)
+                return map(partial_to_arrow, found)
 
-            partials = table.mapInArrow(in_task, _DIGITS if limit is None else _RANKED)
+            partials = table.mapInArrow(in_task, DIGITS if limit is None else _RANKED)
             if limit is not None:
                 partials = partials.orderBy("rank", "point_id").limit(limit)
             elif rows * dims > MAX_UNSHUFFLED_VALUES:
-                partials = _add_digits(partials, dims)
+                partials = add_digits(partials, dims)
             return _collect(partials, dims)
 
         return cls(scan, dims, rows, table)
@@ -141,13 +146,13 @@ class TablePoints(Points):
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for points in (PointBatch.from_arrow(batch, dims) for batch in batches):
                 slots = assign(points.vectors)
-                digits = pa.table(_to_arrow(_digits(points, slots)))
+                digits = pa.table(partial_to_arrow(digits_of(points, slots)))
                 both = [digits, points[slots == REJECTED].to_arrow()]
                 yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-        staged = stage(self.table.mapInArrow(in_task, f"{_DIGITS}, features array<double>"))
-        digits = _collect(_add_digits(staged.where("slot IS NOT NULL"), dims), dims)
-        totals = _read_digits(merge_partials([digits], None), dims)
+        staged = stage(self.table.mapInArrow(in_task, f"{DIGITS}, features array<double>"))
+        digits = _collect(add_digits(staged.where("slot IS NOT NULL"), dims), dims)
+        totals = read_digits(merge_partials([digits], None), dims)
         rejected = self.rows - int(totals.rows.sum())
         return totals, TablePoints.of(staged.where("slot IS NULL"), dims, rejected)
 
@@ -178,7 +183,7 @@ def merge_partials(partials: list[Partial], limit: int | None) -> Partial:
 
 
 _RANKED = "rank double, point_id bigint, features array<double>, weight double"
-_DIGITS = "slot bigint, scale bigint, point_id bigint, digits array<bigint>"
+DIGITS = "slot bigint, scale bigint, point_id bigint, digits array<bigint>"
 
 # Before its sums and sums of squares, a slot counts its rows, its weight and its infinite squares.
 _COUNTS = 3
@@ -200,19 +205,23 @@ def _run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def _to_arrow(partial: Partial) -> pa.RecordBatch:
+def partial_to_arrow(partial: Partial) -> pa.RecordBatch:
     return pa.record_batch({key: to_lists(x) if x.ndim > 1 else x for key, x in partial.items()})
 
 
 def _collect(partials: DataFrame, dims: int) -> Partial:
-    table, widths = partials.toArrow(), {"features": dims, "digits": _COUNTS + 2 * dims}
+    return partial_from_arrow(partials.toArrow(), dims)
+
+
+def partial_from_arrow(table: pa.Table | pa.RecordBatch, dims: int) -> Partial:
+    widths = {"features": dims, "digits": _COUNTS + 2 * dims}
     return {
         name: to_matrix(table[name], widths[name]) if name in widths else table[name].to_numpy()
         for name in table.schema.names
     }
 
 
-def _digits(points: PointBatch, slots: np.ndarray) -> Partial:
+def digits_of(points: PointBatch, slots: np.ndarray) -> Partial:
     slots = slots.ravel()
     order = np.argsort(slots, kind="stable")[np.count_nonzero(slots == REJECTED) :]
     each, starts = points[order % len(points)].as_clusters(), _run_starts(slots[order])
@@ -231,12 +240,12 @@ def _digits(points: PointBatch, slots: np.ndarray) -> Partial:
     }
 
 
-def _add_digits(partials: DataFrame, dims: int) -> DataFrame:
+def add_digits(partials: DataFrame, dims: int, *keys: str) -> DataFrame:
     first_id, width = F.min("point_id").alias("point_id"), _COUNTS + 2 * dims
-    return sum_vectors(partials, ["slot", "scale"], width, first_id, digits="digits[{j}]")
+    return sum_vectors(partials, [*keys, "slot", "scale"], width, first_id, digits="digits[{j}]")
 
 
-def _read_digits(merged: Partial, dims: int) -> Tally:
+def read_digits(merged: Partial, dims: int) -> Tally:
     slots, starts, index = np.unique(merged["slot"], return_index=True, return_inverse=True)
     totals = np.zeros((len(slots), _COUNTS + 2 * dims))
     with np.errstate(over="ignore"):

@@ -1,13 +1,17 @@
 """A separate model for every group of points, such as every source.
 
-The models are a table keyed by group, and all groups advance together through the same k-means and
-the same rounds as a single fit. So each gets exactly the result that it would get alone.
+The models are a table keyed by group, and all groups advance together. A round joins that table to
+the blocks of one chunk, routes them, and aggregates by group and cluster. It stores every group's
+new model and decisions, from which one last join labels all points. Each group gets exactly the
+result that it would get alone, and the number of jobs does not grow with the number of groups.
 """
 
 from __future__ import annotations
 
-import json
-from functools import partial, reduce
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,34 +19,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfold.model import PRIMARY, PointBatch, TierCounts
+from tierfold.functions.records import CLUSTERS, MATRIX, MODEL
+from tierfold.functions.scoring import nearest_centre
+from tierfold.model import PRIMARY, TierCounts
 from tierfold.operators.assign import IN_PRIMARY
 from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks
+from tierfold.operators.group_passes import GroupPoints, Row, States, derive, in_blocks, totals_of
+from tierfold.operators.group_steps import Start, group_each
 from tierfold.operators.joins import lookup
-from tierfold.operators.keyed import Slice, run_per_group, slices_for
 from tierfold.operators.merge import direct_group_ids
 from tierfold.operators.ordering import with_position
-from tierfold.plans.fit import primary_or_outlier, round_log
+from tierfold.operators.tally import REJECTED, Points
+from tierfold.plans.fit import primary_or_outlier
 from tierfold.plans.params import FitParams
-from tierfold.plans.rounds import advance, finish, seed_round
-from tierfold.plans.saved_rounds import describe_model, restore_model
-from tierfold.sources.files import scratch_folder
-from tierfold.sources.tables import stage, write_partitioned
-
-# A group whose chunks are small takes this many rounds before its model is stored again.
-ROUNDS_PER_SHELF = 10
-
-_VECTOR = pa.list_(pa.float64())
-_FIT_ROWS = pa.schema(
-    {
-        **dict.fromkeys(("point_id", "holder_id", "cluster_id", "n", "points_seen"), pa.int64()),
-        **dict.fromkeys(TierCounts._fields, pa.int64()),
-        **dict.fromkeys(("tier", "progress"), pa.string()),
-        **dict.fromkeys(("sums", "sumsqs"), _VECTOR),
-        "round_no": pa.int32(),
-        "shelf": pa.int64(),
-    }
+from tierfold.plans.rounds import Round, SeedGate, advance, close_round, close_seed, finish
+from tierfold.sources.files import scratch_folder, scratch_scope
+from tierfold.sources.tables import SCRATCH_OPTIONS, stage, write_partitioned, write_table
+
+# A group's rejected points come back with its totals if they are at most this many.
+FEW_REJECTED = 3_000
+
+_COUNTS = ", ".join(f"{name} bigint" for name in TierCounts._fields)
+
+# What a round records of a group; the seed round adds its gate, a later one the model ``earlier``.
+_DECIDED = (
+    f"model {MODEL}, pool_centres {MATRIX}, pool_ids array<bigint>, {_COUNTS}, "
+    "moves array<struct<chunk int, old bigint, new bigint>>"
 )
+_GATE = f"group_centres {MATRIX}, sparse array<boolean>, primary_centres {MATRIX}"
+_TURN = f"chunk int, points_seen bigint, pending boolean, earlier {MODEL}, {_DECIDED}"
+_PROGRESS = ("total", "step", "chunk", "points_seen")
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 class GroupFits(NamedTuple):
@@ -57,105 +65,215 @@ class GroupFits(NamedTuple):
 
 
 def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) -> GroupFits:
-    """The chunked fit, with ordered chunks, within every value of ``key``."""
+    """The chunked fit, with ordered chunks, within every value of ``key``, null included."""
     if type(params.chunking) is not OrderedChunks:
         raise ValueError("a fit per group takes its chunks in point_id order")
-    spark, shelved = points.sparkSession, _shelved(_grouped(points, key), params.chunking, dims)
-    balanced = shelved.hint("rebalance", "shelf")
-    path = write_partitioned(balanced, scratch_folder(spark), "shelves", "shelf")
-    stored = spark.read.schema(shelved.schema).parquet(path)
-    turns = stage(stored.select("shelf", "group", "total", "slices").distinct())
-    shelves = sorted(stored.groupBy("shelf").count().collect())
-
-    step, results = partial(_take_rounds, params=params, dims=dims), []
-    waiting = turns.selectExpr("group", "shelf", "'' AS progress").limit(0)
-    for shelf, rows in shelves or [(SEED_CHUNK, 0)]:
-        is_due = F.col("shelf") == shelf
-        states = turns.where(is_due).join(waiting, ["group", "shelf"], "left")
-        results.append(run_per_group(stored.where(is_due), states, step, _FIT_ROWS, rows))
-        handed_on = _part(results[-1], "states", *waiting.columns)
-        waiting = stage(waiting.where(~is_due).union(handed_on))
-
-    fitted = reduce(DataFrame.union, results).withColumn("holder", F.struct("group", "holder_id"))
-    placed = _part(fitted, "members", "point_id", "group", "round_no", "holder", "cluster_id")
-    ends = _part(fitted, "ends", "holder", "tier", "cluster_id AS end_id")
-    members = lookup(placed, ends, "holder").selectExpr(
-        "point_id",
-        "group.*",
-        "round_no",
-        f"coalesce(tier, '{PRIMARY}') AS tier",
-        "coalesce(cluster_id, end_id) AS cluster_id",
+    # Wrapped in a struct, a null key joins like any other.
+    grouped = points.select(F.struct(key).alias("group"), "point_id", "features")
+    spark, (blocks, extents) = points.sparkSession, _chunked(grouped, params.chunking, dims)
+    folder, numbers = scratch_folder(spark), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        return write_table(rows, folder, str(next(numbers)), SCRATCH_OPTIONS)
+
+    regular, last = params.chunking.regular_chunks, blocks.agg(F.max("chunk")).first()[0]
+    stored = [extents]
+    for chunk in range(min(regular, last or SEED_CHUNK) + 1):
+        own = GroupPoints(blocks.where(f"chunk = {chunk}").drop("chunk"))
+        take_round = _seed if chunk == SEED_CHUNK else _advance
+        with scratch_scope(spark):
+            stored.append(take_round(own, stored[-1], params, store))
+    stored.append(_use_up(blocks.where(f"chunk > {regular}"), stored[-1], params, store))
+
+    turns, values = sum(s.groups for s in stored), sum(s.groups * s.width for s in stored)
+    layout = f"{grouped.schema[:1].toDDL()}, total bigint, {_TURN}, {_GATE}"
+    written = spark.read.schema(layout).parquet(folder, recursiveFileLookup=True)
+    history = written.where("NOT pending")
+    return _results(blocks, history, turns, 1 + values // max(1, turns), params, dims)
+
+
+def _chunked(grouped: DataFrame, chunking: OrderedChunks, dims: int) -> tuple[DataFrame, States]:
+    """The points as blocks stored by ``chunk``, and each group's ``total``, ``seed``, ``step``."""
+    spark, (numbered, _) = grouped.sparkSession, with_position(grouped, "group", chunking.order())
+    seed, step = chunking.seed_and_step(F.col("total"))
+    sizes = numbered.groupBy("group").agg(F.expr("count(*) total"), F.expr("min(pos) first"))
+    sizes = sizes.withColumns({"seed": seed, "step": step, "pending": F.lit(True)})
+    extents = States.of(sizes.withColumn("width", F.lit(len(sizes.columns))), dims)
+    chunk = chunking.chunk_at(F.col("pos") - F.col("first"), F.col("total"))
+    placed = lookup(numbered, extents.rows, "group", at_most=extents.groups)
+    size = f"if(chunk = {SEED_CHUNK}, seed, step)"
+    blocks = in_blocks(placed.withColumn("chunk", chunk), size, dims, "chunk")
+    balanced, folder = blocks.hint("rebalance", "chunk"), scratch_folder(spark)
+    path = write_partitioned(balanced, folder, "blocks", "chunk", SCRATCH_OPTIONS)
+    return spark.read.schema(blocks.schema).parquet(path), extents
+
+
+def _seed(points: GroupPoints, extents: States, params: FitParams, store: Store) -> States:
+    """Over-cluster every seed, set sparse groups aside, and cluster the two parts separately."""
+    method, first = params.kmeans, (f"{SEED_CHUNK} AS chunk", "seed AS points_seen")
+
+    def divided(row: Row) -> dict:
+        groups = row.grouping.clusters
+        sparse = params.sparse_groups(groups.n)
+        aside = int(groups.n[sparse].sum())
+        return {
+            "group_centres": row.grouping.centres,
+            "sparse": sparse,
+            "primary_centres": method.coarse_start(groups[~sparse], params.k),
+            "size": aside,
+            "k": params.pool_groups(aside, seeding=True),
+        }
+
+    def is_aside(row: Row) -> np.ndarray:
+        return row.sparse[nearest_centre(row.points.vectors, row.group_centres)]
+
+    def closed(row: Row) -> dict:
+        done = close_seed(row.group_centres, row.sparse, row.pool, row.grouping, params)
+        return _record(done, row.chunk) | {"primary_centres": row.grouping.centres}
+
+    asked = extents.select("total", "step", *first, "seed AS size", f"{params.groups}L AS k")
+    states = group_each(points, asked, method, Start.OWN)
+    states = states.update(divided, f"{_GATE}, size bigint, k bigint")
+    aside, dense = points.where(states, is_aside), points.where(states, lambda row: ~is_aside(row))
+    kept = (*_PROGRESS, "group_centres", "sparse")
+    asked = states.select(*kept, "primary_centres", "size", "k")
+    asked = group_each(aside, asked, method, Start.FINE).select(
+        *kept,
+        "`grouping` AS pool",
+        "primary_centres AS centres",
+        "points_seen - size AS size",
+        f"{params.k}L AS k",
     )
-    return GroupFits(
-        members,
-        _part(fitted, "rounds", "group.*", "round_no", "points_seen", *TierCounts._fields),
-        _part(fitted, "models", "group.*", "tier", "cluster_id", "n", "sums", "sumsqs"),
+    states = group_each(dense, asked, method, Start.GIVEN)
+    return states.update(closed, f"{_DECIDED}, {_GATE}", store)
+
+
+def _advance(points: GroupPoints, states: States, params: FitParams, store: Store) -> States:
+    """One round for the groups that have points left.
+
+    The pass that routes the chunk also brings back the rejected points, if they are few. Pools
+    that are larger are staged, and compressed by further passes.
+    """
+    method = params.kmeans
+
+    def closed(row: Row) -> dict:
+        done = close_round(row.earlier, row.accepted, row.grouping, params, direct_group_ids)
+        return _record(done, row.chunk)
+
+    def routed(row: Row) -> dict:
+        totals, retained = totals_of(row), row.earlier.retained
+        rejected, row.accepted = row.size - int(totals.rows.sum()), totals.clusters
+        k = params.pool_groups(size := rejected + len(retained))
+        if len(row.drawn) < rejected:
+            return {"accepted": totals.clusters, "size": size, "k": k}
+        row.grouping = method.group(Points.held(row.drawn).plus(retained), k)
+        return closed(row)
+
+    going, size = states.rows.where("points_seen < total"), "least(step, total - points_seen)"
+    progress = ("total", "step", "chunk + 1 AS chunk", f"points_seen + {size} AS points_seen")
+    due = replace(states, rows=going).select(*progress, "model AS earlier", f"{size} AS size")
+    totals = points.tally(due, lambda row: params.router(row.earlier).slots, FEW_REJECTED)
+    first = totals.update(routed, f"{_DECIDED}, accepted {CLUSTERS}, size bigint, k bigint", store)
+    if not first.pending:
+        return first
+
+    waiting = replace(first, rows=first.rows.where("pending"))
+    asked = waiting.select(*_PROGRESS, "earlier", "accepted", "size", "k")
+    rejected = points.where(
+        asked, lambda row: params.router(row.earlier).slots(row.points.vectors) == REJECTED
     )
+    pools = group_each(rejected.plus(asked, "earlier.retained"), asked, method, Start.OWN)
+    second, needed = pools.update(closed, _DECIDED, store), ["group", *_PROGRESS, "model"]
+    both = first.rows.where("NOT pending")[needed].union(second.rows[needed])
+    return replace(first, rows=both, width=first.width + second.width, pending=0)
 
 
-def _grouped(points: DataFrame, key: str) -> DataFrame:
-    """Wrapped in a struct, a null key joins like any other."""
-    return points.select(F.struct(key).alias("group"), "point_id", "features")
+def _use_up(blocks: DataFrame, states: States, params: FitParams, store: Store) -> States:
+    """The rounds of the points that rounding leaves over, which are few in any group."""
 
+    def take_rounds(row: Row) -> dict:
+        left = row.points.in_id_order()[:: -1 if params.chunking.descending else 1]
+        turns = [row]
+        for first in range(0, len(left), row.step):
+            last, chunk = turns[-1], Points.held(left[first : first + row.step])
+            number, seen = last.chunk + 1, last.points_seen + chunk.rows
+            decided = _record(advance(last.model, chunk, params, direct_group_ids), number)
+            turns.append(Row(chunk=number, points_seen=seen, earlier=last.model, **decided))
+        return {"turns": turns[1:]}
 
-def _part(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    return rows.where(F.col("part") == name).selectExpr(*columns)
+    left_over = blocks.groupBy("group").agg(F.expr("flatten(collect_list(points)) AS points"))
+    due = states.rows.select("group", *_PROGRESS, "model").join(left_over.hint("merge"), "group")
+    taken = derive(due, take_rounds, f"turns array<struct<{_TURN}>>", states.dims)
+    turns = taken.selectExpr("group", "total", "ceil(width / size(turns)) width", "inline(turns)")
+    return States.of(turns, states.dims, store)
 
 
-def _shelved(grouped: DataFrame, chunking: OrderedChunks, dims: int) -> DataFrame:
-    """Add the group's ``total``, the point's ``chunk``, its ``shelf`` and that one's ``slices``.
+def _record(done: Round, chunk: int) -> dict:
+    old, new = np.array([*done.moves.items()], np.int64).reshape(-1, 2).T.copy()
+    return done.model.counts._asdict() | {
+        "model": done.model,
+        "pool_centres": done.pool_centres,
+        "pool_ids": done.pool_ids,
+        "moves": pa.table({"chunk": np.full(len(old), chunk), "old": old, "new": new}),
+        "pending": False,
+    }
 
-    A shelf is the chunks that one step reads, and has the number of the first.
-    """
-    numbered, _ = with_position(grouped, "group", chunking.order())
-    extents = numbered.groupBy("group").agg(F.expr("count(*) total"), F.expr("min(pos) first"))
-    seed, step = chunking.seed_and_step(F.col("total"))
-    chunk = chunking.chunk_at(F.col("pos") - F.col("first"), F.col("total"))
-    is_seed = F.col("chunk") == SEED_CHUNK
-    is_alone = is_seed | (slices_for(step * ROUNDS_PER_SHELF, dims) > 1)
-    earlier = F.when(is_alone, 0).otherwise((F.col("chunk") - 1) % ROUNDS_PER_SHELF)
-    return (
-        lookup(numbered, stage(extents), "group")
-        .select(*grouped.columns, "total", chunk.alias("chunk"))
-        .withColumn("slices", slices_for(F.when(is_seed, seed).otherwise(step), dims))
-        .withColumn("shelf", (F.col("chunk") - earlier).cast("long"))
+
+def _results(
+    blocks: DataFrame, history: DataFrame, turns: int, width: int, params: FitParams, dims: int
+) -> GroupFits:
+    """Finish every model, and place every point by the decisions of its own round."""
+    moves = history.groupBy("group").agg(F.expr("flatten(collect_list(moves)) AS moves"))
+    last = history.where("points_seen = total").select("group", "chunk", "points_seen", "model")
+    summary = "tier string, cluster_id bigint, n bigint, sums array<double>, sumsqs array<double>"
+    end = "holder_id bigint, tier string, cluster_id bigint"
+    schema = f"{_COUNTS}, ends array<struct<{end}>>, summaries array<struct<{summary}>>"
+    endings = derive(last.join(moves, "group"), partial(_finish, params), schema, dims)
+    endings = stage(endings.drop("model", "moves"))
+
+    turn = "struct(group, chunk) AS turn"
+    gates = ("earlier", "group_centres", "sparse", "primary_centres")
+    decisions = history.selectExpr(turn, "model", "pool_centres", "pool_ids", *gates)
+    joined = lookup(blocks.selectExpr("*", turn), decisions, "turn", at_most=turns, width=width)
+    schema = "places array<struct<point_id bigint, cluster_id bigint, holder_id bigint>>"
+    placed = derive(joined.drop("turn"), partial(_place, params), schema, dims)
+    placed = stage(placed.selectExpr("group", "chunk + 1 AS round_no", "inline(places)"))
+
+    holder = "struct(group, holder_id) AS holder"
+    ends = endings.selectExpr("group", "inline(ends)")
+    ends = ends.selectExpr(holder, "tier", "cluster_id AS end_id")
+    members = lookup(placed.selectExpr("*", holder), ends, "holder").selectExpr(
+        "point_id",
+        "group.*",
+        "round_no",
+        f"coalesce(tier, '{PRIMARY}') AS tier",
+        "coalesce(cluster_id, end_id) AS cluster_id",
     )
+    logged = ("group.*", "chunk + 1 AS round_no", "points_seen", *TierCounts._fields)
+    log = history.where("points_seen < total").selectExpr(*logged)
+    models = endings.selectExpr("group.*", "inline(summaries)")
+    return GroupFits(members, log.union(endings.selectExpr(*logged)), models)
+
 
+def _finish(params: FitParams, row: Row) -> dict:
+    moves: dict[int, dict[int, int]] = {}
+    for move in row.moves.sort_by("chunk").to_pylist():
+        moves.setdefault(move["chunk"], {})[move["old"]] = move["new"]
+    ending = finish(row.model, moves.values(), params.absorb_rule)
+    tables = {"ends": ending.to_arrow(), "summaries": ending.model.to_arrow()}
+    return ending.model.counts._asdict() | tables
 
-def _take_rounds(own: Slice, params: FitParams, dims: int) -> dict[str, pa.Table]:
-    """The rounds of one shelf. Each slice places its points, and the first hands the model on."""
-    sizes, chunks = params.chunking.sizes(own.state["total"]), own.rows["chunk"].to_numpy()
-    progress = json.loads(own.state["progress"] or '{"counts": [], "moves": []}')
-    model = restore_model(progress["model"], dims) if progress["counts"] else None
-    held, members = PointBatch.from_arrow(own.rows, dims), []
-    for chunk in range(len(progress["counts"]), chunks.max(initial=own.state["shelf"]) + 1):
-        batch = held[chunks == chunk]
-        points = own.points(batch, sizes[chunk])
-        if chunk == SEED_CHUNK:
-            done = seed_round(points, params)
-        else:
-            done = advance(model, points, params, direct_group_ids)
-        model, places = done.model, done.place(batch.vectors)
-        members.append([batch.ids, np.full(len(batch), chunk + 1), places.tier, places.holder_id])
-        progress["counts"].append(model.counts)
-        progress["moves"].append([*done.moves.items()])
-
-    ids, round_nos, tiers, holders = np.hstack(members)
+
+def _place(params: FitParams, row: Row) -> dict:
+    if row.chunk == SEED_CHUNK:
+        gate = SeedGate(row.group_centres, row.sparse, row.primary_centres)
+    else:
+        gate = params.router(row.earlier)
+    # Within a round's decisions, a holder keeps its id; the endings follow it from there.
+    places = Round(row.model, gate, row.pool_centres, row.pool_ids, {}).place(row.points.vectors)
     placed = {
-        "point_id": ids,
-        "round_no": round_nos.astype(np.int32),
-        "cluster_id": pa.array(holders, mask=tiers != IN_PRIMARY),
-        "holder_id": pa.array(holders, mask=tiers == IN_PRIMARY),
-    }
-    tables = {"members": pa.table(placed)}
-    if own.number:
-        return tables
-    if (next_chunk := len(progress["counts"])) < len(sizes):
-        saved = json.dumps(progress | {"model": describe_model(model)})
-        return tables | {"states": pa.table({"shelf": [next_chunk], "progress": [saved]})}
-    ending = finish(model, map(dict, progress["moves"]), params.absorb_rule)
-    return tables | {
-        "ends": ending.to_arrow(),
-        "rounds": round_log([*progress["counts"][:-1], ending.model.counts], sizes),
-        "models": ending.model.to_arrow(),
+        "point_id": row.points.ids,
+        "cluster_id": pa.array(places.holder_id, mask=places.tier != IN_PRIMARY),
+        "holder_id": pa.array(places.holder_id, mask=places.tier == IN_PRIMARY),
     }
+    return {"places": pa.table(placed)}

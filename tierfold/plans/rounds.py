@@ -128,21 +128,34 @@ def seed_round(seed: Points, params: FitParams) -> Round:
     pool_groups = params.pool_groups(aside.rows, seeding=True)
     pool = method.group(aside, pool_groups, method.fine_start(aside, pool_groups))
     primary = method.group(dense, params.k, method.coarse_start(groups.clusters[~sparse], params.k))
+    return close_seed(groups.centres, sparse, pool, primary, params)
+
+
+def close_seed(
+    centres: np.ndarray, sparse: np.ndarray, pool: Grouping, primary: Grouping, params: FitParams
+) -> Round:
+    """The seed round, from the groupings of the points at ``sparse`` centres and of the others."""
     model = _checked(Model(primary.clusters, *_compress(pool)), params)
-    gate = SeedGate(groups.centres, sparse, primary.centres)
+    gate = SeedGate(centres, sparse, primary.centres)
     return Round(model, gate, pool.centres, pool.first_ids, {})
 
 
 def advance(model: Model, chunk: Points, params: FitParams, group: GroupIds) -> Round:
     """Route a chunk, add what was accepted, compress the retained points, merge micro-clusters."""
-    router = params.router(model)
-    accepted, rejected = chunk.split(router.slots)
+    accepted, rejected = chunk.split(params.router(model).slots)
     waiting = rejected.plus(model.retained)
     pool = params.kmeans.group(waiting, params.pool_groups(waiting.rows))
-    joined = nearest_centre(model.retained.vectors, pool.centres)
+    return close_round(model, accepted.clusters, pool, params, group)
+
+
+def close_round(
+    model: Model, accepted: Clusters, pool: Grouping, params: FitParams, group: GroupIds
+) -> Round:
+    """The part of a round that needs only summaries: by slot, and of the compressed pool."""
+    router, joined = params.router(model), nearest_centre(model.retained.vectors, pool.centres)
     _require_free_ids(model, pool, joined)
 
-    to_primary, to_micro = router.split(accepted.clusters)
+    to_primary, to_micro = router.split(accepted)
     formed, retained = _compress(pool)
     micro = model.micro + to_micro + formed
     _require_finite(micro)
