@@ -16,6 +16,7 @@ from tests.llm.support import (
 from tests.support import assert_same_table, rows, running
 from tierfold.llm import near_duplicates, queries, queries_sql, setsketch
 from tierfold.llm.near_duplicates import Similarity, drop_near_duplicates, find_classes
+from tierfold.llm.prefix_filter import find_families
 
 
 def classes_by_all_pairs(texts, width, percent=80):
@@ -46,6 +47,37 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, as_if_large):
     assert rows(find_classes(documents(spark, texts))) == expected
 
 
+def test_pages_of_one_template_meet_only_their_twins_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_DOCUMENTS", 10)
+    across, tiles = near_duplicates._tiles_across_classes, []
+
+    def watched(labelled):
+        tiles.extend(across(labelled).groupBy("tile").count().collect())
+        return across(labelled)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_classes", watched)
+    pages = [say(prose(100, "template"), [f"p{n}w{i}" for i in range(20)]) for n in range(300)]
+    texts = pages + [f"{page} again" for page in pages[::3]]
+    expected = classes_by_all_pairs(texts, 5)
+    assert len({name for _, _, name, _ in expected}) == 300
+    assert rows(find_classes(documents(spark, texts))) == expected
+    assert 0 < sum(n * (n - 1) // 2 for _, n in tiles) < Similarity().bands * len(texts)
+
+
+def test_similar_sets_always_share_a_family(spark):
+    rng, sets = np.random.default_rng(0), []
+    for first in range(0, 6000, 40):
+        pool = [*range(first, first + rng.integers(1, 30)), *range(-rng.integers(12), 0)]
+        sets += [{e for e in pool if rng.random() < 0.92} or {first} for _ in range(3)]
+    listed = [(number, len(own), element) for number, own in enumerate(sets) for element in own]
+    elements = spark.createDataFrame(listed, "doc_id long, size long, element long")
+    families = dict(find_families(elements, 80).collect())
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)]
+    assert len(similar) > 200 and all(families[i] == families[j] for i, j in similar)
+    assert len({*families.values()}) > 100
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     texts = []
     for number in range(60):

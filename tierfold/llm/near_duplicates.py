@@ -4,7 +4,8 @@ Documents with equal shingle sets are collapsed first. The others meet in the bu
 bands, in tiles of bounded size, and a tile returns a spanning forest rather than its pairs. A
 bucket that exceeds a tile is first linked within slices. Whatever is then still outside its largest
 class is compared with all the rest, so no candidate is lost, and a group of near copies costs
-linear time.
+linear time. If that would still be many on both sides, as with pages from one template, the bucket
+is first divided by an exact prefix filter.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from tierfold.llm.batches import (
     starts_of,
 )
 from tierfold.llm.corpus import having_ids, identified_texts, one_row_per_id, without_ids
+from tierfold.llm.prefix_filter import find_families
 from tierfold.llm.shuffles import group_totals, join_totals, map_groups
 from tierfold.operators.components import connected_components
 from tierfold.sources.tables import stage, stage_result
@@ -133,7 +135,10 @@ def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     crowded = members.where("slices > 1")
     if not crowded.isEmpty():
         known, _ = connected_components(links)
-        links = links.union(links_in(_tiles_across_classes(crowded, known)))
+        labelled = crowded.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        labelled = stage(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        divided = _divide_mixed_buckets(labelled, texts, similarity)
+        links = links.union(links_in(_tiles_across_classes(divided)))
     return connected_components(links)[0]
 
 
@@ -184,17 +189,36 @@ def _tiles_within_slices(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_classes(members: DataFrame, known: DataFrame) -> DataFrame:
-    """One tile per two slices of a bucket, unless both belong to its largest known class."""
-    labelled = members.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = stage(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+def _largest_classes(labelled: DataFrame) -> DataFrame:
+    """Per bucket: its ``largest`` known class, and the slices ``inside`` and ``outside`` of it."""
     classes = group_totals(labelled, [*_BUCKET, "component"], F.sum("weight").alias("weight"))
-    buckets = classes.groupBy(*_BUCKET).agg(
+    return classes.groupBy(*_BUCKET).agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         _slices(F.max("weight")).alias("inside"),
         _slices(F.sum("weight") - F.max("weight")).alias("outside"),
         F.bit_or("salts").alias("salts"),
     )
+
+
+def _divide_mixed_buckets(
+    labelled: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Give each family its own bucket wherever over a slice lies outside the largest class."""
+    buckets = _largest_classes(labelled).where("outside > 1").select(*_BUCKET, "salts")
+    mixed = stage(join_totals(labelled, buckets, _BUCKET))
+    if mixed.isEmpty():
+        return labelled
+    listed = partial(_list_shingles, width=similarity.shingle_words)
+    shingles = having_ids(texts, mixed).mapInArrow(listed, "doc_id long, size long, element long")
+    families = find_families(stage(shingles), similarity.percent)
+    divided = mixed.join(families, "doc_id").withColumn("bucket", F.xxhash64("bucket", "family"))
+    others = labelled.join(mixed, ["doc_id", "band"], "anti")
+    return stage(others.unionByName(divided.drop("family")))
+
+
+def _tiles_across_classes(labelled: DataFrame) -> DataFrame:
+    """One tile per two slices of a bucket, unless both belong to its largest known class."""
+    buckets = _largest_classes(labelled)
     is_inside = F.col("component") == F.col("largest")
     own = F.when(is_inside, F.col("outside") + _slice_among("inside"))
     partners = F.col("outside") + F.when(is_inside, 0).otherwise(F.col("inside"))
@@ -221,6 +245,16 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _list_shingles(batches: Batches, width: int) -> Batches:
+    for batch in pieces(batches):
+        sets = _shingle_sets(batch["text"], width)
+        sizes = np.array([len(shingles) for shingles in sets])
+        owners, elements = batch["doc_id"].to_numpy().repeat(sizes), np.concatenate(sets)
+        yield pa.record_batch(
+            {"doc_id": owners, "size": sizes.repeat(sizes), "element": elements.view(np.int64)}
+        )
+
+
 def _sketch_texts(batches: Batches, similarity: Similarity) -> Batches:
     for batch in pieces(batches):
         sets = _shingle_sets(batch["text"], similarity.shingle_words)
