@@ -36,6 +36,30 @@ def test_noise_contrastive_training_learns_a_normalised_second_order_rule():
     assert np.exp(every).reshape(40, 21).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_two_level_probabilities_equal_a_token_by_token_softmax():
+    rng, class_of = np.random.default_rng(0), np.array([0, 1, 2, 3, 1, 3, 1, 1])
+    frequencies = rng.dirichlet(np.ones(8))
+    model = LogBilinear.untrained(frequencies, 2, 4, seed=0, nested=class_of[4:])
+    model.weights[:] = rng.normal(0, 0.5, len(model.weights))
+    (inputs, outputs, biases), (accents, members, own) = model.class_parts(), model.symbol_parts()
+    for context in rng.integers(8, size=(20, 2)):
+        predicted = (inputs[class_of[context]] + accents[context]).ravel() @ model.mixing()
+        classes = np.bincount(class_of, frequencies) * np.exp(outputs @ predicted + biases)
+        odds = frequencies * np.exp(members @ predicted + own)
+        expected = (classes / classes.sum() / np.bincount(class_of, odds))[class_of] * odds
+        found = np.exp(model.log_probabilities(np.tile(context, (8, 1)), np.arange(8)))
+        assert found == pytest.approx(expected, rel=1e-4) and found.sum() == pytest.approx(1, 1e-5)
+
+
+def test_frequent_words_with_one_ending_are_told_apart(spark):
+    texts = ["cat sat rat ran", "rat sat cat ran", *["cat sat rat ran"] * 20_000]
+    docs, held_out = documents(spark, texts), F.col("doc_id") < 2
+    scores = by_id(score_texts(docs, held_out, ModelShape(own_symbols=0)))
+    assert scores[0]["score"] > scores[1]["score"] + 1
+    scores = by_id(score_texts(docs, held_out, ModelShape(own_symbols=0, min_count=20_001)))
+    assert scores[0]["score"] == pytest.approx(scores[1]["score"])
+
+
 def test_word_order_matters_and_the_layout_does_not(spark, monkeypatch):
     cycle, rng = prose(40, "cycle"), random.Random(0)
     texts = [say((cycle * 2)[n % 40 :][:30], prose(2, n % 300)) for n in range(2000)]

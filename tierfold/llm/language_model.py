@@ -1,9 +1,11 @@
 """Scoring texts with a neural language model that is trained on the corpus itself.
 
 Tokens are the words, with A-Z in lower case, and one end token per text. The commonest words are
-symbols of their own, and the others share symbols by their ending. A log-bilinear model predicts
-the symbol, and smoothed counts over the whole training text divide its probability among its words,
-with one share left for unseen ones. So probabilities add up to 1 over an unbounded vocabulary.
+classes of their own, and the others share classes by their ending. Within those, every word that
+reaches a least count is a symbol with its own vectors, so the vocabulary grows with the corpus. A
+log-bilinear model predicts the class and then the symbol. Smoothed counts over the whole training
+text divide a class's remaining probability among its rarer words, with one share left for unseen
+ones. So probabilities add up to 1 over an unbounded vocabulary.
 
 Tasks carry the counts of a bounded number of frequent words. The rest, none of which can be a hot
 key in training, are joined. Training reads every training token, in shards whose updates are
@@ -36,6 +38,7 @@ from tierfold.llm.batches import (
 )
 from tierfold.llm.corpus import identified_texts
 from tierfold.llm.log_bilinear import END, LogBilinear, contexts_of
+from tierfold.llm.shuffles import map_groups
 from tierfold.sources.tables import stage, stage_result
 
 # Added to every count, also that of an unseen word.
@@ -53,6 +56,9 @@ SCORED_TOKENS = 1_500_000
 # Updates are averaged as whole multiples of this, so their sum does not depend on the order.
 UPDATE_UNIT = 2.0**-30
 
+# Updates are added up in parts of this many weights.
+PART_WEIGHTS = 1 << 11
+
 _SYMBOL = np.dtype("<u2")
 
 
@@ -61,11 +67,14 @@ class ModelShape:
     """The size of the model, and how it is trained.
 
     Attributes:
-        own_symbols: So many of the commonest words are symbols of their own.
-        shared_symbols: Other words are hashed into so many symbols by their last two characters.
+        own_symbols: So many of the commonest words are classes of their own. Among equal counts,
+            the smaller hash goes first.
+        shared_symbols: Other words are hashed into so many classes by their last two characters.
         context: The number of preceding tokens that the model sees.
         dims: The length of a symbol's vectors.
         shard_tokens: The expected size of a shard, on which one task trains before averaging.
+        min_count: A word that occurs this often in training is a symbol within its class.
+        max_nested: Every task holds the model, so only so many such words are, commonest first.
     """
 
     own_symbols: int = 511
@@ -76,6 +85,8 @@ class ModelShape:
     epochs: int = 1
     learning_rate: float = 0.2
     seed: int = 0
+    min_count: int = 100
+    max_nested: int = 64_000
 
     def __post_init__(self):
         if min(self.shared_symbols, self.context, self.dims, self.shard_tokens) < 1:
@@ -85,8 +96,8 @@ class ModelShape:
 
     @property
     def symbols(self) -> int:
-        """The end comes first, then the shared symbols, then the words' own."""
-        return 1 + self.shared_symbols + self.own_symbols
+        """At most so many: the end, the shared classes, the words' own, and the nested words."""
+        return 1 + self.shared_symbols + self.own_symbols + self.max_nested
 
 
 def score_texts(docs: DataFrame, held_out: Column, shape: ModelShape = ModelShape()) -> DataFrame:
@@ -156,12 +167,17 @@ class _Lexicon:
         self.carried, self.carried_counts = arrays(carried.select("token", "n"))
 
         commonest = counts.where(F.col("symbol") != END).orderBy(F.desc("n"), "token")
-        self.own, vacated, own_counts = arrays(commonest.limit(shape.own_symbols))
+        frequent = commonest.where(F.col("n") >= shape.min_count).count()
+        wanted = np.clip(frequent, shape.own_symbols, shape.own_symbols + shape.max_nested)
+        self.own, vacated, own_counts = arrays(commonest.limit(int(wanted)))
+        by_count = np.argsort(-own_counts, stable=True)
+        self.own_symbols = 1 + shape.shared_symbols + np.argsort(by_count)
+        self.nested = vacated[by_count[shape.own_symbols :]]
         shared, tokens, words = arrays(counts.groupBy("symbol").agg(F.sum("n"), F.count("*")))
         masses = np.full(1 + shape.shared_symbols, SMOOTHING)
         masses[shared] += tokens + SMOOTHING * words * (shared != END)
         np.subtract.at(masses, vacated, own_counts + SMOOTHING)
-        self.masses = np.concatenate([masses, own_counts + SMOOTHING])
+        self.masses = np.concatenate([masses, own_counts[by_count] + SMOOTHING])
 
     def encode(self, batches: Batches) -> Batches:
         """Each text's symbols, the sum over its carried tokens, and the ``rare`` other tokens."""
@@ -170,7 +186,7 @@ class _Lexicon:
             hashes, starts = hash_strings(vocabulary).view(np.int64), starts_of(lengths)
             symbols = _shared_symbols(vocabulary, self.shape).astype(_SYMBOL)
             found, places = _find(hashes, self.own)
-            symbols[found] = 1 + self.shape.shared_symbols + places
+            symbols[found] = self.own_symbols[places]
             found, places = _find(hashes, self.carried)
             log_counts = np.zeros(len(hashes))
             log_counts[found] = np.log10(self.carried_counts[places] / SMOOTHING + 1)
@@ -208,7 +224,7 @@ def _examples(encoded: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np
 def _train(encoded: DataFrame, lexicon: _Lexicon, shape: ModelShape) -> LogBilinear:
     """Each round takes up to eight times the shards so far, which all start from their result."""
     frequencies = lexicon.masses / lexicon.masses.sum()
-    model = LogBilinear.untrained(frequencies, shape.context, shape.dims, shape.seed)
+    model = LogBilinear.untrained(frequencies, shape.context, shape.dims, shape.seed, lexicon.nested)
     shards = math.ceil(lexicon.total / shape.shard_tokens)
     for epoch in range(shape.epochs):
         shard = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(shards)).alias("shard")
@@ -226,8 +242,7 @@ def _train_round(
     texts: DataFrame, model: LogBilinear, shape: ModelShape, epoch: int
 ) -> LogBilinear:
     def learn(batches: Batches) -> Batches:
-        # The last entry counts the shards.
-        updates = np.zeros(len(model.weights) + 1, np.int64)
+        updates, trained = np.zeros(len(model.weights), np.int64), 0
         for batch in whole_groups(batches, "shard"):
             shards = batch["shard"].to_numpy()
             for first, end in pairwise(run_bounds(shards)):
@@ -238,17 +253,28 @@ def _train_round(
                 own.learn(contexts, symbols, shape.learning_rate, random)
                 if not np.isfinite(own.weights).all():
                     raise FloatingPointError("training diverged; lower the learning_rate")
-                updates += np.append((own.weights - model.weights) / UPDATE_UNIT, 1).astype(int)
-        if updates[-1]:
-            yield pa.record_batch({"place": np.arange(len(updates)), "update": updates})
+                updates += ((own.weights - model.weights) / UPDATE_UNIT).astype(int)
+                trained += 1
+        if trained:
+            firsts = np.arange(0, len(updates), PART_WEIGHTS)
+            parts = [updates[first : first + PART_WEIGHTS].tobytes() for first in firsts]
+            yield pa.record_batch({"part": firsts, "sums": parts, "n": [trained] * len(parts)})
+
+    def average(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bounds, means = run_bounds(batch["part"].to_numpy()), []
+        for first, end in pairwise(bounds):
+            sums = sum(np.frombuffer(own.as_buffer(), np.int64) for own in batch["sums"][first:end])
+            mean = sums * UPDATE_UNIT / batch["n"][first:end].to_numpy().sum()
+            means.append(mean.astype(np.float32).tobytes())
+        return pa.record_batch({"part": batch["part"].take(bounds[:-1]), "means": means})
 
     ordered = texts.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    summed = ordered.mapInArrow(learn, "place long, update long").groupBy("place").sum("update")
-    updates = summed.toArrow().sort_by("place").column(1).to_numpy()
-    if not len(updates):
+    learnt = ordered.mapInArrow(learn, "part long, sums binary, n long")
+    parts = map_groups(learnt, ["part"], average, "part long, means binary").toArrow()
+    if not len(parts):
         return model
-    mean = updates[:-1] * UPDATE_UNIT / updates[-1]
-    return replace(model, weights=model.weights + mean.astype(np.float32))
+    mean = np.frombuffer(b"".join(parts.sort_by("part")["means"].to_pylist()), np.float32)
+    return replace(model, weights=model.weights + mean)
 
 
 def _scores(

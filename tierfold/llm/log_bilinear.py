@@ -3,16 +3,22 @@
 The vectors of the preceding symbols, each through the matrix of its place, add up to a prediction.
 A symbol's score is its log frequency, its bias, and the product of its own vector with that
 prediction (Mnih and Hinton, 2007; Mnih and Teh, 2012).
+
+The softmax has two levels. The first symbols are classes, and each later one is nested in one of
+them. A nested symbol shares its class's probability with the others there and with the class's own
+symbol, and as context it adds an accent to its class's vector.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from tierfold.functions.arrays import tiles
-from tierfold.llm.batches import hash_windows, places_in
+from tierfold.llm.batches import hash_windows, places_in, split_runs
 
 # The symbol that ends a text. It also stands for everything before a text's start.
 END = 0
@@ -22,6 +28,12 @@ STEP_GROUPS = 64
 GROUP_TOKENS = 16
 NOISE_SAMPLES = 8
 
+# Within its class, every token is told from this many noise samples of its own.
+RIVALS = 2
+
+# A step is shortened once its tokens' mean squared gradient exceeds this, as on repetitive text.
+STEEPEST = 4.0
+
 
 def contexts_of(symbols: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
     """For texts laid end to end, the ``width`` symbols before each symbol, the nearest first."""
@@ -35,89 +47,164 @@ class LogBilinear:
     """The symbols' ``frequencies``, which are also the noise, and all weights in one flat array."""
 
     frequencies: np.ndarray
+    class_of: np.ndarray
     width: int
     dims: int
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, width: int, dims: int, seed: int) -> LogBilinear:
-        """A model that predicts the frequencies, whatever the context."""
-        size = len(frequencies) * (2 * dims + 1) + width * dims * dims
-        model = cls(frequencies, width, dims, np.zeros(size, np.float32))
-        inputs, mixing, _, _ = model.parts()
+    def untrained(
+        cls, frequencies: np.ndarray, width: int, dims: int, seed: int, nested: Sequence[int] = ()
+    ) -> LogBilinear:
+        """A model that predicts the frequencies. ``nested`` has the last symbols' classes."""
+        classes = len(frequencies) - len(nested)
+        class_of = np.append(np.arange(classes), nested).astype(np.int32)
+        size = (classes + len(frequencies)) * (2 * dims + 1) + width * dims * dims
+        model = cls(frequencies, class_of, width, dims, np.zeros(size, np.float32))
+        inputs, _, _ = model.class_parts()
         inputs[:] = np.random.default_rng(seed).normal(0, (width * dims) ** -0.5, inputs.shape)
-        mixing[:] = np.tile(np.eye(dims), (width, 1))
+        model.mixing()[:] = np.tile(np.eye(dims), (width, 1))
         return model
 
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the weights: context vectors, place matrices, target vectors and biases."""
-        symbols = len(self.frequencies)
-        rows = self.weights[:-symbols].reshape(-1, self.dims)
-        return rows[:symbols], rows[symbols:-symbols], rows[-symbols:], self.weights[-symbols:]
+    @cached_property
+    def class_frequencies(self) -> np.ndarray:
+        return np.bincount(self.class_of, self.frequencies)
+
+    @cached_property
+    def class_sizes(self) -> np.ndarray:
+        return np.bincount(self.class_of)
+
+    def class_parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the classes' context vectors, target vectors and biases."""
+        return self._parts(0, len(self.class_sizes))
+
+    def symbol_parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the symbols' accents, and of their target vectors and biases within a class."""
+        return self._parts(len(self.class_sizes), len(self.class_of))
+
+    def mixing(self) -> np.ndarray:
+        """A view of the place matrices, one above the other."""
+        return self.weights[-self.width * self.dims**2 :].reshape(-1, self.dims)
+
+    def _parts(self, skipped: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        each = 2 * self.dims + 1
+        own = self.weights[skipped * each : (skipped + count) * each]
+        return *own[:-count].reshape(2, count, self.dims), own[-count:]
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
-        inputs, mixing, outputs, biases = self.parts()
-        priors = biases + np.log(self.frequencies).astype(np.float32)
+        (inputs, outputs, biases), mixing = self.class_parts(), self.mixing()
+        accents, members, member_biases = self.symbol_parts()
+        inputs, classes = inputs[self.class_of] + accents, self.class_of[symbols]
+        priors = biases + np.log(self.class_frequencies).astype(np.float32)
         keys = hash_windows(contexts.ravel().astype(np.uint64), self.width)[:: self.width]
         distinct, index = np.unique(keys, return_inverse=True)
         examples = np.empty(len(distinct), int)
         examples[index] = np.arange(len(index))
-        predictions = inputs[contexts[examples]].reshape(len(distinct), len(mixing)) @ mixing
-        log_totals, own, odds = np.empty(len(distinct)), np.empty(len(index)), np.exp(priors)
-        for tile in tiles(len(distinct), len(priors)):
-            scores = predictions[tile] @ outputs.T
-            scores -= (highest := scores.max(axis=1, keepdims=True))
-            log_totals[tile] = np.log(np.exp(scores, out=scores) @ odds) + highest[:, 0]
+        predictions = np.empty((len(distinct), self.dims), np.float32)
+        for tile in tiles(len(distinct), len(mixing)):
+            seen = inputs.take(contexts[examples[tile]], 0)
+            predictions[tile] = seen.reshape(-1, len(mixing)) @ mixing
+        found = priors[classes] - _log_totals(predictions, outputs, priors)[index]
         for tile in tiles(len(index), self.dims):
-            pairs = predictions.take(index[tile], 0), outputs.take(symbols[tile], 0)
-            own[tile] = np.einsum("ij,ij->i", *pairs) + priors[symbols[tile]]
-        return own - log_totals[index]
+            pairs = predictions.take(index[tile], 0), outputs.take(classes[tile], 0)
+            found[tile] += np.einsum("ij,ij->i", *pairs)
+
+        priors = member_biases + np.log(self.frequencies).astype(np.float32)
+        tokens = split_runs(classes.argsort(), np.bincount(classes))
+        for own, peers in zip(tokens, split_runs(self.class_of.argsort(), self.class_sizes)):
+            for tile in tiles(len(own), self.dims) if len(peers) > 1 else ():
+                predicted, true = predictions.take(index[own[tile]], 0), symbols[own[tile]]
+                scores = np.einsum("ij,ij->i", predicted, members.take(true, 0)) + priors[true]
+                found[own[tile]] += scores - _log_totals(predicted, members[peers], priors[peers])
+        return found
 
     def learn(
         self, contexts: np.ndarray, symbols: np.ndarray, rate: float, random: np.random.Generator
     ) -> None:
         """One pass of gradient ascent in random order, at a rate that falls to nothing."""
-        groups = -(-len(symbols) // GROUP_TOKENS)
+        groups, shares = -(-len(symbols) // GROUP_TOKENS), self.class_frequencies
         order = np.resize(random.permutation(len(symbols)), (groups, GROUP_TOKENS))
-        noise = random.choice(len(self.frequencies), (groups, NOISE_SAMPLES), p=self.frequencies)
+        noise = random.choice(len(shares), (groups, NOISE_SAMPLES), p=shares)
+        contests = self._with_rivals(symbols, random)
         # A frequent symbol has many gradients in one step, which together would overshoot.
-        damping = (1 + STEP_GROUPS * GROUP_TOKENS * self.frequencies).astype(np.float32) ** -0.75
+        damping = [
+            (1 + STEP_GROUPS * GROUP_TOKENS * own).astype(np.float32) ** -0.75
+            for own in (shares, self.frequencies)
+        ]
         for first in range(0, groups, STEP_GROUPS):
             step = slice(first, first + STEP_GROUPS)
             taken, pace = order[step], rate * (1 - first / groups)
-            self._step(contexts[taken], symbols[taken], noise[step], pace, damping)
+            self._step(contexts[taken], contests[taken], noise[step], pace, damping)
+
+    def _with_rivals(self, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Each symbol, followed by noise samples from its own class."""
+        contests, order = symbols[:, None].repeat(1 + RIVALS, 1), self.class_of.argsort(stable=True)
+        shared = np.flatnonzero(self.class_sizes[self.class_of[symbols]] > 1)
+        classes, shares = self.class_of[symbols[shared], None], self.class_frequencies
+        draws = shares.cumsum()[classes] - shares[classes] * random.random((len(shared), RIVALS))
+        contests[shared, 1:] = order[self.frequencies[order].cumsum()[:-1].searchsorted(draws)]
+        return contests
 
     def _step(
         self,
         contexts: np.ndarray,
-        symbols: np.ndarray,
+        contests: np.ndarray,
         noise: np.ndarray,
         rate: float,
-        damping: np.ndarray,
+        damping: list[np.ndarray],
     ) -> None:
         """Raise the odds that the true symbols are data, and that the noise samples are not."""
-        inputs, mixing, outputs, biases = self.parts()
-        seen = inputs.take(contexts, 0).reshape(symbols.size, -1)
-        predictions = (seen @ mixing).reshape(*symbols.shape, -1)
-        true, false = outputs.take(symbols, 0), outputs.take(noise, 0)
-        pull = 1 - _chance_of_data(np.einsum("gtd,gtd->gt", predictions, true) + biases[symbols])
+        (inputs, outputs, biases), mixing = self.class_parts(), self.mixing()
+        accents, members, member_biases = self.symbol_parts()
+        before, classes = self.class_of[contexts], self.class_of[contests[..., 0]]
+        seen = (inputs.take(before, 0) + accents.take(contexts, 0)).reshape(classes.size, -1)
+        predictions = (seen @ mixing).reshape(*classes.shape, -1)
+        true, false = outputs.take(classes, 0), outputs.take(noise, 0)
+        pull = 1 - _chance_of_data(np.einsum("gtd,gtd->gt", predictions, true) + biases[classes])
         push = -_chance_of_data(predictions @ false.mT + biases[noise][:, None])
-        toward = (pull[..., None] * true + push @ false).reshape(symbols.size, -1)
-
-        def add(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
-            rows, gradients = rows.reshape(-1, 1).astype(int), gradients.reshape(rows.size, -1)
-            cells = rows * gradients.shape[1] + np.arange(gradients.shape[1])
-            np.add.at(table.ravel(), cells.ravel(), (rate * damping[rows] * gradients).ravel())
-
-        add(outputs, symbols, pull[..., None] * predictions)
-        add(outputs, noise, push.mT @ predictions)
-        add(biases, symbols, pull)
-        add(biases, noise, push.sum(axis=1))
-        add(inputs, contexts, toward @ mixing.T)
+        toward = pull[..., None] * true + push @ false
+
+        is_shared = self.class_sizes[classes] > 1
+        contests, predicted = contests[is_shared], predictions[is_shared]
+        vectors = members.take(contests, 0)
+        log_ratios = np.einsum("td,tcd->tc", predicted, vectors) + member_biases[contests]
+        errors = -_chance_of_data(log_ratios, RIVALS)
+        errors[:, 0] += 1
+        toward[is_shared] += np.einsum("tc,tcd->td", errors, vectors)
+
+        def add(level: int, table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+            rows, size = rows.reshape(-1, 1).astype(int), table[0].size
+            steps = rate * damping[level][rows] * gradients.reshape(-1, size)
+            np.add.at(table.ravel(), (rows * size + np.arange(size)).ravel(), steps.ravel())
+
+        toward = toward.reshape(classes.size, -1)
+        backward, is_nested = (toward @ mixing.T).reshape(*contexts.shape, -1), contexts != before
+        pulled, contested = pull[..., None] * predictions, errors[..., None] * predicted[:, None]
+        steepness = sum(np.vdot(own, own) for own in (backward, pulled, contested)) / classes.size
+        rate /= max(1.0, float(steepness) / STEEPEST)
+        add(0, outputs, classes, pulled)
+        add(0, outputs, noise, push.mT @ predictions)
+        add(0, biases, classes, pull)
+        add(0, biases, noise, push.sum(axis=1))
+        add(0, inputs, before, backward)
+        add(1, members, contests, contested)
+        add(1, member_biases, contests, errors)
+        add(1, accents, contexts[is_nested], backward[is_nested])
         mixing += rate / (STEP_GROUPS * GROUP_TOKENS) * (seen.T @ toward)
 
 
-def _chance_of_data(log_ratios: np.ndarray) -> np.ndarray:
+def _log_totals(predictions: np.ndarray, targets: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """For each prediction, the logarithm of the sum of the targets' exponentiated scores."""
+    totals, odds = np.empty(len(predictions)), np.exp(priors)
+    targets = np.ascontiguousarray(targets.T)
+    for tile in tiles(len(predictions), len(priors)):
+        scores = predictions[tile] @ targets
+        scores -= (highest := scores.max(axis=1, keepdims=True))
+        totals[tile] = np.log(np.exp(scores, out=scores) @ odds) + highest[:, 0]
+    return totals
+
+
+def _chance_of_data(log_ratios: np.ndarray, samples: int = NOISE_SAMPLES) -> np.ndarray:
     """The posterior that a symbol is no noise sample, from its log odds of model against noise."""
-    return 1 / (1 + NOISE_SAMPLES * np.exp(-log_ratios.clip(min=-60)))
+    return 1 / (1 + samples * np.exp(-log_ratios.clip(min=-60)))
