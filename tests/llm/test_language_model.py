@@ -43,8 +43,9 @@ def test_two_level_probabilities_equal_a_token_by_token_softmax():
     model.weights[:] = rng.normal(0, 0.5, len(model.weights))
     (inputs, outputs, biases), (accents, members, own) = model.class_parts(), model.symbol_parts()
     for context in rng.integers(8, size=(20, 2)):
-        predicted = (inputs[class_of[context]] + accents[context]).ravel() @ model.mixing()
+        predicted = inputs[class_of[context]].ravel() @ model.mixing()
         classes = np.bincount(class_of, frequencies) * np.exp(outputs @ predicted + biases)
+        predicted += accents[context].ravel() @ model.mixing()
         odds = frequencies * np.exp(members @ predicted + own)
         expected = (classes / classes.sum() / np.bincount(class_of, odds))[class_of] * odds
         found = np.exp(model.log_probabilities(np.tile(context, (8, 1)), np.arange(8)))

@@ -6,7 +6,8 @@ prediction (Mnih and Hinton, 2007; Mnih and Teh, 2012).
 
 The softmax has two levels. The first symbols are classes, and each later one is nested in one of
 them. A nested symbol shares its class's probability with the others there and with the class's own
-symbol, and as context it adds an accent to its class's vector.
+symbol. The class is predicted from the preceding classes alone, so that contexts repeat and share
+their normaliser. Within the class, a preceding nested symbol adds an accent to its class's vector.
 """
 
 from __future__ import annotations
@@ -95,15 +96,15 @@ class LogBilinear:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
         (inputs, outputs, biases), mixing = self.class_parts(), self.mixing()
         accents, members, member_biases = self.symbol_parts()
-        inputs, classes = inputs[self.class_of] + accents, self.class_of[symbols]
+        before, classes = self.class_of[contexts], self.class_of[symbols]
         priors = biases + np.log(self.class_frequencies).astype(np.float32)
-        keys = hash_windows(contexts.ravel().astype(np.uint64), self.width)[:: self.width]
+        keys = hash_windows(before.ravel().astype(np.uint64), self.width)[:: self.width]
         distinct, index = np.unique(keys, return_inverse=True)
         examples = np.empty(len(distinct), int)
         examples[index] = np.arange(len(index))
         predictions = np.empty((len(distinct), self.dims), np.float32)
         for tile in tiles(len(distinct), len(mixing)):
-            seen = inputs.take(contexts[examples[tile]], 0)
+            seen = inputs.take(before[examples[tile]], 0)
             predictions[tile] = seen.reshape(-1, len(mixing)) @ mixing
         found = priors[classes] - _log_totals(predictions, outputs, priors)[index]
         for tile in tiles(len(index), self.dims):
@@ -115,6 +116,7 @@ class LogBilinear:
         for own, peers in zip(tokens, split_runs(self.class_of.argsort(), self.class_sizes)):
             for tile in tiles(len(own), self.dims) if len(peers) > 1 else ():
                 predicted, true = predictions.take(index[own[tile]], 0), symbols[own[tile]]
+                predicted += accents.take(contexts[own[tile]], 0).reshape(-1, len(mixing)) @ mixing
                 scores = np.einsum("ij,ij->i", predicted, members.take(true, 0)) + priors[true]
                 found[own[tile]] += scores - _log_totals(predicted, members[peers], priors[peers])
         return found
@@ -158,7 +160,7 @@ class LogBilinear:
         (inputs, outputs, biases), mixing = self.class_parts(), self.mixing()
         accents, members, member_biases = self.symbol_parts()
         before, classes = self.class_of[contexts], self.class_of[contests[..., 0]]
-        seen = (inputs.take(before, 0) + accents.take(contexts, 0)).reshape(classes.size, -1)
+        seen = inputs.take(before, 0).reshape(classes.size, -1)
         predictions = (seen @ mixing).reshape(*classes.shape, -1)
         true, false = outputs.take(classes, 0), outputs.take(noise, 0)
         pull = 1 - _chance_of_data(np.einsum("gtd,gtd->gt", predictions, true) + biases[classes])
@@ -166,12 +168,13 @@ class LogBilinear:
         toward = pull[..., None] * true + push @ false
 
         is_shared = self.class_sizes[classes] > 1
-        contests, predicted = contests[is_shared], predictions[is_shared]
-        vectors = members.take(contests, 0)
+        contests, contexts = contests[is_shared], contexts[is_shared]
+        accented = accents.take(contexts, 0).reshape(-1, len(mixing))
+        predicted, vectors = predictions[is_shared] + accented @ mixing, members.take(contests, 0)
         log_ratios = np.einsum("td,tcd->tc", predicted, vectors) + member_biases[contests]
         errors = -_chance_of_data(log_ratios, RIVALS)
         errors[:, 0] += 1
-        toward[is_shared] += np.einsum("tc,tcd->td", errors, vectors)
+        toward[is_shared] += (within := np.einsum("tc,tcd->td", errors, vectors))
 
         def add(level: int, table: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
             rows, size = rows.reshape(-1, 1).astype(int), table[0].size
@@ -179,7 +182,8 @@ class LogBilinear:
             np.add.at(table.ravel(), (rows * size + np.arange(size)).ravel(), steps.ravel())
 
         toward = toward.reshape(classes.size, -1)
-        backward, is_nested = (toward @ mixing.T).reshape(*contexts.shape, -1), contexts != before
+        backward, is_nested = toward @ mixing.T, contexts != before[is_shared]
+        stressed = (within @ mixing.T).reshape(-1, self.width, self.dims)
         pulled, contested = pull[..., None] * predictions, errors[..., None] * predicted[:, None]
         steepness = sum(np.vdot(own, own) for own in (backward, pulled, contested)) / classes.size
         rate /= max(1.0, float(steepness) / STEEPEST)
@@ -190,8 +194,8 @@ class LogBilinear:
         add(0, inputs, before, backward)
         add(1, members, contests, contested)
         add(1, member_biases, contests, errors)
-        add(1, accents, contexts[is_nested], backward[is_nested])
-        mixing += rate / (STEP_GROUPS * GROUP_TOKENS) * (seen.T @ toward)
+        add(1, accents, contexts[is_nested], stressed[is_nested])
+        mixing += rate / (STEP_GROUPS * GROUP_TOKENS) * (seen.T @ toward + accented.T @ within)
 
 
 def _log_totals(predictions: np.ndarray, targets: np.ndarray, priors: np.ndarray) -> np.ndarray:
