@@ -42,7 +42,8 @@ def least_edits(pattern, text):
 
 
 def test_the_filter_loses_nothing_that_full_alignment_finds(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", 400)
+    monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", 200)
+    monkeypatch.setattr(decontamination, "STRAND", 25)
     monkeypatch.setattr(decontamination, "SEGMENT", 97)
     monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", 23)
     rng, rule = random.Random(0), LeakRule(window=30, stride=10, edits=4, shortest=12, q=4)
@@ -135,6 +136,31 @@ def test_a_phrase_that_all_items_share_takes_bounded_memory():
         tracemalloc.stop()
 
 
+def test_overlapping_windows_share_their_letters_and_grams():
+    items = ["".join(prose(count, count)) for count in (6, 12, 40, 300)]
+    index = index_of(items + items[:2])
+    assert len(index.entries) == sum(len(item) - 8 for item in items)
+    held = {index.letters[begin:end].tobytes() for begin, end in zip(index.begins, index.ends)}
+    lasts = {item: max(0, len(item) - 50) for item in items}
+    cut = {item[at : at + 50] for item, last in lasts.items() for at in (*range(0, last, 8), last)}
+    assert {window.decode("utf-32-le") for window in held} == cut
+
+
+def test_a_benchmark_takes_one_scan_if_its_letters_fit_an_index(spark, monkeypatch):
+    items = ["".join(prose(200, number)) for number in range(10)]
+    scans, count_blocks = [], decontamination._count_blocks
+
+    def noting_blocks(windows):
+        scans.append(count_blocks(windows))
+        return scans[-1]
+
+    monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", sum(map(len, items)))
+    monkeypatch.setattr(decontamination, "_count_blocks", noting_blocks)
+    docs = documents(spark, ["clean", *(item[500:560] for item in items)])
+    kept = drop_leaks(docs, benchmark_frame(spark, enumerate(items * 2)))
+    assert rows(kept.select("text")) == [("clean",)] and scans == [1]
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, any_size):
     docs = unruly_documents(spark)
     items = [(1, say(prose(70, "unruly 0"))), (None, say(prose(70, "unruly 2")))]

@@ -3,7 +3,8 @@
 A string of n characters that is within k edits of a stretch of text shares at least n + 1 - q(k +
 1) of its q-grams with it, all on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991;
 Rasmussen, Stoye and Myers, 2006). Counting them in overlapping bands therefore loses no match. The
-benchmark is indexed in blocks of bounded size, and the documents are scanned without a shuffle.
+benchmark is indexed in blocks of bounded size, and the documents are scanned without a shuffle,
+once per block. Overlapping windows share their letters and q-grams there, so blocks are few.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,14 @@ from tierfold.llm.batches import (
     starts_of,
 )
 from tierfold.llm.corpus import as_records, from_records, join_side
+from tierfold.operators import joins
 from tierfold.sources.tables import stage, stage_result
 
-# An index, which is sent to every task, holds about this many benchmark characters.
-INDEX_CHARACTERS = 2_000_000
+# An index, which is sent to every task, holds about this many benchmark letters, in about 100 MB.
+INDEX_CHARACTERS = 4_000_000
+
+# An item is dealt to the indexes in strands, whose windows start within this many letters.
+STRAND = 1 << 12
 
 # Q-grams are looked up for this many characters of text at a time, which fit a CPU cache.
 SEGMENT = 1 << 16
@@ -131,13 +137,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bo
 
     def search() -> DataFrame:
         items = benchmark.selectExpr("item_id", "string(text) AS text")
-        cut = items.mapInArrow(partial(_cut_windows, rule=rule), f"{item_id}, letters binary")
+        schema = f"{item_id}, letters binary, strand long, start long"
+        cut = items.mapInArrow(partial(_cut_windows, rule=rule), schema)
         wanted = cut if every_item else cut.where(length >= rule.shortest)
-        windows = stage(wanted.groupBy("letters").agg(F.min("item_id").alias("item_id")))
-        windows = windows.withColumns({"window": F.xxhash64("letters"), "length": length})
-        blocks, matches = max(1, math.ceil(windows.count() * rule.window / INDEX_CHARACTERS)), []
+        firsts = F.expr("min(item_id) AS item_id"), F.expr("min(struct(strand, start)) AS place")
+        distinct = wanted.groupBy("letters").agg(*firsts).select("letters", "item_id", "place.*")
+        windows = stage(distinct).withColumns({"window": F.xxhash64("letters"), "length": length})
+        blocks, matches = _count_blocks(windows), []
         for block in range(blocks):
-            own = windows.where(F.pmod("window", F.lit(blocks)) == block).toArrow()
+            own = windows.where(F.pmod("strand", F.lit(blocks)) == block).toArrow()
             grams = rule.gram_length(own["length"].to_numpy())
             indexes = [_Index(own.filter(grams == q), rule) for q in np.unique(grams)]
             hits = texts.mapInArrow(partial(_search, indexes), f"{found}, is_short boolean")
@@ -145,7 +153,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bo
         matched = reduce(DataFrame.union, matches)
         if every_item:
             members = stage(cut.select(F.xxhash64("letters").alias("window"), "item_id").distinct())
-            matched = matched.drop("item_id").join(join_side(members, members.count()), "window")
+            matched = _credit(matched.drop("item_id"), members)
         return matched.groupBy("key", "item_id", "is_short").agg(
             F.count_distinct("window").alias("windows"),
             F.min("edits").alias("edits"),
@@ -156,6 +164,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, every_item: bo
     return stage_result(docs.sparkSession, search)
 
 
+def _count_blocks(windows: DataFrame) -> int:
+    held = F.expr("least(sum(length), max(start + length) - min(start)) AS held")
+    letters = windows.groupBy("strand").agg(held).agg(F.sum("held")).first()[0]
+    return math.ceil((letters or 1) / INDEX_CHARACTERS)
+
+
+def _credit(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """A match for every item that has its window, which may be common on both sides."""
+    if members.count() * len(members.columns) <= joins.MAX_BROADCAST_VALUES:
+        return matches.join(F.broadcast(members), "window")
+    return joins.tiled_join(matches, members, "window")
+
+
 def _search(indexes: list[_Index], batches: Batches) -> Batches:
     for batch in batches:
         for index in indexes:
@@ -179,41 +200,60 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _cut_windows(batches: Batches, rule: LeakRule) -> Batches:
     for batch in pieces(batches):
         letters, _, counts = _letters(batch["text"])
-        rows, windows = [], []
+        places, windows = [], []
         for row, item in enumerate(split_runs(letters, counts)):
             if len(item):
-                last = max(0, len(item) - rule.window)
+                last, digest = max(0, len(item) - rule.window), xxhash.xxh3_128_digest(item)
                 for start in (*range(0, last, rule.stride), last):
-                    rows.append(row)
+                    strand = xxhash.xxh3_64_intdigest(digest, seed=start // STRAND) >> 1
+                    places.append((row, strand, start))
                     windows.append(item[start : start + rule.window].tobytes())
-        items = batch["item_id"].take(np.array(rows, int))
-        yield pa.record_batch({"item_id": items, "letters": pa.array(windows, pa.binary())})
+        rows, strands, starts = np.array(places, np.int64).reshape(-1, 3).T
+        columns = [batch["item_id"].take(rows), pa.array(windows, pa.binary()), strands, starts]
+        yield pa.record_batch(columns, ["item_id", "letters", "strand", "start"])
 
 
 class _Index:
     """Benchmark windows of one gram length, and a hash table of where each q-gram of them stands.
 
-    Q-grams that share a slot by chance only add to a count, which alignment then puts right.
+    The windows of a strand overlap in ``letters`` as they do in their item, so a q-gram is entered
+    once for all of them. Q-grams that share a slot by chance at most add to a count, which
+    alignment then puts right.
     """
 
     def __init__(self, windows: pa.Table, rule: LeakRule):
+        windows = windows.sort_by([("strand", "ascending"), ("start", "ascending")])
         self.rule, self.names = rule, windows.select(["item_id", "window"])
-        encoded, width = windows["letters"].to_pylist(), rule.window * _CODE.itemsize
-        self.lengths = np.array([len(letters) // _CODE.itemsize for letters in encoded], int)
-        padded = np.frombuffer(b"".join(letters.ljust(width, b"\0") for letters in encoded), _CODE)
-        self.letters = padded.reshape(-1, rule.window)
+        self._lay_out(windows)
 
         self.q = int(rule.gram_length(self.lengths).min(initial=rule.q))
-        grams = self.lengths - self.q + 1
-        owners, places = np.repeat(np.arange(len(grams)), grams), places_in(grams)
-        self.bits = min(22, (32 * len(owners) + 1).bit_length())
-        slots = self._slots(padded)[owners * rule.window + places]
-        order = np.argsort(slots)
-        self.owners, self.places = owners[order].astype(np.int32), places[order].astype(np.int32)
-        self.firsts = slots[order].searchsorted(np.arange(2**self.bits + 1)).astype(np.int32)
+        _, holders = self._holders(np.arange(len(self.letters)))
+        entries, self.most_holders = np.flatnonzero(holders > 0), int(holders.max(initial=1))
+        self.bits = min(23, (128 * len(entries) + 1).bit_length())
+        slots = self._slots(self.letters)[entries]
+        self.entries = entries[np.argsort(slots)].astype(np.int32)
+        self.firsts = starts_of(np.bincount(slots, minlength=2**self.bits + 1)).astype(np.int32)
         self.is_used = np.diff(self.firsts) > 0
         self.least_shared = rule.least_shared(self.lengths)
 
+    def _lay_out(self, windows: pa.Table) -> None:
+        """Each window adds only the letters that the one before it lacks."""
+        encoded = windows["letters"].to_pylist()
+        self.lengths = np.array([len(letters) // _CODE.itemsize for letters in encoded], int)
+        added = np.minimum(np.diff(windows["start"].to_numpy(), prepend=0), self.lengths)
+        openers = run_bounds(windows["strand"].to_numpy())[:-1]
+        added[openers] = self.lengths[openers]
+        skipped = ((self.lengths - added) * _CODE.itemsize).tolist()
+        joined = b"".join(letters[skip:] for letters, skip in zip(encoded, skipped))
+        self.letters = np.pad(np.frombuffer(joined, _CODE), (0, self.rule.window))
+        self.ends = added.cumsum()
+        self.begins = self.ends - self.lengths
+
+    def _holders(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first window that holds the q-gram at each of these letters, and how many do."""
+        firsts = self.ends.searchsorted(entries + self.q)
+        return firsts, self.begins.searchsorted(entries, "right") - firsts
+
     def search(self, batches: Batches) -> Batches:
         """One row for every band in which a window is within its edit budget."""
         # Zeros between the texts keep every band, and so every match, within one of them.
@@ -225,7 +265,7 @@ class _Index:
             text[np.arange(len(letters)) + np.repeat(shifts, counts)] = letters
             firsts = starts_of(counts)
             for hits in self._hits(text, margin):
-                windows, edits, ends = self._matches(text, *self._dense_bands(*hits))
+                windows, edits, ends = self._matches(text, *self._dense_bands(text, *hits))
                 rows = (firsts + shifts).searchsorted(ends) - 1
                 span = np.array([ends - self.lengths[windows], ends - 1]) - shifts[rows]
                 start, last = origins[span.clip(firsts[rows], (firsts + counts - 1)[rows])]
@@ -252,16 +292,26 @@ class _Index:
             used = used[segment[used] > 0]
             segments.append([used + start, slots[used]])
         places, slots = hits = np.hstack(segments)
-        for first, end in portions(self.firsts[slots + 1] - self.firsts[slots], PAIRS_AT_ONCE):
+        sizes = (self.firsts[slots + 1] - self.firsts[slots]).astype(int)
+        for first, end in portions(sizes * self.most_holders, PAIRS_AT_ONCE):
             yield hits[:, first : places.searchsorted(places[end - 1] + overlap)]
 
-    def _dense_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _dense_bands(
+        self, text: np.ndarray, places: np.ndarray, slots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The window and first diagonal of the bands that have enough shared q-grams."""
         step, firsts = self.rule.band_step, self.firsts[slots]
         sizes = self.firsts[slots + 1] - firsts
-        entries = np.repeat(firsts, sizes) + places_in(sizes)
-        diagonals = np.repeat(places, sizes) - self.places[entries]
-        keys = (self.owners[entries].astype(np.int64) << 32) + diagonals // step
+        entries = self.entries[firsts.repeat(sizes) + places_in(sizes)].astype(int)
+        places = places.repeat(sizes)
+        # Their first and last letters tell nearly all q-grams apart that share a slot by chance.
+        for offset in (0, self.q - 1):
+            agree = text[places + offset] == self.letters[entries + offset]
+            places, entries = places[agree], entries[agree]
+        first_holders, holders = self._holders(entries)
+        windows = first_holders.repeat(holders) + places_in(holders)
+        diagonals = (places - entries).repeat(holders) + self.begins[windows]
+        keys = (windows << 32) + diagonals // step
         keys = np.sort(np.concatenate([keys, keys - 1]))
         bounds = run_bounds(keys)
         keys = keys[bounds[:-1]]
@@ -282,7 +332,8 @@ class _Index:
         width, lengths = 2 * self.rule.band_step, self.lengths[windows]
         strips = text[diagonals + np.arange(self.rule.window + width)[:, None]]
         costs, final = np.zeros((2, width, len(windows)), np.min_scalar_type(len(strips)))
-        for place, letters in enumerate(self.letters[windows].T.copy()):
+        patterns = self.letters[self.begins[windows] + np.arange(self.rule.window)[:, None]]
+        for place, letters in enumerate(patterns):
             above, costs = costs, costs + (strips[place : place + width] != letters)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             for before, cells in pairwise(costs):
