@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, prose, run_sql, say, unruly_documents
@@ -11,6 +12,7 @@ from tests.support import assert_same_table, rows, running
 from tierfold.llm import language_model, queries, queries_sql
 from tierfold.llm.language_model import ModelShape, score_texts
 from tierfold.llm.log_bilinear import LogBilinear, contexts_of
+from tierfold.sources.tables import stage
 
 
 @running(queries.language_model_scores, on=("odd_corpus", "medium_dir"))
@@ -89,3 +91,28 @@ def test_odd_rows_are_scored_even_without_training_text(spark):
     scores = score_texts(unruly_documents(spark), F.lit(True)).where("score < 0")
     counts = scores.select("doc_id", "n_tokens", "n_known", "train_tokens")
     assert rows(counts) == [(1, 72, 0, 0), (2, 72, 0, 0), (3, 1, 0, 0), (4, 1, 0, 0)]
+
+
+@pytest.mark.parametrize(("shards", "most"), [(0, 4), (1, 1), (9, 1), (80, 4096), (10**5, 100)])
+def test_rounds_take_every_shard_once_and_stay_within_a_wave(shards, most):
+    rounds = list(language_model._rounds(shards, most))
+    assert [shard for first, end in rounds for shard in range(first, end)] == list(range(shards))
+    assert all(first // most == (end - 1) // most for first, end in rounds)
+
+
+def test_averaging_fewer_shards_at_a_time_learns_more_from_the_same_texts(spark):
+    cycle = prose(40, "cycle")
+    docs = documents(spark, [say(cycle), *(say((cycle * 2)[n % 40 :][:30]) for n in range(500))])
+    perplexities = []
+    for most in (1, 4):
+        shape = ModelShape(own_symbols=40, shared_symbols=8, shard_tokens=4000, round_shards=most)
+        perplexities.append(by_id(score_texts(docs, F.col("doc_id") < 1, shape))[0]["perplexity"])
+    assert perplexities[0] < 0.9 * perplexities[1]
+
+
+def test_among_equally_common_words_the_smaller_hash_gets_the_last_own_symbol(spark):
+    shape = ModelShape(own_symbols=3, shared_symbols=1)
+    counts = language_model._count_tokens(documents(spark, ["f f f a b c d e e d c b a"]), shape)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in "fabcde"], np.uint64)
+    commonest, *tied = hashes.view(np.int64)
+    assert set(language_model._Lexicon(stage(counts), shape).own) == {commonest, *sorted(tied)[:2]}

@@ -8,8 +8,8 @@ text divide a class's remaining probability among its rarer words, with one shar
 ones. So probabilities add up to 1 over an unbounded vocabulary.
 
 Tasks carry the counts of a bounded number of frequent words. The rest, none of which can be a hot
-key in training, are joined. Training reads every training token, in shards whose updates are
-averaged.
+key in training, are joined. Training reads every training token, in shards. The updates of a
+bounded number of shards are averaged at a time, so a larger corpus takes the model more steps.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ from tierfold.llm.batches import (
 from tierfold.llm.corpus import identified_texts
 from tierfold.llm.log_bilinear import END, LogBilinear, contexts_of
 from tierfold.llm.shuffles import map_groups
-from tierfold.sources.tables import stage, stage_result
+from tierfold.sources.files import scratch_folder
+from tierfold.sources.tables import stage, stage_result, write_partitioned
 
 # Added to every count, also that of an unseen word.
 SMOOTHING = 0.1
@@ -75,6 +76,7 @@ class ModelShape:
         shard_tokens: The expected size of a shard, on which one task trains before averaging.
         min_count: A word that occurs this often in training is a symbol within its class.
         max_nested: Every task holds the model, so only so many such words are, commonest first.
+        round_shards: At most so many shards start from the same weights and are averaged.
     """
 
     own_symbols: int = 511
@@ -87,9 +89,11 @@ class ModelShape:
     seed: int = 0
     min_count: int = 100
     max_nested: int = 64_000
+    round_shards: int = 4096
 
     def __post_init__(self):
-        if min(self.shared_symbols, self.context, self.dims, self.shard_tokens) < 1:
+        sizes = self.shared_symbols, self.context, self.dims, self.shard_tokens, self.round_shards
+        if min(sizes) < 1:
             raise ValueError(f"sizes must be positive: {self}")
         if self.symbols > np.iinfo(_SYMBOL).max:
             raise ValueError(f"symbols must fit into {_SYMBOL.itemsize} bytes: {self}")
@@ -222,22 +226,38 @@ def _examples(encoded: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, shape: ModelShape) -> LogBilinear:
-    """Each round takes up to eight times the shards so far, which all start from their result."""
+    """The shards of a round all start from the result of the rounds before."""
     frequencies = lexicon.masses / lexicon.masses.sum()
     model = LogBilinear.untrained(frequencies, shape.context, shape.dims, shape.seed, lexicon.nested)
     shards = math.ceil(lexicon.total / shape.shard_tokens)
     for epoch in range(shape.epochs):
         shard = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(shards)).alias("shard")
-        done = 0
-        while done < shards:
-            first, done = done, 8 * done or 1
-            chosen = encoded.select(shard, "doc_id", "symbols").where(
-                F.col("shard").between(first, done - 1)
-            )
+        waves = _in_waves(encoded.select(shard, "doc_id", "symbols"), shards, shape.round_shards)
+        for first, end in _rounds(shards, shape.round_shards):
+            wave = waves.where(F.col("wave") == first // shape.round_shards).drop("wave")
+            chosen = wave.where(F.col("shard").between(first, end - 1))
             model = _train_round(chosen, model, shape, epoch)
     return model
 
 
+def _rounds(shards: int, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of shards that grow eightfold within the first ``most``, and then take so many."""
+    done = 0
+    while done < shards:
+        first, done = done, min(8 * done or 1, (done // most + 1) * most, shards)
+        yield first, done
+
+
+def _in_waves(texts: DataFrame, shards: int, most: int) -> DataFrame:
+    """Add the ``wave`` of ``most`` shards. Several are stored apart, so a round reads only one."""
+    spark, waves = texts.sparkSession, texts.withColumn("wave", F.expr(f"shard DIV {most}"))
+    if shards <= most:
+        return waves
+    ordered = waves.repartitionByRange("shard")
+    path = write_partitioned(ordered, scratch_folder(spark), "waves", "wave")
+    return spark.read.schema(waves.schema).parquet(path)
+
+
 def _train_round(
     texts: DataFrame, model: LogBilinear, shape: ModelShape, epoch: int
 ) -> LogBilinear:
