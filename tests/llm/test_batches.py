@@ -38,6 +38,17 @@ def test_a_hot_group_meets_its_totals_on_many_keys(spark):
     assert rows(joined.groupBy("n").count()) == [(1, 2000), (1000, 1000)]
 
 
+def test_a_group_that_overfills_its_salts_gets_as_many_as_it_needs(spark, as_if_large):
+    table = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS key")
+    totals = shuffles.group_totals(table, ["key"], F.count("*").alias("n")).where("key < 300")
+    as_if_large()
+    joined = shuffles.join_totals(table, totals, ["key"])
+    assert sorted(joined.columns) == ["doc_id", "key", "n"]
+    assert rows(joined.groupBy("n").count()) == [(1, 200), (3000, 3000)]
+    # A filter can still see the join's working column.
+    assert joined.where(F.col("_salt") >= shuffles.SALTS).count() > 1000
+
+
 def test_offsets_equal_a_single_running_total(spark):
     table = spark.range(200).selectExpr("id", "id % 2 AS side", "id % 7 AS size")
     summed = shuffles.with_offset(table, "size", ["id"], F.expr("id DIV 16"), by=["side"])

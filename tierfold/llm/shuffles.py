@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfold.llm.batches import Batches, whole_groups
+from tierfold.operators import joins
 from tierfold.sources.tables import stage
 
 # The rows of one key are spread over up to this many join keys, one per bit of a long.
@@ -29,8 +30,14 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Data
     """Salted inner join of rows to (some of) their :func:`group_totals`.
 
     A group's totals are copied only to the salts that it uses, so small groups cost nothing extra
-    and hot ones need not be known beforehand.
+    and hot ones need not be known beforehand. Where one group could overfill all its salts, the
+    groups are measured first, and each gets as many as its size needs. Keys must not be null.
     """
+    if rows.count() > SALTS * joins.ROWS_PER_SLICE:
+        table = stage(totals.withColumn("group", F.struct(*keys)).drop(*keys))
+        keyed = rows.withColumn("group", F.struct(*keys))
+        joined = joins.lookup(keyed, table, "group", width=len(totals.columns))
+        return joined.where("salts IS NOT NULL").drop("group", "salts")
     is_used = F.filter(F.expr(f"sequence(0, {SALTS - 1})"), lambda i: F.getbit("salts", i) == 1)
     copies = totals.withColumn("salt", F.explode(is_used)).drop("salts").hint("merge")
     return rows.withColumn("salt", salt_of()).join(copies, [*keys, "salt"]).drop("salt")
