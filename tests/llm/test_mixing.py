@@ -1,5 +1,12 @@
+import json
+import math
+import struct
+from hashlib import sha256
+from itertools import count
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, table_of, unruly_documents, words_of
@@ -56,6 +63,49 @@ def test_budgets_are_met_by_whole_epochs_and_one_partial_one(spark, skewed, as_i
     assert rows(mix_sources(skewed.repartition(7), temperature).rows) == rows(mix.rows)
 
 
+def spark_hash(*fields):
+    """Spark's ``xxhash64`` of packed fields: each is hashed with the hash so far as its seed."""
+    value = 42
+    for field in fields:
+        value = xxhash.xxh64_intdigest(field, value)
+    return int.from_bytes(value.to_bytes(8), signed=True)
+
+
+def read_one_by_one(docs, budget, temperature):
+    """``doc_id``, ``epoch`` and ``progress`` of one source, read in a plain loop."""
+    seed, draws = struct.pack("<i", temperature.seed), {}
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) + 1 for doc in docs}
+    for doc in docs:
+        digest = sha256(json.dumps(doc, separators=",:").encode()).digest()
+        draws[doc["doc_id"]] = spark_hash(seed, digest, struct.pack("<q", 0))
+    blocks, used = math.ceil(sum(sizes.values()) / temperature.block_tokens), 0
+    for epoch in count():
+        start = seed, docs[0]["source"].encode(), struct.pack("<i", epoch)
+        turns = [spark_hash(*start, struct.pack("<q", block)) for block in range(blocks)]
+        for doc_id in sorted(draws, key=lambda own: (turns[draws[own] % blocks], draws[own])):
+            if used + sizes[doc_id] / 2 > budget:
+                return
+            yield doc_id, epoch, used / budget
+            used += sizes[doc_id]
+
+
+def test_the_mix_equals_reading_the_permuted_blocks_in_a_loop(spark):
+    sources = ["hot"] * 300 + ["warm"] * 70 + ["cold"] * 30
+    docs = documents(spark, ["w " * (n % 17) for n in range(400)], sources=sources)
+    temperature, records = Temperature(block_tokens=60, seed=3), docs.toArrow().to_pylist()
+    mix, expected = mix_sources(docs, temperature), []
+    for source, budget in rows(mix.plan.select("source", "budget")):
+        own = [doc for doc in records if doc["source"] == source]
+        expected += read_one_by_one(own, budget, temperature)
+    assert sorted(mix.rows.select("doc_id", "epoch", "progress").collect()) == sorted(expected)
+    assert max(epoch for _, epoch, _ in expected) >= 2
+
+
+def test_a_document_exactly_half_within_the_budget_is_read(spark):
+    mix = mix_sources(documents(spark, ["w w w"] * 4), Temperature(budget=10 / 16))
+    assert rows(mix.rows.select("progress")) == [(0.0,), (0.4,), (0.8,)]
+
+
 def test_a_budget_can_end_among_the_copies_of_one_row(spark, any_size):
     ids, sources = [0] * 900 + list(range(1, 101)), ["hot"] * 900 + ["cold"] * 100
     docs = documents(spark, ["w w w"] * 1000, ids, sources)

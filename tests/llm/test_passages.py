@@ -266,6 +266,13 @@ def test_a_long_edited_passage_is_followed_to_both_its_ends(spark):
     assert rows(find_passages(documents(spark, texts))) == [(1, 0, 20, 725, 70, 775, 60)]
 
 
+def test_of_several_sources_for_one_span_the_smallest_id_is_named(spark):
+    texts = [say(prose(5, number), prose(60, "quoted")) for number in range(3)]
+    found = find_passages(documents(spark, texts, [8, 3, 5]))
+    spans = found.select("doc_id", "source_id", "start", "end")
+    assert rows(spans) == [(5, 3, 5, 65), (8, 3, 5, 65)]
+
+
 def test_repeated_rows_are_one_document(spark):
     docs = unruly_documents(spark)
     cleaned = remove_passages(docs, find_passages(docs))

@@ -88,7 +88,8 @@ def mix_sources(
     ``tokens`` defaults to the words of the text plus one; a null or smaller count is taken as 1. A
     null source is a source of its own. Every row is a document, so null and shared ids make no
     difference, and repeated rows are drawn independently of each other. Input columns that have the
-    name of an added one are replaced. An empty table gives an empty mix.
+    name of an added one are replaced. A document that lies exactly half within the budget is read.
+    An empty table gives an empty mix.
     """
     plan, readings = _mix(docs, temperature, tokens)
     return Mix(plan, from_records(readings, "n_tokens", "weight", "epoch", "progress"))
