@@ -104,11 +104,13 @@ def test_text_is_clustered_close_to_its_true_groups(outcome, data_dir):
     assert score.points == len(truth.drop_null()) and score.nmi >= 0.8
 
 
-def test_clustering_a_file_infers_the_width_and_quarantines(spark, points_file, out):
-    scratch = f"{files.shared_folder(spark)}/tierfold-scratch"
-    staged_before = files.list_names(spark, scratch)
+def test_clustering_a_file_infers_the_width_and_quarantines(
+    spark, points_file, out, tmp_path, monkeypatch
+):
+    # Other applications may be staging tables in the session's own shared folder.
+    monkeypatch.setattr(files, "shared_folder", lambda _, folder=str(tmp_path): folder)
     report = text_of(jobs.cluster_text(spark, points_file, TWO_ROUNDS, out))
-    assert files.list_names(spark, scratch) == staged_before
+    assert not any((tmp_path / "tierfold-scratch").iterdir())
     labels = dict(map(int, line.split(",")) for line in report.split("results:\n")[2].split())
     assert labels.pop(40) == -1 and len(labels) == 39
     assert all(label == labels[index % 2] for index, label in labels.items())
