@@ -58,16 +58,27 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="session")
-def outcomes(request, spark, tmp_path_factory):
-    """Run the queries of all selected tests side by side; alone, each leaves most cores idle."""
+def outcomes_by_folder():
+    return {}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory, outcomes_by_folder):
+    """Run the queries of a folder's tests side by side; alone, each leaves most cores idle.
+
+    Another folder's tests may read tables whose fixtures cannot be seen from this one.
+    """
 
     def run(query, data_dir, folder):
         stores = "output_dir" in inspect.signature(query).parameters
         result = query(spark, data_dir, folder) if stores else query(spark, data_dir)
         return Outcome(result.toArrow(), folder)
 
+    here = request.path.parent
+    if here in outcomes_by_folder:
+        return outcomes_by_folder[here]
     with ThreadPoolExecutor(6) as pool:
-        return {
+        outcomes_by_folder[here] = {
             item.nodeid: pool.submit(
                 run,
                 item.callspec.params["query"],
@@ -75,8 +86,9 @@ def outcomes(request, spark, tmp_path_factory):
                 str(tmp_path_factory.mktemp("out")),
             )
             for item in request.session.items
-            if "outcome" in item.fixturenames
+            if "outcome" in item.fixturenames and item.path.parent == here
         }
+    return outcomes_by_folder[here]
 
 
 @pytest.fixture
