@@ -39,11 +39,11 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [(f"(?ai){assign}", 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     found = sorted(
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_matches else group), rank, match.end(group))
         for rank, (pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -56,13 +56,22 @@ def test_plain_secrets_are_counted_and_digested(outcome, data_dir):
     found, texts = by_id(outcome.table), texts_in(data_dir)
     assert found.keys() == texts.keys()
     for doc_id, row in found.items():
-        spans = plain_spans(texts[doc_id])
+        spans = plain_spans(texts[doc_id], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert [*row.values()] == [doc_id, *counts, digest, listed]
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    texts = [f"😀 Token = '{'0123abcd' * 4}' secret=short", "pass%77ord=made-up-value"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)).toArrow())
+    assert (found[0]["spans"], found[1]["spans"]) == ("assign:2:43,hex:11:43", "assign:0:24")
+    assert found[0]["base_sha256"] == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert (found[0]["n_assign"], found[1]["n_assign"]) == (1, 0)
+
+
 PARTS = ["Token", "API_key", "ſecret", "=", ": ", "'", " ", "😀", "short", "0123abcd" * 2, "%41"]
 
 
