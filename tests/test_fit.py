@@ -412,6 +412,16 @@ def test_sources_beyond_their_samples_get_the_same_fit_by_passes(spark, monkeypa
     assert rows(together.labels.where("feed = 2")) == [(490, 2, 2, "RS", -1)]
 
 
+def test_small_sources_take_fewer_jobs_than_rounds(spark):
+    vectors = np.random.default_rng(4).standard_t(2, (600, 2))
+    points = points_frame(spark, vectors).withColumn("feed", F.expr("nullif(point_id % 3, 0)"))
+    run = partial(fit_per_group, points, "feed", FitParams(3), 2)
+    fitted, jobs = support.count_jobs(spark, run)
+    assert fitted.rounds.count() == 3 * 71 and jobs < 15
+    assert fitted.members.columns == ["point_id", "feed", "round_no", "tier", "cluster_id"]
+    assert_round_log(frame(fitted.rounds.where("feed IS NULL"), "round_no"), 200)
+
+
 def test_more_sources_take_no_more_jobs_and_leave_the_others_alone(spark, small_dir):
     points = inputs.points(spark, small_dir)
     is_chosen = F.col("point_id") % 37 == 0

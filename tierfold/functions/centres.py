@@ -23,6 +23,8 @@ def choose_centres(sample: PointBatch, k: int, seed: int, tries: int) -> np.ndar
         return sample.vectors
     random = np.random.default_rng(seed)
     starts = [_polish(sample, _spread(sample, k, random)) for _ in range(tries)]
+    if tries == 1:
+        return starts[0]
     return min(starts, key=lambda centres: (squared_gaps(sample, centres) * sample.weights).sum())
 
 

@@ -11,6 +11,9 @@ import numpy as np
 from tierfold.functions.arrays import tiles
 from tierfold.model import Clusters
 
+# Up to this many differences of coordinates cost less than preparing a matrix product.
+_FEW_GAPS = 1 << 12
+
 
 class Match(NamedTuple):
     """Per vector: the row of its best cluster, the verdict, and the rule's own measures."""
@@ -99,6 +102,8 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     if len(centres) == 1 or not len(vectors):
         return index
     with np.errstate(over="ignore", invalid="ignore"):
+        if len(vectors) * centres.size <= _FEW_GAPS:
+            return _nearest_directly(vectors, centres)
         norms, doubled = np.square(centres).sum(axis=1), -2 * centres.T
         for rows in tiles(len(vectors), len(centres)):
             tile = vectors[rows]
@@ -110,6 +115,10 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
             lead = scores[row, scores.argmin(axis=1)] - lowest
             unsure = ~(lead > 1e-11 * (np.einsum("ij,ij->i", tile, tile) + norms[best]))
             if unsure.any():
-                best[unsure] = np.square(tile[unsure, None] - centres).sum(axis=2).argmin(axis=1)
+                best[unsure] = _nearest_directly(tile[unsure], centres)
             index[rows] = best
     return index
+
+
+def _nearest_directly(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(vectors[:, None] - centres, order="C").sum(axis=2).argmin(axis=1)

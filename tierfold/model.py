@@ -140,6 +140,10 @@ class Clusters:
 
     def regroup(self, new_ids: np.ndarray) -> Clusters:
         """Give every row a new id, and add up the rows that then share one."""
+        new_ids = np.asarray(new_ids)
+        if len(new_ids) < 2 or (new_ids[1:] > new_ids[:-1]).all():
+            is_same = (new_ids == self.ids).all()
+            return self if is_same else Clusters(new_ids, self.n, self.sums, self.sumsqs)
         ids, index = np.unique(new_ids, return_inverse=True)
         parts = (self.n, self.sums, self.sumsqs)
         return Clusters(ids, *(sum_by_index(index, part, len(ids)) for part in parts))

@@ -34,6 +34,11 @@ BLOCK_VALUES = 1 << 15
 # Updating the rows of this many groups counts as one heavy call.
 GROUPS_PER_CALL = 32
 
+_POINT = "struct(bigint(point_id) AS point_id, cast(features AS array<double>) AS features)"
+
+# The aggregate that turns rows of points into one block.
+PACKED = f"collect_list({_POINT}) AS points"
+
 # Returns new values for some columns of a row.
 Update = Callable[[Row], dict]
 
@@ -122,10 +127,9 @@ class States:
 def in_blocks(points: DataFrame, size: str, dims: int, *keys: str) -> DataFrame:
     """Pack the points of each group and ``keys``, whose number is ``size``, into ``blocks``."""
     sized = points.withColumn("blocks", F.expr(f"ceil({size} * {dims} / {BLOCK_VALUES})"))
-    point = "struct(bigint(point_id) AS point_id, cast(features AS array<double>) AS features)"
     block = F.expr("pmod(xxhash64(point_id), blocks) AS block")
     packed = sized.groupBy("group", *keys, "blocks", block)
-    return packed.agg(F.expr(f"collect_list({point}) AS points")).drop("block")
+    return packed.agg(F.expr(PACKED)).drop("block")
 
 
 @dataclass(frozen=True)

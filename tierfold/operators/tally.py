@@ -65,7 +65,8 @@ class Points:
     @staticmethod
     def held(batch: PointBatch) -> Points:
         """Points that are already at hand, such as a sample."""
-        return Points(lambda summarise, _: summarise(batch), batch.vectors.shape[1], len(batch))
+        dims = batch.vectors.shape[1]
+        return _HeldPoints(lambda summarise, _: summarise(batch), dims, len(batch), batch)
 
     def tally(self, assign: Assign) -> Tally:
         """Summarise the accepted points by slot."""
@@ -109,6 +110,36 @@ class Points:
         return merge_partials([self.scan(summarise, limit)], limit)
 
 
+@dataclass(frozen=True)
+class _HeldPoints(Points):
+    """One batch, which is filtered once and has no partial results to merge."""
+
+    batch: PointBatch
+
+    def tally(self, assign: Assign) -> Tally:
+        slots, each, starts = _by_slot(self.batch, assign(self.batch.vectors))
+        if len(slots) == len(each) and np.isfinite(each.sums).all():
+            alone = Clusters(slots, each.n, each.sums + 0.0, each.sumsqs + 0.0)
+            return Tally(alone, np.ones(len(slots), np.int64), each.ids)
+        levels = sorted(_digit_sums(each, starts).items())
+        with np.errstate(over="ignore"):
+            totals = sum(np.ldexp(digits, scale, order="C") for scale, digits in levels)
+        return _as_tally(slots, totals, np.minimum.reduceat(each.ids, starts), self.dims)
+
+    def where(self, keep: Callable[[np.ndarray], np.ndarray], rows: int) -> Points:
+        return Points.held(self.batch[keep(self.batch.vectors) if rows else slice(0)])
+
+    def plus(self, extra: PointBatch) -> Points:
+        if not len(extra):
+            return self
+        columns = zip(*((own.ids, own.vectors, own.weights) for own in (self.batch, extra)))
+        return Points.held(PointBatch(*map(np.concatenate, columns)))
+
+    def split(self, assign: Assign) -> tuple[Tally, Points]:
+        slots = assign(self.batch.vectors)
+        return self.tally(lambda _: slots), Points.held(self.batch[slots == REJECTED])
+
+
 @dataclass(frozen=True)
 class TablePoints(Points):
     """The rows of a DataFrame, over which every pass is one Spark job."""
@@ -221,22 +252,32 @@ def partial_from_arrow(table: pa.Table | pa.RecordBatch, dims: int) -> Partial:
     }
 
 
-def digits_of(points: PointBatch, slots: np.ndarray) -> Partial:
+def _by_slot(points: PointBatch, slots: np.ndarray) -> tuple[np.ndarray, Clusters, np.ndarray]:
+    """The occupied slots, their points' summaries in that order, and where each slot's begin."""
     slots = slots.ravel()
-    order = np.argsort(slots, kind="stable")[np.count_nonzero(slots == REJECTED) :]
-    each, starts = points[order % len(points)].as_clusters(), _run_starts(slots[order])
+    order = slots.argsort(kind="stable")[np.count_nonzero(slots == REJECTED) :]
+    starts = _run_starts(slots[order])
+    return slots[order[starts]], points[order % len(points)].as_clusters(), starts
+
+
+def _digit_sums(each: Clusters, starts: np.ndarray) -> dict[int, np.ndarray]:
     is_huge = np.isinf(each.sumsqs)
     counts = np.ones(len(each)), each.n, is_huge.any(axis=1)
     terms = np.vstack([counts, each.sums.T, np.where(is_huge, 0, each.sumsqs).T])
-    levels = {
+    return {
         scale: np.add.reduceat(digits, starts, axis=1).T
         for scale, digits in binary_digits(np.ascontiguousarray(terms), DIGIT_BITS)
     }
+
+
+def digits_of(points: PointBatch, slots: np.ndarray) -> Partial:
+    slots, each, starts = _by_slot(points, slots)
+    levels = _digit_sums(each, starts)
     return {
-        "slot": np.tile(slots[order[starts]], len(levels)),
+        "slot": np.tile(slots, len(levels)),
         "scale": np.array([*levels], np.int64).repeat(len(starts)),
         "point_id": np.tile(np.minimum.reduceat(each.ids, starts), len(levels)),
-        "digits": np.array([*levels.values()], np.int64).reshape(-1, len(terms)),
+        "digits": np.array([*levels.values()], np.int64).reshape(-1, _COUNTS + 2 * each.dims),
     }
 
 
@@ -250,9 +291,12 @@ def read_digits(merged: Partial, dims: int) -> Tally:
     totals = np.zeros((len(slots), _COUNTS + 2 * dims))
     with np.errstate(over="ignore"):
         np.add.at(totals, index, np.ldexp(merged["digits"].astype(float), merged["scale"][:, None]))
+    return _as_tally(slots, totals, np.minimum.reduceat(merged["point_id"], starts), dims)
+
+
+def _as_tally(slots: np.ndarray, totals: np.ndarray, first_ids: np.ndarray, dims: int) -> Tally:
     (rows, n, huge), sums = totals[:, :_COUNTS].T, totals[:, _COUNTS:-dims]
     if not np.isfinite(sums).all():
         raise OverflowError("the features of one cluster add up to more than a double can hold")
     sumsqs = np.where(huge[:, None] > 0, np.inf, totals[:, -dims:])
-    first_ids = np.minimum.reduceat(merged["point_id"], starts)
     return Tally(Clusters.of(slots, n, sums, sumsqs, dims), rows.astype(np.int64), first_ids)

@@ -1,17 +1,19 @@
 """A separate model for every group of points, such as every source.
 
-The models are a table keyed by group, and all groups advance together. A round joins that table to
-the blocks of one chunk, routes them, and aggregates by group and cluster. It stores every group's
-new model and decisions, from which one last join labels all points. Each group gets exactly the
-result that it would get alone, and the number of jobs does not grow with the number of groups.
+The models of large groups are a table keyed by group, and all advance together. A round joins that
+table to the blocks of one chunk, routes them, and aggregates by group and cluster. It stores every
+new model and its decisions, from which one last join labels all points. A small group's model is
+far larger than its chunks, so its points are shuffled once instead, and take all rounds there.
+Each group gets exactly the result that it would get alone, and the number of jobs does not grow
+with the number of groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
-from itertools import count
+from functools import lru_cache, partial
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,23 +24,35 @@ from pyspark.sql import functions as F
 from tierfold.functions.records import CLUSTERS, MATRIX, MODEL
 from tierfold.functions.scoring import nearest_centre
 from tierfold.model import PRIMARY, TierCounts
-from tierfold.operators.assign import IN_PRIMARY
+from tierfold.operators import group_passes
+from tierfold.operators.assign import IN_PRIMARY, IN_RETAINED, tier_names
 from tierfold.operators.chunks import SEED_CHUNK, OrderedChunks
 from tierfold.operators.group_passes import GroupPoints, Row, States, derive, in_blocks, totals_of
 from tierfold.operators.group_steps import Start, group_each
-from tierfold.operators.joins import lookup
+from tierfold.operators.joins import lookup, tasks_for
 from tierfold.operators.merge import direct_group_ids
 from tierfold.operators.ordering import with_position
 from tierfold.operators.tally import REJECTED, Points
-from tierfold.plans.fit import primary_or_outlier
+from tierfold.plans.fit import primary_or_outlier, round_log
 from tierfold.plans.params import FitParams
-from tierfold.plans.rounds import Round, SeedGate, advance, close_round, close_seed, finish
+from tierfold.plans.rounds import (
+    Round,
+    SeedGate,
+    advance,
+    close_round,
+    close_seed,
+    finish,
+    seed_round,
+)
 from tierfold.sources.files import scratch_folder, scratch_scope
 from tierfold.sources.tables import SCRATCH_OPTIONS, stage, write_partitioned, write_table
 
 # A group's rejected points come back with its totals if they are at most this many.
 FEW_REJECTED = 3_000
 
+# A group is small if its points fill at most so many blocks. No result depends on it.
+SMALL_BLOCKS = 3
+
 _COUNTS = ", ".join(f"{name} bigint" for name in TierCounts._fields)
 
 # What a round records of a group; the seed round adds its gate, a later one the model ``earlier``.
@@ -49,6 +63,12 @@ _DECIDED = (
 _GATE = f"group_centres {MATRIX}, sparse array<boolean>, primary_centres {MATRIX}"
 _TURN = f"chunk int, points_seen bigint, pending boolean, earlier {MODEL}, {_DECIDED}"
 _PROGRESS = ("total", "step", "chunk", "points_seen")
+_SUMMARY = "tier string, cluster_id bigint, n bigint, sums array<double>, sumsqs array<double>"
+_FITTED = (
+    "members array<struct<point_id bigint, round_no int, tier string, cluster_id bigint>>, "
+    f"rounds array<struct<round_no int, points_seen bigint, {_COUNTS}>>, "
+    f"models array<struct<{_SUMMARY}>>"
+)
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -70,7 +90,52 @@ def fit_per_group(points: DataFrame, key: str, params: FitParams, dims: int) ->
         raise ValueError("a fit per group takes its chunks in point_id order")
     # Wrapped in a struct, a null key joins like any other.
     grouped = points.select(F.struct(key).alias("group"), "point_id", "features")
-    spark, (blocks, extents) = points.sparkSession, _chunked(grouped, params.chunking, dims)
+    is_small = F.count("*") * dims <= SMALL_BLOCKS * group_passes.BLOCK_VALUES
+    kinds = stage(grouped.groupBy("group").agg(is_small.alias("is_small")))
+    groups, small = kinds.agg(F.count("*"), F.count_if("is_small")).first()
+    marked = lookup(grouped, kinds, "group", at_most=groups)
+    fits = _fit_small(marked.where("is_small").drop("is_small"), small, params, dims)
+    if small == groups:
+        return fits
+    others = _fit_large(marked.where("NOT is_small").drop("is_small"), params, dims)
+    return GroupFits(*map(DataFrame.unionByName, fits, others))
+
+
+def _fit_small(grouped: DataFrame, groups: int, params: FitParams, dims: int) -> GroupFits:
+    tasks = tasks_for(grouped.sparkSession, 1 + groups // group_passes.GROUPS_PER_CALL)
+    whole = grouped.repartition(tasks, "group").groupBy("group").agg(F.expr(group_passes.PACKED))
+    fitted = stage(derive(whole, partial(_take_all_rounds, params), _FITTED, dims))
+    members, *others = (fitted.selectExpr("group.*", f"inline({own})") for own in GroupFits._fields)
+    return GroupFits(members.select(members[1], members[0], *members.columns[2:]), *others)
+
+
+def _take_all_rounds(params: FitParams, row: Row) -> dict:
+    points = row.points.in_id_order()[:: -1 if params.chunking.descending else 1]
+    sizes = params.chunking.sizes(len(points))
+    chunks = [points[first:end] for first, end in pairwise(accumulate(sizes, initial=0))]
+    # Micro-clusters that a round has left as they were need not be paired again.
+    taken, group_ids = [seed_round(Points.held(chunks[0]), params)], lru_cache(1)(direct_group_ids)
+    for chunk in chunks[1:]:
+        taken.append(advance(taken[-1].model, Points.held(chunk), params, group_ids))
+    ending = finish(taken[-1].model, (done.moves for done in taken), params.absorb_rule)
+
+    places = (done.place(chunk.vectors) for done, chunk in zip(taken, chunks))
+    *_, tier, holder = map(np.concatenate, zip(*places))
+    minor = tier != IN_PRIMARY
+    ends = ending.holder_id.searchsorted(holder[minor])
+    tier[minor], holder[minor] = ending.tier[ends], ending.cluster_id[ends]
+    members = {
+        "point_id": np.ascontiguousarray(points.ids),
+        "round_no": 1 + np.arange(len(sizes)).repeat(sizes),
+        "tier": tier_names(tier),
+        "cluster_id": pa.array(holder, mask=tier == IN_RETAINED),
+    }
+    log = round_log([done.model.counts for done in (*taken[:-1], ending)], sizes)
+    return {"members": pa.table(members), "rounds": log, "models": ending.model.to_arrow()}
+
+
+def _fit_large(grouped: DataFrame, params: FitParams, dims: int) -> GroupFits:
+    spark, (blocks, extents) = grouped.sparkSession, _chunked(grouped, params.chunking, dims)
     folder, numbers = scratch_folder(spark), count()
 
     def store(rows: DataFrame) -> DataFrame:
@@ -225,9 +290,8 @@ def _results(
     """Finish every model, and place every point by the decisions of its own round."""
     moves = history.groupBy("group").agg(F.expr("flatten(collect_list(moves)) AS moves"))
     last = history.where("points_seen = total").select("group", "chunk", "points_seen", "model")
-    summary = "tier string, cluster_id bigint, n bigint, sums array<double>, sumsqs array<double>"
     end = "holder_id bigint, tier string, cluster_id bigint"
-    schema = f"{_COUNTS}, ends array<struct<{end}>>, summaries array<struct<{summary}>>"
+    schema = f"{_COUNTS}, ends array<struct<{end}>>, summaries array<struct<{_SUMMARY}>>"
     endings = derive(last.join(moves, "group"), partial(_finish, params), schema, dims)
     endings = stage(endings.drop("model", "moves"))
 

@@ -86,9 +86,11 @@ class Round:
         routed_tier, routed_id = self.gate.route(vectors)
         tier, holder = routed_tier.copy(), routed_id.copy()
         pooled, minor = routed_tier == IN_RETAINED, routed_tier != IN_PRIMARY
-        holder[pooled] = self.pool_ids[nearest_centre(vectors[pooled], self.pool_centres)]
-        holder[minor] = self.follow(holder[minor])
-        tier[minor] = np.where(np.isin(holder[minor], self.model.micro.ids), IN_MICRO, IN_RETAINED)
+        if minor.any():
+            holder[pooled] = self.pool_ids[nearest_centre(vectors[pooled], self.pool_centres)]
+            holder[minor] = self.follow(holder[minor])
+            is_micro = np.isin(holder[minor], self.model.micro.ids, kind="sort")
+            tier[minor] = np.where(is_micro, IN_MICRO, IN_RETAINED)
         return Places(routed_tier, routed_id, tier, holder)
 
     def follow(self, ids: np.ndarray) -> np.ndarray:
@@ -144,10 +146,17 @@ def advance(model: Model, chunk: Points, params: FitParams, group: GroupIds) ->
     """Route a chunk, add what was accepted, compress the retained points, merge micro-clusters."""
     accepted, rejected = chunk.split(params.router(model).slots)
     waiting = rejected.plus(model.retained)
-    pool = params.kmeans.group(waiting, params.pool_groups(waiting.rows))
+    k = params.pool_groups(waiting.rows)
+    pool = params.kmeans.group(waiting, k) if k > 1 else _all_together(waiting)
     return close_round(model, accepted.clusters, pool, params, group)
 
 
+def _all_together(points: Points) -> Grouping:
+    """One group, for which any k-means needs neither a start nor a second step."""
+    totals = points.tally(lambda vectors: np.zeros(len(vectors), np.int64))
+    return Grouping(totals.clusters.centroids, totals.clusters, totals.first_ids)
+
+
 def close_round(
     model: Model, accepted: Clusters, pool: Grouping, params: FitParams, group: GroupIds
 ) -> Round:
