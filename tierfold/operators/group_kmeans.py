@@ -1,8 +1,8 @@
 """k-means within every group of a table, such as every source, for all groups at once.
 
-The centres are a table keyed by group. A step joins them to the points, salted where a group is
-hot, and aggregates by group and cluster. Groups that have settled take no further part, and nothing
-about any group reaches the driver.
+The centres are a table keyed by group. A step joins them to the points, which lie in blocks of
+bounded size, and aggregates by group and cluster. Groups that have settled take no further part,
+and nothing about any group reaches the driver.
 """
 
 from __future__ import annotations
@@ -10,15 +10,18 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfold.functions.arrays import to_lists
+from tierfold.functions.arrays import may_overflow, to_lists
 from tierfold.functions.centres import choose_centres
-from tierfold.functions.vectors import each_dim, sum_dims, sum_vectors, uniform_hash, unsigned_zeros
+from tierfold.functions.scoring import nearest_centre
+from tierfold.functions.vectors import each_dim, sum_vectors, uniform_hash, unsigned_zeros
 from tierfold.model import PointBatch
-from tierfold.operators.joins import lookup, tasks_for
+from tierfold.operators.group_passes import Row, derive, in_blocks
+from tierfold.operators.joins import having_keys, lookup, tasks_for
 from tierfold.operators.kmeans import MAX_STEPS, NotSettledError
 from tierfold.sources.tables import stage
 
@@ -26,6 +29,13 @@ from tierfold.sources.tables import stage
 ROWS_PER_CENTRE = 50
 TRIES = 4
 
+# What a block adds to a cluster, with the squared ``gap`` and ``features`` of its farthest point.
+_PARTIALS = (
+    "partials array<struct<number int, n bigint, moved bigint, sums array<double>, "
+    "gap double, features array<double>>>"
+)
+_LABELS = "labels array<struct<point_id bigint, cluster_id bigint>>"
+
 
 class GroupKMeans(NamedTuple):
     """``labels`` has each point's ``cluster_id`` and its group's ``k``; ``centres`` the means."""
@@ -47,15 +57,22 @@ def kmeans_per_group(
     # Wrapped in a struct, a null key joins like any other.
     vector = unsigned_zeros("features", dims).alias("features")
     grouped = points.select(F.struct(key).alias("group"), "point_id", vector)
-    first_id, weight = F.min("point_id").alias("point_id"), F.count("*").alias("point_weight")
-    vectors = stage(grouped.groupBy("group", "features").agg(first_id, weight))
-
-    groups, width = vectors.select("group").distinct().count(), 2 * k * dims
+    totals = stage(grouped.groupBy("group").agg(F.count("*").alias("total")))
+    groups, width = totals.count(), 2 * k * dims
+    sized = lookup(grouped, totals, "group", at_most=groups)
+    blocks = stage(in_blocks(sized, "total", dims).drop("blocks"))
+
+    point_id = F.col("point_id").cast(grouped.schema["point_id"].dataType)
+    copies = blocks.selectExpr("group", "inline(points)").groupBy("group", "features")
+    vectors = copies.agg(F.min(point_id).alias("point_id"), F.count("*").alias("point_weight"))
     moving, left, settled = stage(_starts(vectors, groups, k, dims, seed)), groups, []
+    active, active_groups = blocks, groups
     while left or not settled:
         if len(settled) == MAX_STEPS:
             raise NotSettledError(f"{left} groups have not settled after {MAX_STEPS} steps")
-        joined = lookup(vectors, moving.drop("sizes"), "group", at_most=left, width=width)
+        if 2 * left < active_groups:
+            active, active_groups = stage(having_keys(active, moving[["group"]], left)), left
+        joined = lookup(active, moving.drop("sizes"), "group", at_most=left, width=width)
         stepped = stage(moving.join(_step(joined.where("k IS NOT NULL"), dims), "group"))
         is_settled = F.expr(f"nvl(moved <= {tolerance}D * total, false)")
         settled.append(stepped.where(is_settled).select(*moving.columns))
@@ -63,11 +80,11 @@ def kmeans_per_group(
         left = moving.count()
 
     fitted = stage(reduce(DataFrame.union, settled))
-    labelled = lookup(grouped, fitted["group", "k", "before"], "group", at_most=groups, width=width)
-    nearest = f"bigint({_nearest('before', dims)}.number) AS cluster_id"
+    joined = lookup(blocks, fitted["group", "k", "before"], "group", at_most=groups, width=width)
+    labelled = derive(joined, _labels, _LABELS, dims).selectExpr("group", "k", "inline(labels)")
     centres = fitted.selectExpr("group", "sizes", "posexplode(centres) AS (number, centre)")
     return GroupKMeans(
-        labelled.selectExpr("point_id", "group.*", "k", nearest),
+        labelled.select(point_id, "group.*", "k", "cluster_id"),
         centres.selectExpr("group.*", "bigint(number) cluster_id", "sizes[number] AS n", "centre"),
     )
 
@@ -96,28 +113,35 @@ def _starts(vectors: DataFrame, groups: int, k: int, dims: int, seed: int) -> Da
     )
 
 
-def _nearest(centres: str, dims: int) -> str:
-    """SQL for the squared ``gap`` to the nearest centre and its ``number``, ties to the lowest."""
-    gap = sum_dims("(features[{j}] - c[{j}]) * (features[{j}] - c[{j}])", dims)
-    return f"array_min(transform({centres}, (c, i) -> named_struct('gap', {gap}, 'number', i)))"
+def _labels(block: Row) -> dict:
+    numbers = nearest_centre(block.points.vectors, block.before)
+    return {"labels": pa.table({"point_id": block.points.ids, "cluster_id": numbers})}
+
+
+@may_overflow
+def _partials(block: Row) -> dict:
+    index = nearest_centre(block.points.vectors, block.centres)
+    order = index.argsort(kind="stable")
+    index, vectors = index[order], block.points.vectors[order]
+    numbers, starts, counts = np.unique(index, return_index=True, return_counts=True)
+    moved = pa.nulls(len(numbers), pa.int64())
+    if block.before is not None:
+        moved = np.add.reduceat(nearest_centre(vectors, block.before) != index, starts, dtype=int)
+
+    gaps = sum(np.square(vectors - block.centres[index]).T)
+    far = np.flatnonzero(~(gaps < np.maximum.reduceat(gaps, starts).repeat(counts)))
+    far = far[np.lexsort([*vectors[far].T[::-1], index[far]])]
+    far = far[index[far].searchsorted(numbers, side="right") - 1]
+    totals = {"n": counts, "moved": moved, "sums": to_lists(np.add.reduceat(vectors, starts))}
+    farthest = {"gap": gaps[far], "features": to_lists(vectors[far])}
+    return {"partials": pa.table({"number": numbers, **totals, **farthest})}
 
 
 def _step(joined: DataFrame, dims: int) -> DataFrame:
     """Per group: its non-empty ``clusters``, and how many points ``moved`` since ``before``."""
-    placed = joined.selectExpr(
-        "group",
-        "features",
-        "point_weight",
-        f"{_nearest('before', dims)}.number AS earlier",
-        f"inline(array({_nearest('centres', dims)}))",
-    )
-    aggregates = (
-        "sum(point_weight) AS n",
-        "sum(point_weight * int(number != earlier)) AS moved",
-        "max(struct(gap, features)) AS farthest",
-    )
-    term = "point_weight * features[{j}]"
-    totals = sum_vectors(placed, ["group", "number"], dims, *map(F.expr, aggregates), sums=term)
+    partials = derive(joined, _partials, _PARTIALS, dims).selectExpr("group", "inline(partials)")
+    added = "sum(n) AS n", "sum(moved) AS moved", "max(struct(gap, features)) AS farthest"
+    totals = sum_vectors(partials, ["group", "number"], dims, *map(F.expr, added), sums="sums[{j}]")
     cluster = f"struct(number, n, {each_dim('sums[{j}] / n', dims)} AS mean, farthest)"
     return totals.groupBy("group").agg(
         F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
