@@ -20,7 +20,14 @@ from tests.llm.support import (
 from tests.support import rows, running
 from tierfold.llm import queries
 from tierfold.llm.batches import PIECE_BYTES
-from tierfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches, passages_between
+from tierfold.llm.chaining import (
+    GAP_COST,
+    Match,
+    _distance,
+    align_chain,
+    chain_matches,
+    passages_between,
+)
 from tierfold.llm.passages import Repeats, _cut_excerpts, find_passages, remove_passages
 from tierfold.llm.screening import Tiles
 from tierfold.llm.shared_seeds import shared_regions
@@ -213,6 +220,27 @@ def test_a_tile_finds_what_full_alignment_does(seed):
         assert edit_distance(*pair) <= edits <= (end - start) / 5
 
 
+def test_sources_of_a_stutter_that_is_already_found_are_not_chained(monkeypatch):
+    chained = []
+
+    def counting(*arguments):
+        chained.append(arguments)
+        return passages_between(*arguments)
+
+    monkeypatch.setattr("tierfold.llm.screening.passages_between", counting)
+    # Made-up junk: every source has the first two runs, and only the last has the third.
+    common, rare = ["the"] * 80 + ["of"] * 80, ["zither"] * 80
+    tile = tile_of([common] * 200 + [common + rare], common + rare, np.uint32)
+    found = [row[1:4] for row in Tiles(tile, np.uint32, Repeats()).passages()]
+    assert found == [(0, 0, 160), (200, 0, 240)] and len(chained) <= 4
+
+
+@given(st.text("abc", max_size=80), st.text("abcd", max_size=80), st.integers(0, 60))
+def test_a_gap_costs_its_edit_distance_up_to_a_limit(left, right, most):
+    edits = edit_distance(left, right)
+    assert _distance(left, right, most) == (edits if edits <= most else max(len(left), len(right)))
+
+
 def test_shared_seeds_do_not_depend_on_lots_and_lone_ones_are_dropped(spark, monkeypatch):
     passage, line = prose(60, "passage"), prose(8, "line")
     texts = [say(line, prose(300, n), passage * (n % 3 == 1)) for n in range(30)] + ["", "a b"]
