@@ -332,6 +332,13 @@ def test_labels_can_be_fitted_and_scored_again_with_their_other_columns(spark, a
     assert predict(first.labels, first.model.primary).dtypes == first.labels.dtypes
 
 
+def test_chunks_are_found_without_an_interpreted_function(spark, capsys):
+    chunked, _ = OrderedChunks().cut(points_frame(spark, [[i] for i in range(250)]))
+    chunked.explain(extended=True)
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert list(frame(chunked, "point_id").chunk + 1) == expected_rounds(250)
+
+
 def test_ids_that_cannot_be_cut_into_chunks_are_refused(spark):
     points = points_frame(spark, [[i] for i in range(90)], [7] * 30 + list(range(10, 70)))
     with pytest.raises(ValueError, match="must be unique"):

@@ -85,8 +85,7 @@ class OrderedChunks:
             sizes = self.sizes(total)
             places = [total - 1 - at if self.descending else at for at in accumulate(sizes[:-1])]
             first_ids = _ids_at(ids, np.array(places), low, high) if places else []
-        search = _binary_search(first_ids, "<=" if self.descending else ">=")
-        return points.selectExpr("*", once(search, "chunk")), sizes
+        return _with_chunk(points, first_ids, "<=" if self.descending else ">="), sizes
 
 
 @dataclass(frozen=True)
@@ -118,12 +117,17 @@ def _ids_at(ids: DataFrame, places: np.ndarray, low: int, high: int) -> list[int
         places, shift = places - skipped.cumsum()[holding], max(0, shift - RANGE_BITS)
 
 
-def _binary_search(first_ids: Sequence[int], reached: str) -> str:
-    """SQL for how many of the sorted ``first_ids`` a point has reached."""
+def _with_chunk(points: DataFrame, first_ids: Sequence[int], reached: str) -> DataFrame:
+    """Add ``chunk``: how many of the sorted ``first_ids`` a point has reached.
+
+    Each step of the binary search is a projection, which unlike a lambda function is compiled.
+    """
     ids = f"CAST(array({', '.join(map(str, first_ids))}) AS array<bigint>)"
-    steps = ", ".join(str(1 << bit) for bit in range(len(first_ids).bit_length(), -1, -1))
-    advance = f"if(point_id {reached} get({ids}, found + step - 1), found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
+    rows = points.withColumn("_found", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(first_ids).bit_length()))):
+        has_reached = f"point_id {reached} get({ids}, _found + {step - 1})"
+        rows = rows.withColumn("_found", F.expr(f"_found + if({has_reached}, {step}, 0)"))
+    return rows.selectExpr("*", once("_found", "chunk")).drop("_found")
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,8 @@ class Points:
         def ranked(batch: PointBatch) -> Partial:
             ranks = rank(batch)
             columns = {"point_id": batch.ids, "features": batch.vectors, "weight": batch.weights}
-            return _take({"rank": ranks, **columns}, ranks < np.inf)
+            worst = np.partition(ranks, limit)[limit] if limit < len(ranks) else np.inf
+            return _take({"rank": ranks, **columns}, (ranks < np.inf) & ~(ranks > worst))
 
         found = self._pass(ranked, limit)
         return PointBatch(found["point_id"], found["features"], found["weight"])
