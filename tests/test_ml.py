@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 import tierfold
 from tests import support
@@ -69,3 +70,16 @@ def test_invalid_vectors_are_not_fitted_and_get_null(spark):
     assert {row.cluster_id for row in fitted[:20]} == {0, 1}
     assert [row[1:] for row in fitted[20:]] == [(None, None, None)] * 3
     assert [*unseen.features, unseen.cluster_id] == pytest.approx([2, 2, 0, -1])
+
+
+def test_an_earlier_stage_runs_once_per_row_and_scan(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def featurize(number):
+        calls.add(1)
+        return [float(number % 2), float(number % 5)]
+
+    points = spark.range(100).select(F.col("id").alias("point_id"), featurize("id").alias("made"))
+    stage = TieredClustering(k=2, dims=2, featuresCol="made", seedFraction=0.5, chunkFraction=0.5)
+    assert len(stage.fit(points).model.primary) == 2 and calls.value == 2 * 100

@@ -122,9 +122,10 @@ class TieredClustering(_Clustering, ml.Estimator):
 
     def _fit(self, dataset: DataFrame) -> TieredClusteringModel:
         value = self.getOrDefault
+        # Filters are not pushed below a generator, where they would repeat the earlier stages.
         points = dataset.select(
             F.col(value("idCol")).cast("long").alias("point_id"),
-            _as_array(dataset, self.getFeaturesCol()).alias("features"),
+            F.explode(F.array(_as_array(dataset, self.getFeaturesCol()))).alias("features"),
         )
         params = FitParams(
             value("k"),
