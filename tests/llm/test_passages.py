@@ -19,6 +19,7 @@ from tests.llm.support import (
 )
 from tests.support import rows, running
 from tierfold.llm import queries
+from tierfold.llm.bands import extend_matches
 from tierfold.llm.batches import PIECE_BYTES
 from tierfold.llm.chaining import (
     GAP_COST,
@@ -31,6 +32,7 @@ from tierfold.llm.chaining import (
 from tierfold.llm.passages import Repeats, _cut_excerpts, find_passages, remove_passages
 from tierfold.llm.screening import Tiles
 from tierfold.llm.shared_seeds import shared_regions
+from tierfold.llm.word_runs import WordRuns
 
 
 def edit_distance(left, right):
@@ -235,6 +237,58 @@ def test_sources_of_a_stutter_that_is_already_found_are_not_chained(monkeypatch)
     assert found == [(0, 0, 160), (200, 0, 240)] and len(chained) <= 4
 
 
+@pytest.fixture
+def extended(monkeypatch):
+    """The numbers of matches that tiles hand to the banded alignment."""
+    counts = []
+
+    def counting(words, matches, *limits):
+        counts.append(matches.shape[1])
+        return extend_matches(words, matches, *limits)
+
+    monkeypatch.setattr("tierfold.llm.screening.extend_matches", counting)
+    return counts
+
+
+def stutters(names, times):
+    """Made-up junk that says each name so many times."""
+    return [name for name in names for _ in range(times)]
+
+
+@pytest.mark.parametrize("source", [stutters("xyaz", 31), stutters("axyc", 25)])
+def test_stutters_too_short_for_a_passage_are_not_aligned(extended, source):
+    tile = tile_of([source] * 50, stutters("abcd", 300), np.uint8)
+    assert len(Tiles(tile, np.uint8, Repeats()).with_passages()) == 0
+    assert sum(extended) == 0
+
+
+def test_one_passage_settles_a_pair_in_screening(extended):
+    tile = tile_of([stutters("abcdefgh", 10)], stutters("abcdefgh", 11), np.uint8)
+    assert len(Tiles(tile, np.uint8, Repeats()).with_passages()) == 2
+    assert sum(extended) == 1
+
+
+def test_words_that_are_already_found_are_not_aligned_again(extended):
+    passage = prose(60, "passage")
+    tile = tile_of([passage] * 200, passage, np.uint32)
+    assert [*Tiles(tile, np.uint32, Repeats()).passages()] == [(200, 0, 0, 60, 0, 60, 0)]
+    assert sum(extended) <= 3
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_counting_words_keeps_every_pair_with_a_passage(seed):
+    rng = random.Random(seed)
+    passage = stutter(rng, 20)[:50] if seed % 2 else prose(50, seed)
+    fewest = [passage[:20] + passage[30:], passage[:20] + ["new"] * 10 + passage[30:]]
+    texts = [passage, [], *fewest, *(reworded(passage, rng.randint(1, 10), rng) for _ in range(3))]
+    words = np.unique(sum(texts, []), return_inverse=True)[1].astype(np.uint32)
+    runs = WordRuns(words, np.array([len(own) for own in texts]), Repeats())
+    pairs = np.indices([len(texts)] * 2).reshape(2, -1)
+    kept = runs.with_enough_matches(runs.with_enough_matches(pairs, True), False).T.tolist()
+    assert all([a, b] in kept for a, b in pairs.T.tolist() if repeated_words(texts[a], texts[b]))
+    assert [0, 2] in kept and [0, 1] not in kept
+
+
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80), st.integers(0, 60))
 def test_a_gap_costs_its_edit_distance_up_to_a_limit(left, right, most):
     edits = edit_distance(left, right)
