@@ -48,6 +48,31 @@ def test_a_summary_that_overflows_breaks_nothing(spark):
     assert pairs_of(spark, clusters, TightUnion()) == [(0, 1), (0, 3), (1, 3), (2, 3)]
 
 
+def test_a_few_large_clusters_do_not_multiply_the_boxes_of_small_ones(spark):
+    small = clusters_at([[1000.0 * number] for number in range(50)], n=2)
+    # Three tight clusters of different sizes, and one that is too wide for any partner.
+    n, variances = np.array([100, 1000, 10000, 1000]), np.array([1, 1, 1, 900])
+    clusters = small + Clusters.of(range(50, 54), n, 0 * n, n * variances, dims=1)
+    boxes = TightUnion().grid(spark.createDataFrame(clusters.to_arrow()), 1).boxes
+    assert boxes.where("a_id < 50").select("a_id", "band").distinct().count() == 50
+    linked = np.triu(TightUnion().linked(clusters[:, None], clusters, 1), 1)
+    assert pairs_of(spark, clusters, TightUnion()) == [*map(tuple, np.argwhere(linked).tolist())]
+
+
+def test_the_join_for_tight_unions_holds_the_exact_test_once_and_no_centres(spark, capsys):
+    linked_pairs(summaries_frame(spark, [[-1, 1], [2, 4]]), 1, TightUnion()).explain("formatted")
+    lines = capsys.readouterr().out.splitlines()
+    (condition,) = (line for line in lines if line.startswith("Join condition"))
+    assert condition.count("transform(") == 1 and "centre" not in condition
+
+
+@pytest.mark.parametrize(("max_sigma", "expected"), [(0, []), (20, [(0, 1), (0, 2), (1, 2)])])
+def test_equal_clusters_pair_once_unless_an_id_is_null(spark, max_sigma, expected):
+    table = [(number, 2, [2.0], [2.0]) for number in (0, 1, 2, None)]
+    summaries = spark.createDataFrame(table, SCHEMAS["run_clusters"])
+    assert rows(linked_pairs(summaries, 1, TightUnion(max_sigma)).select("a", "b")) == expected
+
+
 @pytest.mark.parametrize("link", [WithinSigmas(), WithinDistance(), TightUnion(60)])
 @pytest.mark.parametrize("dims", [2, 40])
 def test_grid_finds_what_comparing_all_pairs_finds(spark, link, dims):

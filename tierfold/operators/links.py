pooled_merge_candidates: send fewer, narrower boxes into the pair join

Symptom: Ten times the clusters took 17 times the CPU and turned 0.4 MB of shuffle into 67 MB.
Evidence: Every cluster had a box in every size band, also where it could claim no partner (444,000 box cells for 49,520 clusters), and the join, whose condition held the interpreted exact test twice, took 11 of 16 CPU seconds.
Fix: A cluster gets a box only in bands where it outweighs someone, centres stay out of the join, and the exact test occurs once, behind a compiled one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 312 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 177 -> 73 MB; at 6 GB of input CPU 21274 -> 1152 s, shuffle 7.39 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 196 -> 19 s, peak JVM execution memory of a task 168 -> 151 MB; with hot keys, at 1 GB of input CPU 926 -> 321 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 177 -> 73 MB.

@@ -1,8 +1,9 @@
 """Tests that decide whether two micro-clusters belong together.
 
 Each test lays sound summaries out for the grid join (``grid``), says in SQL when the box of side
-``x`` is sure to find a linked side ``y`` (``claims``), names what is reported about a pair that
-side ``a`` has found (``measures``), and decides the same for the arrays of a model (``linked``).
+``x`` is sure to find a linked side ``y`` (``claims``), and decides the same for the arrays of a
+model (``linked``). Of a pair that side ``a`` has found, it says whether side ``b`` finds it too
+(``claims_back``), and names what is reported (``measures``).
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierfold.functions.vectors import all_dims, each_dim, once, sum_dims
 from tierfold.model import Clusters
 from tierfold.operators.grid import Grid, as_probes
 from tierfold.operators.summaries import CENTROID, sigma_of, with_moments
 
+# SQL for dimension {j} of the union of sides ``a`` and ``b``.
+_POOLED_MEAN = "(a_sums[{j}] + b_sums[{j}]) / (a_n + b_n)"
+_POOLED_VARIANCE = f"(a_sumsqs[{{j}}] + b_sumsqs[{{j}}]) / (a_n + b_n) - pow({_POOLED_MEAN}, 2)"
+
 
 def mahalanobis_distance(x: str, y: str, dims: int) -> str:
     """SQL for the distance between the centres of two sides, in the sigmas of side ``x``."""
@@ -54,6 +60,9 @@ class WithinSigmas:
         gap = f"abs({x}_centre[{{j}}] - {y}_centre[{{j}}])"
         return all_dims(f"{gap} <= {self.limit}D * {x}_sigma[{{j}}]", dims)
 
+    def claims_back(self, dims: int) -> str:
+        return self.claims("b", "a", dims)
+
     def measures(self, dims: int) -> dict[str, str]:
         """Whether the lower and the higher id serve. The higher finds a pair only on its own."""
         return {"by_a": "a_id < b_id", "by_b": f"a_id > b_id OR {self.claims('b', 'a', dims)}"}
@@ -75,6 +84,9 @@ class WithinDistance:
     def claims(self, x: str, y: str, dims: int) -> str:
         return f"({mahalanobis_distance(x, y, dims)} < {self.factor * math.sqrt(dims)}D)"
 
+    def claims_back(self, dims: int) -> str:
+        return self.claims("b", "a", dims)
+
     def measures(self, dims: int) -> dict[str, str]:
         by_a, by_b = mahalanobis_distance("a", "b", dims), mahalanobis_distance("b", "a", dims)
         return {"distance": f"least({by_a}, {by_b})"}
@@ -99,8 +111,10 @@ class TightUnion:
 
         With ``room = max_sigma^2 - variance``, a tight union needs, in every dimension,
         ``gap^2 <= (n_a + n_b) * (room_a / n_b + room_b / n_a)``. The cluster with the larger
-        ``n * room`` can bound both terms by itself, given a least size of its partner. Partners
-        are therefore banded by size, and a cluster has one box per band.
+        weight ``n * room`` can bound both terms by itself, given a least size of its partner.
+        Partners are therefore banded by size, and a cluster has one box per band in which it
+        outweighs someone. A loose cluster is banded as if it were as small as it is light, or
+        a single one would give everybody a box in its band.
         """
         # The small terms cover rounding in the exact test.
         variance = "a_sumsqs[{j}] / a_n - 1.000000000001D * pow(a_centre[{j}], 2)"
@@ -108,24 +122,34 @@ class TightUnion:
         centre = once(each_dim(CENTROID, dims), "a_centre")
         own = ["cluster_id AS a_id", "n AS a_n", "sums AS a_sums", "sumsqs AS a_sumsqs", centre]
         clusters = summaries.selectExpr(*own).selectExpr("*", once(room, "a_room"))
-        probes = as_probes(clusters, band="int(log(8, a_n))")
-        # At most 21 rows, one for each power of 8 in a 64-bit count.
-        bands = probes.groupBy("band").min("b_n").collect() or [(0, 1)]
-        partners = ", ".join(f"struct({band} AS band, {least}L AS least)" for band, least in bands)
+        size = f"a_n * least(1, try_divide(a_room, {self.max_sigma**2}D))"
+        probes = as_probes(clusters, band=f"int(log(8, greatest(1, {size})))")
+        # At most 22 rows, one for each power of 8 in a 64-bit count.
+        bands = probes.groupBy("band").agg(F.min("b_n"), F.expr("min(b_n * b_room)")).collect()
+        partners = ", ".join(
+            f"struct({band} AS band, {least}L AS least, double('{lightest}') AS lightest)"
+            for band, least, lightest in bands or [(0, 1, 0.0)]
+        )
         reach = f"array_repeat(sqrt(2 * a_room * (1 + a_n / least)), {dims}) AS reach"
-        boxes = clusters.where("a_room >= 0").selectExpr("*", f"inline(array({partners}))")
+        boxes = (
+            clusters.where("a_room >= 0")
+            .selectExpr("*", f"inline(array({partners}))")
+            .where("a_n * a_room >= lightest")
+        )
         return Grid(boxes.selectExpr("*", reach), probes, dims, width=4 + 3 * dims)
 
     def claims(self, x: str, y: str, dims: int) -> str:
-        # The bound that the boxes rest on is implied by the exact test, and much cheaper.
-        bound = f"2 * {x}_room * (1 + {x}_n / {y}_n)"
-        near = all_dims(f"pow(a_centre[{{j}}] - b_centre[{{j}}], 2) <= {bound}", min(dims, 4))
+        # The exact test is interpreted. This one is compiled, and stops at a wide dimension.
+        near = all_dims(f"{_POOLED_VARIANCE} <= {self.max_sigma**2 * 1.000001}D", min(dims, 8))
         tight = f"{self.measures(dims)['max_sigma']} <= {self.max_sigma}D"
         return f"({x}_n * {x}_room >= {y}_n * {y}_room AND {near} AND {tight})"
 
+    def claims_back(self, dims: int) -> str:
+        """Only the weights. Spark would compute a test that occurs twice for every candidate."""
+        return "(b_n * b_room >= a_n * a_room)"
+
     def measures(self, dims: int) -> dict[str, str]:
-        mean = "(total + b_sums[j]) / (a_n + b_n)"
-        sigma = sigma_of(f"(a_sumsqs[j] + b_sumsqs[j]) / (a_n + b_n) - pow({mean}, 2)")
+        sigma = sigma_of(_POOLED_VARIANCE.format(j="j"))
         sigmas = f"transform(a_sums, (total, j) -> {sigma})"
         return {"n": "a_n + b_n", "max_sigma": f"array_max({sigmas})"}
 

@@ -24,9 +24,9 @@ MAX_DIRECT_CLUSTERS = 8_192
 
 def linked_pairs(summaries: DataFrame, dims: int, link: Link = MERGE_LINK) -> DataFrame:
     """Every linked pair once, as ids ``a < b`` with the test's measures."""
-    found, mirrored = link.claims("a", "b", dims), link.claims("b", "a", dims)
+    found, mirrored = link.claims("a", "b", dims), link.claims_back(dims)
     candidates = link.grid(summaries, dims).candidates()
-    pairs = candidates.where(f"{found} AND (a_id < b_id OR NOT {mirrored})")
+    pairs = candidates.where(f"(a_id < b_id OR NOT {mirrored}) AND {found}")
     measures = [f"{sql} AS {name}" for name, sql in link.measures(dims).items()]
     return pairs.selectExpr("least(a_id, b_id) AS a", "greatest(a_id, b_id) AS b", *measures)
 
