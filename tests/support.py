@@ -85,6 +85,18 @@ def arrivals_frame(spark, records):
     return spark.createDataFrame(table, tables.SCHEMAS["point_arrivals"]).coalesce(1)
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read from their source."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def clusters_at(centroids, sigmas=1.0, n=4):
     centroids = np.array(centroids, float)
     size, dims = centroids.shape

@@ -191,6 +191,24 @@ def test_a_correction_leaves_no_trace_of_a_huge_reading(spark, out):
     assert [len(support.stored(v.folder, "readings")) for v in job.state.history] == [4, 3]
 
 
+def test_corrections_read_a_micro_batch_once_and_keep_odd_rows(spark, out):
+    first, second = [(1, 7, 0.5), (1, 7, 1.0), (1, None, 2.0)], [(2, 7, 100.0), (2, None, 0.25)]
+    records = [*first, *second, (2, 8, None)]
+    arrivals, reads = support.counting_reads(readings(spark, records))
+    job = CorrectionStream(spark, out, support.clusters_at([[0], [100]]))
+    job.process(arrivals, epoch=0)
+    job.close()
+    # A reading without an id corrects none of an earlier batch.
+    assert support.rows(job.history().where("cluster_id >= 0").drop("sumsqs")) == [
+        (1, 0, 2, 0, 2, [3.0]),
+        (1, 1, 0, 0, 0, [0.0]),
+        (2, 0, 1, 1, 2, [2.25]),
+        (2, 1, 1, 0, 1, [100.0]),
+    ]
+    assert job.quarantine().count() == 1
+    assert reads.value == len(records)
+
+
 def test_a_stream_goes_on_without_its_obsolete_folders(spark, awkward_dir, out):
     def clear(job):
         for folder in job.obsolete():

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import StorageLevel
 
 from tests import support
 from tests.support import arrivals_frame, clusters_at, rows, running
@@ -68,6 +69,21 @@ def test_borders_repeats_stragglers_and_a_crash(spark, out):
     assert rows(job.quarantine().select("reason")) == [("future_time",), ("no_time",)]
 
 
+def test_a_micro_batch_is_read_once_and_odd_rows_are_accounted_for(spark, out):
+    noon = datetime(2020, 1, 1, 12)
+    twice, without_id = (1, 1, 1, noon, 1.0), [(2, 1, None, noon, 2.0), (3, 1, None, noon, 4.0)]
+    late, invalid = (4, 2, 2, noon - HOUR, 8.0), (5, 2, 3, noon, None)
+    records = [twice, twice, *without_id, late, late, invalid, (6, 3, 4, noon, 16.0)]
+    arrivals, reads = support.counting_reads(arrivals_frame(spark, records))
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        job = WindowStream(spark, out, clusters_at([[0]], 1000), SHAPE)
+        job.process(arrivals, epoch=0)
+    assert rows(job.windows().select("n", "sums")) == [(2, [3.0])] * 2
+    assert rows(job.too_late().select("delivery_id")) == [(4,), (4,)]
+    assert rows(job.quarantine().select("delivery_id")) == [(5,)]
+    assert reads.value == len(records) and arrivals.storageLevel == StorageLevel.NONE
+
+
 @pytest.mark.parametrize("shape", [{"slide": 25 * HOUR}, {"patience": -HOUR}, {"patience": TICK}])
 def test_impossible_windows_are_refused(shape):
     with pytest.raises(ValueError):

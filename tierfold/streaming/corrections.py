@@ -10,7 +10,7 @@ from tierfold.operators import retraction
 from tierfold.operators.assign import predict
 from tierfold.operators.summaries import add_summaries
 from tierfold.operators.validation import last_per_key
-from tierfold.sources.tables import stage
+from tierfold.sources.tables import kept_on_disk, stage
 from tierfold.sources.upserts import AppendLog
 from tierfold.sources.versions import Version
 from tierfold.streaming.intake import DELIVERY_ORDER, Admitted, ArrivalJob
@@ -45,7 +45,8 @@ class CorrectionStream(ArrivalJob):
     def handle(self, admitted: Admitted) -> None:
         for batch_no, _, batch in admitted.batches():
             if not self.state.find(batch.tag):
-                changes = stage(self._changes(batch.points))
+                with kept_on_disk(batch.points):
+                    changes = stage(self._changes(batch.points))
                 if not changes.isEmpty():
                     self._apply(batch_no, batch.tag, changes)
 
@@ -61,6 +62,11 @@ class CorrectionStream(ArrivalJob):
         """Those of the ledger, compacted readings, and the sums before the last two."""
         return [*super().obsolete(), *self.readings.obsolete(), *self.state.obsolete("sums")]
 
+    def _admit(self, arrivals: DataFrame, tag: str, is_last: bool) -> None:
+        # Every action on a micro-batch would read all its rows and columns from the source again.
+        with kept_on_disk(arrivals):
+            super()._admit(arrivals, tag, is_last)
+
     def _record(self, ready: DataFrame, notes: dict, **tables: DataFrame) -> Version:
         return self.ledger.commit(notes, points=predict(ready, self.primary), **tables)
 
@@ -82,7 +88,7 @@ class CorrectionStream(ArrivalJob):
             .select("moved", "sign", "reading.cluster_id", "reading.features")
         )
         before = self.state.table("sums") if self.state.latest else None
-        sums = retraction.post(before, signed, ["cluster_id"])
+        sums = stage(retraction.post(before, signed, ["cluster_id"]))
 
         ids = F.lit([*self.primary.ids.tolist(), OUTLIER])
         clusters = self.spark.range(0, 1, 1, 1).select(F.explode(ids).alias("cluster_id"))

@@ -18,7 +18,7 @@ from tierfold.operators.assign import predict
 from tierfold.operators.summaries import summarize
 from tierfold.operators.validation import first_per_key, with_defect
 from tierfold.sources import files
-from tierfold.sources.tables import SUMMARY_SCHEMA, table_path, write_table
+from tierfold.sources.tables import SUMMARY_SCHEMA, kept_on_disk, table_path, write_table
 from tierfold.sources.versions import Version
 from tierfold.streaming.intake import (
     DELIVERY_ORDER,
@@ -87,7 +87,7 @@ class WindowStream(ArrivalJob):
         self.checkpoint = f"{folder}/windows-checkpoint"
 
     def handle(self, admitted: Admitted) -> None:
-        version = self.state.find(admitted.tag) or self._screen(admitted)
+        version = self.ledger.find(admitted.tag)
         if version.notes["cutoffs"]:
             self._add_up(version)
 
@@ -120,11 +120,12 @@ class WindowStream(ArrivalJob):
 
     def too_late(self) -> DataFrame:
         """Every arrival that came too late, and by how many microseconds it was ``behind``."""
-        return self.state.log("too_late")
+        return self.ledger.log("too_late")
 
-    def obsolete(self) -> list[str]:
-        """Those of the ledger, and the timely arrivals that have been added up."""
-        return [*super().obsolete(), *self.state.obsolete("timely")]
+    def _admit(self, arrivals: DataFrame, tag: str, is_last: bool) -> None:
+        # Every action on a micro-batch would read all its rows and columns from the source again.
+        with kept_on_disk(arrivals):
+            super()._admit(arrivals, tag, is_last)
 
     def _sort_out(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         bad_time = F.when(F.isnull("event_ts"), "no_time").when(
@@ -135,36 +136,35 @@ class WindowStream(ArrivalJob):
         return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
     def _record(self, ready: DataFrame, notes: dict, **tables: DataFrame) -> Version:
-        return self.ledger.commit(notes, points=ready, **tables)
-
-    def _screen(self, admitted: Admitted) -> Version:
-        """Commit the late and the timely arrivals of some batches, and the cutoff after each."""
-        cutoff = self.state.latest.notes["cutoff"] if self.state.latest else None
-        latest = admitted.points.groupBy("batch_no").agg(F.max(F.expr(_EVENT_MICROS)))
+        """Commit the timely arrivals as ``points``, the late ones, and each batch's cutoff."""
+        cutoffs, timely, too_late = self._screen(ready)
+        return self.ledger.commit(notes | cutoffs, points=timely, too_late=too_late, **tables)
+
+    def _screen(self, ready: DataFrame) -> tuple[dict, DataFrame, DataFrame]:
+        """The cutoffs after some batches, the timely arrivals with clusters, and the late ones."""
+        cutoff = self.ledger.latest.notes["cutoff"] if self.ledger.latest else None
+        latest = ready.groupBy("batch_no").agg(F.max(F.expr(_EVENT_MICROS)))
         in_force, cutoffs = F.when(F.lit(False), 0), []
         for batch_no, micros in sorted(latest.collect()):
             in_force = in_force.when(F.col("batch_no") == batch_no, cutoff)
             cutoff = max({cutoff, micros - self.shape.patience // _MICROSECOND} - {None})
             cutoffs.append([batch_no, cutoff])
 
-        arrivals = admitted.points.withColumn("behind", in_force - F.expr(_EVENT_MICROS))
+        arrivals = ready.withColumn("behind", in_force - F.expr(_EVENT_MICROS))
         timely = arrivals.where("behind IS NULL OR behind < 0").selectExpr(
             "struct(point_id, event_ts) AS reading", "features", *DELIVERY_ORDER
         )
         # Within one micro-batch, dropDuplicates would keep any repeat rather than the first.
         first = first_per_key(timely, "reading", DELIVERY_ORDER).select("reading.*", "features")
-        return self.state.commit(
-            {"tag": admitted.tag, "cutoff": cutoff, "cutoffs": cutoffs},
-            timely=predict(first, self.primary),
-            too_late=arrivals.where("behind >= 0"),
-        )
+        notes = {"cutoff": cutoff, "cutoffs": cutoffs}
+        return notes, predict(first, self.primary), arrivals.where("behind >= 0")
 
     def _add_up(self, version: Version) -> None:
         """Run the watermarked query until it has taken this version, and closed what it can."""
-        shape, schema = self.shape, self.state.table("timely", version).schema
+        shape, schema = self.shape, self.ledger.table("points", version).schema
         reader = self._session().readStream.schema(schema)
         counted = (
-            reader.parquet(table_path(f"{self.state.root}/v*", "timely"))
+            reader.parquet(table_path(f"{self.ledger.root}/v*", "points"))
             .withColumn("clock", F.col("event_ts").cast("timestamp_ltz") + shape.head_start)
             .withWatermark("clock", _interval(shape.patience))
             .dropDuplicates(["point_id", "clock"])
