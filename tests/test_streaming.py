@@ -209,6 +209,28 @@ def test_corrections_read_a_micro_batch_once_and_keep_odd_rows(spark, out):
     assert reads.value == len(records)
 
 
+def test_moves_are_counted_without_reading_the_changes_again(spark, out, monkeypatch):
+    commit, shared = Versions.commit, []
+
+    def watched(versions, notes, **tables):
+        if "summaries" in tables:
+            shared.append({*tables["summaries"].inputFiles()} & {*tables["readings"].inputFiles()})
+        return commit(versions, notes, **tables)
+
+    monkeypatch.setattr(Versions, "commit", watched)
+    first = [(1, 7, 0.5), (1, 8, 100.0), (1, 9, 1.0), (1, None, 2.0)]
+    swap_and_stay = [(2, 7, 101.0), (2, 7, 99.0), (2, 8, 0.25), (2, 9, 1.5), (2, 9, None)]
+    job = CorrectionStream(spark, out, support.clusters_at([[0], [100]]))
+    job.process(readings(spark, [*first, *swap_and_stay]), epoch=0)
+    job.close()
+    assert support.rows(job.history().where("batch_no = 2").drop("batch_no", "sumsqs")) == [
+        (-1, 0, 0, 0, [0.0]),
+        (0, 1, 1, 3, [3.75]),
+        (1, 1, 1, 1, [99.0]),
+    ]
+    assert shared == [set(), set()]
+
+
 def test_a_stream_goes_on_without_its_obsolete_folders(spark, awkward_dir, out):
     def clear(job):
         for folder in job.obsolete():

@@ -87,17 +87,32 @@ class CorrectionStream(ArrivalJob):
             .where("reading IS NOT NULL")
             .select("moved", "sign", "reading.cluster_id", "reading.features")
         )
-        before = self.state.table("sums") if self.state.latest else None
-        sums = stage(retraction.post(before, signed, ["cluster_id"]))
+        # One pass posts every reading to the account "held", and counts a move in "in" or "out".
+        accounts = "if(moved, array('held', if(sign > 0, 'in', 'out')), array('held'))"
+        entries = signed.withColumn("account", F.explode(F.expr(accounts))).withColumns(
+            {
+                "sign": F.expr("if(account = 'held', sign, 1)"),
+                "features": F.expr("if(account = 'held', features, array())"),
+            }
+        )
+        before, by = None, ["cluster_id", "account"]
+        if self.state.latest:
+            before = self.state.table("sums").withColumn("account", F.lit("held"))
+        ledger = stage(retraction.post(before, entries, by))
+        sums = ledger.where("account = 'held'").drop("account")
 
         ids = F.lit([*self.primary.ids.tolist(), OUTLIER])
         clusters = self.spark.range(0, 1, 1, 1).select(F.explode(ids).alias("cluster_id"))
         zeros = F.array_repeat(F.lit(0.0), self.dims)
-        terms = clusters.withColumns({"n": F.lit(0), "sums": zeros, "sumsqs": zeros})
-        moves = signed.where("moved").select("cluster_id", "sign")
-        for others in (retraction.balances(sums, ["cluster_id"], self.dims), moves):
-            terms = terms.unionByName(others, allowMissingColumns=True)
-        counts = map(F.expr, ("count_if(sign > 0) AS moved_in", "count_if(sign < 0) AS moved_out"))
+        blanks = clusters.withColumns({"n": F.lit(0), "sums": zeros, "sumsqs": zeros})
+        balances = retraction.balances(ledger, by, self.dims)
+        terms = blanks.unionByName(balances, allowMissingColumns=True).withColumns(
+            {
+                name: F.when(F.col("account") == account, F.col("n")).otherwise(0)
+                for name, account in {"n": "held", "moved_in": "in", "moved_out": "out"}.items()
+            }
+        )
+        counts = (F.sum(name).alias(name) for name in ("moved_in", "moved_out"))
         stamps = {"batch_no": F.lit(batch_no), "version": F.lit(self.state.count + 1)}
         summaries = add_summaries(terms, ["cluster_id"], self.dims, *counts).withColumns(stamps)
         self.readings.append(changes.select("new.*"), {"tag": tag}, sums=sums, summaries=summaries)
